@@ -30,9 +30,14 @@ def likeliest(scores: str, classes: Sequence[int]) -> str:
     return f"get(array({sql_list(classes)}), int(array_position({scores}, array_max({scores}))) - 1)"
 
 
+def slot_of(code: str, classes: Sequence[int]) -> str:
+    """The place of class `code` among `classes`, from 0; -1 if it is none of them."""
+    return f"(int(array_position(array({sql_list(classes)}), {code})) - 1)"
+
+
 def entry_for(scores: str, code: str, classes: Sequence[int]) -> str:
     """The entry of the array `scores` that belongs to class `code`; null if there is none."""
-    return f"get({scores}, int(array_position(array({sql_list(classes)}), {code})) - 1)"
+    return f"get({scores}, {slot_of(code, classes)})"
 
 
 def stickiness_grade(same_pct: str) -> str:

@@ -28,3 +28,8 @@ def integer_cell(cell: str) -> str:
 def plain_decimal(text: str) -> str:
     """The value of a number written like -12.50; null if it has spaces, commas or an exponent."""
     return f"if({text} RLIKE {_PLAIN_DECIMAL}, CAST({text} AS DOUBLE), NULL)"
+
+
+def percent_decoded(uri_part: str) -> str:
+    """A part of a URI as plain text. Unlike in a web form, '+' stands for itself."""
+    return f"url_decode(replace({uri_part}, '+', '%2B'))"

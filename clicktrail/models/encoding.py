@@ -50,8 +50,3 @@ class Encoding:
         """SQL for a numeric predictor, centred and scaled; null if there were no training rows."""
         mean, scale = self.moments[name]
         return "double(NULL)" if mean is None else f"(({name} - ({sql_literal(mean)})) / {sql_literal(scale)})"
-
-    def values(self) -> str:
-        """SQL for the whole input as an array of doubles: the one-hot slots, then the standard scores."""
-        hot = [f"double({name} = {level})" for name, levels in self.levels.items() for level in levels]
-        return f"array({', '.join([*hot, *map(self.standard_score, self.moments)])})"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.contract import SHOP_CONTRACT, Contract
 from clicktrail.functions.literals import sql_list
+from clicktrail.functions.numeric import slot_of
 from clicktrail.models.base import Classifier, require_classes
 from clicktrail.models.passes import TrainingRows
 from clicktrail.operators.features import CATEGORICAL, LABEL, NUMERIC, PREDICTORS
@@ -149,7 +150,7 @@ def _packed(train: DataFrame, questions: np.ndarray, classes: Sequence[int], set
     """
     answer, trees = _answering(questions), settings.trees
     coins = ", ".join(f"xxhash64({settings.seed}L, {word}, {', '.join(PREDICTORS)})" for word in range(math.ceil(trees / 64)))
-    labelled = train.selectExpr(*PREDICTORS, f"array_position(array({sql_list(classes)}), {LABEL}) - 1 AS class_no", f"array({coins}) AS coins")
+    labelled = train.selectExpr(*PREDICTORS, f"{slot_of(LABEL, classes)} AS class_no", f"array({coins}) AS coins")
 
     def chunk(class_no: int, parts: list[np.ndarray]) -> pa.RecordBatch:
         bits = np.packbits(np.hstack(parts), axis=1)

@@ -1,29 +1,36 @@
-"""Multinomial logistic regression, fitted by Spark ML and applied as a plain column expression."""
+"""Multinomial logistic regression, fitted by Newton's method and applied as a plain column expression.
+
+With under a hundred inputs the Hessian is small, so tasks add it up along with the gradient. That reaches the
+minimum in about ten passes over the data, where the L-BFGS of Spark ML takes about a hundred.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clicktrail.contract import SHOP_CONTRACT, Contract
 from clicktrail.functions.literals import sql_list, sql_literal
-from clicktrail.functions.numeric import entry_for
+from clicktrail.functions.numeric import slot_of
 from clicktrail.models.base import Classifier, require_classes
 from clicktrail.models.encoding import Encoding
+from clicktrail.models.passes import TrainingRows
 from clicktrail.operators.counting import count_by
 from clicktrail.operators.features import LABEL, PREDICTORS
 from clicktrail.session import concurrently
-from clicktrail.sources.storage import Location, materialize
+from clicktrail.sources.storage import Location
 
 DEFAULT_C = 0.5
 MAX_ITERATIONS = 2_000
 
+# The fit ends with the step that promises less than this share of the objective.
+_TOLERANCE = 1e-8
+
 
 @dataclass(frozen=True)
 class LogisticModel(Classifier):
@@ -50,33 +57,28 @@ class LogisticModel(Classifier):
     def fit_each(
         cls, train: DataFrame, c_values: Sequence[float], balanced: bool = False, contract: Contract = SHOP_CONTRACT
     ) -> list[LogisticModel]:
-        """One model per value of `c`. Equal rows are first merged into a weighted one, which shortens every pass."""
-        spark, classes = train.sparkSession, list(contract.classes)
-        encoding, per_class, merged = concurrently(
-            spark,
-            lambda: Encoding.fit(train),
-            lambda: dict(count_by(train, [LABEL], "copies").collect()),
-            lambda: materialize(count_by(train, [*PREDICTORS, LABEL], "copies")),
+        """One model per value of `c`, each starting from the one before. Equal rows are merged into a weighted one."""
+        classes = list(contract.classes)
+        encoding, per_class = concurrently(
+            train.sparkSession, lambda: Encoding.fit(train), lambda: dict(count_by(train, [LABEL], "copies").collect())
         )
         require_classes(list(per_class), classes)
-        rows = sum(per_class.values())
-        class_weights = [rows / (len(classes) * per_class[code]) if balanced else 1.0 for code in classes]
-        examples = merged.select(
-            array_to_vector(F.expr(encoding.values())).alias("features"),
-            F.expr(f"array_position(array({sql_list(classes)}), {LABEL}) - 1D").alias(
-                "label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-            ),
-            F.expr(f"copies * {entry_for(f'array({sql_list(class_weights)})', LABEL, classes)}").alias("weight"),
+        even_share = sum(per_class.values()) / len(classes)
+        class_weights = [even_share / per_class[code] if balanced else 1.0 for code in classes]
+        rows = TrainingRows.of(
+            count_by(train, [*PREDICTORS, LABEL], "copies").selectExpr(
+                f"{encoding.hot_slots()} AS slots",
+                f"array({', '.join(map(encoding.standard_score, encoding.moments))}) AS scores",
+                f"{slot_of(LABEL, classes)} AS class_no",
+                f"copies * get(array({sql_list(class_weights)}), {slot_of(LABEL, classes)}) AS weight",
+            )
         )
 
-        def fit_one(c: float) -> LogisticModel:
-            # Spark ML averages the loss over the total weight, which is `rows` with or without balancing.
-            fitted = LogisticRegression(
-                family="multinomial", regParam=1 / (c * rows), standardization=False, maxIter=MAX_ITERATIONS, weightCol="weight"
-            ).fit(examples)
-            return cls(classes, encoding, fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist())
-
-        return concurrently(spark, *(partial(fit_one, c) for c in c_values))
+        models, parameters = [], np.zeros((len(classes), encoding.width + len(encoding.moments) + 1))
+        for c in c_values:
+            parameters = _minimize(rows, parameters, c)
+            models.append(cls(classes, encoding, parameters[:, -1].tolist(), parameters[:, :-1].tolist()))
+        return models
 
     def _margin(self, intercept: float, weights: Sequence[float]) -> str:
         terms = [sql_literal(intercept)]
@@ -106,3 +108,53 @@ class LogisticModel(Classifier):
     def load(cls, folder: Location) -> LogisticModel:
         stored = (folder / "logistic.json").read_json()
         return cls(**{**stored, "encoding": Encoding(**stored["encoding"])})
+
+
+def _loss_terms(parameters: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function from encoded rows to their summed log loss, its gradient and its Hessian, flattened.
+
+    `parameters` has a row per class: its weights, then its intercept.
+    """
+    classes, size = parameters.shape
+
+    def terms(batch: pa.RecordBatch) -> np.ndarray:
+        slots, scores = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("slots", "scores"))
+        inputs = np.zeros((len(batch), size))
+        np.put_along_axis(inputs, slots, 1, axis=1)
+        inputs[:, -1 - scores.shape[1] : -1], inputs[:, -1] = scores, 1
+        weight, truth = batch["weight"].to_numpy(), np.eye(classes)[batch["class_no"].to_numpy()]
+
+        margins = inputs @ parameters.T
+        log_shares = margins - np.logaddexp.reduce(margins, axis=1, keepdims=True)
+        shares = np.exp(log_shares)
+        hessian = np.zeros((classes, size, classes, size))
+        for one, other in itertools.combinations(range(classes), 2):
+            scaled = inputs * np.sqrt(weight * shares[:, one] * shares[:, other])[:, None]
+            block = scaled.T @ scaled
+            hessian[[one, other], :, [one, other]] += block
+            hessian[[one, other], :, [other, one]] -= block
+        loss, gradient = -weight @ (log_shares * truth).sum(axis=1), ((shares - truth).T * weight) @ inputs
+        return np.concatenate([[loss], gradient.ravel(), hessian.ravel()])
+
+    return terms
+
+
+def _minimize(rows: TrainingRows, start: np.ndarray, c: float) -> np.ndarray:
+    """Newton steps of one pass each. A step that does not lower the objective is tried again at half its length."""
+    is_intercept = (np.indices(start.shape)[1] == start.shape[1] - 1).ravel()
+    penalty = ~is_intercept / c
+    # Shifting all intercepts alike changes nothing, so their sum is held where it is.
+    curvature = np.diag(penalty) + np.outer(is_intercept, is_intercept)
+    point, step, reached = start.ravel(), 0.0, np.inf
+    for _ in range(MAX_ITERATIONS):
+        tried = point + step
+        (loss,), gradient, hessian = np.split(rows.add_up(_loss_terms(tried.reshape(start.shape))), [1, 1 + start.size])
+        objective, gradient = loss + penalty @ tried**2 / 2, gradient + penalty * tried
+        if objective > reached * (1 + _TOLERANCE):
+            step /= 2
+            continue
+        point, reached = tried, objective
+        step = -np.linalg.solve(hessian.reshape(curvature.shape) + curvature, gradient)
+        if -gradient @ step <= _TOLERANCE * objective:
+            return (point + step).reshape(start.shape)
+    return point.reshape(start.shape)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.contract import CATEGORY, NO_CATEGORY, ORDER, SESSION, SHOP_CONTRACT, Contract
 from clicktrail.functions.literals import sql_list, sql_literal
-from clicktrail.functions.numeric import entry_for, likeliest
+from clicktrail.functions.numeric import entry_for, likeliest, slot_of
 from clicktrail.functions.sessions import depth_bucket, split_of
 from clicktrail.models.base import Classifier
 from clicktrail.models.passes import TrainingRows
@@ -39,13 +39,9 @@ def session_steps(blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT) ->
     return moves.selectExpr(*SESSION, ORDER, f"{split_of(contract=contract)} AS split", CAME_FROM, f"{CATEGORY} AS {CURRENT}", LABEL)
 
 
-def _place(column: str, values: Sequence[int]) -> str:
-    return f"(int(array_position(array({sql_list(values)}), {column})) - 1)"
-
-
 def _first_cell(classes: Sequence[int]) -> str:
     """SQL for where a move's context starts in the flattened array of came-from by current by next category."""
-    return f"(({_place(CAME_FROM, [NO_CATEGORY, *classes])} * {len(classes)} + {_place(CURRENT, classes)}) * {len(classes)})"
+    return f"(({slot_of(CAME_FROM, [NO_CATEGORY, *classes])} * {len(classes)} + {slot_of(CURRENT, classes)}) * {len(classes)})"
 
 
 def _smoothed(counts: np.ndarray, coarser: np.ndarray | float) -> np.ndarray:
@@ -89,7 +85,7 @@ class BrowsingStyles(Classifier):
         A session of any length is reduced to its move counts, and sessions with equal counts to one weighted row.
         """
         classes, size = list(contract.classes), len(contract.classes)
-        cells = steps.selectExpr(*SESSION, f"{_first_cell(classes)} + {_place(LABEL, classes)} AS cell")
+        cells = steps.selectExpr(*SESSION, f"{_first_cell(classes)} + {slot_of(LABEL, classes)} AS cell")
         pooled = np.zeros((size + 1, size, size))
         for cell, moves in count_by(cells, ["cell"], "moves").collect():
             pooled.flat[cell] = moves
@@ -114,7 +110,7 @@ class BrowsingStyles(Classifier):
         """`rows` are all `session_steps` of some sessions. A move's own label and later moves never affect it."""
         styles, first_cell = range(len(self.weights)), _first_cell(self.classes)
         tables = [f"array({sql_list(chances)})" for chances in self.chances]
-        celled = rows.selectExpr("*", f"{first_cell} + {_place(LABEL, self.classes)} AS cell")
+        celled = rows.selectExpr("*", f"{first_cell} + {slot_of(LABEL, self.classes)} AS cell")
         evidence = {f"evidence_{style}": f"coalesce(ln(get({tables[style]}, last_cell)), 0D)" for style in styles}
         seen = SessionBlocks.of(celled, reach=1).shifted(last_cell=("cell", -1)).running_sums(evidence).clicks()
 

@@ -15,7 +15,7 @@ from clicktrail.models.logistic import LogisticModel
 from clicktrail.models.sequence import BrowsingStyles
 from clicktrail.models.transition import TransitionModel
 from clicktrail.operators.features import LABEL, PREDICTORS
-from clicktrail.sources.files import folder_pins
+from clicktrail.sources.files import folder_sha256
 from clicktrail.sources.storage import Location
 
 PROBABILITY_TOLERANCE = 1e-12
@@ -37,7 +37,7 @@ def save_model(model: Classifier, folder: Location, data_sha256: str, details: M
         "label": LABEL,
         "class_map": dict(enumerate(model.classes)),
         "data_sha256": data_sha256,
-        "model_sha256": folder_pins(folder / "parameters").sha256,
+        "model_sha256": folder_sha256(folder / "parameters"),
         **(details or {}),
     }
     (folder / "metadata.json").write_json(metadata)
@@ -50,7 +50,7 @@ def load_verified(folder: Location) -> Classifier:
         if not required.size_bytes():
             raise GateFailure("model_gate", ["artifact_missing"], f"{required.path} is missing or empty", _RETRAIN)
     metadata = (folder / "metadata.json").read_json()
-    observed = folder_pins(folder / "parameters").sha256
+    observed = folder_sha256(folder / "parameters")
     if observed != metadata["model_sha256"]:
         problem = f"the model's hash is {observed}, not the recorded {metadata['model_sha256']}"
         raise GateFailure("model_gate", ["model_artifact_untrusted"], problem, _RETRAIN)

@@ -36,9 +36,11 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str
 
 
 def zero_filled(counts: DataFrame, **domains: Sequence[str | int]) -> DataFrame:
-    """`counts`, which has at most one row per combination of the domains, with zeros for the absent ones."""
-    declared = counts.where(" AND ".join(f"{name} IN ({sql_list(values)})" for name, values in domains.items()))
-    return grid(counts.sparkSession, **domains).join(F.broadcast(declared), list(domains), "left").fillna(0)
+    """One row per combination of the declared values: that of `counts` if it has one, otherwise zeros."""
+    declared = grid(counts.sparkSession, **domains).selectExpr("*", "true AS declared")
+    cells = counts.unionByName(declared, allowMissingColumns=True).repartition(1)
+    measures = (F.expr(f"max({name}) AS {name}") for name in cells.columns if name not in domains)
+    return cells.groupBy(*domains).agg(*measures).where("declared").drop("declared").fillna(0)
 
 
 def by_scope(per_split: DataFrame) -> GroupedData:

@@ -1,4 +1,8 @@
-"""Proof that data is what it was: digests of rows, and files checked against a manifest."""
+"""Proof that data is what it was: digests of tables, and files checked against a manifest.
+
+A table's digest is the exact sum of its rows' digests. It depends on neither row order nor file layout, and the
+digests of a table's parts add up to it. It shows accidental change; it is no defence against a forger.
+"""
 
 from __future__ import annotations
 
@@ -14,17 +18,22 @@ from clicktrail.functions.sessions import split_of
 from clicktrail.operators.counting import by_scope
 
 
-def row_number_of(table: DataFrame, columns: Sequence[str] | None = None) -> str:
-    """SQL for a row's number: the first 15 hex digits of the SHA-256 of its cells joined by ';'.
+def portable_digest(table: DataFrame, columns: Sequence[str]) -> str:
+    """SQL for a row's digest as any tool can compute it: 15 hex digits of the SHA-256 of its cells joined by ';'.
 
-    Text stands between double quotes and a null as nothing. The exact sum of these numbers is a table's digest:
-    it depends on neither row order nor file layout, and the digests of its parts add up to it. It shows
-    accidental change; it is no defence against a forger.
+    Text stands between double quotes and a null as nothing.
     """
     types = dict(table.dtypes)
-    cells = (f"""'"' || `{name}` || '"'""" if types[name] == "string" else f"string(`{name}`)" for name in columns or types)
-    text = f"""concat_ws(';', {", ".join(f"coalesce({cell}, '')" for cell in cells)})"""
-    return f"CAST(bigint(conv(left(sha2({text}, 256), 15), 16, 10)) AS DECIMAL(28))"
+    cells = (f"""'"' || `{name}` || '"'""" if types[name] == "string" else f"string(`{name}`)" for name in columns)
+    text = ", ".join(f"coalesce({cell}, '')" for cell in cells)
+    return f"CAST(bigint(conv(left(sha2(concat_ws(';', {text}), 256), 15), 16, 10)) AS DECIMAL(28))"
+
+
+def quick_digest(table: DataFrame) -> str:
+    """SQL for a 64-bit digest of a whole row, at a small part of the cost of `portable_digest`."""
+    # xxhash64 skips nulls, so without the flags (1, null) and (null, 1) would look alike.
+    cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in table.columns)
+    return f"CAST(xxhash64({cells}) AS DECIMAL(28))"
 
 
 @dataclass(frozen=True)
@@ -40,7 +49,7 @@ class Pins:
 
     @classmethod
     def of(cls, table: DataFrame) -> Pins:
-        rows, digest = table.selectExpr("count(*)", f"sum({row_number_of(table)})").collect()[0]
+        rows, digest = table.selectExpr("count(*)", f"sum({quick_digest(table)})").collect()[0]
         return cls(table.columns, rows, str(digest or 0))
 
     @property
@@ -52,7 +61,7 @@ class Pins:
 def split_fingerprints(clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
     """Row count and digest of the click columns, for each split that occurs and for 'all'."""
     splits = clicks.groupBy(F.expr(f"{split_of(contract=contract)} AS split")).agg(
-        F.expr("count(*) AS row_count"), F.expr(f"sum({row_number_of(clicks, CLICK_COLUMNS)}) AS digest")
+        F.expr("count(*) AS row_count"), F.expr(f"sum({portable_digest(clicks, CLICK_COLUMNS)}) AS digest")
     )
     return by_scope(splits).agg(
         F.expr("coalesce(sum(row_count), 0) AS row_count"), F.expr("string(coalesce(sum(digest), 0)) AS digest")

@@ -11,7 +11,7 @@ from clicktrail.contract import CLEAN_COLUMNS, SESSION, SHOP_CONTRACT, Contract
 from clicktrail.errors import GateFailure
 from clicktrail.functions.literals import sql_list
 from clicktrail.operators.cleaning import as_clean_table
-from clicktrail.operators.integrity import Pins, row_number_of
+from clicktrail.operators.integrity import Pins, quick_digest
 from clicktrail.operators.sequences import OUT_OF_SEQUENCE, sequence_summary
 from clicktrail.operators.validation import schema_issues
 from clicktrail.plans.runs import require_outputs
@@ -28,7 +28,7 @@ class Verdict(NamedTuple):
 def check_clean_table(stored: DataFrame, pins: Pins, contract: Contract = SHOP_CONTRACT) -> Verdict:
     """Judge a table by its own columns against the contract and its pins, in one pass. Every check always runs."""
     unreadable = schema_issues(stored, contract)
-    totals = {"row_count": "1L", "digest": row_number_of(stored)}
+    totals = {"row_count": "1L", "digest": quick_digest(stored)}
     if unreadable:
         parts = stored.selectExpr("*", *(f"{term} AS {name}" for name, term in totals.items()), "true AS faulty")
     else:

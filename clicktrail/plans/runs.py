@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.errors import GateFailure
 from clicktrail.functions.literals import sql_list, sql_text
-from clicktrail.operators.integrity import Pins, check_against_manifest, row_number_of
+from clicktrail.operators.integrity import Pins, check_against_manifest, portable_digest
 from clicktrail.sources.files import folder_inventory
 from clicktrail.sources.storage import Location, Versions
 
@@ -122,7 +122,7 @@ class Run:
                 files = (listing / "table").write_table(reduce(DataFrame.union, inventories))
             hashed = ("file_path", "sha256")
             outputs = files.groupBy(F.expr("substring_index(file_path, '/', 3)")).agg(
-                F.expr("count(*)"), F.expr(f"sum({row_number_of(files, hashed)})"), F.expr("sum(size_bytes)")
+                F.expr("count(*)"), F.expr(f"sum({portable_digest(files, hashed)})"), F.expr("sum(size_bytes)")
             )
             manifest = {
                 "run_id": self.run_id,

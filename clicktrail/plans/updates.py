@@ -91,7 +91,7 @@ class RefreshedFeatures:
         if name in self.applied():
             return
         with job_output(self.folder, "refresh") as version:
-            earlier = self.table.versions.read_all("clicks", f"line_id bigint, {self.contract.schema}")
+            earlier = self.table.versions.read_all("clicks", f"line_id bigint, {self.contract.schema}").drop("version")
             clicks, touched = concurrently(
                 self.folder.spark,
                 lambda: (version / "clicks").write_table(batch.where(IN_SESSION).selectExpr(*earlier.columns)),
@@ -111,11 +111,11 @@ class RefreshedFeatures:
         """Per applied batch and split, what the stored table held after it: rows, sessions and rows that stay."""
         applied = self.applied()
         measures = {"feature_rows": "count(*)", "sessions": f"count_if({ORDER} = 1)", "same_category_rows": f"count_if({LABEL} = {CURRENT})"}
-        lifetimes = self.table.history().groupBy("split", "version", "retired_in").agg(
+        lifetimes = self.table.history().groupBy("split", "added_in", "retired_in").agg(
             *(F.expr(f"{measure} AS {name}") for name, measure in measures.items())
         )
         last = max(applied.values(), default=0)
-        held = lifetimes.selectExpr("split", f"explode(sequence(version, coalesce(retired_in - 1, {last}))) AS version", *measures)
+        held = lifetimes.selectExpr("split", f"explode(sequence(added_in, coalesce(retired_in - 1, {last}))) AS version", *measures)
         totals = held.groupBy("version", "split").agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
         cells = [(name, number, split) for name, number in applied.items() for split in SPLITS]
         batches = literal_rows(self.folder.spark, cells, "batch string, version bigint, split string")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.contract import CATEGORY, ORDER, TRAIN
+from clicktrail.contract import CANONICAL_ORDER, CATEGORY, ORDER, TRAIN
 from clicktrail.models.encoding import Encoding
 from clicktrail.operators import features, requests
 from clicktrail.operators.cleaning import clean_blocks, clean_clicks
@@ -14,6 +14,7 @@ from clicktrail.operators.counting import literal_rows
 from clicktrail.plans.training import write_audit, write_features
 from clicktrail.plans.updates import RefreshedFeatures
 from clicktrail.queries.inputs import clean_moves, click_log
+from clicktrail.sources.csv_tables import export_sorted_csv, read_sorted_csv
 from clicktrail.sources.storage import materialize, scratch
 from clicktrail.sources.tables import read_table
 
@@ -30,6 +31,18 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_features(features.features_from_log(click_log(spark, data_dir)), scratch(spark))
 
 
+def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, numbered in canonical order, as read back from a reproducible CSV export."""
+    folder = scratch(spark)
+    export_sorted_csv(feature_table(spark, data_dir), folder, CANONICAL_ORDER)
+    return read_sorted_csv(folder)
+
+
+def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that a model is shown: the train split's 12 predictors and label, without identifiers."""
+    return features.model_input(features.features_from_log(click_log(spark, data_dir, TRAIN)), TRAIN)
+
+
 def recent_move_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictors that look back over each click's run and its last five clicks."""
     return features.recent_move_features(clean_blocks(click_log(spark, data_dir), [CATEGORY]))

@@ -11,6 +11,10 @@ WITH {MOVES}
 SELECT session_key, session_id, year, month, day, click_order, {", ".join(REQUEST_DOMAINS)}, split, next_main_category FROM moves
 """
 
+FEATURE_EXPORT = f"SELECT row_number() OVER (ORDER BY {SESSION}, click_order) AS row_no, * FROM ({FEATURE_TABLE})"
+
+MODEL_INPUT = f"WITH {MOVES} SELECT {', '.join(REQUEST_DOMAINS)}, next_main_category FROM moves WHERE split = 'train'"
+
 RECENT_MOVE_FEATURES = f"""
 WITH {MOVES}, {RUNS_OF_STEPS}
 SELECT session_key, click_order, lag(current_main_category, 2, 0) OVER visit AS prev2_main_category,

@@ -47,10 +47,20 @@ def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.split_fingerprints(click_log(spark, data_dir))
 
 
+def artifact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, hash and modification time of every file in `artifact_files`."""
+    return integrity.file_inventory(read_table(spark, data_dir, "artifact_files"))
+
+
 def artifact_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in `artifact_files` against `artifact_manifest`: ok, missing, empty, altered or unlisted."""
-    inventory = integrity.file_inventory(read_table(spark, data_dir, "artifact_files"))
-    return integrity.check_against_manifest(read_table(spark, data_dir, "artifact_manifest"), inventory)
+    manifest = read_table(spark, data_dir, "artifact_manifest")
+    return integrity.check_against_manifest(manifest, artifact_inventory(spark, data_dir))
+
+
+def clean_click_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct rows of the sound sessions, with their session key."""
+    return as_clean_table(clean_clicks(click_log(spark, data_dir)))
 
 
 def quarantine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +86,7 @@ def strict_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean clicks, numbered in canonical order, as read back from a reproducible CSV export."""
     folder = scratch(spark)
-    export_sorted_csv(as_clean_table(clean_clicks(click_log(spark, data_dir))), folder, CANONICAL_ORDER)
+    export_sorted_csv(clean_click_table(spark, data_dir), folder, CANONICAL_ORDER)
     return read_sorted_csv(folder)
 
 

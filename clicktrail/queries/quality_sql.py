@@ -114,6 +114,12 @@ SELECT scope, count(*) AS row_count, sum(number)::VARCHAR AS digest FROM numbere
 UNION ALL SELECT 'all', count(*), coalesce(sum(number), 0)::VARCHAR FROM numbered
 """
 
+ARTIFACT_INVENTORY = """
+SELECT file_path, coalesce(octet_length(content), 0) AS size_bytes, if(size_bytes > 0, sha256(content), NULL) AS sha256,
+       if(size_bytes > 0, modified_at, NULL) AS modified_at
+FROM artifact_files
+"""
+
 ARTIFACT_INTEGRITY_CHECK = """
 WITH files AS (SELECT *, coalesce(octet_length(content), 0) AS bytes FROM artifact_files)
 SELECT file_path, run_id, m.sha256 AS expected_sha256, size_bytes AS expected_size,
@@ -141,6 +147,8 @@ judged AS (
 SELECT * FROM judged WHERE reason IS NOT NULL
 """
 
+CLEAN_CLICK_TABLE = f"WITH {CLEAN} SELECT * FROM clean"
+
 CANONICAL_EXPORT = f"WITH {CLEAN} SELECT row_number() OVER (ORDER BY {SESSION}, click_order) AS row_no, * FROM clean"
 
 RESEND_UPSERT = f"""

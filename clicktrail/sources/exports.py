@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,26 +18,30 @@ from pyspark.sql import functions as F
 
 from clicktrail.contract import CLICK_COLUMNS, SHOP_CONTRACT, Contract
 from clicktrail.functions.literals import sql_list
-from clicktrail.functions.text import integer_cell, normalized_header, without_final_return
+from clicktrail.functions.text import integer_cell, normalized_header, percent_decoded, without_final_return
+from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.lookup import fits_broadcast, join_lookup
-from clicktrail.sources.storage import materialize
+from clicktrail.sources.storage import escape_glob, materialize
 
 SEPARATOR = ";"
 
 _BYTE_ORDER_MARK = "﻿"
+_COLUMN_NAMES = f"transform(header, cell -> {normalized_header('cell')})"
 _LINES_PER_CHUNK = 1024
 _NOT_EMPTY = r"line_text NOT IN ('', '\r')"
 
 
 def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of uncompressed UTF-8 export files, or of the files directly inside folders.
+    """The lines of uncompressed UTF-8 export files with distinct names, or of the files directly inside folders.
 
     Files are read in splits. A line's number is its place in its split plus the lines of the file's earlier
     splits. Spark's reader drops a byte order mark; it is put back where the file's size shows that it had one.
+    A file of no bytes gives one empty line, so that it is refused and not overlooked.
     """
+    text = spark.read.text([escape_glob(path) for path in paths], lineSep="\n")
     lines = materialize(
-        spark.read.text(list(paths), lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        text.selectExpr(
+            f"{percent_decoded('_metadata.file_name')} AS file_name",
             "_metadata.file_block_start AS split_start",
             "_metadata.file_size AS file_size",
             "monotonically_increasing_id() AS serial",
@@ -44,19 +49,34 @@ def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         )
     )
     splits = lines.groupBy("file_name", "split_start", "file_size").agg(
-        F.expr("count(*) AS size"), F.expr("max(serial) AS last_serial"), F.expr("sum(octet_length(line_text) + 1) AS bytes")
+        F.expr("count(*) AS size"),
+        F.expr("max(serial) AS last_serial"),
+        F.expr("sum(octet_length(line_text) + 1) AS bytes"),
     )
-    shifts = splits.selectExpr(
-        "file_name",
-        "split_start",
-        "sum(size) OVER (PARTITION BY file_name ORDER BY split_start) - last_serial AS shift",
-        "file_size > sum(bytes) OVER (PARTITION BY file_name) AS had_mark",
+    shifts = materialize(
+        splits.selectExpr(
+            "file_name",
+            "split_start",
+            "sum(size) OVER (PARTITION BY file_name ORDER BY split_start) - last_serial AS shift",
+            "file_size > sum(bytes) OVER (PARTITION BY file_name) AS had_mark",
+        )
     )
-    return join_lookup(lines, materialize(shifts), ["file_name", "split_start"], spread_by=["serial"]).selectExpr(
+    numbered = join_lookup(lines, shifts, ["file_name", "split_start"], spread_by=["serial"]).selectExpr(
         "file_name",
         "serial + shift AS line_no",
         f"if(had_mark AND serial + shift = 1, concat('{_BYTE_ORDER_MARK}', line_text), line_text) AS line_text",
     )
+    listed = literal_rows(spark, [(unquote(uri.rpartition("/")[2]),) for uri in text.inputFiles()], "file_name string")
+    return numbered.union(listed.join(shifts, "file_name", "left_anti").selectExpr("file_name", "1L", "''"))
+
+
+def normalize_columns(table: DataFrame) -> DataFrame:
+    """Rename the columns of an already loaded table as headers are. Two that get the same name are an error."""
+    headers = literal_rows(table.sparkSession, [(table.columns,)], "header array<string>")
+    names = headers.selectExpr(_COLUMN_NAMES).collect()[0][0]
+    if colliding := [header for header, name in zip(table.columns, names) if names.count(name) > 1]:
+        raise ValueError(f"the columns {colliding} stand for the same name")
+    return table.toDF(*names)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -94,7 +114,7 @@ class Exports:
     def of(cls, lines: DataFrame, contract: Contract = SHOP_CONTRACT) -> Exports:
         """`files` gets header_line, data_lines, column_count, colliding_names and `positions`: the cell number
         of each click column, 0 for one that the header lacks."""
-        named = _headers(lines).selectExpr("*", f"transform(header, cell -> {normalized_header('cell')}) AS names")
+        named = _headers(lines).selectExpr("*", f"{_COLUMN_NAMES} AS names")
         files = materialize(
             named.selectExpr(
                 "file_name",

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame
 
 from clicktrail.functions.literals import sql_text
-from clicktrail.operators.integrity import Pins, file_inventory
+from clicktrail.functions.text import percent_decoded
+from clicktrail.operators.integrity import file_inventory
 from clicktrail.sources.storage import Location
 
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
@@ -22,11 +24,12 @@ def folder_inventory(folder: Location) -> DataFrame:
     reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=True)
     encoded = f"substring(regexp_replace(_metadata.file_path, {sql_text(_SCHEME_AND_HOST)}, ''), {len(root) + 2})"
     files = reader.load(folder.path).selectExpr(
-        f"url_decode(replace({encoded}, '+', '%2B')) AS file_path", "modificationTime AS modified_at", "content"
+        f"{percent_decoded(encoded)} AS file_path", "modificationTime AS modified_at", "content"
     )
     return file_inventory(files)
 
 
-def folder_pins(folder: Location) -> Pins:
-    """Pins over the names and contents of a folder's files. They stay the same when the folder is copied elsewhere."""
-    return Pins.of(folder_inventory(folder).select("file_path", "sha256"))
+def folder_sha256(folder: Location) -> str:
+    """One SHA-256 over the names and hashes of a folder's few files. It stays the same when the folder is copied."""
+    files = sorted(folder_inventory(folder).selectExpr("file_path", "sha256").collect())
+    return hashlib.sha256("".join(f"{sha256}  {name}\n" for name, sha256 in files).encode()).hexdigest()

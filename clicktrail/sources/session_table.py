@@ -17,7 +17,13 @@ from clicktrail.sources.storage import Location, Versions, materialize
 SESSION_SCHEMA = ", ".join(f"{name} bigint" for name in SESSION)
 
 _DATE = ("year", "month", "day")
-_RETIRED_SCHEMA = f"{SESSION_SCHEMA}, {BLOCK} bigint, version bigint, retired_in bigint"
+_RETIRED_SCHEMA = f"{SESSION_SCHEMA}, {BLOCK} bigint, added_in bigint"
+
+
+def date_range_of(rows: DataFrame) -> str:
+    """A SQL filter that holds for all session dates in `rows`, by which a scan can skip the files of other dates."""
+    ranges = ", ".join(f"concat('{name} BETWEEN ', min({name}), ' AND ', max({name}))" for name in _DATE)
+    return rows.selectExpr(f"concat_ws(' AND ', {ranges})").collect()[0][0] or "false"
 
 
 @dataclass(frozen=True)
@@ -31,16 +37,10 @@ class SessionSet:
     @classmethod
     def of(cls, rows: DataFrame) -> SessionSet:
         sessions = materialize(rows.where(IN_SESSION).selectExpr(*SESSION).distinct())
-        ranges = ", ".join(f"concat('{name} BETWEEN ', min({name}), ' AND ', max({name}))" for name in _DATE)
-        small, date_filter = concurrently(
-            sessions.sparkSession,
-            lambda: fits_broadcast(sessions),
-            lambda: sessions.selectExpr(f"concat_ws(' AND ', {ranges})").collect()[0][0],
-        )
-        return cls(sessions, small, date_filter or "false")
+        return cls(sessions, *concurrently(rows.sparkSession, lambda: fits_broadcast(sessions), lambda: date_range_of(sessions)))
 
     def rows_in(self, history: DataFrame, spread_by: Sequence[str] = (ORDER,)) -> DataFrame:
-        """The rows of `history` in these sessions. The filter on their dates lets the scan skip other files."""
+        """The rows of `history` in these sessions."""
         nearby = history.where(self.date_filter)
         found = join_lookup(nearby, self.sessions, SESSION, "left_semi", spread_by=spread_by, small=self.small)
         return found.selectExpr(*history.columns)
@@ -56,27 +56,24 @@ class SessionTable:
     versions: Versions
     schema: str
 
-    def _rows(self) -> DataFrame:
-        return self.versions.read_all("rows", f"{self.schema}, version bigint").selectExpr("*", f"{block_of()} AS {BLOCK}")
-
     def history(self) -> DataFrame:
-        """Every row ever stored, with the `version` that added it and the one it was `retired_in`, if any."""
-        retired = self.versions.read_all("retired", _RETIRED_SCHEMA)
-        rows = self._rows()
-        return rows.join(retired, [*BLOCK_KEY, "version"], "left").selectExpr(*rows.columns, "retired_in").drop(BLOCK)
+        """Every row ever stored, with the version that it was `added_in` and the one it was `retired_in`, if any."""
+        rows = self.versions.read_all("rows", self.schema).withColumnRenamed("version", "added_in")
+        retired = self.versions.read_all("retired", _RETIRED_SCHEMA).withColumnRenamed("version", "retired_in")
+        matched = rows.selectExpr("*", f"{block_of()} AS {BLOCK}").join(retired, [*BLOCK_KEY, "added_in"], "left")
+        return matched.selectExpr(*rows.columns, "retired_in")
 
     def read(self) -> DataFrame:
         """The table as of the last published version."""
-        return self.history().where("retired_in IS NULL").drop("version", "retired_in")
+        return self.history().where("retired_in IS NULL").drop("added_in", "retired_in")
 
     def write(self, folder: Location, rows: DataFrame, replaced: SessionSet | None = None) -> None:
         """Fill the version being published in `folder`: add `rows` and retire all earlier rows of `replaced`."""
-        number = self.versions.next_number()
-        current = self.history().where("retired_in IS NULL").selectExpr(*SESSION, ORDER, "version")
-        outgoing = replaced.rows_in(current) if replaced else current.limit(0)
-        retired = outgoing.selectExpr(*SESSION, f"{block_of()} AS {BLOCK}", "version", f"{number}L AS retired_in").distinct()
-        concurrently(
-            folder.spark,
-            lambda: (folder / "rows").write_table(rows.selectExpr("*", f"{number}L AS version")),
-            lambda: (folder / "retired").write_table(retired),
-        )
+
+        def retire() -> None:
+            current = self.history().where("retired_in IS NULL").selectExpr(*SESSION, ORDER, "added_in")
+            outgoing = replaced.rows_in(current) if replaced else current.limit(0)
+            blocks = outgoing.selectExpr(*SESSION, f"{block_of()} AS {BLOCK}", "added_in")
+            (folder / "retired").write_table(blocks.distinct())
+
+        concurrently(folder.spark, lambda: (folder / "rows").write_table(rows), retire)

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -32,6 +31,11 @@ def _token() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def escape_glob(path: str) -> str:
+    """A path as the pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, named by a local path or a URI such as hdfs:// or s3a://."""
@@ -66,8 +70,7 @@ class Location:
 
     def folders_holding(self, file_name: str) -> list[Location]:
         """The direct subfolders that hold a file of this name, in name order."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        fs, pattern = (Location(self.spark, literal) / "*" / file_name)._hadoop()
+        fs, pattern = (Location(self.spark, escape_glob(self.path)) / "*" / file_name)._hadoop()
         names = [status.getPath().getParent().getName() for status in fs.globStatus(pattern) or ()]
         return [self / name for name in sorted(names)]
 
@@ -141,22 +144,23 @@ class Versions:
         yield folder
         (folder / _PUBLISHED_MARKER).write_bytes(b"")
 
-    def read_all(self, table: str, schema: str | StructType) -> DataFrame:
-        """The rows that all published versions together hold in `table`."""
-        return read_parts(self.root.spark, [folder / table for folder in self.published().values()], schema)
+    def read_all(self, table: str, schema: str) -> DataFrame:
+        """The rows that all published versions together hold in `table`, each with its `version`."""
+        return self.read_parts([folder / table for folder in self.published().values()], schema)
 
-    def read_latest(self, table: str, schema: str | StructType) -> DataFrame:
+    def read_latest(self, table: str, schema: str) -> DataFrame:
         """`table` as of the newest published version; empty before the first."""
         latest = self.latest()
-        return read_parts(self.root.spark, [latest / table] if latest else [], schema)
-
-
-def read_parts(spark: SparkSession, parts: Sequence[Location], schema: str | StructType) -> DataFrame:
-    """Any number of Parquet folders, none included, as one table."""
-    if parts:
-        return spark.read.schema(schema).parquet(*(part.path for part in parts))
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+        return self.read_parts([latest / table] if latest else [], schema).drop("version")
+
+    def read_parts(self, parts: Sequence[Location], schema: str) -> DataFrame:
+        """Unpartitioned tables of any number of versions, none included, as one, with each row's `version`."""
+        spark = self.root.spark
+        if not parts:
+            return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}, version bigint>>)) LIMIT 0")
+        folder_name = "substring_index(_metadata.file_path, '/', -3)"
+        version = f"bigint(substring(substring_index({folder_name}, '-', 1), 2)) AS version"
+        return spark.read.schema(schema).parquet(*(part.path for part in parts)).selectExpr("*", version)
 
 
 def scratch(spark: SparkSession) -> Location:

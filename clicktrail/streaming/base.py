@@ -13,9 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.contract import SHOP_CONTRACT, Contract
 from clicktrail.session import using_defaults
-from clicktrail.sources.storage import Location, Versions, read_parts
-
-SNAPSHOT_EVERY = 32
+from clicktrail.sources.storage import Location, Versions
 
 # No row is ever too late, so state has no watermark to expire by. RocksDB keeps it on disk and off the heap.
 _STATE_SETTINGS = {
@@ -28,11 +26,17 @@ _STATE_SETTINGS = {
 class StreamJob(ABC):
     """A job whose checkpoint and results lie in `output`. Started again on the same folder, it goes on."""
 
+    snapshot_every = 32
+
     def __init__(self, output: Location, contract: Contract = SHOP_CONTRACT):
         self.output = output
         self.contract = contract
         self.batches = Versions(output / "batches")
 
+    def change_log(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> ChangeLog:
+        """Declare a keyed table that the job keeps."""
+        return ChangeLog(self.batches, name, schema, merge, self.snapshot_every)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work."""
         return stream
@@ -82,10 +86,10 @@ class ChangeLog:
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = SNAPSHOT_EVERY
+    snapshot_every: int
 
     def changes(self) -> DataFrame:
-        """The last snapshot and all later changes, unmerged."""
+        """The last snapshot and all later changes, unmerged, each with the `version` that holds it."""
         parts = []
         for folder in reversed(self.batches.published().values()):
             snapshot = folder / f"{self.name}_snapshot"
@@ -93,24 +97,25 @@ class ChangeLog:
                 parts.append(snapshot)
                 break
             parts.append(folder / self.name)
-        return read_parts(self.batches.root.spark, parts, self.schema)
+        return self.batches.read_parts(parts, self.schema)
 
     def read(self) -> DataFrame:
         return self.merge(self.changes())
 
     def append(self, changes: DataFrame, folder: Location, number: int) -> DataFrame:
-        """Store the changes of the batch being published in `folder` and return them as read back."""
-        stored = (folder / self.name).write_table(changes)
+        """Store the changes of the batch being published in `folder`, and return them as `changes` will."""
+        (folder / self.name).write_table(changes)
+        stored = self.batches.read_parts([folder / self.name], self.schema)
         if (number + 1) % self.snapshot_every == 0:
-            (folder / f"{self.name}_snapshot").write_table(self.merge(self.changes().unionByName(stored)))
+            (folder / f"{self.name}_snapshot").write_table(self.merge(self.changes().union(stored)))
         return stored
 
 
 def latest_by(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A merge for upserts: of the rows with one key, that with the highest `batch_no` counts."""
+    """A merge for upserts: of the rows with one key, that of the latest version counts."""
 
     def merge(changes: DataFrame) -> DataFrame:
-        values = (F.expr(f"max_by({name}, batch_no) AS {name}") for name in changes.columns if name not in key)
-        return changes.groupBy(*key).agg(*values)
+        values = [name for name in changes.columns if name not in (*key, "version")]
+        return changes.groupBy(*key).agg(*(F.expr(f"max_by({name}, version) AS {name}") for name in values))
 
     return merge

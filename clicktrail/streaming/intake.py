@@ -17,7 +17,7 @@ from clicktrail.session import concurrently
 from clicktrail.sources.exports import read_export_files
 from clicktrail.sources.storage import Location
 from clicktrail.sources.tables import SCHEMAS
-from clicktrail.streaming.base import ChangeLog, StreamJob, cached, latest_by
+from clicktrail.streaming.base import StreamJob, cached, latest_by
 
 _REGISTER_SCHEMA = "file_name string, status string, data_lines bigint, loaded_rows bigint, loaded_sessions bigint"
 
@@ -36,10 +36,10 @@ class ClickIngest(StreamJob):
             (folder / "rejects").write_table(rejects.selectExpr("*", f"{failed_rules(self.contract)} AS failed_rules"))
 
     def clicks(self) -> DataFrame:
-        return self.batches.read_all("clicks", f"{self.contract.schema}, session_key string")
+        return self.batches.read_all("clicks", f"{self.contract.schema}, session_key string").drop("version")
 
     def rejects(self) -> DataFrame:
-        return self.batches.read_all("rejects", f"{SCHEMAS['click_log']}, failed_rules array<struct<rule string, column_name string>>")
+        return self.batches.read_all("rejects", f"{SCHEMAS['click_log']}, failed_rules array<struct<rule string, column_name string>>").drop("version")
 
 
 class QualityMonitor(StreamJob):
@@ -47,16 +47,16 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, output: Location, contract: Contract = SHOP_CONTRACT):
         super().__init__(output, contract)
-        self.days = ChangeLog(self.batches, "days", f"{DAILY_QUALITY_SCHEMA}, batch_no bigint", latest_by(["arrival_date"]))
+        self.days = self.change_log("days", DAILY_QUALITY_SCHEMA, latest_by(["arrival_date"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return daily_quality(stream, self.contract)
 
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
-        self.days.append(batch.selectExpr("*", f"{number}L AS batch_no"), folder, number)
+        self.days.append(batch, folder, number)
 
     def daily_counts(self) -> DataFrame:
-        return self.days.read().drop("batch_no")
+        return self.days.read()
 
 
 class ExportGate(StreamJob):
@@ -74,7 +74,7 @@ class ExportGate(StreamJob):
     ):
         super().__init__(output, contract)
         self.read_lines = read_lines
-        self.files = ChangeLog(self.batches, "register", f"{_REGISTER_SCHEMA}, batch_no bigint", latest_by(["file_name"]))
+        self.files = self.change_log("register", _REGISTER_SCHEMA, latest_by(["file_name"]))
 
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
         spark, paths = folder.spark, [arrival.path for arrival in batch.collect()]
@@ -87,7 +87,6 @@ class ExportGate(StreamJob):
             "data_lines",
             "if(passes, data_lines, 0) AS loaded_rows",
             "if(passes, sessions, 0) AS loaded_sessions",
-            f"{number}L AS batch_no",
         )
         concurrently(
             spark,
@@ -97,8 +96,8 @@ class ExportGate(StreamJob):
         )
 
     def clicks(self) -> DataFrame:
-        return self.batches.read_all("clicks", f"file_name string, line_no bigint, {self.contract.schema}")
+        return self.batches.read_all("clicks", f"file_name string, line_no bigint, {self.contract.schema}").drop("version")
 
     def register(self) -> DataFrame:
         """One row per file name, with its status and what was loaded from it."""
-        return self.files.read().drop("batch_no")
+        return self.files.read()

@@ -12,7 +12,7 @@ from clicktrail.operators.requests import rejected_requests, valid_requests
 from clicktrail.plans.scoring import load_for_requests
 from clicktrail.sources.storage import Location
 from clicktrail.sources.tables import SCHEMAS
-from clicktrail.streaming.base import ChangeLog, StreamJob, cached
+from clicktrail.streaming.base import StreamJob, cached
 
 _count_outcomes = partial(count_by, columns=["request_date", "predicted_class"], measure="requests")
 
@@ -26,7 +26,7 @@ class RequestScoring(StreamJob):
     def __init__(self, output: Location, model_folder: Location, contract: Contract = SHOP_CONTRACT):
         super().__init__(output, contract)
         self.model = load_for_requests(model_folder)
-        self.outcomes = ChangeLog(self.batches, "outcomes", "request_date date, predicted_class bigint, requests bigint", _count_outcomes)
+        self.outcomes = self.change_log("outcomes", "request_date date, predicted_class bigint, requests bigint", _count_outcomes)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["request_id"])
@@ -42,11 +42,11 @@ class RequestScoring(StreamJob):
 
     def predictions(self) -> DataFrame:
         schema = "request_id bigint, requested_at timestamp_ntz, predicted_class bigint, probabilities array<double>"
-        return self.batches.read_all("predictions", schema)
+        return self.batches.read_all("predictions", schema).drop("version")
 
     def rejects(self) -> DataFrame:
         issues = "issues array<struct<column_name string, rule string, observed bigint>>"
-        return self.batches.read_all("rejects", f"{SCHEMAS['scoring_requests']}, {issues}")
+        return self.batches.read_all("rejects", f"{SCHEMAS['scoring_requests']}, {issues}").drop("version")
 
     def daily_counts(self) -> DataFrame:
         """Requests per date and predicted class, with class 0 for the rejected."""

@@ -15,9 +15,9 @@ from clicktrail.operators.blocks import SessionBlocks
 from clicktrail.operators.features import CURRENT, HISTORY_PREDICTORS, LABEL, with_history
 from clicktrail.operators.sequences import WORD_SCHEMA, merge_words, order_words, summarize_words
 from clicktrail.operators.transitions import transition_shares
-from clicktrail.sources.session_table import SESSION_SCHEMA, SessionSet
+from clicktrail.sources.session_table import SESSION_SCHEMA, SessionSet, date_range_of
 from clicktrail.sources.storage import Location
-from clicktrail.streaming.base import ChangeLog, StreamJob, latest_by
+from clicktrail.streaming.base import StreamJob, latest_by
 
 
 class _ValidClicksJob(StreamJob):
@@ -30,9 +30,9 @@ class SessionProgress(_ValidClicksJob):
 
     def __init__(self, output: Location, contract: Contract = SHOP_CONTRACT):
         super().__init__(output, contract)
-        schema = "session_key string, depth bigint, last_order bigint, verified_order bigint, complete boolean, batch_no bigint"
-        self.words = ChangeLog(self.batches, "words", f"{SESSION_SCHEMA}, {WORD_SCHEMA}", merge_words)
-        self.progress = ChangeLog(self.batches, "sessions", schema, latest_by(["session_key"]))
+        schema = "session_key string, depth bigint, last_order bigint, verified_order bigint, complete boolean"
+        self.words = self.change_log("words", f"{SESSION_SCHEMA}, {WORD_SCHEMA}", merge_words)
+        self.progress = self.change_log("sessions", schema, latest_by(["session_key"]))
 
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
         arrived = self.words.append(order_words(batch), folder, number)
@@ -43,12 +43,11 @@ class SessionProgress(_ValidClicksJob):
             "last_order",
             "verified_order",
             "verified_order = last_order AS complete",
-            f"{number}L AS batch_no",
         )
         self.progress.append(touched, folder, number)
 
     def sessions(self) -> DataFrame:
-        return self.progress.read().drop("batch_no")
+        return self.progress.read()
 
 
 class TransitionCounts(_ValidClicksJob):
@@ -64,7 +63,7 @@ class TransitionCounts(_ValidClicksJob):
     def __init__(self, output: Location, contract: Contract = SHOP_CONTRACT):
         super().__init__(output, contract)
         schema = f"{SESSION_SCHEMA}, word bigint, {', '.join(f'bits_{code} bigint' for code in contract.classes)}"
-        self.words = ChangeLog(self.batches, "words", schema, self._merge)
+        self.words = self.change_log("words", schema, self._merge)
 
     def _merge(self, words: DataFrame) -> DataFrame:
         return words.groupBy(*SESSION, "word").agg(*(F.expr(f"bit_or(bits_{code}) AS bits_{code}") for code in self.contract.classes))
@@ -75,7 +74,7 @@ class TransitionCounts(_ValidClicksJob):
         bits = (f"if({CATEGORY} = {code}, shiftleft(1L, int({ORDER} - word * 32)), 0L) AS bits_{code}" for code in classes)
         arrived = self.words.append(self._merge(placed.selectExpr(*SESSION, "word", *bits)), folder, number)
 
-        earlier = self.words.changes().join(arrived, [*SESSION, "word"], "left_semi")
+        earlier = self.words.changes().where(date_range_of(arrived)).join(arrived, [*SESSION, "word"], "left_semi")
         both = earlier.selectExpr("*", "true AS counted").unionByName(arrived.selectExpr("*", "false AS counted"))
         words = both.groupBy(*SESSION, "word").agg(
             *(F.expr(f"bit_or(if(counted, bits_{code}, 0L)) AS before_{code}") for code in classes),
@@ -113,23 +112,23 @@ class SessionFeatures(_ValidClicksJob):
 
     def __init__(self, output: Location, contract: Contract = SHOP_CONTRACT):
         super().__init__(output, contract)
-        click_schema = f"{SESSION_SCHEMA}, {ORDER} bigint, line_id bigint, {CATEGORY} bigint, batch_no bigint"
-        feature_schema = f"session_key string, {', '.join(f'{name} bigint' for name in (ORDER, *HISTORY_PREDICTORS, 'batch_no'))}"
-        self.clicks = ChangeLog(self.batches, "clicks", click_schema, self._lowest_line)
-        self.rows = ChangeLog(self.batches, "features", feature_schema, latest_by(["session_key", ORDER]))
+        click_schema = f"{SESSION_SCHEMA}, {ORDER} bigint, line_id bigint, {CATEGORY} bigint"
+        feature_schema = f"session_key string, {', '.join(f'{name} bigint' for name in (ORDER, *HISTORY_PREDICTORS))}"
+        self.clicks = self.change_log("clicks", click_schema, self._lowest_line)
+        self.rows = self.change_log("features", feature_schema, latest_by(["session_key", ORDER]))
 
     @staticmethod
-    def _lowest_line(clicks: DataFrame) -> DataFrame:
-        values = (F.expr(f"min_by({name}, line_id) AS {name}") for name in ("line_id", CATEGORY, "batch_no"))
+    def _lowest_line(clicks: DataFrame, *also: str) -> DataFrame:
+        values = (F.expr(f"min_by({name}, line_id) AS {name}") for name in ("line_id", CATEGORY, *also))
         return clicks.groupBy(*SESSION, ORDER).agg(*values)
 
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
-        arrived = self.clicks.append(self._lowest_line(batch.selectExpr("*", f"{number}L AS batch_no")), folder, number)
-        known = self._lowest_line(arrived.unionByName(SessionSet.of(arrived).rows_in(self.clicks.changes())))
-        blocks = SessionBlocks.of(known.selectExpr(*SESSION, ORDER, CATEGORY, f"batch_no = {number} AS is_new"), reach=1)
-        clicks = with_history(blocks, self.contract, {"new_so_far": "int(is_new)"})
+        arrived = self.clicks.append(batch.selectExpr(*SESSION, ORDER, "line_id", CATEGORY), folder, number)
+        earlier = SessionSet.of(arrived).rows_in(self.clicks.changes(), ["line_id"])
+        known = self._lowest_line(arrived.selectExpr("*", "1 AS is_new").union(earlier.selectExpr("*", "0")), "is_new")
+        clicks = with_history(SessionBlocks.of(known.drop("line_id"), reach=1), self.contract, {"new_so_far": "is_new"})
         ready = clicks.where(f"clicks_so_far = {ORDER} AND new_so_far > 0")
-        self.rows.append(ready.selectExpr(f"{SESSION_KEY} AS session_key", ORDER, *HISTORY_PREDICTORS, f"{number}L AS batch_no"), folder, number)
+        self.rows.append(ready.selectExpr(f"{SESSION_KEY} AS session_key", ORDER, *HISTORY_PREDICTORS), folder, number)
 
     def features(self) -> DataFrame:
-        return self.rows.read().drop("batch_no")
+        return self.rows.read()

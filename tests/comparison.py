@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from clicktrail.session import concurrently
 from clicktrail.sources.tables import SCHEMAS, table_path
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over a folder's tables."""
@@ -53,3 +57,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns
     assert_same_rows(rows_of(result), rows)
+
+
+def assert_query_matches_sql(spark: SparkSession, query: Query, sql: str, *data_dirs: str) -> None:
+    """Compare a query with its SQL on several data folders, side by side."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    concurrently(spark, *(partial(compare, data_dir) for data_dir in data_dirs))
