@@ -1,13 +1,13 @@
 """A sequence model of whole sessions: a mixture of Markov chains (Cadez et al., 2003).
 
 Each session follows one of a few hidden browsing styles. A style gives the chances of the next category from the
-current one and the one that the session came from. Every move so far is evidence of the style, so predictions
-sharpen as a session goes on, which no model of a fixed number of recent clicks can do.
+current one, the one that the session came from, and whether it has only just come from there. Every move so far
+is evidence of the style, so predictions sharpen as a session goes on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -27,8 +27,6 @@ from clicktrail.operators.evaluation import PROBABILITY_CLIP
 from clicktrail.operators.features import CURRENT, LABEL, with_runs
 from clicktrail.sources.storage import Location
 
-CAME_FROM = "came_from_category"
-
 # Every context is given this many imagined moves, spread like those of the next coarser model.
 PRIOR_MOVES = 20
 
@@ -36,20 +34,47 @@ PRIOR_MOVES = 20
 def session_steps(blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT) -> DataFrame:
     """One row per move, with what the sequence model reads."""
     moves = with_runs(blocks.shifted(**{LABEL: (CATEGORY, 1)}), contract).where(f"{LABEL} IS NOT NULL")
-    return moves.selectExpr(*SESSION, ORDER, f"{split_of(contract=contract)} AS split", CAME_FROM, f"{CATEGORY} AS {CURRENT}", LABEL)
+    return moves.selectExpr(
+        *SESSION,
+        ORDER,
+        f"{split_of(contract=contract)} AS split",
+        "int(run_length = 1) AS just_arrived",
+        "came_from_category",
+        f"{CATEGORY} AS {CURRENT}",
+        LABEL,
+    )
 
 
 def _first_cell(classes: Sequence[int]) -> str:
-    """SQL for where a move's context starts in the flattened array of came-from by current by next category."""
-    return f"(({slot_of(CAME_FROM, [NO_CATEGORY, *classes])} * {len(classes)} + {slot_of(CURRENT, classes)}) * {len(classes)})"
+    """SQL for where a move's context starts in the flattened table of arrival, origin, current and next category."""
+    origin = f"just_arrived * {len(classes) + 1} + {slot_of('came_from_category', [NO_CATEGORY, *classes])}"
+    return f"(({origin}) * {len(classes)} + {slot_of(CURRENT, classes)}) * {len(classes)}"
+
+
+def _cell(classes: Sequence[int]) -> str:
+    return f"{_first_cell(classes)} + {slot_of(LABEL, classes)}"
 
 
 def _smoothed(counts: np.ndarray, coarser: np.ndarray | float) -> np.ndarray:
     return (counts + PRIOR_MOVES * coarser) / (counts.sum(axis=-1, keepdims=True) + PRIOR_MOVES)
 
 
-def _expected_counts(weights: np.ndarray, chances: np.ndarray):
-    """A function from sessions' move counts to the sessions and moves that each style can claim of them."""
+def _tilted(chances: np.ndarray, odds_ratio: float) -> np.ndarray:
+    """The same chances, but with the odds of staying in the category multiplied."""
+    tilted = chances * odds_ratio ** np.eye(chances.shape[-1])
+    return tilted / tilted.sum(axis=-1, keepdims=True)
+
+
+def _style_chances(moves: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """A style's table. Where it has few moves, it is the common table tilted by how readily the style stays."""
+    stay = np.eye(common.shape[-1], dtype=bool)
+    expected = moves.sum(axis=-1, keepdims=True) * common
+    seen_odds, usual_odds = ((part[..., stay].sum() + 1) / (part[..., ~stay].sum() + 1) for part in (moves, expected))
+    return _smoothed(moves, _tilted(common, seen_odds / usual_odds))
+
+
+def _expected_counts(weights: np.ndarray, chances: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function from sessions' move counts to their log-likelihood and each style's share of sessions and moves."""
     log_weights, log_chances = np.log(weights), np.log(chances.reshape(len(weights), -1))
 
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
@@ -70,7 +95,7 @@ class BrowsingStyles(Classifier):
     """`weights[s]` is the share of sessions in style s, `chances[s]` its flattened table of next categories."""
 
     family = "browsing_styles"
-    inputs = (CAME_FROM, CURRENT)
+    inputs = ("just_arrived", "came_from_category", CURRENT)
 
     classes: Sequence[int]
     weights: Sequence[float]
@@ -78,29 +103,35 @@ class BrowsingStyles(Classifier):
 
     @classmethod
     def fit(
-        cls, steps: DataFrame, styles: int = 4, max_passes: int = 50, tolerance: float = 1e-4, contract: Contract = SHOP_CONTRACT
+        cls,
+        steps: DataFrame,
+        styles: int = 4,
+        max_passes: int = 50,
+        tolerance: float = 1e-4,
+        contract: Contract = SHOP_CONTRACT,
     ) -> BrowsingStyles:
         """Expectation-maximization, until a pass gains less than `tolerance` of log-likelihood per move.
 
         A session of any length is reduced to its move counts, and sessions with equal counts to one weighted row.
         """
         classes, size = list(contract.classes), len(contract.classes)
-        cells = steps.selectExpr(*SESSION, f"{_first_cell(classes)} + {slot_of(LABEL, classes)} AS cell")
-        pooled = np.zeros((size + 1, size, size))
+        cells = steps.selectExpr(*SESSION, f"{_cell(classes)} AS cell")
+        pooled = np.zeros((2, size + 1, size, size))
         for cell, moves in count_by(cells, ["cell"], "moves").collect():
             pooled.flat[cell] = moves
-        common = _smoothed(pooled, _smoothed(pooled.sum(axis=0), 1 / size))
+        common = _smoothed(pooled, _smoothed(pooled.sum(axis=(0, 1)), 1 / size))
+
+        per_session = count_by(cells, [*SESSION, "cell"], "moves").groupBy(*SESSION)
+        histories = per_session.agg(F.expr("sort_array(collect_list(struct(cell, moves))) AS cells"))
+        rows = TrainingRows.of(count_by(histories, ["cells"], "sessions"))
 
         # The styles start out differing only in how readily they stay in a category.
-        tilted = common * np.exp(np.linspace(-1.5, 1.5, styles)[:, None, None, None] * np.eye(size))
-        weights, chances = np.full(styles, 1 / styles), tilted / tilted.sum(axis=-1, keepdims=True)
-        histories = count_by(cells, [*SESSION, "cell"], "moves").groupBy(*SESSION).agg(
-            F.expr("sort_array(collect_list(struct(cell, moves))) AS cells")
-        )
-        rows, reached = TrainingRows.of(count_by(histories, ["cells"], "sessions")), -np.inf
+        weights, reached = np.full(styles, 1 / styles), -np.inf
+        chances = np.stack([_tilted(common, odds_ratio) for odds_ratio in np.geomspace(1 / 4, 4, styles)])
         for _ in range(max_passes if pooled.any() else 0):
             (likelihood,), sessions, moves = np.split(rows.add_up(_expected_counts(weights, chances)), [1, 1 + styles])
-            weights, chances = (sessions + 1) / (sessions + 1).sum(), _smoothed(moves.reshape(chances.shape), common)
+            weights = (sessions + 1) / (sessions + 1).sum()
+            chances = np.stack([_style_chances(claimed, common) for claimed in moves.reshape(chances.shape)])
             if likelihood - reached < tolerance * pooled.sum():
                 break
             reached = likelihood
@@ -108,22 +139,29 @@ class BrowsingStyles(Classifier):
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """`rows` are all `session_steps` of some sessions. A move's own label and later moves never affect it."""
-        styles, first_cell = range(len(self.weights)), _first_cell(self.classes)
+        styles = range(len(self.weights))
         tables = [f"array({sql_list(chances)})" for chances in self.chances]
-        celled = rows.selectExpr("*", f"{first_cell} + {slot_of(LABEL, self.classes)} AS cell")
         evidence = {f"evidence_{style}": f"coalesce(ln(get({tables[style]}, last_cell)), 0D)" for style in styles}
-        seen = SessionBlocks.of(celled, reach=1).shifted(last_cell=("cell", -1)).running_sums(evidence).clicks()
+        blocks = SessionBlocks.of(rows.selectExpr("*", f"{_cell(self.classes)} AS cell"), reach=1)
+        seen = blocks.shifted(last_cell=("cell", -1)).running_sums(evidence).clicks()
 
         strongest = f"array_max(array({', '.join(evidence)}))"
-        beliefs = [f"{sql_literal(self.weights[style])} * exp(evidence_{style} - {strongest}) AS belief_{style}" for style in styles]
-        total = " + ".join(f"belief_{style}" for style in styles)
+        beliefs = {
+            f"belief_{style}": f"{sql_literal(self.weights[style])} * exp(evidence_{style} - {strongest})"
+            for style in styles
+        }
+        believed = seen.selectExpr(
+            "*",
+            f"{_first_cell(self.classes)} AS first_cell",
+            *(f"{belief} AS {name}" for name, belief in beliefs.items()),
+            *(f"{tables[style]} AS table_{style}" for style in styles),
+        )
         mixed = (
-            " + ".join(f"belief_{style} * get({tables[style]}, first_cell + {slot})" for style in styles)
+            " + ".join(f"belief_{style} * get(table_{style}, first_cell + {slot})" for style in styles)
             for slot in range(len(self.classes))
         )
-        return seen.selectExpr("*", f"{first_cell} AS first_cell", *beliefs).selectExpr(
-            *rows.columns, f"array({', '.join(f'({chance}) / ({total})' for chance in mixed)}) AS probabilities"
-        )
+        shares = ", ".join(f"({chance}) / ({' + '.join(beliefs)})" for chance in mixed)
+        return believed.selectExpr(*rows.columns, f"array({shares}) AS probabilities")
 
     def save(self, folder: Location) -> None:
         (folder / "styles.json").write_json(asdict(self))
@@ -135,12 +173,13 @@ class BrowsingStyles(Classifier):
 
 def predict_switches(model: Classifier, steps: DataFrame) -> DataFrame:
     """Add whether the move `switched`, the model's `p_switch`, and the `switch_target` it expects if it does."""
-    elsewhere = ", ".join(f"if({CURRENT} = {code}, -1D, probabilities[{slot}])" for slot, code in enumerate(model.classes))
+    others = (f"if({CURRENT} = {code}, -1D, probabilities[{slot}])" for slot, code in enumerate(model.classes))
+    elsewhere = f"array({', '.join(others)})"
     return model.predict_labelled(steps).selectExpr(
         "*",
         f"{LABEL} != {CURRENT} AS switched",
         f"1 - {entry_for('probabilities', CURRENT, model.classes)} AS p_switch",
-        f"{likeliest(f'array({elsewhere})', model.classes)} AS switch_target",
+        f"{likeliest(elsewhere, model.classes)} AS switch_target",
     )
 
 

@@ -5,23 +5,27 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from clicktrail.sources.storage import MAX_ROWS_PER_FILE, Location, scratch
 
 REPLAY_BATCHES = 3
 
 
-def arriving_tables(folder: Location, schema: str | StructType, files_per_batch: int = 1000) -> DataFrame:
+def _watching(folder: Location, files_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores a new file that was last modified over a week before the newest it has seen.
+    return folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def arriving_tables(folder: Location, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, under a declared schema."""
-    return folder.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
+    return _watching(folder, files_per_batch).schema(schema).parquet(folder.path)
 
 
 def arriving_paths(folder: Location, files_per_batch: int = 1000) -> DataFrame:
     """The `path` of each file that appears in a folder. The files themselves are not opened."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = folder.spark.readStream.format("binaryFile").schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder.path).select("path")
+    return _watching(folder, files_per_batch).format("binaryFile").schema(schema).load(folder.path).select("path")
 
 
 def replay(table: Location, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:

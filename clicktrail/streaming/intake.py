@@ -77,7 +77,8 @@ class ExportGate(StreamJob):
         self.files = self.change_log("register", _REGISTER_SCHEMA, latest_by(["file_name"]))
 
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
-        spark, paths = folder.spark, [arrival.path for arrival in batch.collect()]
+        # Spark's file source repeats a batch's paths when one of them holds a character such as '['.
+        spark, paths = folder.spark, sorted({arrival.path for arrival in batch.collect()})
         lines = self.read_lines(spark, paths) if paths else literal_rows(spark, [], SCHEMAS["export_lines"])
         loaded = self.files.changes().where("status = 'loaded'").select("file_name")
         screening = Screening.of(join_lookup(lines, loaded, ["file_name"], "left_anti", spread_by=["line_no"]), self.contract)

@@ -175,11 +175,11 @@ def test_the_sequence_model_tells_restless_sessions_from_settled_ones_as_they_go
 
 
 def test_sequence_predictions_equal_a_filter_that_reads_each_label_only_after_predicting_it(steps, styles):
-    chances = np.reshape(styles.chances, (2, 5, 4, 4))
+    chances = np.reshape(styles.chances, (2, 2, 5, 4, 4))
     held_out = styles.predict(steps.where("split = 'validation'"))
-    for _, order, came_from, current, label, predicted in rows_of(held_out, "session_id", ORDER, *styles.inputs, LABEL, "probabilities"):
+    for _, order, arrived, came_from, current, label, predicted in rows_of(held_out, "session_id", ORDER, *styles.inputs, LABEL, "probabilities"):
         if order == 1:
             belief = np.array(styles.weights)
-        np.testing.assert_allclose(predicted, belief @ chances[:, came_from, current - 1])
-        belief = belief * chances[:, came_from, current - 1, label - 1]
+        np.testing.assert_allclose(predicted, belief @ chances[:, arrived, came_from, current - 1])
+        belief = belief * chances[:, arrived, came_from, current - 1, label - 1]
         belief /= belief.sum()
