@@ -22,6 +22,7 @@ from clicktrail.functions.literals import sql_list
 from clicktrail.functions.numeric import slot_of
 from clicktrail.models.base import Classifier, require_classes
 from clicktrail.models.passes import TrainingRows
+from clicktrail.operators.counting import count_by
 from clicktrail.operators.features import CATEGORICAL, LABEL, NUMERIC, PREDICTORS
 from clicktrail.sources.storage import Location
 
@@ -143,33 +144,40 @@ def _answering(questions: np.ndarray) -> Callable[[Sequence[pa.Array]], np.ndarr
 
 
 def _packed(train: DataFrame, questions: np.ndarray, classes: Sequence[int], settings: ForestSettings) -> DataFrame:
-    """Chunks of rows with one label, as bit matrices: a line per question, then a line per tree for its sample.
+    """Chunks of rows with one label and weight, as bit matrices: a line per question, then one per tree's sample.
 
-    Each tree samples half of the rows, which varies as much as a bootstrap does (Owen and Eckles, 2012). The coin
-    is a seeded hash of the predictors, so a task that is run again draws the same sample.
+    Equal rows are stored once per power of two in their number, so a pass costs little more than the distinct rows.
+    Each tree samples half of these, which varies as much as a bootstrap does (Owen and Eckles, 2012). The coin is
+    a seeded hash of the predictors, so a task that is run again draws the same sample.
     """
-    answer, trees = _answering(questions), settings.trees
-    coins = ", ".join(f"xxhash64({settings.seed}L, {word}, {', '.join(PREDICTORS)})" for word in range(math.ceil(trees / 64)))
-    labelled = train.selectExpr(*PREDICTORS, f"{slot_of(LABEL, classes)} AS class_no", f"array({coins}) AS coins")
+    answer, trees, inputs = _answering(questions), settings.trees, ", ".join(PREDICTORS)
+    coins = ", ".join(f"xxhash64({settings.seed}L, {word}, {inputs})" for word in range(math.ceil(trees / 64)))
+    distinct = count_by(train, [*PREDICTORS, LABEL], "copies")
+    powers = distinct.selectExpr("*", "explode(sequence(0, length(bin(copies)) - 1)) AS power")
+    weighted = powers.where("getbit(copies, power) = 1").selectExpr(
+        *PREDICTORS, f"array({coins}) AS coins", f"power * {len(classes)} + {slot_of(LABEL, classes)} AS kind"
+    )
 
-    def chunk(class_no: int, parts: list[np.ndarray]) -> pa.RecordBatch:
+    def chunk(kind: int, parts: list[np.ndarray]) -> pa.RecordBatch:
+        power, class_no = divmod(kind, len(classes))
         bits = np.packbits(np.hstack(parts), axis=1)
-        return pa.record_batch({"class_no": [class_no], "bits": [np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))).tobytes()]})
+        whole_words = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8)))
+        return pa.record_batch({"class_no": [class_no], "weight": [2**power], "bits": [whole_words.tobytes()]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            flips = np.unpackbits(batch["coins"].flatten().to_numpy().view(np.uint8).reshape(len(batch), -1), axis=1)
-            lines = np.vstack([answer(batch.columns[: len(PREDICTORS)]), flips[:, :trees].T])
-            class_numbers = batch["class_no"].to_numpy()
-            for class_no in np.unique(class_numbers).tolist():
-                waiting.setdefault(class_no, []).append(lines[:, class_numbers == class_no])
-                if sum(part.shape[1] for part in waiting[class_no]) >= _ROWS_PER_CHUNK:
-                    yield chunk(class_no, waiting.pop(class_no))
-        for class_no, parts in waiting.items():
-            yield chunk(class_no, parts)
+            kinds = batch["kind"].to_numpy()
+            for kind in np.unique(kinds).tolist():
+                *predictors, flips, _ = batch.filter(kinds == kind).columns
+                sampled = np.unpackbits(flips.flatten().to_numpy().view(np.uint8).reshape(len(flips), -1), axis=1)
+                waiting.setdefault(kind, []).append(np.vstack([answer(predictors), sampled[:, :trees].T]))
+                if sum(part.shape[1] for part in waiting[kind]) >= _ROWS_PER_CHUNK:
+                    yield chunk(kind, waiting.pop(kind))
+        for kind, parts in waiting.items():
+            yield chunk(kind, parts)
 
-    return labelled.mapInArrow(pack, "class_no bigint, bits binary")
+    return weighted.mapInArrow(pack, "class_no bigint, weight bigint, bits binary")
 
 
 def _counting(route: list[tuple[np.ndarray, np.ndarray]], candidates: np.ndarray, lines: int, class_count: int):
@@ -181,18 +189,18 @@ def _counting(route: list[tuple[np.ndarray, np.ndarray]], candidates: np.ndarray
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros((class_count, len(candidates), 1 + candidates.shape[1]), np.int64)
-        for class_no, packed in zip(batch["class_no"].to_pylist(), batch["bits"]):
+        for class_no, weight, packed in zip(batch["class_no"].to_numpy(), batch["weight"].to_numpy(), batch["bits"]):
             bits = np.frombuffer(packed.as_buffer(), np.uint64).reshape(lines, -1)
             bits = np.vstack([bits, ~bits])
             members = ~np.zeros_like(bits[:1])
             for places, conditions in route:
                 members = members[places] & bits[conditions]
-            counts[class_no, :, 0] += np.bitwise_count(members).sum(axis=1, dtype=np.int32)
+            counts[class_no, :, 0] += weight * np.bitwise_count(members).sum(axis=1, dtype=np.int32)
             for first in range(0, len(members), _NODES_PER_STEP):
                 nodes = slice(first, first + _NODES_PER_STEP)
                 agreeing = bits[candidates[nodes]]
                 agreeing &= members[nodes, None]
-                counts[class_no, nodes, 1:] += np.bitwise_count(agreeing).sum(axis=2, dtype=np.int32)
+                counts[class_no, nodes, 1:] += weight * np.bitwise_count(agreeing).sum(axis=2, dtype=np.int32)
         return counts
 
     return count

@@ -81,13 +81,15 @@ class LogisticModel(Classifier):
         return models
 
     def _margin(self, intercept: float, weights: Sequence[float]) -> str:
-        terms = [sql_literal(intercept)]
+        """SQL for one class's margin. Centring and scaling are folded into the weights, which keeps the code small."""
+        terms = []
         for name, levels in self.encoding.levels.items():
             first = self.encoding.first_slot(name)
             terms.append(f"get(array(0D, {sql_list(weights[first : first + len(levels)])}), level_{name})")
-        for name, weight in zip(self.encoding.moments, weights[self.encoding.width :]):
-            terms.append(f"({sql_literal(weight)}) * {self.encoding.standard_score(name)}")
-        return " + ".join(terms)
+        for (name, (mean, scale)), weight in zip(self.encoding.moments.items(), weights[self.encoding.width :]):
+            terms.append(f"{name} * {sql_literal(weight / scale)}")
+            intercept -= mean * weight / scale
+        return " + ".join([sql_literal(intercept), *terms])
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         levels = [f"int({self.encoding.level_number(name)}) AS level_{name}" for name in self.encoding.levels]

@@ -141,9 +141,9 @@ class BrowsingStyles(Classifier):
         """`rows` are all `session_steps` of some sessions. A move's own label and later moves never affect it."""
         styles = range(len(self.weights))
         tables = [f"array({sql_list(chances)})" for chances in self.chances]
-        evidence = {f"evidence_{style}": f"coalesce(ln(get({tables[style]}, last_cell)), 0D)" for style in styles}
-        blocks = SessionBlocks.of(rows.selectExpr("*", f"{_cell(self.classes)} AS cell"), reach=1)
-        seen = blocks.shifted(last_cell=("cell", -1)).running_sums(evidence).clicks()
+        evidence = {f"evidence_{style}": f"ln(get({tables[style]}, cell))" for style in styles}
+        blocks = SessionBlocks.of(rows.selectExpr("*", f"{_cell(self.classes)} AS cell"), reach=0)
+        seen = blocks.running_sums(evidence, earlier_only=True).clicks()
 
         strongest = f"array_max(array({', '.join(evidence)}))"
         beliefs = {

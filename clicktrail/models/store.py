@@ -15,6 +15,7 @@ from clicktrail.models.logistic import LogisticModel
 from clicktrail.models.sequence import BrowsingStyles
 from clicktrail.models.transition import TransitionModel
 from clicktrail.operators.features import LABEL, PREDICTORS
+from clicktrail.operators.integrity import Pins
 from clicktrail.sources.files import folder_sha256
 from clicktrail.sources.storage import Location
 
@@ -58,27 +59,23 @@ def load_verified(folder: Location) -> Classifier:
 
 
 def rescore(model: Classifier, features: DataFrame, earlier: DataFrame) -> dict[str, int]:
-    """Predict feature rows and count them: rescored_rows, correct_rows, and changed_rows against `earlier` predictions."""
+    """Predict feature rows and count rescored_rows, correct_rows and, against `earlier` predictions, changed_rows."""
     click = ["session_key", ORDER]
     before = earlier.selectExpr(*click, "probabilities AS earlier_probabilities", "predicted_class AS earlier_class")
-    counts = model.predict(features).join(before, click, "full").selectExpr(
+    close = " AND ".join(
+        f"abs(get(probabilities, {slot}) - get(earlier_probabilities, {slot})) <= {PROBABILITY_TOLERANCE}D"
+        for slot in range(len(model.classes))
+    )
+    compared = model.predict(features).join(before, click, "full")
+    counts = compared.selectExpr(
         "count(predicted_class) AS rescored_rows",
         f"count_if(predicted_class = {LABEL}) AS correct_rows",
-        f"count_if({_changed(model)}) AS changed_rows",
+        f"count_if((predicted_class = earlier_class AND {close}) IS NOT TRUE) AS changed_rows",
     )
     return counts.collect()[0].asDict()
 
 
 def require_same_predictions(fitted: Classifier, folder: Location, rows: DataFrame) -> None:
-    """Fail unless the model saved in `folder` gives every row the class and probabilities that `fitted` does."""
-    before = fitted.predict(rows).withColumnsRenamed({"probabilities": "earlier_probabilities", "predicted_class": "earlier_class"})
-    if changed := load_verified(folder).predict(before).selectExpr(f"count_if({_changed(fitted)})").collect()[0][0]:
-        raise GateFailure("model_gate", ["model_round_trip"], f"the reloaded model predicts {changed} rows differently", _RETRAIN)
-
-
-def _changed(model: Classifier) -> str:
-    close = " AND ".join(
-        f"abs(probabilities[{slot}] - get(earlier_probabilities, {slot})) <= {PROBABILITY_TOLERANCE}D"
-        for slot in range(len(model.classes))
-    )
-    return f"(predicted_class = earlier_class AND {close}) IS NOT TRUE"
+    """Fail unless the model saved in `folder` gives every row exactly the prediction that `fitted` does."""
+    if Pins.of(load_verified(folder).predict(rows)) != Pins.of(fitted.predict(rows)):
+        raise GateFailure("model_gate", ["model_round_trip"], "the reloaded model predicts differently", _RETRAIN)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,10 @@ DEFAULT_REACH = 4
 
 _HALF_FIRST_BLOCK = 512
 _IN_BLOCK = f"PARTITION BY {', '.join(BLOCK_KEY)} ORDER BY {ORDER}"
-_ACROSS_BLOCKS = f"PARTITION BY {', '.join(SESSION)} ORDER BY {BLOCK}"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_ACROSS_BLOCKS = f"PARTITION BY {', '.join(SESSION)} ORDER BY {BLOCK} ROWS UNBOUNDED PRECEDING"
+
+# How a running aggregate within a block combines with that of the earlier blocks; either may be null.
+_COMBINED = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
 
 
 def block_of(order: str = ORDER) -> str:
@@ -37,17 +40,29 @@ def block_of(order: str = ORDER) -> str:
 _AT_HOME = f"({BLOCK} = {block_of()})"
 
 
+class _Running(NamedTuple):
+    name: str
+    function: str
+    term: str
+    up_to: str = "CURRENT ROW"
+
+    @property
+    def aggregate(self) -> str:
+        return f"{self.function}(if({_AT_HOME}, {self.term}, NULL))"
+
+
 @dataclass(frozen=True)
 class SessionBlocks:
-    """Clicks shuffled once by session and block; every window and join below reuses that shuffle.
+    """Clicks shuffled once by session and block. Ask for columns, then call `clicks` to compute them in one window.
 
     A click within `reach` of a block's edge is also copied into the neighbouring block, for `shifted` to see.
     """
 
     rows: DataFrame
-    values: tuple[str, ...]
     reach: int
-    kept_sessions: DataFrame | None = None
+    shifts: tuple[str, ...] = ()
+    running: tuple[_Running, ...] = ()
+    only_unbroken: bool = False
 
     @classmethod
     def of(cls, clicks: DataFrame, reach: int = DEFAULT_REACH) -> SessionBlocks:
@@ -57,61 +72,77 @@ class SessionBlocks:
         """
         nearby = f"explode(sequence({block_of(f'{ORDER} - {reach}D')}, {block_of(f'{ORDER} + {reach}D')}))"
         rows = clicks.selectExpr("*", f"{nearby if reach else block_of()} AS {BLOCK}")
-        values = tuple(name for name in clicks.columns if name not in (*SESSION, ORDER))
-        return cls(rows.repartition(*BLOCK_KEY), values, reach)
+        return cls(rows.repartition(*BLOCK_KEY), reach)
 
     def unbroken(self) -> SessionBlocks:
-        """Keep only the sessions whose click_order is exactly 1..n and whose values are never null."""
-        filled = f"count(nullif({_AT_HOME}, false), {', '.join(self.values)})"
-        sessions = self.rows.groupBy(*SESSION).agg(
-            F.expr(f"max({ORDER}) AS depth"),
-            F.expr(f"min({ORDER}) = 1 AND {filled} = max({ORDER}) AS unbroken"),
-        )
-        return replace(self, kept_sessions=sessions.where("unbroken"))
+        """Keep only the sessions whose click_order is exactly 1..n and whose other columns are never null."""
+        return replace(self, only_unbroken=True)
 
     def shifted(self, **columns: tuple[str, int]) -> SessionBlocks:
         """Add `name=(column, offset)`: its value `offset` clicks later (or earlier), null outside the session."""
         if any(abs(offset) > self.reach for _, offset in columns.values()):
             raise ValueError(f"these blocks only see {self.reach} clicks back and ahead")
-        added = [
+        added = (
             f"{'lead' if offset > 0 else 'lag'}({column}, {abs(offset)}) OVER ({_IN_BLOCK}) AS {name}"
             for name, (column, offset) in columns.items()
-        ]
-        return replace(self, rows=self.rows.selectExpr("*", *added))
+        )
+        return replace(self, shifts=(*self.shifts, *added))
 
-    def running_sums(self, terms: Mapping[str, str]) -> SessionBlocks:
-        """Add, by name, the sum of each SQL term over the session up to and including the click."""
-        return self._running("sum", "{0} + coalesce({1}, 0)", {name: f"if({_AT_HOME}, {term}, 0)" for name, term in terms.items()})
+    def running_sums(self, terms: Mapping[str, str], earlier_only: bool = False) -> SessionBlocks:
+        """Add, by name, the sum of each SQL term over the session up to the click, or only over those before it."""
+        up_to = "1 PRECEDING" if earlier_only else "CURRENT ROW"
+        added = (_Running(name, "sum", term, up_to) for name, term in terms.items())
+        return replace(self, running=(*self.running, *added))
 
     def running_maxima(self, terms: Mapping[str, str]) -> SessionBlocks:
         """Add, by name, the greatest value of each SQL term over the session up to and including the click."""
-        return self._running("max", "greatest({0}, {1})", {name: f"if({_AT_HOME}, {term}, NULL)" for name, term in terms.items()})
+        return replace(self, running=(*self.running, *(_Running(name, "max", term) for name, term in terms.items())))
+
+    def clicks(self) -> DataFrame:
+        """One row per click again, with the added columns. The window and the joins reuse the one shuffle."""
+        within_block = (
+            f"{each.aggregate} OVER ({_IN_BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND {each.up_to}) AS {each.name}"
+            for each in self.running
+        )
+        rows = self.rows.selectExpr("*", *self.shifts, *within_block)
+        results = {name: name for name in rows.columns if name != BLOCK}
+        for name, function, *_ in self.running:
+            results[name] = f"{_COMBINED[function].format(name, f'carried_{name}')} AS {name}"
+
+        if self.reach:
+            rows = rows.where(_AT_HOME)
+        if self.only_unbroken:
+            kept = self._with_carried(self._unbroken_blocks())
+            # The comparison drops nothing. It keeps click_order in both branches, so that they share their shuffle.
+            rows = rows.join(kept.hint("merge"), list(BLOCK_KEY)).where(f"{ORDER} <= last_order")
+        else:
+            rows = self._with_carried(rows)
+        return rows.selectExpr(*results.values())
+
+    @property
+    def _filled_rows(self) -> str:
+        values = (name for name in self.rows.columns if name not in BLOCK_KEY)
+        return f"count(nullif({_AT_HOME}, false), {', '.join(values)})"
+
+    def _unbroken_blocks(self) -> DataFrame:
+        sessions = self.rows.groupBy(*SESSION).agg(
+            F.expr(f"max({ORDER}) AS last_order"),
+            F.expr(f"min({ORDER}) = 1 AND {self._filled_rows} = max({ORDER}) AS unbroken"),
+        )
+        blocks = f"explode(sequence(0L, {block_of('last_order')})) AS {BLOCK}"
+        return sessions.where("unbroken").selectExpr(*SESSION, "last_order", blocks)
 
-    def _running(self, aggregate: str, combine: str, terms: Mapping[str, str]) -> SessionBlocks:
-        """Aggregate within each block, then combine with what the session's earlier blocks carry over."""
+    def _with_carried(self, per_block: DataFrame) -> DataFrame:
+        """Attach the running aggregates over the session's earlier blocks."""
+        if not self.running:
+            return per_block
         totals = self.rows.groupBy(*BLOCK_KEY).agg(
-            F.expr(f"count({', '.join(self.values)}) AS size"),
-            *(F.expr(f"{aggregate}({term}) AS {name}") for name, term in terms.items()),
+            F.expr(f"{self._filled_rows} AS size"), *(F.expr(each.aggregate).alias(each.name) for each in self.running)
         )
         # Only a full block has a successor, so ordinary sessions carry nothing and drop out before the shuffle.
         carried = totals.where(f"size > {2 * _HALF_FIRST_BLOCK}").selectExpr(
             *SESSION,
             f"{BLOCK} + 1 AS {BLOCK}",
-            *(f"{aggregate}({name}) OVER ({_ACROSS_BLOCKS} {_SO_FAR}) AS carried_{name}" for name in terms),
+            *(f"{function}({name}) OVER ({_ACROSS_BLOCKS}) AS carried_{name}" for name, function, *_ in self.running),
         )
-        local = self.rows.selectExpr(
-            "*", *(f"{aggregate}({term}) OVER ({_IN_BLOCK} {_SO_FAR}) AS {name}" for name, term in terms.items())
-        )
-        rows = local.join(carried.hint("merge"), list(BLOCK_KEY), "left").selectExpr(
-            *self.rows.columns, *(f"{combine.format(name, f'carried_{name}')} AS {name}" for name in terms)
-        )
-        return replace(self, rows=rows)
-
-    def clicks(self) -> DataFrame:
-        """One row per click again, with the added columns."""
-        rows = self.rows.where(_AT_HOME) if self.reach else self.rows
-        if self.kept_sessions is None:
-            return rows.drop(BLOCK)
-        kept = self.kept_sessions.selectExpr(*SESSION, "depth", f"explode(sequence(0L, {block_of('depth')})) AS {BLOCK}")
-        # The comparison drops nothing. It keeps click_order on both sides of the plan, so they share one shuffle.
-        return rows.join(kept.hint("merge"), list(BLOCK_KEY)).where(f"{ORDER} <= depth").drop(BLOCK, "depth")
+        return per_block.join(carried.hint("merge"), list(BLOCK_KEY), "left")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from clicktrail.contract import CLICK_COLUMNS, SHOP_CONTRACT, Contract
 from clicktrail.functions.sessions import split_of
 from clicktrail.operators.counting import by_scope
+from clicktrail.operators.lookup import join_lookup
+from clicktrail.sources.storage import materialize
 
 
 def portable_digest(table: DataFrame, columns: Sequence[str]) -> str:
@@ -83,15 +85,21 @@ def check_against_manifest(manifest: DataFrame, inventory: DataFrame) -> DataFra
 
     The first that applies: unlisted, artifact_missing, artifact_empty, hash_mismatch, size_mismatch, ok.
     """
-    expected = manifest.selectExpr("file_path", "run_id", "sha256 AS expected_sha256", "size_bytes AS expected_size")
+    files = materialize(inventory.withColumnsRenamed({"sha256": "observed_sha256", "size_bytes": "observed_size"}))
+    entries = manifest.selectExpr("file_path", "run_id", "sha256 AS expected_sha256", "size_bytes AS expected_size")
     status = """
-        CASE WHEN listed IS NULL THEN 'unlisted'
-             WHEN size_bytes IS NULL THEN 'artifact_missing'
-             WHEN size_bytes = 0 THEN 'artifact_empty'
-             WHEN expected_sha256 IS DISTINCT FROM sha256 THEN 'hash_mismatch'
-             WHEN expected_size != size_bytes THEN 'size_mismatch'
+        CASE WHEN observed_size IS NULL THEN 'artifact_missing'
+             WHEN observed_size = 0 THEN 'artifact_empty'
+             WHEN expected_sha256 IS DISTINCT FROM observed_sha256 THEN 'hash_mismatch'
+             WHEN expected_size != observed_size THEN 'size_mismatch'
              ELSE 'ok'
         END"""
-    return expected.distinct().selectExpr("*", "true AS listed").join(inventory, "file_path", "full").selectExpr(
-        *expected.columns, "sha256 AS observed_sha256", "coalesce(size_bytes, 0) AS observed_size", "modified_at", f"{status} AS status"
+    # Two joins, because a full outer one could not spread a path that very many runs list.
+    listed = join_lookup(entries.distinct(), files, ["file_path"], "left", spread_by=entries.columns)
+    unlisted = files.join(entries.select("file_path").distinct(), "file_path", "left_anti")
+    judged = listed.selectExpr("*", f"{status} AS status").unionByName(
+        unlisted.selectExpr("*", "'unlisted' AS status"), allowMissingColumns=True
+    )
+    return judged.selectExpr(
+        *entries.columns, "observed_sha256", "coalesce(observed_size, 0) AS observed_size", "modified_at", "status"
     )

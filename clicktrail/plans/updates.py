@@ -16,7 +16,7 @@ from clicktrail.operators.lookup import join_lookup
 from clicktrail.plans.runs import job_output
 from clicktrail.session import concurrently
 from clicktrail.sources.session_table import SessionSet, SessionTable
-from clicktrail.sources.storage import Location, Versions, materialize
+from clicktrail.sources.storage import Location, Versions, materialize, short_lived_scratch
 
 _SENDING = (*SESSION, "resend_id")
 
@@ -44,7 +44,7 @@ class CorrectedClicks:
         The result therefore depends on neither the order of applying nor on repeats. Unsound sendings go to the
         table `unusable` in the returned version, with a reason.
         """
-        with job_output(self.folder, "resend") as version:
+        with short_lived_scratch(), job_output(self.folder, "resend") as version:
             sendings = materialize(resent.selectExpr("resend_id", *CLICK_COLUMNS).distinct())
             verdicts = materialize(judge_sessions(sendings.where(IN_SESSION), _SENDING, self.contract))
 
@@ -90,7 +90,7 @@ class RefreshedFeatures:
         """Apply a batch of click log rows, unless one of this name has been. It takes effect whole or not at all."""
         if name in self.applied():
             return
-        with job_output(self.folder, "refresh") as version:
+        with short_lived_scratch(), job_output(self.folder, "refresh") as version:
             earlier = self.table.versions.read_all("clicks", f"line_id bigint, {self.contract.schema}").drop("version")
             clicks, touched = concurrently(
                 self.folder.spark,

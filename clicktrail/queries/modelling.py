@@ -33,6 +33,7 @@ from clicktrail.sources.tables import read_table
 
 _PROBABILITIES = probability_columns(SHOP_CONTRACT.classes)
 _PREDICTION_SCHEMA = f"predicted_class bigint, {', '.join(f'p_{code} double' for code in SHOP_CONTRACT.classes)}"
+_TOO_LITTLE_DATA = {"month_coverage", "splits_have_all_classes_and_rows"}
 _RANKED_SCORES = ("macro_f1", "weighted_f1", "accuracy", "log_loss")
 
 
@@ -126,11 +127,16 @@ def candidate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling stage's ranking of the three families, with the winner's test score; none if a gate fails."""
+    """The modelling stage's ranking of the three families, with the winner's test score.
+
+    There are no rows if the clean clicks lack a month or a split lacks a label.
+    """
     clean = CleanTable.write(clean_clicks(click_log(spark, data_dir)), scratch(spark))
     try:
         folder = train_models(clean, scratch(spark))
-    except GateFailure:
+    except GateFailure as failure:
+        if not set(failure.rules) <= _TOO_LITTLE_DATA:
+            raise
         ranking = evaluation.rank_candidates(trial_table(spark, []))
         return ranking.selectExpr("*", "0D AS test_macro_f1", *(f"0L AS {split}_rows" for split in SPLITS))
     tested = rounded(f"{(folder / 'metrics.json').read_json()[TEST]['macro_f1']}D", METRIC_DECIMALS)

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -26,6 +27,8 @@ MAX_ROWS_PER_FILE = 5_000_000
 _SCHEMA_FILE = "_schema.json"
 _PUBLISHED_MARKER = "_PUBLISHED"
 
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived_scratch", default=None)
+
 
 def _token() -> str:
     return uuid.uuid4().hex[:12]
@@ -174,10 +177,27 @@ def scratch(spark: SparkSession) -> Location:
     folder = Location(spark, shared) / f"clicktrail-{uuid.uuid4().hex}"
     fs, path = folder._hadoop()
     fs.mkdirs(path)
-    fs.deleteOnExit(path)
+    if (made := _short_lived.get()) is None:
+        fs.deleteOnExit(path)
+    else:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in a `with` block when it ends, so that a job of many batches piles none up."""
+    made: list[Location] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            fs, path = folder._hadoop()
+            fs.delete(path, True)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once for several readers. It lies in shared storage, so it outlives any executor."""
     return (scratch(table.sparkSession) / "table").write_table(table)

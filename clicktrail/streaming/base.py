@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.contract import SHOP_CONTRACT, Contract
 from clicktrail.session import using_defaults
-from clicktrail.sources.storage import Location, Versions
+from clicktrail.sources.storage import Location, Versions, short_lived_scratch
 
 # No row is ever too late, so state has no watermark to expire by. RocksDB keeps it on disk and off the heap.
 _STATE_SETTINGS = {
@@ -61,7 +61,7 @@ class StreamJob(ABC):
             # The job stopped after publishing this batch. Its rows must still flow, for the state to catch up.
             batch.write.format("noop").mode("append").save()
             return
-        with self.batches.publishing(number) as folder:
+        with short_lived_scratch(), self.batches.publishing(number) as folder:
             self.write_batch(batch, folder, number)
 
 

@@ -6,8 +6,9 @@ from clicktrail.contract import CANONICAL_ORDER
 from clicktrail.operators.cleaning import as_clean_table
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.integrity import Pins
+from clicktrail.session import concurrently
 from clicktrail.sources.csv_tables import export_sorted_csv, read_sorted_csv
-from clicktrail.sources.storage import CHECKPOINT_SETTING, Versions, scratch
+from clicktrail.sources.storage import CHECKPOINT_SETTING, Versions, scratch, short_lived_scratch
 from tests.comparison import rows_of
 from tests.samples import log_table, season
 
@@ -39,6 +40,13 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder != scratch(spark)
 
 
+def test_only_scratch_folders_made_within_a_block_are_removed_at_its_end(spark):
+    earlier = scratch(spark)
+    with short_lived_scratch():
+        made = [scratch(spark), *concurrently(spark, lambda: scratch(spark))]
+    assert earlier.exists() and not any(folder.exists() for folder in made)
+
+
 def test_pins_ignore_row_order_but_not_copies_or_the_place_of_a_null(spark):
     def pins(*rows):
         return Pins.of(literal_rows(spark, rows, "a bigint, b bigint"))
