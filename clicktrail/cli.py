@@ -226,7 +226,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clicktrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
-        entry = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        entry = commands.add_parser(
+            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
+        )
         entry.set_defaults(command=command)
         entry.add_argument("--contract", help="JSON file with the rules to use instead of the shop's")
         for name in arguments:

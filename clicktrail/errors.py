@@ -9,7 +9,9 @@ from typing import Any
 class GateFailure(Exception):
     """A step's input or output did not pass its checks, so nothing that depends on it may run."""
 
-    def __init__(self, step: str, rules: Iterable[str], problem: str, remedy: str, issues: Sequence[Mapping[str, Any]] = ()):
+    def __init__(
+        self, step: str, rules: Iterable[str], problem: str, remedy: str, issues: Sequence[Mapping[str, Any]] = ()
+    ):
         super().__init__(f"{step}: {problem}")
         self.step = step
         self.rules = sorted(set(rules))

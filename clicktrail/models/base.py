@@ -40,7 +40,9 @@ class Classifier(ABC):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `probabilities` and `predicted_class`, the likeliest; a tie goes to the lowest class."""
-        return self.with_probabilities(rows).withColumn("predicted_class", F.expr(likeliest("probabilities", self.classes)))
+        return self.with_probabilities(rows).withColumn(
+            "predicted_class", F.expr(likeliest("probabilities", self.classes))
+        )
 
     def predict_labelled(self, rows: DataFrame) -> DataFrame:
         """`predict`, plus the `true_class` and `p_true` that the metrics need."""

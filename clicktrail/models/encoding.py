@@ -19,11 +19,16 @@ class Encoding:
     moments: Mapping[str, Sequence[float | None]]
 
     @classmethod
-    def fit(cls, train: DataFrame, categorical: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC) -> Encoding:
+    def fit(
+        cls, train: DataFrame, categorical: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC
+    ) -> Encoding:
         """One aggregation. The contract bounds the levels. The scale is the population deviation, or 1 if that is 0."""
         learned = train.selectExpr(
             *(f"sort_array(collect_set({name})) AS {name}" for name in categorical),
-            *(f"array(avg({name}), if(min({name}) = max({name}), 1D, stddev_pop({name}))) AS {name}" for name in numeric),
+            *(
+                f"array(avg({name}), if(min({name}) = max({name}), 1D, stddev_pop({name}))) AS {name}"
+                for name in numeric
+            ),
         ).collect()[0]
         return cls({name: learned[name] for name in categorical}, {name: learned[name] for name in numeric})
 

@@ -64,7 +64,9 @@ class ForestModel(Classifier):
     shares: np.ndarray
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: ForestSettings | None = None, contract: Contract = SHOP_CONTRACT) -> ForestModel:
+    def fit(
+        cls, train: DataFrame, settings: ForestSettings | None = None, contract: Contract = SHOP_CONTRACT
+    ) -> ForestModel:
         """One pass over the packed rows per level. The result depends on neither row order nor partitioning."""
         settings, classes = settings or ForestSettings(), list(contract.classes)
         questions = _questions(train, settings.numeric_bins, classes)
@@ -94,7 +96,8 @@ class ForestModel(Classifier):
                     node[walking] = there = child[here] + answers[asks[here], walking]
                     walking = walking[asks[there] != _LEAF]
                 total += shares[node]
-            return pa.FixedSizeListArray.from_arrays((total / trees).ravel(), shares.shape[1]).cast(pa.list_(pa.float64()))
+            votes = pa.FixedSizeListArray.from_arrays((total / trees).ravel(), shares.shape[1])
+            return votes.cast(pa.list_(pa.float64()))
 
         return rows.withColumn("probabilities", vote(*PREDICTORS))
 
@@ -138,7 +141,9 @@ def _answering(questions: np.ndarray) -> Callable[[Sequence[pa.Array]], np.ndarr
 
     def answer(predictors: Sequence[pa.Array]) -> np.ndarray:
         values = [column.to_numpy(zero_copy_only=False) for column in predictors]
-        return np.stack([(low <= values[predictor]) & (values[predictor] <= high) for predictor, low, high in questions])
+        return np.stack(
+            [(low <= values[predictor]) & (values[predictor] <= high) for predictor, low, high in questions]
+        )
 
     return answer
 
@@ -221,7 +226,9 @@ def _purity(counts: np.ndarray) -> np.ndarray:
     return (counts**2).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
 
 
-def _grow(rows: TrainingRows, question_count: int, class_count: int, settings: ForestSettings) -> tuple[np.ndarray, ...]:
+def _grow(
+    rows: TrainingRows, question_count: int, class_count: int, settings: ForestSettings
+) -> tuple[np.ndarray, ...]:
     """Split all open nodes of a level by their best of a few random questions. Gives depth, asks, child, shares."""
     random = np.random.default_rng(settings.seed)
     trees, lines, draws = settings.trees, question_count + settings.trees, math.isqrt(question_count)
@@ -252,7 +259,10 @@ def _grow(rows: TrainingRows, question_count: int, class_count: int, settings: F
         first_born = len(asks)
         asks[open_nodes[split]] = chosen
         child[open_nodes[split]] = first_born + 2 * np.arange(len(split))
-        depth, asks, child = (np.pad(old, (0, born.shape[1]), constant_values=new) for old, new in ((depth, level + 1), (asks, _LEAF), (child, 0)))
+        depth, asks, child = (
+            np.pad(old, (0, born.shape[1]), constant_values=new)
+            for old, new in ((depth, level + 1), (asks, _LEAF), (child, 0))
+        )
         held = np.hstack([held, born])
 
         going_on = np.flatnonzero((born.sum(axis=0) >= 2 * min_leaf) & (born.max(axis=0) < born.sum(axis=0)))

@@ -93,7 +93,9 @@ class LogisticModel(Classifier):
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         levels = [f"int({self.encoding.level_number(name)}) AS level_{name}" for name in self.encoding.levels]
-        margins = {f"margin_{code}": self._margin(*line) for code, *line in zip(self.classes, self.intercepts, self.weights)}
+        margins = {
+            f"margin_{code}": self._margin(*line) for code, *line in zip(self.classes, self.intercepts, self.weights)
+        }
         odds = {f"odds_{name}": f"exp({name} - greatest({', '.join(margins)}))" for name in margins}
         shares = ", ".join(f"{name} / ({' + '.join(odds)})" for name in odds)
         return (

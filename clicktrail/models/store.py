@@ -25,7 +25,9 @@ _FAMILIES = {family.family: family for family in (TransitionModel, LogisticModel
 _RETRAIN = "Restore the model folder from the run that wrote it, or train again."
 
 
-def save_model(model: Classifier, folder: Location, data_sha256: str, details: Mapping[str, Any] | None = None) -> dict[str, Any]:
+def save_model(
+    model: Classifier, folder: Location, data_sha256: str, details: Mapping[str, Any] | None = None
+) -> dict[str, Any]:
     """Write `folder/parameters` and then `folder/metadata.json`, which is returned.
 
     `data_sha256` identifies the training data; `details`, such as metrics, are recorded as given.

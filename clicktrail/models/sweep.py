@@ -66,10 +66,17 @@ def scorecard_of(model: Classifier, labelled: DataFrame, contract: Contract = SH
     return scorecards(model.predict_labelled(labelled), [], contract).collect()[0].asDict(recursive=True)
 
 
-def run_trials(train: DataFrame, validation: DataFrame, experiment: Experiment, contract: Contract = SHOP_CONTRACT) -> list[Trial]:
+def run_trials(
+    train: DataFrame, validation: DataFrame, experiment: Experiment, contract: Contract = SHOP_CONTRACT
+) -> list[Trial]:
     """Fit and score the families side by side. Test rows cannot leak in, since they are not an argument."""
     if absent := [family for family in REQUIRED_FAMILIES if not experiment.settings()[family]]:
-        raise GateFailure("train", ["missing_model_family"], f"the experiment has no trial of {absent}", "Declare one for each family.")
+        raise GateFailure(
+            "train",
+            ["missing_model_family"],
+            f"the experiment has no trial of {absent}",
+            "Declare one for each family.",
+        )
 
     def try_family(fit: Callable[[], Sequence[Classifier]]) -> list[Trial]:
         started = time.perf_counter()
@@ -95,4 +102,6 @@ def run_trials(train: DataFrame, validation: DataFrame, experiment: Experiment,
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """The trials' validation scores, in the form that the ranking operators take."""
     rows = [(trial.model.family, trial.trial_no, *(trial.scorecard[name] for name in SCORES)) for trial in trials]
-    return literal_rows(spark, rows, f"candidate_id string, trial_no bigint, {', '.join(f'{name} double' for name in SCORES)}")
+    return literal_rows(
+        spark, rows, f"candidate_id string, trial_no bigint, {', '.join(f'{name} double' for name in SCORES)}"
+    )

@@ -61,7 +61,9 @@ class TransitionModel(Classifier):
             f"WHEN {code} THEN array({sql_list(_shares(counts if any(counts) else self.marginal))})"
             for code, counts in zip(self.classes, self.moves)
         )
-        return rows.withColumn("probabilities", F.expr(f"CASE {CURRENT} {learned} ELSE array({sql_list(_shares(self.marginal))}) END"))
+        return rows.withColumn(
+            "probabilities", F.expr(f"CASE {CURRENT} {learned} ELSE array({sql_list(_shares(self.marginal))}) END")
+        )
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """Moves and probability per current and next category; current category 0 is the marginal."""
@@ -70,7 +72,11 @@ class TransitionModel(Classifier):
             for current, counts in [(NO_CATEGORY, self.marginal), *zip(self.classes, self.moves)]
             for code, count, share in zip(self.classes, counts, _shares(counts if any(counts) else self.marginal))
         ]
-        return literal_rows(spark, rows, "current_category bigint, next_category bigint, moves bigint, probability double, fallback boolean")
+        return literal_rows(
+            spark,
+            rows,
+            "current_category bigint, next_category bigint, moves bigint, probability double, fallback boolean",
+        )
 
     def save(self, folder: Location) -> None:
         (folder / "transitions.json").write_json(asdict(self))
@@ -98,7 +104,9 @@ def rolling_backtest(moves: DataFrame, contract: Contract = SHOP_CONTRACT) -> Da
     scored = []
     for month in contract.months:
         model = TransitionModel.from_counts([cell for cell in cells if cell["month"] < month], contract)
-        scored.append(_scored(model, counts.where(f"month = {month}")).selectExpr("*", f"{sum(model.marginal)}L AS train_rows"))
+        scored.append(
+            _scored(model, counts.where(f"month = {month}")).selectExpr("*", f"{sum(model.marginal)}L AS train_rows")
+        )
     return scorecards(reduce(DataFrame.union, scored).where("train_rows > 0"), ["month", "train_rows"], contract)
 
 
@@ -125,7 +133,9 @@ def history_contexts(blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT)
     evidence = " ".join(f"WHEN {' + '.join(level)} > 0 THEN array({', '.join(level)})" for level in (own, by_category))
     held_out = [f"{VALIDATION}_{code}" for code in contract.classes]
     backed_off = counts.selectExpr(
-        "*", f"CASE {evidence} ELSE array({', '.join(overall)}) END AS evidence", f"array({', '.join(held_out)}) AS held_out"
+        "*",
+        f"CASE {evidence} ELSE array({', '.join(overall)}) END AS evidence",
+        f"array({', '.join(held_out)}) AS held_out",
     )
     predicted = likeliest("evidence", contract.classes)
     return backed_off.selectExpr(

@@ -33,7 +33,10 @@ def remaining_clicks(steps: DataFrame, direct_limit: int = DIRECT_LIMIT, toleran
             F.expr("sum(moves) AS click_count"), F.expr("sum(if(to_product IS NULL, moves, 0)) AS exits")
         )
     )
-    totals = _solve_directly(steps) if products.count() <= direct_limit else _solve_iteratively(steps, products, tolerance)
+    if products.count() <= direct_limit:
+        totals = _solve_directly(steps)
+    else:
+        totals = _solve_iteratively(steps, products, tolerance)
     return products.join(totals, "product").selectExpr(
         *products.columns, "if(exits = click_count, 0D, total - 1) AS expected_remaining"
     )
@@ -68,7 +71,9 @@ def _solve_iteratively(steps: DataFrame, products: DataFrame, tolerance: float)
         flows = onward.join(state.selectExpr("product AS to_product", "residual"), "to_product")
         ahead = flows.groupBy(F.expr("from_product AS product")).agg(F.expr("sum(moves * residual) AS ahead"))
         state = materialize(
-            state.join(ahead, "product", "left").selectExpr(*state.columns, "residual - coalesce(ahead, 0) / click_count AS image")
+            state.join(ahead, "product", "left").selectExpr(
+                *state.columns, "residual - coalesce(ahead, 0) / click_count AS image"
+            )
         )
         error, *overlaps = state.selectExpr(
             "max(abs(residual))",

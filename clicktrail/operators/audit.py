@@ -77,10 +77,14 @@ def leakage_audit(
     checks = [
         _sequence_checks(features, clicks, contract, build, [name for name in predictors if name in features.columns]),
         grid(features.sparkSession).selectExpr(
-            "'no_forbidden_future_columns'", f"{len(features.columns)}L", f"{len(forbidden_columns(features.columns, predictors))}L"
+            "'no_forbidden_future_columns'",
+            f"{len(features.columns)}L",
+            f"{len(forbidden_columns(features.columns, predictors))}L",
         ),
         pairs.selectExpr("'month_split_boundaries_exact'", "count(*)", f"count_if({outside})"),
-        split_manifest(features, contract).selectExpr("'splits_have_all_classes_and_rows'", "count(*)", f"count_if({thin})"),
+        split_manifest(features, contract).selectExpr(
+            "'splits_have_all_classes_and_rows'", "count(*)", f"count_if({thin})"
+        ),
     ]
     return reduce(DataFrame.union, checks).selectExpr(
         "check_name", "'fatal' AS severity", "checked", "violations", "violations = 0 AS passed"
@@ -88,19 +92,24 @@ def leakage_audit(
 
 
 def _sequence_checks(
-    features: DataFrame, clicks: DataFrame, contract: Contract, build: Callable[[DataFrame], DataFrame], predictors: Sequence[str]
+    features: DataFrame,
+    clicks: DataFrame,
+    contract: Contract,
+    build: Callable[[DataFrame], DataFrame],
+    predictors: Sequence[str],
 ) -> DataFrame:
     """The three checks that compare rows. They share joins on single clicks, so a long session is no hot key."""
     truth = materialize(_with_true_labels(SessionBlocks.of(clicks.select(*_CLICK, *FEATURE_INPUTS), reach=1)))
     rotated = entry_for(f"array({sql_list([*contract.classes[1:], contract.classes[0]])})", CATEGORY, contract.classes)
-    rebuilt = build(truth.withColumn(CATEGORY, F.expr(f"if(is_last, {rotated}, {CATEGORY})")).drop("expected_label", "is_last"))
+    changed = truth.withColumn(CATEGORY, F.expr(f"if(is_last, {rotated}, {CATEGORY})"))
 
     inputs = f"struct({', '.join(predictors)})"
-    compared = (
-        truth.selectExpr(*_CLICK, "expected_label", "is_last")
-        .join(rebuilt.selectExpr(*_CLICK, f"{inputs} AS rebuilt", f"{LABEL} AS rebuilt_label").hint("merge"), _CLICK, "left")
-        .join(features.selectExpr(*_CLICK, f"{inputs} AS stored", LABEL), _CLICK, "full")
+    stored = features.selectExpr(*_CLICK, f"{inputs} AS stored", LABEL)
+    rebuilt = build(changed.drop("expected_label", "is_last")).selectExpr(
+        *_CLICK, f"{inputs} AS rebuilt", f"{LABEL} AS rebuilt_label"
     )
+    expected = truth.selectExpr(*_CLICK, "expected_label", "is_last")
+    compared = expected.join(rebuilt.hint("merge"), _CLICK, "left").join(stored, _CLICK, "full")
     sessions = compared.groupBy(*SESSION).agg(
         F.expr("count(is_last) AS clicks"),
         F.expr("count(stored) AS feature_rows"),

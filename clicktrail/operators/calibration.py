@@ -47,7 +47,10 @@ def calibrate(log: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
         "example_id",
         *MODEL_SPLIT,
         "true_class",
-        *(f"ln(greatest(probabilities[{slot}], {sql_literal(PROBABILITY_FLOOR)})) AS {name}" for slot, name in enumerate(logits)),
+        *(
+            f"ln(greatest(probabilities[{slot}], {sql_literal(PROBABILITY_FLOOR)})) AS {name}"
+            for slot, name in enumerate(logits)
+        ),
     ).distinct()
 
     total = " + ".join(f"exp(power * {name})" for name in logits)
@@ -55,7 +58,12 @@ def calibrate(log: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
     validation = rows.where(f"split = '{VALIDATION}'").selectExpr("*", f"{true_logit} AS true_logit")
     tried = validation.selectExpr("*", f"explode(array({sql_list(POWERS)})) AS power")
     losses = tried.groupBy(*MODEL, "power").agg(F.expr(f"bround(avg(ln({total}) - power * true_logit), 9) AS loss"))
-    powers = materialize(losses.groupBy(*MODEL).agg(F.expr("min_by(power, struct(loss, abs(ln(power)), power)) AS power")))
+    powers = materialize(
+        losses.groupBy(*MODEL).agg(F.expr("min_by(power, struct(loss, abs(ln(power)), power)) AS power"))
+    )
     return join_lookup(rows, powers, MODEL, spread_by=["example_id"]).selectExpr(
-        "example_id", *MODEL_SPLIT, "true_class", *(f"exp(power * logit_{code}) / ({total}) AS p_{code}" for code in classes)
+        "example_id",
+        *MODEL_SPLIT,
+        "true_class",
+        *(f"exp(power * logit_{code}) / ({total}) AS p_{code}" for code in classes),
     )

@@ -72,7 +72,9 @@ def as_clean_table(clicks: DataFrame, *extra: str) -> DataFrame:
     return clicks.selectExpr(*CLICK_COLUMNS, f"{SESSION_KEY} AS session_key", *extra)
 
 
-def judge_sessions(distinct_rows: DataFrame, keys: Sequence[str] = SESSION, contract: Contract = SHOP_CONTRACT) -> DataFrame:
+def judge_sessions(
+    distinct_rows: DataFrame, keys: Sequence[str] = SESSION, contract: Contract = SHOP_CONTRACT
+) -> DataFrame:
     """Per key of rows without copies: `session_fault`, which is null for a sound session."""
     summary = sequence_summary(distinct_rows, keys, {"invalid_rows": f"int(NOT {contract.is_valid()})"})
     fault = f"CASE WHEN invalid_rows > 0 THEN 'invalid_session' WHEN {OUT_OF_SEQUENCE} THEN 'click_order_sequence' END"

@@ -74,7 +74,9 @@ def month_coverage(sessions: DataFrame) -> DataFrame:
     """Clicks, sessions and share of traffic per month. Of equally busy months, the earliest is the busiest."""
     months = count_by(sessions, ["month", "depth"], "sessions").groupBy("month")
     totals = months.agg(F.expr("sum(depth * sessions) AS click_count"), F.expr("sum(sessions) AS sessions"))
-    return totals.selectExpr("*", _SHARE_OF_CLICKS, "row_number() OVER (ORDER BY click_count DESC, month) = 1 AS is_busiest")
+    return totals.selectExpr(
+        "*", _SHARE_OF_CLICKS, "row_number() OVER (ORDER BY click_count DESC, month) = 1 AS is_busiest"
+    )
 
 
 def category_frequency(clicks: DataFrame, codebook: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
@@ -119,7 +121,9 @@ def price_histogram(clicks: DataFrame, bins: int = 20) -> DataFrame:
 
     A bin holds its lower edge, and the last also its upper. Prices are binned in integer arithmetic.
     """
-    prices = count_by(clicks, ["price"], "click_count").selectExpr("*", "min(price) OVER () AS lo", "max(price) OVER () AS hi")
+    prices = count_by(clicks, ["price"], "click_count").selectExpr(
+        "*", "min(price) OVER () AS lo", "max(price) OVER () AS hi"
+    )
     slot = f"if(lo = hi, {bins // 2}, least((CAST(price - lo AS DECIMAL(20)) * {bins}) DIV (hi - lo), {bins - 1}))"
     binned = prices.selectExpr(
         "if(lo = hi, lo - 0.5D, lo) AS low", "if(lo = hi, hi + 0.5D, hi) AS high", f"{slot} AS slot", "click_count"
@@ -151,5 +155,10 @@ def prefix_anomalies(clicks: DataFrame, codebook: DataFrame) -> DataFrame:
         F.expr("sum(click_count) - max(click_count) AS deviating_rows"),
     )
     return with_label(totals, codebook, CATEGORY).selectExpr(
-        "code", "label", "modal_letter", "click_count", "deviating_rows", "sum(deviating_rows) OVER () AS mismatch_total"
+        "code",
+        "label",
+        "modal_letter",
+        "click_count",
+        "deviating_rows",
+        "sum(deviating_rows) OVER () AS mismatch_total",
     )

@@ -40,7 +40,10 @@ def logged_predictions(log: DataFrame, contract: Contract = SHOP_CONTRACT) -> Da
 
 
 def scorecards(
-    predictions: DataFrame, keys: Sequence[str], contract: Contract = SHOP_CONTRACT, also_count: Mapping[str, str] | None = None
+    predictions: DataFrame,
+    keys: Sequence[str],
+    contract: Contract = SHOP_CONTRACT,
+    also_count: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per key: examples, the four unrounded scores, `per_class` figures and the `confusion` matrix.
 
@@ -50,28 +53,20 @@ def scorecards(
     also_count = also_count or {}
     weight = "examples" if "examples" in predictions.columns else "1L"
     clipped = f"least(greatest(p_true, {sql_literal(PROBABILITY_CLIP)}), {sql_literal(1 - PROBABILITY_CLIP)})"
-    rows = (
-        ", ".join(f"sum(if(true_class = {true} AND predicted_class = {said}, {weight}, 0))" for said in contract.classes)
-        for true in contract.classes
-    )
+
+    def confusion_row(true: int) -> str:
+        cells = (f"sum(if(true_class = {true} AND predicted_class = {said}, {weight}, 0))" for said in contract.classes)
+        return f"array({', '.join(cells)})"
+
     counted = predictions.groupBy(*keys).agg(
         F.expr(f"sum({weight}) AS examples"),
-        F.expr(f"array({', '.join(f'array({row})' for row in rows)}) AS confusion"),
+        F.expr(f"array({', '.join(map(confusion_row, contract.classes))}) AS confusion"),
         F.expr(f"if(count(p_true) = count(*), -sum({weight} * ln({clipped})) / sum({weight}), NULL) AS log_loss"),
         *(F.expr(f"sum(if({condition}, {weight}, 0)) AS {name}") for name, condition in also_count.items()),
     )
-
     slots = range(len(contract.classes))
-    classes = []
-    for slot, code in zip(slots, contract.classes):
-        right = f"confusion[{slot}][{slot}]"
-        support = " + ".join(f"confusion[{slot}][{other}]" for other in slots)
-        said = " + ".join(f"confusion[{other}][{slot}]" for other in slots)
-        classes.append(
-            f"struct({code}L AS class_code, {support} AS support, {ratio(right, said)} AS precision_score, "
-            f"{ratio(right, support)} AS recall_score, {ratio(f'2 * {right}', f'{support} + {said}')} AS f1)"
-        )
-    return counted.selectExpr("*", f"array({', '.join(classes)}) AS per_class").selectExpr(
+    per_class = ", ".join(_class_figures(slot, contract.classes) for slot in slots)
+    return counted.selectExpr("*", f"array({per_class}) AS per_class").selectExpr(
         *keys,
         "examples",
         *also_count,
@@ -84,6 +79,21 @@ def scorecards(
     )
 
 
+def _class_figures(slot: int, classes: Sequence[int]) -> str:
+    """SQL for one class's support, precision, recall and F1, read off `confusion`."""
+    right = f"confusion[{slot}][{slot}]"
+    support = " + ".join(f"confusion[{slot}][{other}]" for other in range(len(classes)))
+    said = " + ".join(f"confusion[{other}][{slot}]" for other in range(len(classes)))
+    figures = {
+        "class_code": sql_literal(classes[slot]),
+        "support": support,
+        "precision_score": ratio(right, said),
+        "recall_score": ratio(right, support),
+        "f1": ratio(f"2 * {right}", f"{support} + {said}"),
+    }
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in figures.items())})"
+
+
 def with_rounded_scores(cards: DataFrame) -> DataFrame:
     """Scores as they are reported and compared. Rounding comes last, so it never feeds another figure."""
     return cards.withColumns({name: F.expr(rounded(name, METRIC_DECIMALS)) for name in SCORES})
@@ -91,7 +101,8 @@ def with_rounded_scores(cards: DataFrame) -> DataFrame:
 
 def with_weakest_class(cards: DataFrame) -> DataFrame:
     """Add the class with the lowest rounded F1, ties to the lowest code, and that F1."""
-    weakest = f"array_min(transform(per_class, c -> struct({rounded('c.f1', METRIC_DECIMALS)} AS f1, c.class_code AS code)))"
+    f1 = rounded("c.f1", METRIC_DECIMALS)
+    weakest = f"array_min(transform(per_class, c -> struct({f1} AS f1, c.class_code AS code)))"
     return cards.selectExpr("*", f"{weakest}.code AS weakest_class", f"{weakest}.f1 AS weakest_f1")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clicktrail.contract import CANONICAL_ORDER, CLEAN_COLUMNS, CLICK_COLUMNS, ORDER, SESSION, SHOP_CONTRACT, Contract
 from clicktrail.functions.literals import sql_list
 from clicktrail.functions.sessions import IN_SESSION
+from clicktrail.operators.counting import count_by
 from clicktrail.operators.lookup import fits_broadcast, join_lookup
 from clicktrail.operators.ordering import with_row_numbers
 from clicktrail.operators.sequences import OUT_OF_SEQUENCE, REPEATS_AN_ORDER, sequence_summary
@@ -95,11 +96,10 @@ class Screening:
     def accepted_clicks(self) -> DataFrame:
         """The passing rows, a session exported more than once counting only from the greatest file name."""
         passing = self.passing_sessions()
-        newest = passing.groupBy(*SESSION).agg(F.expr("max(file_name) AS newest"), F.expr("count(*) AS exports"))
-        superseded = passing.join(newest.where("exports > 1"), list(SESSION)).where("file_name < newest")
-        return join_lookup(
-            self.passing_rows(), materialize(superseded.select(*_FILE_SESSION)), _FILE_SESSION, "left_anti", spread_by=["line_no"]
-        ).selectExpr(*CLICK_COLUMNS)
+        newest = passing.groupBy(*SESSION).agg(F.expr("max(file_name) AS file_name"))
+        superseded = materialize(passing.join(newest.hint("merge"), list(_FILE_SESSION), "left_anti"))
+        accepted = join_lookup(self.passing_rows(), superseded, _FILE_SESSION, "left_anti", spread_by=["line_no"])
+        return accepted.selectExpr(*CLICK_COLUMNS)
 
     def failure_reports(self) -> DataFrame:
         """One record per refused file: its failed rules, all its issues and what to do about them."""
@@ -116,21 +116,8 @@ class Screening:
         A collision ends a file's checks, a missing column its own, and a mistyped column is spared its value
         rule. Sessions are only judged where their key and order could be read.
         """
-        refused = self.exports.where("NOT passes")
-        integers = [rule.name for rule in refused.contract.rules if rule.dtype == "bigint"]
-        checks = [*column_checks(refused.contract.rules), *(Check("dtype", name, f"mistyped_{name}") for name in integers)]
-        checks = [
-            check._replace(fails=f"{check.fails} AND NOT mistyped_{check.column_name}")
-            if check.rule == "null_values" and check.column_name in integers
-            else check
-            for check in checks
-        ]
-        by_cell = failed_checks(self._of_files(self.rows, "invalid_rows > 0"), checks, ["file_name"]).groupBy("file_name", "rule", "column_name")
-        copies = refused.data_lines().groupBy("file_name", "text").count().where("count > 1")
-        by_line = copies.groupBy("file_name", F.expr("'duplicate_rows' AS rule"), F.expr("'' AS column_name"))
-        counted = by_cell.agg(F.expr("count(*) AS offenders")).unionByName(by_line.agg(F.expr("sum(count - 1) AS offenders")))
-        found = counted.groupBy("file_name").agg(F.expr("collect_list(struct(rule, column_name, offenders)) AS found"))
-
+        counted = self._cell_issues().unionByName(self._repeated_lines()).groupBy("file_name")
+        found = counted.agg(F.expr("collect_list(struct(rule, column_name, offenders)) AS found"))
         files = self.files.join(found, "file_name", "left").withColumn("found", F.expr("coalesce(found, array())"))
         files = files.selectExpr(
             "*",
@@ -156,6 +143,25 @@ class Screening:
             END"""
         return files.selectExpr("file_name", f"inline({listed})")
 
+    def _cell_issues(self) -> DataFrame:
+        """Offending cells per file, rule and column. A cell that is null for being no integer counts as mistyped."""
+        checks = []
+        for check in column_checks(self.exports.contract.rules):
+            mistyped = f"mistyped_{check.column_name}"
+            if check.rule == "null_values" and mistyped in self.rows.columns:
+                checks.append(Check("dtype", check.column_name, mistyped))
+                checks.append(Check("null_values", check.column_name, f"{check.fails} AND NOT {mistyped}"))
+            else:
+                checks.append(check)
+        failures = failed_checks(self._of_files(self.rows, "invalid_rows > 0"), checks, ["file_name"])
+        return count_by(failures, ["file_name", "rule", "column_name"], "offenders")
+
+    def _repeated_lines(self) -> DataFrame:
+        """Copies of earlier lines per file. A file that passes has none, for they would break a session's order."""
+        lines = count_by(self.exports.where("NOT passes").data_lines(), ["file_name", "text"], "times")
+        copies = lines.where("times > 1").groupBy("file_name").agg(F.expr("sum(times - 1) AS offenders"))
+        return copies.selectExpr("*", "'duplicate_rows' AS rule", "'' AS column_name")
+
     def ledger(self) -> DataFrame:
         """Per passing file, the cleaning steps with the rows each affects, and the shape going in and coming out.
 
@@ -167,7 +173,9 @@ class Screening:
         moves = as_sorted.groupBy("file_name").agg(
             F.expr("count(*) AS output_rows"), F.expr("count_if(written_at != sorted_at) AS moved_rows")
         )
-        steps = ", ".join(f"{number}L, '{step}', {affected}" for number, (step, affected) in enumerate(_LEDGER_STEPS.items(), 1))
+        steps = ", ".join(
+            f"{number}L, '{step}', {affected}" for number, (step, affected) in enumerate(_LEDGER_STEPS.items(), 1)
+        )
         return self.files.where("passes").join(moves, "file_name", "left").selectExpr(
             "file_name",
             f"stack({len(_LEDGER_STEPS)}, {steps}) AS (step_no, step, affected_rows)",

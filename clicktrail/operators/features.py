@@ -43,7 +43,9 @@ FEATURE_INPUTS = (CATEGORY, "colour", "location", "model_photography", "price_2"
 RECENT_CLICKS = 5
 
 
-def with_history(blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT, sums: Mapping[str, str] | None = None) -> DataFrame:
+def with_history(
+    blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT, sums: Mapping[str, str] | None = None
+) -> DataFrame:
     """Every click with the predictors that look back over its session, and with any further running `sums`.
 
     Behind a gap in click_order, clicks_so_far falls short of click_order and the others mean nothing.
@@ -72,7 +74,9 @@ def build_features(clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> Dat
     return _feature_table(SessionBlocks.of(clicks.selectExpr(*SESSION, ORDER, *FEATURE_INPUTS)), contract)
 
 
-def features_from_log(log: DataFrame, contract: Contract = SHOP_CONTRACT, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+def features_from_log(
+    log: DataFrame, contract: Contract = SHOP_CONTRACT, columns: Sequence[str] = FEATURE_COLUMNS
+) -> DataFrame:
     """These columns of the feature table of a log's clean clicks, with one shuffle less than cleaning first."""
     inputs = [name for name in FEATURE_INPUTS if name == CATEGORY or name in columns]
     return _feature_table(clean_blocks(log, inputs, contract), contract, columns)

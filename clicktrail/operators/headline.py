@@ -153,11 +153,15 @@ def reconcile_figures(claims: DataFrame, record: DataFrame, section: str = "head
     `metric_ref` is `<section>.<column>`, optionally after a `file#`. Numbers match within a tolerance, text exactly.
     """
     entries = ", ".join(
-        f"'{section}.{name}', " + (f"double(NULL), `{name}`" if dtype == "string" else f"double(`{name}`), string(NULL)")
+        f"'{section}.{name}', " + (
+            f"double(NULL), `{name}`" if dtype == "string" else f"double(`{name}`), string(NULL)"
+        )
         for name, dtype in record.dtypes
     )
     metrics = record.selectExpr(f"stack({len(record.columns)}, {entries}) AS (metric, actual_number, actual_text)")
     agrees = f"abs({plain_decimal('stated')} - actual_number) <= {FIGURE_TOLERANCE}D OR stated = actual_text"
     verdict = f"CASE WHEN metric IS NULL THEN 'unknown_metric' WHEN {agrees} THEN 'match' ELSE 'mismatch' END"
-    named = claims.join(F.broadcast(metrics), F.expr("metric = substring(metric_ref, instr(metric_ref, '#') + 1)"), "left")
+    named = claims.join(
+        F.broadcast(metrics), F.expr("metric = substring(metric_ref, instr(metric_ref, '#') + 1)"), "left"
+    )
     return named.selectExpr("claim_id", f"{verdict} AS verdict", "actual_number", "actual_text")

@@ -34,7 +34,9 @@ def with_row_numbers(table: DataFrame, order_by: Sequence[str], name: str) -> Da
     return ranged.join(F.broadcast(shifts), "range_no").selectExpr(f"serial + shift AS {name}", *table.columns)
 
 
-def with_successor(table: DataFrame, group_by: Sequence[str], order_by: Sequence[str], column: str, name: str) -> DataFrame:
+def with_successor(
+    table: DataFrame, group_by: Sequence[str], order_by: Sequence[str], column: str, name: str
+) -> DataFrame:
     """Add `column` of the group's next row under `order_by`; null on a group's last row.
 
     Equal to `lead` over the group, but the window runs over stretches of the sorted table, whatever the groups.

@@ -54,14 +54,18 @@ def co_views(clicks: DataFrame, limit: int = 10, tile_size: int = TILE_SIZE) ->
     session is expanded into pairs of products, and a task's memory is fixed by the tile size.
     """
     views = materialize(clicks.selectExpr(*SESSION, f"{PRODUCT} AS product").distinct())
-    catalogue = materialize(with_row_numbers(count_by(views, ["product"], "product_sessions"), ["product"], "product_no"))
+    catalogue = materialize(
+        with_row_numbers(count_by(views, ["product"], "product_sessions"), ["product"], "product_no")
+    )
     numbered = join_lookup(views, catalogue.select("product", "product_no"), ["product"], spread_by=SESSION)
     baskets = numbered.groupBy(*SESSION, F.expr(f"product_no DIV {tile_size} AS tile")).agg(
         F.expr(f"collect_list(int(product_no % {tile_size})) AS slots")
     )
     others = baskets.selectExpr(*SESSION, "tile AS other_tile", "slots AS other_slots")
     tiles = baskets.join(others.hint("merge"), list(SESSION)).drop(*SESSION).sortWithinPartitions("tile", "other_tile")
-    partial = tiles.mapInArrow(_tile_multiplier(tile_size), "product_no bigint, other_no bigint, shared_sessions bigint")
+    partial = tiles.mapInArrow(
+        _tile_multiplier(tile_size), "product_no bigint, other_no bigint, shared_sessions bigint"
+    )
 
     shared = count_by(partial.where("product_no != other_no"), ["product_no", "other_no"], "shared_sessions")
     ranked = top_per_group(shared, ["product_no"], "shared_sessions DESC, other_no", limit)

@@ -29,7 +29,9 @@ _DISTINCT_MEASURES = {
 
 def _as_measures(record: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Aggregate a table into one row per `(measure, item, SQL aggregate)`."""
-    entries = ", ".join(f"struct('{name}' AS measure, '{item}' AS item, bigint({amount}) AS amount)" for name, item, amount in measures)
+    entries = ", ".join(
+        f"struct('{name}' AS measure, '{item}' AS item, bigint({amount}) AS amount)" for name, item, amount in measures
+    )
     return record.selectExpr(f"array({entries}) AS measures").selectExpr("inline(measures)")
 
 
@@ -39,7 +41,8 @@ def profile(clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
     nulls = {name: f"count(*) - count({name})" for name in CLICK_COLUMNS}
     distinct_rows = clicks.groupBy(*CLICK_COLUMNS).count()
     cells = ", ".join(
-        f"{slot}, {name}, NULL" if name in integers else f"{slot}, NULL, {name}" for slot, name in enumerate(CLICK_COLUMNS)
+        f"{slot}, {name}, NULL" if name in integers else f"{slot}, NULL, {name}"
+        for slot, name in enumerate(CLICK_COLUMNS)
     )
     values = clicks.selectExpr(f"stack({len(CLICK_COLUMNS)}, {cells}) AS (slot, number, text)").distinct()
     parts = [
@@ -59,7 +62,9 @@ def profile(clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
             values.where("number IS NOT NULL OR text IS NOT NULL"),
             [("cardinality", name, f"count_if(slot = {slot})") for slot, name in enumerate(CLICK_COLUMNS)],
         ),
-        clicks.where("month IS NOT NULL").groupBy("month").count().selectExpr("'month_distribution'", "string(month)", "count"),
+        clicks.where("month IS NOT NULL").groupBy("month").count().selectExpr(
+            "'month_distribution'", "string(month)", "count"
+        ),
     ]
     return reduce(DataFrame.union, parts)
 
@@ -72,7 +77,8 @@ def _sketch_of(columns: Sequence[str]) -> str:
 def approximate_cardinalities(clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
     """Estimated distinct sessions, orders, views and products per split, and for 'all' by merging their sketches."""
     splits = clicks.groupBy(F.expr(f"{split_of(contract=contract)} AS split")).agg(
-        F.expr("count(*) AS row_count"), *(F.expr(f"{_sketch_of(key)} AS {name}") for name, key in _DISTINCT_MEASURES.items())
+        F.expr("count(*) AS row_count"),
+        *(F.expr(f"{_sketch_of(key)} AS {name}") for name, key in _DISTINCT_MEASURES.items()),
     )
     scopes = by_scope(splits).agg(
         F.expr("coalesce(sum(row_count), 0) AS row_count"),
@@ -99,7 +105,9 @@ def approximate_quantiles(blocks: SessionBlocks, percent_points: Sequence[int] =
 
 def reach_summaries(log: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
     """Per product and month of arrival, the valid rows and a mergeable sketch of their sessions."""
-    loads = log.where(contract.is_valid()).groupBy(F.expr(f"{PRODUCT} AS product"), F.expr("trunc(received_at, 'month') AS load"))
+    loads = log.where(contract.is_valid()).groupBy(
+        F.expr(f"{PRODUCT} AS product"), F.expr("trunc(received_at, 'month') AS load")
+    )
     return loads.agg(F.expr("count(*) AS row_count"), F.expr(f"{_sketch_of(SESSION)} AS sessions"))
 
 

@@ -64,7 +64,9 @@ def rejected_requests(requests: DataFrame, contract: Contract = SHOP_CONTRACT) -
         )
         return f"array_compact(array({issues}))"
 
-    invalid = requests.where(f"NOT {is_valid_request(contract)}").withColumn("issues", F.expr(found(_field_checks(contract))))
+    invalid = requests.where(f"NOT {is_valid_request(contract)}").withColumn(
+        "issues", F.expr(found(_field_checks(contract)))
+    )
     return invalid.withColumn("issues", F.expr(f"if(size(issues) > 0, issues, {found(_HISTORY_CHECKS)})"))
 
 
@@ -75,6 +77,7 @@ def request_drift(requests: DataFrame, train: DataFrame) -> DataFrame:
         F.expr("count_if(trained) AS train_rows"), F.expr("count_if(NOT trained) AS request_rows")
     )
     shares = (
-        f"{ratio(f'{side}_rows', f'sum({side}_rows) OVER (PARTITION BY predictor)')} AS {side}_share" for side in ("train", "request")
+        f"{ratio(f'{side}_rows', f'sum({side}_rows) OVER (PARTITION BY predictor)')} AS {side}_share"
+        for side in ("train", "request")
     )
     return counts.selectExpr("*", *shares, "train_rows = 0 AS unseen")

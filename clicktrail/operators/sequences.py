@@ -48,13 +48,14 @@ def merge_words(words: DataFrame, keys: Sequence[str] = SESSION) -> DataFrame:
 
 def summarize_words(words: DataFrame, keys: Sequence[str] = SESSION, totals: Sequence[str] = ()) -> DataFrame:
     """One row per key; see `sequence_summary`."""
+    # Order 0 is no gap, so its bit counts as set. For any x, x & ~(x + 1) keeps the bits below its first clear one.
     from_one = "(bits | if(word = 0, 1, 0))"
     first_clear = f"try_add(try_multiply(word, 32), bit_count({from_one} & ~({from_one} + 1)))"
     first_gap = f"min({first_clear}) FILTER (WHERE word >= 0 AND bit_count({from_one}) < 32)"
     return words.groupBy(*keys).agg(
         F.expr("sum(click_count) AS click_count"),
         F.expr("coalesce(sum(bit_count(bits)), 0) AS distinct_orders"),
-        F.expr("sum(CASE WHEN word > 0 THEN bit_count(bits) WHEN word = 0 THEN bit_count(bits & ~1) ELSE 0 END) AS positive_orders"),
+        F.expr("sum(if(word >= 0, bit_count(if(word = 0, bits & ~1, bits)), 0)) AS positive_orders"),
         F.expr("min(first_order) AS first_order"),
         F.expr("max(last_order) AS last_order"),
         F.expr(f"if(bool_or(word = 0 AND bits & 2 = 2), {first_gap} - 1, 0) AS verified_order"),
@@ -65,8 +66,11 @@ def summarize_words(words: DataFrame, keys: Sequence[str] = SESSION, totals: Seq
 def sequence_summary(
     clicks: DataFrame, keys: Sequence[str] = SESSION, totals: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Per key, over its non-null orders: click_count, distinct_orders, positive_orders (distinct, from 1),
-    first_order, last_order and verified_order, the greatest k for which all of 1..k occur."""
+    """One row per key, describing its non-null orders.
+
+    The columns are click_count, distinct_orders, positive_orders (the distinct ones from 1), first_order,
+    last_order and verified_order, which is the greatest k for which all of 1..k occur.
+    """
     return summarize_words(order_words(clicks, keys, totals), keys, list(totals or ()))
 
 

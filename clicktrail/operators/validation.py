@@ -82,7 +82,9 @@ def offenders(clicks: DataFrame, contract: Contract = SHOP_CONTRACT, require_all
     unreadable = schema_issues(clicks, contract)
     types = dict(clicks.dtypes)
     present = [name for name in CLICK_COLUMNS if name in types]
-    found = [literal_rows(spark, [(rule, name, types.get(name), 1) for name, rule in unreadable.items()], _OFFENDER_SCHEMA)]
+    found = [
+        literal_rows(spark, [(rule, name, types.get(name), 1) for name, rule in unreadable.items()], _OFFENDER_SCHEMA)
+    ]
     if present:
         checks = [
             check
@@ -92,7 +94,9 @@ def offenders(clicks: DataFrame, contract: Contract = SHOP_CONTRACT, require_all
         values = failed_checks(clicks, checks)
         found.append(values.groupBy("rule", "column_name", "value").agg(F.expr("if(value IS NULL, count(*), 1)")))
         copies = clicks.groupBy(*present).count().where("count > 1")
-        found.append(copies.selectExpr("'duplicate_rows'", "''", "NULL", "sum(count - 1) AS weight").where("weight > 0"))
+        found.append(
+            copies.selectExpr("'duplicate_rows'", "''", "NULL", "sum(count - 1) AS weight").where("weight > 0")
+        )
     if unreadable.keys().isdisjoint(CANONICAL_ORDER):
         broken = sequence_summary(clicks.where(f"{IN_SESSION} AND {ORDER} IS NOT NULL")).where(OUT_OF_SEQUENCE)
         rules = f"array_compact(array('click_order_sequence', if({REPEATS_AN_ORDER}, 'duplicate_click_order', NULL)))"
@@ -105,11 +109,15 @@ def offenders(clicks: DataFrame, contract: Contract = SHOP_CONTRACT, require_all
     return reduce(DataFrame.union, found)
 
 
-def validation_report(clicks: DataFrame, contract: Contract = SHOP_CONTRACT, require_all_months: bool = True) -> DataFrame:
+def validation_report(
+    clicks: DataFrame, contract: Contract = SHOP_CONTRACT, require_all_months: bool = True
+) -> DataFrame:
     """One row per failed rule and column, with the number of offenders and the first few in text order."""
     found = materialize(offenders(clicks, contract, require_all_months))
     shown = top_per_group(found.where("value IS NOT NULL"), ["rule", "column_name"], "value", SHOWN_OFFENDERS)
-    parts = found.withColumn("value", F.expr("string(NULL)")).union(shown.selectExpr("rule", "column_name", "value", "0L"))
+    parts = found.withColumn("value", F.expr("string(NULL)")).union(
+        shown.selectExpr("rule", "column_name", "value", "0L")
+    )
     issues = parts.groupBy("rule", "column_name").agg(
         F.expr("sum(weight) AS offenders"), F.expr("sort_array(collect_list(value)) AS shown")
     )
@@ -127,7 +135,9 @@ def _draft_rule(spark: SparkSession, draft: Row, dtype: str) -> ColumnRule:
     if dtype == "string":
         return ColumnRule(draft.column_name, dtype, draft.nulls_allowed, pattern=draft.match_pattern)
     allowed = draft.allowed_values and [value for value in draft.allowed_values if value is not None]
-    return ColumnRule(draft.column_name, dtype, draft.nulls_allowed, allowed, draft.min_value, draft.max_value, draft.match_pattern)
+    return ColumnRule(
+        draft.column_name, dtype, draft.nulls_allowed, allowed, draft.min_value, draft.max_value, draft.match_pattern
+    )
 
 
 def draft_report(clicks: DataFrame, drafts: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
@@ -148,7 +158,9 @@ def draft_report(clicks: DataFrame, drafts: DataFrame, contract: Contract = SHOP
             stated.append((draft.contract_version, check.column_name, check.rule, checks.index(check)))
 
     failures = failed_checks(clicks, checks) if checks else literal_rows(spark, [], "check_no bigint, value string")
-    counts = failures.groupBy("check_no").agg(F.expr("count(*) AS row_total"), F.expr("count(DISTINCT value) AS value_total"))
+    counts = failures.groupBy("check_no").agg(
+        F.expr("count(*) AS row_total"), F.expr("count(DISTINCT value) AS value_total")
+    )
     rules = literal_rows(spark, stated, "contract_version string, column_name string, rule string, check_no bigint")
     return rules.join(F.broadcast(counts), "check_no", "left").selectExpr(
         "contract_version",
@@ -163,10 +175,18 @@ def draft_report(clicks: DataFrame, drafts: DataFrame, contract: Contract = SHOP
 def daily_quality(log: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
     """Per date of arrival, the rows and those that break each kind of rule. `log` may be a stream."""
     checks = column_checks(contract.rules)
-    kinds = {"null_rows": "null_values", "allowed_values_rows": "allowed_values", "range_rows": "range", "pattern_rows": "pattern"}
+    kinds = {
+        "null_rows": "null_values",
+        "allowed_values_rows": "allowed_values",
+        "range_rows": "range",
+        "pattern_rows": "pattern",
+    }
     flags = log.selectExpr(
         "CAST(received_at AS DATE) AS arrival_date",
-        *(f"{' OR '.join(c.fails for c in checks if c.rule == kind) or 'false'} AS {name}" for name, kind in kinds.items()),
+        *(
+            f"{' OR '.join(c.fails for c in checks if c.rule == kind) or 'false'} AS {name}"
+            for name, kind in kinds.items()
+        ),
     )
     return flags.groupBy("arrival_date").agg(
         F.expr("count(*) AS row_count"),

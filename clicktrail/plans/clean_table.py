@@ -34,8 +34,10 @@ def check_clean_table(stored: DataFrame, pins: Pins, contract: Contract = SHOP_C
     else:
         sessions = sequence_summary(stored, SESSION, {**totals, "invalid_rows": f"int(NOT {contract.is_valid()})"})
         parts = sessions.selectExpr("*", f"invalid_rows > 0 OR {OUT_OF_SEQUENCE} AS faulty")
-    months = "0" if "month" in unreadable else f"size(collect_set(month) FILTER (WHERE month IN ({sql_list(contract.months)})))"
-    rows, digest, faults, months_found = parts.selectExpr("sum(row_count)", "sum(digest)", "count_if(faulty)", months).collect()[0]
+    declared = f"month IN ({sql_list(contract.months)})"
+    months = "array()" if "month" in unreadable else f"collect_set(month) FILTER (WHERE {declared})"
+    measured = parts.selectExpr("sum(row_count)", "sum(digest)", "count_if(faulty)", f"size({months})")
+    rows, digest, faults, months_found = measured.collect()[0]
 
     found = Pins(stored.columns, rows or 0, str(digest or 0))
     checks = {
@@ -77,6 +79,8 @@ class CleanTable:
         require_outputs(step, self.folder, ["clean", "contract.json", "pins.json"])
         verdict = check_clean_table(self.read(), self.pins(), contract)
         checks = {**verdict.checks, "same_contract": self.contract() == contract}
-        if failed := [name for name, passed in checks.items() if not passed and (all_months or name != "month_coverage")]:
-            raise GateFailure(step, failed, f"the clean table in {self.folder.path} fails {failed}", "Clean the raw data again.")
+        checks["month_coverage"] |= not all_months
+        if failed := [name for name, passed in checks.items() if not passed]:
+            problem = f"the clean table in {self.folder.path} fails {failed}"
+            raise GateFailure(step, failed, problem, "Clean the raw data again.")
         return verdict.stored_rows

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import partial, reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -23,39 +23,66 @@ from clicktrail.sources.storage import Location
 
 _SUMMARY_SCHEMA = "place bigint, item string, label string, amount bigint, pct double"
 
-# Each summary: the descriptive table it shows, the order of its rows, and its item, label, amount and percentage.
+
+class _Summary(NamedTuple):
+    """A descriptive table as a summary: the order of its rows, and the SQL for each summary column."""
+
+    table: str
+    order_by: str
+    item: str
+    amount: str
+    pct: str = "NULL"
+    label: str = "NULL"
+
+
 _SUMMARIES = {
-    "main_category_frequency": ("categories", "code", ("code", "label", "click_count", "share_pct")),
-    "clicks_per_session_buckets": ("depth_buckets", "bucket_no", ("bucket", "NULL", "sessions", "NULL")),
-    "transition_matrix_pct": ("transitions", "from_code, to_code", ("concat(from_code, '->', to_code)", "NULL", "moves", "probability_pct")),
-    "top_countries": ("countries", "place", ("code", "label", "click_count", "share_pct")),
-    "month_coverage": ("months", "month", ("month", "NULL", "click_count", "share_pct")),
+    "main_category_frequency": _Summary("categories", "code", "code", "click_count", "share_pct", "label"),
+    "clicks_per_session_buckets": _Summary("depth_buckets", "bucket_no", "bucket", "sessions"),
+    "transition_matrix_pct": _Summary(
+        "transitions", "from_code, to_code", "from_code || '->' || to_code", "moves", "probability_pct"
+    ),
+    "top_countries": _Summary("countries", "place", "code", "click_count", "share_pct", "label"),
+    "month_coverage": _Summary("months", "month", "month", "click_count", "share_pct"),
 }
 
 DESCRIPTION_OUTPUTS = ("raw_profile", "ledger", "metrics.json", *(f"summaries/{name}" for name in _SUMMARIES))
 
 
 def _write_summary(tables: dict[str, DataFrame], folder: Location, name: str) -> None:
-    source, order_by, (item, label, amount, pct) = _SUMMARIES[name]
-    summary = tables[source].selectExpr(
-        f"bigint(row_number() OVER (ORDER BY {order_by})) AS place",
-        f"string({item}) AS item",
-        f"string({label}) AS label",
-        f"{amount} AS amount",
-        f"double({pct}) AS pct",
+    summary = _SUMMARIES[name]
+    rows = tables[summary.table].selectExpr(
+        f"bigint(row_number() OVER (ORDER BY {summary.order_by})) AS place",
+        f"string({summary.item}) AS item",
+        f"string({summary.label}) AS label",
+        f"{summary.amount} AS amount",
+        f"double({summary.pct}) AS pct",
     )
-    write_summary_csv(summary, folder / "summaries" / name, ["place"])
+    write_summary_csv(rows, folder / "summaries" / name, ["place"])
+
+
+def _write_metrics(description: Description, provenance: dict[str, str], folder: Location) -> None:
+    """Compute the small descriptive tables once, and write them as `metrics.json` and as the summaries."""
+    tables = {"headline": description.headline(), **description.tables()}
+    results = dict(zip(tables, concurrently(folder.spark, *(table.collect for table in tables.values()))))
+    metrics = {name: [row.asDict() for row in sorted(rows)] for name, rows in results.items()}
+    (folder / "metrics.json").write_json({**provenance, **metrics, "headline": metrics["headline"][0]})
+
+    computed = {name: literal_rows(folder.spark, rows, tables[name].schema) for name, rows in results.items()}
+    concurrently(folder.spark, *(partial(_write_summary, computed, folder, name) for name in _SUMMARIES))
 
 
 def read_summaries(folder: Location) -> DataFrame:
     """The five stored summaries as one table of `(summary, item, label, amount, pct)`."""
     schema = StructType.fromDDL(_SUMMARY_SCHEMA)
-    parts = (read_csv(folder / "summaries" / name, schema).selectExpr(f"'{name}' AS summary", *schema.names[1:]) for name in _SUMMARIES)
+    parts = (
+        read_csv(folder / "summaries" / name, schema).selectExpr(f"'{name}' AS summary", *schema.names[1:])
+        for name in _SUMMARIES
+    )
     return reduce(DataFrame.union, parts)
 
 
 def write_description(screening: Screening, codebook: DataFrame, input_sha256: str, folder: Location) -> dict[str, Any]:
-    """Fill `folder` with the clean table and `DESCRIPTION_OUTPUTS`. Nothing is described unless the table passes its gate."""
+    """Fill `folder` with the clean table and `DESCRIPTION_OUTPUTS`. Only a table that passes is described."""
     spark, contract = folder.spark, screening.exports.contract
     clean, _ = concurrently(
         spark,
@@ -64,19 +91,15 @@ def write_description(screening: Screening, codebook: DataFrame, input_sha256: s
     )
     clicks = clean.require("describe", contract, all_months=False)
 
-    description = Description.of(SessionBlocks.of(clean.read().selectExpr(*SESSION, ORDER, *ATTRIBUTES), reach=1), codebook, contract)
-    tables = {"headline": description.headline(), **description.tables()}
-    results = dict(zip(tables, concurrently(spark, *(table.collect for table in tables.values()))))
+    blocks = SessionBlocks.of(clean.read().selectExpr(*SESSION, ORDER, *ATTRIBUTES), reach=1)
     hashes = {"input_sha256": input_sha256, "clean_sha256": clean.pins().sha256}
-    metrics = {name: [row.asDict() for row in sorted(rows)] for name, rows in results.items()}
-    (folder / "metrics.json").write_json({**hashes, "contract_version": contract.version, **metrics, "headline": metrics["headline"][0]})
-
-    known = {name: literal_rows(spark, rows, tables[name].schema) for name, rows in results.items()}
-    concurrently(spark, *(partial(_write_summary, known, folder, name) for name in _SUMMARIES))
+    _write_metrics(Description.of(blocks, codebook, contract), {**hashes, "contract_version": contract.version}, folder)
     return {"row_count": clicks, **hashes}
 
 
-def describe_exports(lines: DataFrame, codebook: DataFrame, output: Location, run_id: str, contract: Contract = SHOP_CONTRACT) -> Location:
+def describe_exports(
+    lines: DataFrame, codebook: DataFrame, output: Location, run_id: str, contract: Contract = SHOP_CONTRACT
+) -> Location:
     """Run the descriptive stage by itself and return the folder of its outputs. Months may be missing."""
     run = Run(output, run_id)
     input_pins, codebook_pins = concurrently(output.spark, lambda: Pins.of(lines), lambda: Pins.of(codebook))

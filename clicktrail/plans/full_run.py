@@ -17,7 +17,7 @@ from clicktrail.plans.clean_table import CleanTable
 from clicktrail.plans.description import DESCRIPTION_OUTPUTS, write_description
 from clicktrail.plans.intake import write_failure_reports
 from clicktrail.plans.runs import Run, reporting_failures, require_outputs
-from clicktrail.plans.training import TRAINING_OUTPUTS, gate_model, write_features, write_training
+from clicktrail.plans.training import gate_training, write_features, write_training
 from clicktrail.session import concurrently
 from clicktrail.sources.storage import Location
 
@@ -34,7 +34,9 @@ def _prepare(lines: DataFrame, contract: Contract, folder: Location) -> dict[str
     if absent := sorted(set(contract.months) - set(months)):
         write_failure_reports(screening, folder)
         problem = f"no accepted click is from months {absent}; {refused} files were refused"
-        raise GateFailure("prepare", ["month_coverage"], problem, f"Supply those months; see also {folder.path}/refused_files.")
+        raise GateFailure(
+            "prepare", ["month_coverage"], problem, f"Supply those months; see also {folder.path}/refused_files."
+        )
     return {"row_count": data_lines, "refused_files": refused}
 
 
@@ -43,12 +45,6 @@ def _gate_description(described: Location, contract: Contract) -> dict[str, Any]
     return {"row_count": CleanTable(described).require("describe_gate", contract)}
 
 
-def _gate_training(trained: Location) -> dict[str, Any]:
-    require_outputs("model_gate", trained, TRAINING_OUTPUTS)
-    counts = gate_model(trained / "model", (trained / "features").read_table(), (trained / "test_predictions").read_table())
-    return {"row_count": counts["rescored_rows"]}
-
-
 def run_everything(
     run: Run,
     lines: DataFrame,
@@ -65,10 +61,14 @@ def run_everything(
             problem = f"the input's hash is {input_pins.sha256}, not the pinned {pinned_input_sha256}"
             raise GateFailure("prepare", ["input_hash"], problem, "Supply the pinned files, or pin the new hash.")
 
-    prepared = run.stage("prepare", partial(_prepare, lines, contract), made_from=[input_pins.sha256, contract.to_dict()])
+    prepared = run.stage(
+        "prepare", partial(_prepare, lines, contract), made_from=[input_pins.sha256, contract.to_dict()]
+    )
     described = run.stage(
         "describe",
-        lambda folder: write_description(Screening.load(lines, contract, prepared), codebook, input_pins.sha256, folder),
+        lambda folder: write_description(
+            Screening.load(lines, contract, prepared), codebook, input_pins.sha256, folder
+        ),
         made_from=[prepared.name, codebook_pins.sha256],
     )
     run.gate("describe_gate", partial(_gate_description, described, contract))
@@ -77,7 +77,7 @@ def run_everything(
         lambda folder: write_training(CleanTable(described), folder, experiment, contract),
         made_from=[described.name, experiment.settings()],
     )
-    run.gate("model_gate", partial(_gate_training, trained))
+    run.gate("model_gate", lambda: {"row_count": gate_training(trained)})
     outcome = {name: run.stages["train"][name] for name in ("selected_candidate_id", "test_macro_f1")}
     return run.finish(input_sha256=input_pins.sha256, **outcome)
 

@@ -45,7 +45,9 @@ def clean_exports(lines: DataFrame, output: Location, contract: Contract = SHOP_
         return clean
 
 
-def quarantine_log(log: DataFrame, output: Location, contract: Contract = SHOP_CONTRACT) -> tuple[CleanTable, DataFrame]:
+def quarantine_log(
+    log: DataFrame, output: Location, contract: Contract = SHOP_CONTRACT
+) -> tuple[CleanTable, DataFrame]:
     """Clean a click log, setting faulty rows and their sessions aside in `quarantine`. No row is lost."""
     with job_output(output, "quarantine") as folder:
         triage = quarantine(log, contract)
@@ -57,7 +59,9 @@ def quarantine_log(log: DataFrame, output: Location, contract: Contract = SHOP_C
         )
         counts = {"input_rows": received, "clean_rows": clean.pins().row_count, "quarantined_rows": quarantined.count()}
         if counts["clean_rows"] + counts["quarantined_rows"] != received:
-            raise GateFailure("quarantine", ["rows_preserved"], f"the outputs do not add up: {counts}", "Make line_id unique.")
+            raise GateFailure(
+                "quarantine", ["rows_preserved"], f"the outputs do not add up: {counts}", "Make line_id unique."
+            )
         (folder / "row_counts.json").write_json(counts)
         return clean, quarantined
 

@@ -48,7 +48,9 @@ def reporting_failures(folder: Location, step: str) -> Iterator[None]:
         _write_report(folder / "failures", failure.report())
         raise
     except Exception as error:
-        failure = GateFailure(step, ["unexpected_error"], f"{type(error).__name__}: {error}", "Fix the cause and start again.")
+        failure = GateFailure(
+            step, ["unexpected_error"], f"{type(error).__name__}: {error}", "Fix the cause and start again."
+        )
         _write_report(folder / "failures", failure.report())
         raise
 
@@ -67,9 +69,18 @@ def latest_output(output: Location) -> Location:
 
 def require_outputs(step: str, folder: Location, names: Iterable[str]) -> None:
     """Fail unless each named file or folder is there and not empty."""
-    absent = {name: "artifact_empty" if (folder / name).exists() else "artifact_missing" for name in names if not (folder / name).size_bytes()}
+    absent = {
+        name: "artifact_empty" if (folder / name).exists() else "artifact_missing"
+        for name in names
+        if not (folder / name).size_bytes()
+    }
     if absent:
-        raise GateFailure(step, absent.values(), f"{sorted(absent)} missing or empty in {folder.path}", "Run the step that writes them again.")
+        raise GateFailure(
+            step,
+            absent.values(),
+            f"{sorted(absent)} missing or empty in {folder.path}",
+            "Run the step that writes them again.",
+        )
 
 
 class Run:
@@ -112,7 +123,10 @@ class Run:
         """List every file in the table `files`, then write the manifest, with a hash and a size for each output."""
         inventories = (
             folder_inventory(self.folder / stage["folder"]).selectExpr(
-                f"concat({sql_text(stage['folder'] + '/')}, file_path) AS file_path", f"'{self.run_id}' AS run_id", "sha256", "size_bytes"
+                f"concat({sql_text(stage['folder'] + '/')}, file_path) AS file_path",
+                f"'{self.run_id}' AS run_id",
+                "sha256",
+                "size_bytes",
             )
             for stage in self.stages.values()
             if "folder" in stage

@@ -22,22 +22,31 @@ def load_for_requests(model_folder: Location) -> Classifier:
     """The verified model, provided that a request holds all that it reads."""
     model = load_verified(model_folder)
     if unknown := sorted(set(model.inputs) - set(PREDICTORS)):
-        raise GateFailure("score", ["features_schema"], f"the model reads {unknown}, which requests lack", "Use another model.")
+        raise GateFailure(
+            "score", ["features_schema"], f"the model reads {unknown}, which requests lack", "Use another model."
+        )
     return model
 
 
 def ranked_classes(predictions: DataFrame, classes: Sequence[int], codebook: DataFrame) -> DataFrame:
     """One labelled row per request and class. `place` follows falling probability, ties to the lower class."""
-    entries = ", ".join(f"struct(-probabilities[{slot}] AS negated, {code}L AS code)" for slot, code in enumerate(classes))
-    ranked = predictions.selectExpr("request_id", f"posexplode(sort_array(array({entries}))) AS (slot, entry)").selectExpr(
-        "request_id", "entry.code AS class_code", f"entry.code AS {CATEGORY}", "-entry.negated AS probability", "slot + 1L AS place"
+    entries = ", ".join(
+        f"struct(-probabilities[{slot}] AS negated, {code}L AS code)" for slot, code in enumerate(classes)
+    )
+    placed = predictions.selectExpr("request_id", f"posexplode(sort_array(array({entries}))) AS (slot, entry)")
+    ranked = placed.selectExpr(
+        "request_id", f"entry.code AS {CATEGORY}", "-entry.negated AS probability", "slot + 1L AS place"
     )
     labelled = decode_columns(ranked, codebook, {CATEGORY: "class"}, ["request_id"])
-    return labelled.selectExpr("request_id", "class_code", "class_label", "probability", "place")
+    return labelled.selectExpr("request_id", f"{CATEGORY} AS class_code", "class_label", "probability", "place")
 
 
 def score_requests(
-    model_folder: Location, requests: DataFrame, output: Location, codebook: DataFrame | None = None, contract: Contract = SHOP_CONTRACT
+    model_folder: Location,
+    requests: DataFrame,
+    output: Location,
+    codebook: DataFrame | None = None,
+    contract: Contract = SHOP_CONTRACT,
 ) -> DataFrame:
     """Write `predictions` for the valid requests and `rejects` for the others, retries counted once.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from clicktrail.contract import ORDER, SHOP_CONTRACT, TEST, TRAIN, VALIDATION, Contract
 from clicktrail.errors import GateFailure
-from clicktrail.functions.literals import sql_text
+from clicktrail.functions.literals import sql_literal
 from clicktrail.functions.numeric import METRIC_DECIMALS
 from clicktrail.models.base import Classifier
 from clicktrail.models.store import load_verified, rescore, save_model
@@ -49,7 +51,9 @@ def write_features(features: DataFrame, folder: Location) -> DataFrame:
     return stored
 
 
-def write_audit(features: DataFrame, clicks: DataFrame, folder: Location, contract: Contract = SHOP_CONTRACT) -> dict[str, Any]:
+def write_audit(
+    features: DataFrame, clicks: DataFrame, folder: Location, contract: Contract = SHOP_CONTRACT
+) -> dict[str, Any]:
     """Audit a stored feature table and record the checks with their overall verdict, `passed`."""
     checks = [check.asDict() for check in leakage_audit(features, clicks, contract).collect()]
     audit = {"passed": all(check["passed"] for check in checks), "checks": checks}
@@ -57,9 +61,13 @@ def write_audit(features: DataFrame, clicks: DataFrame, folder: Location, contra
     return audit
 
 
-def write_sweep(features: DataFrame, folder: Location, experiment: Experiment, contract: Contract = SHOP_CONTRACT) -> list[Trial]:
+def write_sweep(
+    features: DataFrame, folder: Location, experiment: Experiment, contract: Contract = SHOP_CONTRACT
+) -> list[Trial]:
     """Record the experiment's settings, run it, and record each trial's scores, confusion matrix and times."""
-    (folder / "experiment.json").write_json({"classes": contract.classes, "primary_metric": "macro_f1", "trials": experiment.settings()})
+    (folder / "experiment.json").write_json(
+        {"classes": contract.classes, "primary_metric": "macro_f1", "trials": experiment.settings()}
+    )
     trials = run_trials(model_input(features, TRAIN), model_input(features, VALIDATION), experiment, contract)
     (folder / "trials.json").write_json([trial.record() for trial in trials])
     return trials
@@ -75,7 +83,9 @@ def write_test_predictions(model: Classifier, features: DataFrame, folder: Locat
 def gate_model(model_folder: Location, features: DataFrame, test_predictions: DataFrame) -> dict[str, int]:
     """Fail unless the features fit, the saved model matches its hash, and reloaded it predicts as it did before."""
     if missing := [name for name in (*PREDICTORS, "split", LABEL) if name not in features.columns]:
-        raise GateFailure("model_gate", ["features_schema"], f"the feature table lacks {missing}", "Build the features again.")
+        raise GateFailure(
+            "model_gate", ["features_schema"], f"the feature table lacks {missing}", "Build the features again."
+        )
     counts = rescore(load_verified(model_folder), features.where(f"split = '{TEST}'"), test_predictions)
     if counts["changed_rows"]:
         problem = f"the reloaded model predicts {counts['changed_rows']} test rows differently"
@@ -83,39 +93,58 @@ def gate_model(model_folder: Location, features: DataFrame, test_predictions: Da
     return counts
 
 
-def write_training(clean: CleanTable, folder: Location, experiment: Experiment, contract: Contract = SHOP_CONTRACT) -> dict[str, Any]:
-    """Fill `folder` with `TRAINING_OUTPUTS`. Nothing is fitted unless the clean table and the leakage audit pass."""
-    spark = folder.spark
-    clean.require("train", contract)
-    clicks = clean.read()
+def _write_audited_features(clicks: DataFrame, folder: Location, contract: Contract) -> tuple[DataFrame, int]:
+    """The stored feature table and its number of rows, provided that it passes the leakage audit."""
     features = write_features(build_features(clicks, contract), folder)
-    audit, splits = concurrently(spark, lambda: write_audit(features, clicks, folder, contract), split_manifest(features, contract).collect)
+    audit, splits = concurrently(
+        folder.spark,
+        partial(write_audit, features, clicks, folder, contract),
+        split_manifest(features, contract).collect,
+    )
     (folder / "split_manifest.json").write_json({split["split"]: split.asDict() for split in splits})
-    if failed := [check for check in audit["checks"] if not check["passed"]]:
-        names = [check["check_name"] for check in failed]
-        raise GateFailure("train", names, f"the leakage audit fails {names}", "See leakage_audit.json; every split needs every label.", failed)
+    if failed := {check["check_name"]: check for check in audit["checks"] if not check["passed"]}:
+        remedy = "See leakage_audit.json; among other things, every split needs every label."
+        raise GateFailure("train", failed, f"the leakage audit fails {list(failed)}", remedy, list(failed.values()))
+    return features, sum(split["labelled_rows"] for split in splits)
+
+
+def _write_ranking(trials: Sequence[Trial], folder: Location) -> Trial:
+    """Record the validation ranking, which fixes the winner before any test row is scored, and return the winner."""
+    ranking = (folder / "ranking").write_table(rank_candidates(trial_table(folder.spark, trials)))
+    (best,) = ranking.where("place = 1").selectExpr(*MODEL).collect()
+    return next(trial for trial in trials if (trial.model.family, trial.trial_no) == best)
 
-    trials = write_sweep(features, folder, experiment, contract)
-    best = (folder / "ranking").write_table(rank_candidates(trial_table(spark, trials))).where("place = 1").collect()[0]
-    winner = next(trial for trial in trials if (trial.model.family, trial.trial_no) == (best.candidate_id, best.trial_no))
 
-    predictions = write_test_predictions(winner.model, features, folder)
-    metrics = {VALIDATION: winner.scorecard, TEST: scorecards(predictions, [], contract).collect()[0].asDict(recursive=True)}
-    selection = {"selected_candidate_id": best.candidate_id, "trial_no": best.trial_no}
+def write_training(
+    clean: CleanTable, folder: Location, experiment: Experiment, contract: Contract = SHOP_CONTRACT
+) -> dict[str, Any]:
+    """Fill `folder` with `TRAINING_OUTPUTS`. The caller gates on the clean table before and on the model after."""
+    features, feature_rows = _write_audited_features(clean.read(), folder, contract)
+    winner = _write_ranking(write_sweep(features, folder, experiment, contract), folder)
+    (tested,) = scorecards(write_test_predictions(winner.model, features, folder), [], contract).collect()
+
+    selection = {"selected_candidate_id": winner.model.family, "trial_no": winner.trial_no}
+    metrics = {VALIDATION: winner.scorecard, TEST: tested.asDict(recursive=True)}
     (folder / "metrics.json").write_json({**selection, **metrics})
     save_model(winner.model, folder / "model", clean.pins().sha256, {**selection, "metrics": metrics})
-    gate_model(folder / "model", features, predictions)
-    return {
-        "row_count": sum(split["labelled_rows"] for split in splits),
-        **selection,
-        "test_macro_f1": round(metrics[TEST]["macro_f1"], METRIC_DECIMALS),
-    }
+    return {"row_count": feature_rows, **selection, "test_macro_f1": round(tested.macro_f1, METRIC_DECIMALS)}
+
+
+def gate_training(folder: Location) -> int:
+    """Fail unless all training outputs are there and the saved model passes. Returns the test rows it rescored."""
+    require_outputs("model_gate", folder, TRAINING_OUTPUTS)
+    features, predictions = (folder / "features").read_table(), (folder / "test_predictions").read_table()
+    return gate_model(folder / "model", features, predictions)["rescored_rows"]
 
 
-def train_models(clean: CleanTable, output: Location, experiment: Experiment | None = None, contract: Contract = SHOP_CONTRACT) -> Location:
-    """Run the modelling stage by itself over a stored clean table and return the folder of its outputs."""
+def train_models(
+    clean: CleanTable, output: Location, experiment: Experiment | None = None, contract: Contract = SHOP_CONTRACT
+) -> Location:
+    """Run the modelling stage between its two gates and return the folder of its outputs."""
     with job_output(output, "train") as folder:
+        clean.require("train", contract)
         write_training(clean, folder, experiment or Experiment(), contract)
+        gate_training(folder)
         return folder
 
 
@@ -129,7 +158,7 @@ def evaluate_holdout(predictions: DataFrame, output: Location, contract: Contrac
         winner = next(iter(ranking.where("place = 1").collect()), None)
         (folder / "winner.json").write_json(winner and winner.asDict())
 
-        its_rows = f"candidate_id = {sql_text(winner.candidate_id)} AND trial_no = {winner.trial_no}" if winner else "false"
+        its_rows = " AND ".join(f"{name} = {sql_literal(winner[name])}" for name in MODEL) if winner else "false"
         cards = scorecards(predictions.where(f"split = '{TEST}' AND {its_rows}"), MODEL, contract)
         figures = with_weakest_class(with_rounded_scores(cards)).selectExpr(
             "*", f"double({winner.macro_f1 if winner else 'NULL'}) AS validation_macro_f1"

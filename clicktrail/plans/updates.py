@@ -49,8 +49,12 @@ class CorrectedClicks:
             verdicts = materialize(judge_sessions(sendings.where(IN_SESSION), _SENDING, self.contract))
 
             def upsert() -> None:
-                stored = self.table.read().where(f"{ORDER} = 1 AND resend_id IS NOT NULL").selectExpr(*SESSION, "resend_id AS stored_id")
-                newest = verdicts.where("session_fault IS NULL").groupBy(*SESSION).agg(F.expr("max(resend_id) AS resend_id"))
+                stored = self.table.read().where(f"{ORDER} = 1 AND resend_id IS NOT NULL").selectExpr(
+                    *SESSION, "resend_id AS stored_id"
+                )
+                newest = verdicts.where("session_fault IS NULL").groupBy(*SESSION).agg(
+                    F.expr("max(resend_id) AS resend_id")
+                )
                 newer = newest.join(stored, list(SESSION), "left").where("stored_id IS NULL OR resend_id > stored_id")
                 winners = materialize(newer.drop("stored_id"))
                 rows = join_lookup(sendings, winners, _SENDING, "left_semi", spread_by=CLICK_COLUMNS)
@@ -84,7 +88,10 @@ class RefreshedFeatures:
 
     def applied(self) -> dict[str, int]:
         """The names of the applied batches, each with the version that it made."""
-        return {(version / "batch.json").read_json()["name"]: number for number, version in self.table.versions.published().items()}
+        return {
+            (version / "batch.json").read_json()["name"]: number
+            for number, version in self.table.versions.published().items()
+        }
 
     def apply(self, name: str, batch: DataFrame) -> None:
         """Apply a batch of click log rows, unless one of this name has been. It takes effect whole or not at all."""
@@ -105,17 +112,26 @@ class RefreshedFeatures:
         """Apply one batch per calendar month of `received_at`, oldest first. Each month must be over."""
         for (first_day,) in sorted(log.selectExpr("trunc(received_at, 'month')").distinct().collect()):
             start = f"TIMESTAMP_NTZ '{first_day.isoformat()}'"
-            self.apply(first_day.isoformat()[:7], log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"))
+            self.apply(
+                first_day.isoformat()[:7],
+                log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"),
+            )
 
     def growth(self) -> DataFrame:
         """Per applied batch and split, what the stored table held after it: rows, sessions and rows that stay."""
         applied = self.applied()
-        measures = {"feature_rows": "count(*)", "sessions": f"count_if({ORDER} = 1)", "same_category_rows": f"count_if({LABEL} = {CURRENT})"}
+        measures = {
+            "feature_rows": "count(*)",
+            "sessions": f"count_if({ORDER} = 1)",
+            "same_category_rows": f"count_if({LABEL} = {CURRENT})",
+        }
         lifetimes = self.table.history().groupBy("split", "added_in", "retired_in").agg(
             *(F.expr(f"{measure} AS {name}") for name, measure in measures.items())
         )
         last = max(applied.values(), default=0)
-        held = lifetimes.selectExpr("split", f"explode(sequence(added_in, coalesce(retired_in - 1, {last}))) AS version", *measures)
+        held = lifetimes.selectExpr(
+            "split", f"explode(sequence(added_in, coalesce(retired_in - 1, {last}))) AS version", *measures
+        )
         totals = held.groupBy("version", "split").agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
         cells = [(name, number, split) for name, number in applied.items() for split in SPLITS]
         batches = literal_rows(self.folder.spark, cells, "batch string, version bigint, split string")

@@ -22,7 +22,9 @@ def product_prefix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the clicks whose product letter is not the category's usual one."""
-    return describe.prefix_anomalies(clean_clicks(click_log(spark, data_dir), [CATEGORY, PRODUCT]), codebook(spark, data_dir))
+    return describe.prefix_anomalies(
+        clean_clicks(click_log(spark, data_dir), [CATEGORY, PRODUCT]), codebook(spark, data_dir)
+    )
 
 
 def product_next_views(spark: SparkSession, data_dir: str) -> DataFrame:

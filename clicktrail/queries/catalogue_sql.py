@@ -4,7 +4,8 @@ from clicktrail.queries.inputs_sql import CLEAN, label
 
 PRODUCT_PREFIX_COUNTS = f"""
 WITH {CLEAN}
-SELECT page_2_clothing_model[1] AS letter, count(*) AS click_count, count(DISTINCT page_2_clothing_model) AS distinct_products,
+SELECT page_2_clothing_model[1] AS letter, count(*) AS click_count,
+       count(DISTINCT page_2_clothing_model) AS distinct_products,
        (SELECT count(DISTINCT page_2_clothing_model) FROM clean) AS all_products
 FROM clean GROUP BY letter
 """
@@ -40,7 +41,8 @@ counted AS (
     SELECT first_product AS from_product, second_product AS to_product, count(*) AS moves
     FROM paths WHERE first_product != second_product GROUP BY ALL
 )
-SELECT from_product, row_number() OVER (PARTITION BY from_product ORDER BY moves DESC, to_product) AS place, to_product, moves,
+SELECT from_product, row_number() OVER (PARTITION BY from_product ORDER BY moves DESC, to_product) AS place, to_product,
+       moves,
        moves / sum(moves) OVER (PARTITION BY from_product) AS move_share
 FROM counted QUALIFY place <= 5
 """

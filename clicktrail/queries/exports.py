@@ -56,7 +56,9 @@ def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five summaries that the descriptive stage stores, read back from their CSV files."""
-    return read_summaries(describe_exports(export_lines(spark, data_dir), codebook(spark, data_dir), scratch(spark), _new_run_id()))
+    return read_summaries(
+        describe_exports(export_lines(spark, data_dir), codebook(spark, data_dir), scratch(spark), _new_run_id())
+    )
 
 
 def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +71,12 @@ def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
         manifest = (run.folder / MANIFEST).read_json()
         passed["manifest"] = (None, manifest["selected_candidate_id"], manifest["test_macro_f1"])
     statuses = ["passed"] * len(passed) + ["failed"] + ["blocked"] * len(STAGES)
-    rows = [(number, name, status, *passed.get(name, (None,) * 3)) for number, (name, status) in enumerate(zip(STAGES, statuses), 1)]
-    schema = "stage_no bigint, stage string, status string, row_count bigint, selected_candidate_id string, test_macro_f1 double"
-    return literal_rows(spark, rows, schema)
+    rows = [
+        (number, name, status, *passed.get(name, (None,) * 3))
+        for number, (name, status) in enumerate(zip(STAGES, statuses), 1)
+    ]
+    outcome = "selected_candidate_id string, test_macro_f1 double"
+    return literal_rows(spark, rows, f"stage_no bigint, stage string, status string, row_count bigint, {outcome}")
 
 
 def restart_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +93,6 @@ def restart_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
         features = Versions(folder / "features").latest()
         feature_rows = (features / "features").read_table().count() if features else 0
         rows.append((attempt, outcome, clean_rows, feature_rows, (folder / MANIFEST).exists()))
-    return literal_rows(spark, rows, "attempt bigint, outcome string, clean_rows bigint, feature_rows bigint, manifest_present boolean")
+    return literal_rows(
+        spark, rows, "attempt bigint, outcome string, clean_rows bigint, feature_rows bigint, manifest_present boolean"
+    )

@@ -20,11 +20,13 @@ _PRODUCT = "page_2_clothing_model"
 _HEADERS = r"""
 trimmed AS (SELECT file_name, line_no, regexp_replace(line_text, '\r$', '') AS text FROM export_lines),
 filled AS (
-    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS written_at FROM trimmed WHERE text != ''
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS written_at FROM trimmed
+    WHERE text != ''
 ),
 data_lines AS (SELECT * FROM filled WHERE written_at > 0),
 header_cells AS (
-    SELECT file_name, generate_subscripts(string_split(text, ';'), 1) AS cell_no, unnest(string_split(text, ';')) AS source_header
+    SELECT file_name, generate_subscripts(string_split(text, ';'), 1) AS cell_no,
+           unnest(string_split(text, ';')) AS source_header
     FROM filled WHERE written_at = 0
 ),
 headers AS (
@@ -35,7 +37,9 @@ headers AS (
 )
 """
 
-_TYPED = ", ".join(f"max({'cell' if name == _PRODUCT else 'number'}) FILTER (column_name = '{name}') AS {name}" for name in RULES)
+_TYPED = ", ".join(
+    f"max({'cell' if name == _PRODUCT else 'number'}) FILTER (column_name = '{name}') AS {name}" for name in RULES
+)
 
 _PARSED = f"""
 {_HEADERS},
@@ -51,7 +55,8 @@ line_cells AS (
     FROM data_lines JOIN wanted USING (file_name) LEFT JOIN headers USING (file_name, column_name)
 ),
 parsed AS (
-    SELECT file_name, line_no, written_at, {_TYPED}, count(*) FILTER (mistyped) AS bad_cells FROM line_cells GROUP BY ALL
+    SELECT file_name, line_no, written_at, {_TYPED}, count(*) FILTER (mistyped) AS bad_cells FROM line_cells
+    GROUP BY ALL
 )
 """
 
@@ -84,7 +89,8 @@ PARSE_EXPORT_LINES = f"WITH {_PARSED} SELECT * EXCLUDE (written_at) FROM parsed"
 
 EXPORT_FILE_INVENTORY = f"""
 WITH {_HEADERS},
-files AS (SELECT file_name, string_agg(line_text || chr(10), '' ORDER BY line_no) AS content FROM export_lines GROUP BY ALL)
+files AS (SELECT file_name,
+    string_agg(line_text || chr(10), '' ORDER BY line_no) AS content FROM export_lines GROUP BY ALL)
 SELECT file_name, strlen(content) AS size_bytes, sha256(content) AS sha256,
        (SELECT count(*) FROM data_lines d WHERE d.file_name = f.file_name) AS data_lines,
        (SELECT count(*) FROM headers h WHERE h.file_name = f.file_name) AS column_count
@@ -111,7 +117,8 @@ visits AS (
     WHERE {SESSION_KEY} IS NOT NULL AND click_order IS NOT NULL GROUP BY file_name, {SESSION}
 ),
 issues AS (
-    SELECT file_name, 'header_collision' AS rule, '' AS column_name, count(*) AS offenders FROM collisions GROUP BY file_name
+    SELECT file_name, 'header_collision' AS rule, '' AS column_name, count(*) AS offenders FROM collisions
+    GROUP BY file_name
     UNION ALL SELECT file_name, 'missing_column', column_name, 1 FROM missing
     UNION ALL SELECT file_name, 'dtype', column_name, offenders FROM mistyped
     UNION ALL SELECT file_name, 'null_values', column_name, count(*)
@@ -120,8 +127,10 @@ issues AS (
               FROM ({_BROKEN_VALUES}) ANTI JOIN mistyped USING (file_name, column_name) GROUP BY ALL
     UNION ALL SELECT file_name, 'duplicate_rows', '', count(*) - count(DISTINCT text) AS copies
               FROM data_lines ANTI JOIN collisions USING (file_name) GROUP BY file_name HAVING copies > 0
-    UNION ALL SELECT file_name, 'duplicate_click_order', 'click_order', count(*) FROM visits WHERE repeats GROUP BY file_name
-    UNION ALL SELECT file_name, 'click_order_sequence', 'click_order', count(*) FROM visits WHERE broken GROUP BY file_name
+    UNION ALL SELECT file_name, 'duplicate_click_order', 'click_order', count(*) FROM visits WHERE repeats
+              GROUP BY file_name
+    UNION ALL SELECT file_name, 'click_order_sequence', 'click_order', count(*) FROM visits WHERE broken
+              GROUP BY file_name
 )
 SELECT * FROM issues
 UNION ALL SELECT DISTINCT file_name, 'pass', '', 0 FROM export_lines ANTI JOIN issues USING (file_name)
@@ -129,7 +138,8 @@ UNION ALL SELECT DISTINCT file_name, 'pass', '', 0 FROM export_lines ANTI JOIN i
 
 CLEANING_LEDGER = f"""
 WITH {PASSING_FILES},
-sorted AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY {SESSION}, click_order) AS sorted_at FROM parsed),
+sorted AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY {SESSION}, click_order) AS sorted_at
+    FROM parsed),
 files AS (
     SELECT file_name, count(line_no) AS input_rows, count(*) FILTER (written_at != sorted_at) AS moved_rows,
            count(DISTINCT {SESSION_KEY}) AS sessions
@@ -140,7 +150,8 @@ steps(step_no, step) AS (
            (4, 'derive_session_key'), (5, 'canonical_sort'), (6, 'order_output_columns')
 )
 SELECT file_name, step_no, step, CASE step_no WHEN 4 THEN input_rows WHEN 5 THEN moved_rows ELSE 0 END AS affected_rows,
-       input_rows, input_rows AS output_rows, (SELECT count(*) FROM headers h WHERE h.file_name = f.file_name) AS input_columns,
+       input_rows, input_rows AS output_rows,
+       (SELECT count(*) FROM headers h WHERE h.file_name = f.file_name) AS input_columns,
        15::BIGINT AS output_columns, sessions
 FROM files f, steps
 """

@@ -9,7 +9,9 @@ CLICK_COLUMNS = (
 )
 SESSION = "year, month, day, session_id"
 SESSION_KEY = "printf('%d-%02d-%02d-s%d', year, month, day, session_id)"
-SPLIT = "CASE WHEN month IN (4, 5, 6) THEN 'train' WHEN month = 7 THEN 'validation' WHEN month = 8 THEN 'test' ELSE 'unknown' END"
+SPLIT = """
+CASE WHEN month IN (4, 5, 6) THEN 'train' WHEN month = 7 THEN 'validation' WHEN month = 8 THEN 'test' ELSE 'unknown' END
+"""
 
 # Each click column with the kind of its rule and the condition that a value must meet.
 RULES = {
@@ -48,7 +50,8 @@ def label(column_name: str, code: str) -> str:
 
 
 def depth_bucket(depth: str) -> str:
-    return f"CASE WHEN {depth} > 20 THEN '21+' WHEN {depth} > 10 THEN '11-20' WHEN {depth} > 5 THEN '6-10' ELSE {depth}::VARCHAR END"
+    return f"""CASE WHEN {depth} > 20 THEN '21+' WHEN {depth} > 10 THEN '11-20' WHEN {depth} > 5 THEN '6-10'
+                    ELSE {depth}::VARCHAR END"""
 
 
 DEPTH_BUCKETS = "['1', '2', '3', '4', '5', '6-10', '11-20', '21+']"

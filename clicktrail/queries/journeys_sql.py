@@ -13,7 +13,8 @@ FROM matrix m
 """
 
 _TO_EACH = ", ".join(
-    f"{percent(f'count(*) FILTER (next_main_category = {code})', 'count(next_main_category)')} AS to_{code}_pct" for code in (1, 2, 3, 4)
+    f"{percent(f'count(*) FILTER (next_main_category = {code})', 'count(next_main_category)')} AS to_{code}_pct"
+    for code in (1, 2, 3, 4)
 )
 
 TRANSITION_PIVOT = f"""
@@ -27,7 +28,8 @@ FROM labelled LEFT JOIN scoped USING (scope, from_code) GROUP BY ALL
 
 CATEGORY_STICKINESS = f"""
 WITH {MOVES}, {MATRIX_OF_MOVES},
-totals AS (SELECT count(*) AS moves, count(*) FILTER (current_main_category = next_main_category) AS same_moves FROM moves),
+totals AS (SELECT count(*) AS moves,
+    count(*) FILTER (current_main_category = next_main_category) AS same_moves FROM moves),
 strongest AS (
     SELECT * FROM (SELECT * FROM matrix WHERE from_code != to_code UNION ALL SELECT 0, 0, 0, 0)
     ORDER BY probability_pct DESC, from_code, to_code LIMIT 1
@@ -43,14 +45,16 @@ WITH {MOVES},
 segments AS (
     SELECT column_name, code, count(*) AS moves, count(DISTINCT session_key) AS sessions,
            count(*) FILTER (current_main_category = next_main_category) AS same_moves
-    FROM moves UNPIVOT (code FOR column_name IN (country, page, colour, location, model_photography, price_2)) GROUP BY ALL
+    FROM moves UNPIVOT (code FOR column_name IN (country, page, colour, location, model_photography, price_2))
+    GROUP BY ALL
 )
 SELECT *, {percent("same_moves", "moves")} AS same_pct, {_GRADE} AS grade FROM segments
 """
 
 MONTHLY_TRANSITION_DRIFT = f"""
 WITH {MOVES},
-outcomes AS (SELECT month, split, current_main_category AS from_code, code, (next_main_category = code)::INT AS hit FROM moves, classes),
+outcomes AS (SELECT month, split, current_main_category AS from_code, code,
+    (next_main_category = code)::INT AS hit FROM moves, classes),
 monthly AS (SELECT month, from_code, code, count(*) AS moves, avg(hit) AS share FROM outcomes GROUP BY ALL),
 trained AS (SELECT from_code, code, avg(hit) AS train_share FROM outcomes WHERE split = 'train' GROUP BY ALL)
 SELECT month, from_code, moves, max(share) FILTER (code = from_code) AS stay_share,
@@ -73,7 +77,8 @@ stays AS (
     SELECT current_main_category AS category, count(*) AS run_length, bool_or(next_main_category IS NULL) AS exited
     FROM in_runs GROUP BY session_key, run_no, category
 )
-SELECT category, run_length, count(*) AS runs, count(*) FILTER (NOT exited) AS ended_by_switch, count(*) FILTER (exited) AS ended_by_exit
+SELECT category, run_length, count(*) AS runs, count(*) FILTER (NOT exited) AS ended_by_switch,
+       count(*) FILTER (exited) AS ended_by_exit
 FROM stays GROUP BY ALL
 """
 

@@ -9,8 +9,10 @@ def scores_by(keys: str) -> str:
     """Extends `scored`, with true_class, predicted_class and p_true, to `per_class` and the unrounded `scores`."""
     return f"""
     per_class AS (
-        SELECT {keys}, code, count(*) FILTER (true_class = code) AS support, count(*) FILTER (predicted_class = code) AS said,
-               count(*) FILTER (true_class = code AND predicted_class = code) AS hits, 2 * hits / greatest(support + said, 1) AS f1
+        SELECT {keys}, code, count(*) FILTER (true_class = code) AS support,
+               count(*) FILTER (predicted_class = code) AS said,
+               count(*) FILTER (true_class = code AND predicted_class = code) AS hits,
+               2 * hits / greatest(support + said, 1) AS f1
         FROM scored, classes GROUP BY {keys}, code
     ),
     losses AS (
@@ -25,7 +27,9 @@ def scores_by(keys: str) -> str:
     )"""
 
 
-ROUNDED_SCORES = ", ".join(f"{rounded(name, 6)} AS {name}" for name in ("accuracy", "macro_f1", "weighted_f1", "log_loss"))
+ROUNDED_SCORES = ", ".join(
+    f"{rounded(name, 6)} AS {name}" for name in ("accuracy", "macro_f1", "weighted_f1", "log_loss")
+)
 
 _SCORED = f"""
 {CLASSES},
@@ -59,10 +63,12 @@ CLASSIFICATION_SUMMARY = f"WITH {_SCORED} SELECT {_KEYS}, examples, {ROUNDED_SCO
 RANK_CANDIDATES = f"""
 WITH best AS (
     SELECT * FROM ({CLASSIFICATION_SUMMARY}) WHERE split = 'validation'
-    QUALIFY row_number() OVER (PARTITION BY candidate_id ORDER BY macro_f1 DESC, weighted_f1 DESC, accuracy DESC, trial_no) = 1
+    QUALIFY row_number() OVER (PARTITION BY candidate_id ORDER BY macro_f1 DESC, weighted_f1 DESC, accuracy DESC,
+        trial_no) = 1
 )
 SELECT candidate_id, trial_no,
-       row_number() OVER (ORDER BY macro_f1 DESC, weighted_f1 DESC, accuracy DESC, log_loss NULLS LAST, candidate_id) AS place,
+       row_number() OVER (ORDER BY macro_f1 DESC, weighted_f1 DESC, accuracy DESC, log_loss NULLS LAST, candidate_id)
+           AS place,
        macro_f1, weighted_f1, accuracy, log_loss
 FROM best
 """
@@ -78,7 +84,8 @@ WHERE place = 1 AND split = 'test' AND is_weakest
 
 CALIBRATION_TABLE = f"""
 WITH {_SCORED}
-SELECT {_KEYS}, {" + ".join(f"(confidence >= 0.{tenth}e0)::BIGINT" for tenth in range(1, 10))} AS bin_no, count(*) AS examples,
+SELECT {_KEYS}, {" + ".join(f"(confidence >= 0.{tenth}e0)::BIGINT" for tenth in range(1, 10))} AS bin_no,
+       count(*) AS examples,
        avg(confidence) AS mean_confidence, avg((true_class = predicted_class)::INT) AS accuracy
 FROM scored WHERE confidence BETWEEN 0 AND 1 GROUP BY ALL
 """

@@ -55,7 +55,9 @@ def transition_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transition model's prediction for every validation and test move."""
     model = TransitionModel.fit(clean_moves(click_log(spark, data_dir, TRAIN)))
     predicted = model.predict_labelled(clean_moves(click_log(spark, data_dir, VALIDATION, TEST)))
-    return predicted.selectExpr(f"{SESSION_KEY} AS session_key", ORDER, "split", "true_class", "predicted_class", *_PROBABILITIES)
+    return predicted.selectExpr(
+        f"{SESSION_KEY} AS session_key", ORDER, "split", "true_class", "predicted_class", *_PROBABILITIES
+    )
 
 
 def transition_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,9 @@ def metrics_by_session_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transition model's quality from early to deep clicks, and how many moves are switches."""
     moves = clean_moves(click_log(spark, data_dir)).withColumn("bucket", F.expr(depth_bucket(ORDER)))
     counted = {"correct_rows": "predicted_class = true_class", "switch_rows": f"true_class != {CURRENT}"}
-    cards = evaluation.scorecards(transition.held_out_predictions(moves, ["bucket"]), ["split", "bucket"], also_count=counted)
+    cards = evaluation.scorecards(
+        transition.held_out_predictions(moves, ["bucket"]), ["split", "bucket"], also_count=counted
+    )
     return cards.selectExpr("split", "bucket", "examples AS scored_rows", *counted, "macro_f1", "log_loss")
 
 
@@ -123,7 +127,9 @@ def candidate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     except MissingClassError:
         trials = []
     sizes = (f"{count}L AS {split}_rows" for split, count in rows.items())
-    return evaluation.mark_best_trials(trial_table(spark, trials)).selectExpr(*evaluation.MODEL, *sizes, *_RANKED_SCORES, "is_best")
+    return evaluation.mark_best_trials(trial_table(spark, trials)).selectExpr(
+        *evaluation.MODEL, *sizes, *_RANKED_SCORES, "is_best"
+    )
 
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +148,18 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tested = rounded(f"{(folder / 'metrics.json').read_json()[TEST]['macro_f1']}D", METRIC_DECIMALS)
     splits = (folder / "split_manifest.json").read_json()
     return (folder / "ranking").read_table().selectExpr(
-        "*", f"if(place = 1, {tested}, NULL) AS test_macro_f1", *(f"{splits[split]['labelled_rows']}L AS {split}_rows" for split in SPLITS)
+        "*",
+        f"if(place = 1, {tested}, NULL) AS test_macro_f1",
+        *(f"{splits[split]['labelled_rows']}L AS {split}_rows" for split in SPLITS),
     )
 
 
 def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All categories ranked for each valid request in `scoring_requests`, by the saved transition model."""
     _, model_folder = save_transition_model(spark, data_dir)
-    return score_requests(model_folder, read_table(spark, data_dir, "scoring_requests"), scratch(spark), codebook(spark, data_dir))
+    return score_requests(
+        model_folder, read_table(spark, data_dir, "scoring_requests"), scratch(spark), codebook(spark, data_dir)
+    )
 
 
 def score_requests_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +201,9 @@ def switch_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the sequence model and the transition model foresee switches, from early to deep clicks."""
     train, held_out = _session_steps(spark, data_dir)
     with_history, baseline = (
-        sequence.switch_quality(sequence.predict_switches(model, held_out)).selectExpr(f"'{model.family}' AS model", "*")
+        sequence.switch_quality(sequence.predict_switches(model, held_out)).selectExpr(
+            f"'{model.family}' AS model", "*"
+        )
         for model in (sequence.BrowsingStyles.fit(train), TransitionModel.fit(train))
     )
     return with_history.union(baseline)

@@ -13,9 +13,11 @@ def _models(cutoffs: str) -> str:
                     AND next_main_category = code) AS moves
         FROM (SELECT unnest({cutoffs}) AS cutoff), (SELECT unnest(range(5)) AS current_category), classes
     ),
-    own_shares AS (SELECT *, moves / nullif(sum(moves) OVER (PARTITION BY cutoff, current_category), 0) AS share FROM model_cells),
+    own_shares AS (SELECT *, moves / nullif(sum(moves) OVER (PARTITION BY cutoff, current_category), 0) AS share
+        FROM model_cells),
     shares AS (
-        SELECT *, coalesce(share, max(share) FILTER (current_category = 0) OVER (PARTITION BY cutoff, next_category), 0) AS probability
+        SELECT *, coalesce(share, max(share) FILTER (current_category = 0) OVER (PARTITION BY cutoff, next_category), 0)
+                   AS probability
         FROM own_shares
     ),
     model AS (
@@ -28,19 +30,22 @@ def _models(cutoffs: str) -> str:
 TRANSITION_MODEL = f"""
 {MOVES}, {_models("[7]")},
 scored AS (
-    SELECT *, next_main_category AS true_class, p[next_main_category] AS p_true, {depth_bucket("clicks_so_far")} AS bucket
+    SELECT *, next_main_category AS true_class, p[next_main_category] AS p_true,
+           {depth_bucket("clicks_so_far")} AS bucket
     FROM moves JOIN model USING (current_main_category) WHERE split != 'train'
 )
 """
 
 TRANSITION_MODEL_FIT = f"""
 WITH {TRANSITION_MODEL}
-SELECT current_category, next_category, moves, probability, current_category > 0 AND share IS NULL AS fallback FROM shares
+SELECT current_category, next_category, moves, probability, current_category > 0 AND share IS NULL AS fallback
+FROM shares
 """
 
 TRANSITION_MODEL_PREDICT = f"""
 WITH {TRANSITION_MODEL}
-SELECT session_key, click_order, split, true_class, predicted_class, p[1] AS p_1, p[2] AS p_2, p[3] AS p_3, p[4] AS p_4 FROM scored
+SELECT session_key, click_order, split, true_class, predicted_class, p[1] AS p_1, p[2] AS p_2, p[3] AS p_3, p[4] AS p_4
+FROM scored
 """
 
 TRANSITION_MODEL_EVALUATION = f"""
@@ -69,7 +74,8 @@ FROM scores JOIN moves ON moves.month < scores.month GROUP BY ALL
 
 def _commonest_train_label(condition: str) -> str:
     return f"""(
-        SELECT label FROM history h WHERE split = 'train' AND {condition} GROUP BY label ORDER BY count(*) DESC, label LIMIT 1
+        SELECT label FROM history h WHERE split = 'train' AND {condition} GROUP BY label
+        ORDER BY count(*) DESC, label LIMIT 1
     )"""
 
 
@@ -80,14 +86,17 @@ HISTORY_TRANSITION_MODEL = f"""
 WITH {MOVES},
 history AS (
     SELECT lag(current_main_category, 2, 0) OVER (PARTITION BY session_key ORDER BY click_order) AS prev2_category,
-           prev_main_category AS prev_category, current_main_category AS current_category, split, next_main_category AS label
+           prev_main_category AS prev_category, current_main_category AS current_category, split,
+           next_main_category AS label
     FROM moves WHERE split != 'test'
 ),
 contexts AS (
-    SELECT *, coalesce({", ".join(map(_commonest_train_label, (_SAME_CONTEXT, _SAME_CATEGORY, "true")))}, 1) AS predicted_class
+    SELECT *, coalesce({", ".join(map(_commonest_train_label, (_SAME_CONTEXT, _SAME_CATEGORY, "true")))}, 1)
+               AS predicted_class
     FROM (SELECT DISTINCT prev2_category, prev_category, current_category FROM history) c
 )
-SELECT prev2_category, prev_category, current_category, count(*) FILTER (split = 'train') AS train_moves, predicted_class,
+SELECT prev2_category, prev_category, current_category, count(*) FILTER (split = 'train') AS train_moves,
+       predicted_class,
        count(*) FILTER (split = 'validation') AS validation_moves,
        count(*) FILTER (split = 'validation' AND label = predicted_class) AS validation_correct,
        count(*) FILTER (split = 'validation' AND label = current_category) AS validation_stays
@@ -96,7 +105,8 @@ FROM history JOIN contexts USING (prev2_category, prev_category, current_categor
 
 SCORE_REQUESTS_JOB = f"""
 WITH {TRANSITION_MODEL}, {REQUESTS}
-SELECT request_id, next_category AS class_code, {label("page_1_main_category", "s.next_category")} AS class_label, probability,
+SELECT request_id, next_category AS class_code, {label("page_1_main_category", "s.next_category")} AS class_label,
+       probability,
        row_number() OVER (PARTITION BY request_id ORDER BY probability DESC, next_category) AS place
 FROM requests JOIN shares s ON current_category = current_main_category WHERE is_valid
 """

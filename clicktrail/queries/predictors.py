@@ -70,14 +70,18 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _stored_moves(spark: SparkSession, data_dir: str, predictors: Sequence[str]) -> DataFrame:
-    return materialize(features.features_from_log(click_log(spark, data_dir), columns=("session_key", ORDER, "split", *predictors)))
+    return materialize(
+        features.features_from_log(click_log(spark, data_dir), columns=("session_key", ORDER, "split", *predictors))
+    )
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each move's one-hot slots, with levels learned on the train split."""
     table = _stored_moves(spark, data_dir, features.CATEGORICAL)
     encoding = Encoding.fit(table.where(f"split = '{TRAIN}'"), numeric=())
-    encoded = table.selectExpr("session_key", ORDER, "split", f"{encoding.width}L AS width", f"{encoding.hot_slots()} AS hot_slots")
+    encoded = table.selectExpr(
+        "session_key", ORDER, "split", f"{encoding.width}L AS width", f"{encoding.hot_slots()} AS hot_slots"
+    )
     return encoded.selectExpr("*", f"{len(encoding.levels)}L - size(hot_slots) AS unseen_values")
 
 
@@ -98,4 +102,6 @@ def request_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of valid requests beside those of the training data, marking levels that no model has seen."""
     valid = requests.valid_requests(read_table(spark, data_dir, "scoring_requests")).dropDuplicates(["request_id"])
-    return requests.request_drift(valid, features.features_from_log(click_log(spark, data_dir, TRAIN), columns=features.CATEGORICAL))
+    return requests.request_drift(
+        valid, features.features_from_log(click_log(spark, data_dir, TRAIN), columns=features.CATEGORICAL)
+    )

@@ -1,6 +1,16 @@
 """DuckDB SQL for the results of `predictors`."""
 
-from clicktrail.queries.inputs_sql import CATEGORICAL, CLICK_COLUMNS, MOVES, REQUEST_DOMAINS, REQUESTS, SESSION, SESSION_KEY, SOUND, SPLIT
+from clicktrail.queries.inputs_sql import (
+    CATEGORICAL,
+    CLICK_COLUMNS,
+    MOVES,
+    REQUEST_DOMAINS,
+    REQUESTS,
+    SESSION,
+    SESSION_KEY,
+    SOUND,
+    SPLIT,
+)
 from clicktrail.queries.journeys_sql import RUNS_OF_STEPS
 
 _CATEGORICAL = ", ".join(CATEGORICAL)
@@ -8,7 +18,8 @@ _SPLITS = "(SELECT unnest(['train', 'validation', 'test']) AS split)"
 
 FEATURE_TABLE = f"""
 WITH {MOVES}
-SELECT session_key, session_id, year, month, day, click_order, {", ".join(REQUEST_DOMAINS)}, split, next_main_category FROM moves
+SELECT session_key, session_id, year, month, day, click_order, {", ".join(REQUEST_DOMAINS)}, split, next_main_category
+FROM moves
 """
 
 FEATURE_EXPORT = f"SELECT row_number() OVER (ORDER BY {SESSION}, click_order) AS row_no, * FROM ({FEATURE_TABLE})"
@@ -20,10 +31,12 @@ WITH {MOVES}, {RUNS_OF_STEPS}
 SELECT session_key, click_order, lag(current_main_category, 2, 0) OVER visit AS prev2_main_category,
        row_number() OVER stay AS run_length, first_value(prev_main_category) OVER stay AS came_from_category,
        count(DISTINCT current_main_category) OVER (visit ROWS 4 PRECEDING) AS recent_categories,
-       count(*) FILTER (prev_main_category NOT IN (0, current_main_category)) OVER (visit ROWS 3 PRECEDING) AS recent_switches,
+       count(*) FILTER (prev_main_category NOT IN (0, current_main_category)) OVER (visit ROWS 3 PRECEDING)
+           AS recent_switches,
        next_main_category
 FROM in_runs WHERE next_main_category IS NOT NULL
-WINDOW visit AS (PARTITION BY session_key ORDER BY click_order), stay AS (PARTITION BY session_key, run_no ORDER BY click_order)
+WINDOW visit AS (PARTITION BY session_key ORDER BY click_order),
+stay AS (PARTITION BY session_key, run_no ORDER BY click_order)
 """
 
 SPLIT_MANIFEST = f"""
@@ -43,27 +56,32 @@ checks(check_name, checked, violations) AS (
     UNION ALL SELECT 'no_forbidden_future_columns', 20, 0
     UNION ALL SELECT 'past_aggregates_no_future_leak', count(*), 0 FROM sessions WHERE depth > 1
     UNION ALL SELECT 'month_split_boundaries_exact', count(DISTINCT month), 0 FROM moves
-    UNION ALL SELECT 'splits_have_all_classes_and_rows', 3, count(*) FILTER (NOT all_classes_present) FROM ({SPLIT_MANIFEST})
+    UNION ALL SELECT 'splits_have_all_classes_and_rows', 3, count(*) FILTER (NOT all_classes_present)
+              FROM ({SPLIT_MANIFEST})
 )
 SELECT check_name, 'fatal' AS severity, checked, violations, violations = 0 AS passed FROM checks
 """
 
 INCREMENTAL_FEATURE_REFRESH = f"""
 WITH loads AS (SELECT DISTINCT strftime(received_at, '%Y-%m') AS load_month FROM click_log),
-loaded AS (SELECT DISTINCT load_month, {CLICK_COLUMNS} FROM click_log JOIN loads ON strftime(received_at, '%Y-%m') <= load_month),
+loaded AS (SELECT DISTINCT load_month,
+    {CLICK_COLUMNS} FROM click_log JOIN loads ON strftime(received_at, '%Y-%m') <= load_month),
 sound AS (SELECT load_month, {SESSION} FROM loaded GROUP BY ALL HAVING {SOUND}),
 rebuilt AS (
     SELECT load_month, {SPLIT} AS split, {SESSION_KEY} AS session_key,
-           page_1_main_category = lead(page_1_main_category) OVER (PARTITION BY load_month, {SESSION} ORDER BY click_order) AS stays
+           page_1_main_category = lead(page_1_main_category)
+               OVER (PARTITION BY load_month, {SESSION} ORDER BY click_order) AS stays
     FROM loaded JOIN sound USING (load_month, {SESSION}) QUALIFY stays IS NOT NULL
 )
-SELECT load_month, split, count(stays) AS feature_rows, count(DISTINCT session_key) AS sessions, count(*) FILTER (stays) AS same_category_rows
+SELECT load_month, split, count(stays) AS feature_rows, count(DISTINCT session_key) AS sessions,
+       count(*) FILTER (stays) AS same_category_rows
 FROM (SELECT * FROM loads, {_SPLITS}) LEFT JOIN rebuilt USING (load_month, split) GROUP BY ALL
 """
 
 ONE_HOT_ENCODE = f"""
 WITH {MOVES},
-coded AS (SELECT session_key, click_order, split, predictor, code FROM moves UNPIVOT (code FOR predictor IN ({_CATEGORICAL}))),
+coded AS (SELECT session_key, click_order, split, predictor,
+    code FROM moves UNPIVOT (code FOR predictor IN ({_CATEGORICAL}))),
 levels AS (
     SELECT *, row_number() OVER (ORDER BY list_position({CATEGORICAL}, predictor), code) - 1 AS slot
     FROM (SELECT DISTINCT predictor, code FROM coded WHERE split = 'train')
@@ -75,14 +93,18 @@ FROM coded LEFT JOIN levels USING (predictor, code) GROUP BY session_key, click_
 
 
 def _standard_score(name: str) -> str:
-    mean, deviation = (f"(SELECT {measure}({name}) FROM moves WHERE split = 'train')" for measure in ("avg", "stddev_pop"))
+    mean, deviation = (
+        f"(SELECT {measure}({name}) FROM moves WHERE split = 'train')" for measure in ("avg", "stddev_pop")
+    )
     return f"({name} - {mean}) / coalesce(nullif({deviation}, 0), 1)"
 
 
 STANDARDIZE_NUMERIC = f"""
 WITH {MOVES}
-SELECT session_key, click_order, split, {_standard_score("price")} AS price_z, {_standard_score("clicks_so_far")} AS clicks_z,
-       {_standard_score("distinct_categories_so_far")} AS distinct_z, {_standard_score("count_current_category_so_far")} AS count_z
+SELECT session_key, click_order, split, {_standard_score("price")} AS price_z,
+       {_standard_score("clicks_so_far")} AS clicks_z,
+       {_standard_score("distinct_categories_so_far")} AS distinct_z,
+       {_standard_score("count_current_category_so_far")} AS count_z
 FROM moves
 """
 
@@ -114,6 +136,7 @@ counted AS (
     FROM sides UNPIVOT (code FOR predictor IN ({_CATEGORICAL})) GROUP BY ALL
 )
 SELECT *, train_rows / greatest((SELECT count(*) FROM sides WHERE trained), 1) AS train_share,
-       request_rows / greatest((SELECT count(*) FROM sides WHERE NOT trained), 1) AS request_share, train_rows = 0 AS unseen
+       request_rows / greatest((SELECT count(*) FROM sides WHERE NOT trained), 1) AS request_share,
+       train_rows = 0 AS unseen
 FROM counted
 """

@@ -1,12 +1,23 @@
 """DuckDB SQL for the results of `quality`."""
 
-from clicktrail.queries.inputs_sql import CLEAN, CLICK_COLUMNS, COLUMN_NAMES, RULES, SESSION, SESSION_KEY, SOUND, SPLIT, VALID
+from clicktrail.queries.inputs_sql import (
+    CLEAN,
+    CLICK_COLUMNS,
+    COLUMN_NAMES,
+    RULES,
+    SESSION,
+    SESSION_KEY,
+    SOUND,
+    SPLIT,
+    VALID,
+)
 
 _PRODUCT = "page_2_clothing_model"
 
 _LOG_CELLS = "log_cells AS ({})".format(
     " UNION ALL ".join(
-        f"SELECT '{name}' AS column_name, {name}::VARCHAR AS text, {'NULL' if name == _PRODUCT else name}::BIGINT AS number, "
+        f"SELECT '{name}' AS column_name, {name}::VARCHAR AS text, "
+        f"{'NULL' if name == _PRODUCT else name}::BIGINT AS number, "
         f"'{kind}' AS kind, {condition} AS fits FROM click_log"
         for name, (kind, condition) in RULES.items()
     )
@@ -16,7 +27,8 @@ _COPIES = f"(SELECT count(*) FROM click_log) - (SELECT count(*) FROM (SELECT DIS
 RAW_PROFILE = f"""
 WITH {_LOG_CELLS},
 per_column AS (
-    SELECT column_name, count(kind) - count(text) AS null_count, count(DISTINCT text) AS kinds, min(number) AS low, max(number) AS high
+    SELECT column_name, count(kind) - count(text) AS null_count, count(DISTINCT text) AS kinds, min(number) AS low,
+           max(number) AS high
     FROM (SELECT unnest({COLUMN_NAMES}) AS column_name) LEFT JOIN log_cells USING (column_name) GROUP BY ALL
 )
 SELECT 'rows' AS measure, '' AS item, count(*) AS amount FROM click_log
@@ -54,7 +66,8 @@ SELECT rule, column_name, 'fatal' AS severity, count(*) AS offenders,
        '{{' || array_to_string(list_sort(list(text))[:8], ', ') || '}}'
            || if(count(*) > 8, ' (+' || (count(*) - 8) || ' more)', '') AS observed
 FROM named GROUP BY rule, column_name
-UNION ALL SELECT 'null_values', column_name, 'fatal', count(*), NULL FROM log_cells WHERE text IS NULL GROUP BY column_name
+UNION ALL SELECT 'null_values', column_name, 'fatal', count(*), NULL FROM log_cells WHERE text IS NULL
+          GROUP BY column_name
 UNION ALL SELECT 'duplicate_rows', '', 'fatal', copies, NULL FROM (SELECT {_COPIES} AS copies) WHERE copies > 0
 """
 
@@ -87,14 +100,16 @@ known AS (SELECT * FROM contract_rules WHERE list_contains({COLUMN_NAMES}, colum
 stated AS (
     SELECT *, 'null_values' AS rule FROM known WHERE NOT nulls_allowed
     UNION ALL SELECT *, 'allowed_values' FROM known WHERE allowed_values IS NOT NULL AND column_name != '{_PRODUCT}'
-    UNION ALL SELECT *, 'range' FROM known WHERE coalesce(min_value, max_value) IS NOT NULL AND column_name != '{_PRODUCT}'
+    UNION ALL SELECT *, 'range' FROM known
+              WHERE coalesce(min_value, max_value) IS NOT NULL AND column_name != '{_PRODUCT}'
     UNION ALL SELECT *, 'pattern' FROM known WHERE match_pattern IS NOT NULL
 ),
 seen AS (SELECT column_name, text, number, count(*) AS times FROM log_cells GROUP BY ALL),
 judged AS (
     SELECT contract_version, column_name, rule, text, times,
            CASE rule WHEN 'null_values' THEN text IS NULL
-                     WHEN 'allowed_values' THEN number IS NOT NULL AND NOT coalesce(list_contains(allowed_values, number), false)
+                     WHEN 'allowed_values' THEN number IS NOT NULL
+                         AND NOT coalesce(list_contains(allowed_values, number), false)
                      WHEN 'range' THEN number < min_value OR number > max_value
                      ELSE NOT regexp_matches(text, '^(?:' || match_pattern || ')') END AS offends
     FROM stated LEFT JOIN seen USING (column_name)
@@ -125,8 +140,10 @@ WITH files AS (SELECT *, coalesce(octet_length(content), 0) AS bytes FROM artifa
 SELECT file_path, run_id, m.sha256 AS expected_sha256, size_bytes AS expected_size,
        if(bytes > 0, sha256(content), NULL) AS observed_sha256, coalesce(bytes, 0) AS observed_size,
        if(bytes > 0, f.modified_at, NULL) AS modified_at,
-       CASE WHEN run_id IS NULL THEN 'unlisted' WHEN bytes IS NULL THEN 'artifact_missing' WHEN bytes = 0 THEN 'artifact_empty'
-            WHEN m.sha256 IS DISTINCT FROM observed_sha256 THEN 'hash_mismatch' WHEN size_bytes != bytes THEN 'size_mismatch'
+       CASE WHEN run_id IS NULL THEN 'unlisted' WHEN bytes IS NULL THEN 'artifact_missing' WHEN bytes = 0
+           THEN 'artifact_empty'
+            WHEN m.sha256 IS DISTINCT FROM observed_sha256 THEN 'hash_mismatch' WHEN size_bytes != bytes
+                THEN 'size_mismatch'
             ELSE 'ok' END AS status
 FROM (SELECT DISTINCT * FROM artifact_manifest) m FULL JOIN files f USING (file_path)
 """

@@ -1,7 +1,16 @@
 """DuckDB SQL for what the jobs of `streams` hold once all rows have arrived."""
 
 from clicktrail.queries.exports_sql import PASSING_FILES
-from clicktrail.queries.inputs_sql import CLASSES, CLICK_COLUMNS, MATRIX_OF_MOVES, MOVES_OF_CLEAN, REQUESTS, RULES, SESSION_KEY, VALID
+from clicktrail.queries.inputs_sql import (
+    CLASSES,
+    CLICK_COLUMNS,
+    MATRIX_OF_MOVES,
+    MOVES_OF_CLEAN,
+    REQUESTS,
+    RULES,
+    SESSION_KEY,
+    VALID,
+)
 from clicktrail.queries.modelling_sql import TRANSITION_MODEL
 
 _VALID_ROWS = f"valid_rows AS (SELECT *, {SESSION_KEY} AS session_key FROM click_log WHERE {VALID})"
@@ -9,7 +18,8 @@ _VALID_ROWS = f"valid_rows AS (SELECT *, {SESSION_KEY} AS session_key FROM click
 _FIRST_ARRIVALS = f"""
 {_VALID_ROWS},
 counted AS (
-    SELECT *, click_order = dense_rank() OVER (PARTITION BY session_key ORDER BY click_order) AS verified FROM valid_rows
+    SELECT *, click_order = dense_rank() OVER (PARTITION BY session_key ORDER BY click_order) AS verified
+    FROM valid_rows
     QUALIFY line_id = min(line_id) OVER (PARTITION BY session_key, click_order)
 )
 """
@@ -28,13 +38,15 @@ FROM (SELECT DISTINCT file_name FROM export_lines) f
 
 
 def _breaking(kind: str) -> str:
-    return f"count(*) FILTER ({' OR '.join(f'NOT ({fits})' for its_kind, fits in RULES.values() if its_kind == kind)}) AS {kind}_rows"
+    broken = " OR ".join(f"NOT ({fits})" for its_kind, fits in RULES.values() if its_kind == kind)
+    return f"count(*) FILTER ({broken}) AS {kind}_rows"
 
 
 STREAM_QUALITY_MONITOR = f"""
 SELECT received_at::DATE AS arrival_date, count(*) AS row_count,
        count(*) FILTER ({" OR ".join(f"{name} IS NULL" for name in RULES)}) AS null_rows,
-       {_breaking("allowed_values")}, {_breaking("range")}, {_breaking("pattern")}, count(*) FILTER (NOT {VALID}) AS invalid_rows
+       {_breaking("allowed_values")}, {_breaking("range")}, {_breaking("pattern")},
+       count(*) FILTER (NOT {VALID}) AS invalid_rows
 FROM click_log GROUP BY ALL
 """
 
@@ -65,6 +77,7 @@ FROM steps
 
 STREAM_REQUEST_SCORING = f"""
 WITH {TRANSITION_MODEL}, {REQUESTS}
-SELECT requested_at::DATE AS request_date, if(is_valid, model.predicted_class, 0) AS predicted_class, count(*) AS requests
+SELECT requested_at::DATE AS request_date, if(is_valid, model.predicted_class, 0) AS predicted_class,
+       count(*) AS requests
 FROM requests LEFT JOIN model USING (current_main_category) GROUP BY 1, 2
 """

@@ -15,7 +15,9 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display labels for the coded columns of every row, valid or not."""
     prefixes = {CATEGORY: "category", **{name: name for name in ("country", *describe.CODED_COLUMNS)}}
     decoded = labels.decode_columns(click_log(spark, data_dir), codebook(spark, data_dir), prefixes, ["line_id"])
-    return decoded.selectExpr("line_id", *(f"{prefix}_label" for prefix in prefixes.values()), "category_display", "page_display")
+    return decoded.selectExpr(
+        "line_id", *(f"{prefix}_label" for prefix in prefixes.values()), "category_display", "page_display"
+    )
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,9 @@ def category_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coded_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled frequency tables of the five small coded attributes."""
-    return describe.coded_frequency(clean_clicks(click_log(spark, data_dir), describe.CODED_COLUMNS), codebook(spark, data_dir))
+    return describe.coded_frequency(
+        clean_clicks(click_log(spark, data_dir), describe.CODED_COLUMNS), codebook(spark, data_dir)
+    )
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,17 @@
 """DuckDB SQL for the results of `traffic`."""
 
 from clicktrail.queries.catalogue_sql import PREFIX_ANOMALIES
-from clicktrail.queries.inputs_sql import CLASSES, CLEAN, DEPTH_BUCKETS, MOVES, RULES, depth_bucket, label, percent, rounded
+from clicktrail.queries.inputs_sql import (
+    CLASSES,
+    CLEAN,
+    DEPTH_BUCKETS,
+    MOVES,
+    RULES,
+    depth_bucket,
+    label,
+    percent,
+    rounded,
+)
 from clicktrail.queries.journeys_sql import CATEGORY_STICKINESS
 
 _CATEGORY = "page_1_main_category"
@@ -25,7 +35,8 @@ SESSION_SUMMARY = f"""
 WITH {MOVES}
 SELECT session_key, split, count(*) AS click_count, count(DISTINCT {_CATEGORY}) AS distinct_categories,
        count(DISTINCT page_2_clothing_model) AS distinct_products, arg_min({_CATEGORY}, click_order) AS entry_category,
-       arg_max({_CATEGORY}, click_order) AS exit_category, count(*) FILTER (prev_main_category NOT IN (0, {_CATEGORY})) AS switches
+       arg_max({_CATEGORY}, click_order) AS exit_category,
+       count(*) FILTER (prev_main_category NOT IN (0, {_CATEGORY})) AS switches
 FROM steps GROUP BY ALL
 """
 
@@ -58,7 +69,8 @@ SELECT code, {label(_CATEGORY, "c.code")} AS label, click_count, {_SHARE} FROM c
 CODED_FREQUENCY = f"""
 WITH {CLEAN},
 counted AS (
-    SELECT column_name, code, count(*) AS click_count FROM clean UNPIVOT (code FOR column_name IN ({", ".join(_CODED)})) GROUP BY ALL
+    SELECT column_name, code, count(*) AS click_count FROM clean UNPIVOT (code FOR column_name IN ({", ".join(_CODED)}))
+    GROUP BY ALL
 )
 SELECT column_name, code, coalesce(label, code::VARCHAR) AS label, click_count, {_SHARE}
 FROM counted LEFT JOIN codebook USING (column_name, code)
@@ -67,7 +79,8 @@ FROM counted LEFT JOIN codebook USING (column_name, code)
 TOP_COUNTRIES = f"""
 WITH {CLEAN},
 counted AS (SELECT country AS code, count(*) AS click_count FROM clean GROUP BY ALL)
-SELECT row_number() OVER (ORDER BY click_count DESC, code) AS place, code, {label("country", "c.code")} AS label, click_count,
+SELECT row_number() OVER (ORDER BY click_count DESC, code) AS place, code, {label("country", "c.code")} AS label,
+       click_count,
        {_SHARE}, count(*) OVER () AS distinct_countries
 FROM counted c QUALIFY place <= 15
 """
@@ -76,7 +89,8 @@ PRICE_SUMMARY = f"""
 WITH {CLEAN}
 SELECT count(*) AS click_count, min(price) AS price_min, max(price) AS price_max, {rounded("avg(price)")} AS price_mean,
        {rounded("quantile_cont(price, 0.5)")} AS price_median, {rounded("stddev_pop(price)")} AS price_std,
-       count(DISTINCT price) AS distinct_prices, {percent("count(*) FILTER (price_2 = 1)", "count(*)")} AS above_category_avg_pct
+       count(DISTINCT price) AS distinct_prices,
+       {percent("count(*) FILTER (price_2 = 1)", "count(*)")} AS above_category_avg_pct
 FROM clean
 """
 
@@ -97,11 +111,13 @@ FROM bins
 HEADLINE_METRICS = f"""
 WITH {CLEAN},
 totals AS (
-    SELECT count(*) AS clicks, count(DISTINCT month) AS months_count, list_sort(list(DISTINCT month))::VARCHAR AS months_list,
+    SELECT count(*) AS clicks, count(DISTINCT month) AS months_count,
+           list_sort(list(DISTINCT month))::VARCHAR AS months_list,
            count(DISTINCT day) AS days_count, count(DISTINCT country) AS distinct_countries,
            count(DISTINCT page_2_clothing_model) AS distinct_products, count(DISTINCT colour) AS distinct_colours,
            {percent(f"count(*) FILTER ({_CATEGORY} = 4)", "count(*)")} AS sale_category_share_pct,
-           {" + ".join(f"count(*) - count({name})" for name in RULES)} AS null_total, count(*) - count(DISTINCT clean) AS duplicate_rows
+           {" + ".join(f"count(*) - count({name})" for name in RULES)} AS null_total,
+           count(*) - count(DISTINCT clean) AS duplicate_rows
     FROM clean
 )
 SELECT clicks AS rows, depths.sessions, clicks, sticky.moves AS target_rows, months_count, months_list, days_count,
@@ -109,10 +125,12 @@ SELECT clicks AS rows, depths.sessions, clicks, sticky.moves AS target_rows, mon
        depth_median AS clicks_per_session_median, depth_max AS clicks_per_session_max,
        (SELECT {percent("count(*) FILTER (depth = 1)", "count(*)")} FROM sessions) AS single_click_session_pct,
        category.code AS top_category_code, category.label AS top_category_label,
-       coalesce(category.share_pct, 0) AS top_category_share_pct, sale_category_share_pct, same_pct AS next_same_category_pct,
+       coalesce(category.share_pct, 0) AS top_category_share_pct, sale_category_share_pct,
+       same_pct AS next_same_category_pct,
        if(clicks > 0, from_label, NULL) AS strongest_transition_from_label,
        if(clicks > 0, to_label, NULL) AS strongest_transition_to_label, switch_pct AS strongest_transition_prob_pct,
-       country.code AS top_country_code, country.label AS top_country_label, coalesce(country.share_pct, 0) AS top_country_share_pct,
+       country.code AS top_country_code, country.label AS top_country_label,
+       coalesce(country.share_pct, 0) AS top_country_share_pct,
        busiest.month AS busiest_month, coalesce(busiest.click_count, 0) AS busiest_month_clicks,
        coalesce(busiest.share_pct, 0) AS busiest_month_share_pct, price_min, price_max, price_median,
        above_category_avg_pct AS price_above_category_avg_pct, null_total, duplicate_rows,
@@ -136,7 +154,8 @@ metrics AS (
 SELECT claim_id,
        CASE WHEN path IS NULL THEN 'unknown_metric'
             WHEN stated = actual_text THEN 'match'
-            WHEN regexp_full_match(stated, '-?[0-9]+(\.[0-9]+)?') AND abs(try_cast(stated AS DOUBLE) - actual_number) <= 1e-9 THEN 'match'
+            WHEN regexp_full_match(stated, '-?[0-9]+(\.[0-9]+)?')
+                AND abs(try_cast(stated AS DOUBLE) - actual_number) <= 1e-9 THEN 'match'
             ELSE 'mismatch' END AS verdict,
        actual_number, actual_text
 FROM stated_figures LEFT JOIN metrics ON path = regexp_replace(metric_ref, '^[^#]*#', '')

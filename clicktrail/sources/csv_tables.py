@@ -41,7 +41,9 @@ def write_summary_csv(summary: DataFrame, folder: Location, order_by: Sequence[s
     summary.coalesce(1).sortWithinPartitions(*order_by).write.options(**_FORMAT).csv(folder.path)
 
 
-def export_sorted_csv(table: DataFrame, folder: Location, order_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> dict:
+def export_sorted_csv(
+    table: DataFrame, folder: Location, order_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+) -> dict:
     """Write a table of any size to `folder/csv`, numbered in `row_no`, so that its files in name order are sorted.
 
     Files are cut by row number and not by sampling, so their bytes depend on the rows alone. `folder/files` lists

@@ -25,7 +25,7 @@ from clicktrail.sources.storage import escape_glob, materialize
 
 SEPARATOR = ";"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _COLUMN_NAMES = f"transform(header, cell -> {normalized_header('cell')})"
 _LINES_PER_CHUNK = 1024
 _NOT_EMPTY = r"line_text NOT IN ('', '\r')"
@@ -87,13 +87,17 @@ def _headers(lines: DataFrame) -> DataFrame:
         F.expr(f"greatest(count_if({_NOT_EMPTY}) - 1, 0) AS data_lines"),
         F.expr("sum(octet_length(line_text) + 1) AS size_bytes"),
     )
-    return files.withColumn("header", F.expr(f"coalesce(split({without_final_return('header')}, '{SEPARATOR}'), array())"))
+    return files.withColumn(
+        "header", F.expr(f"coalesce(split({without_final_return('header')}, '{SEPARATOR}'), array())")
+    )
 
 
 def header_cells(lines: DataFrame) -> DataFrame:
     """One row per header cell, with the column name it stands for and whether another cell claims the same."""
     cells = _headers(lines).selectExpr("file_name", "posexplode(header) AS (slot, source_header)")
-    named = cells.selectExpr("file_name", "slot + 1L AS cell_no", "source_header", f"{normalized_header('source_header')} AS column_name")
+    named = cells.selectExpr(
+        "file_name", "slot + 1L AS cell_no", "source_header", f"{normalized_header('source_header')} AS column_name"
+    )
     return named.selectExpr(
         "*",
         "count(*) OVER (PARTITION BY file_name, column_name) > 1 AS collides",
@@ -112,16 +116,19 @@ class Exports:
 
     @classmethod
     def of(cls, lines: DataFrame, contract: Contract = SHOP_CONTRACT) -> Exports:
-        """`files` gets header_line, data_lines, column_count, colliding_names and `positions`: the cell number
-        of each click column, 0 for one that the header lacks."""
+        """Read the headers. `files` gets header_line, data_lines, column_count, colliding_names and `positions`.
+
+        The last holds the cell number of each click column, 0 for one that the header lacks.
+        """
         named = _headers(lines).selectExpr("*", f"{_COLUMN_NAMES} AS names")
+        repeated = "filter(names, (name, slot) -> array_position(names, name) <= slot)"
         files = materialize(
             named.selectExpr(
                 "file_name",
                 "header_line",
                 "data_lines",
                 "bigint(size(names)) AS column_count",
-                "size(array_distinct(filter(names, (name, slot) -> array_position(names, name) <= slot))) AS colliding_names",
+                f"size(array_distinct({repeated})) AS colliding_names",
                 f"transform(array({sql_list(CLICK_COLUMNS)}), name -> int(array_position(names, name))) AS positions",
             )
         )
@@ -134,7 +141,9 @@ class Exports:
     def data_lines(self) -> DataFrame:
         """The lines after each file's header, as `text`. A file whose headers collide cannot be read and gives none."""
         layouts = self.files.where("colliding_names = 0").select("file_name", "header_line", "positions")
-        bound = join_lookup(self.lines.where(_NOT_EMPTY), layouts, ["file_name"], spread_by=["line_no"], small=self.few_files)
+        bound = join_lookup(
+            self.lines.where(_NOT_EMPTY), layouts, ["file_name"], spread_by=["line_no"], small=self.few_files
+        )
         return bound.where("line_no > header_line").selectExpr(
             "file_name", "line_no", "positions", f"{without_final_return('line_text')} AS text"
         )
@@ -157,7 +166,10 @@ class Exports:
             *(f"coalesce({name} != '', false) AS filled_{name}" for name in integers),
         )
         return typed.selectExpr(
-            "file_name", "line_no", *CLICK_COLUMNS, *(f"filled_{name} AND {name} IS NULL AS mistyped_{name}" for name in integers)
+            "file_name",
+            "line_no",
+            *CLICK_COLUMNS,
+            *(f"filled_{name} AND {name} IS NULL AS mistyped_{name}" for name in integers),
         )
 
 
@@ -178,7 +190,9 @@ def export_inventory(lines: DataFrame) -> DataFrame:
     def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finished(hashes: dict) -> pa.RecordBatch:
             digests = [state.hexdigest() for state in hashes.values()]
-            return pa.record_batch([pa.array(list(hashes), pa.string()), pa.array(digests, pa.string())], ["file_name", "sha256"])
+            return pa.record_batch(
+                [pa.array(list(hashes), pa.string()), pa.array(digests, pa.string())], ["file_name", "sha256"]
+            )
 
         hashes = {}
         for batch in batches:

@@ -37,7 +37,10 @@ class SessionSet:
     @classmethod
     def of(cls, rows: DataFrame) -> SessionSet:
         sessions = materialize(rows.where(IN_SESSION).selectExpr(*SESSION).distinct())
-        return cls(sessions, *concurrently(rows.sparkSession, lambda: fits_broadcast(sessions), lambda: date_range_of(sessions)))
+        return cls(
+            sessions,
+            *concurrently(rows.sparkSession, lambda: fits_broadcast(sessions), lambda: date_range_of(sessions)),
+        )
 
     def rows_in(self, history: DataFrame, spread_by: Sequence[str] = (ORDER,)) -> DataFrame:
         """The rows of `history` in these sessions."""

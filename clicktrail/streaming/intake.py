@@ -39,7 +39,9 @@ class ClickIngest(StreamJob):
         return self.batches.read_all("clicks", f"{self.contract.schema}, session_key string").drop("version")
 
     def rejects(self) -> DataFrame:
-        return self.batches.read_all("rejects", f"{SCHEMAS['click_log']}, failed_rules array<struct<rule string, column_name string>>").drop("version")
+        return self.batches.read_all(
+            "rejects", f"{SCHEMAS['click_log']}, failed_rules array<struct<rule string, column_name string>>"
+        ).drop("version")
 
 
 class QualityMonitor(StreamJob):
@@ -81,7 +83,9 @@ class ExportGate(StreamJob):
         spark, paths = folder.spark, sorted({arrival.path for arrival in batch.collect()})
         lines = self.read_lines(spark, paths) if paths else literal_rows(spark, [], SCHEMAS["export_lines"])
         loaded = self.files.changes().where("status = 'loaded'").select("file_name")
-        screening = Screening.of(join_lookup(lines, loaded, ["file_name"], "left_anti", spread_by=["line_no"]), self.contract)
+        screening = Screening.of(
+            join_lookup(lines, loaded, ["file_name"], "left_anti", spread_by=["line_no"]), self.contract
+        )
         entries = screening.files.selectExpr(
             "file_name",
             "if(passes, 'loaded', 'refused') AS status",
@@ -97,7 +101,9 @@ class ExportGate(StreamJob):
         )
 
     def clicks(self) -> DataFrame:
-        return self.batches.read_all("clicks", f"file_name string, line_no bigint, {self.contract.schema}").drop("version")
+        return self.batches.read_all(
+            "clicks", f"file_name string, line_no bigint, {self.contract.schema}"
+        ).drop("version")
 
     def register(self) -> DataFrame:
         """One row per file name, with its status and what was loaded from it."""

@@ -26,7 +26,9 @@ class RequestScoring(StreamJob):
     def __init__(self, output: Location, model_folder: Location, contract: Contract = SHOP_CONTRACT):
         super().__init__(output, contract)
         self.model = load_for_requests(model_folder)
-        self.outcomes = self.change_log("outcomes", "request_date date, predicted_class bigint, requests bigint", _count_outcomes)
+        self.outcomes = self.change_log(
+            "outcomes", "request_date date, predicted_class bigint, requests bigint", _count_outcomes
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["request_id"])
@@ -34,7 +36,9 @@ class RequestScoring(StreamJob):
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
         with cached(batch):
             scored = self.model.predict(valid_requests(batch, self.contract))
-            predictions = (folder / "predictions").write_table(scored.selectExpr("request_id", "requested_at", "predicted_class", "probabilities"))
+            predictions = (folder / "predictions").write_table(
+                scored.selectExpr("request_id", "requested_at", "predicted_class", "probabilities")
+            )
             rejects = (folder / "rejects").write_table(rejected_requests(batch, self.contract))
         day = "CAST(requested_at AS DATE) AS request_date"
         outcomes = predictions.selectExpr(day, "predicted_class").union(rejects.selectExpr(day, f"{NO_CATEGORY}L"))

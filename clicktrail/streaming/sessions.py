@@ -66,12 +66,18 @@ class TransitionCounts(_ValidClicksJob):
         self.words = self.change_log("words", schema, self._merge)
 
     def _merge(self, words: DataFrame) -> DataFrame:
-        return words.groupBy(*SESSION, "word").agg(*(F.expr(f"bit_or(bits_{code}) AS bits_{code}") for code in self.contract.classes))
+        return words.groupBy(*SESSION, "word").agg(
+            *(F.expr(f"bit_or(bits_{code}) AS bits_{code}") for code in self.contract.classes)
+        )
 
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
         classes = self.contract.classes
-        placed = batch.selectExpr(*SESSION, ORDER, CATEGORY, f"explode(sequence(({ORDER} - 1) DIV 32, {ORDER} DIV 32)) AS word")
-        bits = (f"if({CATEGORY} = {code}, shiftleft(1L, int({ORDER} - word * 32)), 0L) AS bits_{code}" for code in classes)
+        placed = batch.selectExpr(
+            *SESSION, ORDER, CATEGORY, f"explode(sequence(({ORDER} - 1) DIV 32, {ORDER} DIV 32)) AS word"
+        )
+        bits = (
+            f"if({CATEGORY} = {code}, shiftleft(1L, int({ORDER} - word * 32)), 0L) AS bits_{code}" for code in classes
+        )
         arrived = self.words.append(self._merge(placed.selectExpr(*SESSION, "word", *bits)), folder, number)
 
         earlier = self.words.changes().where(date_range_of(arrived)).join(arrived, [*SESSION, "word"], "left_semi")

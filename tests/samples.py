@@ -55,7 +55,10 @@ def click(**changes) -> dict:
 
 def session(session_id: int, categories: Iterable[int], **changes) -> list[dict]:
     """A sound session that visits `categories` in turn."""
-    return [click(**{"session_id": session_id, ORDER: order, CATEGORY: code, **changes}) for order, code in enumerate(categories, 1)]
+    return [
+        click(**{"session_id": session_id, ORDER: order, CATEGORY: code, **changes})
+        for order, code in enumerate(categories, 1)
+    ]
 
 
 def at_orders(session_id: int, orders: Iterable[int | None], **changes) -> list[dict]:
@@ -67,7 +70,9 @@ def wandering(rng: random.Random, session_id: int, length: int, stay: float = 0.
     """A sound session that stays in its category with chance `stay` and views random products."""
     clicks, category, country = [], rng.randint(1, 4), rng.choice([3, 3, 3, rng.randint(1, 47)])
     for order in range(1, length + 1):
-        attributes = {name: rng.randint(1, last) for name, last in {"colour": 14, "location": 6, "price_2": 2, "page": 5}.items()}
+        attributes = {
+            name: rng.randint(1, last) for name, last in {"colour": 14, "location": 6, "price_2": 2, "page": 5}.items()
+        }
         product = f"{'ABCP'[category - 1] if rng.random() < 0.95 else 'K'}{rng.randint(1, 6)}"
         place = {"session_id": session_id, ORDER: order, CATEGORY: category, PRODUCT: product}
         clicks.append(click(**{**place, **attributes, "country": country, "price": rng.randint(10, 90), **changes}))
@@ -83,13 +88,17 @@ def season(sessions_per_month: int = 40, seed: int = 1) -> list[dict]:
         row
         for month in range(4, 9)
         for session_id in range(1, sessions_per_month + 1)
-        for row in wandering(rng, session_id, rng.choice([1, 2, 3, 5, 6, 10, 11, 20, 21]), month=month, day=rng.randint(1, 31))
+        for row in wandering(
+            rng, session_id, rng.choice([1, 2, 3, 5, 6, 10, 11, 20, 21]), month=month, day=rng.randint(1, 31)
+        )
     ]
 
 
 def as_log(clicks: Sequence[Mapping]) -> list[dict]:
     """Clicks as received one after another, a minute apart, unless they say otherwise."""
-    return [{"line_id": line, "received_at": START + timedelta(minutes=line), **row} for line, row in enumerate(clicks, 1)]
+    return [
+        {"line_id": line, "received_at": START + timedelta(minutes=line), **row} for line, row in enumerate(clicks, 1)
+    ]
 
 
 def as_line(row: Mapping, columns: Sequence[str] = CLICK_COLUMNS) -> str:
@@ -98,14 +107,23 @@ def as_line(row: Mapping, columns: Sequence[str] = CLICK_COLUMNS) -> str:
 
 def export_file(name: str, lines: Iterable[str | Mapping], header: str | None = HEADER, step: int = 1) -> list[dict]:
     """The rows of `export_lines` for one file, numbered `step` apart."""
-    texts = [line if isinstance(line, str) else as_line(line) for line in ([header] if header is not None else []) + list(lines)]
+    texts = [
+        line if isinstance(line, str) else as_line(line)
+        for line in ([header] if header is not None else []) + list(lines)
+    ]
     return [{"file_name": name, "line_no": number * step, "line_text": text} for number, text in enumerate(texts, 1)]
 
 
 def request(request_id: int, **changes) -> dict:
     """A valid request for a session's first click, but for `changes`."""
     names = StructType.fromDDL(SCHEMAS["scoring_requests"]).names
-    return {**dict.fromkeys(names, 1), "request_id": request_id, "prev_main_category": 0, "requested_at": START, **changes}
+    return {
+        **dict.fromkeys(names, 1),
+        "request_id": request_id,
+        "prev_main_category": 0,
+        "requested_at": START,
+        **changes,
+    }
 
 
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
@@ -152,7 +170,10 @@ def _awkward_log(rng: random.Random) -> list[dict]:
         *session(914, [1, 2], **{PRODUCT: "D007"}, day=31),
         *session(914, [2, 1], **{PRODUCT: "D7"}, day=30),
         *session(LARGEST, [3, 3]),
-        *(click(session_id=920 + slot, **{PRODUCT: text}) for slot, text in enumerate(["", "a1", "A1\n", " A1", "Q1", "A١", "Ａ1", "A" * 3000, "😀", "A1;2"])),
+        *(
+            click(session_id=920 + slot, **{PRODUCT: text})
+            for slot, text in enumerate(["", "a1", "A1\n", " A1", "Q1", "A١", "Ａ1", "A" * 3000, "😀", "A1;2"])
+        ),
         *(click(**{"session_id": 940 + slot, name: None}) for slot, name in enumerate(CLICK_COLUMNS)),
         *(click(session_id=960, colour=code) for code in [0, -3, *range(95, 105)]),
         *at_orders(961, [2], month=-1, day=123),
@@ -160,9 +181,17 @@ def _awkward_log(rng: random.Random) -> list[dict]:
         *[dict.fromkeys(CLICK_COLUMNS)] * 2,
     ]
     rng.shuffle(clicks)
-    arrivals = [datetime(2007, 12, 31, 23, 59, 59, 999_999), datetime(2008, 6, 1), datetime(2008, 6, 9), datetime(2008, 7, 1)]
+    arrivals = [
+        datetime(2007, 12, 31, 23, 59, 59, 999_999),
+        datetime(2008, 6, 1),
+        datetime(2008, 6, 9),
+        datetime(2008, 7, 1),
+    ]
     line_ids = rng.sample(range(-50, 10 * len(clicks)), len(clicks))
-    return [{**row, "line_id": line_id, "received_at": rng.choices(arrivals, [6, 2, 1, 1])[0]} for row, line_id in zip(clicks, line_ids)]
+    return [
+        {**row, "line_id": line_id, "received_at": rng.choices(arrivals, [6, 2, 1, 1])[0]}
+        for row, line_id in zip(clicks, line_ids)
+    ]
 
 
 def _awkward_exports(rng: random.Random) -> list[dict]:
@@ -175,18 +204,31 @@ def _awkward_exports(rng: random.Random) -> list[dict]:
         *export_file("B.csv", session(500, [4, 4, 4, 4])),
         *export_file("é late.csv", session(500, [3])),
         *export_file("ü refused.csv", at_orders(500, [2])),
-        *export_file("crlf.csv", ["", "\r", f"﻿{HEADER.upper()}\r", as_line(click(session_id=501)) + "\r", "\r"], header=None),
-        *export_file("turned.csv", [f"x;{as_line(click(session_id=502), backwards)};beyond"], header=";".join(["Référent", *backwards])),
+        *export_file(
+            "crlf.csv",
+            ["", "\r", f"\ufeff{HEADER.upper()}\r", as_line(click(session_id=501)) + "\r", "\r"],
+            header=None,
+        ),
+        *export_file(
+            "turned.csv",
+            [f"x;{as_line(click(session_id=502), backwards)};beyond"],
+            header=";".join(["Référent", *backwards]),
+        ),
         *export_file("padded.csv", [click(session_id=" +0503 ", price="000000000000000012")]),
         *export_file("header_only.csv", []),
         *export_file("blank.csv", ["", "\r"], header=None),
         *export_file("short_header.csv", [], header="year;month"),
         *export_file("collision.csv", good, header=f"{HEADER};Click Order; PRICE ;price;;?"),
         *export_file("no_order.csv", [*good, good[0]], header=HEADER.replace("order", "rank")),
-        *export_file("mistyped.csv", [click(price="3.0"), click(price=0, colour=99), click(price=None), click(page=" ", location="٣")]),
+        *export_file(
+            "mistyped.csv",
+            [click(price="3.0"), click(price=0, colour=99), click(price=None), click(page=" ", location="٣")],
+        ),
         *export_file("mistyped_key.csv", [click(session_id="1" * 19), *at_orders(5, [2, 2]), click(day="\t1")]),
         *export_file("cut.csv", [good[0], "2008;4;1;2", ";", as_line(good[2]) + "\r\r"]),
-        *export_file("repeats.csv", [*good, as_line(good[1]) + "\r", good[1], *at_orders(6, [1, 3], **{PRODUCT: "a1 "})]),
+        *export_file(
+            "repeats.csv", [*good, as_line(good[1]) + "\r", good[1], *at_orders(6, [1, 3], **{PRODUCT: "a1 "})]
+        ),
     ]
 
 
@@ -194,10 +236,20 @@ def _awkward_resends() -> list[dict]:
     sendings = {
         1: [*session(904, [1, 2, 3, 4]), *session(900, [2, 2], month=5), *session(990, [1])],
         5: [*session(904, [4, 4]), *session(904, [4]), *session(914, [3], day=31)],
-        9: [*at_orders(904, [1, 3]), *session(905, [1, 9]), click(session_id=None), *session(991, [1]), *session(991, [2])],
+        9: [
+            *at_orders(904, [1, 3]),
+            *session(905, [1, 9]),
+            click(session_id=None),
+            *session(991, [1]),
+            *session(991, [2]),
+        ],
         -2: session(992, [2, 1]),
     }
-    return [{**row, "resend_id": number, "resent_at": START - timedelta(days=number)} for number, rows in sendings.items() for row in rows]
+    return [
+        {**row, "resend_id": number, "resent_at": START - timedelta(days=number)}
+        for number, rows in sendings.items()
+        for row in rows
+    ]
 
 
 def _awkward_requests(rng: random.Random) -> list[dict]:
@@ -209,7 +261,11 @@ def _awkward_requests(rng: random.Random) -> list[dict]:
         {"price": LARGEST, "distinct_categories_so_far": 0},
     ]
     sound = [
-        {"current_main_category": rng.randint(1, 4), "country": rng.randint(1, 47), "requested_at": START + timedelta(hours=7 * step)}
+        {
+            "current_main_category": rng.randint(1, 4),
+            "country": rng.randint(1, 47),
+            "requested_at": START + timedelta(hours=7 * step),
+        }
         for step in range(30)
     ]
     edge = {"clicks_so_far": 500, "count_current_category_so_far": 500, "price": 1000, "prev_main_category": 4}
@@ -219,10 +275,19 @@ def _awkward_requests(rng: random.Random) -> list[dict]:
 
 def _awkward_predictions(rng: random.Random) -> list[dict]:
     usual = [[0.7, 0.1, 0.1, 0.1], [0.25] * 4, [0.0, 1.0, 0.0, 0.0], [0.1, 0.3, 0.3, 0.3], [0.0] * 4]
-    unusual = [None, [], [0.5, 0.5], [0.2, None, 0.4, 0.4], [float("nan")] * 4, [1.5, -0.5, float("inf"), 0.0], [0.2] * 5]
+    unusual = [
+        None,
+        [],
+        [0.5, 0.5],
+        [0.2, None, 0.4, 0.4],
+        [float("nan")] * 4,
+        [1.5, -0.5, float("inf"), 0.0],
+        [0.2] * 5,
+    ]
     rows = []
     for example in range(60):
-        true, said, split = rng.choice([1, 1, 2, 3, 3, 9, None]), rng.choice([1, 1, 2, 2, 0]), ("validation", "test", "Test")[example % 3]
+        true, said = rng.choice([1, 1, 2, 3, 3, 9, None]), rng.choice([1, 1, 2, 2, 0])
+        split = ("validation", "test", "Test")[example % 3]
         outputs = {
             ("twin", 1): (said, usual[example % 5]),
             ("twin", 2): (said, usual[1]),
@@ -244,7 +309,12 @@ def awkward_tables() -> dict[str, list[dict]]:
     """Every table, with nulls, copies, rivals, ties, extreme values and sessions that end at a block's edge."""
     rng, digest = random.Random(7), hashlib.sha256(b"abc").hexdigest()
     contents = {"ok": b"abc", "OK": b"abc", "empty": b"", "unreadable": None, "cut é": b"ab"}
-    listed = [("ok", "r1", digest, 3)] * 2 + [("ok", "r2", digest.upper(), 3), ("ok", "r3", None, 3), ("ok", "r4", digest, 4), ("ok", "r5", digest, None)]
+    listed = [("ok", "r1", digest, 3)] * 2 + [
+        ("ok", "r2", digest.upper(), 3),
+        ("ok", "r3", None, 3),
+        ("ok", "r4", digest, 4),
+        ("ok", "r5", digest, None),
+    ]
     drafts = [
         ("v1", "month", False, [4, None, 5], 5, None, "[45]"),
         ("v1", "page", True, [], None, None, None),
@@ -269,7 +339,12 @@ def awkward_tables() -> dict[str, list[dict]]:
         (None, "1"),
     ]
     events = [
-        (rng.randint(1, 150), rng.choice([None, *(START + timedelta(hours=9 * step) for step in range(9))]), rng.choice([1, 1, 2, None]), kind)
+        (
+            rng.randint(1, 150),
+            rng.choice([None, *(START + timedelta(hours=9 * step) for step in range(9))]),
+            rng.choice([1, 1, 2, None]),
+            kind,
+        )
         for kind in rng.choices(["view", "View", "view ", "", None], k=400)
     ]
     return {
@@ -278,12 +353,19 @@ def awkward_tables() -> dict[str, list[dict]]:
         "resent_clicks": _awkward_resends(),
         "scoring_requests": _awkward_requests(rng),
         "prediction_log": _awkward_predictions(rng),
-        "artifact_files": _records("file_path modified_at content", [(path, START, content) for path, content in contents.items()]),
+        "artifact_files": _records(
+            "file_path modified_at content", [(path, START, content) for path, content in contents.items()]
+        ),
         "artifact_manifest": _records(
-            "file_path run_id sha256 size_bytes", listed + [(path, "r1", digest, 3) for path in ("empty", "unreadable", "cut é", "lost")]
+            "file_path run_id sha256 size_bytes",
+            listed + [(path, "r1", digest, 3) for path in ("empty", "unreadable", "cut é", "lost")],
         ),
         "codebook": CODEBOOK,
-        "contract_rules": _records("contract_version column_name nulls_allowed allowed_values min_value max_value match_pattern", drafts),
-        "stated_figures": _records("claim_id metric_ref stated", [(number, *claim) for number, claim in enumerate(claims)]),
+        "contract_rules": _records(
+            "contract_version column_name nulls_allowed allowed_values min_value max_value match_pattern", drafts
+        ),
+        "stated_figures": _records(
+            "claim_id metric_ref stated", [(number, *claim) for number, claim in enumerate(claims)]
+        ),
         "events": _records("event_id ts user_id event_type", [*events, *events[:50], (999, START, 3, "alone")]),
     }

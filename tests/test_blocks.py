@@ -45,7 +45,9 @@ def test_running_sums_carry_over_block_edges(blocks, visits):
 def test_a_running_maximum_lasts_through_blocks_that_add_nothing(blocks, visits):
     peaks = blocks.running_maxima({"peak": f"if({ORDER} IN (2, 1027), {ORDER}, NULL)"}).clicks()
     assert rows_of(peaks, "session_id", ORDER, "peak") == [
-        (length, order, None if order < 2 else 2 if order < 1027 else 1027) for length in visits for order in range(1, length + 1)
+        (length, order, None if order < 2 else 2 if order < 1027 else 1027)
+        for length in visits
+        for order in range(1, length + 1)
     ]
 
 

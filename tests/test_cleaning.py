@@ -16,7 +16,9 @@ def test_copies_count_once_and_an_id_on_another_day_is_another_session(spark):
 
 
 def test_a_rival_in_any_column_spoils_its_session_even_if_that_column_is_not_asked_for(spark):
-    rivals = [click(session_id=slot, **{name: "A2" if name == PRODUCT else 2}) for slot, name in enumerate(ATTRIBUTES, 2)]
+    rivals = [
+        click(session_id=slot, **{name: "A2" if name == PRODUCT else 2}) for slot, name in enumerate(ATTRIBUTES, 2)
+    ]
     log = log_table(spark, [*rivals, *(click(session_id=slot) for slot in range(1, len(ATTRIBUTES) + 2))])
     assert rows_of(clean_clicks(log, ["page"]), "session_id") == [(1,)]
 
@@ -36,7 +38,9 @@ def test_cleaning_faultless_clicks_keeps_them_all_and_cleaning_again_changes_not
 
 def test_quarantine_gives_the_first_reason_that_applies(spark):
     invalid = click(session_id=2, click_order=2, colour=None, page=9)
-    triage = quarantine(log_table(spark, [click(), click(), click(session_id=2), invalid, invalid, *at_orders(3, [2]), click(day=None)]))
+    triage = quarantine(
+        log_table(spark, [click(), click(), click(session_id=2), invalid, invalid, *at_orders(3, [2]), click(day=None)])
+    )
     assert rows_of(triage.clean, "session_key") == [("2008-04-01-s1",)]
     assert rows_of(triage.quarantined, "line_id", "session_key", "reason", "bad_columns", "page") == [
         (2, "2008-04-01-s1", "duplicate_row", "", 1),

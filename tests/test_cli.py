@@ -32,7 +32,8 @@ def test_the_exit_status_tells_passing_failing_and_missing_input_apart(tmp_path)
 def test_another_contract_can_be_given_as_json(tmp_path):
     rules = tmp_path / "contract.json"
     rules.write_text(json.dumps(SHOP_CONTRACT.with_rule(ColumnRule("year", min_value=2008)).to_dict()))
-    assert cli("validate", exports_of(tmp_path / "in", [click(year=2009)]), tmp_path / "out", "--contract", rules) == SUCCESS
+    exports = exports_of(tmp_path / "in", [click(year=2009)])
+    assert cli("validate", exports, tmp_path / "out", "--contract", rules) == SUCCESS
 
 
 def test_from_export_files_to_scored_requests_and_a_verified_run(tmp_path, awkward_tables):
@@ -40,7 +41,8 @@ def test_from_export_files_to_scored_requests_and_a_verified_run(tmp_path, awkwa
     folder = tmp_path / "runs" / "first"
     assert cli(*run) == SUCCESS
     assert cli(*run) == CHECK_FAILED
-    assert cli("score", folder / "train", table_path(awkward_tables, "scoring_requests"), tmp_path / "scored") == SUCCESS
+    requests = table_path(awkward_tables, "scoring_requests")
+    assert cli("score", folder / "train", requests, tmp_path / "scored") == SUCCESS
     assert {path.name for path in tmp_path.glob("scored/*/[a-z]*")} == {"predictions", "rejects"}
 
     assert cli("verify", folder) == SUCCESS
@@ -53,5 +55,6 @@ def test_from_a_click_log_to_corrected_exported_and_streamed_tables(tmp_path, aw
     assert cli("accept", log, tmp_path / "strict") == CHECK_FAILED
     assert cli("quarantine", log, tmp_path / "clean") == SUCCESS
     assert cli("export", tmp_path / "clean", tmp_path / "csv") == SUCCESS
-    assert cli("resend", tmp_path / "clean", table_path(awkward_tables, "resent_clicks"), tmp_path / "corrected") == SUCCESS
+    resent = table_path(awkward_tables, "resent_clicks")
+    assert cli("resend", tmp_path / "clean", resent, tmp_path / "corrected") == SUCCESS
     assert cli("stream-clicks", "quality", next(tmp_path.glob("clean/*/quarantine")), tmp_path / "quality") == SUCCESS

@@ -40,10 +40,17 @@ def test_other_classes_and_months_carry_through_to_features_and_models(spark):
     contract = replace(SHOP_CONTRACT, split_months={"train": (1,), "validation": (2,), "test": (3,)})
     contract = contract.with_rule(ColumnRule(CATEGORY, allowed_values=(30, 10)))
     contract = contract.with_rule(ColumnRule("month", min_value=1, max_value=12))
-    log = log_table(spark, [*session(1, [10, 30, 30, 10], month=1), *session(2, [1, 2], month=1), *session(3, [10, 10], month=9)])
+    log = log_table(
+        spark, [*session(1, [10, 30, 30, 10], month=1), *session(2, [1, 2], month=1), *session(3, [10, 10], month=9)]
+    )
 
     moves = category_moves(clean_blocks(log, [CATEGORY], contract), contract)
-    assert rows_of(transition_shares(moves, contract)) == [(10, 10, 1, 50.0), (10, 30, 1, 50.0), (30, 10, 1, 50.0), (30, 30, 1, 50.0)]
+    assert rows_of(transition_shares(moves, contract)) == [
+        (10, 10, 1, 50.0),
+        (10, 30, 1, 50.0),
+        (30, 10, 1, 50.0),
+        (30, 30, 1, 50.0),
+    ]
     features = features_from_log(log, contract)
     assert rows_of(features, "split", ORDER, "count_current_category_so_far") == [
         ("train", 1, 1),

@@ -27,29 +27,41 @@ def test_bucket_bounds_are_inclusive_and_empty_buckets_show(spark):
     assert [sessions for _, sessions in rows_of(buckets, "bucket_no", "sessions")] == [0, 0, 0, 0, 1, 2, 2, 1]
 
 
-@pytest.mark.parametrize(("part", "whole", "expected"), [(1, 128, 0.7812), (3, 128, 2.3438), (1, 16_000, 0.0062), (3, 16_000, 0.0188), (1, 0, 0.0)])
+@pytest.mark.parametrize(
+    ("part", "whole", "expected"),
+    [(1, 128, 0.7812), (3, 128, 2.3438), (1, 16_000, 0.0062), (3, 16_000, 0.0188), (1, 0, 0.0)],
+)
 def test_percentages_round_half_to_even(spark, part, whole, expected):
     assert spark.range(1).selectExpr(percent(str(part), str(whole))).collect()[0][0] == expected
 
 
 def test_the_strongest_switch_goes_by_percentage_and_then_by_code_whatever_the_counts(spark, codebook):
     moves = literal_rows(spark, [(1, 1, 14), (3, 4, 1), (4, 1, 5)], MOVES)
-    assert rows_of(transitions.category_stickiness(moves, codebook), "same_pct", "grade", "from_label", "to_code", "switch_moves") == [
+    stickiness = transitions.category_stickiness(moves, codebook)
+    assert rows_of(stickiness, "same_pct", "grade", "from_label", "to_code", "switch_moves") == [
         (70.0, "strongly", "3", 4, 1)
     ]
 
 
 def test_without_a_switch_the_codes_are_zero(spark, codebook):
     moves = literal_rows(spark, [(2, 2, 3)], MOVES)
-    assert rows_of(transitions.category_stickiness(moves, codebook)) == [(3, 3, 100.0, "strongly", 0, "0", 0, "0", 0, 0.0)]
+    assert rows_of(transitions.category_stickiness(moves, codebook)) == [
+        (3, 3, 100.0, "strongly", 0, "0", 0, "0", 0, 0.0)
+    ]
 
 
 @pytest.mark.parametrize(
     ("prices", "expected"),
-    [([7, 7], [(11, 2)]), ([10, 12, 13, 70], [(1, 2), (2, 1), (20, 1)]), ([1, 2**61, 2**61 + 1, 2**62 + 1], [(1, 1), (10, 1), (11, 1), (20, 1)])],
+    [
+        ([7, 7], [(11, 2)]),
+        ([10, 12, 13, 70], [(1, 2), (2, 1), (20, 1)]),
+        ([1, 2**61, 2**61 + 1, 2**62 + 1], [(1, 1), (10, 1), (11, 1), (20, 1)]),
+    ],
 )
 def test_price_bins_are_exact_at_their_edges(spark, prices, expected):
-    bins = rows_of(describe.price_histogram(log_table(spark, [click(price=price) for price in prices])), "bin_no", "click_count")
+    bins = rows_of(
+        describe.price_histogram(log_table(spark, [click(price=price) for price in prices])), "bin_no", "click_count"
+    )
     assert len(bins) == 20 and [entry for entry in bins if entry[1]] == expected
 
 

@@ -32,14 +32,29 @@ def test_one_row_without_a_probability_leaves_the_log_loss_unknown(spark):
 
 
 def test_ranking_compares_rounded_scores_and_uses_log_loss_only_between_candidates(spark):
-    trials = [("b", 2, 0.5000004, 0.1), ("b", 1, 0.5, 0.9), ("c", 1, 0.5, 0.8), ("a", 1, 0.5, None), ("B", 1, 0.5, 0.9), ("d", 1, 0.6, 5.0)]
+    trials = [
+        ("b", 2, 0.5000004, 0.1),
+        ("b", 1, 0.5, 0.9),
+        ("c", 1, 0.5, 0.8),
+        ("a", 1, 0.5, None),
+        ("B", 1, 0.5, 0.9),
+        ("d", 1, 0.6, 5.0),
+    ]
     cards = literal_rows(spark, trials, "candidate_id string, trial_no bigint, macro_f1 double, log_loss double")
     ranking = evaluation.rank_candidates(cards.selectExpr("*", "0.5D AS weighted_f1", "0.5D AS accuracy"))
-    assert rows_of(ranking, "place", "candidate_id", "trial_no") == [(1, "d", 1), (2, "c", 1), (3, "B", 1), (4, "b", 1), (5, "a", 1)]
+    assert rows_of(ranking, "place", "candidate_id", "trial_no") == [
+        (1, "d", 1),
+        (2, "c", 1),
+        (3, "B", 1),
+        (4, "b", 1),
+        (5, "a", 1),
+    ]
 
 
 def with_other_test_labels(log):
-    return log.withColumn("true_class", F.expr("if(split = 'test' AND true_class BETWEEN 1 AND 4, 5 - true_class, true_class)"))
+    return log.withColumn(
+        "true_class", F.expr("if(split = 'test' AND true_class BETWEEN 1 AND 4, 5 - true_class, true_class)")
+    )
 
 
 def test_test_rows_never_change_the_recorded_winner(spark, shop_tables, output):
@@ -60,7 +75,13 @@ def test_calibration_is_as_good_as_a_fine_search_for_the_power(spark, request, t
            QUALIFY bool_or(split = 'validation') OVER (PARTITION BY candidate_id, trial_no)""",
         data_dir,
     )
-    corrected = rows_of(calibrate(read_table(spark, data_dir, "prediction_log")), *evaluation.MODEL_SPLIT, "example_id", "true_class", *PROBABILITIES)
+    corrected = rows_of(
+        calibrate(read_table(spark, data_dir, "prediction_log")),
+        *evaluation.MODEL_SPLIT,
+        "example_id",
+        "true_class",
+        *PROBABILITIES,
+    )
     assert [row[:5] for row in corrected] == sorted(row[:5] for row in usable)
     assert all(min(row[5:]) > 0 and math.isclose(sum(row[5:]), 1) for row in corrected)
 

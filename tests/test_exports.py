@@ -15,7 +15,7 @@ from tests.samples import HEADER, RAW_HEADERS, as_line, click, export_file, seas
 def test_files_read_in_many_splits_keep_their_line_numbers_and_bytes(spark, tmp_path):
     contents = {
         "large.csv": "".join(f"{line}\n" for line in [HEADER, *map(as_line, season(60))]),
-        "marked é+1 [copy] 100%.csv": f"﻿{HEADER}\r\n\r\n{as_line(click())}\r\n",
+        "marked é+1 [copy] 100%.csv": f"\ufeff{HEADER}\r\n\r\n{as_line(click())}\r\n",
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
@@ -24,8 +24,12 @@ def test_files_read_in_many_splits_keep_their_line_numbers_and_bytes(spark, tmp_
     with using_defaults(spark, small_pieces):
         lines = read_export_files(spark, [str(tmp_path / name) for name in contents])
         inventory = rows_of(export_inventory(lines), "file_name", "size_bytes", "sha256")
-    assert rows_of(lines) == [(name, *line) for name, content in contents.items() for line in enumerate(content.split("\n")[:-1], 1)]
-    assert inventory == [(name, len(text.encode()), hashlib.sha256(text.encode()).hexdigest()) for name, text in contents.items()]
+    assert rows_of(lines) == [
+        (name, *line) for name, content in contents.items() for line in enumerate(content.split("\n")[:-1], 1)
+    ]
+    assert inventory == [
+        (name, len(text.encode()), hashlib.sha256(text.encode()).hexdigest()) for name, text in contents.items()
+    ]
 
 
 def test_an_empty_file_is_refused_and_a_missing_final_line_feed_is_no_fault(spark, tmp_path):
@@ -36,7 +40,17 @@ def test_an_empty_file_is_refused_and_a_missing_final_line_feed_is_no_fault(spar
 
 
 def test_only_plain_integers_are_integers(spark):
-    cells = {" +07 ": 7, "-3": -3, "9" * 18: 10**18 - 1, "": None, "3.0": None, "$12": None, "1" * 19: None, "\t1": None, " ": None}
+    cells = {
+        " +07 ": 7,
+        "-3": -3,
+        "9" * 18: 10**18 - 1,
+        "": None,
+        "3.0": None,
+        "$12": None,
+        "1" * 19: None,
+        "\t1": None,
+        " ": None,
+    }
     lines = table(spark, "export_lines", export_file("prices.csv", [click(price=cell) for cell in cells]))
     assert rows_of(parse_lines(lines), "line_no", "price", "bad_cells") == [
         (line_no, value, int(value is None and cell != "")) for line_no, (cell, value) in enumerate(cells.items(), 2)

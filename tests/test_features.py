@@ -44,7 +44,9 @@ def test_recent_features_forget_clicks_more_than_four_back(spark):
 
 @pytest.fixture(scope="module")
 def clicks(spark):
-    return log_table(spark, [row for month in range(4, 9) for row in session(1, [1, 2, 3, 4, 1, 2], month=month)] + session(2, [1]))
+    return log_table(
+        spark, [row for month in range(4, 9) for row in session(1, [1, 2, 3, 4, 1, 2], month=month)] + session(2, [1])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -63,17 +65,33 @@ def test_the_audit_passes_a_sound_table(clicks, features):
 @pytest.mark.parametrize(
     ("damage", "expected"),
     [
-        (lambda table: table.withColumn(LABEL, F.expr(f"if(month = 4 AND {ORDER} = 1, 3, {LABEL})")), {"target_shift_within_session": 1}),
+        (
+            lambda table: table.withColumn(LABEL, F.expr(f"if(month = 4 AND {ORDER} = 1, 3, {LABEL})")),
+            {"target_shift_within_session": 1},
+        ),
         (lambda table: table.where(f"month != 5 OR {ORDER} != 1"), {"final_clicks_removed": 1}),
         (
             lambda table: table.withColumn(ORDER, F.expr(f"if(month = 6 AND {ORDER} = 5, 6, {ORDER})")),
             {"final_clicks_removed": 1, "target_shift_within_session": 1},
         ),
         (lambda table: table.withColumn("session_length", F.lit(6)), {"no_forbidden_future_columns": 1}),
-        (lambda table: table.withColumn("split", F.expr("if(month = 6, 'test', split)")), {"month_split_boundaries_exact": 1}),
-        (lambda table: table.where(f"month != 8 OR {LABEL} != 3"), {"final_clicks_removed": 1, "splits_have_all_classes_and_rows": 1}),
+        (
+            lambda table: table.withColumn("split", F.expr("if(month = 6, 'test', split)")),
+            {"month_split_boundaries_exact": 1},
+        ),
+        (
+            lambda table: table.where(f"month != 8 OR {LABEL} != 3"),
+            {"final_clicks_removed": 1, "splits_have_all_classes_and_rows": 1},
+        ),
+    ],
+    ids=[
+        "wrong label",
+        "lost row",
+        "last click kept",
+        "undeclared column",
+        "month in the wrong split",
+        "split lacks a label",
     ],
-    ids=["wrong label", "lost row", "last click kept", "undeclared column", "month in the wrong split", "split lacks a label"],
 )
 def test_the_audit_finds_each_kind_of_damage(clicks, features, damage, expected):
     assert violations(leakage_audit(damage(features), clicks)) == expected
@@ -84,7 +102,9 @@ def test_the_audit_finds_a_predictor_that_reads_the_last_click(clicks):
         exit_category = f"max_by({CATEGORY}, {ORDER}) OVER (PARTITION BY {', '.join(SESSION)})"
         return build_features(table.withColumn("price", F.expr(f"price + {exit_category}")))
 
-    assert violations(leakage_audit(materialize(leaky_build(clicks)), clicks, build=leaky_build)) == {"past_aggregates_no_future_leak": 5}
+    assert violations(leakage_audit(materialize(leaky_build(clicks)), clicks, build=leaky_build)) == {
+        "past_aggregates_no_future_leak": 5
+    }
 
 
 def test_the_label_may_not_be_declared_a_predictor():

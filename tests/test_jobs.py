@@ -32,14 +32,18 @@ def contents(folder: Location) -> dict[Path, bytes]:
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    return table(spark, "export_lines", [*export_file("good.csv", season(15)), *export_file("bad.csv", [click(page=9)])])
+    return table(
+        spark, "export_lines", [*export_file("good.csv", season(15)), *export_file("bad.csv", [click(page=9)])]
+    )
 
 
 def test_cleaning_again_replaces_the_output_and_reports_each_refused_file(spark, lines, output):
     first, second = clean_exports(lines, output), clean_exports(lines, output)
     assert latest_output(output) == second.folder != first.folder
     assert second.pins() == first.pins() and second.read().count() == len(season(15))
-    assert rows_of(spark.read.json((second.folder / "refused_files").path), "file_name", "validation_rules") == [("bad.csv", ["allowed_values"])]
+    assert rows_of(spark.read.json((second.folder / "refused_files").path), "file_name", "validation_rules") == [
+        ("bad.csv", ["allowed_values"])
+    ]
 
 
 def test_a_refused_delivery_lists_all_issues_and_leaves_the_last_one_in_place(spark, output):
@@ -49,7 +53,10 @@ def test_a_refused_delivery_lists_all_issues_and_leaves_the_last_one_in_place(sp
         accept_delivery(log_table(spark, [click(price=0, page=None)]), output)
 
     (report,) = failure_reports(output)
-    assert (report["failed_step"], report["validation_rules"]) == ("prepare", ["month_coverage", "null_values", "range"])
+    assert (report["failed_step"], report["validation_rules"]) == (
+        "prepare",
+        ["month_coverage", "null_values", "range"],
+    )
     assert report["remedy"] and report["observed_problem"] and report["downstream_blocked"]
     assert latest_output(output) == accepted.folder and contents(accepted.folder) == before
 
@@ -63,14 +70,21 @@ def test_the_gate_names_every_check_that_a_changed_table_fails(spark, output):
 
     assert failed(stored.repartition(3)) == set()
     assert failed(stored.withColumn("price", stored.price + 1)) == {"content"}
-    assert failed(stored.where("click_order != 2 AND month != 8")) == {"contract", "month_coverage", "row_count", "content"}
+    assert failed(stored.where("click_order != 2 AND month != 8")) == {
+        "contract",
+        "month_coverage",
+        "row_count",
+        "content",
+    }
     assert failed(stored.drop("session_key")) == {"output_columns", "session_key", "column_count", "content"}
     assert failed(stored.drop("month")) == {"contract", "month_coverage", "output_columns", "column_count", "content"}
 
 
 def test_training_refuses_a_clean_table_that_gained_rows_and_does_not_repair_it(spark, output):
     clean = CleanTable.write(log_table(spark, season(5)), output / "clean")
-    as_clean_table(log_table(spark, [click(session_id=999)])).write.mode("append").parquet((clean.folder / "clean").path)
+    as_clean_table(log_table(spark, [click(session_id=999)])).write.mode("append").parquet(
+        (clean.folder / "clean").path
+    )
     before = contents(clean.folder)
     with pytest.raises(GateFailure):
         train_models(clean, output / "trained", QUICK)

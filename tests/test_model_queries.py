@@ -5,7 +5,7 @@ import pytest
 from clicktrail.operators.evaluation import scorecards
 from clicktrail.queries import exports, modelling
 from clicktrail.queries.exports_sql import CLEAN_JOB, EXPORT_FILE_INVENTORY
-from clicktrail.queries.modelling_sql import TRANSITION_MODEL_EVALUATION, TRANSITION_MODEL_PREDICT, SCORE_REQUESTS_JOB
+from clicktrail.queries.modelling_sql import SCORE_REQUESTS_JOB, TRANSITION_MODEL_EVALUATION, TRANSITION_MODEL_PREDICT
 from clicktrail.queries.predictors_sql import SPLIT_MANIFEST
 from clicktrail.sources.storage import materialize
 from tests.comparison import rows_of, run_sql
@@ -16,7 +16,9 @@ SCORES = ("macro_f1", "weighted_f1", "accuracy", "log_loss")
 
 @pytest.fixture(scope="module")
 def baseline(shop_tables):
-    return run_sql(f"SELECT {', '.join(SCORES)} FROM ({TRANSITION_MODEL_EVALUATION}) WHERE split = 'validation'", shop_tables)[1][0]
+    sql = f"SELECT {', '.join(SCORES)} FROM ({TRANSITION_MODEL_EVALUATION}) WHERE split = 'validation'"
+    _, [scores] = run_sql(sql, shop_tables)
+    return scores
 
 
 def assert_proper_probabilities(predictions):
@@ -25,15 +27,26 @@ def assert_proper_probabilities(predictions):
 
 
 @pytest.mark.parametrize(
-    "query", [modelling.logistic_regression, modelling.class_weighted_logistic, modelling.random_forest, modelling.session_sequence_model]
+    "query",
+    [
+        modelling.logistic_regression,
+        modelling.class_weighted_logistic,
+        modelling.random_forest,
+        modelling.session_sequence_model,
+    ],
 )
-def test_a_learned_model_predicts_every_validation_move_at_least_as_well_as_the_baseline(spark, shop_tables, baseline, query):
+def test_a_learned_model_predicts_every_validation_move_at_least_as_well_as_the_baseline(
+    spark, shop_tables, baseline, query
+):
     predictions = materialize(query(spark, shop_tables)).where("session_key LIKE '2008-07-%'")
-    _, moves = run_sql(f"SELECT session_key, click_order, true_class FROM ({TRANSITION_MODEL_PREDICT}) WHERE split = 'validation'", shop_tables)
+    _, moves = run_sql(
+        f"SELECT session_key, click_order, true_class FROM ({TRANSITION_MODEL_PREDICT}) WHERE split = 'validation'",
+        shop_tables,
+    )
     assert rows_of(predictions, "session_key", "click_order", "true_class") == sorted(moves)
     assert_proper_probabilities(predictions)
 
-    card = scorecards(predictions.selectExpr("*", "array(p_1, p_2, p_3, p_4)[true_class - 1] AS p_true"), []).collect()[0]
+    (card,) = scorecards(predictions.selectExpr("*", "array(p_1, p_2, p_3, p_4)[true_class - 1] p_true"), []).collect()
     assert card.macro_f1 > baseline[0] - 0.02 and card.log_loss < baseline[-1]
 
 
@@ -68,7 +81,9 @@ def test_the_full_run_accounts_for_its_rows(spark, small_shop_tables):
         small_shop_tables,
     )
     stages = rows_of(exports.full_run_job(spark, small_shop_tables))
-    assert [stage[2:4] for stage in stages] == [("passed", rows) for rows in (data_lines, clicks, clicks, moves, test_moves, None)]
+    assert [stage[2:4] for stage in stages] == [
+        ("passed", rows) for rows in (data_lines, clicks, clicks, moves, test_moves, None)
+    ]
     assert [stage[5] is None for stage in stages] == [True] * 5 + [False]
 
 
@@ -79,14 +94,16 @@ def test_the_full_run_stops_at_once_without_clicks(spark, empty_tables):
 
 def test_the_saved_logistic_model_scores_every_valid_request(spark, awkward_tables):
     scored = modelling.score_requests_logistic(spark, awkward_tables)
-    assert rows_of(scored, "request_id") == sorted(run_sql(f"SELECT DISTINCT request_id FROM ({SCORE_REQUESTS_JOB})", awkward_tables)[1])
+    assert rows_of(scored, "request_id") == sorted(
+        run_sql(f"SELECT DISTINCT request_id FROM ({SCORE_REQUESTS_JOB})", awkward_tables)[1]
+    )
     assert_proper_probabilities(scored)
 
 
 def test_whole_histories_foresee_switches_in_long_sessions_better_than_the_current_category(spark, shop_tables):
     quality = modelling.switch_prediction_quality(spark, shop_tables).where("bucket IN ('11-20', '21+')")
-    totals = quality.selectExpr("model", "switch_log_loss * moves AS loss", "target_accuracy * switches AS hits").groupBy("model").sum()
-    (_, baseline_loss, baseline_hits), (_, loss, hits) = rows_of(totals)
+    totals = quality.selectExpr("model", "switch_log_loss * moves AS loss", "target_accuracy * switches AS hits")
+    (_, baseline_loss, baseline_hits), (_, loss, hits) = rows_of(totals.groupBy("model").sum())
     assert loss < baseline_loss and hits > baseline_hits
 
 

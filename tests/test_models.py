@@ -49,11 +49,14 @@ def models(train, forest):
 
 def test_partial_sums_are_added_in_a_tree(spark):
     rows = TrainingRows.of(spark.range(1_000, numPartitions=7))
-    assert rows.add_up(lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()]), fan_in=2).tolist() == [1_000, 499_500]
+    totals = rows.add_up(lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()]), fan_in=2)
+    assert totals.tolist() == [1_000, 499_500]
 
 
 def test_the_transition_model_falls_back_on_the_marginal_and_breaks_ties_downwards(spark):
-    model = TransitionModel.fit(literal_rows(spark, [(1, 3), (1, 2), (2, 4), (2, 4)], f"{CURRENT} bigint, {LABEL} bigint"))
+    model = TransitionModel.fit(
+        literal_rows(spark, [(1, 3), (1, 2), (2, 4), (2, 4)], f"{CURRENT} bigint, {LABEL} bigint")
+    )
     assert rows_of(model.predict(literal_rows(spark, [(1,), (3,), (99,)], f"{CURRENT} bigint"))) == [
         (1, [0, 0.5, 0.5, 0], 2),
         (3, [0, 0.25, 0.25, 0.5], 4),
@@ -67,12 +70,20 @@ def test_the_logistic_model_finds_the_minimum_that_spark_ml_does(spark, train, c
     lopsided = lopsided.union(lopsided.where("price > 80"))
     predicted = rows_of(LogisticModel.fit(lopsided, c, balanced).predict(lopsided), *PREDICTORS, LABEL, "probabilities")
 
-    codes, numbers, labels = np.split(np.array([row[:-1] for row in predicted]), [len(CATEGORICAL), len(PREDICTORS)], axis=1)
-    inputs = np.hstack([*(column[:, None] == np.unique(column) for column in codes.T), (numbers - numbers.mean(0)) / numbers.std(0)])
+    codes, numbers, labels = np.split(
+        np.array([row[:-1] for row in predicted]), [len(CATEGORICAL), len(PREDICTORS)], axis=1
+    )
+    inputs = np.hstack(
+        [*(column[:, None] == np.unique(column) for column in codes.T), (numbers - numbers.mean(0)) / numbers.std(0)]
+    )
     labels = labels.ravel() - 1
     weights = len(labels) / (4 * np.bincount(labels)[labels]) if balanced else np.ones(len(labels))
-    examples = spark.createDataFrame(zip(map(Vectors.dense, inputs), labels.tolist(), weights.tolist()), ["features", "label", "weight"])
-    independent = LogisticRegression(regParam=1 / (c * len(labels)), standardization=False, weightCol="weight", maxIter=500, tol=1e-10)
+    examples = spark.createDataFrame(
+        zip(map(Vectors.dense, inputs), labels.tolist(), weights.tolist()), ["features", "label", "weight"]
+    )
+    independent = LogisticRegression(
+        regParam=1 / (c * len(labels)), standardization=False, weightCol="weight", maxIter=500, tol=1e-10
+    )
     fitted = independent.fit(examples.coalesce(1))
 
     odds = np.exp(inputs @ fitted.coefficientMatrix.toArray().T + fitted.interceptVector.toArray())
@@ -92,7 +103,9 @@ def test_forest_predictions_equal_a_walk_down_every_tree(forest, features):
         return forest.shares[node]
 
     for *values, probabilities in rows_of(forest.predict(model_input(features, "test")), *PREDICTORS, "probabilities"):
-        np.testing.assert_allclose(probabilities, np.mean([walk(values, root) for root in range(SMALL_FOREST.trees)], axis=0))
+        np.testing.assert_allclose(
+            probabilities, np.mean([walk(values, root) for root in range(SMALL_FOREST.trees)], axis=0)
+        )
 
 
 def test_every_node_holds_the_label_shares_of_its_sampled_rows(forest, train):
@@ -115,7 +128,9 @@ def test_a_shallower_forest_of_reshuffled_rows_is_the_top_of_a_deeper_one(forest
 
 
 def test_the_forest_learns_an_interaction_that_the_linear_model_cannot(features):
-    relabelled = features.withColumn(LABEL, F.expr(f"if((price_2 = 1) = (price <= 50), 1, 2) + if({CURRENT} = 1, 2, 0)"))
+    relabelled = features.withColumn(
+        LABEL, F.expr(f"if((price_2 = 1) = (price <= 50), 1, 2) + if({CURRENT} = 1, 2, 0)")
+    )
     train, held_out = model_input(relabelled, "train"), model_input(relabelled, "validation")
     assert scorecard_of(ForestModel.fit(train), held_out)["accuracy"] > 0.85
     assert scorecard_of(LogisticModel.fit(train), held_out)["accuracy"] < 0.65
@@ -129,7 +144,9 @@ def test_a_missing_label_is_an_error(train, family):
 
 @pytest.mark.parametrize("name", ["transition", "logistic", "forest"])
 def test_an_unseen_level_is_scored(spark, models, name):
-    ((probabilities,),) = rows_of(models[name].predict(table(spark, "scoring_requests", [request(1, country=999)])), "probabilities")
+    ((probabilities,),) = rows_of(
+        models[name].predict(table(spark, "scoring_requests", [request(1, country=999)])), "probabilities"
+    )
     assert len(probabilities) == 4 and sum(probabilities) == pytest.approx(1)
 
 
@@ -155,7 +172,10 @@ def test_another_model_in_the_folder_fails_the_comparison(models, train, output)
 def steps(spark):
     """Odd sessions are restless and even ones settled, which no single click gives away."""
     rng = random.Random(4)
-    visits = [wandering(rng, number, 40, stay=0.4 if number % 2 else 0.95, month=4 if number < 150 else 7) for number in range(1, 200)]
+    visits = [
+        wandering(rng, number, 40, stay=0.4 if number % 2 else 0.95, month=4 if number < 150 else 7)
+        for number in range(1, 200)
+    ]
     clicks = [row for visit in visits for row in visit] + wandering(rng, 200, 1_100, stay=0.95, month=7)
     return materialize(session_steps(clean_blocks(log_table(spark, clicks), [CATEGORY])))
 
@@ -168,7 +188,9 @@ def styles(steps):
 def test_the_sequence_model_tells_restless_sessions_from_settled_ones_as_they_go_on(steps, styles):
     predicted = predict_switches(styles, steps.where("split = 'validation'")).groupBy(F.expr("session_id % 2"))
     (_, settled_at_first, settled), (_, restless_at_first, restless) = rows_of(
-        predicted.agg(F.expr(f"avg(p_switch) FILTER (WHERE {ORDER} = 1)"), F.expr(f"avg(p_switch) FILTER (WHERE {ORDER} > 20)"))
+        predicted.agg(
+            F.expr(f"avg(p_switch) FILTER (WHERE {ORDER} = 1)"), F.expr(f"avg(p_switch) FILTER (WHERE {ORDER} > 20)")
+        )
     )
     assert settled_at_first == pytest.approx(restless_at_first, abs=0.03)
     assert (settled, restless) == pytest.approx((0.05, 0.6), abs=0.06)
@@ -177,7 +199,9 @@ def test_the_sequence_model_tells_restless_sessions_from_settled_ones_as_they_go
 def test_sequence_predictions_equal_a_filter_that_reads_each_label_only_after_predicting_it(steps, styles):
     chances = np.reshape(styles.chances, (2, 2, 5, 4, 4))
     held_out = styles.predict(steps.where("split = 'validation'"))
-    for _, order, arrived, came_from, current, label, predicted in rows_of(held_out, "session_id", ORDER, *styles.inputs, LABEL, "probabilities"):
+    for _, order, arrived, came_from, current, label, predicted in rows_of(
+        held_out, "session_id", ORDER, *styles.inputs, LABEL, "probabilities"
+    ):
         if order == 1:
             belief = np.array(styles.weights)
         np.testing.assert_allclose(predicted, belief @ chances[:, arrived, came_from, current - 1])

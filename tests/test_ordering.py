@@ -7,16 +7,25 @@ from tests.samples import log_table, session
 
 def test_canonical_order_is_numeric(spark):
     log = log_table(spark, [*session(10, [1]), *session(1, [1], day=2), *session(2, [1, 1])[::-1]])
-    assert [(row.day, row.session_id, row.click_order) for row in canonical_sort(log).collect()] == [(1, 2, 1), (1, 2, 2), (1, 10, 1), (2, 1, 1)]
+    assert [(row.day, row.session_id, row.click_order) for row in canonical_sort(log).collect()] == [
+        (1, 2, 1),
+        (1, 2, 2),
+        (1, 10, 1),
+        (2, 1, 1),
+    ]
 
 
 def test_row_numbers_run_on_across_ranges(spark, as_if_large):
     values = random.Random(1).sample(range(-(10**6), 10**6), 5_000)
-    numbered = with_row_numbers(spark.createDataFrame([(value,) for value in values], "value bigint"), ["value"], "place")
+    numbered = with_row_numbers(
+        spark.createDataFrame([(value,) for value in values], "value bigint"), ["value"], "place"
+    )
     assert rows_of(numbered) == list(enumerate(sorted(values), 1))
 
 
 def test_successors_equal_a_window_over_each_group(spark, as_if_large):
-    table = spark.range(10_000).selectExpr("CASE WHEN id % 10 < 6 THEN 0 WHEN id % 10 < 9 THEN id % 97 END AS visitor", "hash(id) AS moment", "id")
+    table = spark.range(10_000).selectExpr(
+        "CASE WHEN id % 10 < 6 THEN 0 WHEN id % 10 < 9 THEN id % 97 END AS visitor", "hash(id) AS moment", "id"
+    )
     expected = table.selectExpr("*", "lead(id) OVER (PARTITION BY visitor ORDER BY moment, id) AS next_id")
     assert rows_of(with_successor(table, ["visitor"], ["moment", "id"], "id", "next_id")) == rows_of(expected)

@@ -46,7 +46,9 @@ def test_cleaning_and_analysis_share_one_scan_and_one_shuffle_by_block(spark, sh
 
 
 def test_order_faults_read_only_the_session_columns(spark, shop_tables):
-    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(quality.session_order_faults(spark, shop_tables)))
+    (columns,) = re.findall(
+        r"FileScan parquet \[(.*?)\]", executed_plan(quality.session_order_faults(spark, shop_tables))
+    )
     assert re.sub(r"#\w+", "", columns) == "year,month,day,click_order,session_id"
 
 
@@ -58,7 +60,11 @@ def test_one_split_of_the_feature_table_is_read_alone(spark, output):
 def crawler_log(spark, order: str, price: str = "30"):
     """90,000 clicks, of which a third belong to one session and have the given order and price."""
     hot = {"session_id": "if(id % 3 = 0, 1, id + 1)", ORDER: f"if(id % 3 = 0, {order}, 1)", "price": price}
-    return materialize(spark.range(90_000).selectExpr(*(f"{hot.get(name, json.dumps(click()[name]))} AS {name}" for name in CLICK_COLUMNS)))
+    return materialize(
+        spark.range(90_000).selectExpr(
+            *(f"{hot.get(name, json.dumps(click()[name]))} AS {name}" for name in CLICK_COLUMNS)
+        )
+    )
 
 
 @pytest.mark.parametrize(

@@ -21,12 +21,16 @@ STEPS = "from_product string, to_product string, moves bigint"
 def test_co_views_over_many_tiles_equal_a_count_of_all_pairs(spark):
     rng, products = random.Random(2), [f"A{number}" for number in range(23)]
     baskets = [products, ["B1"], *(rng.choices(products, k=rng.randint(1, 9)) for _ in range(80))]
-    clicks = [click(session_id=number, **{PRODUCT: product}) for number, basket in enumerate(baskets) for product in basket]
+    clicks = [
+        click(session_id=number, **{PRODUCT: product}) for number, basket in enumerate(baskets) for product in basket
+    ]
     shared = Counter(pair for basket in baskets for pair in itertools.product(set(basket), repeat=2))
     expected = [
         (product, place, other, shared[product, other], shared[product, product])
         for product in products
-        for place, other in enumerate(sorted(set(products) - {product}, key=lambda other: (-shared[product, other], other))[:3], 1)
+        for place, other in enumerate(
+            sorted(set(products) - {product}, key=lambda other: (-shared[product, other], other))[:3], 1
+        )
     ]
     with using_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         assert_same_rows(rows_of(co_views(log_table(spark, clicks), limit=3, tile_size=5)), expected)
@@ -42,13 +46,17 @@ def by_summing_the_series(steps):
     total = power.sum(axis=1)
     while power.sum() > 1e-15:
         total, power = total + power @ total, power @ power
-    return [(product, int(row.sum()), int(row[-1]), float(value)) for product, row, value in zip(products, counts, total)]
+    return [
+        (product, int(row.sum()), int(row[-1]), float(value)) for product, row, value in zip(products, counts, total)
+    ]
 
 
 @pytest.mark.parametrize("tables", ["small_shop_tables", "awkward_tables", "empty_tables"])
 def test_remaining_clicks_equal_the_summed_series(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    _, steps = run_sql(f"WITH {PRODUCT_PATHS} SELECT first_product, second_product, count(*) FROM paths GROUP BY ALL", data_dir)
+    _, steps = run_sql(
+        f"WITH {PRODUCT_PATHS} SELECT first_product, second_product, count(*) FROM paths GROUP BY ALL", data_dir
+    )
     assert_same_rows(rows_of(product_remaining_clicks(spark, data_dir)), by_summing_the_series(steps))
 
 

@@ -13,7 +13,9 @@ def _stated_queries() -> dict:
     found = {}
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         if module.name.endswith("_sql"):
-            statements, code = importlib.import_module(module.name), importlib.import_module(module.name.removesuffix("_sql"))
+            statements, code = importlib.import_module(module.name), importlib.import_module(
+                module.name.removesuffix("_sql")
+            )
             for name, query in vars(code).items():
                 if getattr(query, "__module__", None) == code.__name__ and hasattr(statements, name.upper()):
                     found[name] = (query, getattr(statements, name.upper()))

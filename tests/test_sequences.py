@@ -1,11 +1,25 @@
 import itertools
 import random
 
-from clicktrail.operators.sequences import merge_words, order_words, sequence_summary, session_order_faults, summarize_words
+from clicktrail.operators.sequences import (
+    merge_words,
+    order_words,
+    sequence_summary,
+    session_order_faults,
+    summarize_words,
+)
 from tests.comparison import rows_of
 from tests.samples import LARGEST, at_orders, log_table
 
-COLUMNS = ("session_id", "click_count", "distinct_orders", "positive_orders", "first_order", "last_order", "verified_order")
+COLUMNS = (
+    "session_id",
+    "click_count",
+    "distinct_orders",
+    "positive_orders",
+    "first_order",
+    "last_order",
+    "verified_order",
+)
 
 
 def test_summaries_match_a_direct_count_however_the_rows_are_batched(spark):
@@ -34,5 +48,10 @@ def test_summaries_match_a_direct_count_however_the_rows_are_batched(spark):
 
 
 def test_faults_name_repeats_and_gaps(spark):
-    log = log_table(spark, [*at_orders(1, [3, 1, 3]), *at_orders(2, [2, None, 1]), *at_orders(3, [None]), *at_orders(4, [0, -1])])
-    assert rows_of(session_order_faults(log)) == [("2008-04-01-s1", 3, 1, 3, 1, 1, 2), ("2008-04-01-s4", 2, -1, 0, 0, 0, None)]
+    log = log_table(
+        spark, [*at_orders(1, [3, 1, 3]), *at_orders(2, [2, None, 1]), *at_orders(3, [None]), *at_orders(4, [0, -1])]
+    )
+    assert rows_of(session_order_faults(log)) == [
+        ("2008-04-01-s1", 3, 1, 3, 1, 1, 2),
+        ("2008-04-01-s4", 2, -1, 0, 0, 0, None),
+    ]

@@ -23,7 +23,8 @@ def test_cardinalities(spark, data_dir):
         f"""WITH scoped AS (SELECT *, {SESSION_KEY} AS visit, unnest(['all', {SPLIT}]) AS scope FROM click_log)
             SELECT scope, unnest(['sessions', 'session_orders', 'session_products', 'products']), count(*),
                    unnest([count(DISTINCT visit), count(DISTINCT visit || '/' || click_order),
-                           count(DISTINCT visit || '/' || page_2_clothing_model), count(DISTINCT page_2_clothing_model)])
+                           count(DISTINCT visit || '/' || page_2_clothing_model),
+                           count(DISTINCT page_2_clothing_model)])
             FROM scoped GROUP BY scope""",
         data_dir,
     )
@@ -31,12 +32,14 @@ def test_cardinalities(spark, data_dir):
 
 
 def test_cardinalities_of_no_rows_are_zero(spark, empty_tables):
-    assert rows_of(quality.approx_distinct_profile(spark, empty_tables), "scope", "row_count", "estimate") == [("all", 0, 0)] * 4
+    estimates = quality.approx_distinct_profile(spark, empty_tables)
+    assert rows_of(estimates, "scope", "row_count", "estimate") == [("all", 0, 0)] * 4
 
 
 def test_product_reach(spark, data_dir):
     _, exact = run_sql(
-        f"""SELECT page_2_clothing_model, count(*), count(DISTINCT date_trunc('month', received_at)), count(DISTINCT {SESSION_KEY})
+        f"""SELECT page_2_clothing_model, count(*), count(DISTINCT date_trunc('month', received_at)),
+                   count(DISTINCT {SESSION_KEY})
             FROM click_log WHERE {VALID} GROUP BY ALL""",
         data_dir,
     )
@@ -50,7 +53,9 @@ def test_quantiles(spark, data_dir):
             UNION ALL SELECT month, 'price', list(price) FROM clean GROUP BY month""",
         data_dir,
     )
-    expected = [(month, measure, point, values) for month, measure, values in sorted(measured) for point in (50, 90, 99)]
+    expected = [
+        (month, measure, point, values) for month, measure, values in sorted(measured) for point in (50, 90, 99)
+    ]
     estimated = rows_of(traffic.approx_depth_price_quantiles(spark, data_dir))
     assert [row[:4] for row in estimated] == [(*key, len(values)) for *key, values in expected]
     for (*_, estimate), (*_, point, values) in zip(estimated, expected):

@@ -62,7 +62,11 @@ def test_an_export_is_sorted_across_its_files_and_the_same_bytes_every_time(spar
     second = export_sorted_csv(clicks.repartition(7), output / "second", CANONICAL_ORDER, rows_per_file=40)
     files = [path.read_bytes() for path in sorted(Path(first["path"]).glob("part-*"))]
     assert files == [path.read_bytes() for path in sorted(Path(second["path"]).glob("part-*"))]
-    assert (first["sha256"], first["size_bytes"], first["files"]) == (second["sha256"], sum(map(len, files)), len(files))
+    assert (first["sha256"], first["size_bytes"], first["files"]) == (
+        second["sha256"],
+        sum(map(len, files)),
+        len(files),
+    )
 
     cells = [line.split(",") for content in files for line in content.decode().split("\n")[1:-1]]
     assert [int(row[0]) for row in cells] == list(range(1, first["rows"] + 1)) and len(files) > 10
@@ -71,6 +75,8 @@ def test_an_export_is_sorted_across_its_files_and_the_same_bytes_every_time(spar
 
 
 def test_any_text_survives_the_trip_through_csv(spark, output):
-    texts = literal_rows(spark, list(enumerate(["007", "", None, ' a, "b" ', "two\nlines", "back\\", "é"])), "id bigint, text string")
+    texts = literal_rows(
+        spark, list(enumerate(["007", "", None, ' a, "b" ', "two\nlines", "back\\", "é"])), "id bigint, text string"
+    )
     export_sorted_csv(texts, output, ["id"])
     assert rows_of(read_sorted_csv(output).drop("row_no")) == rows_of(texts)

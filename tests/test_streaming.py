@@ -79,7 +79,9 @@ def test_each_request_is_scored_or_rejected_once(spark, awkward_tables, output,
     job = RequestScoring(output / "job", save_transition_model(spark, awkward_tables)[1])
     catch_up_with_two_stops(job, arrivals(output, awkward_tables, "scoring_requests"), monkeypatch)
     assert_matches_sql(job.daily_counts(), streams_sql.STREAM_REQUEST_SCORING, awkward_tables)
-    outcomes = job.predictions().selectExpr("request_id", "true AS is_valid").union(job.rejects().selectExpr("request_id", "false"))
+    outcomes = job.predictions().selectExpr("request_id", "true AS is_valid").union(
+        job.rejects().selectExpr("request_id", "false")
+    )
     assert_matches_sql(outcomes, f"WITH {REQUESTS} SELECT request_id, is_valid FROM requests", awkward_tables)
 
 
@@ -90,7 +92,11 @@ def test_no_export_file_is_loaded_twice(output, monkeypatch):
         (inbox / "first" / name).write_text(f"{HEADER}\n{as_line(row)}\n")
     job, stream = ExportGate(output / "job"), arriving_paths(output / "inbox" / "*", files_per_batch=1)
     catch_up_with_two_stops(job, stream, monkeypatch)
-    assert rows_of(job.register(), "file_name", "status") == [("bad.csv", "refused"), ("good 2.csv", "loaded"), ("good [1].csv", "loaded")]
+    assert rows_of(job.register(), "file_name", "status") == [
+        ("bad.csv", "refused"),
+        ("good 2.csv", "loaded"),
+        ("good [1].csv", "loaded"),
+    ]
 
     shutil.copytree(inbox / "first", inbox / "again")
     (inbox / "again" / "bad.csv").write_text(f"{HEADER}\n{as_line(click(day=3))}\n")

@@ -11,7 +11,9 @@ from tests.samples import at_orders, log_table, session, table
 
 
 def sending(spark, resend_id, clicks):
-    return table(spark, "resent_clicks", [{**row, "resend_id": resend_id, "resent_at": datetime(2008, 9, 1)} for row in clicks])
+    return table(
+        spark, "resent_clicks", [{**row, "resend_id": resend_id, "resent_at": datetime(2008, 9, 1)} for row in clicks]
+    )
 
 
 def stop_before_publishing(monkeypatch, action):
@@ -59,4 +61,7 @@ def test_late_clicks_extend_complete_and_spoil_sessions_as_a_rebuild_would(spark
     features.apply("may", may)
     assert features.applied() == {"april": 1, "may": 2}
     assert rows_of(features.table.read()) == rows_of(features_from_log(april.union(may)))
-    assert rows_of(features.growth().where("split = 'train'")) == [("april", "train", 5, 3, 0), ("may", "train", 6, 3, 0)]
+    assert rows_of(features.growth().where("split = 'train'")) == [
+        ("april", "train", 5, 3, 0),
+        ("may", "train", 6, 3, 0),
+    ]

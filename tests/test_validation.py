@@ -43,7 +43,9 @@ def test_one_fault_at_a_time(spark, faulty, expected):
 
 def test_offenders_are_sorted_as_text_and_cut_at_eight(spark):
     faulty = [click(session_id=code, location=code) for code in range(7, 17)]
-    assert issues(log_table(spark, VALID + faulty)) == [("allowed_values", "location", 10, "{10, 11, 12, 13, 14, 15, 16, 7} (+2 more)")]
+    assert issues(log_table(spark, VALID + faulty)) == [
+        ("allowed_values", "location", 10, "{10, 11, 12, 13, 14, 15, 16, 7} (+2 more)")
+    ]
 
 
 def test_month_coverage_is_optional(spark):
@@ -65,6 +67,10 @@ def test_a_mistyped_column_keeps_its_null_check_and_stops_the_session_checks(spa
 
 @pytest.mark.parametrize("pattern", ["[A-", "a)(b", "*"])
 def test_a_malformed_draft_pattern_is_an_error_even_without_clicks(spark, pattern):
-    drafts = table(spark, "contract_rules", [{"contract_version": "x", "column_name": "page", "nulls_allowed": True, "match_pattern": pattern}])
+    drafts = table(
+        spark,
+        "contract_rules",
+        [{"contract_version": "x", "column_name": "page", "nulls_allowed": True, "match_pattern": pattern}],
+    )
     with pytest.raises(ValueError, match="malformed pattern"):
         draft_report(log_table(spark, []), drafts)
