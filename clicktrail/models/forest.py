@@ -31,6 +31,7 @@ DEPTH_CAP = 30
 _LEAF = -1
 _ROWS_PER_CHUNK = 16_384
 _NODES_PER_STEP = 32
+_STEPS_PER_CHECK = 4
 
 
 @dataclass(frozen=True)
@@ -81,21 +82,26 @@ class ForestModel(Classifier):
         return replace(self, depth=self.depth[kept], asks=asks[kept], child=self.child[kept], shares=self.shares[kept])
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        answer, asks, child, shares = _answering(self.questions), self.asks, self.child, self.shares
-        trees = int((self.depth == 0).sum())
+        answer, shares, trees = _answering(self.questions), self.shares, int((self.depth == 0).sum())
+        is_inner = self.asks != _LEAF
+        # A leaf asks one more question, always answered no, and leads to itself; so rows need no check at each step.
+        asks = np.where(is_inner, self.asks, len(self.questions)).astype(np.intp)
+        child = np.where(is_inner, self.child, np.arange(len(asks)))
 
         @F.arrow_udf("array<double>")
         def vote(*predictors: pa.Array) -> pa.Array:
-            answers = answer(predictors)
-            total = np.zeros((answers.shape[1], shares.shape[1]))
+            size = len(predictors[0])
+            answers, starts = np.pad(answer(predictors).ravel(), (0, size)), asks * size
+            total, leaves = np.zeros((size, shares.shape[1])), np.empty(size, np.intp)
             for root in range(trees):
-                node = np.full(len(total), root)
-                walking = np.flatnonzero(asks[node] != _LEAF)
+                walking, nodes = np.arange(size), np.full(size, root)
                 while len(walking):
-                    here = node[walking]
-                    node[walking] = there = child[here] + answers[asks[here], walking]
-                    walking = walking[asks[there] != _LEAF]
-                total += shares[node]
+                    for _ in range(_STEPS_PER_CHECK):
+                        nodes = child.take(nodes) + answers.take(starts.take(nodes) + walking)
+                    leaves[walking] = nodes
+                    going_on = np.flatnonzero(is_inner.take(nodes))
+                    walking, nodes = walking.take(going_on), nodes.take(going_on)
+                total += shares.take(leaves, axis=0)
             votes = pa.FixedSizeListArray.from_arrays((total / trees).ravel(), shares.shape[1])
             return votes.cast(pa.list_(pa.float64()))
 

@@ -112,11 +112,10 @@ class SessionBlocks:
         if self.reach:
             rows = rows.where(_AT_HOME)
         if self.only_unbroken:
-            kept = self._with_carried(self._unbroken_blocks())
-            # The comparison drops nothing. It keeps click_order in both branches, so that they share their shuffle.
-            rows = rows.join(kept.hint("merge"), list(BLOCK_KEY)).where(f"{ORDER} <= last_order")
-        else:
-            rows = self._with_carried(rows)
+            # Comparing click_order also keeps it in both branches of the plan, so that they share their shuffle.
+            rows = rows.join(self._unbroken_blocks().hint("merge"), list(BLOCK_KEY)).where(f"{ORDER} <= last_order")
+        elif self.running:
+            rows = rows.join(self._carried().hint("merge"), list(BLOCK_KEY), "left")
         return rows.selectExpr(*results.values())
 
     @property
@@ -125,24 +124,29 @@ class SessionBlocks:
         return f"count(nullif({_AT_HOME}, false), {', '.join(values)})"
 
     def _unbroken_blocks(self) -> DataFrame:
+        """Per block, what is carried into it and, only if its session is unbroken, that session's last_order."""
         sessions = self.rows.groupBy(*SESSION).agg(
             F.expr(f"max({ORDER}) AS last_order"),
             F.expr(f"min({ORDER}) = 1 AND {self._filled_rows} = max({ORDER}) AS unbroken"),
         )
-        blocks = f"explode(sequence(0L, {block_of('last_order')})) AS {BLOCK}"
-        return sessions.where("unbroken").selectExpr(*SESSION, "last_order", blocks)
-
-    def _with_carried(self, per_block: DataFrame) -> DataFrame:
-        """Attach the running aggregates over the session's earlier blocks."""
+        blocks = sessions.where("unbroken").selectExpr(
+            *SESSION, f"explode(sequence(0L, {block_of('last_order')})) AS {BLOCK}", "last_order"
+        )
         if not self.running:
-            return per_block
+            return blocks
+        # A union and not a join, so that a later filter on the session reaches all branches alike.
+        both = blocks.unionByName(self._carried(), allowMissingColumns=True)
+        merged = (F.expr(f"max({name}) AS {name}") for name in both.columns if name not in BLOCK_KEY)
+        return both.groupBy(*BLOCK_KEY).agg(*merged)
+
+    def _carried(self) -> DataFrame:
+        """For each block but a session's first, the running aggregates over the blocks before it."""
         totals = self.rows.groupBy(*BLOCK_KEY).agg(
             F.expr(f"{self._filled_rows} AS size"), *(F.expr(each.aggregate).alias(each.name) for each in self.running)
         )
         # Only a full block has a successor, so ordinary sessions carry nothing and drop out before the shuffle.
-        carried = totals.where(f"size > {2 * _HALF_FIRST_BLOCK}").selectExpr(
+        return totals.where(f"size > {2 * _HALF_FIRST_BLOCK}").selectExpr(
             *SESSION,
             f"{BLOCK} + 1 AS {BLOCK}",
             *(f"{function}({name}) OVER ({_ACROSS_BLOCKS}) AS carried_{name}" for name, function, *_ in self.running),
         )
-        return per_block.join(carried.hint("merge"), list(BLOCK_KEY), "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,7 @@ class Description:
     def _sessions(self) -> DataFrame:
         return self._tally("sessions").where("depth IS NOT NULL").withColumnRenamed("click_count", "sessions")
 
+    @cached_property
     def tables(self) -> dict[str, DataFrame]:
         """The descriptive tables by name. Each has a few dozen rows at most."""
         return {
@@ -84,7 +86,7 @@ class Description:
 
     def headline(self) -> DataFrame:
         """The one record of figures that reports quote. Without clicks, counts and percentages are 0, the rest null."""
-        tables = self.tables()
+        tables = self.tables
         parts = side_by_side(
             self.counts.sparkSession,
             depth=tables["session_depth"],

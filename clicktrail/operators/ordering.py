@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicktrail.contract import CANONICAL_ORDER
 from clicktrail.sources.storage import materialize
 
-_ROWS_PER_STRETCH = 4096
+_ROWS_PER_STRETCH = 1024
 
 
 def canonical_sort(clicks: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def _write_summary(tables: dict[str, DataFrame], folder: Location, name: str) ->
 
 def _write_metrics(description: Description, provenance: dict[str, str], folder: Location) -> None:
     """Compute the small descriptive tables once, and write them as `metrics.json` and as the summaries."""
-    tables = {"headline": description.headline(), **description.tables()}
+    tables = {"headline": description.headline(), **description.tables}
     results = dict(zip(tables, concurrently(folder.spark, *(table.collect for table in tables.values()))))
     metrics = {name: [row.asDict() for row in sorted(rows)] for name, rows in results.items()}
     (folder / "metrics.json").write_json({**provenance, **metrics, "headline": metrics["headline"][0]})

@@ -20,7 +20,7 @@ from clicktrail.errors import GateFailure
 from clicktrail.functions.literals import sql_list, sql_text
 from clicktrail.operators.integrity import Pins, check_against_manifest, portable_digest
 from clicktrail.sources.files import folder_inventory
-from clicktrail.sources.storage import Location, Versions
+from clicktrail.sources.storage import Location, Versions, short_lived_scratch
 
 MANIFEST = "manifest.json"
 
@@ -58,7 +58,7 @@ def reporting_failures(folder: Location, step: str) -> Iterator[None]:
 @contextmanager
 def job_output(output: Location, step: str) -> Iterator[Location]:
     """The folder for one execution of a job. It becomes the output's latest version only if the job succeeds."""
-    with reporting_failures(output, step), Versions(output).publishing() as folder:
+    with reporting_failures(output, step), short_lived_scratch(), Versions(output).publishing() as folder:
         yield folder
 
 
@@ -116,7 +116,7 @@ class Run:
 
     def _timed(self, name: str, action: Callable[[], dict[str, Any]]) -> dict[str, Any]:
         started_at, clock = _now(), time.perf_counter()
-        with reporting_failures(self.folder, name):
+        with reporting_failures(self.folder, name), short_lived_scratch():
             return {**action(), "started_at": started_at.isoformat(), "seconds": round(time.perf_counter() - clock, 3)}
 
     def finish(self, **summary: Any) -> dict[str, Any]:

@@ -1,4 +1,5 @@
 """Ready-made analyses over a folder of Parquet tables, each a function of `(spark, data_dir)`.
 
+Those that run a job leave its outputs in a new folder under `spark.checkpoint.dir`, named after the query.
 Beside each module, `<module>_sql.py` states the same results in DuckDB SQL for the tests.
 """

@@ -8,7 +8,7 @@ from clicktrail.contract import CATEGORY, PRODUCT
 from clicktrail.operators import absorption, describe, products, profiling
 from clicktrail.operators.cleaning import clean_blocks, clean_clicks
 from clicktrail.queries.inputs import click_log, codebook
-from clicktrail.sources.storage import scratch
+from clicktrail.sources.storage import shared_folder
 
 
 def _product_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +50,6 @@ def frequent_product_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated sessions that saw each product, answered from stored sketches, one per product and load."""
     summaries = profiling.reach_summaries(click_log(spark, data_dir))
-    return profiling.product_reach((scratch(spark) / "reach").write_table(summaries, partition_by=["load"]))
+    return profiling.product_reach(
+        (shared_folder(spark, "approx-product-reach") / "reach").write_table(summaries, partition_by=["load"])
+    )

@@ -17,7 +17,7 @@ from clicktrail.plans.intake import clean_exports, validate_exports
 from clicktrail.plans.runs import MANIFEST, Run, RunRefused, latest_output
 from clicktrail.queries.inputs import codebook, export_lines
 from clicktrail.sources import exports
-from clicktrail.sources.storage import Versions, scratch
+from clicktrail.sources.storage import Versions, shared_folder
 
 
 def _new_run_id() -> str:
@@ -41,7 +41,7 @@ def export_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of every contract issue of every file."""
-    return validate_exports(export_lines(spark, data_dir), scratch(spark))
+    return validate_exports(export_lines(spark, data_dir), shared_folder(spark, "validate-raw"))
 
 
 def cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,19 +51,21 @@ def cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table made from the files that pass, as stored and rechecked."""
-    return clean_exports(export_lines(spark, data_dir), scratch(spark)).read()
+    return clean_exports(export_lines(spark, data_dir), shared_folder(spark, "clean")).read()
 
 
 def describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five summaries that the descriptive stage stores, read back from their CSV files."""
     return read_summaries(
-        describe_exports(export_lines(spark, data_dir), codebook(spark, data_dir), scratch(spark), _new_run_id())
+        describe_exports(
+            export_lines(spark, data_dir), codebook(spark, data_dir), shared_folder(spark, "describe"), _new_run_id()
+        )
     )
 
 
 def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gated run from the files to a tested model: each stage's status and rows, and the manifest's outcome."""
-    run = Run(scratch(spark), _new_run_id())
+    run = Run(shared_folder(spark, "full-run"), _new_run_id())
     with suppress(GateFailure):
         run_everything(run, export_lines(spark, data_dir), codebook(spark, data_dir))
     passed = {name: (stage["row_count"], None, None) for name, stage in run.stages.items()}
@@ -81,7 +83,7 @@ def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restart_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is stored after each of three starts of one run: stopped halfway, finished, and then refused."""
-    output, run_id, rows = scratch(spark), _new_run_id(), []
+    output, run_id, rows = shared_folder(spark, "restart-run"), _new_run_id(), []
     folder = output / run_id
     for attempt in (1, 2, 3):
         try:

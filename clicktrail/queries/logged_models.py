@@ -8,7 +8,7 @@ from clicktrail.contract import VALIDATION
 from clicktrail.operators import calibration, evaluation
 from clicktrail.operators.evaluation import MODEL, MODEL_SPLIT, SCORES
 from clicktrail.plans.training import evaluate_holdout
-from clicktrail.sources.storage import scratch
+from clicktrail.sources.storage import shared_folder
 from clicktrail.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation winner's one evaluation on the test split."""
-    return evaluate_holdout(_predictions(spark, data_dir), scratch(spark))
+    return evaluate_holdout(_predictions(spark, data_dir), shared_folder(spark, "holdout-evaluation"))
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from clicktrail.plans.clean_table import CleanTable
 from clicktrail.plans.scoring import score_requests
 from clicktrail.plans.training import train_models, write_sweep
 from clicktrail.queries.inputs import clean_moves, click_log, codebook
-from clicktrail.sources.storage import Location, materialize, scratch
+from clicktrail.sources.storage import Location, materialize, shared_folder
 from clicktrail.sources.tables import read_table
 
 _PROBABILITIES = probability_columns(SHOP_CONTRACT.classes)
@@ -40,7 +40,7 @@ _RANKED_SCORES = ("macro_f1", "weighted_f1", "accuracy", "log_loss")
 def save_transition_model(spark: SparkSession, data_dir: str) -> tuple[TransitionModel, Location]:
     """Fit the transition model and save it. Its data hash is that of the move counts, which are all it sees."""
     counts = materialize(count_by(clean_moves(click_log(spark, data_dir, TRAIN)), [CURRENT, LABEL], "moves"))
-    model, folder = TransitionModel.fit(counts), scratch(spark) / "model"
+    model, folder = TransitionModel.fit(counts), shared_folder(spark, "transition-model") / "model"
     save_model(model, folder, Pins.of(counts).sha256)
     return model, folder
 
@@ -123,7 +123,9 @@ def candidate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _stored_features(spark, data_dir, TRAIN, VALIDATION)
     rows = {TRAIN: 0, VALIDATION: 0, **dict(count_by(features, ["split"], "moves").collect())}
     try:
-        trials = write_sweep(features, scratch(spark), Experiment()) if rows[VALIDATION] else []
+        trials = write_sweep(
+            features, shared_folder(spark, "candidate-sweep"), Experiment()
+        ) if rows[VALIDATION] else []
     except MissingClassError:
         trials = []
     sizes = (f"{count}L AS {split}_rows" for split, count in rows.items())
@@ -137,9 +139,10 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There are no rows if the clean clicks lack a month or a split lacks a label.
     """
-    clean = CleanTable.write(clean_clicks(click_log(spark, data_dir)), scratch(spark))
+    output = shared_folder(spark, "train")
+    clean = CleanTable.write(clean_clicks(click_log(spark, data_dir)), output / "input")
     try:
-        folder = train_models(clean, scratch(spark))
+        folder = train_models(clean, output)
     except GateFailure as failure:
         if not set(failure.rules) <= _TOO_LITTLE_DATA:
             raise
@@ -158,20 +161,24 @@ def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All categories ranked for each valid request in `scoring_requests`, by the saved transition model."""
     _, model_folder = save_transition_model(spark, data_dir)
     return score_requests(
-        model_folder, read_table(spark, data_dir, "scoring_requests"), scratch(spark), codebook(spark, data_dir)
+        model_folder,
+        read_table(spark, data_dir, "scoring_requests"),
+        shared_folder(spark, "score-requests"),
+        codebook(spark, data_dir),
     )
 
 
 def score_requests_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request scored by the logistic model, after saving it with its preprocessing and reloading it."""
-    train, model_folder = model_input(_stored_features(spark, data_dir, TRAIN), TRAIN), scratch(spark) / "model"
+    train = model_input(_stored_features(spark, data_dir, TRAIN), TRAIN)
     try:
         model = LogisticModel.fit(train)
     except MissingClassError:
         return literal_rows(spark, [], f"request_id bigint, {_PREDICTION_SCHEMA}")
-    save_model(model, model_folder, Pins.of(train).sha256)
-    require_same_predictions(model, model_folder, train)
-    scored = score_requests(model_folder, read_table(spark, data_dir, "scoring_requests"), scratch(spark))
+    output = shared_folder(spark, "score-requests-logistic")
+    save_model(model, output / "model", Pins.of(train).sha256)
+    require_same_predictions(model, output / "model", train)
+    scored = score_requests(output / "model", read_table(spark, data_dir, "scoring_requests"), output)
     return scored.selectExpr("request_id", "predicted_class", *_PROBABILITIES)
 
 

@@ -15,7 +15,7 @@ from clicktrail.plans.training import write_audit, write_features
 from clicktrail.plans.updates import RefreshedFeatures
 from clicktrail.queries.inputs import clean_moves, click_log
 from clicktrail.sources.csv_tables import export_sorted_csv, read_sorted_csv
-from clicktrail.sources.storage import materialize, scratch
+from clicktrail.sources.storage import materialize, shared_folder
 from clicktrail.sources.tables import read_table
 
 _STANDARD_SCORES = {
@@ -28,12 +28,12 @@ _STANDARD_SCORES = {
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past-only feature table with its label and split, as stored."""
-    return write_features(features.features_from_log(click_log(spark, data_dir)), scratch(spark))
+    return write_features(features.features_from_log(click_log(spark, data_dir)), shared_folder(spark, "feature-table"))
 
 
 def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, numbered in canonical order, as read back from a reproducible CSV export."""
-    folder = scratch(spark)
+    folder = shared_folder(spark, "feature-export")
     export_sorted_csv(feature_table(spark, data_dir), folder, CANONICAL_ORDER)
     return read_sorted_csv(folder)
 
@@ -55,7 +55,7 @@ def split_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six leakage checks of the stored feature table."""
-    folder = scratch(spark)
+    folder = shared_folder(spark, "leakage-audit")
     clicks = materialize(clean_clicks(click_log(spark, data_dir), features.FEATURE_INPUTS))
     audit = write_audit(write_features(features.build_features(clicks), folder), clicks, folder)
     schema = "check_name string, severity string, checked bigint, violations bigint, passed boolean"
@@ -64,7 +64,7 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored feature table holds after each month's arrivals, late clicks included, are applied to it."""
-    table = RefreshedFeatures(scratch(spark))
+    table = RefreshedFeatures(shared_folder(spark, "incremental-feature-refresh"))
     table.apply_by_month(click_log(spark, data_dir))
     return table.growth().withColumnRenamed("batch", "load_month")
 

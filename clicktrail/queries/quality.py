@@ -13,7 +13,7 @@ from clicktrail.plans.intake import accept_delivery, quarantine_log
 from clicktrail.plans.updates import CorrectedClicks
 from clicktrail.queries.inputs import click_log
 from clicktrail.sources.csv_tables import export_sorted_csv, read_sorted_csv
-from clicktrail.sources.storage import scratch
+from clicktrail.sources.storage import shared_folder
 from clicktrail.sources.tables import read_table
 
 
@@ -65,7 +65,7 @@ def clean_click_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that do not become clean clicks, each with its reason."""
-    _, quarantined = quarantine_log(click_log(spark, data_dir), scratch(spark))
+    _, quarantined = quarantine_log(click_log(spark, data_dir), shared_folder(spark, "quarantine-sessions"))
     return quarantined.selectExpr("line_id", "session_key", "reason", "bad_columns")
 
 
@@ -73,7 +73,15 @@ def strict_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of taking the log as one delivery that is refused whole on any issue."""
     log = click_log(spark, data_dir)
     try:
-        outcome = ("PASS", None, log.count(), 0, "", False, accept_delivery(log, scratch(spark)).pins().row_count)
+        outcome = (
+            "PASS",
+            None,
+            log.count(),
+            0,
+            "",
+            False,
+            accept_delivery(log, shared_folder(spark, "strict-run")).pins().row_count,
+        )
     except GateFailure as failure:
         outcome = ("FAIL", failure.step, log.count(), len(failure.issues), ",".join(failure.rules), True, 0)
     schema = (
@@ -85,14 +93,14 @@ def strict_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean clicks, numbered in canonical order, as read back from a reproducible CSV export."""
-    folder = scratch(spark)
+    folder = shared_folder(spark, "canonical-export")
     export_sorted_csv(clean_click_table(spark, data_dir), folder, CANONICAL_ORDER)
     return read_sorted_csv(folder)
 
 
 def resend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table after merging `resent_clicks`, each session's newest sound sending winning."""
-    clicks = CorrectedClicks(scratch(spark))
+    clicks = CorrectedClicks(shared_folder(spark, "resend-upsert"))
     clicks.initialize(clean_clicks(click_log(spark, data_dir)))
     clicks.apply(read_table(spark, data_dir, "resent_clicks"))
     return clicks.table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.queries.inputs import export_lines
 from clicktrail.queries.modelling import save_transition_model
-from clicktrail.sources.storage import Location, scratch
+from clicktrail.sources.storage import Location, shared_folder
 from clicktrail.sources.tables import SCHEMAS, table_path
 from clicktrail.streaming.arrivals import replay, replay_whole_files
 from clicktrail.streaming.intake import ClickIngest, ExportGate, QualityMonitor
@@ -26,42 +26,42 @@ def _read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def stream_click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct valid click, stored once."""
-    job = ClickIngest(scratch(spark))
+    job = ClickIngest(shared_folder(spark, "stream-click-ingest"))
     job.catch_up(_replayed(spark, data_dir))
     return job.clicks()
 
 
 def stream_export_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of export files loaded or refused on arrival."""
-    job = ExportGate(scratch(spark), read_lines=_read_deliveries)
+    job = ExportGate(shared_folder(spark, "stream-export-gate"), read_lines=_read_deliveries)
     job.catch_up(replay_whole_files(export_lines(spark, data_dir)))
     return job.register()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract violations per day of arrival."""
-    job = QualityMonitor(scratch(spark))
+    job = QualityMonitor(shared_folder(spark, "stream-quality-monitor"))
     job.catch_up(_replayed(spark, data_dir))
     return job.daily_counts()
 
 
 def stream_session_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's depth and the completeness of its click sequence."""
-    job = SessionProgress(scratch(spark))
+    job = SessionProgress(shared_folder(spark, "stream-session-progress"))
     job.catch_up(_replayed(spark, data_dir))
     return job.sessions()
 
 
 def stream_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category transition matrix over all valid clicks."""
-    job = TransitionCounts(scratch(spark))
+    job = TransitionCounts(shared_folder(spark, "stream-transition-counts"))
     job.catch_up(_replayed(spark, data_dir))
     return job.matrix()
 
 
 def stream_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history predictors of every click whose earlier clicks have all arrived."""
-    job = SessionFeatures(scratch(spark))
+    job = SessionFeatures(shared_folder(spark, "stream-session-features"))
     job.catch_up(_replayed(spark, data_dir))
     return job.features()
 
@@ -69,6 +69,6 @@ def stream_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per day and predicted category, 0 for the rejected, by the saved transition model."""
     _, model_folder = save_transition_model(spark, data_dir)
-    job = RequestScoring(scratch(spark), model_folder)
+    job = RequestScoring(shared_folder(spark, "stream-request-scoring"), model_folder)
     job.catch_up(_replayed(spark, data_dir, "scoring_requests"))
     return job.daily_counts()

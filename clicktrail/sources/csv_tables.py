@@ -33,7 +33,7 @@ def read_csv(folder: Location, schema: StructType) -> DataFrame:
     """Read CSV written here. A header or a cell that does not fit the schema is an error, not a null."""
     # With the default nullValue, quoted empty text would be read as null too, not only an empty cell.
     reader = folder.spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue="\0")
-    return reader.csv(folder.path, schema=schema)
+    return reader.csv(folder.pattern, schema=schema)
 
 
 def write_summary_csv(summary: DataFrame, folder: Location, order_by: Sequence[str]) -> None:

@@ -23,7 +23,7 @@ def folder_inventory(folder: Location) -> DataFrame:
     root = re.sub(_SCHEME_AND_HOST, "", folder.qualified()).rstrip("/")
     reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=True)
     encoded = f"substring(regexp_replace(_metadata.file_path, {sql_text(_SCHEME_AND_HOST)}, ''), {len(root) + 2})"
-    files = reader.load(folder.path).selectExpr(
+    files = reader.load(folder.pattern).selectExpr(
         f"{percent_decoded(encoded)} AS file_path", "modificationTime AS modified_at", "content"
     )
     return file_inventory(files)

@@ -53,6 +53,11 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers must be given it."""
+        return escape_glob(self.path)
+
     def _hadoop(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -73,7 +78,7 @@ class Location:
 
     def folders_holding(self, file_name: str) -> list[Location]:
         """The direct subfolders that hold a file of this name, in name order."""
-        fs, pattern = (Location(self.spark, escape_glob(self.path)) / "*" / file_name)._hadoop()
+        fs, pattern = (Location(self.spark, self.pattern) / "*" / file_name)._hadoop()
         names = [status.getPath().getParent().getName() for status in fs.globStatus(pattern) or ()]
         return [self / name for name in sorted(names)]
 
@@ -108,7 +113,7 @@ class Location:
         """Store a new Parquet table and return it as read back."""
         table.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(self.path, partitionBy=list(partition_by))
         if not partition_by:
-            return self.spark.read.schema(table.schema).parquet(self.path)
+            return self.spark.read.schema(table.schema).parquet(self.pattern)
         # Partition folders lose the column order, and an empty table has no file to take a schema from.
         (self / _SCHEMA_FILE).write_json(table.schema.jsonValue())
         return self._read_as(table.schema)
@@ -117,10 +122,10 @@ class Location:
         """A stored Parquet table, with the columns it was written with."""
         if (self / _SCHEMA_FILE).exists():
             return self._read_as(StructType.fromJson((self / _SCHEMA_FILE).read_json()))
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(self.pattern)
 
     def _read_as(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.pattern).selectExpr(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -163,18 +168,23 @@ class Versions:
             return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}, version bigint>>)) LIMIT 0")
         folder_name = "substring_index(_metadata.file_path, '/', -3)"
         version = f"bigint(substring(substring_index({folder_name}, '-', 1), 2)) AS version"
-        return spark.read.schema(schema).parquet(*(part.path for part in parts)).selectExpr("*", version)
+        return spark.read.schema(schema).parquet(*(part.pattern for part in parts)).selectExpr("*", version)
 
 
-def scratch(spark: SparkSession) -> Location:
-    """A new folder inside the cluster's shared checkpoint folder. It is removed when the application ends."""
+def shared_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new folder, `clicktrail-<purpose>-<token>`, inside the cluster's shared checkpoint folder."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clicktrail-"))
         shared = spark.sparkContext.getCheckpointDir()
-    folder = Location(spark, shared) / f"clicktrail-{uuid.uuid4().hex}"
+    return Location(spark, shared) / f"clicktrail-{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch(spark: SparkSession) -> Location:
+    """A new shared folder for intermediate tables. It is removed when the application ends."""
+    folder = shared_folder(spark, "scratch")
     fs, path = folder._hadoop()
     fs.mkdirs(path)
     if (made := _short_lived.get()) is None:

@@ -66,7 +66,7 @@ def assert_query_matches_sql(spark: SparkSession, query: Query, sql: str, *data_
         try:
             assert_matches_sql(query(spark, data_dir), sql, data_dir)
         except Exception as error:
-            error.add_note(f"on the tables in {data_dir}")
+            error.add_note(f"{query.__name__} on the tables in {data_dir}")
             raise
 
     concurrently(spark, *(partial(compare, data_dir) for data_dir in data_dirs))

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,9 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Xms2g -Xmn1g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "2",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -52,6 +56,22 @@ def codebook(spark):
     return samples.table(spark, "codebook", samples.CODEBOOK)
 
 
+@pytest.fixture(scope="module")
+def run_ahead(spark, request) -> Iterator[Callable[..., dict[str, Future]]]:
+    """Start `work(name)` in the background for each selected case of a test that is parametrized by `name`.
+
+    Jobs on tables this small mostly wait, so several at a time take little longer than one.
+    """
+
+    def start(test: Callable, work: Callable[[str], object]) -> dict[str, Future]:
+        names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+        return {name: pool.submit(work, name) for name in names}
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path / "job output"))

@@ -71,7 +71,7 @@ def test_headline_ties_go_to_the_lowest_code_and_the_first_letter(spark, codeboo
     headline = description.headline().collect()[0]
     assert (headline.top_category_code, headline.top_country_code, headline.busiest_month) == (2, 9, 5)
     assert (headline.months_list, headline.days_count, headline.first_letter_mismatch_count) == ("[5, 6]", 1, 2)
-    assert rows_of(description.tables()["letter_anomalies"], "modal_letter") == [("A",), ("A",)]
+    assert rows_of(description.tables["letter_anomalies"], "modal_letter") == [("A",), ("A",)]
 
 
 def test_the_forecast_follows_the_chain_into_its_end(spark):

@@ -58,7 +58,7 @@ def test_the_description_of_six_short_visits(spark, codebook):
         *session(4, [1, 3], month=7, day=4, country=5),
         *session(5, [2, 4, 1], month=8, day=5, country=34),
     ]
-    tables = Description.of(clean_blocks(log_table(spark, clicks)), codebook).tables()
+    tables = Description.of(clean_blocks(log_table(spark, clicks)), codebook).tables
     assert rows_of(tables["session_depth"]) == [(6, 2, 3, 2.5, 2.5, 0.5, 3.0, 3.0)]
     assert rows_of(tables["categories"], "code", "click_count") == [(1, 5), (2, 4), (3, 3), (4, 3)]
     assert rows_of(tables["stickiness"], "moves", "grade", "from_code", "to_code") == [(9, "weakly", 3, 4)]

@@ -2,10 +2,12 @@
 
 import importlib
 import pkgutil
+from functools import partial
 
 import pytest
 
 from clicktrail import queries
+from clicktrail.session import concurrently
 from tests.comparison import assert_query_matches_sql
 
 
@@ -39,11 +41,20 @@ SIZE_DEPENDENT = (
 )
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, run_ahead, small_shop_tables, awkward_tables, empty_tables):
+    def compare(name):
+        assert_query_matches_sql(spark, *STATED[name], small_shop_tables, awkward_tables, empty_tables)
+
+    return run_ahead(test_query_matches_sql, compare)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(spark, shop_tables, awkward_tables, empty_tables, name):
-    assert_query_matches_sql(spark, *STATED[name], shop_tables, awkward_tables, empty_tables)
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_query_matches_sql_without_broadcasts(spark, as_if_large, awkward_tables, name):
-    assert_query_matches_sql(spark, *STATED[name], awkward_tables)
+def test_queries_match_sql_without_broadcasts(spark, as_if_large, awkward_tables):
+    concurrently(
+        spark, *(partial(assert_query_matches_sql, spark, *STATED[name], awkward_tables) for name in SIZE_DEPENDENT)
+    )

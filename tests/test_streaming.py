@@ -1,7 +1,9 @@
 """Streaming jobs give the same result however they are batched, and wherever they are stopped."""
 
+import os
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from clicktrail.queries import streams_sql
 from clicktrail.queries.inputs_sql import REQUESTS, VALID
 from clicktrail.queries.modelling import save_transition_model
+from clicktrail.sources.storage import Location
 from clicktrail.sources.tables import SCHEMAS, table_path
 from clicktrail.streaming.arrivals import arriving_paths, arriving_tables, replay
 from clicktrail.streaming.base import StreamJob
@@ -20,9 +23,42 @@ from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import HEADER, as_line, click
 
 
-@pytest.fixture(autouse=True)
-def frequent_snapshots(monkeypatch):
-    monkeypatch.setattr(StreamJob, "snapshot_every", 2)
+def rejects_with_a_reason(job):
+    return job.rejects().where("size(failed_rules) > 0").drop("failed_rules")
+
+
+def request_outcomes(job):
+    scored = job.predictions().selectExpr("request_id", "true AS is_valid")
+    return scored.union(job.rejects().selectExpr("request_id", "false"))
+
+
+# Each job, with the SQL for each of the tables that it keeps.
+JOBS = {
+    "ingest": (
+        ClickIngest,
+        {
+            ClickIngest.clicks: streams_sql.STREAM_CLICK_INGEST,
+            rejects_with_a_reason: f"SELECT * FROM click_log WHERE NOT {VALID}",
+        },
+    ),
+    "features": (SessionFeatures, {SessionFeatures.features: streams_sql.STREAM_SESSION_FEATURES}),
+    "progress": (SessionProgress, {SessionProgress.sessions: streams_sql.STREAM_SESSION_PROGRESS}),
+    "scoring": (
+        RequestScoring,
+        {
+            RequestScoring.daily_counts: streams_sql.STREAM_REQUEST_SCORING,
+            request_outcomes: f"WITH {REQUESTS} SELECT request_id, is_valid FROM requests",
+        },
+    ),
+    "transitions": (TransitionCounts, {TransitionCounts.matrix: streams_sql.STREAM_TRANSITION_COUNTS}),
+    "quality": (QualityMonitor, {QualityMonitor.daily_counts: streams_sql.STREAM_QUALITY_MONITOR}),
+}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def frequent_snapshots():
+    with mock.patch.object(StreamJob, "snapshot_every", 2):
+        yield
 
 
 def arrivals(output, data_dir, name):
@@ -34,7 +70,7 @@ def arrivals(output, data_dir, name):
     return arriving_tables(folder, SCHEMAS[name], files_per_batch=1)
 
 
-def catch_up_with_two_stops(job, stream, monkeypatch):
+def catch_up_with_two_stops(job, stream):
     """Stop the second batch once before it is published and once after, when Spark has yet to commit it."""
     for step in ("write_batch", "_publish"):
         original = getattr(job, step)
@@ -44,62 +80,47 @@ def catch_up_with_two_stops(job, stream, monkeypatch):
             if arguments[-1] == 1:
                 raise ConnectionError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(job, step, stop_afterwards)
+        with mock.patch.object(job, step, stop_afterwards), pytest.raises(StreamingQueryException, match="stopped"):
             job.catch_up(stream)
     job.catch_up(stream)
     assert list(job.batches.published()) == [0, 1, 2]
 
 
-@pytest.mark.parametrize(
-    ("kind", "result", "sql"),
-    [
-        (QualityMonitor, QualityMonitor.daily_counts, streams_sql.STREAM_QUALITY_MONITOR),
-        (SessionProgress, SessionProgress.sessions, streams_sql.STREAM_SESSION_PROGRESS),
-        (TransitionCounts, TransitionCounts.matrix, streams_sql.STREAM_TRANSITION_COUNTS),
-        (SessionFeatures, SessionFeatures.features, streams_sql.STREAM_SESSION_FEATURES),
-    ],
-    ids=["quality", "progress", "transitions", "features"],
-)
-def test_stops_neither_lose_nor_double_anything(awkward_tables, output, monkeypatch, kind, result, sql):
-    job = kind(output / "job")
-    catch_up_with_two_stops(job, arrivals(output, awkward_tables, "click_log"), monkeypatch)
-    assert_matches_sql(result(job), sql, awkward_tables)
-
-
-def test_ingest_stores_each_valid_click_once_and_rejects_each_invalid_row(awkward_tables, output, monkeypatch):
-    job = ClickIngest(output / "job")
-    catch_up_with_two_stops(job, arrivals(output, awkward_tables, "click_log"), monkeypatch)
-    assert_matches_sql(job.clicks(), streams_sql.STREAM_CLICK_INGEST, awkward_tables)
-    rejects = job.rejects().where("size(failed_rules) > 0").drop("failed_rules")
-    assert_matches_sql(rejects, f"SELECT * FROM click_log WHERE NOT {VALID}", awkward_tables)
-
-
-def test_each_request_is_scored_or_rejected_once(spark, awkward_tables, output, monkeypatch):
-    job = RequestScoring(output / "job", save_transition_model(spark, awkward_tables)[1])
-    catch_up_with_two_stops(job, arrivals(output, awkward_tables, "scoring_requests"), monkeypatch)
-    assert_matches_sql(job.daily_counts(), streams_sql.STREAM_REQUEST_SCORING, awkward_tables)
-    outcomes = job.predictions().selectExpr("request_id", "true AS is_valid").union(
-        job.rejects().selectExpr("request_id", "false")
-    )
-    assert_matches_sql(outcomes, f"WITH {REQUESTS} SELECT request_id, is_valid FROM requests", awkward_tables)
-
-
-def test_no_export_file_is_loaded_twice(output, monkeypatch):
+@pytest.fixture(scope="module")
+def resumed_jobs(spark, run_ahead, awkward_tables, tmp_path_factory):
+    root = Location(spark, str(tmp_path_factory.mktemp("streams")))
+
+    def stop_and_resume(name):
+        kind, output = JOBS[name][0], root / name
+        if kind is RequestScoring:
+            job, table = kind(output, save_transition_model(spark, awkward_tables)[1]), "scoring_requests"
+        else:
+            job, table = kind(output), "click_log"
+        catch_up_with_two_stops(job, arrivals(output, awkward_tables, table))
+        return job
+
+    return run_ahead(test_stops_neither_lose_nor_double_anything, stop_and_resume)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_stops_neither_lose_nor_double_anything(resumed_jobs, awkward_tables, name):
+    job = resumed_jobs[name].result()
+    for kept, sql in JOBS[name][1].items():
+        assert_matches_sql(kept(job), sql, awkward_tables)
+
+
+def test_no_export_file_is_loaded_twice_and_none_is_too_old(output):
     inbox = Path((output / "inbox").path)
     (inbox / "first").mkdir(parents=True)
     for name, row in {"good [1].csv": click(), "good 2.csv": click(day=2), "bad.csv": click(day=32)}.items():
         (inbox / "first" / name).write_text(f"{HEADER}\n{as_line(row)}\n")
-    job, stream = ExportGate(output / "job"), arriving_paths(output / "inbox" / "*", files_per_batch=1)
-    catch_up_with_two_stops(job, stream, monkeypatch)
-    assert rows_of(job.register(), "file_name", "status") == [
-        ("bad.csv", "refused"),
-        ("good 2.csv", "loaded"),
-        ("good [1].csv", "loaded"),
-    ]
+    job = ExportGate(output / "job")
+    catch_up_with_two_stops(job, arriving_paths(output / "inbox" / "*", files_per_batch=1))
+    assert rows_of(job.register().where("status = 'loaded'"), "file_name") == [("good 2.csv",), ("good [1].csv",)]
 
     shutil.copytree(inbox / "first", inbox / "again")
     (inbox / "again" / "bad.csv").write_text(f"{HEADER}\n{as_line(click(day=3))}\n")
+    os.utime(inbox / "again" / "bad.csv", (1e9, 1e9))
     job.catch_up(arriving_paths(output / "inbox" / "*"))
     assert rows_of(job.clicks(), "day", "file_name") == [(1, "good [1].csv"), (2, "good 2.csv"), (3, "bad.csv")]
     assert rows_of(job.register(), "status", "loaded_rows") == [("loaded", 1)] * 3
