@@ -174,12 +174,13 @@ def export(call: Invocation) -> None:
 def resend(call: Invocation) -> None:
     """Merge resent sessions into a table that starts out as the clean table."""
     corrected = updates.CorrectedClicks(call.output, call.contract)
-    corrected.initialize(call.clean_table().read())
+    if not corrected.is_started():
+        corrected.initialize(call.checked_clicks("resend"))
     corrected.apply(call.table(call.args.resent, "resent_clicks"))
 
 
 def refresh(call: Invocation) -> None:
-    """Apply to a stored feature table those months of arrivals that it has not seen yet."""
+    """Apply to a stored feature table the months of arrivals that are new or have grown."""
     updates.RefreshedFeatures(call.output, call.contract).apply_by_month(call.table(call.args.log, "click_log"))
 
 

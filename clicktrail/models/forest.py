@@ -1,15 +1,9 @@
-"""A random forest grown level by level from class counts that Spark gathers over all training rows.
-
-Every possible split is a yes-or-no question: is the predictor at this level, or at most this threshold? The rows
-are stored once as one bit per question. A pass then counts a node's candidate splits with AND and a bit count,
-64 rows at a time and for all trees at once, where Spark ML's own forest walks each row down each tree.
-"""
+"""A random forest that learns from the whole training table, and whose size does not grow with it."""
 
 from __future__ import annotations
 
 import io
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
 
 import numpy as np
@@ -18,35 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.contract import SHOP_CONTRACT, Contract
-from clicktrail.functions.literals import sql_list
-from clicktrail.functions.numeric import slot_of
-from clicktrail.models.base import Classifier, require_classes
-from clicktrail.models.passes import TrainingRows
-from clicktrail.operators.counting import count_by
-from clicktrail.operators.features import CATEGORICAL, LABEL, NUMERIC, PREDICTORS
+from clicktrail.models.base import Classifier
+from clicktrail.models.tree_growth import DEPTH_CAP, LEAF, ForestSettings, answering, grow, learn_questions
+from clicktrail.operators.features import PREDICTORS
 from clicktrail.sources.storage import Location
 
-DEPTH_CAP = 30
-
-_LEAF = -1
-_ROWS_PER_CHUNK = 16_384
-_NODES_PER_STEP = 32
 _STEPS_PER_CHECK = 4
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """`max_depth` None means `DEPTH_CAP`. A leaf holds at least `min_leaf_share` of its tree's rows, so the
-    model and the counts of a pass have the same bounded size on any amount of data."""
-
-    trees: int = 200
-    max_depth: int | None = 20
-    seed: int = 42
-    min_leaf_share: float = 0.002
-    min_leaf_rows: int = 5
-    numeric_bins: int = 16
-
-
 @dataclass(frozen=True, eq=False)
 class ForestModel(Classifier):
     """Nodes are numbered level by level across all trees, roots first.
@@ -70,20 +43,25 @@ class ForestModel(Classifier):
     ) -> ForestModel:
         """One pass over the packed rows per level. The result depends on neither row order nor partitioning."""
         settings, classes = settings or ForestSettings(), list(contract.classes)
-        questions = _questions(train, settings.numeric_bins, classes)
-        rows = TrainingRows.of(_packed(train, questions, classes, settings))
-        return cls(classes, questions, *_grow(rows, len(questions), len(classes), settings))
+        questions = learn_questions(train, settings.numeric_bins, classes)
+        levels = grow(train, questions, classes, settings)
+        counts, asks = map(np.hstack, zip(*levels))
+        depth = np.repeat(np.arange(len(levels)), [len(level.asks) for level in levels])
+        child = settings.trees + 2 * (np.cumsum(asks != LEAF) - 1)
+        # Only the root of a tree whose sample is empty holds no rows; it votes for all classes alike.
+        counts = np.where(counts.any(axis=0), counts, 1)
+        return cls(classes, questions, depth, asks, child, np.ascontiguousarray((counts / counts.sum(axis=0)).T))
 
     def cut_at(self, max_depth: int | None) -> ForestModel:
         """The forest that the same fit gives with a lower depth limit."""
         max_depth = DEPTH_CAP if max_depth is None else max_depth
         kept = self.depth <= max_depth
-        asks = np.where(self.depth < max_depth, self.asks, _LEAF)
+        asks = np.where(self.depth < max_depth, self.asks, LEAF)
         return replace(self, depth=self.depth[kept], asks=asks[kept], child=self.child[kept], shares=self.shares[kept])
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        answer, shares, trees = _answering(self.questions), self.shares, int((self.depth == 0).sum())
-        is_inner = self.asks != _LEAF
+        answer, shares, trees = answering(self.questions), self.shares, int((self.depth == 0).sum())
+        is_inner = self.asks != LEAF
         # A leaf asks one more question, always answered no, and leads to itself; so rows need no check at each step.
         asks = np.where(is_inner, self.asks, len(self.questions)).astype(np.intp)
         child = np.where(is_inner, self.child, np.arange(len(asks)))
@@ -116,168 +94,3 @@ class ForestModel(Classifier):
     def load(cls, folder: Location) -> ForestModel:
         stored = dict(np.load(io.BytesIO((folder / "forest.npz").read_bytes()), allow_pickle=False))
         return cls(**{**stored, "classes": stored["classes"].tolist()})
-
-
-def _questions(train: DataFrame, bins: int, classes: Sequence[int]) -> np.ndarray:
-    """A question per one-hot level and per quantile of each numeric predictor.
-
-    Quantiles are exact over values cut to two leading digits, which takes little memory and is repeatable.
-    """
-    fractions = sql_list(step / bins for step in range(1, bins))
-
-    def quantiles(name: str) -> str:
-        unit = f"bigint(pow(10, greatest(floor(log10(greatest({name}, 1))) - 1, 0)))"
-        return f"percentile({name} - {name} % {unit}, array({fractions})) AS {name}"
-
-    levels = (f"sort_array(collect_set({name})) AS {name}" for name in (*CATEGORICAL, LABEL))
-    seen = train.selectExpr(*levels, *map(quantiles, NUMERIC)).collect()[0]
-    require_classes(seen[LABEL], classes)
-    lowest = np.iinfo(np.int64).min
-    return np.array(
-        [(PREDICTORS.index(name), level, level) for name in CATEGORICAL for level in seen[name]]
-        + [(PREDICTORS.index(name), lowest, edge) for name in NUMERIC for edge in sorted(set(map(int, seen[name])))]
-    )
-
-
-def _answering(questions: np.ndarray) -> Callable[[Sequence[pa.Array]], np.ndarray]:
-    """A function from predictor columns to a question-by-row matrix of answers.
-
-    Code that runs in tasks is built as closures, so that executors need numpy and Arrow but not this package.
-    """
-
-    def answer(predictors: Sequence[pa.Array]) -> np.ndarray:
-        values = [column.to_numpy(zero_copy_only=False) for column in predictors]
-        return np.stack(
-            [(low <= values[predictor]) & (values[predictor] <= high) for predictor, low, high in questions]
-        )
-
-    return answer
-
-
-def _packed(train: DataFrame, questions: np.ndarray, classes: Sequence[int], settings: ForestSettings) -> DataFrame:
-    """Chunks of rows with one label and weight, as bit matrices: a line per question, then one per tree's sample.
-
-    Equal rows are stored once per power of two in their number, so a pass costs little more than the distinct rows.
-    Each tree samples half of these, which varies as much as a bootstrap does (Owen and Eckles, 2012). The coin is
-    a seeded hash of the predictors, so a task that is run again draws the same sample.
-    """
-    answer, trees, inputs = _answering(questions), settings.trees, ", ".join(PREDICTORS)
-    coins = ", ".join(f"xxhash64({settings.seed}L, {word}, {inputs})" for word in range(math.ceil(trees / 64)))
-    distinct = count_by(train, [*PREDICTORS, LABEL], "copies")
-    powers = distinct.selectExpr("*", "explode(sequence(0, length(bin(copies)) - 1)) AS power")
-    weighted = powers.where("getbit(copies, power) = 1").selectExpr(
-        *PREDICTORS, f"array({coins}) AS coins", f"power * {len(classes)} + {slot_of(LABEL, classes)} AS kind"
-    )
-
-    def chunk(kind: int, parts: list[np.ndarray]) -> pa.RecordBatch:
-        power, class_no = divmod(kind, len(classes))
-        bits = np.packbits(np.hstack(parts), axis=1)
-        whole_words = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8)))
-        return pa.record_batch({"class_no": [class_no], "weight": [2**power], "bits": [whole_words.tobytes()]})
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            kinds = batch["kind"].to_numpy()
-            for kind in np.unique(kinds).tolist():
-                *predictors, flips, _ = batch.filter(kinds == kind).columns
-                sampled = np.unpackbits(flips.flatten().to_numpy().view(np.uint8).reshape(len(flips), -1), axis=1)
-                waiting.setdefault(kind, []).append(np.vstack([answer(predictors), sampled[:, :trees].T]))
-                if sum(part.shape[1] for part in waiting[kind]) >= _ROWS_PER_CHUNK:
-                    yield chunk(kind, waiting.pop(kind))
-        for kind, parts in waiting.items():
-            yield chunk(kind, parts)
-
-    return weighted.mapInArrow(pack, "class_no bigint, weight bigint, bits binary")
-
-
-def _counting(route: list[tuple[np.ndarray, np.ndarray]], candidates: np.ndarray, lines: int, class_count: int):
-    """A function that counts, per class and open node, all its rows and then those saying yes to each candidate.
-
-    `route` leads from all rows to the open nodes: each step gives every node's place in the step before and the
-    line of bits to AND with, where line `lines + i` is the negation of line `i`.
-    """
-
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros((class_count, len(candidates), 1 + candidates.shape[1]), np.int64)
-        for class_no, weight, packed in zip(batch["class_no"].to_numpy(), batch["weight"].to_numpy(), batch["bits"]):
-            bits = np.frombuffer(packed.as_buffer(), np.uint64).reshape(lines, -1)
-            bits = np.vstack([bits, ~bits])
-            members = ~np.zeros_like(bits[:1])
-            for places, conditions in route:
-                members = members[places] & bits[conditions]
-            counts[class_no, :, 0] += weight * np.bitwise_count(members).sum(axis=1, dtype=np.int32)
-            for first in range(0, len(members), _NODES_PER_STEP):
-                nodes = slice(first, first + _NODES_PER_STEP)
-                agreeing = bits[candidates[nodes]]
-                agreeing &= members[nodes, None]
-                counts[class_no, nodes, 1:] += weight * np.bitwise_count(agreeing).sum(axis=2, dtype=np.int32)
-        return counts
-
-    return count
-
-
-def _without_dead_ends(route: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Drop the nodes that lead to none of the last step's."""
-    pruned, needed = [], np.arange(len(route[-1][0]))
-    for places, conditions in reversed(route):
-        parents, renumbered = np.unique(places[needed], return_inverse=True)
-        pruned.append((renumbered.astype(np.int32), conditions[needed].astype(np.int16)))
-        needed = parents
-    return pruned[::-1]
-
-
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """Rows times one minus their Gini impurity, for counts with the class on the first axis."""
-    return (counts**2).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
-
-
-def _grow(
-    rows: TrainingRows, question_count: int, class_count: int, settings: ForestSettings
-) -> tuple[np.ndarray, ...]:
-    """Split all open nodes of a level by their best of a few random questions. Gives depth, asks, child, shares."""
-    random = np.random.default_rng(settings.seed)
-    trees, lines, draws = settings.trees, question_count + settings.trees, math.isqrt(question_count)
-    depth, asks, child = np.zeros(trees, np.int8), np.full(trees, _LEAF, np.int16), np.zeros(trees, np.int32)
-    held = np.zeros((class_count, trees))
-    open_nodes = np.arange(trees)
-    # A question that leaves too few rows on one side does so in every descendant, and is not drawn there again.
-    usable = np.ones((trees, question_count), bool)
-    route = [(np.zeros(trees, np.int32), question_count + open_nodes)]
-
-    for level in range(DEPTH_CAP if settings.max_depth is None else settings.max_depth):
-        lots = random.random(usable.shape, np.float32) + ~usable
-        candidates = np.sort(np.argpartition(lots, draws - 1, axis=1)[:, :draws], axis=1).astype(np.int16)
-        counts = rows.add_up(_counting(route, candidates, lines, class_count)).reshape(class_count, len(open_nodes), -1)
-        whole, yes = counts[:, :, :1], counts[:, :, 1:]
-        no = whole - yes
-        if level == 0:
-            held = whole[:, :, 0]
-            min_leaf = max(settings.min_leaf_rows, settings.min_leaf_share * held.sum() / trees)
-
-        allowed = np.minimum(yes.sum(axis=0), no.sum(axis=0)) >= min_leaf
-        np.put_along_axis(usable, candidates, allowed, axis=1)
-        best = np.where(allowed, _purity(yes) + _purity(no), -1).argmax(axis=1)
-        split = np.flatnonzero(allowed.any(axis=1))
-        chosen = candidates[split, best[split]]
-        born = np.stack([no[:, split, best[split]], yes[:, split, best[split]]], axis=2).reshape(class_count, -1)
-
-        first_born = len(asks)
-        asks[open_nodes[split]] = chosen
-        child[open_nodes[split]] = first_born + 2 * np.arange(len(split))
-        depth, asks, child = (
-            np.pad(old, (0, born.shape[1]), constant_values=new)
-            for old, new in ((depth, level + 1), (asks, _LEAF), (child, 0))
-        )
-        held = np.hstack([held, born])
-
-        going_on = np.flatnonzero((born.sum(axis=0) >= 2 * min_leaf) & (born.max(axis=0) < born.sum(axis=0)))
-        if not len(going_on):
-            break
-        parents, said_yes = np.divmod(going_on, 2)
-        open_nodes, usable = first_born + going_on, usable[split[parents]]
-        route = _without_dead_ends([*route, (split[parents], chosen[parents] + lines * (1 - said_yes))])
-
-    # Only the root of a tree whose sample is empty holds no rows; it votes for all classes alike.
-    held = np.where(held.any(axis=0), held, 1)
-    return depth, asks, child, np.ascontiguousarray((held / held.sum(axis=0)).T)

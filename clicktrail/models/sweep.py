@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktrail.contract import SHOP_CONTRACT, Contract
 from clicktrail.errors import GateFailure
 from clicktrail.models.base import Classifier
-from clicktrail.models.forest import ForestModel, ForestSettings
+from clicktrail.models.forest import ForestModel
 from clicktrail.models.logistic import LogisticModel
 from clicktrail.models.transition import TransitionModel
+from clicktrail.models.tree_growth import ForestSettings
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.evaluation import SCORES, scorecards
 from clicktrail.session import concurrently

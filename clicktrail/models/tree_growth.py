@@ -1,0 +1,214 @@
+"""Growing decision trees level by level from class counts that Spark gathers over all training rows.
+
+Every possible split is a yes-or-no question: is the predictor at this level, or at most this threshold? The rows
+are stored once as one bit per question. A pass then counts a node's candidate splits with AND and a bit count,
+64 rows at a time, where Spark ML's own forest walks each row down each tree and takes many times as long.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from clicktrail.functions.literals import sql_list
+from clicktrail.functions.numeric import slot_of
+from clicktrail.models.base import require_classes
+from clicktrail.models.passes import TrainingRows
+from clicktrail.operators.counting import count_by
+from clicktrail.operators.features import CATEGORICAL, LABEL, NUMERIC, PREDICTORS
+
+DEPTH_CAP = 30
+LEAF = -1
+
+_ROWS_PER_CHUNK = 16_384
+_NODES_PER_STEP = 32
+
+# The way from all rows to those of some nodes. Each step gives every node's parent, as a place in the step before,
+# and the line of bits to AND with. The lines are followed by their negations.
+Route = list[tuple[np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """How to grow a forest. `max_depth` None means `DEPTH_CAP`.
+
+    A leaf holds at least `min_leaf_share` of its tree's rows, so the model and the counts of a pass have the same
+    bounded size on any amount of data.
+    """
+
+    trees: int = 200
+    max_depth: int | None = 20
+    seed: int = 42
+    min_leaf_share: float = 0.002
+    min_leaf_rows: int = 5
+    numeric_bins: int = 16
+
+
+class Level(NamedTuple):
+    """The nodes at one depth of all trees. Those that split have two children each in the next level: no, then yes."""
+
+    counts: np.ndarray  # training rows by class and node
+    asks: np.ndarray  # each node's question, or LEAF
+
+
+def learn_questions(train: DataFrame, bins: int, classes: Sequence[int]) -> np.ndarray:
+    """A question per one-hot level and per quantile of each numeric predictor.
+
+    Quantiles are exact over values cut to two leading digits, which takes little memory and is repeatable.
+    """
+    fractions = sql_list(step / bins for step in range(1, bins))
+
+    def quantiles(name: str) -> str:
+        unit = f"bigint(pow(10, greatest(floor(log10(greatest({name}, 1))) - 1, 0)))"
+        return f"percentile({name} - {name} % {unit}, array({fractions})) AS {name}"
+
+    levels = (f"sort_array(collect_set({name})) AS {name}" for name in (*CATEGORICAL, LABEL))
+    seen = train.selectExpr(*levels, *map(quantiles, NUMERIC)).collect()[0]
+    require_classes(seen[LABEL], classes)
+    lowest = np.iinfo(np.int64).min
+    return np.array(
+        [(PREDICTORS.index(name), level, level) for name in CATEGORICAL for level in seen[name]]
+        + [(PREDICTORS.index(name), lowest, edge) for name in NUMERIC for edge in sorted(set(map(int, seen[name])))]
+    )
+
+
+def answering(questions: np.ndarray) -> Callable[[Sequence[pa.Array]], np.ndarray]:
+    """A function from predictor columns to a question-by-row matrix of answers.
+
+    Code that runs in tasks is built as closures, so that executors need numpy and Arrow but not this package.
+    """
+
+    def answer(predictors: Sequence[pa.Array]) -> np.ndarray:
+        values = [column.to_numpy(zero_copy_only=False) for column in predictors]
+        return np.stack(
+            [(low <= values[predictor]) & (values[predictor] <= high) for predictor, low, high in questions]
+        )
+
+    return answer
+
+
+def _packed(train: DataFrame, questions: np.ndarray, classes: Sequence[int], settings: ForestSettings) -> DataFrame:
+    """Chunks of rows with one label and weight, as bit matrices: a line per question, then one per tree's sample.
+
+    Equal rows are stored once per power of two in their number, so a pass costs little more than the distinct rows.
+    Each tree samples half of these, which varies as much as a bootstrap does (Owen and Eckles, 2012). The coin is
+    a seeded hash of the predictors, so a task that is run again draws the same sample.
+    """
+    answer, trees, inputs = answering(questions), settings.trees, ", ".join(PREDICTORS)
+    coins = ", ".join(f"xxhash64({settings.seed}L, {word}, {inputs})" for word in range(math.ceil(trees / 64)))
+    distinct = count_by(train, [*PREDICTORS, LABEL], "copies")
+    powers = distinct.selectExpr("*", "explode(sequence(0, length(bin(copies)) - 1)) AS power")
+    weighted = powers.where("getbit(copies, power) = 1").selectExpr(
+        *PREDICTORS, f"array({coins}) AS coins", f"power * {len(classes)} + {slot_of(LABEL, classes)} AS kind"
+    )
+
+    def chunk(kind: int, parts: list[np.ndarray]) -> pa.RecordBatch:
+        power, class_no = divmod(kind, len(classes))
+        bits = np.packbits(np.hstack(parts), axis=1)
+        whole_words = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8)))
+        return pa.record_batch({"class_no": [class_no], "weight": [2**power], "bits": [whole_words.tobytes()]})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            kinds = batch["kind"].to_numpy()
+            for kind in np.unique(kinds).tolist():
+                *predictors, flips, _ = batch.filter(kinds == kind).columns
+                sampled = np.unpackbits(flips.flatten().to_numpy().view(np.uint8).reshape(len(flips), -1), axis=1)
+                waiting.setdefault(kind, []).append(np.vstack([answer(predictors), sampled[:, :trees].T]))
+                if sum(part.shape[1] for part in waiting[kind]) >= _ROWS_PER_CHUNK:
+                    yield chunk(kind, waiting.pop(kind))
+        for kind, parts in waiting.items():
+            yield chunk(kind, parts)
+
+    return weighted.mapInArrow(pack, "class_no bigint, weight bigint, bits binary")
+
+
+def _counting(
+    route: Route, candidates: np.ndarray, lines: int, class_count: int
+) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function that counts, per class and open node, all its rows and then those saying yes to each candidate."""
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        counts = np.zeros((class_count, len(candidates), 1 + candidates.shape[1]), np.int64)
+        for class_no, weight, packed in zip(batch["class_no"].to_numpy(), batch["weight"].to_numpy(), batch["bits"]):
+            bits = np.frombuffer(packed.as_buffer(), np.uint64).reshape(lines, -1)
+            bits = np.vstack([bits, ~bits])
+            members = ~np.zeros_like(bits[:1])
+            for places, conditions in route:
+                members = members[places] & bits[conditions]
+            counts[class_no, :, 0] += weight * np.bitwise_count(members).sum(axis=1, dtype=np.int32)
+            for first in range(0, len(members), _NODES_PER_STEP):
+                nodes = slice(first, first + _NODES_PER_STEP)
+                agreeing = bits[candidates[nodes]]
+                agreeing &= members[nodes, None]
+                counts[class_no, nodes, 1:] += weight * np.bitwise_count(agreeing).sum(axis=2, dtype=np.int32)
+        return counts
+
+    return count
+
+
+def _without_dead_ends(route: Route) -> Route:
+    """Drop the nodes that lead to none of the last step's."""
+    pruned, needed = [], np.arange(len(route[-1][0]))
+    for places, conditions in reversed(route):
+        parents, renumbered = np.unique(places[needed], return_inverse=True)
+        pruned.append((renumbered.astype(np.int32), conditions[needed].astype(np.int16)))
+        needed = parents
+    return pruned[::-1]
+
+
+def _purity(counts: np.ndarray) -> np.ndarray:
+    """Rows times one minus their Gini impurity, for counts with the class on the first axis."""
+    return (counts**2).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+
+
+def _draw_candidates(usable: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each node, as many random questions as the square root of their number; usable ones come first."""
+    draws = math.isqrt(usable.shape[1])
+    lots = random.random(usable.shape, np.float32) + ~usable
+    return np.sort(np.argpartition(lots, draws - 1, axis=1)[:, :draws], axis=1).astype(np.int16)
+
+
+def grow(train: DataFrame, questions: np.ndarray, classes: Sequence[int], settings: ForestSettings) -> list[Level]:
+    """One pass per level, which splits each open node by the best of a few random questions."""
+    rows = TrainingRows.of(_packed(train, questions, classes, settings))
+    random, trees, lines = np.random.default_rng(settings.seed), settings.trees, len(questions) + settings.trees
+    open_nodes = np.arange(trees)
+    route = [(np.zeros(trees, np.int32), len(questions) + open_nodes)]
+    # A question that leaves too few rows on one side does so in every descendant, and is not drawn there again.
+    usable = np.ones((trees, len(questions)), bool)
+
+    levels: list[Level] = []
+    for _ in range(DEPTH_CAP if settings.max_depth is None else settings.max_depth):
+        candidates = _draw_candidates(usable, random)
+        counts = rows.add_up(_counting(route, candidates, lines, len(classes)))
+        whole, yes = np.split(counts.reshape(len(classes), len(open_nodes), -1), [1], axis=2)
+        if not levels:
+            levels.append(Level(whole[:, :, 0], np.full(trees, LEAF)))
+        min_leaf = max(settings.min_leaf_rows, settings.min_leaf_share * levels[0].counts.sum() / trees)
+
+        sides = np.stack([whole - yes, yes], axis=3)
+        allowed = sides.sum(axis=0).min(axis=2) >= min_leaf
+        np.put_along_axis(usable, candidates, allowed, axis=1)
+        splitting = np.flatnonzero(allowed.any(axis=1))
+        best = np.where(allowed, _purity(sides).sum(axis=2), -1).argmax(axis=1)[splitting]
+        chosen, children = candidates[splitting, best], sides[:, splitting, best].reshape(len(classes), -1)
+        levels[-1].asks[open_nodes[splitting]] = chosen
+        levels.append(Level(children, np.full(2 * len(splitting), LEAF)))
+
+        sizes = children.sum(axis=0)
+        open_nodes = np.flatnonzero((sizes >= 2 * min_leaf) & (children.max(axis=0) < sizes))
+        if not len(open_nodes):
+            break
+        split_no, said_yes = np.divmod(open_nodes, 2)
+        parents = splitting[split_no]
+        usable = usable[parents]
+        route = _without_dead_ends([*route, (parents, chosen[split_no] + lines * (1 - said_yes))])
+    return levels

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +33,12 @@ class CorrectedClicks:
     def table(self) -> SessionTable:
         return SessionTable(Versions(self.folder), f"{self.contract.schema}, session_key string, resend_id bigint")
 
+    def is_started(self) -> bool:
+        return bool(self.table.versions.published())
+
     def initialize(self, clicks: DataFrame) -> None:
         """Store the clean clicks to start from, unless the table has been started."""
-        if not self.table.versions.published():
+        if not self.is_started():
             with job_output(self.folder, "initialize") as version:
                 self.table.write(version, as_clean_table(clicks, "bigint(NULL) AS resend_id"))
 
@@ -48,28 +52,30 @@ class CorrectedClicks:
             sendings = materialize(resent.selectExpr("resend_id", *CLICK_COLUMNS).distinct())
             verdicts = materialize(judge_sessions(sendings.where(IN_SESSION), _SENDING, self.contract))
 
-            def upsert() -> None:
-                stored = self.table.read().where(f"{ORDER} = 1 AND resend_id IS NOT NULL").selectExpr(
-                    *SESSION, "resend_id AS stored_id"
-                )
-                newest = verdicts.where("session_fault IS NULL").groupBy(*SESSION).agg(
-                    F.expr("max(resend_id) AS resend_id")
-                )
-                newer = newest.join(stored, list(SESSION), "left").where("stored_id IS NULL OR resend_id > stored_id")
-                winners = materialize(newer.drop("stored_id"))
-                rows = join_lookup(sendings, winners, _SENDING, "left_semi", spread_by=CLICK_COLUMNS)
-                self.table.write(version, as_clean_table(rows, "resend_id"), SessionSet.of(winners))
-
-            def set_aside() -> None:
-                faults = verdicts.where("session_fault IS NOT NULL")
-                judged = join_lookup(sendings, faults, _SENDING, "left", spread_by=CLICK_COLUMNS).selectExpr(
-                    *sendings.columns, f"if({IN_SESSION}, session_fault, 'invalid_row') AS reason"
-                )
-                (version / "unusable").write_table(judged.where("reason IS NOT NULL"))
-
-            concurrently(self.folder.spark, upsert, set_aside)
+            concurrently(
+                self.folder.spark,
+                lambda: self._upsert(sendings, verdicts, version),
+                lambda: (version / "unusable").write_table(_unusable(sendings, verdicts)),
+            )
             return version
 
+    def _upsert(self, sendings: DataFrame, verdicts: DataFrame, version: Location) -> None:
+        first_clicks = self.table.read().where(f"{ORDER} = 1 AND resend_id IS NOT NULL")
+        stored = first_clicks.selectExpr(*SESSION, "resend_id AS stored_id")
+        newest = verdicts.where("session_fault IS NULL").groupBy(*SESSION).agg(F.expr("max(resend_id) AS resend_id"))
+        newer = newest.join(stored, list(SESSION), "left").where("stored_id IS NULL OR resend_id > stored_id")
+        winners = materialize(newer.drop("stored_id"))
+        rows = join_lookup(sendings, winners, _SENDING, "left_semi", spread_by=CLICK_COLUMNS)
+        self.table.write(version, as_clean_table(rows, "resend_id"), SessionSet.of(winners))
+
+
+def _unusable(sendings: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of unsound sendings, and those that belong to no session, each with its `reason`."""
+    faults = verdicts.where("session_fault IS NOT NULL")
+    judged = join_lookup(sendings, faults, _SENDING, "left", spread_by=CLICK_COLUMNS)
+    reason = f"if({IN_SESSION}, session_fault, 'invalid_row') AS reason"
+    return judged.selectExpr(*sendings.columns, reason).where("reason IS NOT NULL")
+
 
 @dataclass(frozen=True)
 class RefreshedFeatures:
@@ -86,16 +92,23 @@ class RefreshedFeatures:
     def table(self) -> SessionTable:
         return SessionTable(Versions(self.folder), FEATURE_SCHEMA)
 
-    def applied(self) -> dict[str, int]:
-        """The names of the applied batches, each with the version that it made."""
+    def _records(self) -> dict[int, dict[str, Any]]:
         return {
-            (version / "batch.json").read_json()["name"]: number
-            for number, version in self.table.versions.published().items()
+            number: (folder / "batch.json").read_json() for number, folder in self.table.versions.published().items()
         }
 
-    def apply(self, name: str, batch: DataFrame) -> None:
-        """Apply a batch of click log rows, unless one of this name has been. It takes effect whole or not at all."""
-        if name in self.applied():
+    def applied(self) -> dict[str, int]:
+        """The names of the applied batches, each with the version that it last made."""
+        return {record["name"]: number for number, record in self._records().items()}
+
+    def apply(self, name: str, batch: DataFrame, row_count: int | None = None) -> None:
+        """Apply a batch of click log rows, whole or not at all.
+
+        A batch is skipped if one of this name and size has been applied. If it has grown since, it is applied
+        again, which is safe because copies of a click count once.
+        """
+        record = {"name": name, "row_count": batch.count() if row_count is None else row_count}
+        if record in self._records().values():
             return
         with job_output(self.folder, "refresh") as version:
             earlier = self.table.versions.read_all("clicks", f"line_id bigint, {self.contract.schema}").drop("version")
@@ -106,16 +119,15 @@ class RefreshedFeatures:
             )
             rebuilt = features_from_log(clicks.union(touched.rows_in(earlier, ["line_id"])), self.contract)
             self.table.write(version, rebuilt, touched)
-            (version / "batch.json").write_json({"name": name})
+            (version / "batch.json").write_json(record)
 
     def apply_by_month(self, log: DataFrame) -> None:
-        """Apply one batch per calendar month of `received_at`, oldest first. Each month must be over."""
-        for (first_day,) in sorted(log.selectExpr("trunc(received_at, 'month')").distinct().collect()):
-            start = f"TIMESTAMP_NTZ '{first_day.isoformat()}'"
-            self.apply(
-                first_day.isoformat()[:7],
-                log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"),
-            )
+        """Apply one batch per calendar month of `received_at`, oldest first."""
+        months = log.groupBy(F.expr("trunc(received_at, 'month')")).count()
+        for first_day, row_count in sorted(months.collect()):
+            start = f"TIMESTAMP_NTZ '{first_day}'"
+            arrivals = log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
+            self.apply(first_day.isoformat().removesuffix("-01"), arrivals, row_count)
 
     def growth(self) -> DataFrame:
         """Per applied batch and split, what the stored table held after it: rows, sessions and rows that stay."""

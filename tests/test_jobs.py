@@ -6,8 +6,8 @@ import pytest
 
 from clicktrail.contract import CATEGORY
 from clicktrail.errors import GateFailure
-from clicktrail.models.forest import ForestSettings
 from clicktrail.models.sweep import Experiment
+from clicktrail.models.tree_growth import ForestSettings
 from clicktrail.operators.cleaning import as_clean_table
 from clicktrail.operators.features import build_features
 from clicktrail.plans import full_run

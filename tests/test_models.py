@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from clicktrail.contract import CATEGORY, ORDER
 from clicktrail.errors import GateFailure
 from clicktrail.models.base import MissingClassError
-from clicktrail.models.forest import ForestModel, ForestSettings
+from clicktrail.models.forest import ForestModel
 from clicktrail.models.logistic import LogisticModel
 from clicktrail.models.passes import TrainingRows
 from clicktrail.models.sequence import BrowsingStyles, predict_switches, session_steps
 from clicktrail.models.store import load_verified, require_same_predictions, save_model
 from clicktrail.models.sweep import scorecard_of
 from clicktrail.models.transition import TransitionModel
+from clicktrail.models.tree_growth import ForestSettings
 from clicktrail.operators.cleaning import clean_blocks
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.features import CATEGORICAL, CURRENT, LABEL, PREDICTORS, build_features, model_input

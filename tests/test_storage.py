@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -40,6 +41,14 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder != scratch(spark)
 
 
+def test_a_cluster_without_a_shared_folder_is_an_error_and_not_given_a_local_one():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch(cluster)
+
+
 def test_only_scratch_folders_made_within_a_block_are_removed_at_its_end(spark):
     earlier = scratch(spark)
     with short_lived_scratch():

@@ -65,3 +65,11 @@ def test_late_clicks_extend_complete_and_spoil_sessions_as_a_rebuild_would(spark
         ("april", "train", 5, 3, 0),
         ("may", "train", 6, 3, 0),
     ]
+
+
+def test_a_month_that_was_applied_before_it_was_over_is_applied_again(spark, output):
+    clicks, features = session(1, [1, 2, 3]), RefreshedFeatures(output)
+    for arrived in (clicks[:2], clicks, clicks):
+        features.apply_by_month(log_table(spark, arrived))
+    assert features.applied() == {"2008-04": 2}
+    assert rows_of(features.table.read()) == rows_of(features_from_log(log_table(spark, clicks)))
