@@ -1,7 +1,7 @@
 """Descriptive statistics of clean clicks and their sessions.
 
-Each function first reduces its input to counts, and only those few rows meet in one task. It therefore also
-accepts rows that are already counted, in `click_count` for clicks or `sessions` for sessions.
+Each function first reduces its input to counts, so it also accepts rows that are already counted, in `click_count`
+for clicks or `sessions` for sessions. A window without partitions only ever sees a row per code, month or letter.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from clicktrail.functions.sessions import DEPTH_BUCKETS, SESSION_KEY, depth_buck
 from clicktrail.operators.blocks import SessionBlocks
 from clicktrail.operators.counting import count_by, zero_filled
 from clicktrail.operators.labels import with_label, with_row_labels
+from clicktrail.operators.ordering import with_running_total
+from clicktrail.sources.storage import materialize
 
 CODED_COLUMNS = ("colour", "location", "model_photography", "price_2", "page")
 ABOVE_CATEGORY_AVERAGE = "price_2 = 1"
@@ -41,24 +43,36 @@ def session_summary(blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT) -
     return sessions.selectExpr(f"{SESSION_KEY} AS session_key", f"{split_of(contract=contract)} AS split", *measures)
 
 
+def _quantile(value: str, fraction: float) -> str:
+    """SQL, within `_statistics`, for the exact quantile, interpolated between the two values nearest to it."""
+    position = f"({fraction} * (overall.size - 1))"
+    low, high = (f"min({value}) FILTER (WHERE reached > {side}({position}))" for side in ("floor", "ceil"))
+    return rounded(f"{low} + ({high} - {low}) * double(max({position} % 1))")
+
+
 def _statistics(histogram: DataFrame, value: str, weight: str, extra: Mapping[str, str]) -> DataFrame:
-    """Count, extremes, mean, exact median and population deviation of whole numbers given with their frequencies."""
-    centred = histogram.selectExpr("*", f"sum(double({value}) * {weight}) OVER () / sum({weight}) OVER () AS mean")
+    """Count, extremes, mean, exact median and population deviation of values given with their frequencies.
+
+    However many distinct values there are, they are ranked in parallel and never gathered in one task.
+    """
+    ranked = with_running_total(histogram, [name for name in histogram.columns if name != weight], weight, "reached")
+    mean = f"sum(double({value}) * {weight}) / sum({weight})"
+    overall = ranked.selectExpr(f"struct(sum({weight}) AS size, {mean} AS mean)").scalar()
     measures = {
         weight: f"coalesce(sum({weight}), 0)",
         f"{value}_min": f"min({value})",
         f"{value}_max": f"max({value})",
-        f"{value}_mean": rounded("max(mean)"),
-        f"{value}_median": rounded(f"percentile({value}, 0.5D, {weight})"),
-        f"{value}_std": rounded(f"sqrt(sum(pow({value} - mean, 2) * {weight}) / sum({weight}))"),
+        f"{value}_mean": rounded(mean),
+        f"{value}_median": _quantile(value, 0.5),
+        f"{value}_std": rounded(f"sqrt(sum(pow({value} - overall.mean, 2) * {weight}) / sum({weight}))"),
         **extra,
     }
-    return centred.selectExpr(*(f"{measure} AS {name}" for name, measure in measures.items()))
+    return ranked.withColumn("overall", overall).selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items()))
 
 
 def depth_statistics(sessions: DataFrame) -> DataFrame:
-    """One row on the sessions' `depth`. Percentiles are exact and interpolated; n clicks have under sqrt(2n) depths."""
-    tail = {f"depth_p{point}": rounded(f"percentile(depth, 0.{point}D, sessions)") for point in (90, 99)}
+    """One row on the sessions' `depth`. Percentiles are exact and interpolated."""
+    tail = {f"depth_p{point}": _quantile("depth", point / 100) for point in (90, 99)}
     return _statistics(count_by(sessions, ["depth"], "sessions"), "depth", "sessions", tail)
 
 
@@ -121,9 +135,9 @@ def price_histogram(clicks: DataFrame, bins: int = 20) -> DataFrame:
 
     A bin holds its lower edge, and the last also its upper. Prices are binned in integer arithmetic.
     """
-    prices = count_by(clicks, ["price"], "click_count").selectExpr(
-        "*", "min(price) OVER () AS lo", "max(price) OVER () AS hi"
-    )
+    counted = materialize(count_by(clicks, ["price"], "click_count"))
+    extremes = counted.selectExpr("struct(min(price) AS lo, max(price) AS hi)").scalar()
+    prices = counted.withColumn("extremes", extremes).selectExpr("price", "click_count", "extremes.*")
     slot = f"if(lo = hi, {bins // 2}, least((CAST(price - lo AS DECIMAL(20)) * {bins}) DIV (hi - lo), {bins - 1}))"
     binned = prices.selectExpr(
         "if(lo = hi, lo - 0.5D, lo) AS low", "if(lo = hi, hi + 0.5D, hi) AS high", f"{slot} AS slot", "click_count"

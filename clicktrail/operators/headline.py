@@ -15,6 +15,7 @@ from clicktrail.operators import describe, transitions
 from clicktrail.operators.blocks import SessionBlocks
 from clicktrail.operators.counting import side_by_side
 from clicktrail.operators.features import CURRENT, LABEL
+from clicktrail.session import concurrently
 from clicktrail.sources.storage import materialize
 
 SALE_CATEGORY = 4
@@ -69,20 +70,22 @@ class Description:
     @cached_property
     def tables(self) -> dict[str, DataFrame]:
         """The descriptive tables by name. Each has a few dozen rows at most."""
-        return {
-            "session_depth": describe.depth_statistics(self._sessions()),
-            "depth_buckets": describe.depth_buckets(self._sessions()),
-            "months": describe.month_coverage(self._sessions()),
-            "categories": describe.category_frequency(self._tally("moves"), self.codebook, self.contract),
-            "transitions": transitions.transition_shares(self._moves(), self.contract),
-            "stickiness": transitions.category_stickiness(self._moves(), self.codebook, self.contract),
-            "countries": describe.top_countries(self._tally("countries"), self.codebook),
-            "codes": describe.coded_frequency(self._tally("codes"), self.codebook),
-            "price": describe.price_summary(self._tally("prices")),
-            "price_histogram": describe.price_histogram(self._tally("prices")),
-            "product_letters": describe.product_prefix_counts(self._tally("products")),
-            "letter_anomalies": describe.prefix_anomalies(self._tally("products"), self.codebook),
+        sessions, moves, codebook, contract = self._sessions(), self._moves(), self.codebook, self.contract
+        makers = {
+            "session_depth": lambda: describe.depth_statistics(sessions),
+            "depth_buckets": lambda: describe.depth_buckets(sessions),
+            "months": lambda: describe.month_coverage(sessions),
+            "categories": lambda: describe.category_frequency(self._tally("moves"), codebook, contract),
+            "transitions": lambda: transitions.transition_shares(moves, contract),
+            "stickiness": lambda: transitions.category_stickiness(moves, codebook, contract),
+            "countries": lambda: describe.top_countries(self._tally("countries"), codebook),
+            "codes": lambda: describe.coded_frequency(self._tally("codes"), codebook),
+            "price": lambda: describe.price_summary(self._tally("prices")),
+            "price_histogram": lambda: describe.price_histogram(self._tally("prices")),
+            "product_letters": lambda: describe.product_prefix_counts(self._tally("products")),
+            "letter_anomalies": lambda: describe.prefix_anomalies(self._tally("products"), codebook),
         }
+        return dict(zip(makers, concurrently(self.counts.sparkSession, *makers.values())))
 
     def headline(self) -> DataFrame:
         """The one record of figures that reports quote. Without clicks, counts and percentages are 0, the rest null."""

@@ -1,4 +1,4 @@
-"""Positions and successors under any sort order, without sending a table or a group to one task."""
+"""Positions, running totals and successors under any sort order, without sending a table or a group to one task."""
 
 from __future__ import annotations
 
@@ -18,22 +18,34 @@ def canonical_sort(clicks: DataFrame) -> DataFrame:
     return clicks.orderBy(*CANONICAL_ORDER)
 
 
-def with_row_numbers(table: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Add the position from 1 under `order_by`, which must tell all rows apart.
+def _sorted_ranges(table: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The table sorted in parallel ranges, with `range_no` and a `serial` that counts on within each.
 
-    Ranges of the order are sorted in parallel and stored, so that counting them and numbering their rows see
-    the same ranges. Only one row per range is brought together.
+    It is stored, so that measuring the ranges and numbering their rows see the same ranges.
     """
-    ranged = materialize(
-        table.orderBy(*order_by).selectExpr(
-            "*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS serial"
-        )
+    ordered = table.orderBy(*order_by)
+    return materialize(
+        ordered.selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS serial")
     )
+
+
+def with_row_numbers(table: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Add the position from 1 under `order_by`, which must tell all rows apart. Only a row per range is gathered."""
+    ranged = _sorted_ranges(table, order_by)
     ranges = ranged.groupBy("range_no").agg(F.expr("count(*) AS size"), F.expr("max(serial) AS last_serial"))
     shifts = ranges.selectExpr("range_no", "sum(size) OVER (ORDER BY range_no) - last_serial AS shift")
     return ranged.join(F.broadcast(shifts), "range_no").selectExpr(f"serial + shift AS {name}", *table.columns)
 
 
+def with_running_total(table: DataFrame, order_by: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the sum of `column` up to and including each row under `order_by`, which must tell all rows apart."""
+    ranged = _sorted_ranges(table, order_by)
+    ranges = ranged.groupBy("range_no").agg(F.expr(f"sum({column}) AS size"))
+    shifts = ranges.selectExpr("range_no", "sum(size) OVER (ORDER BY range_no) - size AS shift")
+    total = f"shift + sum({column}) OVER (PARTITION BY range_no ORDER BY serial) AS {name}"
+    return ranged.join(F.broadcast(shifts), "range_no").selectExpr(*table.columns, total)
+
+
 def with_successor(
     table: DataFrame, group_by: Sequence[str], order_by: Sequence[str], column: str, name: str
 ) -> DataFrame:

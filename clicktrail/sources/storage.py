@@ -19,6 +19,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clicktrail.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Keeps every part file far below the 2 GB that one task can read whole to hash it.
@@ -175,7 +177,7 @@ def shared_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder, `clicktrail-<purpose>-<token>`, inside the cluster's shared checkpoint folder."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clicktrail-"))
         shared = spark.sparkContext.getCheckpointDir()

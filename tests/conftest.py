@@ -57,19 +57,22 @@ def codebook(spark):
 
 
 @pytest.fixture(scope="module")
-def run_ahead(spark, request) -> Iterator[Callable[..., dict[str, Future]]]:
-    """Start `work(name)` in the background for each selected case of a test that is parametrized by `name`.
+def background(spark) -> Iterator[ThreadPoolExecutor]:
+    """Threads for a module's jobs. On tables this small they mostly wait, so four take little longer than one."""
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
 
-    Jobs on tables this small mostly wait, so several at a time take little longer than one.
-    """
+@pytest.fixture(scope="module")
+def run_ahead(background, request) -> Callable[..., dict[str, Future]]:
+    """Start `work(name)` in the background for each selected case of a test that is parametrized by `name`."""
 
     def start(test: Callable, work: Callable[[str], object]) -> dict[str, Future]:
         names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
-        return {name: pool.submit(work, name) for name in names}
+        return {name: background.submit(work, name) for name in names}
 
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield start
-    pool.shutdown(cancel_futures=True)
+    return start
 
 
 @pytest.fixture

@@ -12,6 +12,12 @@ from tests.comparison import rows_of, run_sql
 
 PROBABILITIES = ("p_1", "p_2", "p_3", "p_4")
 SCORES = ("macro_f1", "weighted_f1", "accuracy", "log_loss")
+LEARNED_MODELS = (
+    modelling.logistic_regression,
+    modelling.class_weighted_logistic,
+    modelling.random_forest,
+    modelling.session_sequence_model,
+)
 
 
 @pytest.fixture(scope="module")
@@ -21,24 +27,30 @@ def baseline(shop_tables):
     return scores
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, background, shop_tables, small_shop_tables):
+    """The stored result of a query on the shop's tables. All are started at once, for each mostly waits."""
+    data_dirs = {exports.full_run_job: small_shop_tables}
+    data_dirs |= dict.fromkeys([modelling.train_job, modelling.candidate_sweep, *LEARNED_MODELS], shop_tables)
+    data_dirs[modelling.switch_prediction_quality] = shop_tables
+
+    def run(query):
+        return materialize(query(spark, data_dirs[query]))
+
+    started = {query: background.submit(run, query) for query in data_dirs}
+    return lambda query: started[query].result()
+
+
 def assert_proper_probabilities(predictions):
     for predicted, *chances in rows_of(predictions, "predicted_class", *PROBABILITIES):
         assert min(chances) >= 0 and abs(sum(chances) - 1) < 1e-9 and predicted == chances.index(max(chances)) + 1
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        modelling.logistic_regression,
-        modelling.class_weighted_logistic,
-        modelling.random_forest,
-        modelling.session_sequence_model,
-    ],
-)
-def test_a_learned_model_predicts_every_validation_move_at_least_as_well_as_the_baseline(
-    spark, shop_tables, baseline, query
+@pytest.mark.parametrize("query", LEARNED_MODELS)
+def test_a_learned_model_predicts_every_validation_move_as_well_as_the_baseline(
+    result_of, shop_tables, baseline, query
 ):
-    predictions = materialize(query(spark, shop_tables)).where("session_key LIKE '2008-07-%'")
+    predictions = result_of(query).where("session_key LIKE '2008-07-%'")
     _, moves = run_sql(
         f"SELECT session_key, click_order, true_class FROM ({TRANSITION_MODEL_PREDICT}) WHERE split = 'validation'",
         shop_tables,
@@ -50,8 +62,8 @@ def test_a_learned_model_predicts_every_validation_move_at_least_as_well_as_the_
     assert card.macro_f1 > baseline[0] - 0.02 and card.log_loss < baseline[-1]
 
 
-def test_the_sweep_marks_each_familys_best_trial(spark, shop_tables, baseline):
-    trials = rows_of(modelling.candidate_sweep(spark, shop_tables), "candidate_id", "trial_no", *SCORES, "is_best")
+def test_the_sweep_marks_each_familys_best_trial(result_of, baseline):
+    trials = rows_of(result_of(modelling.candidate_sweep), "candidate_id", "trial_no", *SCORES, "is_best")
     assert [trial[:2] for trial in trials] == [
         ("baseline_transition", 1),
         ("logistic_regression", 1),
@@ -64,8 +76,8 @@ def test_the_sweep_marks_each_familys_best_trial(spark, shop_tables, baseline):
         assert (first[-1], second[-1]) == ((True, False) if first[2:5] >= second[2:5] else (False, True))
 
 
-def test_training_ranks_three_families_and_tests_only_the_winner(spark, shop_tables, baseline):
-    ranking = sorted(modelling.train_job(spark, shop_tables).collect(), key=lambda row: row.place)
+def test_training_ranks_three_families_and_tests_only_the_winner(result_of, shop_tables, baseline):
+    ranking = sorted(result_of(modelling.train_job).collect(), key=lambda row: row.place)
     assert ranking == sorted(ranking, key=lambda row: (-row.macro_f1, -row.weighted_f1, -row.accuracy, row.log_loss))
     assert [row.test_macro_f1 is None for row in ranking] == [False, True, True]
     assert [row[3:7] for row in ranking if row.candidate_id == "baseline_transition"] == [baseline]
@@ -73,14 +85,14 @@ def test_training_ranks_three_families_and_tests_only_the_winner(spark, shop_tab
         assert ranking[0][f"{split}_rows"] == rows
 
 
-def test_the_full_run_accounts_for_its_rows(spark, small_shop_tables):
+def test_the_full_run_accounts_for_its_rows(result_of, small_shop_tables):
     _, [(data_lines, clicks, moves, test_moves)] = run_sql(
         f"""SELECT (SELECT sum(data_lines) FROM ({EXPORT_FILE_INVENTORY})), count(*), count(*) FILTER (click_order > 1),
                    count(*) FILTER (click_order > 1 AND month = 8)
             FROM ({CLEAN_JOB})""",
         small_shop_tables,
     )
-    stages = rows_of(exports.full_run_job(spark, small_shop_tables))
+    stages = rows_of(result_of(exports.full_run_job))
     assert [stage[2:4] for stage in stages] == [
         ("passed", rows) for rows in (data_lines, clicks, clicks, moves, test_moves, None)
     ]
@@ -100,8 +112,8 @@ def test_the_saved_logistic_model_scores_every_valid_request(spark, awkward_tabl
     assert_proper_probabilities(scored)
 
 
-def test_whole_histories_foresee_switches_in_long_sessions_better_than_the_current_category(spark, shop_tables):
-    quality = modelling.switch_prediction_quality(spark, shop_tables).where("bucket IN ('11-20', '21+')")
+def test_whole_histories_foresee_switches_in_long_sessions_better_than_the_current_category(result_of):
+    quality = result_of(modelling.switch_prediction_quality).where("bucket IN ('11-20', '21+')")
     totals = quality.selectExpr("model", "switch_log_loss * moves AS loss", "target_accuracy * switches AS hits")
     (_, baseline_loss, baseline_hits), (_, loss, hits) = rows_of(totals.groupBy("model").sum())
     assert loss < baseline_loss and hits > baseline_hits

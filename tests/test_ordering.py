@@ -1,6 +1,6 @@
 import random
 
-from clicktrail.operators.ordering import canonical_sort, with_row_numbers, with_successor
+from clicktrail.operators.ordering import canonical_sort, with_row_numbers, with_running_total, with_successor
 from tests.comparison import rows_of
 from tests.samples import log_table, session
 
@@ -23,6 +23,12 @@ def test_row_numbers_run_on_across_ranges(spark, as_if_large):
     assert rows_of(numbered) == list(enumerate(sorted(values), 1))
 
 
+def test_running_totals_run_on_across_ranges(spark, as_if_large):
+    table = spark.range(3_000).selectExpr("id * 7 % 3001 AS place", "id % 5 AS weight")
+    expected = table.selectExpr("*", "sum(weight) OVER (ORDER BY place)")
+    assert rows_of(with_running_total(table, ["place"], "weight", "total")) == rows_of(expected)
+
+
 def test_successors_equal_a_window_over_each_group(spark, as_if_large):
     table = spark.range(10_000).selectExpr(
         "CASE WHEN id % 10 < 6 THEN 0 WHEN id % 10 < 9 THEN id % 97 END AS visitor", "hash(id) AS moment", "id"

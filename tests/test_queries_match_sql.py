@@ -35,6 +35,8 @@ SIZE_DEPENDENT = (
     "quarantine_sessions",
     "resend_upsert",
     "decode_labels",
+    "artifact_integrity_check",
+    "price_summary",
     "event_transition_matrix",
     "product_co_views",
     "stream_session_features",
