@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +50,9 @@ def co_views(clicks: DataFrame, limit: int = 10, tile_size: int = TILE_SIZE) ->
     """For each product, the others that share most sessions with it; ties go to the first in text order.
 
     Shared sessions are the entries of A'A, where A marks which session saw which product. Products are numbered
-    and cut into tiles, and each task multiplies out one tile by another at a time for all its sessions. No
-    session is expanded into pairs of products, and a task's memory is fixed by the tile size.
+    and cut into tiles, and each task multiplies out one tile by another at a time for all its sessions. The lines
+    of these blocks are added up as vectors and reduced to their best entries, so pairs of products never become
+    rows, and a task's memory is fixed by the tile size.
     """
     views = materialize(clicks.selectExpr(*SESSION, f"{PRODUCT} AS product").distinct())
     catalogue = materialize(
@@ -63,11 +64,13 @@ def co_views(clicks: DataFrame, limit: int = 10, tile_size: int = TILE_SIZE) ->
     )
     others = baskets.selectExpr(*SESSION, "tile AS other_tile", "slots AS other_slots")
     tiles = baskets.join(others.hint("merge"), list(SESSION)).drop(*SESSION).sortWithinPartitions("tile", "other_tile")
-    partial = tiles.mapInArrow(
-        _tile_multiplier(tile_size), "product_no bigint, other_no bigint, shared_sessions bigint"
+    lines = tiles.mapInArrow(
+        _tile_multiplier(tile_size), "product_no bigint, other_tile bigint, slots array<int>, sessions array<bigint>"
+    )
+    shared = lines.groupBy("product_no", "other_tile").applyInArrow(
+        _best_of_line(tile_size, limit), "product_no bigint, other_no bigint, shared_sessions bigint"
     )
 
-    shared = count_by(partial.where("product_no != other_no"), ["product_no", "other_no"], "shared_sessions")
     ranked = top_per_group(shared, ["product_no"], "shared_sessions DESC, other_no", limit)
     names = catalogue.selectExpr("product_no AS other_no", "product AS other_product")
     return ranked.join(catalogue, "product_no").join(names, "other_no").select(
@@ -75,7 +78,7 @@ def co_views(clicks: DataFrame, limit: int = 10, tile_size: int = TILE_SIZE) ->
     )
 
 
-def _tile_multiplier(size: int):
+def _tile_multiplier(size: int) -> Callable:
     """A task's share of A'A. It is a closure, so that executors need numpy and Arrow but not this package."""
 
     def entries(baskets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,10 +93,18 @@ def _tile_multiplier(size: int):
         for slot, viewers in zip(present, np.split(sessions[by_slot], starts[1:])):
             total[slot] += seen[viewers].sum(axis=0, dtype=np.int32)
 
-    def as_rows(tiles: tuple[int, int], total: np.ndarray) -> pa.RecordBatch:
+    def as_lines(tiles: tuple[int, int], total: np.ndarray) -> pa.RecordBatch:
         slots, other_slots = np.nonzero(total)
-        columns = [tiles[0] * size + slots, tiles[1] * size + other_slots, total[slots, other_slots]]
-        return pa.record_batch(columns, ["product_no", "other_no", "shared_sessions"])
+        present, starts = np.unique(slots, return_index=True)
+        offsets = np.append(starts, len(slots)).astype(np.int32)
+        return pa.record_batch(
+            {
+                "product_no": tiles[0] * size + present,
+                "other_tile": np.full(len(present), tiles[1]),
+                "slots": pa.ListArray.from_arrays(offsets, other_slots.astype(np.int32)),
+                "sessions": pa.ListArray.from_arrays(offsets, total[slots, other_slots]),
+            }
+        )
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, total = None, None
@@ -102,10 +113,27 @@ def _tile_multiplier(size: int):
             for tiles, start, length in zip(*np.unique(keys, axis=0, return_index=True, return_counts=True)):
                 if tuple(tiles) != current:
                     if current:
-                        yield as_rows(current, total)
+                        yield as_lines(current, total)
                     current, total = tuple(tiles), np.zeros((size, size), np.int64)
                 add_product(total, batch["slots"].slice(start, length), batch["other_slots"].slice(start, length))
         if current:
-            yield as_rows(current, total)
+            yield as_lines(current, total)
 
     return multiply
+
+
+def _best_of_line(size: int, limit: int) -> Callable:
+    """A function that adds up the tasks' shares of one line of a block and keeps its largest entries for others."""
+
+    def best(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product_no, other_tile = (part.as_py() for part in key)
+        others, total = other_tile * size + np.arange(size), np.zeros(size, np.int64)
+        for batch in batches:
+            np.add.at(total, batch["slots"].flatten().to_numpy(), batch["sessions"].flatten().to_numpy())
+        total[others == product_no] = 0
+        top = np.argsort(-total, kind="stable")[: min(limit, np.count_nonzero(total))]
+        yield pa.record_batch(
+            {"product_no": np.full(len(top), product_no), "other_no": others[top], "shared_sessions": total[top]}
+        )
+
+    return best

@@ -27,12 +27,12 @@ _DISTINCT_MEASURES = {
 }
 
 
-def _as_measures(record: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
+def _as_measures(table: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Aggregate a table into one row per `(measure, item, SQL aggregate)`."""
     entries = ", ".join(
         f"struct('{name}' AS measure, '{item}' AS item, bigint({amount}) AS amount)" for name, item, amount in measures
     )
-    return record.selectExpr(f"array({entries}) AS measures").selectExpr("inline(measures)")
+    return table.selectExpr(f"array({entries}) AS measures").selectExpr("inline(measures)")
 
 
 def profile(clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,12 +123,10 @@ def candidate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five declared trials' validation scores, marking each family's best; none if they cannot be had."""
     features = _stored_features(spark, data_dir, TRAIN, VALIDATION)
     rows = {TRAIN: 0, VALIDATION: 0, **dict(count_by(features, ["split"], "moves").collect())}
-    try:
-        trials = write_sweep(
-            features, shared_folder(spark, "candidate-sweep"), Experiment()
-        ) if rows[VALIDATION] else []
-    except MissingClassError:
-        trials = []
+    trials = []
+    if rows[VALIDATION]:
+        with suppress(MissingClassError):
+            trials = write_sweep(features, shared_folder(spark, "candidate-sweep"), Experiment())
     sizes = (f"{count}L AS {split}_rows" for split, count in rows.items())
     return evaluation.mark_best_trials(trial_table(spark, trials)).selectExpr(
         *evaluation.MODEL, *sizes, *_RANKED_SCORES, "is_best"
@@ -207,10 +206,9 @@ def session_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def switch_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the sequence model and the transition model foresee switches, from early to deep clicks."""
     train, held_out = _session_steps(spark, data_dir)
-    with_history, baseline = (
-        sequence.switch_quality(sequence.predict_switches(model, held_out)).selectExpr(
-            f"'{model.family}' AS model", "*"
-        )
-        for model in (sequence.BrowsingStyles.fit(train), TransitionModel.fit(train))
-    )
-    return with_history.union(baseline)
+
+    def quality_of(model: Classifier) -> DataFrame:
+        quality = sequence.switch_quality(sequence.predict_switches(model, held_out))
+        return quality.selectExpr(f"'{model.family}' AS model", "*")
+
+    return quality_of(sequence.BrowsingStyles.fit(train)).union(quality_of(TransitionModel.fit(train)))
