@@ -13,13 +13,15 @@ from clicktrail.session import build_session, using_defaults
 from clicktrail.sources.storage import Location
 from tests import samples
 
+JVM_OPTIONS = "-Xms2g -Xmn512m -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xms2g -Xmn1g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.default.parallelism": "2",
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
