@@ -2,6 +2,7 @@
 
 import json
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ def executed_plan(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def stored_by_price_summary(spark, data_dir):
+    """The ranked price counts, which is the part of that query that reads the log."""
+    with mock.patch("clicktrail.operators.ordering.materialize", wraps=materialize) as store:
+        traffic.price_summary(spark, data_dir)
+    return store.call_args.args[0]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -28,7 +36,7 @@ def executed_plan(table) -> str:
         journeys.category_runs,
         traffic.category_frequency,
         traffic.top_countries,
-        traffic.price_summary,
+        stored_by_price_summary,
         traffic.session_summary,
         catalogue.product_next_views,
         quality.clean_click_table,
