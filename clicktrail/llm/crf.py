@@ -50,9 +50,9 @@ class ChainField:
         offsets: np.ndarray,
         labels: np.ndarray,
         templates: tuple[tuple[int, int], ...],
-        penalty: float = 0.05,
-        steps: int = 60,
-        rate: float = 0.2,
+        penalty: float = 0.1,
+        steps: int = 100,
+        rate: float = 0.3,
     ) -> ChainField:
         """Maximise the penalised conditional likelihood by `steps` Adam steps, each over all sequences."""
         n_values, n_labels = attributes.max(initial=OUTSIDE_SEQUENCE) + 1, labels.max(initial=0) + 1
@@ -75,10 +75,14 @@ class ChainField:
                 part -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1.0)
         return cls(templates, field.weights.astype(np.float32), field.transitions.astype(np.float32))
 
-    def decode(self, attributes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The label of every token on its sequence's best path, by Viterbi. A tie goes to the lower label."""
+    def decode(self, attributes: np.ndarray, offsets: np.ndarray, caution: float = 0.0) -> np.ndarray:
+        """The label of every token on its sequence's best path, by Viterbi. A tie goes to the lower label.
+
+        `caution` is added to the score of label 0 at every token.
+        """
         order = _Steps(offsets)
         best = np.ascontiguousarray(self._scores(self._features(attributes, offsets, order.tokens)).T)
+        best[0] += caution
         for step, (before, here) in enumerate(order.moves):
             if step % 64 == 63:
                 # Only differences matter, and they would drown in the sums of a very long sequence.

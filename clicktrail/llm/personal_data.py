@@ -96,11 +96,15 @@ def _redacted(text: str, spans: Sequence[Span]) -> str:
 
 @dataclass(frozen=True)
 class PersonalDataTagger:
-    """A conditional random field over the words of each line. Label 0 is prose, and label n is `kinds[n - 1]`."""
+    """A conditional random field over the words of each line. Label 0 is prose, and label n is `kinds[n - 1]`.
+
+    Personal data is far rarer in a corpus than among examples, so every word leans to prose by `caution`.
+    """
 
     kinds: tuple[str, ...]
     values: arrays.HashTable
     field: ChainField
+    caution: float = 0.3
 
     @classmethod
     def fit(cls, labelled: DataFrame, *, max_examples: int = 10_000, min_count: int = 3) -> PersonalDataTagger:
@@ -156,7 +160,7 @@ class PersonalDataTagger:
 
     def _tag(self, texts: Sequence[str]) -> list[list[Span]]:
         words = shaped_words(texts)
-        labels = self.field.decode(_numbered(words, self.values), words.line_offsets)
+        labels = self.field.decode(_numbered(words, self.values), words.line_offsets, self.caution)
         first, stop = arrays.runs(labels > 0, np.append(words.line_offsets, np.flatnonzero(arrays.changes(labels))))
         rows = np.searchsorted(words.text_offsets, words.starts[first], "right") - 1
         starts, ends = words.starts[first] - words.text_offsets[rows], words.ends[stop - 1] - words.text_offsets[rows]

@@ -35,7 +35,7 @@ SELF_EVIDENT = {
 AFTER_CUE = {
     "account": ("#### #### #### ####", "###############", "##########", "GB## #### #### #### ##"),
     "address": ("## {W} Street, {W}", "{W} ##, ##### {W}"),
-    "birthdate": ("1# {M} 19##", "{M} 2#, 19##", "1#.0#.19##", "19##-0#-2#", "0#/1#/19##"),
+    "birthdate": ("1# {M} 19##", "# {M} 19##", "{M} 2#, 19##", "1#.0#.19##", "19##-0#-2#", "0#/1#/19##"),
     "identifier": ("#########", "X########", "########Z"),
     "name": ("{W}", "{W} {W}", "{W} {W}", "{W} {W}-{W}"),
     "telephone": ("0### #######", "###-####", "0# ## ## ## ##", "0## #### ####", "##########"),
@@ -48,8 +48,7 @@ LOOKALIKES = (
     "order number ######", "page ###", "ISBN ###-#-##-######-#", "GNU", "CC BY-NC #.#",
     "###.##.###.#", "##.#.##.##", "###.###.###.###", "+1 (###) ###-####", "{w}.##@{w}.com", "https://{w}.org/{w}/##",
     "#a#f##c#e##b#d", 'key = "#eb#c###e#b#f######e##a###cee#dd#"', "{W}#{W}##{w}#{W}#", "{w}_{w}({w})", "{w}/{W}.{w}",
-    "{W} {W}", "{W}-{W}", "the {W} {W}, {W} #.#", "{W} {W} {W}", "{W} {W} {W} {W} {W} {W} {W} {W} {W} {W} {W} {W}",
-    "{W}, {W}, {W}, {W}, {W}, {W}, {W}, {W}, {W}, {W}", "{W}. {W}. {W}. {W}. {W}. {W}. {W}. {W}. {W}. {W}",
+    "{W} {W}", "{W}-{W}", "the {W} {W}, {W} #.#", "{W} {W} {W}", "{W} " * 6, "{W} " * 40, "{W}, " * 30, "{W}. " * 10,
 )
 COMMON_WORDS = (
     "the of and to in is on at a it was for with my me number name by from this that "
@@ -60,7 +59,7 @@ SYLLABLES = "an ber ca del er fin gor ha in jo ka lé mar no or pe ri sch ta ü
 SIGNS = (".", ".", ".", ",", ",", ":", "!", "?", " |", "***", "...", ")")
 
 
-def starter_examples(spark: SparkSession, examples: int = 3000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, examples: int = 4000, seed: int = 0) -> DataFrame:
     """Lines of filler (`text`), about half of them with one labelled piece of personal data (`spans`)."""
     chance = random.Random(seed)
     rows = [dict(zip(("text", "spans"), _example(chance))) for _ in range(examples)]

@@ -43,13 +43,14 @@ def _classes() -> np.ndarray:
 
 
 def shaped_words(texts: Sequence[str]) -> Words:
-    """A word runs from the first to the last letter or digit between two spaces. Signs alone are not words."""
+    """A word runs from the first to the last letter or digit between two spaces; a number keeps its opening bracket."""
     points, offsets = arrays.code_points([text + "\n" for text in texts])
     classes = _classes().take(points)
     starts, ends = arrays.runs((classes | 0x20 == _LOWER) | (classes == _DIGIT), offsets)
     spaces_before = np.cumsum(classes == _SPACE, dtype=np.int32).take(starts)
     opens = arrays.changes(spaces_before)
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    starts -= (classes.take(starts) == _DIGIT) & (classes.take(starts - 1) == ord("("))
 
     is_new = arrays.changes(classes)
     symbol = np.cumsum(is_new, dtype=np.int32)
