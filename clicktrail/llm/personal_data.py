@@ -98,12 +98,14 @@ def _redacted(text: str, spans: Sequence[Span]) -> str:
 class PersonalDataTagger:
     """A conditional random field over the words of each line. Label 0 is prose, and label n is `kinds[n - 1]`.
 
-    Personal data is far rarer in a corpus than among examples, so every word leans to prose by `caution`.
+    Personal data is far rarer in a corpus than among examples, so every word leans to prose by `caution`. A chain
+    knows nothing of lengths, so a span of more than `max_words`, twice the longest example, is not believed.
     """
 
     kinds: tuple[str, ...]
     values: arrays.HashTable
     field: ChainField
+    max_words: int
     caution: float = 0.3
 
     @classmethod
@@ -129,7 +131,9 @@ class PersonalDataTagger:
         seen, counts = np.unique_counts(words.attributes)
         known = seen[counts >= min_count]
         values = arrays.HashTable(known, OUTSIDE_SEQUENCE + 1 + np.arange(len(known)), UNKNOWN)
-        return cls(kinds, values, ChainField.fit(_numbered(words, values), words.line_offsets, labels, _TEMPLATES))
+        field = ChainField.fit(_numbered(words, values), words.line_offsets, labels, _TEMPLATES)
+        first, stop = _labelled_runs(words, labels)
+        return cls(kinds, values, field, max_words=2 * int((stop - first).max(initial=0)))
 
     def find(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """`docs` with `pattern_spans` and `tagged_spans`, which replace columns of those names.
@@ -161,7 +165,8 @@ class PersonalDataTagger:
     def _tag(self, texts: Sequence[str]) -> list[list[Span]]:
         words = shaped_words(texts)
         labels = self.field.decode(_numbered(words, self.values), words.line_offsets, self.caution)
-        first, stop = arrays.runs(labels > 0, np.append(words.line_offsets, np.flatnonzero(arrays.changes(labels))))
+        first, stop = _labelled_runs(words, labels)
+        first, stop = (bound[stop - first <= self.max_words] for bound in (first, stop))
         rows = np.searchsorted(words.text_offsets, words.starts[first], "right") - 1
         starts, ends = words.starts[first] - words.text_offsets[rows], words.ends[stop - 1] - words.text_offsets[rows]
         tagged: list[list[Span]] = [[] for _ in texts]
@@ -170,5 +175,9 @@ class PersonalDataTagger:
         return tagged
 
 
+def _labelled_runs(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return arrays.runs(labels > 0, np.append(words.line_offsets, np.flatnonzero(arrays.changes(labels))))
+
+
 def _numbered(words: Words, values: arrays.HashTable) -> np.ndarray:
     return values[words.attributes.ravel()].reshape(words.attributes.shape)
