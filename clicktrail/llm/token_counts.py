@@ -73,7 +73,9 @@ def _find_seam(encoder: Encoder, text: str, left: Tokens, right: Tokens, low: in
         return slice(*np.searchsorted(tokens.starts, [first, stop]))
 
     common = np.intersect1d(left.starts[between(left, low, high)], right.starts[between(right, low, high)])
-    stable = (place for place in common.tolist() if encoder.never_joins(text[place - 1], text[place]))
+    # Some tokenizers drop the space before a word, and the boundary then lies before that space.
+    boundaries = (place - (text[place - 1] == " ") for place in common.tolist())
+    stable = (place for place in dict.fromkeys(boundaries) if encoder.never_joins(text[place - 1], text[place]))
     for place, following in pairwise(stable):
         if np.array_equal(left.ids[between(left, place, following)], right.ids[between(right, place, following)]):
             return place
