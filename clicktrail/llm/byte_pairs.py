@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import base64
+import re
+import unicodedata
 from collections.abc import Mapping
+from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +29,33 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # widest takes its merges, the same ones in the same order, from a heap.
 MATRIX_WIDTHS = (4, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 96, 128, 192, 256, 512, 1024)
 
+# A character that is neither letter, digit nor space in any version of Unicode.
+_STAND_IN = "\uffff"
+
 _NO_TOKEN = np.iinfo(np.int32).max
 _SLICE_BYTES = 1 << 22
 _SLICE_TOKENS = 1 << 17
 
 
+@cache
+def _recent_letters() -> str:
+    """A pattern for the letters and digits of Unicode versions that the regex package knows and tiktoken does not."""
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x40000))))
+    doubtful = "".join(letter for letter in letters if unicodedata.category(letter) == "Cn")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=r"[\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={})
+    is_recent = np.zeros(0x110000, bool)
+    is_recent[[ord(_STAND_IN), *map(ord, set(doubtful) - set(probe.decode(probe.encode_ordinary(doubtful))))]] = True
+    return f"[{''.join(f'{chr(first)}-{chr(stop - 1)}' for first, stop in zip(*arrays.runs(is_recent, [])))}]"
+
+
 class BytePairCodec:
     """A vocabulary in which a token's id is also its rank: of two merges, that to the lower id comes first."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks, self._pattern, self._recent = dict(ranks), regex.compile(pattern), _recent_letters()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -76,7 +96,8 @@ class BytePairCodec:
 
     def ids_of(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text of a batch. Every distinct piece is merged once."""
-        split = pa.array([self._pattern.findall(text) for text in texts.to_pylist()], pa.list_(pa.binary()))
+        has_recent = pc.match_substring_regex(texts, self._recent).to_pylist()
+        split = pa.array(list(map(self._split, texts.to_pylist(), has_recent)), pa.list_(pa.binary()))
         pieces = split.flatten().dictionary_encode()
         ids, offsets = self._merge_pieces(pieces.dictionary)
         piece = pieces.indices.to_numpy()
@@ -94,6 +115,12 @@ class BytePairCodec:
         is_valid = np.diff(np.searchsorted(np.flatnonzero(sizes == 0), bounds)) == 0
         return pc.if_else(is_valid, arrays.binary_array(data, arrays.offsets_of(sizes)[bounds]), None)
 
+    def _split(self, text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return self._pattern.findall(text)
+        ends = accumulate(map(len, self._pattern.findall(re.sub(self._recent, _STAND_IN, text))), initial=0)
+        return [text[start:end] for start, end in pairwise(ends)]
+
     def _merge_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of distinct pieces. A piece that is a token stays that token."""
         data, offsets = arrays.flat_bytes(pieces)
