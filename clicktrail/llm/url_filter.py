@@ -32,6 +32,7 @@ ADDRESS_SHAPES = (
     "https://%s.example.com/", "http://www.%s.example.net/en/4821.html", "https://blog.%s.example.org/fr/77",
     "http://m.%s.example.com/es/1093/", "https://www.%s.example.com/de/356.html", "https://best-%s.example/en/60",
     "http://%s24.example/index.php", "https://www.example.org/%s/2019/", "http://example.net/en/%s.html",
+    "https://example.com/%s", "https://shop.example.net/top-%s", "https://example.org/tag/new-%s-online/",
 )
 
 
