@@ -1,4 +1,4 @@
-"""The error by which a check stops a job."""
+"""The errors by which a check or a solver stops a job."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 
+class NotConverged(ArithmeticError):
+    """An iteration cannot reach its tolerance, so it has no result."""
+
+
 class GateFailure(Exception):
     """A step's input or output did not pass its checks, so nothing that depends on it may run."""
 

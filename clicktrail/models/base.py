@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +13,26 @@ from clicktrail.functions.numeric import entry_for, likeliest
 from clicktrail.operators.features import LABEL, PREDICTORS
 from clicktrail.sources.storage import Location
 
+# The seed of every fit that draws at random.
+SEED = 42
+
 
 class MissingClassError(ValueError):
     """The training rows lack one of the contract's categories as a label."""
 
 
 class Classifier(ABC):
-    """A fitted model. Its size does not depend on the amount of training data."""
+    """A fitted model. Its size has a bound that does not depend on the amount of training data."""
 
     family: ClassVar[str]
     inputs: ClassVar[tuple[str, ...]] = PREDICTORS
     classes: Sequence[int]
 
+    @property
+    def hyperparameters(self) -> dict[str, Any]:
+        """The settings that it was fitted with."""
+        return {}
+
     @abstractmethod
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add `probabilities`, an array in the order of `classes`."""

@@ -1,96 +1,184 @@
-"""A random forest that learns from the whole training table, and whose size does not grow with it."""
+"""A random forest, grown by Spark ML and kept as plain arrays."""
 
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import asdict, dataclass
+from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.contract import SHOP_CONTRACT, Contract
-from clicktrail.models.base import Classifier
-from clicktrail.models.tree_growth import DEPTH_CAP, LEAF, ForestSettings, answering, grow, learn_questions
-from clicktrail.operators.features import PREDICTORS
-from clicktrail.sources.storage import Location
+from clicktrail.functions.numeric import slot_of
+from clicktrail.models.base import SEED, Classifier, require_classes
+from clicktrail.models.encoding import Encoding
+from clicktrail.operators.features import CATEGORICAL, LABEL, NUMERIC
+from clicktrail.session import concurrently
+from clicktrail.sources.storage import Location, materialize, scratch, short_lived_scratch
 
+# The deepest tree that Spark ML grows.
+DEPTH_CAP = 30
+
+MAX_BROADCAST_BYTES = 1 << 30
+
+_GROVES = 16
+_MIN_TREES_PER_GROVE = 10
+_GROVES_AT_ONCE = 8
 _STEPS_PER_CHECK = 4
 
 
+@dataclass(frozen=True)
+class ForestSettings:
+    """How to grow a forest. Each tree gets a bootstrap of the rows, and a leaf may hold a single row.
+
+    `max_depth` None means `DEPTH_CAP`. A numeric predictor is split between any two of its values, or at `max_bins`
+    quantiles if it has more. `max_rows` bounds the labelled rows of the fit: of a larger table, a uniform sample of
+    that many is taken. Such trees have about a node per four rows, so time, memory and the model grow with it.
+    """
+
+    trees: int = 200
+    max_depth: int | None = 20
+    seed: int = SEED
+    max_bins: int = 128
+    max_rows: int = 50_000
+
+
+class Nodes(NamedTuple):
+    """The nodes of all trees, each tree from its root in preorder, with the class `shares` of their training rows.
+
+    A row goes on to the next node if its input `feature` is at most `threshold`, and otherwise `skip` nodes ahead.
+    A leaf has no skip and a threshold below every value, so it leads to itself.
+    """
+
+    is_root: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    skip: np.ndarray
+    shares: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class ForestModel(Classifier):
-    """Nodes are numbered level by level across all trees, roots first.
+    """Trees over the one-hot levels of `encoding`, followed by the unscaled numeric predictors.
 
-    `questions` has a row `(predictor, low, high)` per question. A node asks question `asks[node]` and goes on to
-    `child[node]` for no or the node after that for yes. `shares` are the class shares of its training rows.
+    Spark ML's own model is a graph of objects, ten times as large, that every task would deserialize anew.
     """
 
     family = "random_forest"
 
     classes: Sequence[int]
-    questions: np.ndarray
-    depth: np.ndarray
-    asks: np.ndarray
-    child: np.ndarray
-    shares: np.ndarray
+    encoding: Encoding
+    settings: ForestSettings
+    nodes: Nodes
 
     @classmethod
     def fit(
         cls, train: DataFrame, settings: ForestSettings | None = None, contract: Contract = SHOP_CONTRACT
     ) -> ForestModel:
-        """One pass over the packed rows per level. The result depends on neither row order nor partitioning."""
+        """Grow the trees in groves, side by side.
+
+        Spark ML has every partition count every open node, which outweighs the rows themselves in deep trees. So the
+        bounded sample stays in one partition and the trees are spread over the tasks instead.
+        """
         settings, classes = settings or ForestSettings(), list(contract.classes)
-        questions = learn_questions(train, settings.numeric_bins, classes)
-        levels = grow(train, questions, classes, settings)
-        counts, asks = map(np.hstack, zip(*levels))
-        depth = np.repeat(np.arange(len(levels)), [len(level.asks) for level in levels])
-        child = settings.trees + 2 * (np.cumsum(asks != LEAF) - 1)
-        # Only the root of a tree whose sample is empty holds no rows; it votes for all classes alike.
-        counts = np.where(counts.any(axis=0), counts, 1)
-        return cls(classes, questions, depth, asks, child, np.ascontiguousarray((counts / counts.sum(axis=0)).T))
-
-    def cut_at(self, max_depth: int | None) -> ForestModel:
-        """The forest that the same fit gives with a lower depth limit."""
-        max_depth = DEPTH_CAP if max_depth is None else max_depth
-        kept = self.depth <= max_depth
-        asks = np.where(self.depth < max_depth, self.asks, LEAF)
-        return replace(self, depth=self.depth[kept], asks=asks[kept], child=self.child[kept], shares=self.shares[kept])
+        with short_lived_scratch():
+            sample = materialize(train.orderBy(F.rand(settings.seed)).limit(settings.max_rows))
+            levels = dict(Encoding.fit(train, (*CATEGORICAL, LABEL), numeric=()).levels)
+            require_classes(levels.pop(LABEL), classes)
+            encoding = Encoding(levels, {})
+            label = F.expr(f"double({slot_of(LABEL, classes)})")
+            # Sorted, so that the bootstraps of the same rows do not depend on how they were stored.
+            examples = sample.coalesce(1).sortWithinPartitions(*sample.columns).select(
+                array_to_vector(F.expr(_inputs(encoding))).alias("features"),
+                label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}),
+            )
+            groves = min(_GROVES, math.ceil(settings.trees / _MIN_TREES_PER_GROVE))
+            grow = partial(_grow, materialize(examples), settings)
+            fits = (partial(grow, trees) for trees in np.array_split(range(settings.trees), groves))
+            grown = concurrently(train.sparkSession, *fits, at_most=_GROVES_AT_ONCE)
+        return cls(classes, encoding, settings, Nodes(*map(np.concatenate, zip(*grown))))
+
+    @property
+    def hyperparameters(self) -> dict[str, Any]:
+        return asdict(self.settings)
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        answer, shares, trees = answering(self.questions), self.shares, int((self.depth == 0).sum())
-        is_inner = self.asks != LEAF
-        # A leaf asks one more question, always answered no, and leads to itself; so rows need no check at each step.
-        asks = np.where(is_inner, self.asks, len(self.questions)).astype(np.intp)
-        child = np.where(is_inner, self.child, np.arange(len(asks)))
+        if (size := sum(part.nbytes for part in self.nodes)) > MAX_BROADCAST_BYTES:
+            raise ValueError(f"a forest of {size} bytes is too large to score with; fit it on fewer rows or trees")
+        shared = rows.sparkSession.sparkContext.broadcast(tuple(self.nodes))
 
         @F.arrow_udf("array<double>")
-        def vote(*predictors: pa.Array) -> pa.Array:
-            size = len(predictors[0])
-            answers, starts = np.pad(answer(predictors).ravel(), (0, size)), asks * size
+        def vote(inputs: pa.Array) -> pa.Array:
+            is_root, feature, threshold, skip, shares = shared.value
+            values, size = inputs.flatten().to_numpy(zero_copy_only=False), len(inputs)
             total, leaves = np.zeros((size, shares.shape[1])), np.empty(size, np.intp)
-            for root in range(trees):
+            for root in np.flatnonzero(is_root):
                 walking, nodes = np.arange(size), np.full(size, root)
                 while len(walking):
+                    starts = walking * (len(values) // size)
                     for _ in range(_STEPS_PER_CHECK):
-                        nodes = child.take(nodes) + answers.take(starts.take(nodes) + walking)
+                        at_most = values.take(starts + feature.take(nodes)) <= threshold.take(nodes)
+                        nodes += np.where(at_most, 1, skip.take(nodes))
                     leaves[walking] = nodes
-                    going_on = np.flatnonzero(is_inner.take(nodes))
+                    going_on = np.flatnonzero(skip.take(nodes))
                     walking, nodes = walking.take(going_on), nodes.take(going_on)
                 total += shares.take(leaves, axis=0)
-            votes = pa.FixedSizeListArray.from_arrays((total / trees).ravel(), shares.shape[1])
-            return votes.cast(pa.list_(pa.float64()))
+            total /= total.sum(axis=1, keepdims=True)
+            return pa.FixedSizeListArray.from_arrays(total.ravel(), shares.shape[1]).cast(pa.list_(pa.float64()))
 
-        return rows.withColumn("probabilities", vote(*PREDICTORS))
+        return rows.withColumn("probabilities", vote(F.expr(_inputs(self.encoding))))
 
     def save(self, folder: Location) -> None:
+        described = {"classes": self.classes, "encoding": asdict(self.encoding), "settings": asdict(self.settings)}
+        (folder / "forest.json").write_json(described)
         content = io.BytesIO()
-        np.savez_compressed(content, **{field.name: getattr(self, field.name) for field in fields(self)})
-        (folder / "forest.npz").write_bytes(content.getvalue())
+        np.savez_compressed(content, **self.nodes._asdict())
+        (folder / "nodes.npz").write_bytes(content.getvalue())
 
     @classmethod
     def load(cls, folder: Location) -> ForestModel:
-        stored = dict(np.load(io.BytesIO((folder / "forest.npz").read_bytes()), allow_pickle=False))
-        return cls(**{**stored, "classes": stored["classes"].tolist()})
+        stored = (folder / "forest.json").read_json()
+        nodes = Nodes(**np.load(io.BytesIO((folder / "nodes.npz").read_bytes()), allow_pickle=False))
+        return cls(stored["classes"], Encoding(**stored["encoding"]), ForestSettings(**stored["settings"]), nodes)
+
+
+def _inputs(encoding: Encoding) -> str:
+    """SQL for a row's inputs. An unseen level sets none."""
+    one_hot = [f"double({name} = {level})" for name, levels in encoding.levels.items() for level in levels]
+    return f"array({', '.join([*one_hot, *(f'double({name})' for name in NUMERIC)])})"
+
+
+def _grow(examples: DataFrame, settings: ForestSettings, trees: np.ndarray) -> Nodes:
+    """The trees of these numbers, read from the table that Spark ML saves a forest as."""
+    grove = RandomForestClassifier(
+        numTrees=len(trees),
+        maxDepth=DEPTH_CAP if settings.max_depth is None else settings.max_depth,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy="sqrt",
+        seed=settings.seed + int(trees[0]),
+        cacheNodeIds=True,
+        checkpointInterval=-1,
+    ).fit(examples)
+    folder = scratch(examples.sparkSession) / "grove"
+    grove.write().save(folder.path)
+    saved = (folder / "data").read_table().selectExpr("treeID", "nodeData.*")
+    nodes = saved.selectExpr(
+        "treeID",
+        "id",
+        "smallint(greatest(split.featureIndex, 0)) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), double('-inf')) AS threshold",
+        "greatest(rightChild - id, 0) AS skip",
+        "impurityStats AS counts",
+    )
+    _, ids, *fields, counts = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")]).columns
+    counts = counts.combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    shares = (counts / counts.sum(axis=1, keepdims=True).clip(1)).astype(np.float32)
+    return Nodes(ids.to_numpy() == 0, *(field.to_numpy() for field in fields), shares)

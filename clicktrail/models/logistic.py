@@ -9,12 +9,14 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clicktrail.contract import SHOP_CONTRACT, Contract
+from clicktrail.errors import NotConverged
 from clicktrail.functions.literals import sql_list, sql_literal
 from clicktrail.functions.numeric import slot_of
 from clicktrail.models.base import Classifier, require_classes
@@ -42,6 +44,8 @@ class LogisticModel(Classifier):
     encoding: Encoding
     intercepts: Sequence[float]
     weights: Sequence[Sequence[float]]
+    c: float
+    balanced: bool
 
     @classmethod
     def fit(
@@ -49,15 +53,9 @@ class LogisticModel(Classifier):
     ) -> LogisticModel:
         """Minimize `c` times the summed log loss plus half the squared weights; intercepts are not penalized.
 
-        With `balanced`, rows are weighted so that every class weighs the same in total.
+        With `balanced`, rows are weighted so that every class weighs the same in total. Equal rows are merged into
+        a weighted one.
         """
-        return cls.fit_each(train, [c], balanced, contract)[0]
-
-    @classmethod
-    def fit_each(
-        cls, train: DataFrame, c_values: Sequence[float], balanced: bool = False, contract: Contract = SHOP_CONTRACT
-    ) -> list[LogisticModel]:
-        """One model per value of `c`, each starting from the one before. Equal rows are merged into a weighted one."""
         classes = list(contract.classes)
         encoding, per_class = concurrently(
             train.sparkSession, lambda: Encoding.fit(train), lambda: dict(count_by(train, [LABEL], "copies").collect())
@@ -74,11 +72,12 @@ class LogisticModel(Classifier):
             )
         )
 
-        models, parameters = [], np.zeros((len(classes), encoding.width + len(encoding.moments) + 1))
-        for c in c_values:
-            parameters = _minimize(rows, parameters, c)
-            models.append(cls(classes, encoding, parameters[:, -1].tolist(), parameters[:, :-1].tolist()))
-        return models
+        parameters = _minimize(rows, np.zeros((len(classes), encoding.width + len(encoding.moments) + 1)), c)
+        return cls(classes, encoding, parameters[:, -1].tolist(), parameters[:, :-1].tolist(), c, balanced)
+
+    @property
+    def hyperparameters(self) -> dict[str, Any]:
+        return {"c": self.c, "balanced": self.balanced, "max_iterations": MAX_ITERATIONS}
 
     def _margin(self, intercept: float, weights: Sequence[float]) -> str:
         """SQL for one class's margin. Centring and scaling are folded into the weights, which keeps the code small."""
@@ -161,4 +160,4 @@ def _minimize(rows: TrainingRows, start: np.ndarray, c: float) -> np.ndarray:
         step = -np.linalg.solve(hessian.reshape(curvature.shape) + curvature, gradient)
         if -gradient @ step <= _TOLERANCE * objective:
             return (point + step).reshape(start.shape)
-    return point.reshape(start.shape)
+    raise NotConverged(f"the logistic fit has not reached its minimum after {MAX_ITERATIONS} passes")

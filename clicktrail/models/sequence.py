@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.contract import CATEGORY, NO_CATEGORY, ORDER, SESSION, SHOP_CONTRACT, Contract
+from clicktrail.errors import NotConverged
 from clicktrail.functions.literals import sql_list, sql_literal
 from clicktrail.functions.numeric import entry_for, likeliest, slot_of
 from clicktrail.functions.sessions import depth_bucket, split_of
@@ -106,7 +107,6 @@ class BrowsingStyles(Classifier):
         cls,
         steps: DataFrame,
         styles: int = 4,
-        max_passes: int = 50,
         tolerance: float = 1e-4,
         contract: Contract = SHOP_CONTRACT,
     ) -> BrowsingStyles:
@@ -128,11 +128,13 @@ class BrowsingStyles(Classifier):
         # The styles start out differing only in how readily they stay in a category.
         weights, reached = np.full(styles, 1 / styles), -np.inf
         chances = np.stack([_tilted(common, odds_ratio) for odds_ratio in np.geomspace(1 / 4, 4, styles)])
-        for _ in range(max_passes if pooled.any() else 0):
+        while pooled.any():
             (likelihood,), sessions, moves = np.split(rows.add_up(_expected_counts(weights, chances)), [1, 1 + styles])
             weights = (sessions + 1) / (sessions + 1).sum()
             chances = np.stack([_style_chances(claimed, common) for claimed in moves.reshape(chances.shape)])
-            if likelihood - reached < tolerance * pooled.sum():
+            if not np.isfinite(likelihood):
+                raise NotConverged(f"the log-likelihood of the sessions is {likelihood}")
+            if likelihood - reached <= tolerance * pooled.sum():
                 break
             reached = likelihood
         return cls(classes, weights.tolist(), chances.reshape(styles, -1).tolist())

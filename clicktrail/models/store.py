@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from clicktrail.contract import ORDER
 from clicktrail.errors import GateFailure
-from clicktrail.models.base import Classifier
+from clicktrail.models.base import SEED, Classifier
 from clicktrail.models.forest import ForestModel
 from clicktrail.models.logistic import LogisticModel
 from clicktrail.models.sequence import BrowsingStyles
@@ -19,6 +19,7 @@ from clicktrail.operators.integrity import Pins
 from clicktrail.sources.files import folder_sha256
 from clicktrail.sources.storage import Location
 
+RECORD = "metadata.json"
 PROBABILITY_TOLERANCE = 1e-12
 
 _FAMILIES = {family.family: family for family in (TransitionModel, LogisticModel, ForestModel, BrowsingStyles)}
@@ -26,34 +27,44 @@ _RETRAIN = "Restore the model folder from the run that wrote it, or train again.
 
 
 def save_model(
-    model: Classifier, folder: Location, data_sha256: str, details: Mapping[str, Any] | None = None
+    model: Classifier,
+    folder: Location,
+    data_sha256: str,
+    details: Mapping[str, Any] | None = None,
+    predicts_alike: Callable[[Classifier], bool] | None = None,
 ) -> dict[str, Any]:
-    """Write `folder/parameters` and then `folder/metadata.json`, which is returned.
+    """Write `folder/parameters` and then the record of how the model was made, which is returned.
 
-    `data_sha256` identifies the training data; `details`, such as metrics, are recorded as given.
+    `data_sha256` identifies the training data; `details`, such as metrics, are recorded as given. `predicts_alike`
+    is handed the model as read back, and its answer is recorded too.
     """
     model.save(folder / "parameters")
-    metadata = {
+    record = {
         "family": model.family,
+        "hyperparameters": model.hyperparameters,
+        "seed": model.hyperparameters.get("seed", SEED),
         "features": PREDICTORS,
         "features_used": model.inputs,
+        "input_types": dict.fromkeys(PREDICTORS, "bigint"),
         "label": LABEL,
         "class_map": dict(enumerate(model.classes)),
+        "class_labels": {code: str(code) for code in model.classes},
         "data_sha256": data_sha256,
         "model_sha256": folder_sha256(folder / "parameters"),
+        "round_trip_validated": bool(predicts_alike and predicts_alike(model.load(folder / "parameters"))),
         **(details or {}),
     }
-    (folder / "metadata.json").write_json(metadata)
-    return metadata
+    (folder / RECORD).write_json(record)
+    return record
 
 
 def load_verified(folder: Location) -> Classifier:
     """The saved model, or a `GateFailure` with rule artifact_missing or model_artifact_untrusted."""
-    for required in (folder / "metadata.json", folder / "parameters"):
+    for required in (folder / RECORD, folder / "parameters"):
         if not required.size_bytes():
             raise GateFailure("model_gate", ["artifact_missing"], f"{required.path} is missing or empty", _RETRAIN)
-    metadata = (folder / "metadata.json").read_json()
-    observed = folder_sha256(folder / "parameters")
+    metadata = (folder / RECORD).read_json()
+    observed = folder_sha256(folder / "parameters", tolerant=True)
     if observed != metadata["model_sha256"]:
         problem = f"the model's hash is {observed}, not the recorded {metadata['model_sha256']}"
         raise GateFailure("model_gate", ["model_artifact_untrusted"], problem, _RETRAIN)

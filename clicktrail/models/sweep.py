@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktrail.contract import SHOP_CONTRACT, Contract
 from clicktrail.errors import GateFailure
 from clicktrail.models.base import Classifier
-from clicktrail.models.forest import ForestModel
+from clicktrail.models.forest import ForestModel, ForestSettings
 from clicktrail.models.logistic import LogisticModel
 from clicktrail.models.transition import TransitionModel
-from clicktrail.models.tree_growth import ForestSettings
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.evaluation import SCORES, scorecards
 from clicktrail.session import concurrently
@@ -40,16 +39,18 @@ class Experiment:
             ForestModel.family: [asdict(replace(self.forest, max_depth=depth)) for depth in self.forest_depths],
         }
 
-    def fit_forests(self, train: DataFrame, contract: Contract) -> list[ForestModel]:
-        """Trees grow level by level from one seed, so the deepest forest contains all the others."""
-        deepest = None if None in self.forest_depths else max(self.forest_depths)
-        forest = ForestModel.fit(train, replace(self.forest, max_depth=deepest), contract)
-        return [forest.cut_at(depth) for depth in self.forest_depths]
+    def fit(self, family: str, settings: dict[str, Any], train: DataFrame, contract: Contract) -> Classifier:
+        """One trial, from scratch."""
+        if family == ForestModel.family:
+            return ForestModel.fit(train, ForestSettings(**settings), contract)
+        if family == LogisticModel.family:
+            return LogisticModel.fit(train, **settings, contract=contract)
+        return TransitionModel.fit(train, contract)
 
 
 @dataclass(frozen=True)
 class Trial:
-    """A fitted model with its validation scorecard. A family's trials are fitted together and share `fit_seconds`."""
+    """A fitted model with its validation scorecard, and the time that each took."""
 
     model: Classifier
     trial_no: int
@@ -70,7 +71,10 @@ def scorecard_of(model: Classifier, labelled: DataFrame, contract: Contract = SH
 def run_trials(
     train: DataFrame, validation: DataFrame, experiment: Experiment, contract: Contract = SHOP_CONTRACT
 ) -> list[Trial]:
-    """Fit and score the families side by side. Test rows cannot leak in, since they are not an argument."""
+    """Fit and score each trial by itself, the families side by side.
+
+    Test rows cannot leak in, since they are not an argument.
+    """
     if absent := [family for family in REQUIRED_FAMILIES if not experiment.settings()[family]]:
         raise GateFailure(
             "train",
@@ -79,24 +83,17 @@ def run_trials(
             "Declare one for each family.",
         )
 
-    def try_family(fit: Callable[[], Sequence[Classifier]]) -> list[Trial]:
+    def attempt(family: str, trial_no: int, settings: dict[str, Any]) -> Trial:
         started = time.perf_counter()
-        models = fit()
-        fit_seconds = time.perf_counter() - started
-
-        def score(trial_no: int, model: Classifier) -> Trial:
-            started = time.perf_counter()
-            scorecard = scorecard_of(model, validation, contract)
-            return Trial(model, trial_no, scorecard, fit_seconds, time.perf_counter() - started)
+        model = experiment.fit(family, settings, train, contract)
+        fitted = time.perf_counter()
+        scorecard = scorecard_of(model, validation, contract)
+        return Trial(model, trial_no, scorecard, fitted - started, time.perf_counter() - fitted)
 
-        return concurrently(train.sparkSession, *(partial(score, *numbered) for numbered in enumerate(models, 1)))
+    def try_family(family: str, grid: list[dict[str, Any]]) -> list[Trial]:
+        return [attempt(family, *numbered) for numbered in enumerate(grid, 1)]
 
-    families = concurrently(
-        train.sparkSession,
-        partial(try_family, lambda: [TransitionModel.fit(train, contract)]),
-        partial(try_family, lambda: LogisticModel.fit_each(train, experiment.c_values, contract=contract)),
-        partial(try_family, lambda: experiment.fit_forests(train, contract)),
-    )
+    families = concurrently(train.sparkSession, *(partial(try_family, *each) for each in experiment.settings().items()))
     return [trial for trials in families for trial in trials]
 
 

@@ -1,13 +1,19 @@
 """The learned models on the shop's tables, judged on the held-out month against the transition model."""
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
+from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.evaluation import scorecards
-from clicktrail.queries import exports, modelling
+from clicktrail.operators.features import PREDICTORS
+from clicktrail.queries import exports, modelling, predictors
 from clicktrail.queries.exports_sql import CLEAN_JOB, EXPORT_FILE_INVENTORY
 from clicktrail.queries.modelling_sql import SCORE_REQUESTS_JOB, TRANSITION_MODEL_EVALUATION, TRANSITION_MODEL_PREDICT
 from clicktrail.queries.predictors_sql import SPLIT_MANIFEST
 from clicktrail.sources.storage import materialize
+from clicktrail.sources.tables import read_table
 from tests.comparison import rows_of, run_sql
 
 PROBABILITIES = ("p_1", "p_2", "p_3", "p_4")
@@ -112,6 +118,47 @@ def test_the_saved_logistic_model_scores_every_valid_request(spark, awkward_tabl
     assert_proper_probabilities(scored)
 
 
+def exact_minimizer(spark, data_dir, balanced):
+    """The logistic model as Spark ML fits it on inputs encoded here, as a function of rows of predictors."""
+    train = np.array(rows_of(predictors.model_input(spark, data_dir)))
+    codes, numbers, labels = train[:, :8], train[:, 8:12], train[:, 12] - 1
+
+    def encoded(rows):
+        one_hot = (rows[:, [place]] == np.unique(codes[:, place]) for place in range(8))
+        return np.hstack([*one_hot, (rows[:, 8:12] - numbers.mean(0)) / numbers.std(0)])
+
+    weights = len(labels) / (4 * np.bincount(labels)[labels]) if balanced else np.ones(len(labels))
+    rows = list(zip(encoded(train).tolist(), labels.tolist(), weights.tolist()))
+    examples = literal_rows(spark, rows, "inputs array<double>, label bigint, weight double").coalesce(1)
+    learner = LogisticRegression(
+        regParam=2 / len(rows), standardization=False, weightCol="weight", maxIter=300, tol=1e-8
+    )
+    fitted = learner.fit(examples.withColumn("features", array_to_vector("inputs")))
+
+    def probabilities(rows):
+        odds = np.exp(encoded(rows) @ fitted.coefficientMatrix.toArray().T + fitted.interceptVector.toArray())
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    return probabilities
+
+
+def test_the_weighted_query_is_the_weighted_minimizer(spark, small_shop_tables):
+    predicted = modelling.class_weighted_logistic(spark, small_shop_tables)
+    moves = predicted.join(predictors.feature_table(spark, small_shop_tables), ["session_key", "click_order"])
+    rows = np.array(rows_of(moves, *PREDICTORS, "true_class", *PROBABILITIES))
+    inputs, labels, found = np.split(rows, [12, 13], axis=1)
+    exact = exact_minimizer(spark, small_shop_tables, balanced=True)(inputs)
+    loss, least = (-np.log(np.take_along_axis(p, labels.astype(int) - 1, axis=1)).mean() for p in (found, exact))
+    assert loss == pytest.approx(least, rel=0.01) and found.mean(axis=0) == pytest.approx(exact.mean(axis=0), abs=0.002)
+
+
+def test_requests_are_scored_as_by_the_exact_minimizer(spark, small_shop_tables):
+    scored = modelling.score_requests_logistic(spark, small_shop_tables)
+    requests = scored.join(read_table(spark, small_shop_tables, "scoring_requests"), "request_id")
+    inputs, found = np.split(np.array(rows_of(requests, *PREDICTORS, *PROBABILITIES)), [12], axis=1)
+    assert np.abs(found - exact_minimizer(spark, small_shop_tables, balanced=False)(inputs)).mean() < 0.001
+
+
 def test_whole_histories_foresee_switches_in_long_sessions_better_than_the_current_category(result_of):
     quality = result_of(modelling.switch_prediction_quality).where("bucket IN ('11-20', '21+')")
     totals = quality.selectExpr("model", "switch_log_loss * moves AS loss", "target_accuracy * switches AS hits")

@@ -8,16 +8,15 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from clicktrail.contract import CATEGORY, ORDER
-from clicktrail.errors import GateFailure
+from clicktrail.errors import GateFailure, NotConverged
 from clicktrail.models.base import MissingClassError
-from clicktrail.models.forest import ForestModel
+from clicktrail.models.forest import ForestModel, ForestSettings
 from clicktrail.models.logistic import LogisticModel
 from clicktrail.models.passes import TrainingRows
 from clicktrail.models.sequence import BrowsingStyles, predict_switches, session_steps
 from clicktrail.models.store import load_verified, require_same_predictions, save_model
 from clicktrail.models.sweep import scorecard_of
 from clicktrail.models.transition import TransitionModel
-from clicktrail.models.tree_growth import ForestSettings
 from clicktrail.operators.cleaning import clean_blocks
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.features import CATEGORICAL, CURRENT, LABEL, PREDICTORS, build_features, model_input
@@ -25,7 +24,7 @@ from clicktrail.sources.storage import materialize
 from tests.comparison import rows_of
 from tests.samples import log_table, request, season, table, wandering
 
-SMALL_FOREST = ForestSettings(trees=70, max_depth=5)
+SMALL_FOREST = ForestSettings(trees=20, max_depth=5)
 
 
 @pytest.fixture(scope="module")
@@ -39,12 +38,8 @@ def train(features):
 
 
 @pytest.fixture(scope="module")
-def forest(train):
-    return ForestModel.fit(train, SMALL_FOREST)
-
-
-@pytest.fixture(scope="module")
-def models(train, forest):
+def models(train):
+    forest = ForestModel.fit(train, SMALL_FOREST)
     return {"transition": TransitionModel.fit(train), "logistic": LogisticModel.fit(train), "forest": forest}
 
 
@@ -96,44 +91,12 @@ def test_the_logistic_fit_converges_on_rows_that_it_can_separate(train):
     assert scorecard_of(LogisticModel.fit(cyclic, c=1e6), cyclic)["log_loss"] < 1e-4
 
 
-def test_forest_predictions_equal_a_walk_down_every_tree(forest, features):
-    def walk(values, node):
-        while forest.asks[node] >= 0:
-            predictor, low, high = forest.questions[forest.asks[node]]
-            node = forest.child[node] + (low <= values[predictor] <= high)
-        return forest.shares[node]
-
-    for *values, probabilities in rows_of(forest.predict(model_input(features, "test")), *PREDICTORS, "probabilities"):
-        np.testing.assert_allclose(
-            probabilities, np.mean([walk(values, root) for root in range(SMALL_FOREST.trees)], axis=0)
-        )
-
-
-def test_every_node_holds_the_label_shares_of_its_sampled_rows(forest, train):
-    coin = f"xxhash64({SMALL_FOREST.seed}L, 0, {', '.join(PREDICTORS)})"
-    waiting = [(0, np.array(rows_of(train.where(f"{coin} & 128 != 0"))))]
-    for node, rows in waiting:
-        assert len(rows) >= SMALL_FOREST.min_leaf_rows
-        np.testing.assert_allclose(forest.shares[node], np.bincount(rows[:, -1], minlength=5)[1:] / len(rows))
-        if forest.asks[node] >= 0:
-            predictor, low, high = forest.questions[forest.asks[node]]
-            yes = (low <= rows[:, predictor]) & (rows[:, predictor] <= high)
-            waiting += [(forest.child[node], rows[~yes]), (forest.child[node] + 1, rows[yes])]
-    assert len(waiting) > 10 and forest.depth.max() == SMALL_FOREST.max_depth
-
-
-def test_a_shallower_forest_of_reshuffled_rows_is_the_top_of_a_deeper_one(forest, train):
-    shallow, cut = ForestModel.fit(train.repartition(5), ForestSettings(trees=70, max_depth=3)), forest.cut_at(3)
-    np.testing.assert_array_equal(shallow.asks, cut.asks)
-    np.testing.assert_array_equal(shallow.shares, cut.shares)
-
-
 def test_the_forest_learns_an_interaction_that_the_linear_model_cannot(features):
     relabelled = features.withColumn(
         LABEL, F.expr(f"if((price_2 = 1) = (price <= 50), 1, 2) + if({CURRENT} = 1, 2, 0)")
     )
     train, held_out = model_input(relabelled, "train"), model_input(relabelled, "validation")
-    assert scorecard_of(ForestModel.fit(train), held_out)["accuracy"] > 0.85
+    assert scorecard_of(ForestModel.fit(train, ForestSettings(trees=80)), held_out)["accuracy"] > 0.85
     assert scorecard_of(LogisticModel.fit(train), held_out)["accuracy"] < 0.65
 
 
@@ -156,13 +119,18 @@ def test_a_saved_model_reloads_alike_until_a_byte_of_it_changes(models, train, o
     save_model(models[name], output, data_sha256="0" * 64)
     require_same_predictions(models[name], output, train)
 
-    (stored,) = Path(output.path, "parameters").glob("[a-z]*")
+    stored = max(Path(output.path, "parameters").glob("[a-z]*"))
     stored.write_bytes(stored.read_bytes()[:-1] + b"\x07")
     with pytest.raises(GateFailure) as failure:
         load_verified(output)
     assert failure.value.rules == ["model_artifact_untrusted"]
 
 
+def test_a_saved_model_records_its_hyperparameters(models, output):
+    recorded = {name: save_model(model, output / name, "0" * 64)["hyperparameters"] for name, model in models.items()}
+    assert (recorded["transition"], recorded["logistic"]["c"], recorded["forest"]["max_depth"]) == ({}, 0.5, 5)
+
+
 def test_another_model_in_the_folder_fails_the_comparison(models, train, output):
     save_model(models["transition"], output, data_sha256="0" * 64)
     with pytest.raises(GateFailure, match="differently"):
@@ -186,6 +154,19 @@ def styles(steps):
     return BrowsingStyles.fit(steps.where("split = 'train'"), styles=2)
 
 
+def test_the_sequence_fit_goes_on_for_as_long_as_it_gains_and_never_returns_nonsense(steps, monkeypatch):
+    def fit_with(likelihoods):
+        counts = np.ones(2 + 2 * 2 * 5 * 4 * 4)
+        monkeypatch.setattr(TrainingRows, "add_up", lambda *_: np.append(next(likelihoods), counts))
+        BrowsingStyles.fit(steps, styles=2)
+
+    slow_gains = iter([*range(-9_000, 0, 100), -100])
+    fit_with(slow_gains)
+    assert not list(slow_gains)
+    with pytest.raises(NotConverged):
+        fit_with(iter([np.nan]))
+
+
 def test_the_sequence_model_tells_restless_sessions_from_settled_ones_as_they_go_on(steps, styles):
     predicted = predict_switches(styles, steps.where("split = 'validation'")).groupBy(F.expr("session_id % 2"))
     (_, settled_at_first, settled), (_, restless_at_first, restless) = rows_of(
