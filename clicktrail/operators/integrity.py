@@ -10,34 +10,27 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clicktrail.contract import CLICK_COLUMNS, SHOP_CONTRACT, Contract
 from clicktrail.functions.sessions import split_of
 from clicktrail.operators.counting import by_scope
 from clicktrail.operators.lookup import join_lookup
-from clicktrail.sources.storage import materialize
+from clicktrail.sources.storage import Location, materialize
 
 
-def portable_digest(table: DataFrame, columns: Sequence[str]) -> str:
+def portable_digest(table: DataFrame, columns: Sequence[str] | None = None) -> str:
     """SQL for a row's digest as any tool can compute it: 15 hex digits of the SHA-256 of its cells joined by ';'.
 
     Text stands between double quotes and a null as nothing.
     """
-    types = dict(table.dtypes)
+    types, columns = dict(table.dtypes), columns or table.columns
     cells = (f"""'"' || `{name}` || '"'""" if types[name] == "string" else f"string(`{name}`)" for name in columns)
     text = ", ".join(f"coalesce({cell}, '')" for cell in cells)
     return f"CAST(bigint(conv(left(sha2(concat_ws(';', {text}), 256), 15), 16, 10)) AS DECIMAL(28))"
 
 
-def quick_digest(table: DataFrame) -> str:
-    """SQL for a 64-bit digest of a whole row, at a small part of the cost of `portable_digest`."""
-    # xxhash64 skips nulls, so without the flags (1, null) and (null, 1) would look alike.
-    cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in table.columns)
-    return f"CAST(xxhash64({cells}) AS DECIMAL(28))"
-
-
 @dataclass(frozen=True)
 class Pins:
     """What identifies a table's content: its columns in order, its number of rows and its digest."""
@@ -51,12 +44,20 @@ class Pins:
 
     @classmethod
     def of(cls, table: DataFrame) -> Pins:
-        rows, digest = table.selectExpr("count(*)", f"sum({quick_digest(table)})").collect()[0]
+        rows, digest = table.selectExpr("count(*)", f"sum({portable_digest(table)})").collect()[0]
         return cls(table.columns, rows, str(digest or 0))
 
+    @classmethod
+    def of_written(cls, table: DataFrame, location: Location) -> Pins:
+        """Store a table, and take its pins from the rows on their way out."""
+        seen = Observation()
+        digest = F.expr(f"string(coalesce(sum({portable_digest(table)}), 0)) AS digest")
+        location.write_table(table.observe(seen, F.expr("count(*) AS row_count"), digest))
+        return cls(table.columns, **seen.get)
+
     @property
     def sha256(self) -> str:
-        """All three as one hash, short enough to pass on a command line."""
+        """All three as one hash, short enough to pass on a command line. It rests on the SHA-256 of every row."""
         return hashlib.sha256(f"{','.join(self.columns)}\n{self.row_count}\n{self.digest}".encode()).hexdigest()
 
 

@@ -16,8 +16,10 @@ from clicktrail.sources.storage import Location
 
 ROWS_PER_FILE = 100_000
 
-# Spark numbers part files with five digits, so only this many sort by name. Larger tables get larger files.
-_MAX_FILES = 100_000
+# Spark pads file numbers to five digits only. Among this many in a row all are equally long, and so sort by name.
+FILES_PER_FOLDER = 10_000
+
+_GROUP = "file_group"
 _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
@@ -33,7 +35,7 @@ def read_csv(folder: Location, schema: StructType) -> DataFrame:
     """Read CSV written here. A header or a cell that does not fit the schema is an error, not a null."""
     # With the default nullValue, quoted empty text would be read as null too, not only an empty cell.
     reader = folder.spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue="\0")
-    return reader.csv(folder.pattern, schema=schema)
+    return reader.csv(folder.pattern, schema=schema, recursiveFileLookup=True)
 
 
 def write_summary_csv(summary: DataFrame, folder: Location, order_by: Sequence[str]) -> None:
@@ -42,18 +44,28 @@ def write_summary_csv(summary: DataFrame, folder: Location, order_by: Sequence[s
 
 
 def export_sorted_csv(
-    table: DataFrame, folder: Location, order_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+    table: DataFrame,
+    folder: Location,
+    order_by: Sequence[str],
+    rows_per_file: int = ROWS_PER_FILE,
+    files_per_folder: int = FILES_PER_FOLDER,
 ) -> dict:
     """Write a table of any size to `folder/csv`, numbered in `row_no`, so that its files in name order are sorted.
 
-    Files are cut by row number and not by sampling, so their bytes depend on the rows alone. `folder/files` lists
-    each with its hash and size. The returned record, also stored, has path, hash, bytes, rows and columns.
+    Files have a fixed number of rows and lie in numbered subfolders. They are cut by row number and not by sampling,
+    so their bytes depend on the rows alone. `folder/files` lists each with its hash and size. The returned record,
+    also stored, has path, hash, bytes, rows and columns.
     """
     numbered = with_row_numbers(table, order_by, "row_no")
     rows = numbered.count()
-    per_file = max(rows_per_file, math.ceil(rows / _MAX_FILES))
-    files = numbered.repartitionById(max(math.ceil(rows / per_file), 1), F.expr(f"int((row_no - 1) DIV {per_file})"))
-    files.sortWithinPartitions("row_no").write.options(**_FORMAT, maxRecordsPerFile=0).csv((folder / "csv").path)
+    file_no = f"(row_no - 1) DIV {rows_per_file}"
+    files = numbered.repartitionById(max(math.ceil(rows / rows_per_file), 1), F.expr(f"int({file_no})"))
+    if rows:
+        grouped = files.withColumn(_GROUP, F.expr(f"lpad(string({file_no} DIV {files_per_folder}), 10, '0')"))
+        writer = grouped.sortWithinPartitions(_GROUP, "row_no").write.partitionBy(_GROUP)
+    else:
+        writer = files.write
+    writer.options(**_FORMAT, maxRecordsPerFile=0).csv((folder / "csv").path)
 
     inventory = (folder / "files").write_table(folder_inventory(folder / "csv"))
     contents = Pins.of(inventory.selectExpr("split(file_path, '-')[1] AS file_no", "sha256"))

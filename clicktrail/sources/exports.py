@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,9 @@ from clicktrail.functions.literals import sql_list
 from clicktrail.functions.text import integer_cell, normalized_header, percent_decoded, without_final_return
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.lookup import fits_broadcast, join_lookup
-from clicktrail.sources.storage import escape_glob, materialize
+from clicktrail.sources.files import hidden_files, scanned_files
+from clicktrail.sources.storage import Location, escape_glob, materialize
+from clicktrail.sources.tables import SCHEMAS
 
 SEPARATOR = ";"
 
@@ -36,7 +37,8 @@ def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     Files are read in splits. A line's number is its place in its split plus the lines of the file's earlier
     splits. Spark's reader drops a byte order mark; it is put back where the file's size shows that it had one.
-    A file of no bytes gives one empty line, so that it is refused and not overlooked.
+    A file of no bytes gives one empty line and a hidden one an `unread_lines` entry, so that both are refused and
+    not overlooked.
     """
     text = spark.read.text([escape_glob(path) for path in paths], lineSep="\n")
     lines = materialize(
@@ -66,8 +68,20 @@ def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "serial + shift AS line_no",
         f"if(had_mark AND serial + shift = 1, concat('{_BYTE_ORDER_MARK}', line_text), line_text) AS line_text",
     )
-    listed = literal_rows(spark, [(unquote(uri.rpartition("/")[2]),) for uri in text.inputFiles()], "file_name string")
-    return numbered.union(listed.join(shifts, "file_name", "left_anti").selectExpr("file_name", "1L", "''"))
+    listed = scanned_files(text).selectExpr(f"{percent_decoded("substring_index(uri, '/', -1)")} AS file_name")
+    empty = listed.join(shifts, "file_name", "left_anti").selectExpr("file_name", "1L", "''")
+    named = [Location(spark, path) for path in paths]
+    hidden = [place.name for place in named if place.name.startswith(("_", ".")) and place.is_file()]
+    hidden += [name for place in named for name in hidden_files(place, nested=False)]
+    return numbered.union(empty).union(unread_lines(spark, hidden).join(listed, "file_name", "left_anti"))
+
+
+def unread_lines(spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
+    """One null line for each file that is there but is not read.
+
+    A name that starts with `_` or `.` commonly marks an upload in progress, so such a file is refused by its name.
+    """
+    return literal_rows(spark, [(name, 1, None) for name in file_names], SCHEMAS["export_lines"])
 
 
 def normalize_columns(table: DataFrame) -> DataFrame:
@@ -86,6 +100,7 @@ def _headers(lines: DataFrame) -> DataFrame:
         F.expr(f"min_by(line_text, line_no) FILTER (WHERE {_NOT_EMPTY}) AS header"),
         F.expr(f"greatest(count_if({_NOT_EMPTY}) - 1, 0) AS data_lines"),
         F.expr("sum(octet_length(line_text) + 1) AS size_bytes"),
+        F.expr("count(line_text) = 0 AS unread"),
     )
     return files.withColumn(
         "header", F.expr(f"coalesce(split({without_final_return('header')}, '{SEPARATOR}'), array())")
@@ -116,7 +131,7 @@ class Exports:
 
     @classmethod
     def of(cls, lines: DataFrame, contract: Contract = SHOP_CONTRACT) -> Exports:
-        """Read the headers. `files` gets header_line, data_lines, column_count, colliding_names and `positions`.
+        """Read the headers: `files` gets header_line, data_lines, unread, column_count, colliding_names, `positions`.
 
         The last holds the cell number of each click column, 0 for one that the header lacks.
         """
@@ -127,6 +142,7 @@ class Exports:
                 "file_name",
                 "header_line",
                 "data_lines",
+                "unread",
                 "bigint(size(names)) AS column_count",
                 f"size(array_distinct({repeated})) AS colliding_names",
                 f"transform(array({sql_list(CLICK_COLUMNS)}), name -> int(array_position(names, name))) AS positions",

@@ -1,35 +1,102 @@
-"""Hashing the files under a folder, one task per batch of files."""
+"""Listing and hashing all files under a folder, also those that Spark's readers pass over: empty and hidden ones."""
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
+from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicktrail.functions.literals import sql_text
 from clicktrail.functions.text import percent_decoded
-from clicktrail.operators.integrity import file_inventory
+from clicktrail.operators.counting import literal_rows
 from clicktrail.sources.storage import Location
 
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
+# The names that Spark hides, and those of them that only the storage itself writes: markers and checksums.
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+_MARKER = re.compile(r"_SUCCESS|_PUBLISHED|\..+\.crc")
 
-def folder_inventory(folder: Location) -> DataFrame:
-    """Relative file_path, size_bytes, sha256 and modified_at of the files under a folder, at any depth.
 
-    Left out are files that are empty, hidden (named `_*` or `.*`) or that fail the file system's own checksum.
+def scanned_files(table: DataFrame) -> DataFrame:
+    """The `uri` of every file behind a table, empty ones included. The list never leaves the JVM."""
+    spark, jvm = table.sparkSession, table.sparkSession._jvm
+    uris = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(table._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def file_count(table: DataFrame) -> int:
+    return len(table._jdf.inputFiles())
+
+
+def hidden_files(folder: Location, nested: bool = True) -> list[str]:
+    """The relative paths of the few files that Spark does not see for their names, or their folders', less markers."""
+    found: set[str] = set()
+    for depth in itertools.count() if nested else [0]:
+        if not folder.has_match("*/" * depth + "*"):
+            break
+        for path in folder.matches("*/" * depth + _HIDDEN_NAMES):
+            if _MARKER.fullmatch((folder / path).name):
+                continue
+            if (folder / path).is_file():
+                found.add(path)
+            elif nested:
+                found.update(f"{path}/{inner}" for inner in _all_files(folder / path))
+    return sorted(found)
+
+
+def _all_files(folder: Location) -> Iterator[str]:
+    for name in folder.matches("*"):
+        if not (folder / name).is_file():
+            yield from (f"{name}/{inner}" for inner in _all_files(folder / name))
+        elif not _MARKER.fullmatch(name):
+            yield name
+
+
+def folder_inventory(folder: Location, tolerant: bool = False) -> DataFrame:
+    """Relative file_path, size_bytes and sha256 of every file under a folder but the storage's own markers.
+
+    An empty file has no hash. A file that cannot be read is an error, or if `tolerant` has no hash either.
     """
     root = re.sub(_SCHEME_AND_HOST, "", folder.qualified()).rstrip("/")
-    reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-    encoded = f"substring(regexp_replace(_metadata.file_path, {sql_text(_SCHEME_AND_HOST)}, ''), {len(root) + 2})"
-    files = reader.load(folder.pattern).selectExpr(
-        f"{percent_decoded(encoded)} AS file_path", "modificationTime AS modified_at", "content"
+
+    def relative(uri: str) -> str:
+        encoded = f"substring(regexp_replace({uri}, {sql_text(_SCHEME_AND_HOST)}, ''), {len(root) + 2})"
+        return f"{percent_decoded(encoded)} AS file_path"
+
+    reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=tolerant)
+    visible = reader.load(folder.pattern)
+    hidden = [
+        (path, (folder / path).size_bytes(), file_sha256(folder / path, tolerant)) for path in hidden_files(folder)
+    ]
+    facts = (
+        visible.selectExpr(relative("_metadata.file_path"), "length AS size_bytes", "sha2(content, 256) AS sha256")
+        .union(visible.selectExpr(relative("_metadata.file_path"), "length", "NULL"))
+        .union(scanned_files(visible).selectExpr(relative("uri"), "0L", "NULL"))
+        .union(literal_rows(folder.spark, hidden, "file_path string, size_bytes bigint, sha256 string"))
     )
-    return file_inventory(files)
+    return facts.groupBy("file_path").agg(
+        F.expr("max(size_bytes) AS size_bytes"), F.expr("max(if(size_bytes > 0, sha256, NULL)) AS sha256")
+    )
+
+
+def file_sha256(file: Location, tolerant: bool = False) -> str | None:
+    """The SHA-256 of one small file. If it cannot be read, that is an error, or None if `tolerant`."""
+    try:
+        return file.sha256()
+    except Py4JJavaError:
+        if not tolerant:
+            raise
+        return None
 
 
-def folder_sha256(folder: Location) -> str:
+def folder_sha256(folder: Location, tolerant: bool = False) -> str:
     """One SHA-256 over the names and hashes of a folder's few files. It stays the same when the folder is copied."""
-    files = sorted(folder_inventory(folder).selectExpr("file_path", "sha256").collect())
-    return hashlib.sha256("".join(f"{sha256}  {name}\n" for name, sha256 in files).encode()).hexdigest()
+    lines = (f"{file_sha256(folder / path, tolerant)}  {path}\n" for path in sorted(_all_files(folder)))
+    return hashlib.sha256("".join(lines).encode()).hexdigest()

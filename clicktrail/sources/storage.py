@@ -11,9 +11,10 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,29 +79,40 @@ class Location:
         fs, path = self._hadoop()
         return fs.getContentSummary(path).getLength() if fs.exists(path) else 0
 
-    def folders_holding(self, file_name: str) -> list[Location]:
-        """The direct subfolders that hold a file of this name, in name order."""
-        fs, pattern = (Location(self.spark, self.pattern) / "*" / file_name)._hadoop()
-        names = [status.getPath().getParent().getName() for status in fs.globStatus(pattern) or ()]
-        return [self / name for name in sorted(names)]
+    def is_file(self) -> bool:
+        fs, path = self._hadoop()
+        return fs.isFile(path)
+
+    def _glob(self, pattern: str) -> Sequence[Any]:
+        fs, path = (Location(self.spark, self.pattern) / pattern)._hadoop()
+        return fs.globStatus(path) or ()
+
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._glob(pattern))
+
+    def matches(self, pattern: str, last_first: bool = False) -> Iterator[str]:
+        """The relative paths under this folder that fit a glob pattern, in name order, fetched one at a time."""
+        found, depth = self._glob(pattern), pattern.count("/") + 1
+        for place in reversed(range(len(found))) if last_first else range(len(found)):
+            yield "/".join(found[place].getPath().toString().split("/")[-depth:])
+
+    def sha256(self) -> str:
+        """The hash of this file's bytes, which stream through the application's JVM."""
+        fs, path = self._hadoop()
+        with closing(fs.open(path)) as stream:
+            return getattr(self.spark._jvm, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
 
     def read_bytes(self) -> bytes:
         fs, path = self._hadoop()
-        stream = fs.open(path)
-        try:
+        with closing(fs.open(path)) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def write_bytes(self, content: bytes) -> None:
         """Create this small file in one step. It is an error if the file exists."""
         fs, path = self._hadoop()
         draft = path.suffix(f".{_token()}.draft")
-        stream = fs.create(draft, False)
-        try:
+        with closing(fs.create(draft, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
         if fs.exists(path) or not fs.rename(draft, path):
             fs.delete(draft, False)
             raise FileExistsError(self.path)
@@ -130,6 +142,10 @@ class Location:
         return self.spark.read.schema(schema).parquet(self.pattern).selectExpr(*schema.names)
 
 
+def version_number(folder_name: str) -> int:
+    return int(folder_name[1:].partition("-")[0])
+
+
 @dataclass(frozen=True)
 class Versions:
     """Numbered folders under `root`, of which only the published ones count. One writer at a time."""
@@ -138,19 +154,31 @@ class Versions:
 
     def published(self) -> dict[int, Location]:
         """The published versions by ascending number."""
-        folders = self.root.folders_holding(_PUBLISHED_MARKER)
-        return dict(sorted({int(folder.name[1:].partition("-")[0]): folder for folder in folders}.items()))
+        names = (path.partition("/")[0] for path in self.root.matches(f"v[0-9]*/{_PUBLISHED_MARKER}"))
+        return {version_number(name): self.root / name for name in names}
+
+    def is_published(self, folder_name: str) -> bool:
+        return (self.root / folder_name / _PUBLISHED_MARKER).exists()
+
+    def has(self, number: int) -> bool:
+        """Whether a version of this number is published."""
+        return self.root.has_match(f"v{number:09d}-*/{_PUBLISHED_MARKER}")
+
+    def newest_first(self) -> Iterator[Location]:
+        """The published versions, of which only as many are looked into as the caller takes."""
+        return (self.root / name for name in self.root.matches("v[0-9]*", last_first=True) if self.is_published(name))
 
     def latest(self) -> Location | None:
-        return next(reversed(self.published().values()), None)
+        return next(self.newest_first(), None)
 
     def next_number(self) -> int:
-        return max(self.published(), default=0) + 1
+        latest = self.latest()
+        return version_number(latest.name) + 1 if latest else 1
 
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[Location]:
         """A new folder to write in, published if the `with` block ends without an error."""
-        folder = self.root / f"v{self.next_number() if number is None else number:06d}-{_token()}"
+        folder = self.root / f"v{self.next_number() if number is None else number:09d}-{_token()}"
         yield folder
         (folder / _PUBLISHED_MARKER).write_bytes(b"")
 
@@ -173,15 +201,25 @@ class Versions:
         return spark.read.schema(schema).parquet(*(part.pattern for part in parts)).selectExpr("*", version)
 
 
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="clicktrail-")
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder, `clicktrail-<purpose>-<token>`, inside the cluster's shared checkpoint folder."""
+    """A new folder, `clicktrail-<purpose>-<token>`, inside the cluster's shared checkpoint folder.
+
+    Only a session without executors of its own may leave that unset. Its settings are not changed for it.
+    """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clicktrail-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return Location(spark, shared) / f"clicktrail-{purpose}-{uuid.uuid4().hex}"
+    if not shared and not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return Location(spark, shared or _single_process_folder()) / f"clicktrail-{purpose}-{uuid.uuid4().hex}"
+
+
+def _remove_scratch(folder: Location) -> None:
+    fs, path = folder._hadoop()
+    fs.delete(path, True)
 
 
 def scratch(spark: SparkSession) -> Location:
@@ -206,10 +244,24 @@ def short_lived_scratch() -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for folder in made:
-            fs, path = folder._hadoop()
-            fs.delete(path, True)
+            _remove_scratch(folder)
 
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once for several readers. It lies in shared storage, so it outlives any executor."""
     return (scratch(table.sparkSession) / "table").write_table(table)
+
+
+class Relay:
+    """Stores the passes of an iteration in turn, and removes each once the next is complete."""
+
+    def __init__(self) -> None:
+        self._previous: Location | None = None
+
+    def store(self, table: DataFrame) -> DataFrame:
+        folder = scratch(table.sparkSession)
+        stored = (folder / "table").write_table(table)
+        if self._previous:
+            _remove_scratch(self._previous)
+        self._previous = folder
+        return stored

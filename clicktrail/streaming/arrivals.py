@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
+from clicktrail.sources.files import file_count
 from clicktrail.sources.storage import MAX_ROWS_PER_FILE, Location, scratch
 
 REPLAY_BATCHES = 3
@@ -23,7 +24,7 @@ def arriving_tables(folder: Location, schema: str, files_per_batch: int = 1000)
 
 
 def arriving_paths(folder: Location, files_per_batch: int = 1000) -> DataFrame:
-    """The `path` of each file that appears in a folder. The files themselves are not opened."""
+    """The `path` of each file that appears in a folder. It is not opened, and not seen if its name is hidden."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return _watching(folder, files_per_batch).format("binaryFile").schema(schema).load(folder.path).select("path")
 
@@ -35,12 +36,12 @@ def replay(table: Location, schema: str, batches: int = REPLAY_BATCHES) -> DataF
     """
     spark = table.spark
     rows = spark.read.schema(schema).parquet(table.path)
-    if len(rows.inputFiles()) < batches:
+    if file_count(rows) < batches:
         per_file = min(math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism)), MAX_ROWS_PER_FILE)
         table = scratch(spark) / "arrivals"
         rows.write.option("maxRecordsPerFile", per_file).parquet(table.path)
         rows = spark.read.schema(schema).parquet(table.path)
-    return arriving_tables(table, schema, math.ceil(len(rows.inputFiles()) / batches))
+    return arriving_tables(table, schema, math.ceil(file_count(rows) / batches))
 
 
 def replay_whole_files(lines: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.contract import CLICK_COLUMNS, SHOP_CONTRACT, Contract
 from clicktrail.operators.cleaning import as_clean_table
-from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.export_checks import Screening
 from clicktrail.operators.lookup import join_lookup
 from clicktrail.operators.validation import DAILY_QUALITY_SCHEMA, daily_quality, failed_rules
 from clicktrail.plans.intake import write_failure_reports
 from clicktrail.session import concurrently
-from clicktrail.sources.exports import read_export_files
+from clicktrail.sources.exports import read_export_files, unread_lines
+from clicktrail.sources.files import hidden_files
 from clicktrail.sources.storage import Location
 from clicktrail.sources.tables import SCHEMAS
 from clicktrail.streaming.base import StreamJob, cached, latest_by
@@ -65,7 +65,8 @@ class ExportGate(StreamJob):
     """Judges export files as they arrive, each alone: loads those that pass and reports on the rest.
 
     The stream carries only a `path` per arrival. `read_lines` turns a batch's paths into export lines, so that
-    a large file is read by many tasks. A file name that has been loaded is never loaded again.
+    a large file is read by many tasks. A file name that has been loaded is never loaded again. Spark's stream does not
+    see hidden files, so each batch also refuses by name those that lie in `inbox`.
     """
 
     def __init__(
@@ -73,15 +74,18 @@ class ExportGate(StreamJob):
         output: Location,
         contract: Contract = SHOP_CONTRACT,
         read_lines: Callable[[SparkSession, Sequence[str]], DataFrame] = read_export_files,
+        inbox: Location | None = None,
     ):
         super().__init__(output, contract)
-        self.read_lines = read_lines
+        self.read_lines, self.inbox = read_lines, inbox
         self.files = self.change_log("register", _REGISTER_SCHEMA, latest_by(["file_name"]))
 
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
         # Spark's file source repeats a batch's paths when one of them holds a character such as '['.
         spark, paths = folder.spark, sorted({arrival.path for arrival in batch.collect()})
-        lines = self.read_lines(spark, paths) if paths else literal_rows(spark, [], SCHEMAS["export_lines"])
+        lines = unread_lines(spark, hidden_files(self.inbox, nested=False) if self.inbox else [])
+        if paths:
+            lines = self.read_lines(spark, paths).union(lines)
         loaded = self.files.changes().where("status = 'loaded'").select("file_name")
         screening = Screening.of(
             join_lookup(lines, loaded, ["file_name"], "left_anti", spread_by=["line_no"]), self.contract

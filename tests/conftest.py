@@ -10,15 +10,16 @@ from pyspark.sql import SparkSession
 
 from clicktrail.operators.lookup import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
 from clicktrail.session import build_session, using_defaults
-from clicktrail.sources.storage import Location
+from clicktrail.sources.storage import CHECKPOINT_SETTING, Location
 from tests import samples
 
 JVM_OPTIONS = "-Xms2g -Xmn512m -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,

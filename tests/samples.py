@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktrail.contract import CATEGORY, CLICK_COLUMNS, ORDER, PRODUCT
+from clicktrail.operators.features import PREDICTORS
 from clicktrail.sources.tables import SCHEMAS, table_path
 
 LARGEST = 2**63 - 1
@@ -116,9 +117,8 @@ def export_file(name: str, lines: Iterable[str | Mapping], header: str | None =
 
 def request(request_id: int, **changes) -> dict:
     """A valid request for a session's first click, but for `changes`."""
-    names = StructType.fromDDL(SCHEMAS["scoring_requests"]).names
     return {
-        **dict.fromkeys(names, 1),
+        **dict.fromkeys(PREDICTORS, 1),
         "request_id": request_id,
         "prev_main_category": 0,
         "requested_at": START,

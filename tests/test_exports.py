@@ -39,6 +39,17 @@ def test_an_empty_file_is_refused_and_a_missing_final_line_feed_is_no_fault(spar
     assert rows_of(files, "file_name", "passes", "data_lines") == [("empty.csv", False, 0), ("unended.csv", True, 1)]
 
 
+def test_hidden_files_are_refused_by_name_but_the_storages_markers_are_not(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c.csv", "d.csv._COPYING_", "_SUCCESS"):
+        (tmp_path / name).write_text(f"{HEADER}\n")
+    assert rows_of(Screening.of(read_export_files(spark, [str(tmp_path)])).issues(), "file_name", "rule") == [
+        (".c.csv", "unread_file"),
+        ("_b.csv", "unread_file"),
+        ("a.csv", "pass"),
+        ("d.csv._COPYING_", "unread_file"),
+    ]
+
+
 def test_only_plain_integers_are_integers(spark):
     cells = {
         " +07 ": 7,

@@ -9,7 +9,7 @@ from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.integrity import Pins
 from clicktrail.session import concurrently
 from clicktrail.sources.csv_tables import export_sorted_csv, read_sorted_csv
-from clicktrail.sources.storage import CHECKPOINT_SETTING, Versions, scratch, short_lived_scratch
+from clicktrail.sources.storage import CHECKPOINT_SETTING, Relay, Versions, scratch, short_lived_scratch
 from tests.comparison import rows_of
 from tests.samples import log_table, season
 
@@ -37,7 +37,7 @@ def test_a_stored_document_is_never_replaced(output):
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     folder = scratch(spark)
-    assert folder.path.startswith(spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
+    assert folder.path.startswith(spark.conf.get(CHECKPOINT_SETTING))
     assert folder != scratch(spark)
 
 
@@ -56,6 +56,14 @@ def test_only_scratch_folders_made_within_a_block_are_removed_at_its_end(spark):
     assert earlier.exists() and not any(folder.exists() for folder in made)
 
 
+def test_a_relay_keeps_only_its_latest_table(spark):
+    relay = Relay()
+    first = relay.store(spark.range(3))
+    files = [Path(uri.removeprefix("file:")) for uri in first.inputFiles()]
+    assert rows_of(relay.store(first.selectExpr("id + 1 AS id"))) == [(1,), (2,), (3,)]
+    assert files and not any(path.exists() for path in files)
+
+
 def test_pins_ignore_row_order_but_not_copies_or_the_place_of_a_null(spark):
     def pins(*rows):
         return Pins.of(literal_rows(spark, rows, "a bigint, b bigint"))
@@ -67,10 +75,11 @@ def test_pins_ignore_row_order_but_not_copies_or_the_place_of_a_null(spark):
 
 def test_an_export_is_sorted_across_its_files_and_the_same_bytes_every_time(spark, output):
     clicks = as_clean_table(log_table(spark, season(12)))
-    first = export_sorted_csv(clicks, output / "first", CANONICAL_ORDER, rows_per_file=40)
+    first = export_sorted_csv(clicks, output / "first", CANONICAL_ORDER, rows_per_file=40, files_per_folder=4)
     second = export_sorted_csv(clicks.repartition(7), output / "second", CANONICAL_ORDER, rows_per_file=40)
-    files = [path.read_bytes() for path in sorted(Path(first["path"]).glob("part-*"))]
-    assert files == [path.read_bytes() for path in sorted(Path(second["path"]).glob("part-*"))]
+    files = [path.read_bytes() for path in sorted(Path(first["path"]).glob("*/part-*"))]
+    assert files == [path.read_bytes() for path in sorted(Path(second["path"]).glob("*/part-*"))]
+    assert {content.count(b"\n") for content in files[:-1]} == {41} and len(list(Path(first["path"]).glob("*/"))) > 2
     assert (first["sha256"], first["size_bytes"], first["files"]) == (
         second["sha256"],
         sum(map(len, files)),

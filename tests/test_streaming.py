@@ -126,6 +126,14 @@ def test_no_export_file_is_loaded_twice_and_none_is_too_old(output):
     assert rows_of(job.register(), "status", "loaded_rows") == [("loaded", 1)] * 3
 
 
+def test_the_gate_refuses_a_hidden_file_that_the_stream_cannot_see(output):
+    for name in ("a.csv", "_b.csv"):
+        (output / "inbox" / name).write_bytes(f"{HEADER}\n".encode())
+    job = ExportGate(output / "job", inbox=output / "inbox")
+    job.catch_up(arriving_paths(output / "inbox"))
+    assert rows_of(job.register(), "file_name", "status") == [("_b.csv", "refused"), ("a.csv", "loaded")]
+
+
 def test_a_table_of_enough_files_is_replayed_in_several_batches(awkward_tables, output):
     arrivals(output, awkward_tables, "click_log")
     job = QualityMonitor(output / "job")
