@@ -6,95 +6,100 @@ solve (I - Q) T = 1. Every walk ends, because every session does, so there is ex
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import itertools
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clicktrail.errors import NotConverged
 from clicktrail.functions.literals import sql_literal
-from clicktrail.sources.storage import materialize
-
-# A dense system of this many products takes 128 MB and a few seconds.
-DIRECT_LIMIT = 4_000
+from clicktrail.sources.storage import Relay, materialize
 
 _REMEMBERED_DIRECTIONS = 24
 
+# The solver gives up if this many passes in a row fail to shorten the residual at all.
+_IDLE_PASSES = 8
+
 
-def remaining_clicks(steps: DataFrame, direct_limit: int = DIRECT_LIMIT, tolerance: float = 1e-10) -> DataFrame:
+def remaining_clicks(steps: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Per product of `product_steps`: its clicks, its exits and the expected number of further clicks.
 
-    A catalogue counted to be within `direct_limit` is solved in one step. A larger one is solved by distributed
-    iteration, until the relative error of every T is within `tolerance`.
+    It takes as many passes over the steps as it needs to bring the relative error of every T within `tolerance`, and
+    raises `NotConverged` if it cannot.
     """
     steps = materialize(steps)
-    products = materialize(
-        steps.groupBy(F.expr("from_product AS product")).agg(
-            F.expr("sum(moves) AS click_count"), F.expr("sum(if(to_product IS NULL, moves, 0)) AS exits")
-        )
-    )
-    if products.count() <= direct_limit:
-        totals = _solve_directly(steps)
-    else:
-        totals = _solve_iteratively(steps, products, tolerance)
-    return products.join(totals, "product").selectExpr(
-        *products.columns, "if(exits = click_count, 0D, total - 1) AS expected_remaining"
+    products = steps.groupBy(F.expr("from_product AS product")).agg(
+        F.expr("sum(moves) AS click_count"), F.expr("sum(if(to_product IS NULL, moves, 0)) AS exits")
     )
+    solved = _solve(steps.where("to_product IS NOT NULL"), materialize(products), tolerance)
+    return solved.selectExpr(*products.columns, "if(exits = click_count, 0D, total - 1) AS expected_remaining")
 
 
-def _solve_directly(steps: DataFrame) -> DataFrame:
-    def solve(counts: pa.Table) -> pa.Table:
-        products = pc.unique(counts["from_product"])
-        size = len(products)
-        start = pc.index_in(counts["from_product"], products).to_numpy()
-        end = pc.index_in(counts["to_product"], products).fill_null(size).to_numpy()
-        moves = np.zeros((size, size + 1))
-        moves[start, end] = counts["moves"].to_numpy()
-        clicks = moves.sum(axis=1)
-        return pa.table({"product": products, "total": np.linalg.solve(np.diag(clicks) - moves[:, :size], clicks)})
-
-    return steps.groupBy().applyInArrow(solve, "product string, total double")
-
-
-def _solve_iteratively(steps: DataFrame, products: DataFrame, tolerance: float) -> DataFrame:
+def _solve(onward: DataFrame, products: DataFrame, tolerance: float) -> DataFrame:
     """The truncated generalized conjugate residual method (Eisenstat, Elman and Schultz, 1983).
 
     Repeating T <- 1 + QT would take as many passes as the longest walk has clicks, which a crawler makes
     billions; this method removes such slow modes in a pass or two each. It converges because, weighted by clicks,
     I - Q is positive definite. The largest residual bounds the relative error, as (I - Q)^-1 has no negative entry.
+
+    A pass is one action: it stores the residual's `image` under I - Q, and measures all inner products on the way.
     """
-    onward = steps.where("to_product IS NOT NULL")
-    state = products.selectExpr("product", "click_count", "0D AS total", "1D AS residual")
+    state, relay = products.selectExpr("*", "0D AS total", "1D AS residual"), Relay()
     kept: list[int] = []
-    while True:
-        number = kept[-1] + 1 if kept else 0
+    shortest, idle = math.inf, 0
+    for number in itertools.count():
         flows = onward.join(state.selectExpr("product AS to_product", "residual"), "to_product")
         ahead = flows.groupBy(F.expr("from_product AS product")).agg(F.expr("sum(moves * residual) AS ahead"))
-        state = materialize(
-            state.join(ahead, "product", "left").selectExpr(
-                *state.columns, "residual - coalesce(ahead, 0) / click_count AS image"
-            )
+        imaged = state.join(ahead, "product", "left").selectExpr(
+            *state.columns, "residual - coalesce(ahead, 0) / click_count AS image"
         )
-        error, *overlaps = state.selectExpr(
-            "max(abs(residual))",
-            *(f"sum(click_count * image * image_{old}) / sum(click_count * pow(image_{old}, 2))" for old in kept),
-        ).collect()[0]
+        state, inner, error = _store(imaged, kept, relay)
         if error <= tolerance:
-            return state.select("product", "total")
+            return state
 
-        weights = [(sql_literal(overlap), old) for overlap, old in zip(overlaps, kept)]
-        state = state.selectExpr(
-            "*",
-            f"residual{''.join(f' - ({weight}) * direction_{old}' for weight, old in weights)} AS direction_{number}",
-            f"image{''.join(f' - ({weight}) * image_{old}' for weight, old in weights)} AS image_{number}",
-        )
-        best_step = f"sum(click_count * residual * image_{number}) / sum(click_count * pow(image_{number}, 2))"
-        step = sql_literal(state.selectExpr(best_step).collect()[0][0])
+        length = inner["residual", "residual"]
+        shortest, idle = (length, 0) if length < shortest else (shortest, idle + 1)
+        if idle == _IDLE_PASSES or not 0 < inner["image", "image"] < math.inf:
+            raise NotConverged(f"the residual is still {error:.3g} after {number + 1} passes; does every walk end?")
+        state = _advance(state, inner, kept, number)
         kept = [*kept, number][-_REMEMBERED_DIRECTIONS:]
-        state = state.selectExpr(
-            "product",
-            "click_count",
-            f"total + ({step}) * direction_{number} AS total",
-            f"residual - ({step}) * image_{number} AS residual",
-            *(f"{part}_{old}" for old in kept for part in ("direction", "image")),
-        )
+        remembered = (f"{part}_{old}" for old in kept for part in ("direction", "image"))
+        state = state.selectExpr(*products.columns, "total", "residual", *remembered)
+
+
+def _store(state: DataFrame, kept: list[int], relay: Relay) -> tuple[DataFrame, dict[tuple[str, str], float], float]:
+    """The stored state, the inner products of its vectors, weighted by clicks, and the largest residual."""
+    pairs = [("residual", "residual"), ("residual", "image"), ("image", "image")]
+    pairs += [(left, f"image_{old}") for old in kept for left in ("residual", "image", f"image_{old}")]
+    sums = ", ".join(f"sum(click_count * {left} * {right})" for left, right in pairs)
+    seen = Observation()
+    measures = F.expr(f"concat_ws(' ', {sums}) AS inner"), F.expr("coalesce(max(abs(residual)), 0D) AS error")
+    stored = relay.store(state.observe(seen, *measures))
+    return stored, dict(zip(pairs, map(float, seen.get["inner"].split()))), seen.get["error"]
+
+
+def _advance(state: DataFrame, inner: Mapping[tuple[str, str], float], kept: list[int], number: int) -> DataFrame:
+    """Add the direction whose image is orthogonal to the kept ones, and take the best step along each of them."""
+
+    def along_kept(vector: str) -> dict[int, float]:
+        return {old: inner[vector, f"image_{old}"] / (inner[f"image_{old}", f"image_{old}"] or 1) for old in kept}
+
+    def combined(part: str, weights: Mapping[int, float]) -> str:
+        return " + ".join(["0D", *(f"({sql_literal(weight)}) * {part}_{old}" for old, weight in weights.items())])
+
+    overlaps = along_kept("image")
+    reach, length = (
+        inner[vector, "image"] - sum(overlap * inner[vector, f"image_{old}"] for old, overlap in overlaps.items())
+        for vector in ("residual", "image")
+    )
+    # Where the difference has lost its digits, the step waits for the next pass, which measures the length itself.
+    steps = {**along_kept("residual"), number: reach / length if length > 1e-9 * inner["image", "image"] else 0.0}
+    widened = state.selectExpr(
+        "*",
+        f"residual - ({combined('direction', overlaps)}) AS direction_{number}",
+        f"image - ({combined('image', overlaps)}) AS image_{number}",
+    )
+    total, residual = f"total + ({combined('direction', steps)})", f"residual - ({combined('image', steps)})"
+    return widened.withColumns({"total": F.expr(total), "residual": F.expr(residual)})

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from clicktrail.contract import PRODUCT
+from clicktrail.errors import NotConverged
 from clicktrail.operators.absorption import remaining_clicks
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.products import co_views
@@ -63,5 +64,10 @@ def test_remaining_clicks_equal_the_summed_series(spark, request, tables):
 def test_the_distributed_solver_copes_with_a_loop_that_is_left_once_in_a_hundred_thousand_turns(spark):
     crawl = [("A1", "A2", 100_000), ("A2", "A3", 100_000), ("A3", "A1", 99_999), ("A3", None, 2)]
     visits = [("B1", "B1", 3), ("B1", "B2", 2), ("B1", None, 1), ("B2", "A3", 1), ("B2", "B3", 1), ("B3", None, 4)]
-    solved = remaining_clicks(literal_rows(spark, crawl + visits, STEPS), direct_limit=0)
+    solved = remaining_clicks(literal_rows(spark, crawl + visits, STEPS))
     assert_same_rows(rows_of(solved), by_summing_the_series(crawl + visits))
+
+
+def test_a_walk_that_never_ends_is_an_error_and_not_an_answer(spark):
+    with pytest.raises(NotConverged):
+        remaining_clicks(literal_rows(spark, [("A1", "A2", 1), ("A2", "A1", 1), ("B1", None, 1)], STEPS))
