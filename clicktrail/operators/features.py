@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,24 +43,28 @@ FEATURE_INPUTS = (CATEGORY, "colour", "location", "model_photography", "price_2"
 RECENT_CLICKS = 5
 
 
-def with_history(
-    blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT, sums: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Every click with the predictors that look back over its session, and with any further running `sums`.
+def with_history(blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT) -> DataFrame:
+    """Every click with the predictors that look back over its session, and with `seen`, its clicks per class so far.
 
-    Behind a gap in click_order, clicks_so_far falls short of click_order and the others mean nothing.
+    A first click that already has a `seen` stands for all those clicks. Behind a gap in click_order, clicks_so_far
+    falls short of click_order and the others mean nothing.
     """
-    seen = {f"seen_{code}": f"int({CATEGORY} = {code})" for code in contract.classes}
-    clicks = blocks.shifted(category_before=(CATEGORY, -1)).running_sums({**seen, **(sums or {})}).clicks()
-    seen_array = f"array({', '.join(seen)})"
+    given = "seen" if "seen" in blocks.rows.columns else "array()"
+    terms = {
+        f"seen_{code}": f"coalesce(get({given}, {slot}), int({CATEGORY} = {code}))"
+        for slot, code in enumerate(contract.classes)
+    }
+    clicks = blocks.shifted(category_before=(CATEGORY, -1)).running_sums(terms).clicks().drop("seen")
+    seen = f"array({', '.join(terms)})"
     return clicks.selectExpr(
         "*",
+        f"{seen} AS seen",
         f"{CATEGORY} AS {CURRENT}",
         f"coalesce(category_before, {NO_CATEGORY}) AS {PREVIOUS}",
-        f"{' + '.join(seen)} AS clicks_so_far",
-        f"{' + '.join(f'bigint({name} > 0)' for name in seen)} AS distinct_categories_so_far",
-        f"{entry_for(seen_array, CATEGORY, contract.classes)} AS count_current_category_so_far",
-    ).drop("category_before", *seen)
+        f"{' + '.join(terms)} AS clicks_so_far",
+        f"{' + '.join(f'bigint({name} > 0)' for name in terms)} AS distinct_categories_so_far",
+        f"{entry_for(seen, CATEGORY, contract.classes)} AS count_current_category_so_far",
+    ).drop("category_before", *terms)
 
 
 def _feature_table(blocks: SessionBlocks, contract: Contract, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:

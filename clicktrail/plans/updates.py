@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,16 @@ from clicktrail.functions.sessions import IN_SESSION
 from clicktrail.operators.cleaning import as_clean_table, judge_sessions
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.features import CURRENT, FEATURE_SCHEMA, LABEL, features_from_log
+from clicktrail.operators.integrity import Pins, portable_digest
 from clicktrail.operators.lookup import join_lookup
 from clicktrail.plans.runs import job_output
 from clicktrail.session import concurrently
+from clicktrail.sources.dated_log import DatedLog, session_dates
 from clicktrail.sources.session_table import SessionSet, SessionTable
 from clicktrail.sources.storage import Location, Versions, materialize
 
 _SENDING = (*SESSION, "resend_id")
+_RECEIVED = ("line_id", *CLICK_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class CorrectedClicks:
         return SessionTable(Versions(self.folder), f"{self.contract.schema}, session_key string, resend_id bigint")
 
     def is_started(self) -> bool:
-        return bool(self.table.versions.published())
+        return self.table.versions.latest() is not None
 
     def initialize(self, clicks: DataFrame) -> None:
         """Store the clean clicks to start from, unless the table has been started."""
@@ -60,9 +63,10 @@ class CorrectedClicks:
             return version
 
     def _upsert(self, sendings: DataFrame, verdicts: DataFrame, version: Location) -> None:
-        first_clicks = self.table.read().where(f"{ORDER} = 1 AND resend_id IS NOT NULL")
+        sound = verdicts.where("session_fault IS NULL")
+        first_clicks = self.table.read(session_dates(sound)).where(f"{ORDER} = 1 AND resend_id IS NOT NULL")
         stored = first_clicks.selectExpr(*SESSION, "resend_id AS stored_id")
-        newest = verdicts.where("session_fault IS NULL").groupBy(*SESSION).agg(F.expr("max(resend_id) AS resend_id"))
+        newest = sound.groupBy(*SESSION).agg(F.expr("max(resend_id) AS resend_id"))
         newer = newest.join(stored, list(SESSION), "left").where("stored_id IS NULL OR resend_id > stored_id")
         winners = materialize(newer.drop("stored_id"))
         rows = join_lookup(sendings, winners, _SENDING, "left_semi", spread_by=CLICK_COLUMNS)
@@ -92,42 +96,50 @@ class RefreshedFeatures:
     def table(self) -> SessionTable:
         return SessionTable(Versions(self.folder), FEATURE_SCHEMA)
 
-    def _records(self) -> dict[int, dict[str, Any]]:
-        return {
-            number: (folder / "batch.json").read_json() for number, folder in self.table.versions.published().items()
-        }
+    @property
+    def _clicks(self) -> DatedLog:
+        return DatedLog(self.table.versions, "clicks", f"line_id bigint, {self.contract.schema}")
 
     def applied(self) -> dict[str, int]:
         """The names of the applied batches, each with the version that it last made."""
-        return {record["name"]: number for number, record in self._records().items()}
+        versions = self.table.versions.published()
+        return {(folder / "batch.json").read_json()["name"]: number for number, folder in versions.items()}
 
-    def apply(self, name: str, batch: DataFrame, row_count: int | None = None) -> None:
-        """Apply a batch of click log rows, whole or not at all.
+    def apply(self, name: str, batch: DataFrame, content: Pins | None = None) -> None:
+        """Apply a batch of click log rows, whole or not at all. `content` spares taking its pins if they are known.
 
-        A batch is skipped if one of this name and size has been applied. If it has grown since, it is applied
-        again, which is safe because copies of a click count once.
+        A batch is skipped only if one of this name and these very rows has been applied. One that overlaps an
+        earlier batch is safe, because copies of a click count once.
         """
-        record = {"name": name, "row_count": batch.count() if row_count is None else row_count}
-        if record in self._records().values():
+        batch = batch.select(*_RECEIVED)
+        content = content or Pins.of(batch)
+        # Versions that tried this batch leave their name here, so that finding them reads nothing of any other.
+        attempts = self.folder / "attempts" / hashlib.sha256(f"{content.sha256} {name}".encode()).hexdigest()
+        if any(map(self.table.versions.is_published, attempts.matches("*"))):
             return
         with job_output(self.folder, "refresh") as version:
-            earlier = self.table.versions.read_all("clicks", f"line_id bigint, {self.contract.schema}").drop("version")
-            clicks, touched = concurrently(
+            # A session whose own key breaks the contract can never become sound.
+            clicks = batch.where(self.contract.is_valid(SESSION))
+            touched = SessionSet.of(clicks)
+            earlier = touched.rows_in(self._clicks.changes(touched.dates).drop("version"), ["line_id"])
+            concurrently(
                 self.folder.spark,
-                lambda: (version / "clicks").write_table(batch.where(IN_SESSION).selectExpr(*earlier.columns)),
-                lambda: SessionSet.of(batch),
+                lambda: self._clicks.append(clicks, version),
+                lambda: self.table.write(version, features_from_log(clicks.union(earlier), self.contract), touched),
             )
-            rebuilt = features_from_log(clicks.union(touched.rows_in(earlier, ["line_id"])), self.contract)
-            self.table.write(version, rebuilt, touched)
+            record = {"name": name, "row_count": content.row_count, "sha256": content.sha256}
             (version / "batch.json").write_json(record)
+            (attempts / version.name).write_bytes(b"")
 
     def apply_by_month(self, log: DataFrame) -> None:
         """Apply one batch per calendar month of `received_at`, oldest first."""
-        months = log.groupBy(F.expr("trunc(received_at, 'month')")).count()
-        for first_day, row_count in sorted(months.collect()):
+        months = log.groupBy(F.expr("trunc(received_at, 'month')")).agg(
+            F.expr("count(*)"), F.expr(f"string(sum({portable_digest(log, _RECEIVED)}))")
+        )
+        for first_day, row_count, digest in sorted(months.collect()):
             start = f"TIMESTAMP_NTZ '{first_day}'"
             arrivals = log.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
-            self.apply(first_day.isoformat().removesuffix("-01"), arrivals, row_count)
+            self.apply(first_day.isoformat().removesuffix("-01"), arrivals, Pins(_RECEIVED, row_count, digest))
 
     def growth(self) -> DataFrame:
         """Per applied batch and split, what the stored table held after it: rows, sessions and rows that stay."""

@@ -8,45 +8,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from clicktrail.contract import ORDER, SESSION
-from clicktrail.functions.sessions import IN_SESSION
 from clicktrail.operators.blocks import BLOCK, BLOCK_KEY, block_of
 from clicktrail.operators.lookup import fits_broadcast, join_lookup
 from clicktrail.session import concurrently
+from clicktrail.sources.dated_log import DatedLog, session_dates
 from clicktrail.sources.storage import Location, Versions, materialize
 
 SESSION_SCHEMA = ", ".join(f"{name} bigint" for name in SESSION)
 
-_DATE = ("year", "month", "day")
-_RETIRED_SCHEMA = f"{SESSION_SCHEMA}, {BLOCK} bigint, added_in bigint"
-
-
-def date_range_of(rows: DataFrame) -> str:
-    """A SQL filter that holds for all session dates in `rows`, by which a scan can skip the files of other dates."""
-    ranges = ", ".join(f"concat('{name} BETWEEN ', min({name}), ' AND ', max({name}))" for name in _DATE)
-    return rows.selectExpr(f"concat_ws(' AND ', {ranges})").collect()[0][0] or "false"
-
 
 @dataclass(frozen=True)
 class SessionSet:
-    """The sessions that a batch touches, for fetching just their rows from a much larger history."""
+    """The sessions that a batch touches and their dates, for fetching just their rows from a much larger history."""
 
     sessions: DataFrame
     small: bool
-    date_filter: str
+    dates: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame) -> SessionSet:
-        sessions = materialize(rows.where(IN_SESSION).selectExpr(*SESSION).distinct())
-        return cls(
-            sessions,
-            *concurrently(rows.sparkSession, lambda: fits_broadcast(sessions), lambda: date_range_of(sessions)),
-        )
+        """The sessions of rows whose session columns meet the contract."""
+        return cls.listed_in(rows.select(*SESSION).distinct())
+
+    @classmethod
+    def listed_in(cls, sessions: DataFrame) -> SessionSet:
+        """From one row per session, whose further columns `rows_in` then adds to each row."""
+        stored = materialize(sessions)
+        small, dates = concurrently(stored.sparkSession, lambda: fits_broadcast(stored), lambda: session_dates(stored))
+        return cls(stored, small, dates)
 
     def rows_in(self, history: DataFrame, spread_by: Sequence[str] = (ORDER,)) -> DataFrame:
         """The rows of `history` in these sessions."""
-        nearby = history.where(self.date_filter)
-        found = join_lookup(nearby, self.sessions, SESSION, "left_semi", spread_by=spread_by, small=self.small)
-        return found.selectExpr(*history.columns)
+        found = join_lookup(history, self.sessions, SESSION, spread_by=spread_by, small=self.small)
+        return found.select(*history.columns, *self.sessions.drop(*SESSION).columns)
 
 
 @dataclass(frozen=True)
@@ -59,24 +53,32 @@ class SessionTable:
     versions: Versions
     schema: str
 
-    def history(self) -> DataFrame:
-        """Every row ever stored, with the version that it was `added_in` and the one it was `retired_in`, if any."""
-        rows = self.versions.read_all("rows", self.schema).withColumnRenamed("version", "added_in")
-        retired = self.versions.read_all("retired", _RETIRED_SCHEMA).withColumnRenamed("version", "retired_in")
+    @property
+    def _added(self) -> DatedLog:
+        return DatedLog(self.versions, "rows", self.schema)
+
+    @property
+    def _retired(self) -> DatedLog:
+        return DatedLog(self.versions, "retired", f"{SESSION_SCHEMA}, {BLOCK} bigint, added_in bigint")
+
+    def history(self, dates: Sequence[str] | None = None) -> DataFrame:
+        """Every row ever stored for these dates, or for any, with its versions `added_in` and maybe `retired_in`."""
+        rows = self._added.changes(dates).withColumnRenamed("version", "added_in")
+        retired = self._retired.changes(dates).withColumnRenamed("version", "retired_in")
         matched = rows.selectExpr("*", f"{block_of()} AS {BLOCK}").join(retired, [*BLOCK_KEY, "added_in"], "left")
         return matched.selectExpr(*rows.columns, "retired_in")
 
-    def read(self) -> DataFrame:
-        """The table as of the last published version."""
-        return self.history().where("retired_in IS NULL").drop("added_in", "retired_in")
+    def read(self, dates: Sequence[str] | None = None) -> DataFrame:
+        """The table, or some dates of it, as of the last published version."""
+        return self.history(dates).where("retired_in IS NULL").drop("added_in", "retired_in")
 
     def write(self, folder: Location, rows: DataFrame, replaced: SessionSet | None = None) -> None:
-        """Fill the version being published in `folder`: add `rows` and retire all earlier rows of `replaced`."""
+        """For the version being published in `folder`: add `rows` and retire all earlier rows of `replaced`."""
 
         def retire() -> None:
-            current = self.history().where("retired_in IS NULL").selectExpr(*SESSION, ORDER, "added_in")
-            outgoing = replaced.rows_in(current) if replaced else current.limit(0)
-            blocks = outgoing.selectExpr(*SESSION, f"{block_of()} AS {BLOCK}", "added_in")
-            (folder / "retired").write_table(blocks.distinct())
+            if replaced:
+                current = self.history(replaced.dates).where("retired_in IS NULL").select(*SESSION, ORDER, "added_in")
+                blocks = replaced.rows_in(current).selectExpr(*SESSION, f"{block_of()} AS {BLOCK}", "added_in")
+                self._retired.append(blocks.distinct(), folder)
 
-        concurrently(folder.spark, lambda: (folder / "rows").write_table(rows), retire)
+        concurrently(folder.spark, lambda: self._added.append(rows, folder), retire)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.contract import SHOP_CONTRACT, Contract
 from clicktrail.session import using_defaults
+from clicktrail.sources.dated_log import DatedLog
 from clicktrail.sources.storage import Location, Versions, short_lived_scratch
 
 # No row is ever too late, so state has no watermark to expire by. RocksDB keeps it on disk and off the heap.
@@ -36,9 +37,13 @@ class StreamJob(ABC):
         self.batches = Versions(output / "batches")
 
     def change_log(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> ChangeLog:
-        """Declare a keyed table that the job keeps."""
+        """Declare a small keyed table that the job keeps."""
         return ChangeLog(self.batches, name, schema, merge, self.snapshot_every)
 
+    def dated_log(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> DatedLog:
+        """Declare a table of sessions, of which a batch reads and compacts only the dates that it touches."""
+        return DatedLog(self.batches, name, schema, merge, self.snapshot_every)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work."""
         return stream
@@ -59,7 +64,7 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _publish(self, batch: DataFrame, number: int) -> None:
-        if number in self.batches.published():
+        if self.batches.has(number):
             # The job stopped after publishing this batch. Its rows must still flow, for the state to catch up.
             batch.write.format("noop").mode("append").save()
             return
@@ -93,7 +98,7 @@ class ChangeLog:
     def changes(self) -> DataFrame:
         """The last snapshot and all later changes, unmerged, each with the `version` that holds it."""
         parts = []
-        for folder in reversed(self.batches.published().values()):
+        for folder in self.batches.newest_first():
             snapshot = folder / f"{self.name}_snapshot"
             if snapshot.exists():
                 parts.append(snapshot)
@@ -104,13 +109,12 @@ class ChangeLog:
     def read(self) -> DataFrame:
         return self.merge(self.changes())
 
-    def append(self, changes: DataFrame, folder: Location, number: int) -> DataFrame:
-        """Store the changes of the batch being published in `folder`, and return them as `changes` will."""
+    def append(self, changes: DataFrame, folder: Location, number: int) -> None:
+        """Store the changes of the batch being published in `folder`."""
         (folder / self.name).write_table(changes)
-        stored = self.batches.read_parts([folder / self.name], self.schema)
         if (number + 1) % self.snapshot_every == 0:
+            stored = self.batches.read_parts([folder / self.name], self.schema)
             (folder / f"{self.name}_snapshot").write_table(self.merge(self.changes().union(stored)))
-        return stored
 
 
 def latest_by(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -1,24 +1,31 @@
 """Following sessions whose clicks arrive in any order and with any delay. Invalid rows are ignored.
 
 State keyed by session would put a crawler's whole visit in one task and one state entry. These jobs keep their
-state in tables keyed by a part of a session instead, and each batch reads back only the sessions it touches.
+state in tables keyed by a part of a session instead, and each batch reads back only the dates that it touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.contract import CATEGORY, ORDER, SESSION, SHOP_CONTRACT, Contract
+from clicktrail.contract import CATEGORY, NO_CATEGORY, ORDER, SESSION, SHOP_CONTRACT, Contract
 from clicktrail.functions.sessions import SESSION_KEY
 from clicktrail.operators.blocks import SessionBlocks
 from clicktrail.operators.features import CURRENT, HISTORY_PREDICTORS, LABEL, with_history
 from clicktrail.operators.sequences import WORD_SCHEMA, merge_words, order_words, summarize_words
 from clicktrail.operators.transitions import transition_shares
-from clicktrail.sources.session_table import SESSION_SCHEMA, SessionSet, date_range_of
-from clicktrail.sources.storage import Location
+from clicktrail.session import concurrently
+from clicktrail.sources.dated_log import session_dates
+from clicktrail.sources.session_table import SESSION_SCHEMA, SessionSet
+from clicktrail.sources.storage import Location, materialize
 from clicktrail.streaming.base import StreamJob, latest_by
 
+_CLICK = (*SESSION, ORDER)
+
 
 class _ValidClicksJob(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -30,24 +37,31 @@ class SessionProgress(_ValidClicksJob):
 
     def __init__(self, output: Location, contract: Contract = SHOP_CONTRACT):
         super().__init__(output, contract)
-        schema = "session_key string, depth bigint, last_order bigint, verified_order bigint, complete boolean"
-        self.words = self.change_log("words", f"{SESSION_SCHEMA}, {WORD_SCHEMA}", merge_words)
-        self.progress = self.change_log("sessions", schema, latest_by(["session_key"]))
+        schema = f"{SESSION_SCHEMA}, depth bigint, last_order bigint, verified_order bigint"
+        self.words = self.dated_log("words", f"{SESSION_SCHEMA}, {WORD_SCHEMA}", merge_words)
+        self.progress = self.dated_log("sessions", schema, latest_by(SESSION))
 
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
-        arrived = self.words.append(order_words(batch), folder, number)
-        known = arrived.unionByName(SessionSet.of(arrived).rows_in(self.words.changes(), ["word"]))
-        touched = summarize_words(merge_words(known)).selectExpr(
+        arrived = materialize(order_words(batch))
+        touched = SessionSet.of(arrived)
+        known = arrived.unionByName(touched.rows_in(self.words.changes(touched.dates).drop("version"), ["word"]))
+        progress = summarize_words(merge_words(known)).selectExpr(
+            *SESSION, "distinct_orders AS depth", "last_order", "verified_order"
+        )
+        concurrently(
+            folder.spark,
+            lambda: self.words.append(arrived, folder, touched.dates),
+            lambda: self.progress.append(progress, folder, touched.dates),
+        )
+
+    def sessions(self) -> DataFrame:
+        return self.progress.read().selectExpr(
             f"{SESSION_KEY} AS session_key",
-            "distinct_orders AS depth",
+            "depth",
             "last_order",
             "verified_order",
             "verified_order = last_order AS complete",
         )
-        self.progress.append(touched, folder, number)
-
-    def sessions(self) -> DataFrame:
-        return self.progress.read()
 
 
 class TransitionCounts(_ValidClicksJob):
@@ -63,7 +77,7 @@ class TransitionCounts(_ValidClicksJob):
     def __init__(self, output: Location, contract: Contract = SHOP_CONTRACT):
         super().__init__(output, contract)
         schema = f"{SESSION_SCHEMA}, word bigint, {', '.join(f'bits_{code} bigint' for code in contract.classes)}"
-        self.words = self.change_log("words", schema, self._merge)
+        self.words = self.dated_log("words", schema, self._merge)
 
     def _merge(self, words: DataFrame) -> DataFrame:
         return words.groupBy(*SESSION, "word").agg(
@@ -78,9 +92,17 @@ class TransitionCounts(_ValidClicksJob):
         bits = (
             f"if({CATEGORY} = {code}, shiftleft(1L, int({ORDER} - word * 32)), 0L) AS bits_{code}" for code in classes
         )
-        arrived = self.words.append(self._merge(placed.selectExpr(*SESSION, "word", *bits)), folder, number)
+        arrived = materialize(self._merge(placed.selectExpr(*SESSION, "word", *bits)))
+        dates = session_dates(arrived)
+        concurrently(
+            folder.spark,
+            lambda: self.words.append(arrived, folder, dates),
+            lambda: (folder / "matrix").write_table(self._matrix_after(arrived, dates)),
+        )
 
-        earlier = self.words.changes().where(date_range_of(arrived)).join(arrived, [*SESSION, "word"], "left_semi")
+    def _matrix_after(self, arrived: DataFrame, dates: Sequence[str]) -> DataFrame:
+        classes = self.contract.classes
+        earlier = self.words.changes(dates).drop("version").join(arrived, [*SESSION, "word"], "left_semi")
         both = earlier.selectExpr("*", "true AS counted").unionByName(arrived.selectExpr("*", "false AS counted"))
         words = both.groupBy(*SESSION, "word").agg(
             *(F.expr(f"bit_or(if(counted, bits_{code}, 0L)) AS before_{code}") for code in classes),
@@ -98,7 +120,7 @@ class TransitionCounts(_ValidClicksJob):
         )
         gained = words.selectExpr(f"array({gains}) AS gains").selectExpr("inline(gains)")
         total = transition_shares(gained.union(self._stored().drop("probability_pct")), self.contract)
-        (folder / "matrix").write_table(total.withColumnRenamed("moves", "pairs"))
+        return total.withColumnRenamed("moves", "pairs")
 
     def _stored(self) -> DataFrame:
         return self.batches.read_latest("matrix", self._MATRIX_SCHEMA)
@@ -113,28 +135,50 @@ class SessionFeatures(_ValidClicksJob):
     """Writes each click's history predictors as soon as all earlier clicks of its session are in.
 
     Of rival rows at one click_order, that with the lowest line_id counts. If it arrives after another has been
-    used, the rows from there on are written again and replace the earlier ones.
+    used, the rows from there on are written again and replace the earlier ones. Each row keeps its running counts,
+    so a session goes on from the last row before its first new click and is never recomputed from its start.
     """
 
     def __init__(self, output: Location, contract: Contract = SHOP_CONTRACT):
         super().__init__(output, contract)
         click_schema = f"{SESSION_SCHEMA}, {ORDER} bigint, line_id bigint, {CATEGORY} bigint"
-        feature_schema = f"session_key string, {', '.join(f'{name} bigint' for name in (ORDER, *HISTORY_PREDICTORS))}"
-        self.clicks = self.change_log("clicks", click_schema, self._lowest_line)
-        self.rows = self.change_log("features", feature_schema, latest_by(["session_key", ORDER]))
+        predictors = ", ".join(f"{name} bigint" for name in (ORDER, *HISTORY_PREDICTORS))
+        self.clicks = self.dated_log("clicks", click_schema, self._lowest_line)
+        self.rows = self.dated_log("features", f"{SESSION_SCHEMA}, {predictors}, seen array<bigint>", latest_by(_CLICK))
 
     @staticmethod
     def _lowest_line(clicks: DataFrame, *also: str) -> DataFrame:
         values = (F.expr(f"min_by({name}, line_id) AS {name}") for name in ("line_id", CATEGORY, *also))
-        return clicks.groupBy(*SESSION, ORDER).agg(*values)
+        return clicks.groupBy(*_CLICK).agg(*values)
 
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
-        arrived = self.clicks.append(batch.selectExpr(*SESSION, ORDER, "line_id", CATEGORY), folder, number)
-        earlier = SessionSet.of(arrived).rows_in(self.clicks.changes(), ["line_id"])
-        known = self._lowest_line(arrived.selectExpr("*", "1 AS is_new").union(earlier.selectExpr("*", "0")), "is_new")
-        clicks = with_history(SessionBlocks.of(known.drop("line_id"), reach=1), self.contract, {"new_so_far": "is_new"})
-        ready = clicks.where(f"clicks_so_far = {ORDER} AND new_so_far > 0")
-        self.rows.append(ready.selectExpr(f"{SESSION_KEY} AS session_key", ORDER, *HISTORY_PREDICTORS), folder, number)
+        arrived = materialize(self._lowest_line(batch))
+        earlier = self.clicks.changes(session_dates(arrived)).drop("version")
+        outranks = " AND ".join(["old.line_id <= new.line_id", *(f"old.{name} = new.{name}" for name in _CLICK)])
+        counting = materialize(arrived.alias("new").join(earlier.alias("old"), F.expr(outranks), "left_anti"))
+        touched = SessionSet.listed_in(counting.groupBy(*SESSION).agg(F.expr(f"min({ORDER}) AS first_new")))
+        concurrently(
+            folder.spark,
+            lambda: self.clicks.append(counting, folder, touched.dates),
+            lambda: self.rows.append(self._continue(touched, earlier.union(counting)), folder, touched.dates),
+        )
+
+    def _continue(self, touched: SessionSet, clicks: DataFrame) -> DataFrame:
+        """The rows that become ready or change. A session's clicks after its last settled row form a short session."""
+        settled = touched.rows_in(self.rows.changes(touched.dates)).where(f"{ORDER} < first_new")
+        nothing = ("0L", f"{NO_CATEGORY}L", f"array_repeat(0L, {len(self.contract.classes)})", "0L")
+        unstarted = touched.sessions.selectExpr(*SESSION, *nothing)
+        candidates = settled.select(*_CLICK, CURRENT, "seen", "version").union(unstarted)
+        latest = f"max_by(struct({ORDER} AS done, {CURRENT} AS {CATEGORY}, seen), struct({ORDER}, version)) AS last"
+        starts = materialize(candidates.groupBy(*SESSION).agg(F.expr(latest)).select(*SESSION, "last.*"))
+
+        resumed = replace(touched, sessions=starts.select(*SESSION, "done"))
+        later = self._lowest_line(resumed.rows_in(clicks).where(f"{ORDER} > done"), "done")
+        renumbered = later.selectExpr(*SESSION, "done", CATEGORY, "array()", f"try_add({ORDER} - done, 1) AS {ORDER}")
+        tails = starts.selectExpr("*", f"1L AS {ORDER}").union(renumbered.where(f"{ORDER} IS NOT NULL"))
+        followed = with_history(SessionBlocks.of(tails, reach=1), self.contract)
+        ready = followed.where(f"{ORDER} > 1 AND clicks_so_far - done = {ORDER} - 1")
+        return ready.selectExpr(*SESSION, f"clicks_so_far AS {ORDER}", *HISTORY_PREDICTORS, "seen")
 
     def features(self) -> DataFrame:
-        return self.rows.read()
+        return self.rows.read().selectExpr(f"{SESSION_KEY} AS session_key", ORDER, *HISTORY_PREDICTORS)

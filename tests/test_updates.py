@@ -73,3 +73,10 @@ def test_a_month_that_was_applied_before_it_was_over_is_applied_again(spark, out
         features.apply_by_month(log_table(spark, arrived))
     assert features.applied() == {"2008-04": 2}
     assert rows_of(features.table.read()) == rows_of(features_from_log(log_table(spark, clicks)))
+
+
+def test_another_batch_of_the_same_name_and_size_is_not_skipped(spark, output):
+    features = RefreshedFeatures(output)
+    for session_id in (1, 2):
+        features.apply("daily", log_table(spark, session(session_id, [1, 2, 3])))
+    assert rows_of(features.table.read(), "session_id") == [(1,), (1,), (2,), (2,)]
