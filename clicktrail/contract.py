@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -76,6 +76,15 @@ class ColumnRule:
             found["pattern"] = f"CAST({self.name} AS STRING) NOT RLIKE {anchored}"
         return found
 
+    def codes(self) -> Sequence[int]:
+        """All values that the rule allows. It must list them or bound them on both sides."""
+        low, high = self.min_value, self.max_value
+        if self.allowed_values is None:
+            if low is None or high is None:
+                raise ValueError(f"the rule for {self.name} allows codes without end")
+            return range(low, high + 1)
+        return [code for code in self.allowed_values if (low is None or low <= code) and (high is None or code <= high)]
+
     def is_broken(self) -> str:
         """SQL predicate, never null, for rows that break any part of the rule."""
         return f"coalesce({' OR '.join(self.breaches().values()) or 'false'}, false)"
@@ -123,9 +132,32 @@ class Contract:
     def schema(self) -> str:
         return ", ".join(f"{rule.name} {rule.dtype}" for rule in self.rules)
 
-    def is_valid(self) -> str:
-        """SQL predicate, never null, for rows with no null and no broken rule."""
-        return f"(NOT ({' OR '.join(rule.is_broken() for rule in self.rules)}))"
+    def is_valid(self, columns: Sequence[str] = CLICK_COLUMNS) -> str:
+        """SQL predicate, never null, for rows with no null and no broken rule in these columns."""
+        return f"(NOT ({' OR '.join(self.rule(name).is_broken() for name in columns)}))"
+
+    def expectations(self) -> dict[tuple[str, str], str]:
+        """In words, what each rule expects of each column. Rules on whole rows or headers have the column ''."""
+        expected = {
+            ("header_collision", ""): "headers that stay distinct when normalized",
+            ("unread_file", ""): "a file name that starts with neither '_' nor '.'",
+            ("duplicate_rows", ""): "no row twice",
+            ("duplicate_click_order", ORDER): "no order twice in a session",
+            ("click_order_sequence", ORDER): "the orders 1..n in every session",
+            ("month_coverage", "month"): f"rows of each of the months {list(self.months)}",
+        }
+        for rule in self.rules:
+            bounds = (("at least", rule.min_value), ("at most", rule.max_value))
+            wording = {
+                "missing_column": "a column of this name",
+                "dtype": f"values of type {rule.dtype}",
+                "null_values": "a value in every row",
+                "allowed_values": f"one of {list(rule.allowed_values or ())}",
+                "range": " and ".join(f"{side} {bound}" for side, bound in bounds if bound is not None),
+                "pattern": f"text that matches {rule.pattern}",
+            }
+            expected |= {(name, rule.name): wording[name] for name in ("missing_column", "dtype", *rule.breaches())}
+        return expected
 
     def to_dict(self) -> dict[str, Any]:
         return asdict(self)

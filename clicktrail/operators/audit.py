@@ -12,10 +12,8 @@ from clicktrail.contract import CATEGORY, ORDER, SESSION, SHOP_CONTRACT, UNKNOWN
 from clicktrail.functions.literals import sql_list
 from clicktrail.functions.numeric import entry_for
 from clicktrail.functions.sessions import SESSION_KEY, split_of
-from clicktrail.operators.blocks import SessionBlocks
 from clicktrail.operators.counting import grid
 from clicktrail.operators.features import FEATURE_INPUTS, IDENTIFIERS, LABEL, PREDICTORS, build_features, split_manifest
-from clicktrail.sources.storage import materialize
 
 # Parts of a column name that betray knowledge of later clicks.
 FORBIDDEN_NAME_PARTS = ("future", "final", "next_", "last_", "session_length")
@@ -24,17 +22,19 @@ MIN_ROWS_PER_SPLIT = 4
 _CLICK = [*SESSION, ORDER]
 
 
-def _with_true_labels(blocks: SessionBlocks) -> DataFrame:
-    clicks = blocks.shifted(expected_label=(CATEGORY, 1)).clicks()
-    return clicks.selectExpr("*", "expected_label IS NULL AS is_last")
+def _with_true_labels(clicks: DataFrame) -> DataFrame:
+    """Each click's key with the category at the next click_order. It shares no code with the features' windows."""
+    both = clicks.selectExpr(*SESSION, f"stack(2, {ORDER}, NULL, {ORDER} - 1, {CATEGORY}) AS ({ORDER}, label)")
+    paired = both.groupBy(*_CLICK).agg(F.expr("max(label) AS expected_label"), F.expr("any(label IS NULL) AS clicked"))
+    return paired.where("clicked").selectExpr(*_CLICK, "expected_label", "expected_label IS NULL AS is_last")
 
 
-def label_findings(labelled: DataFrame, blocks: SessionBlocks) -> DataFrame:
+def label_findings(labelled: DataFrame, clicks: DataFrame) -> DataFrame:
     """The rows at which a labelled table departs from the true click sequence.
 
     A finding is final_click_kept, row_missing, wrong_label or, for a row that is no clean click, unknown_click.
     """
-    truth = _with_true_labels(blocks).selectExpr(*_CLICK, "expected_label", "is_last")
+    truth = _with_true_labels(clicks)
     stated = labelled.selectExpr(*_CLICK, f"{LABEL} AS stated_label", "true AS stated")
     finding = """
         CASE WHEN is_last IS NULL THEN 'unknown_click'
@@ -99,17 +99,15 @@ def _sequence_checks(
     predictors: Sequence[str],
 ) -> DataFrame:
     """The three checks that compare rows. They share joins on single clicks, so a long session is no hot key."""
-    truth = materialize(_with_true_labels(SessionBlocks.of(clicks.select(*_CLICK, *FEATURE_INPUTS), reach=1)))
+    last_clicks = clicks.groupBy(*SESSION).agg(F.expr(f"max({ORDER}) AS {ORDER}"), F.expr("true AS is_last"))
     rotated = entry_for(f"array({sql_list([*contract.classes[1:], contract.classes[0]])})", CATEGORY, contract.classes)
-    changed = truth.withColumn(CATEGORY, F.expr(f"if(is_last, {rotated}, {CATEGORY})"))
+    marked = clicks.select(*_CLICK, *FEATURE_INPUTS).join(last_clicks, _CLICK, "left")
+    changed = marked.withColumn(CATEGORY, F.expr(f"if(is_last, {rotated}, {CATEGORY})")).drop("is_last")
 
     inputs = f"struct({', '.join(predictors)})"
     stored = features.selectExpr(*_CLICK, f"{inputs} AS stored", LABEL)
-    rebuilt = build(changed.drop("expected_label", "is_last")).selectExpr(
-        *_CLICK, f"{inputs} AS rebuilt", f"{LABEL} AS rebuilt_label"
-    )
-    expected = truth.selectExpr(*_CLICK, "expected_label", "is_last")
-    compared = expected.join(rebuilt.hint("merge"), _CLICK, "left").join(stored, _CLICK, "full")
+    rebuilt = build(changed).selectExpr(*_CLICK, f"{inputs} AS rebuilt", f"{LABEL} AS rebuilt_label")
+    compared = _with_true_labels(clicks).join(rebuilt.hint("merge"), _CLICK, "left").join(stored, _CLICK, "full")
     sessions = compared.groupBy(*SESSION).agg(
         F.expr("count(is_last) AS clicks"),
         F.expr("count(stored) AS feature_rows"),

@@ -50,30 +50,41 @@ def _quantile(value: str, fraction: float) -> str:
     return rounded(f"{low} + ({high} - {low}) * double(max({position} % 1))")
 
 
-def _statistics(histogram: DataFrame, value: str, weight: str, extra: Mapping[str, str]) -> DataFrame:
+def _mean(value: str, weight: str, window: str = "") -> str:
+    return f"sum(double({value}) * {weight}) {window} / sum({weight}) {window}"
+
+
+def _overall(value: str, weight: str, window: str = "") -> str:
+    return f"struct(sum({weight}) {window} AS size, {_mean(value, weight, window)} AS mean) AS overall"
+
+
+def _statistics(ranked: DataFrame, value: str, weight: str, extra: Mapping[str, str]) -> DataFrame:
     """Count, extremes, mean, exact median and population deviation of values given with their frequencies.
 
-    However many distinct values there are, they are ranked in parallel and never gathered in one task.
+    Each row also has the weight `reached` up to and including it, and the `overall` size and mean.
     """
-    ranked = with_running_total(histogram, [name for name in histogram.columns if name != weight], weight, "reached")
-    mean = f"sum(double({value}) * {weight}) / sum({weight})"
-    overall = ranked.selectExpr(f"struct(sum({weight}) AS size, {mean} AS mean)").scalar()
     measures = {
         weight: f"coalesce(sum({weight}), 0)",
         f"{value}_min": f"min({value})",
         f"{value}_max": f"max({value})",
-        f"{value}_mean": rounded(mean),
+        f"{value}_mean": rounded(_mean(value, weight)),
         f"{value}_median": _quantile(value, 0.5),
         f"{value}_std": rounded(f"sqrt(sum(pow({value} - overall.mean, 2) * {weight}) / sum({weight}))"),
         **extra,
     }
-    return ranked.withColumn("overall", overall).selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items()))
+    return ranked.selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items()))
 
 
 def depth_statistics(sessions: DataFrame) -> DataFrame:
-    """One row on the sessions' `depth`. Percentiles are exact and interpolated."""
+    """One row on the sessions' `depth`. Percentiles are exact and interpolated.
+
+    One window ranks the distinct depths, of which n clicks make no more than the square root of 2n.
+    """
     tail = {f"depth_p{point}": _quantile("depth", point / 100) for point in (90, 99)}
-    return _statistics(count_by(sessions, ["depth"], "sessions"), "depth", "sessions", tail)
+    ranked = count_by(sessions, ["depth"], "sessions").selectExpr(
+        "*", "sum(sessions) OVER (ORDER BY depth) AS reached", _overall("depth", "sessions", "OVER ()")
+    )
+    return _statistics(ranked, "depth", "sessions", tail)
 
 
 def depth_buckets(sessions: DataFrame) -> DataFrame:
@@ -122,12 +133,18 @@ def top_countries(clicks: DataFrame, codebook: DataFrame, limit: int = 15) -> Da
 
 
 def price_summary(clicks: DataFrame) -> DataFrame:
-    """One row on the viewed prices, each click weighing the same. The above-average flag is read, not recomputed."""
+    """One row on the viewed prices, each click weighing the same. The above-average flag is read, not recomputed.
+
+    However many distinct prices there are, they are ranked in parallel and never gathered in one task.
+    """
     extra = {
         "distinct_prices": "count(DISTINCT price)",
         "above_category_avg_pct": percent(f"sum(if({ABOVE_CATEGORY_AVERAGE}, click_count, 0))", "sum(click_count)"),
     }
-    return _statistics(count_by(clicks, ["price", "price_2"], "click_count"), "price", "click_count", extra)
+    counted = count_by(clicks, ["price", "price_2"], "click_count")
+    ranked = with_running_total(counted, ["price", "price_2"], "click_count", "reached")
+    overall = ranked.selectExpr(_overall("price", "click_count")).scalar()
+    return _statistics(ranked.withColumn("overall", overall), "price", "click_count", extra)
 
 
 def price_histogram(clicks: DataFrame, bins: int = 20) -> DataFrame:

@@ -1,13 +1,14 @@
 """Judging raw export files, each by itself, and taking the clicks of those that pass.
 
 A file passes if its headers are distinct and complete, every data line is a valid row and every session in it
-is ordered exactly 1..n. One cheap pass decides that; only refused files are then examined rule by rule.
+is ordered exactly 1..n. The pass that parses the lines decides that, and counts the faults of the other files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from clicktrail.contract import CANONICAL_ORDER, CLEAN_COLUMNS, CLICK_COLUMNS, ORDER, SESSION, SHOP_CONTRACT, Contract
 from clicktrail.functions.literals import sql_list
 from clicktrail.functions.sessions import IN_SESSION
+from clicktrail.operators.blocks import BLOCK, block_of
 from clicktrail.operators.counting import count_by
 from clicktrail.operators.lookup import fits_broadcast, join_lookup
-from clicktrail.operators.ordering import with_row_numbers
-from clicktrail.operators.sequences import OUT_OF_SEQUENCE, REPEATS_AN_ORDER, sequence_summary
-from clicktrail.operators.validation import Check, column_checks, failed_checks
+from clicktrail.operators.ordering import with_total_before
+from clicktrail.operators.sequences import OUT_OF_SEQUENCE, REPEATS_AN_ORDER
+from clicktrail.operators.validation import Check, check_names, column_checks, sessions_and_failures
 from clicktrail.sources.exports import Exports
 from clicktrail.sources.storage import Location, materialize, scratch
 
@@ -38,43 +40,51 @@ _LEDGER_STEPS = {
 
 @dataclass(frozen=True)
 class Screening:
-    """Exports parsed once and stored: their typed `rows`, their `sessions` per file and a verdict on each file."""
+    """Exports parsed once: their typed `rows`, the `findings` per session and failed check, and a verdict per file."""
 
     exports: Exports
     rows: DataFrame
-    sessions: DataFrame
+    findings: DataFrame
 
     @classmethod
-    def of(cls, lines: DataFrame, contract: Contract = SHOP_CONTRACT, folder: Location | None = None) -> Screening:
-        """Screen export lines, keeping the three tables in `folder` if one is given."""
+    def of(
+        cls,
+        lines: DataFrame,
+        contract: Contract = SHOP_CONTRACT,
+        folder: Location | None = None,
+        keep_rows: bool = True,
+    ) -> Screening:
+        """Screen export lines, keeping the tables in `folder` if one is given. Verdicts alone need no `keep_rows`."""
         folder = folder or scratch(lines.sparkSession)
-        exports = Exports.of(lines, contract)
-        rows = (folder / "rows").write_table(exports.rows())
-        summary = sequence_summary(rows, _FILE_SESSION, {"invalid_rows": f"int(NOT {contract.is_valid()})"})
-        sessions = (folder / "sessions").write_table(
-            summary.selectExpr(
+        exports, checks = Exports.of(lines, contract), _cell_checks(contract)
+        rows = (folder / "rows").write_table(exports.rows()) if keep_rows else exports.rows()
+        findings = (folder / "findings").write_table(
+            sessions_and_failures(rows, checks, ["file_name"]).selectExpr(
                 *_FILE_SESSION,
-                "invalid_rows",
+                "check_no",
+                "lines",
                 f"{IN_SESSION} AND {REPEATS_AN_ORDER} AS repeats",
                 f"{IN_SESSION} AND {OUT_OF_SEQUENCE} AS broken",
             )
         )
-        faults = sessions.groupBy("file_name").agg(
-            F.expr("count(*) AS sessions"),
-            F.expr("sum(invalid_rows) AS invalid_rows"),
+        cell_issue = f"struct({', '.join(check_names(checks))}, lines AS offenders)"
+        faults = findings.groupBy("file_name").agg(
+            F.expr(f"collect_list({cell_issue}) FILTER (WHERE check_no IS NOT NULL) AS cell_issues"),
+            F.expr("count(check_no) AS failed_checks"),
+            F.expr("count_if(check_no IS NULL) AS sessions"),
             F.expr("count_if(repeats) AS repeating_sessions"),
             F.expr("count_if(broken) AS broken_sessions"),
         )
-        passes = "colliding_names = 0 AND array_min(positions) > 0 AND invalid_rows = 0 AND broken_sessions = 0"
-        counted = exports.files.join(faults, "file_name", "left").fillna(0, faults.columns[1:])
+        passes = "colliding_names = 0 AND array_min(positions) > 0 AND failed_checks = 0 AND broken_sessions = 0"
+        counted = exports.files.join(faults, "file_name", "left").fillna(0, faults.columns[2:])
         files = (folder / "files").write_table(counted.selectExpr("*", f"{passes} AS passes"))
-        return cls(replace(exports, files=files), rows, sessions)
+        return cls(replace(exports, files=files), rows, findings)
 
     @classmethod
     def load(cls, lines: DataFrame, contract: Contract, folder: Location) -> Screening:
         """The screening that `of` left in `folder` for the same lines."""
-        files, rows, sessions = ((folder / name).read_table() for name in ("files", "rows", "sessions"))
-        return cls(Exports(lines, files, fits_broadcast(files), contract), rows, sessions)
+        files, rows, findings = ((folder / name).read_table() for name in ("files", "rows", "findings"))
+        return cls(Exports(lines, files, fits_broadcast(files), contract), rows, findings)
 
     @property
     def files(self) -> DataFrame:
@@ -90,12 +100,12 @@ class Screening:
         return self._of_files(self.rows.selectExpr("file_name", "line_no", *CLICK_COLUMNS), "passes")
 
     def passing_sessions(self) -> DataFrame:
-        """The session columns and file_name of each session in a file that passes."""
-        return self._of_files(self.sessions.selectExpr(*_FILE_SESSION), "passes", SESSION)
+        """The session columns, file_name and `lines` of each session in a file that passes."""
+        return self._of_files(self.findings.selectExpr(*_FILE_SESSION, "lines"), "passes", SESSION)
 
     def accepted_clicks(self) -> DataFrame:
         """The passing rows, a session exported more than once counting only from the greatest file name."""
-        passing = self.passing_sessions()
+        passing = self.passing_sessions().drop("lines")
         newest = passing.groupBy(*SESSION).agg(F.expr("max(file_name) AS file_name"))
         superseded = materialize(passing.join(newest.hint("merge"), list(_FILE_SESSION), "left_anti"))
         accepted = join_lookup(self.passing_rows(), superseded, _FILE_SESSION, "left_anti", spread_by=["line_no"])
@@ -103,10 +113,12 @@ class Screening:
 
     def failure_reports(self) -> DataFrame:
         """One record per refused file: its failed rules, all its issues and what to do about them."""
-        return self.issues().where("rule != 'pass'").groupBy("file_name").agg(
+        wording = ((f"{rule} {name}", text) for (rule, name), text in self.exports.contract.expectations().items())
+        expected = f"map({sql_list(chain(*wording))})[rule || ' ' || column_name] AS expected"
+        return self.issues().where("rule != 'pass'").selectExpr("*", expected).groupBy("file_name").agg(
             F.expr("'FAIL' AS status"),
             F.expr("sort_array(collect_set(rule)) AS validation_rules"),
-            F.expr("sort_array(collect_list(struct(rule, column_name, offenders))) AS issues"),
+            F.expr("sort_array(collect_list(struct(rule, column_name, offenders, expected))) AS issues"),
             F.expr("'Export the file again; none of its rows were loaded.' AS remedy"),
         )
 
@@ -116,10 +128,9 @@ class Screening:
         A collision ends a file's checks, a missing column its own, and a mistyped column is spared its value
         rule. Sessions are only judged where their key and order could be read.
         """
-        counted = self._cell_issues().unionByName(self._repeated_lines()).groupBy("file_name")
-        found = counted.agg(F.expr("collect_list(struct(rule, column_name, offenders)) AS found"))
-        files = self.files.join(found, "file_name", "left").withColumn("found", F.expr("coalesce(found, array())"))
-        files = files.selectExpr(
+        copies = f"if(copies > 0, array({_issue('duplicate_rows', '', 'copies')}), array())"
+        files = self.files.join(self._repeated_lines(), "file_name", "left")
+        files = files.selectExpr("*", f"concat(coalesce(cell_issues, array()), {copies}) AS found").selectExpr(
             "*",
             f"filter(array({sql_list(CLICK_COLUMNS)}), (name, slot) -> positions[slot] = 0) AS missing",
             "filter(found, issue -> issue.rule = 'dtype').column_name AS mistyped",
@@ -135,6 +146,7 @@ class Screening:
         keys_readable = f"NOT arrays_overlap(concat(missing, mistyped), array({sql_list(CANONICAL_ORDER)}))"
         listed = f"""
             CASE WHEN passes THEN array({_issue("pass", "", "0")})
+                 WHEN unread THEN array({_issue("unread_file", "", "1")})
                  WHEN colliding_names > 0 THEN array({_issue("header_collision", "", "colliding_names")})
                  ELSE concat(
                      transform(missing, name -> struct('missing_column' AS rule, name AS column_name, 1L AS offenders)),
@@ -143,35 +155,23 @@ class Screening:
             END"""
         return files.selectExpr("file_name", f"inline({listed})")
 
-    def _cell_issues(self) -> DataFrame:
-        """Offending cells per file, rule and column. A cell that is null for being no integer counts as mistyped."""
-        checks = []
-        for check in column_checks(self.exports.contract.rules):
-            mistyped = f"mistyped_{check.column_name}"
-            if check.rule == "null_values" and mistyped in self.rows.columns:
-                checks.append(Check("dtype", check.column_name, mistyped))
-                checks.append(Check("null_values", check.column_name, f"{check.fails} AND NOT {mistyped}"))
-            else:
-                checks.append(check)
-        failures = failed_checks(self._of_files(self.rows, "invalid_rows > 0"), checks, ["file_name"])
-        return count_by(failures, ["file_name", "rule", "column_name"], "offenders")
-
     def _repeated_lines(self) -> DataFrame:
         """Copies of earlier lines per file. A file that passes has none, for they would break a session's order."""
         lines = count_by(self.exports.where("NOT passes").data_lines(), ["file_name", "text"], "times")
-        copies = lines.where("times > 1").groupBy("file_name").agg(F.expr("sum(times - 1) AS offenders"))
-        return copies.selectExpr("*", "'duplicate_rows' AS rule", "'' AS column_name")
+        return lines.where("times > 1").groupBy("file_name").agg(F.expr("sum(times - 1) AS copies"))
 
     def ledger(self) -> DataFrame:
         """Per passing file, the cleaning steps with the rows each affects, and the shape going in and coming out.
 
-        Both numberings begin with the file name, so a row moves within its file exactly when they differ.
+        Nothing is sorted for it: a row's sorted place is its click_order plus the lines of the file's earlier sessions.
         """
         rows = self.passing_rows().selectExpr("file_name", "line_no", *CANONICAL_ORDER)
-        as_written = with_row_numbers(rows, ["file_name", "line_no"], "written_at")
-        as_sorted = with_row_numbers(as_written, ["file_name", *CANONICAL_ORDER], "sorted_at")
-        moves = as_sorted.groupBy("file_name").agg(
-            F.expr("count(*) AS output_rows"), F.expr("count_if(written_at != sorted_at) AS moved_rows")
+        written = with_total_before(rows, ["file_name"], ["line_no"], "1L", "lines_before")
+        sessions = with_total_before(self.passing_sessions(), ["file_name"], CANONICAL_ORDER[:-1], "lines", "start")
+        starts = sessions.selectExpr("*", f"explode(sequence(0L, {block_of('lines')})) AS {BLOCK}")
+        placed = written.selectExpr("*", f"{block_of()} AS {BLOCK}").join(starts, [*_FILE_SESSION, BLOCK])
+        moves = placed.groupBy("file_name").agg(
+            F.expr("count(*) AS output_rows"), F.expr(f"count_if(lines_before + 1 != start + {ORDER}) AS moved_rows")
         )
         steps = ", ".join(
             f"{number}L, '{step}', {affected}" for number, (step, affected) in enumerate(_LEDGER_STEPS.items(), 1)
@@ -187,5 +187,18 @@ class Screening:
         )
 
 
+def _cell_checks(contract: Contract) -> list[Check]:
+    """The contract's checks on typed rows. A cell that is null for being no integer counts as mistyped."""
+    checks = []
+    for check in column_checks(contract.rules):
+        mistyped = f"mistyped_{check.column_name}"
+        if check.rule == "null_values" and contract.rule(check.column_name).dtype == "bigint":
+            checks.append(Check("dtype", check.column_name, mistyped))
+            checks.append(Check("null_values", check.column_name, f"{check.fails} AND NOT {mistyped}"))
+        else:
+            checks.append(check)
+    return checks
+
+
 def _issue(rule: str, column_name: str, offenders: str) -> str:
     return f"struct('{rule}' AS rule, '{column_name}' AS column_name, bigint({offenders}) AS offenders)"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from clicktrail.functions.numeric import percent
 from clicktrail.functions.text import plain_decimal
 from clicktrail.operators import describe, transitions
 from clicktrail.operators.blocks import SessionBlocks
-from clicktrail.operators.counting import side_by_side
+from clicktrail.operators.counting import literal_rows, side_by_side
 from clicktrail.operators.features import CURRENT, LABEL
 from clicktrail.session import concurrently
 from clicktrail.sources.storage import materialize
@@ -31,6 +32,13 @@ _TALLIES = {
     "codes": describe.CODED_COLUMNS,
 }
 
+# The contract's codes bound these, so one task takes each through all its steps without a shuffle.
+_BOUNDED_TALLIES = ("moves", "countries", "codes")
+
+_QUOTED_TABLES = (
+    "session_depth", "months", "categories", "stickiness", "countries", "price", "letter_anomalies", "spread"
+)
+
 
 @dataclass(frozen=True)
 class Description:
@@ -59,7 +67,8 @@ class Description:
         return cls(materialize(counts), codebook, contract)
 
     def _tally(self, name: str) -> DataFrame:
-        return self.counts.where(f"tally = '{name}'").selectExpr(*_TALLIES[name], "click_count")
+        counts = self.counts.where(f"tally = '{name}'").selectExpr(*_TALLIES[name], "click_count")
+        return counts.coalesce(1) if name in _BOUNDED_TALLIES else counts
 
     def _moves(self) -> DataFrame:
         return self._tally("moves").where(f"{LABEL} IS NOT NULL").toDF(CURRENT, LABEL, "moves")
@@ -67,29 +76,47 @@ class Description:
     def _sessions(self) -> DataFrame:
         return self._tally("sessions").where("depth IS NOT NULL").withColumnRenamed("click_count", "sessions")
 
-    @cached_property
-    def tables(self) -> dict[str, DataFrame]:
-        """The descriptive tables by name. Each has a few dozen rows at most."""
-        sessions, moves, codebook, contract = self._sessions(), self._moves(), self.codebook, self.contract
+    def _spread(self) -> DataFrame:
+        return self.counts.selectExpr(
+            "array_sort(collect_set(month)) AS months",
+            "bigint(size(collect_set(day))) AS days",
+            "bigint(size(collect_set(colour))) AS colours",
+            f"count(DISTINCT {PRODUCT}) AS products",
+            "sum(if(depth = 1, click_count, 0)) AS single_click_sessions",
+            "coalesce(sum(null_cells * click_count), 0) AS null_cells",
+            "coalesce(sum(if(repeated, click_count, 0)), 0) AS repeats",
+        )
+
+    def tables(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """The descriptive tables of these names, or all. Each is computed once, and has a few dozen rows at most."""
+        spark, codebook, contract = self.counts.sparkSession, self.codebook, self.contract
         makers = {
-            "session_depth": lambda: describe.depth_statistics(sessions),
-            "depth_buckets": lambda: describe.depth_buckets(sessions),
-            "months": lambda: describe.month_coverage(sessions),
+            "session_depth": lambda: describe.depth_statistics(self._sessions()),
+            "depth_buckets": lambda: describe.depth_buckets(self._sessions()),
+            "months": lambda: describe.month_coverage(self._sessions()),
             "categories": lambda: describe.category_frequency(self._tally("moves"), codebook, contract),
-            "transitions": lambda: transitions.transition_shares(moves, contract),
-            "stickiness": lambda: transitions.category_stickiness(moves, codebook, contract),
+            "transitions": lambda: transitions.transition_shares(self._moves(), contract),
+            "stickiness": lambda: transitions.category_stickiness(self._moves(), codebook, contract),
             "countries": lambda: describe.top_countries(self._tally("countries"), codebook),
             "codes": lambda: describe.coded_frequency(self._tally("codes"), codebook),
             "price": lambda: describe.price_summary(self._tally("prices")),
             "price_histogram": lambda: describe.price_histogram(self._tally("prices")),
             "product_letters": lambda: describe.product_prefix_counts(self._tally("products")),
             "letter_anomalies": lambda: describe.prefix_anomalies(self._tally("products"), codebook),
+            "spread": self._spread,
         }
-        return dict(zip(makers, concurrently(self.counts.sparkSession, *makers.values())))
 
-    def headline(self) -> DataFrame:
+        def computed(name: str) -> DataFrame:
+            table = makers[name]()
+            return literal_rows(spark, table.collect(), table.schema)
+
+        names = names or list(makers)
+        return dict(zip(names, concurrently(spark, *(partial(computed, name) for name in names))))
+
+    def headline(self, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """The one record of figures that reports quote. Without clicks, counts and percentages are 0, the rest null."""
-        tables = self.tables
+        tables = tables or self.tables(_QUOTED_TABLES)
+        categories = tables["categories"].where("click_count > 0")
         parts = side_by_side(
             self.counts.sparkSession,
             depth=tables["session_depth"],
@@ -97,20 +124,10 @@ class Description:
             price=tables["price"],
             country=tables["countries"].where("place = 1"),
             busiest=tables["months"].where("is_busiest"),
-            category=tables["categories"].where("click_count > 0").selectExpr(
-                "min_by(struct(code, label, share_pct), struct(-click_count, code)) AS top",
-                f"max(if(code = {SALE_CATEGORY}, share_pct, NULL)) AS sale_pct",
-            ),
-            spread=self.counts.selectExpr(
-                "array_sort(collect_set(month)) AS months",
-                "bigint(size(collect_set(day))) AS days",
-                "bigint(size(collect_set(colour))) AS colours",
-                "sum(if(depth = 1, click_count, 0)) AS single_click_sessions",
-                "coalesce(sum(null_cells * click_count), 0) AS null_cells",
-                "coalesce(sum(if(repeated, click_count, 0)), 0) AS repeats",
-            ),
-            products=self._tally("products").selectExpr(f"count(DISTINCT {PRODUCT}) AS total"),
-            letters=tables["letter_anomalies"].selectExpr("coalesce(sum(deviating_rows), 0) AS mismatches"),
+            category=categories.orderBy(F.desc("click_count"), "code").limit(1),
+            sale=categories.where(f"code = {SALE_CATEGORY}"),
+            spread=tables["spread"],
+            letters=tables["letter_anomalies"].limit(1),
         )
         figures = {
             "rows": "price.click_count",
@@ -121,16 +138,16 @@ class Description:
             "months_list": "if(depth.sessions > 0, concat('[', array_join(spread.months, ', '), ']'), NULL)",
             "days_count": "spread.days",
             "distinct_countries": "coalesce(country.distinct_countries, 0)",
-            "distinct_products": "products.total",
+            "distinct_products": "spread.products",
             "distinct_colours": "spread.colours",
             "clicks_per_session_mean": "depth.depth_mean",
             "clicks_per_session_median": "depth.depth_median",
             "clicks_per_session_max": "depth.depth_max",
             "single_click_session_pct": percent("spread.single_click_sessions", "depth.sessions"),
-            "top_category_code": "category.top.code",
-            "top_category_label": "category.top.label",
-            "top_category_share_pct": "coalesce(category.top.share_pct, 0D)",
-            "sale_category_share_pct": "coalesce(category.sale_pct, 0D)",
+            "top_category_code": "category.code",
+            "top_category_label": "category.label",
+            "top_category_share_pct": "coalesce(category.share_pct, 0D)",
+            "sale_category_share_pct": "coalesce(sale.share_pct, 0D)",
             "next_same_category_pct": "sticky.same_pct",
             "strongest_transition_from_label": "if(depth.sessions > 0, sticky.from_label, NULL)",
             "strongest_transition_to_label": "if(depth.sessions > 0, sticky.to_label, NULL)",
@@ -147,7 +164,7 @@ class Description:
             "price_above_category_avg_pct": "price.above_category_avg_pct",
             "null_total": "spread.null_cells",
             "duplicate_rows": "spread.repeats",
-            "first_letter_mismatch_count": "letters.mismatches",
+            "first_letter_mismatch_count": "coalesce(letters.mismatch_total, 0)",
         }
         return parts.selectExpr(*(f"{value} AS `{name}`" for name, value in figures.items()))
 

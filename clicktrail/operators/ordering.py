@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.contract import CANONICAL_ORDER
+from clicktrail.operators.blocks import block_of
 from clicktrail.sources.storage import materialize
 
 _ROWS_PER_STRETCH = 1024
@@ -46,6 +47,23 @@ def with_running_total(table: DataFrame, order_by: Sequence[str], column: str, n
     return ranged.join(F.broadcast(shifts), "range_no").selectExpr(*table.columns, total)
 
 
+def with_total_before(
+    table: DataFrame, group_by: Sequence[str], order_by: Sequence[str], term: str, name: str
+) -> DataFrame:
+    """Add the sum of a SQL `term` over the group's earlier rows, without storing or range-sorting anything.
+
+    `order_by` must tell a group's rows apart, and end in a counter such as a line number; its other columns have few
+    values. The counter is cut into blocks as a session is, so that no window sees more than its square root.
+    """
+    coarse = [*order_by[:-1], "stretch"]
+    stretch = [*group_by, *coarse]
+    rows = table.selectExpr("*", f"{block_of(order_by[-1])} AS stretch")
+    across = f"sum(size) OVER (PARTITION BY {', '.join(group_by)} ORDER BY {', '.join(coarse)}) - size AS shift"
+    shifts = rows.groupBy(*stretch).agg(F.expr(f"sum({term}) AS size")).selectExpr(*stretch, across)
+    within = f"sum({term}) OVER (PARTITION BY {', '.join(stretch)} ORDER BY {order_by[-1]} ROWS UNBOUNDED PRECEDING)"
+    return rows.join(shifts.hint("merge"), stretch).selectExpr(*table.columns, f"shift + {within} - {term} AS {name}")
+
+
 def with_successor(
     table: DataFrame, group_by: Sequence[str], order_by: Sequence[str], column: str, name: str
 ) -> DataFrame:

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.contract import CLICK_COLUMNS, ORDER, PRODUCT, SESSION, SHOP_CONTRACT, Contract
 from clicktrail.functions.literals import sql_list
-from clicktrail.functions.sessions import IN_SESSION, split_of
+from clicktrail.functions.sessions import SESSION_KEY, split_of
 from clicktrail.operators.blocks import SessionBlocks
-from clicktrail.operators.counting import by_scope
+from clicktrail.operators.counting import by_scope, grid
 
 # HyperLogLog with 2^14 registers: a standard error under 1% from at most 8 kB.
 SKETCH_PRECISION = 14
@@ -27,46 +26,49 @@ _DISTINCT_MEASURES = {
 }
 
 
-def _as_measures(table: DataFrame, measures: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Aggregate a table into one row per `(measure, item, SQL aggregate)`."""
-    entries = ", ".join(
-        f"struct('{name}' AS measure, '{item}' AS item, bigint({amount}) AS amount)" for name, item, amount in measures
-    )
-    return table.selectExpr(f"array({entries}) AS measures").selectExpr("inline(measures)")
-
-
 def profile(clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
-    """Shape, nulls, cardinalities, ranges, duplicates, sessions and months as `(measure, item, amount)`, all exact."""
+    """Shape, nulls, cardinalities, ranges, duplicates, sessions and months as `(measure, item, amount)`, all exact.
+
+    The table is read once. Each distinct row gives a value per subject: its columns, its session, and itself with its
+    number of nulls. All measures follow from the counts of those values.
+    """
     integers = [rule.name for rule in contract.rules if rule.dtype == "bigint"]
-    nulls = {name: f"count(*) - count({name})" for name in CLICK_COLUMNS}
-    distinct_rows = clicks.groupBy(*CLICK_COLUMNS).count()
-    cells = ", ".join(
-        f"{slot}, {name}, NULL" if name in integers else f"{slot}, NULL, {name}"
-        for slot, name in enumerate(CLICK_COLUMNS)
+    subjects = {name: f"{name}, NULL" if name in integers else f"NULL, {name}" for name in CLICK_COLUMNS}
+    subjects["session"] = f"NULL, {SESSION_KEY}"
+    subjects["row"] = f"{' + '.join(f'bigint({name} IS NULL)' for name in CLICK_COLUMNS)}, NULL"
+    cells = ", ".join(f"{slot}, {value}" for slot, value in enumerate(subjects.values()))
+    stacked = clicks.groupBy(*CLICK_COLUMNS).count().selectExpr(
+        f"stack({len(subjects)}, {cells}) AS (slot, number, text)", "count", "1L AS distinct_rows"
     )
-    values = clicks.selectExpr(f"stack({len(CLICK_COLUMNS)}, {cells}) AS (slot, number, text)").distinct()
-    parts = [
-        _as_measures(
-            clicks,
-            [
-                ("rows", "", "count(*)"),
-                ("columns", "", str(len(CLICK_COLUMNS))),
-                ("null_total", "", " + ".join(nulls.values())),
-                *(("nulls", name, amount) for name, amount in nulls.items()),
-                *((extreme, name, f"{extreme}({name})") for name in integers for extreme in ("min", "max")),
-            ],
-        ),
-        _as_measures(distinct_rows, [("full_row_duplicates", "", "coalesce(sum(count - 1), 0)")]),
-        _as_measures(clicks.where(IN_SESSION).select(*SESSION).distinct(), [("session_count", "", "count(*)")]),
-        _as_measures(
-            values.where("number IS NOT NULL OR text IS NOT NULL"),
-            [("cardinality", name, f"count_if(slot = {slot})") for slot, name in enumerate(CLICK_COLUMNS)],
-        ),
-        clicks.where("month IS NOT NULL").groupBy("month").count().selectExpr(
-            "'month_distribution'", "string(month)", "count"
-        ),
-    ]
-    return reduce(DataFrame.union, parts)
+    blanks = grid(clicks.sparkSession, slot=range(len(subjects))).selectExpr("int(slot)", "NULL", "NULL", "0L", "0L")
+    values = stacked.union(blanks).groupBy("slot", "number", "text").agg(
+        F.expr("sum(count) AS rows"), F.expr("sum(distinct_rows) AS distinct_rows")
+    )
+    months = f"if(slot = {CLICK_COLUMNS.index('month')} AND number IS NOT NULL, array(NULL, number), array(NULL))"
+    totals = values.selectExpr("*", f"explode({months}) AS month").groupBy("slot", "month").agg(
+        F.expr("sum(rows) AS rows"),
+        F.expr("sum(rows - distinct_rows) AS copies"),
+        F.expr("sum(if(number IS NULL AND text IS NULL, rows, 0)) AS nulls"),
+        F.expr("count(number) + count(text) AS cardinality"),
+        F.expr("min(number) AS min"),
+        F.expr("max(number) AS max"),
+        F.expr(f"sum(if(slot = {len(subjects) - 1}, rows * coalesce(number, 0), 0)) AS null_total"),
+    )
+
+    def measures(item: str, **amounts: str) -> str:
+        entries = (f"struct('{name}' AS measure, {item} AS item, {sql} AS amount)" for name, sql in amounts.items())
+        return f"array({', '.join(entries)})"
+
+    of_column = {"nulls": "nulls", "cardinality": "cardinality"}
+    of_table = {"rows": "rows", "columns": f"{len(CLICK_COLUMNS)}L", "null_total": "null_total"}
+    listed = f"""
+        CASE WHEN month IS NOT NULL THEN {measures("string(month)", month_distribution="rows")}
+             WHEN subject = 'row' THEN {measures("''", **of_table, full_row_duplicates="copies")}
+             WHEN subject = 'session' THEN {measures("''", session_count="cardinality")}
+             WHEN subject IN ({sql_list(integers)}) THEN {measures("subject", **of_column, min="min", max="max")}
+             ELSE {measures("subject", **of_column)}
+        END"""
+    return totals.selectExpr("*", f"array({sql_list(subjects)})[slot] AS subject").selectExpr(f"inline({listed})")
 
 
 def _sketch_of(columns: Sequence[str]) -> str:

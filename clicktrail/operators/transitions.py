@@ -24,6 +24,8 @@ from clicktrail.sources.storage import materialize
 
 SEGMENT_COLUMNS = ("country", "page", "colour", "location", "model_photography", "price_2")
 
+_CLASSES_PER_TILE = 1_000
+
 
 def with_next_category(blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT) -> DataFrame:
     """Every click with its split, its current category and the next one, which is null on a last click."""
@@ -187,8 +189,10 @@ def event_transitions(events: DataFrame, session_by: Sequence[str], order_by: Se
     followed = with_successor(events, session_by, order_by, kind, "to_type").withColumnRenamed(kind, "from_type")
     counts = materialize(followed.groupBy("from_type", "to_type").agg(F.expr("count(*) AS moves")))
     classes = counts.select("from_type").distinct()
-    cells = classes.withColumn("classes", classes.selectExpr("collect_list(from_type)").scalar()).selectExpr(
-        "from_type", "explode(classes) AS to_type"
-    )
+    # Classes meet tile by tile, so that no row, value or task ever holds them all.
+    tiles = classes.count() // _CLASSES_PER_TILE + 1
+    tiled = classes.selectExpr("*", f"pmod(hash(from_type), {tiles})", f"explode(sequence(0, {tiles - 1}))")
+    starts, ends = tiled.toDF("from_type", "from_tile", "to_tile"), tiled.toDF("to_type", "to_tile", "from_tile")
+    cells = starts.join(ends, ["from_tile", "to_tile"]).select("from_type", "to_type")
     filled = cells.join(counts, ["from_type", "to_type"], "left").fillna(0, ["moves"])
     return filled.selectExpr("*", f"{percent('moves', 'sum(moves) OVER (PARTITION BY from_type)')} AS probability_pct")

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.contract import CANONICAL_ORDER, CLICK_COLUMNS, ORDER, SHOP_CONTRACT, ColumnRule, Contract
+from clicktrail.contract import CANONICAL_ORDER, CLICK_COLUMNS, ORDER, SESSION, SHOP_CONTRACT, ColumnRule, Contract
 from clicktrail.functions.literals import sql_list, sql_text
 from clicktrail.functions.sessions import IN_SESSION, SESSION_KEY
 from clicktrail.operators.counting import grid, literal_rows, top_per_group
@@ -39,19 +38,49 @@ def column_checks(rules: Iterable[ColumnRule]) -> list[Check]:
     return [Check(name, rule.name, fails) for rule in rules for name, fails in rule.breaches().items()]
 
 
-def failed_checks(rows: DataFrame, checks: Sequence[Check], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and check it fails: check_no (its place in `checks`), rule, column_name and value as text."""
-    numbers = ", ".join(f"if({check.fails}, {number}L, NULL)" for number, check in enumerate(checks))
+def _failed_numbers(checks: Sequence[Check]) -> str:
+    """SQL for the array of the places in `checks` of those that a row fails, with nulls in between."""
+    return f"array({', '.join(f'if({check.fails}, {number}L, NULL)' for number, check in enumerate(checks))})"
+
+
+def _checked_value(checks: Sequence[Check]) -> str:
+    cases = (f"WHEN {number} THEN string({check.column_name or 'NULL'})" for number, check in enumerate(checks))
+    return f"CASE check_no {' '.join(cases)} END"
+
+
+def check_names(checks: Sequence[Check], number: str = "check_no") -> tuple[str, str]:
+    """SQL for the rule and the column_name of the check at a place in `checks`."""
+    return tuple(
+        f"get(array({sql_list(getattr(check, name) for check in checks)}), int({number})) AS {name}"
+        for name in ("rule", "column_name")
+    )
+
+
+def failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per row and check it fails: check_no (its place in `checks`) and the value as text."""
     faulty = rows.where(" OR ".join(check.fails for check in checks))
-    failing = faulty.selectExpr("*", f"explode(array({numbers})) AS check_no").where("check_no IS NOT NULL")
-    values = " ".join(f"WHEN {number} THEN string({check.column_name})" for number, check in enumerate(checks))
-    return failing.selectExpr(
-        *keep,
+    failing = faulty.selectExpr("*", f"explode({_failed_numbers(checks)}) AS check_no").where("check_no IS NOT NULL")
+    return failing.selectExpr("check_no", f"{_checked_value(checks)} AS value")
+
+
+def sessions_and_failures(
+    rows: DataFrame, checks: Sequence[Check], keys: Sequence[str] = (), weight: str = "1L", by_value: bool = False
+) -> DataFrame:
+    """From one pass, per `keys`: the `sequence_summary` of each session, and a row for each check that fails.
+
+    The former have no `check_no`, and the latter no session. Both have the summed `weight` and the number of `lines`
+    of their rows. With `by_value`, failures are counted per offending `value`.
+    """
+    any_fails = " OR ".join(check.fails for check in checks)
+    entries = f"if({any_fails}, array_union({_failed_numbers(checks)}, array(NULL)), array(NULL))"
+    keyed = rows.selectExpr("*", f"explode({entries}) AS check_no").selectExpr(
+        *keys,
         "check_no",
-        f"array({sql_list(check.rule for check in checks)})[check_no] AS rule",
-        f"array({sql_list(check.column_name for check in checks)})[check_no] AS column_name",
-        f"CASE check_no {values} END AS value",
+        f"if(check_no IS NULL, NULL, {_checked_value(checks) if by_value else "''"}) AS value",
+        *(f"if(check_no IS NULL, {name}, NULL) AS {name}" for name in CANONICAL_ORDER),
+        f"{weight} AS weight",
     )
+    return sequence_summary(keyed, [*SESSION, *keys, "check_no", "value"], {"weight": "weight", "lines": "1L"})
 
 
 def failed_rules(contract: Contract = SHOP_CONTRACT) -> str:
@@ -76,37 +105,42 @@ def schema_issues(table: DataFrame, contract: Contract = SHOP_CONTRACT) -> dict[
 def offenders(clicks: DataFrame, contract: Contract = SHOP_CONTRACT, require_all_months: bool = True) -> DataFrame:
     """Everything that breaks the contract, as `(rule, column_name, value, weight)`.
 
-    A distinct value, session key or month weighs 1. Nulls and copies have no value and weigh their number.
+    A distinct value, session key or month weighs 1. Nulls and copies have no value and weigh their number. The table
+    is read once: its distinct rows, with their numbers of copies, feed all checks together.
     """
-    spark = clicks.sparkSession
-    unreadable = schema_issues(clicks, contract)
-    types = dict(clicks.dtypes)
-    present = [name for name in CLICK_COLUMNS if name in types]
-    found = [
-        literal_rows(spark, [(rule, name, types.get(name), 1) for name, rule in unreadable.items()], _OFFENDER_SCHEMA)
-    ]
-    if present:
-        checks = [
-            check
-            for check in column_checks(contract.rule(name) for name in present)
-            if check.rule == "null_values" or check.column_name not in unreadable
-        ]
-        values = failed_checks(clicks, checks)
-        found.append(values.groupBy("rule", "column_name", "value").agg(F.expr("if(value IS NULL, count(*), 1)")))
-        copies = clicks.groupBy(*present).count().where("count > 1")
-        found.append(
-            copies.selectExpr("'duplicate_rows'", "''", "NULL", "sum(count - 1) AS weight").where("weight > 0")
-        )
-    if unreadable.keys().isdisjoint(CANONICAL_ORDER):
-        broken = sequence_summary(clicks.where(f"{IN_SESSION} AND {ORDER} IS NOT NULL")).where(OUT_OF_SEQUENCE)
-        rules = f"array_compact(array('click_order_sequence', if({REPEATS_AN_ORDER}, 'duplicate_click_order', NULL)))"
-        found.append(broken.selectExpr(f"explode({rules})", f"'{ORDER}'", SESSION_KEY, "1L"))
+    unreadable, types = schema_issues(clicks, contract), dict(clicks.dtypes)
+    stated = [(rule, name, types.get(name), 1) for name, rule in unreadable.items()]
     if require_all_months and "month" not in unreadable:
-        absent = clicks.where(f"month IN ({sql_list(contract.months)})").selectExpr(
-            f"array_except(array({sql_list(contract.months)}), collect_set(bigint(month))) AS months"
-        )
-        found.append(absent.selectExpr("'month_coverage'", "'month'", "explode(CAST(months AS ARRAY<STRING>))", "1L"))
-    return reduce(DataFrame.union, found)
+        # Every month is an offender until a row of it brings its weight down to 0.
+        stated += [("month_coverage", "month", str(month), 1) for month in contract.months]
+    found = literal_rows(clicks.sparkSession, stated, _OFFENDER_SCHEMA)
+    if present := [name for name in CLICK_COLUMNS if name in types]:
+        found = found.union(_row_offenders(clicks.groupBy(*present).count(), unreadable, contract))
+    return found.groupBy("rule", "column_name", "value").agg(F.expr("min(weight) AS weight")).where("weight > 0")
+
+
+def _row_offenders(distinct: DataFrame, unreadable: Mapping[str, str], contract: Contract) -> DataFrame:
+    # Of a mistyped column only the nulls count, and of a missing one nothing.
+    stand_ins = {name: F.expr(f"nvl2({name}, 0L, NULL)" if name in distinct.columns else "0L") for name in unreadable}
+    checks = [c for c in column_checks(contract.rules) if c.rule == "null_values" or c.column_name not in unreadable]
+    checks.append(Check("duplicate_rows", "", "count > 1"))
+    weight = f"if(check_no IS NULL AND {ORDER} IS NULL, 0, count)"
+    summary = sessions_and_failures(distinct.withColumns(stand_ins), checks, weight=weight, by_value=True)
+
+    def offender(condition: str, rule: str, column_name: str, value: str, weight: str) -> str:
+        entry = f"struct({rule} AS rule, {column_name} AS column_name, {value} AS value, {weight} AS weight)"
+        return f"if({condition}, {entry}, NULL)"
+
+    in_session = IN_SESSION if unreadable.keys().isdisjoint(CANONICAL_ORDER) else "false"
+    amount = "CASE WHEN column_name = '' THEN weight - lines WHEN value IS NULL THEN weight ELSE 1L END"
+    entries = (
+        offender("check_no IS NOT NULL", "rule", "column_name", "value", amount),
+        offender(f"{in_session} AND {OUT_OF_SEQUENCE}", "'click_order_sequence'", f"'{ORDER}'", SESSION_KEY, "1L"),
+        offender(f"{in_session} AND {REPEATS_AN_ORDER}", "'duplicate_click_order'", f"'{ORDER}'", SESSION_KEY, "1L"),
+        offender(f"month IN ({sql_list(contract.months)})", "'month_coverage'", "'month'", "string(month)", "0L"),
+    )
+    named = summary.withColumn("click_count", F.col("weight")).selectExpr("*", *check_names(checks))
+    return named.selectExpr(f"inline(array({', '.join(entries)}))").where("rule IS NOT NULL")
 
 
 def validation_report(

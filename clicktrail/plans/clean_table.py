@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +11,7 @@ from clicktrail.contract import CLEAN_COLUMNS, SESSION, SHOP_CONTRACT, Contract
 from clicktrail.errors import GateFailure
 from clicktrail.functions.literals import sql_list
 from clicktrail.operators.cleaning import as_clean_table
-from clicktrail.operators.integrity import Pins, quick_digest
+from clicktrail.operators.integrity import Pins, portable_digest
 from clicktrail.operators.sequences import OUT_OF_SEQUENCE, sequence_summary
 from clicktrail.operators.validation import schema_issues
 from clicktrail.plans.runs import require_outputs
@@ -19,16 +19,21 @@ from clicktrail.sources.storage import Location
 
 
 class Verdict(NamedTuple):
-    """Whether each check passed, and the number of rows found."""
+    """Per check, what was observed and what was expected; and the number of rows found."""
 
-    checks: dict[str, bool]
+    compared: dict[str, tuple[Any, Any]]
     stored_rows: int
 
+    @property
+    def checks(self) -> dict[str, bool]:
+        """Whether each check passed."""
+        return {name: observed == expected for name, (observed, expected) in self.compared.items()}
+
 
 def check_clean_table(stored: DataFrame, pins: Pins, contract: Contract = SHOP_CONTRACT) -> Verdict:
     """Judge a table by its own columns against the contract and its pins, in one pass. Every check always runs."""
     unreadable = schema_issues(stored, contract)
-    totals = {"row_count": "1L", "digest": quick_digest(stored)}
+    totals = {"row_count": "1L", "digest": portable_digest(stored)}
     if unreadable:
         parts = stored.selectExpr("*", *(f"{term} AS {name}" for name, term in totals.items()), "true AS faulty")
     else:
@@ -40,16 +45,16 @@ def check_clean_table(stored: DataFrame, pins: Pins, contract: Contract = SHOP_C
     rows, digest, faults, months_found = measured.collect()[0]
 
     found = Pins(stored.columns, rows or 0, str(digest or 0))
-    checks = {
-        "contract": not unreadable and not faults,
-        "month_coverage": months_found == len(contract.months),
-        "output_columns": found.columns == CLEAN_COLUMNS,
-        "session_key": "session_key" in found.columns,
-        "row_count": found.row_count == pins.row_count,
-        "column_count": len(found.columns) == len(pins.columns),
-        "content": found == pins,
+    compared = {
+        "contract": (unreadable or f"{faults} unsound sessions", "0 unsound sessions"),
+        "month_coverage": (months_found, len(contract.months)),
+        "output_columns": (found.columns, CLEAN_COLUMNS),
+        "session_key": ("session_key" in found.columns, True),
+        "row_count": (found.row_count, pins.row_count),
+        "column_count": (len(found.columns), len(pins.columns)),
+        "content": (found.sha256, pins.sha256),
     }
-    return Verdict(checks, found.row_count)
+    return Verdict(compared, found.row_count)
 
 
 @dataclass(frozen=True)
@@ -60,9 +65,9 @@ class CleanTable:
 
     @classmethod
     def write(cls, clicks: DataFrame, folder: Location, contract: Contract = SHOP_CONTRACT) -> CleanTable:
-        stored = (folder / "clean").write_table(as_clean_table(clicks))
+        pins = Pins.of_written(as_clean_table(clicks), folder / "clean")
         (folder / "contract.json").write_json(contract.to_dict())
-        (folder / "pins.json").write_json(asdict(Pins.of(stored)))
+        (folder / "pins.json").write_json(asdict(pins))
         return cls(folder)
 
     def read(self) -> DataFrame:
@@ -78,9 +83,13 @@ class CleanTable:
         """Fail unless the table, read back, passes every check; it is never repaired. Returns its number of rows."""
         require_outputs(step, self.folder, ["clean", "contract.json", "pins.json"])
         verdict = check_clean_table(self.read(), self.pins(), contract)
-        checks = {**verdict.checks, "same_contract": self.contract() == contract}
-        checks["month_coverage"] |= not all_months
-        if failed := [name for name, passed in checks.items() if not passed]:
+        compared = {**verdict.compared, "same_contract": (self.contract(), contract)}
+        issues = [
+            {"rule": rule, "observed": observed, "expected": expected}
+            for rule, (observed, expected) in compared.items()
+            if observed != expected and (all_months or rule != "month_coverage")
+        ]
+        if failed := [issue["rule"] for issue in issues]:
             problem = f"the clean table in {self.folder.path} fails {failed}"
-            raise GateFailure(step, failed, problem, "Clean the raw data again.")
+            raise GateFailure(step, failed, problem, "Clean the raw data again.", issues)
         return verdict.stored_rows

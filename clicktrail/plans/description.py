@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 
 from clicktrail.contract import ATTRIBUTES, CLICK_COLUMNS, ORDER, SESSION, SHOP_CONTRACT, Contract
 from clicktrail.operators.blocks import SessionBlocks
-from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.export_checks import Screening
 from clicktrail.operators.headline import Description
 from clicktrail.operators.integrity import Pins
 from clicktrail.operators.profiling import profile
-from clicktrail.plans.intake import write_cleaned
+from clicktrail.plans.clean_table import CleanTable
+from clicktrail.plans.intake import write_failure_reports, write_ledger
 from clicktrail.plans.runs import Run
 from clicktrail.session import concurrently
 from clicktrail.sources.csv_tables import read_csv, write_summary_csv
@@ -62,13 +62,15 @@ def _write_summary(tables: dict[str, DataFrame], folder: Location, name: str) ->
 
 def _write_metrics(description: Description, provenance: dict[str, str], folder: Location) -> None:
     """Compute the small descriptive tables once, and write them as `metrics.json` and as the summaries."""
-    tables = {"headline": description.headline(), **description.tables}
-    results = dict(zip(tables, concurrently(folder.spark, *(table.collect for table in tables.values()))))
-    metrics = {name: [row.asDict() for row in sorted(rows)] for name, rows in results.items()}
-    (folder / "metrics.json").write_json({**provenance, **metrics, "headline": metrics["headline"][0]})
+    tables = description.tables()
 
-    computed = {name: literal_rows(folder.spark, rows, tables[name].schema) for name, rows in results.items()}
-    concurrently(folder.spark, *(partial(_write_summary, computed, folder, name) for name in _SUMMARIES))
+    def write_all_figures() -> None:
+        metrics = {name: [row.asDict() for row in sorted(table.collect())] for name, table in tables.items()}
+        (headline,) = description.headline(tables).collect()
+        (folder / "metrics.json").write_json({**provenance, "headline": headline.asDict(), **metrics})
+
+    summaries = (partial(_write_summary, tables, folder, name) for name in _SUMMARIES)
+    concurrently(folder.spark, write_all_figures, *summaries)
 
 
 def read_summaries(folder: Location) -> DataFrame:
@@ -84,17 +86,26 @@ def read_summaries(folder: Location) -> DataFrame:
 def write_description(screening: Screening, codebook: DataFrame, input_sha256: str, folder: Location) -> dict[str, Any]:
     """Fill `folder` with the clean table and `DESCRIPTION_OUTPUTS`. Only a table that passes is described."""
     spark, contract = folder.spark, screening.exports.contract
-    clean, _ = concurrently(
+
+    def clean_and_describe() -> dict[str, Any]:
+        clean = CleanTable.write(screening.accepted_clicks(), folder, contract)
+        blocks = SessionBlocks.of(clean.read().selectExpr(*SESSION, ORDER, *ATTRIBUTES), reach=1)
+        clicks, description = concurrently(
+            spark,
+            lambda: clean.require("describe", contract, all_months=False),
+            lambda: Description.of(blocks, codebook, contract),
+        )
+        hashes = {"input_sha256": input_sha256, "clean_sha256": clean.pins().sha256}
+        _write_metrics(description, {**hashes, "contract_version": contract.version}, folder)
+        return {"row_count": clicks, **hashes}
+
+    return concurrently(
         spark,
-        lambda: write_cleaned(screening, folder),
+        clean_and_describe,
         lambda: (folder / "raw_profile").write_table(profile(screening.rows.selectExpr(*CLICK_COLUMNS), contract)),
-    )
-    clicks = clean.require("describe", contract, all_months=False)
-
-    blocks = SessionBlocks.of(clean.read().selectExpr(*SESSION, ORDER, *ATTRIBUTES), reach=1)
-    hashes = {"input_sha256": input_sha256, "clean_sha256": clean.pins().sha256}
-    _write_metrics(Description.of(blocks, codebook, contract), {**hashes, "contract_version": contract.version}, folder)
-    return {"row_count": clicks, **hashes}
+        lambda: write_ledger(screening, folder),
+        lambda: write_failure_reports(screening, folder),
+    )[0]
 
 
 def describe_exports(

@@ -18,7 +18,7 @@ from clicktrail.sources.storage import Location
 def validate_exports(lines: DataFrame, output: Location, contract: Contract = SHOP_CONTRACT) -> DataFrame:
     """Check every export file, store the table `issues` and return it."""
     with job_output(output, "validate") as folder:
-        return (folder / "issues").write_table(Screening.of(lines, contract).issues())
+        return (folder / "issues").write_table(Screening.of(lines, contract, keep_rows=False).issues())
 
 
 def write_failure_reports(screening: Screening, folder: Location) -> None:
@@ -26,12 +26,16 @@ def write_failure_reports(screening: Screening, folder: Location) -> None:
     screening.failure_reports().write.json((folder / "refused_files").path)
 
 
+def write_ledger(screening: Screening, folder: Location) -> None:
+    (folder / "ledger").write_table(screening.ledger())
+
+
 def write_cleaned(screening: Screening, folder: Location) -> CleanTable:
     """Write the accepted clicks as a clean table, the cleaning `ledger` and the reports on refused files."""
     clean, _, _ = concurrently(
         folder.spark,
         lambda: CleanTable.write(screening.accepted_clicks(), folder, screening.exports.contract),
-        lambda: (folder / "ledger").write_table(screening.ledger()),
+        lambda: write_ledger(screening, folder),
         lambda: write_failure_reports(screening, folder),
     )
     return clean
@@ -69,7 +73,8 @@ def quarantine_log(
 def accept_delivery(log: DataFrame, output: Location, contract: Contract = SHOP_CONTRACT) -> CleanTable:
     """Take a click log only if it meets the contract in full. Otherwise fail, reporting all its issues at once."""
     with job_output(output, "prepare") as folder:
-        if issues := [issue.asDict() for issue in sorted(validation_report(log, contract).collect())]:
+        found, expected = sorted(validation_report(log, contract).collect()), contract.expectations()
+        if issues := [{**issue.asDict(), "expected": expected[issue.rule, issue.column_name]} for issue in found]:
             problem = "; ".join(f"{issue['rule']} {issue['column_name']}: {issue['offenders']}" for issue in issues)
             remedy = "Correct the listed columns at the source and deliver the whole log again."
             raise GateFailure("prepare", (issue["rule"] for issue in issues), problem, remedy, issues)

@@ -114,7 +114,7 @@ def test_the_label_may_not_be_declared_a_predictor():
 
 def test_label_findings_name_each_departure(spark):
     suspect = log_table(spark, session(1, [2, 9, 9, 1, 1])).where(f"{ORDER} != 3").withColumnRenamed(CATEGORY, LABEL)
-    findings = label_findings(suspect, clean_blocks(log_table(spark, session(1, [1, 2, 3, 4])), [CATEGORY]))
+    findings = label_findings(suspect, log_table(spark, session(1, [1, 2, 3, 4])))
     assert [row[1:] for row in rows_of(findings)] == [
         (2, "wrong_label", 9, 3),
         (3, "row_missing", None, 4),

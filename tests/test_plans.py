@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from clicktrail.contract import CATEGORY, CLICK_COLUMNS, ORDER
 from clicktrail.operators.cleaning import clean_blocks, clean_clicks
 from clicktrail.operators.features import build_features, model_input
+from clicktrail.operators.profiling import profile
+from clicktrail.operators.validation import offenders
 from clicktrail.plans.training import write_features
-from clicktrail.queries import catalogue, journeys, modelling, predictors, quality, traffic
-from clicktrail.sources.storage import materialize
+from clicktrail.queries import catalogue, exports, journeys, modelling, predictors, quality, traffic
+from clicktrail.queries.inputs import click_log
+from clicktrail.sources.storage import Location, materialize
 from tests.samples import click, log_table, season
 
 
@@ -53,6 +56,27 @@ def test_cleaning_and_analysis_share_one_scan_and_one_shuffle_by_block(spark, sh
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("operator", [offenders, profile])
+def test_all_checks_and_measures_share_one_scan(spark, small_shop_tables, operator):
+    assert executed_plan(operator(click_log(spark, small_shop_tables))).count("FileScan") == 1
+
+
+def test_validating_exports_stores_no_typed_rows(spark, small_shop_tables):
+    with mock.patch.object(Location, "write_table", autospec=True, side_effect=Location.write_table) as write:
+        exports.validate_raw_job(spark, small_shop_tables)
+    assert write.called and not any("line_no" in call.args[1].columns for call in write.call_args_list)
+
+
+@pytest.mark.parametrize(
+    ("query", "most"), [(exports.validate_raw_job, 20), (traffic.headline_metrics, 50), (exports.describe_job, 140)]
+)
+def test_the_number_of_spark_jobs_is_bounded(spark, small_shop_tables, query, most):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", query.__name__)
+    query(spark, small_shop_tables).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.__name__)) <= most
+
+
 def test_order_faults_read_only_the_session_columns(spark, shop_tables):
     (columns,) = re.findall(
         r"FileScan parquet \[(.*?)\]", executed_plan(quality.session_order_faults(spark, shop_tables))
