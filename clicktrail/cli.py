@@ -9,14 +9,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktrail.contract import CANONICAL_ORDER, SHOP_CONTRACT, Contract
 from clicktrail.errors import GateFailure
 from clicktrail.operators.counting import literal_rows
-from clicktrail.plans import description, full_run, intake, scoring, training, updates
+from clicktrail.plans import description, full_run, intake, provenance, scoring, training, updates, verification
 from clicktrail.plans.clean_table import CleanTable
-from clicktrail.plans.runs import MANIFEST, Run, audit_run, job_output, latest_output
+from clicktrail.plans.runs import Run, job_output, latest_output
 from clicktrail.session import build_session
 from clicktrail.sources.csv_tables import export_sorted_csv
 from clicktrail.sources.exports import read_export_files
@@ -45,6 +44,7 @@ _ARGUMENTS = {
     "model": {"help": "folder of a saved model, or output folder of the job that trained it"},
     "requests": {"help": "Parquet table of scoring requests"},
     "run": {"help": "folder of a completed run"},
+    "trained": {"help": "output folder of the job that trained a model"},
     "job": {"choices": _CLICK_STREAMS},
     "output": {"help": "folder for the outputs; nothing in it is overwritten"},
     "--run-id": {"required": True},
@@ -139,7 +139,7 @@ def features(call: Invocation) -> None:
 
 def train(call: Invocation) -> None:
     """Build and audit features, compare three model families, and test and save the winner."""
-    training.train_models(call.clean_table(), call.output, contract=call.contract)
+    training.train_models(call.clean_table(), call.output, contract=call.contract, codebook=call.codebook())
 
 
 def run(call: Invocation) -> None:
@@ -149,12 +149,13 @@ def run(call: Invocation) -> None:
 
 
 def verify(call: Invocation) -> None:
-    """Check that the files of a completed run are still as its manifest recorded them."""
-    call.existing(f"{call.args.run}/{MANIFEST}")
-    faults = audit_run(call.existing(call.args.run)).where("status != 'ok'")
-    if found := faults.groupBy("status").agg(F.count("*").alias("files"), F.min("file_path").alias("first")).collect():
-        issues = [fault.asDict() for fault in found]
-        raise GateFailure("verify", [fault.status for fault in found], "files have changed", "Restore them.", issues)
+    """Check that the files of a completed run are still as its manifest recorded them, and report every fault."""
+    verification.verify_run(call.existing(call.args.run), call.output)
+
+
+def publish(call: Invocation) -> None:
+    """Publish a trained model, if its metrics, feature table and clean table still match its record."""
+    provenance.publish_model(latest_output(call.existing(call.args.trained)), call.clean_table())
 
 
 def score(call: Invocation) -> None:
@@ -180,7 +181,7 @@ def resend(call: Invocation) -> None:
 
 
 def refresh(call: Invocation) -> None:
-    """Apply to a stored feature table the months of arrivals that are new or have grown."""
+    """Apply to a stored feature table the months of arrivals that are new or have changed."""
     updates.RefreshedFeatures(call.output, call.contract).apply_by_month(call.table(call.args.log, "click_log"))
 
 
@@ -192,8 +193,9 @@ def stream_clicks(call: Invocation) -> None:
 
 def stream_exports(call: Invocation) -> None:
     """Judge and load export files as they arrive."""
-    arrivals = arriving_paths(call.existing(call.args.exports))
-    ExportGate(call.output, call.contract).start(arrivals, call.args.interval).awaitTermination()
+    inbox = call.existing(call.args.exports)
+    job = ExportGate(call.output, call.contract, inbox=inbox)
+    job.start(arriving_paths(inbox), call.args.interval).awaitTermination()
 
 
 def stream_requests(call: Invocation) -> None:
@@ -210,9 +212,10 @@ _COMMANDS: dict[Callable[[Invocation], None], Sequence[str]] = {
     accept: ("log", "output"),
     describe: ("exports", "output", "--run-id", "--codebook"),
     features: ("exports", "output", "--run-id", "--clean-only"),
-    train: ("clean", "output"),
+    train: ("clean", "output", "--codebook"),
     run: ("exports", "output", "--run-id", "--codebook", "--pin-input"),
-    verify: ("run",),
+    verify: ("run", "output"),
+    publish: ("trained", "clean"),
     score: ("model", "requests", "output", "--codebook"),
     export: ("clean", "output"),
     resend: ("clean", "resent", "output"),

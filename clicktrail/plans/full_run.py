@@ -74,10 +74,10 @@ def run_everything(
     run.gate("describe_gate", partial(_gate_description, described, contract))
     trained = run.stage(
         "train",
-        lambda folder: write_training(CleanTable(described), folder, experiment, contract),
+        lambda folder: write_training(CleanTable(described), folder, experiment, contract, codebook),
         made_from=[described.name, experiment.settings()],
     )
-    run.gate("model_gate", lambda: {"row_count": gate_training(trained)})
+    run.gate("model_gate", lambda: {"row_count": gate_training(trained, CleanTable(described))})
     outcome = {name: run.stages["train"][name] for name in ("selected_candidate_id", "test_macro_f1")}
     return run.finish(input_sha256=input_pins.sha256, **outcome)
 

@@ -10,21 +10,22 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.errors import GateFailure
-from clicktrail.functions.literals import sql_list, sql_text
-from clicktrail.operators.integrity import Pins, check_against_manifest, portable_digest
+from clicktrail.functions.literals import sql_list
+from clicktrail.operators.integrity import Pins, portable_digest
 from clicktrail.sources.files import folder_inventory
 from clicktrail.sources.storage import Location, Versions, short_lived_scratch
 
 MANIFEST = "manifest.json"
 
 _STAGE_RECORD = "stage.json"
+_FILE_LISTS = "files"
+_FAILURES = "failures"
 
 
 class RunRefused(GateFailure):
@@ -45,13 +46,13 @@ def reporting_failures(folder: Location, step: str) -> Iterator[None]:
     try:
         yield
     except GateFailure as failure:
-        _write_report(folder / "failures", failure.report())
+        _write_report(folder / _FAILURES, failure.report())
         raise
     except Exception as error:
         failure = GateFailure(
             step, ["unexpected_error"], f"{type(error).__name__}: {error}", "Fix the cause and start again."
         )
-        _write_report(folder / "failures", failure.report())
+        _write_report(folder / _FAILURES, failure.report())
         raise
 
 
@@ -121,21 +122,13 @@ class Run:
 
     def finish(self, **summary: Any) -> dict[str, Any]:
         """List every file in the table `files`, then write the manifest, with a hash and a size for each output."""
-        inventories = (
-            folder_inventory(self.folder / stage["folder"]).selectExpr(
-                f"concat({sql_text(stage['folder'] + '/')}, file_path) AS file_path",
-                f"'{self.run_id}' AS run_id",
-                "sha256",
-                "size_bytes",
-            )
-            for stage in self.stages.values()
-            if "folder" in stage
-        )
         with reporting_failures(self.folder, "manifest"):
-            with Versions(self.folder / "files").publishing() as listing:
-                files = (listing / "table").write_table(reduce(DataFrame.union, inventories))
-            hashed = ("file_path", "sha256")
-            outputs = files.groupBy(F.expr("substring_index(file_path, '/', 3)")).agg(
+            with Versions(self.folder / _FILE_LISTS).publishing() as listing:
+                pins = Pins.of_written(output_files(self.folder), listing / "table")
+            files, hashed = (listing / "table").read_table(), ("file_path", "sha256")
+            stages = sql_list(stage["folder"] for stage in self.stages.values() if "folder" in stage)
+            of_stages = files.where(f"substring_index(file_path, '/', 2) IN ({stages})")
+            outputs = of_stages.groupBy(F.expr("substring_index(file_path, '/', 3)")).agg(
                 F.expr("count(*)"), F.expr(f"sum({portable_digest(files, hashed)})"), F.expr("sum(size_bytes)")
             )
             manifest = {
@@ -144,6 +137,7 @@ class Run:
                 "started_at": self.started_at.isoformat(),
                 **summary,
                 "stages": self.stages,
+                "file_list": {"path": f"{_FILE_LISTS}/{listing.name}/table", "sha256": pins.sha256},
                 "outputs": {
                     path: {"sha256": Pins(hashed, count, str(digest)).sha256, "size_bytes": size, "files": count}
                     for path, count, digest, size in sorted(outputs.collect())
@@ -154,8 +148,7 @@ class Run:
         return manifest
 
 
-def audit_run(run_folder: Location) -> DataFrame:
-    """Check the stage outputs of a completed run, as they are now, against what the run recorded."""
-    stages = [stage["folder"] for stage in (run_folder / MANIFEST).read_json()["stages"].values() if "folder" in stage]
-    present = folder_inventory(run_folder).where(f"substring_index(file_path, '/', 2) IN ({sql_list(stages)})")
-    return check_against_manifest((latest_output(run_folder / "files") / "table").read_table(), present)
+def output_files(run_folder: Location, tolerant: bool = False) -> DataFrame:
+    """The inventory of all that a run holds, leftovers of stopped starts included, but for its manifest and reports."""
+    own_records = sql_list([MANIFEST, _FILE_LISTS, _FAILURES])
+    return folder_inventory(run_folder, tolerant).where(f"substring_index(file_path, '/', 1) NOT IN ({own_records})")

@@ -8,12 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from clicktrail.contract import ORDER, SHOP_CONTRACT, TEST, TRAIN, VALIDATION, Contract
+from clicktrail.contract import SHOP_CONTRACT, TEST, TRAIN, VALIDATION, Contract
 from clicktrail.errors import GateFailure
 from clicktrail.functions.literals import sql_literal
 from clicktrail.functions.numeric import METRIC_DECIMALS
-from clicktrail.models.base import Classifier
-from clicktrail.models.store import load_verified, rescore, save_model
 from clicktrail.models.sweep import Experiment, Trial, run_trials, trial_table
 from clicktrail.operators.audit import leakage_audit
 from clicktrail.operators.evaluation import (
@@ -24,23 +22,21 @@ from clicktrail.operators.evaluation import (
     with_rounded_scores,
     with_weakest_class,
 )
-from clicktrail.operators.features import COLUMN_ROLES, LABEL, PREDICTORS, build_features, model_input, split_manifest
+from clicktrail.operators.features import COLUMN_ROLES, build_features, model_input, split_manifest
 from clicktrail.plans.clean_table import CleanTable
+from clicktrail.plans.provenance import MODEL_OUTPUTS, gate_provenance, publish_model, write_tested_model
 from clicktrail.plans.runs import job_output, require_outputs
 from clicktrail.session import concurrently
 from clicktrail.sources.storage import Location
 
 TRAINING_OUTPUTS = (
-    "features",
+    *MODEL_OUTPUTS,
     "column_roles.json",
     "split_manifest.json",
     "leakage_audit.json",
     "experiment.json",
     "trials.json",
     "ranking",
-    "test_predictions",
-    "metrics.json",
-    "model",
 )
 
 
@@ -73,26 +69,6 @@ def write_sweep(
     return trials
 
 
-def write_test_predictions(model: Classifier, features: DataFrame, folder: Location) -> DataFrame:
-    """Predict the test split, once, and keep the result for the metrics and for `gate_model` to compare with."""
-    predicted = model.predict_labelled(features.where(f"split = '{TEST}'"))
-    kept = predicted.selectExpr("session_key", ORDER, "true_class", "predicted_class", "probabilities", "p_true")
-    return (folder / "test_predictions").write_table(kept)
-
-
-def gate_model(model_folder: Location, features: DataFrame, test_predictions: DataFrame) -> dict[str, int]:
-    """Fail unless the features fit, the saved model matches its hash, and reloaded it predicts as it did before."""
-    if missing := [name for name in (*PREDICTORS, "split", LABEL) if name not in features.columns]:
-        raise GateFailure(
-            "model_gate", ["features_schema"], f"the feature table lacks {missing}", "Build the features again."
-        )
-    counts = rescore(load_verified(model_folder), features.where(f"split = '{TEST}'"), test_predictions)
-    if counts["changed_rows"]:
-        problem = f"the reloaded model predicts {counts['changed_rows']} test rows differently"
-        raise GateFailure("model_gate", ["model_round_trip"], problem, "Train and save the model again.")
-    return counts
-
-
 def _write_audited_features(clicks: DataFrame, folder: Location, contract: Contract) -> tuple[DataFrame, int]:
     """The stored feature table and its number of rows, provided that it passes the leakage audit."""
     features = write_features(build_features(clicks, contract), folder)
@@ -116,35 +92,40 @@ def _write_ranking(trials: Sequence[Trial], folder: Location) -> Trial:
 
 
 def write_training(
-    clean: CleanTable, folder: Location, experiment: Experiment, contract: Contract = SHOP_CONTRACT
+    clean: CleanTable,
+    folder: Location,
+    experiment: Experiment,
+    contract: Contract = SHOP_CONTRACT,
+    codebook: DataFrame | None = None,
 ) -> dict[str, Any]:
     """Fill `folder` with `TRAINING_OUTPUTS`. The caller gates on the clean table before and on the model after."""
     features, feature_rows = _write_audited_features(clean.read(), folder, contract)
     winner = _write_ranking(write_sweep(features, folder, experiment, contract), folder)
-    (tested,) = scorecards(write_test_predictions(winner.model, features, folder), [], contract).collect()
-
     selection = {"selected_candidate_id": winner.model.family, "trial_no": winner.trial_no}
-    metrics = {VALIDATION: winner.scorecard, TEST: tested.asDict(recursive=True)}
-    (folder / "metrics.json").write_json({**selection, **metrics})
-    save_model(winner.model, folder / "model", clean.pins().sha256, {**selection, "metrics": metrics})
-    return {"row_count": feature_rows, **selection, "test_macro_f1": round(tested.macro_f1, METRIC_DECIMALS)}
+    record = write_tested_model(winner.model, winner.scorecard, clean, folder, codebook, selection, contract)
+    tested = round(record["metrics"][TEST]["macro_f1"], METRIC_DECIMALS)
+    return {"row_count": feature_rows, **selection, "test_macro_f1": tested}
 
 
-def gate_training(folder: Location) -> int:
+def gate_training(folder: Location, clean: CleanTable) -> int:
     """Fail unless all training outputs are there and the saved model passes. Returns the test rows it rescored."""
     require_outputs("model_gate", folder, TRAINING_OUTPUTS)
-    features, predictions = (folder / "features").read_table(), (folder / "test_predictions").read_table()
-    return gate_model(folder / "model", features, predictions)["rescored_rows"]
+    return gate_provenance(folder, clean)
 
 
 def train_models(
-    clean: CleanTable, output: Location, experiment: Experiment | None = None, contract: Contract = SHOP_CONTRACT
+    clean: CleanTable,
+    output: Location,
+    experiment: Experiment | None = None,
+    contract: Contract = SHOP_CONTRACT,
+    codebook: DataFrame | None = None,
 ) -> Location:
     """Run the modelling stage between its two gates and return the folder of its outputs."""
     with job_output(output, "train") as folder:
         clean.require("train", contract)
-        write_training(clean, folder, experiment or Experiment(), contract)
-        gate_training(folder)
+        write_training(clean, folder, experiment or Experiment(), contract, codebook)
+        require_outputs("model_gate", folder, TRAINING_OUTPUTS)
+        publish_model(folder, clean)
         return folder
 
 

@@ -29,6 +29,11 @@ def test_the_exit_status_tells_passing_failing_and_missing_input_apart(tmp_path)
     assert cli("validate", tmp_path / "nothing", tmp_path / "out") == INPUT_MISSING
 
 
+def test_a_hidden_export_fails_validation(tmp_path):
+    (exports_of(tmp_path / "in", [click()]) / "_b.csv").write_text("broken")
+    assert cli("validate", tmp_path / "in", tmp_path / "out") == CHECK_FAILED
+
+
 def test_another_contract_can_be_given_as_json(tmp_path):
     rules = tmp_path / "contract.json"
     rules.write_text(json.dumps(SHOP_CONTRACT.with_rule(ColumnRule("year", min_value=2008)).to_dict()))
@@ -45,9 +50,10 @@ def test_from_export_files_to_scored_requests_and_a_verified_run(tmp_path, awkwa
     assert cli("score", folder / "train", requests, tmp_path / "scored") == SUCCESS
     assert {path.name for path in tmp_path.glob("scored/*/[a-z]*")} == {"predictions", "rejects"}
 
-    assert cli("verify", folder) == SUCCESS
+    assert cli("verify", folder, tmp_path / "reports") == SUCCESS
     next(folder.glob("describe/*/metrics.json")).write_text("{}")
-    assert cli("verify", folder) == CHECK_FAILED
+    assert cli("verify", folder, tmp_path / "reports") == CHECK_FAILED
+    assert cli("publish", folder / "train", folder / "describe") == SUCCESS
 
 
 def test_from_a_click_log_to_corrected_exported_and_streamed_tables(tmp_path, awkward_tables):

@@ -6,15 +6,16 @@ import pytest
 
 from clicktrail.contract import CATEGORY
 from clicktrail.errors import GateFailure
+from clicktrail.models.forest import ForestSettings
 from clicktrail.models.sweep import Experiment
-from clicktrail.models.tree_growth import ForestSettings
 from clicktrail.operators.cleaning import as_clean_table
 from clicktrail.operators.features import build_features
 from clicktrail.plans import full_run
 from clicktrail.plans.clean_table import CleanTable, check_clean_table
 from clicktrail.plans.intake import accept_delivery, clean_exports
-from clicktrail.plans.runs import MANIFEST, Run, RunRefused, audit_run, latest_output
+from clicktrail.plans.runs import MANIFEST, Run, RunRefused, latest_output
 from clicktrail.plans.training import TRAINING_OUTPUTS, train_models, write_sweep
+from clicktrail.plans.verification import verify_run
 from clicktrail.sources.storage import Location, Versions
 from tests.comparison import rows_of
 from tests.samples import click, export_file, log_table, season, table
@@ -41,8 +42,9 @@ def test_cleaning_again_replaces_the_output_and_reports_each_refused_file(spark,
     first, second = clean_exports(lines, output), clean_exports(lines, output)
     assert latest_output(output) == second.folder != first.folder
     assert second.pins() == first.pins() and second.read().count() == len(season(15))
-    assert rows_of(spark.read.json((second.folder / "refused_files").path), "file_name", "validation_rules") == [
-        ("bad.csv", ["allowed_values"])
+    refused = spark.read.json((second.folder / "refused_files").path)
+    assert rows_of(refused, "file_name", "validation_rules", "issues.expected") == [
+        ("bad.csv", ["allowed_values"], ["one of [1, 2, 3, 4, 5]"])
     ]
 
 
@@ -57,6 +59,7 @@ def test_a_refused_delivery_lists_all_issues_and_leaves_the_last_one_in_place(sp
         "prepare",
         ["month_coverage", "null_values", "range"],
     )
+    assert [issue["expected"] for issue in report["issues"]][1:] == ["a value in every row", "at least 1"]
     assert report["remedy"] and report["observed_problem"] and report["downstream_blocked"]
     assert latest_output(output) == accepted.folder and contents(accepted.folder) == before
 
@@ -133,7 +136,7 @@ def test_a_run_resumes_after_a_stop_and_is_sealed_by_its_manifest(lines, codeboo
     assert list(manifest["stages"]) == list(full_run.STAGES[:-1])
     assert all(len(Versions(output / "spring" / stage).published()) == 1 for stage in ("prepare", "describe", "train"))
     assert all(len(entry["sha256"]) == 64 and entry["size_bytes"] > 0 for entry in manifest["outputs"].values())
-    assert rows_of(audit_run(output / "spring").select("status").distinct()) == [("ok",)]
+    assert verify_run(output / "spring", output / "reports").passed
 
     sealed = contents(output / "spring")
     with pytest.raises(RunRefused):
@@ -141,18 +144,20 @@ def test_a_run_resumes_after_a_stop_and_is_sealed_by_its_manifest(lines, codeboo
     assert contents(output / "spring") == sealed and contents(output / "_refused")
 
 
-def test_a_model_changed_before_the_gate_blocks_the_manifest(lines, codebook, output, monkeypatch):
+def test_a_model_and_metrics_changed_before_the_gate_block_the_manifest(lines, codebook, output, monkeypatch):
     write_training = full_run.write_training
 
     def train_and_tamper(clean, folder, *settings):
         record = write_training(clean, folder, *settings)
         (folder / "model" / "parameters" / "extra.json").write_json({})
+        Path(folder.path, "metrics.json").write_text('{"test": {"macro_f1": 0.999}}')
         return record
 
     monkeypatch.setattr(full_run, "write_training", train_and_tamper)
     with pytest.raises(GateFailure):
         full_run.run_everything(Run(output, "spring"), lines, codebook, experiment=QUICK)
-    assert failure_reports(output / "spring")[0]["validation_rules"] == ["model_artifact_untrusted"]
+    (report,) = failure_reports(output / "spring")
+    assert report["validation_rules"] == ["metrics_hash_mismatch", "model_artifact_untrusted"]
     assert not (output / "spring" / MANIFEST).exists()
 
 
