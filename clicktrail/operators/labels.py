@@ -7,9 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.literals import sql_text
+from clicktrail.contract import CATEGORY, SHOP_CONTRACT, Contract
+from clicktrail.functions.literals import sql_list, sql_text
+from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.lookup import fits_broadcast, join_lookup
 
+# The coded columns that a codebook is meant to label.
+LABELLED_COLUMNS = (CATEGORY, "country", "colour", "location", "model_photography", "price_2")
+
 
 def _entries(codebook: DataFrame, column_name: str, code: str, label: str) -> DataFrame:
     return codebook.where(f"column_name = {sql_text(column_name)}").selectExpr(f"code AS {code}", f"label AS {label}")
@@ -47,3 +52,34 @@ def decode_columns(
         bracketed = F.when(entries.selectExpr("count(*) > 0").scalar(), F.expr(f"concat({column}, ' (', {label}, ')')"))
         clicks = clicks.withColumn(f"{prefix}_display", bracketed.otherwise(F.expr(f"string({column})")))
     return clicks
+
+
+def labels_of(codes: Sequence[int], codebook: DataFrame | None, column_name: str) -> dict[int, str]:
+    """The labels of a few codes of one column, in their order."""
+    wanted = f"column_name = {sql_text(column_name)} AND code IN ({sql_list(codes)})"
+    known = {} if codebook is None else dict(codebook.where(wanted).select("code", "label").collect())
+    return {code: known.get(code, str(code)) for code in codes}
+
+
+def codebook_coverage(
+    clicks: DataFrame,
+    codebook: DataFrame,
+    columns: Sequence[str] = LABELLED_COLUMNS,
+    contract: Contract = SHOP_CONTRACT,
+) -> DataFrame:
+    """A row per column and code that is allowed, labelled or seen in `clicks`, with its label, rows and status.
+
+    The status is ok, missing_label (allowed, not labelled), surplus_label (the reverse) or unknown_code (neither).
+    `column_covered` says that the column's labelled codes are exactly its allowed ones.
+    """
+    key = ["column_name", "code"]
+    allowed = [(name, code, True) for name in columns for code in contract.rule(name).codes()]
+    declared = literal_rows(clicks.sparkSession, allowed, "column_name string, code bigint, allowed boolean").join(
+        codebook.where(f"column_name IN ({sql_list(columns)})"), key, "full"
+    )
+    covered = declared.groupBy("column_name").agg(F.expr("count(allowed, label) = count(*) AS column_covered"))
+    seen = clicks.unpivot([], list(columns), *key).where("code IS NOT NULL").groupBy(*key).count()
+    status = "if(allowed, if(label IS NULL, 'missing_label', 'ok'), if(label IS NULL, 'unknown_code', 'surplus_label'))"
+    return declared.join(seen, key, "full").join(F.broadcast(covered), "column_name").selectExpr(
+        *key, "label", "coalesce(count, 0) AS click_rows", f"{status} AS status", "column_covered"
+    )

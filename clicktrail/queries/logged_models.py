@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.contract import VALIDATION
-from clicktrail.operators import calibration, evaluation
+from clicktrail.operators import calibration, evaluation, margins
 from clicktrail.operators.evaluation import MODEL, MODEL_SPLIT, SCORES
 from clicktrail.plans.training import evaluate_holdout
 from clicktrail.sources.storage import shared_folder
@@ -41,6 +41,11 @@ def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rank_candidates(evaluation.scorecards(validation, MODEL))
 
 
+def winner_margin_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation winner's lead in macro-F1 over each other model, with a 95% interval for its sampling noise."""
+    return margins.winner_margins(_predictions(spark, data_dir).where(f"split = '{VALIDATION}'"))
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation winner's one evaluation on the test split."""
     return evaluate_holdout(_predictions(spark, data_dir), shared_folder(spark, "holdout-evaluation"))

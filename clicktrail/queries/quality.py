@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.contract import CANONICAL_ORDER
 from clicktrail.errors import GateFailure
-from clicktrail.operators import integrity, profiling, sequences, validation
+from clicktrail.operators import integrity, labels, profiling, sequences, validation
 from clicktrail.operators.cleaning import as_clean_table, clean_clicks
 from clicktrail.operators.counting import literal_rows
 from clicktrail.plans.intake import accept_delivery, quarantine_log
 from clicktrail.plans.updates import CorrectedClicks
-from clicktrail.queries.inputs import click_log
+from clicktrail.queries.inputs import click_log, codebook
 from clicktrail.sources.csv_tables import export_sorted_csv, read_sorted_csv
 from clicktrail.sources.storage import shared_folder
 from clicktrail.sources.tables import read_table
@@ -42,6 +42,11 @@ def draft_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.draft_report(click_log(spark, data_dir), read_table(spark, data_dir, "contract_rules"))
 
 
+def codebook_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether `codebook` labels exactly the allowed codes, and which codes of the log have no label."""
+    return labels.codebook_coverage(click_log(spark, data_dir), codebook(spark, data_dir))
+
+
 def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """A digest of the rows, per split and overall, that ignores their order and file layout."""
     return integrity.split_fingerprints(click_log(spark, data_dir))

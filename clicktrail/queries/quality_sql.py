@@ -176,3 +176,26 @@ newest AS (SELECT {SESSION}, max(resend_id) AS resend_id FROM usable GROUP BY AL
 SELECT {CLICK_COLUMNS}, {SESSION_KEY} AS session_key, resend_id FROM sent JOIN newest USING (resend_id, {SESSION})
 UNION ALL SELECT *, NULL FROM clean ANTI JOIN newest USING ({SESSION})
 """
+
+CODEBOOK_COVERAGE = """
+WITH domains(column_name, last_code) AS (
+    VALUES ('page_1_main_category', 4), ('country', 47), ('colour', 14), ('location', 6), ('model_photography', 2),
+           ('price_2', 2)
+), seen AS (
+    SELECT column_name, code, count(*) AS click_rows
+    FROM click_log
+    UNPIVOT (code FOR column_name IN (page_1_main_category, country, colour, location, model_photography, price_2))
+    GROUP BY ALL
+), codes AS (
+    SELECT column_name, unnest(range(1, last_code + 1)) AS code FROM domains
+    UNION SELECT column_name, code FROM codebook
+    UNION SELECT column_name, code FROM seen
+), judged AS (
+    SELECT column_name, code, label, coalesce(click_rows, 0) AS click_rows,
+           CASE WHEN code BETWEEN 1 AND last_code THEN if(label IS NULL, 'missing_label', 'ok')
+                ELSE if(label IS NULL, 'unknown_code', 'surplus_label') END AS status
+    FROM codes JOIN domains USING (column_name)
+    LEFT JOIN codebook USING (column_name, code) LEFT JOIN seen USING (column_name, code)
+)
+SELECT *, bool_and(status IN ('ok', 'unknown_code')) OVER (PARTITION BY column_name) AS column_covered FROM judged
+"""
