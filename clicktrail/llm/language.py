@@ -64,7 +64,11 @@ class NGrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`log_likelihoods` has a row per bucket and a column per language."""
+    """`log_likelihoods` has a row per bucket and a column per language.
+
+    A last column stands for any language that was not learned, in which all buckets are equally likely. It is never
+    predicted, but takes the score away from a text that resembles no learned language.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
@@ -94,12 +98,13 @@ class LanguageModel:
 
         counts = _count_ngrams(labelled, tuple(documents), ngrams)
         seen = counts.any(axis=1)
-        smoothed = counts[seen] + smoothing
-        of_seen = np.log(smoothed / smoothed.sum(axis=0))
-        # Only differences between languages matter. Centred, sums stay small and unseen n-grams say nothing.
-        log_likelihoods = np.zeros(counts.shape, np.float32)
-        log_likelihoods[seen] = of_seen - of_seen.mean(axis=1, keepdims=True)
-        return cls(tuple(documents), np.log(list(documents.values())), log_likelihoods, ngrams)
+        learned = np.log((counts + smoothing) / (counts.sum(axis=0) + smoothing * seen.sum()))
+        # Only differences between columns matter. Centred, sums stay small; an unseen n-gram favours no language.
+        centre = learned.mean(axis=1, keepdims=True)
+        log_likelihoods = np.hstack([(learned - centre) * seen[:, None], -np.log(ngrams.buckets) - centre])
+        log_likelihoods[ngrams.buckets] = 0
+        log_priors = np.log([*documents.values(), smoothing])
+        return cls(tuple(documents), log_priors, log_likelihoods.astype(np.float32), ngrams)
 
     def predict(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """`docs` with `lang_pred` and its posterior probability `score`, which replace columns of those names.
@@ -117,8 +122,8 @@ class LanguageModel:
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         buckets, offsets = self.ngrams.of(texts)
-        evidence = np.zeros((len(texts), len(self.languages)))
-        step = max(1, _GATHERED_CELLS // len(self.languages))
+        evidence = np.zeros((len(texts), len(self.log_priors)))
+        step = max(1, _GATHERED_CELLS // len(self.log_priors))
         for start in range(0, offsets[-1], step):
             terms = sum(self.log_likelihoods.take(of_length[start : start + step], axis=0) for of_length in buckets)
             bounds = np.clip(offsets - start, 0, len(terms))
@@ -126,9 +131,10 @@ class LanguageModel:
             evidence[rows] += np.add.reduceat(terms, bounds[rows])
         # Every character is counted once per length of n-gram, which would make the posterior overconfident.
         evidence = evidence / self.ngrams.longest + self.log_priors
-        scores = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+        odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        scores = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         has_letter = np.diff(offsets) > 1
-        best = np.array(self.languages, object)[evidence.argmax(axis=1)]
+        best = np.array(self.languages, object)[evidence[:, :-1].argmax(axis=1)]
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, scores, 0.0)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5, *, text_column: str = "text") -> DataFrame:

@@ -23,7 +23,7 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(seed, 50, parts), name) for name, parts in LANGUAGES.items() for seed in range(5)]
+    rows = [(prose(seed, 5_000, parts), name) for name, parts in LANGUAGES.items() for seed in range(5)]
     return LanguageModel.fit(labelled(spark, [*rows, (prose(9, 999, LANGUAGES["bb"]), None)]))
 
 
@@ -74,9 +74,14 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert model.predict(documents(spark, {})).isEmpty()
 
 
+def test_a_script_that_was_never_learned_scores_low_and_is_rejected(spark, model):
+    docs = documents(spark, {1: prose(1, 40, "αβγδ εζηθ ικλμ".split()), 2: prose(2, 40, LANGUAGES["cc"])})
+    assert rows_of(model.keep_identified(docs), "doc_id") == [(2,)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = LanguageModel.fit(labelled(spark, [("same", "y"), ("same", "x"), (None, "y"), (None, "x")]))
-    assert rows_of(twins.predict(documents(spark, {1: "same"})), "lang_pred", "score") == [("x", 0.5)]
+    assert rows_of(twins.predict(documents(spark, {1: "same"})), "lang_pred", "score") == [("x", pytest.approx(0.5))]
 
 
 def test_without_labels_every_text_is_undetermined(spark):
