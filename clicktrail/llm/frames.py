@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from pathlib import Path
+from threading import Lock
 from typing import Any
+from weakref import WeakSet
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkContext, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+import clicktrail
 from clicktrail.llm.arrays import binary_array, slices, unpacked
 from clicktrail.session import using_defaults
 from clicktrail.sources.storage import materialize
@@ -30,6 +36,22 @@ _ROW_OVERHEAD = 64
 _STRIPE_CELLS = 8192
 _FAN_IN = 512
 
+_shipping = Lock()
+_shipped: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import the kernels, also where the library is installed only for the application."""
+    context, package = spark.sparkContext, Path(clicktrail.__file__).parent
+    with _shipping:
+        if context not in _shipped and package.is_dir():
+            archive = Path(tempfile.mkdtemp(prefix="clicktrail-"), "clicktrail-kernels.zip").resolve()
+            with ZipFile(archive, "w", strict_timestamps=False) as zipped:
+                for module in package.rglob("*.py"):
+                    zipped.write(module, module.relative_to(package.parent))
+            context.addPyFile(str(archive))
+            _shipped.add(context)
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
@@ -63,6 +85,7 @@ def with_computed(
     rows: DataFrame, source: Column, kernel: Callable[[pa.Array], Sequence[Any]], schema: str, slice_size: int
 ) -> DataFrame:
     """`rows` with the columns of `schema`, which `kernel` computes from bounded slices of `source`. No shuffle."""
+    ship_package(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
@@ -128,6 +151,7 @@ def sum_over_texts(
         cells = unpacked(parts["cells"], np.float64)[0].reshape(len(parts), -1).sum(axis=0)
         return parts.select(["stripe", "branch"])[:1].append_column("cells", [[cells.tobytes()]])
 
+    ship_package(texts.sparkSession)
     schema = "stripe bigint, branch bigint, cells binary"
     branches = texts.mapInArrow(of_task, schema).groupBy("stripe", "branch").applyInArrow(merge, schema)
     stripes = branches.groupBy("stripe").applyInArrow(merge, schema).toArrow().sort_by("stripe")

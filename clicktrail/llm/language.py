@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm import arrays
-from clicktrail.llm.frames import column, in_slices, unicode_of, with_computed
+from clicktrail.llm.frames import column, in_slices, ship_package, unicode_of, with_computed
 
 UNDETERMINED = "und"
 
@@ -156,6 +156,7 @@ def _count_ngrams(labelled: DataFrame, languages: tuple[str, ...], ngrams: NGram
                 cell = bucket * len(languages) + languages.index(label.as_py())
                 yield pa.record_batch({"cell": cell.astype(np.int32), "n": totals[bucket]})
 
+    ship_package(labelled.sparkSession)
     cells = labelled.mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((ngrams.buckets + 1, len(languages)))
     counts.put(cells["cell"].to_numpy(), cells["n"].to_numpy())

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm import arrays
-from clicktrail.llm.frames import column, stored, text_of
+from clicktrail.llm.frames import column, ship_package, stored, text_of
 from clicktrail.llm.induced_sorting import suffix_array
 from clicktrail.llm.spill import Workspace
 
@@ -68,6 +68,7 @@ def remove_repeats(
     """
     if not 8 <= min_bytes <= _MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must lie between 8 and {_MAX_WINDOW_BYTES}")
+    ship_package(docs.sparkSession)
     content = text_of(text_column).cast("binary")
     texts = docs.select(
         column(id_column).alias("given_id"),
