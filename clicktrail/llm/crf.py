@@ -14,6 +14,8 @@ from clicktrail.llm import arrays
 
 UNKNOWN, OUTSIDE_SEQUENCE = 0, 1
 
+_CUT_EVERY = 8
+
 
 class _Steps:
     """Tokens regrouped by their place in their sequence, longest sequences first.
@@ -80,9 +82,12 @@ class ChainField:
 
         `caution` is added to the score of label 0 at every token.
         """
-        order = _Steps(offsets)
-        best = np.ascontiguousarray(self._scores(self._features(attributes, offsets, order.tokens)).T)
-        best[0] += caution
+        scores = np.ascontiguousarray(self._scores(self._features(attributes, offsets, slice(None))).T)
+        scores[0] += caution
+        cuts = self._certain_cuts(scores, offsets)
+        scores[:, cuts] += self.transitions[0][:, None]
+        order = _Steps(np.union1d(offsets, cuts))
+        best = scores.take(order.tokens, axis=1)
         for step, (before, here) in enumerate(order.moves):
             if step % 64 == 63:
                 # Only differences matter, and they would drown in the sums of a very long sequence.
@@ -95,7 +100,17 @@ class ChainField:
         labels[order.tokens] = path
         return labels
 
-    def _features(self, attributes: np.ndarray, offsets: np.ndarray, tokens: np.ndarray) -> list[np.ndarray]:
+    def _certain_cuts(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Places after a token at which label 0 leads by more than any transitions could make up.
+
+        The best path must pass there, so a long sequence can be decoded as several short ones side by side.
+        """
+        gain_in = (self.transitions - self.transitions[:, :1]).max(axis=0).clip(0)
+        gain_out = (self.transitions - self.transitions[:1]).max(axis=1).clip(0)
+        places = np.setdiff1d(np.arange(_CUT_EVERY, offsets[-1], _CUT_EVERY), offsets)
+        return places[(scores[:, places - 1] + (gain_in + gain_out)[:, None]).argmax(axis=0) == 0]
+
+    def _features(self, attributes: np.ndarray, offsets: np.ndarray, tokens: np.ndarray | slice) -> list[np.ndarray]:
         """Per template, the value that it sees at each of `tokens`."""
         margin = max(abs(distance) for _, distance in self.templates)
         places = np.arange(offsets[-1]) + margin * (arrays.rows_of(offsets) + 1)

@@ -41,10 +41,11 @@ def test_a_match_that_fails_its_check_is_not_retried():
     ]
 
 
-def test_viterbi_finds_the_best_of_all_paths_in_sequences_of_mixed_lengths():
-    chance = np.random.default_rng(1)
-    field = ChainField(((0, 0), (0, -1)), chance.normal(size=(2, 9, 3)), chance.normal(size=(3, 3)))
-    sequences = [chance.integers(2, 9, length).tolist() for length in (3, 1, 6, 0, 6, 2)]
+@pytest.mark.parametrize("seed", range(8))
+def test_viterbi_finds_the_best_of_all_paths_in_sequences_of_mixed_lengths(seed):
+    chance = np.random.default_rng(seed)
+    field = ChainField(((0, 0), (0, -1)), chance.normal(0, 2, size=(2, 9, 3)), chance.normal(size=(3, 3)))
+    sequences = [chance.integers(2, 9, length).tolist() for length in (3, 1, 6, 0, 7, 2, 6, 5, 6, 6)]
 
     def score(values, path):
         emitted = field.weights[0, values, path] + field.weights[1, [OUTSIDE_SEQUENCE, *values[:-1]], path]
