@@ -124,7 +124,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
     """The rows of `docs` whose id is not in the only column of `ids`, null being an id like any other."""
-    gone = ids.toDF("id").alias("gone")
+    gone = ids.toDF("id").hint("merge").alias("gone")
     return docs.alias("docs").join(gone, F.col(f"docs.`{id_column}`").eqNullSafe(F.col("gone.id")), "left_anti")
 
 

@@ -5,18 +5,17 @@ pivot make up a *neighbourhood*, so every candidate pair lies in one. Pairs neve
 
 1. A neighbourhood is cut into *tiles* of bounded size, each with the pivot. A task compares the full sets of a tile
    and returns a spanning forest of its links. This is linear, and settles small neighbourhoods and groups of copies.
-2. In a large neighbourhood some members may still lie outside its main component. Shingles that no other document
+2. In a large neighbourhood some members may still lie outside its main component. Shingles that no other component
    has rule out most of these *strays*; the rest are compared with all members, tile against tile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm import arrays, shingles
@@ -26,7 +25,7 @@ from clicktrail.llm.frames import column, join_salted, stored, text_of, with_com
 _SLICE_BYTES = 1 << 20
 
 # A member weighs this much, or as many as it has shingles. That bounds a tile's members and its shingles alike.
-_LEAST_WEIGHT = 1024
+_LEAST_WEIGHT = 2048
 
 _LINK = "a bigint, b bigint"
 
@@ -43,7 +42,7 @@ class Similarity:
     percent: int = 80
     bands: int = 48
     band_size: int = 5
-    tile_members: int = 1024
+    tile_members: int = 512
 
 
 def near_copies(
@@ -61,9 +60,9 @@ def near_copies(
     texts = docs.select(column(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
     sketched = stored(_sketch(texts, similarity))
     members = stored(_neighbourhoods(sketched))
-    candidates = stored(texts.join(members.select("doc_id"), "doc_id", "left_semi"))
+    candidates = stored(texts.join(members.select("doc_id").hint("merge"), "doc_id", "left_semi"))
 
-    sizes = stored(_count_tiles(members, "pivot", similarity))
+    sizes = stored(members.groupBy("pivot").agg(F.count("*").alias("n_rows"), _tiles(similarity).alias("tiles")))
     components = connected_components(_link_within_tiles(members, sizes, candidates, similarity))
     if not (large := sizes.where("tiles > 1").drop("tiles")).isEmpty():
         in_large = join_salted(members, large, "pivot", spread_by="doc_id")
@@ -101,9 +100,10 @@ def _neighbourhoods(sketched: DataFrame) -> DataFrame:
     return join_salted(banded, shared, "bucket", spread_by="doc_id").drop("bucket").distinct()
 
 
-def _count_tiles(members: DataFrame, key: str, similarity: Similarity) -> DataFrame:
-    tiles = F.least(F.ceil(F.sum("weight") / (_LEAST_WEIGHT * similarity.tile_members)), F.count("*"))
-    return members.groupBy(key).agg(F.count("*").alias("n_rows"), tiles.alias("tiles"))
+def _tiles(similarity: Similarity, among: str = "true") -> Column:
+    """The aggregate that gives the number of tiles for some of a neighbourhood's members."""
+    by_weight = f"ceil(sum(if({among}, weight, 0)) / {_LEAST_WEIGHT * similarity.tile_members})"
+    return F.expr(f"least({by_weight}, count_if({among}))")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -118,90 +118,71 @@ def _link_within_tiles(members: DataFrame, sizes: DataFrame, texts: DataFrame, s
     def link(rows: pa.Table) -> pa.Table:
         return _spanning_links(rows["doc_id"].to_numpy(), rows["text"].combine_chunks(), len(rows), similarity)
 
-    return tiled.join(texts, "doc_id").groupBy("pivot", "tile").applyInArrow(link, _LINK)
+    return tiled.join(texts.hint("merge"), "doc_id").groupBy("pivot", "tile").applyInArrow(link, _LINK)
 
 
 def _attach_strays(members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components once the links between different tiles of large neighbourhoods are added."""
-    undecided = stored(_mark_strays(stored(_with_component(members, components))))
-    if undecided.isEmpty():
-        return components
-    texts = stored(texts.join(undecided.select("doc_id"), "doc_id", "left_semi"))
-    undecided = stored(_mark_strays(stored(_within_reach(undecided, texts, similarity))))
-    if undecided.isEmpty():
-        return components
-    return connected_components(_link_across_tiles(undecided, texts, similarity).union(components))
-
-
-def _mark_strays(members: DataFrame) -> DataFrame:
-    """The members of neighbourhoods that span several components, `stray` unless they are in the heaviest."""
-    parts = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    labelled = stored(_with_component(members, components))
+    parts = labelled.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
     main = F.expr("max_by(component, struct(weight, component)) AS main")
     whole = parts.groupBy("pivot").agg(main, F.sum("n").alias("n_rows"), F.count("*").alias("parts"))
-    divided = stored(whole.where("parts > 1").drop("parts"))
-    marked = join_salted(members, divided, "pivot", spread_by="doc_id")
-    return marked.selectExpr("pivot", "doc_id", "weight", "component", "component != main AS stray")
+    if (divided := stored(whole.where("parts > 1").drop("parts"))).isEmpty():
+        return components
+
+    marked = stored(join_salted(labelled, divided, "pivot", spread_by="doc_id"))
+    reachable = stored(_within_reach(marked.selectExpr("*", "component != main AS stray"), texts, similarity))
+    sides = _tiles(similarity, "stray").alias("stray_tiles"), _tiles(similarity, "NOT stray").alias("main_tiles")
+    sizes = stored(reachable.groupBy("pivot").agg(F.count("*").alias("n_rows"), *sides).where("stray_tiles > 0"))
+    if sizes.isEmpty():
+        return components
+    return connected_components(_link_across_tiles(reachable, sizes, texts, similarity).union(components))
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that an upper bound on the similarity leaves a chance of a link with or from a stray.
 
-    A shingle is *private* if only one of `texts` has it. A text of n shingles, p of them private, shares at most
-    n - p with another of q private ones, and their union has at least n + q.
+    A shingle is *private* if only one component has it. A text of n shingles, p of them private, shares at most
+    n - p with a text of another component that has q private ones, and their union has at least n + q.
     """
 
     def sets(batch: pa.Array) -> tuple[np.ndarray, pa.Array]:
         hashes, offsets = shingles.hashed_sets(batch, similarity.shingle_words)
         return np.diff(offsets), arrays.list_array(hashes.view(np.int64), offsets)
 
-    hashed = with_computed(texts, F.col("text"), sets, "n bigint, shingles array<bigint>", _SLICE_BYTES)
-    spread = hashed.selectExpr("doc_id", "n", "hash(text) AS variant", "explode(shingles) AS shingle")
-    owner = [F.min(name).alias(name) for name in ("doc_id", "n", "variant")]
-    owned = spread.groupBy("shingle").agg(F.count("*").alias("texts"), *owner).where("texts = 1")
-    counts = owned.groupBy("doc_id", "variant").agg(F.max("n").alias("n"), F.count("*").alias("private"))
-    variants = texts.selectExpr("doc_id", "hash(text) AS variant").join(counts, ["doc_id", "variant"], "left")
-    # A text without private shingles has no row in `counts`. Its weight is an upper bound on its size.
-    bounded = (
-        members.join(variants, "doc_id")
-        .groupBy(*members.columns)
-        .agg(F.expr("max(coalesce(n, weight)) AS n"), F.expr("min(coalesce(private, 0)) AS private"))
-    )
-
     def in_reach(partner_private: str) -> str:
-        return f"100 * (n - private) >= {similarity.percent} * (n + {partner_private})"
+        return f"100 * shared >= {similarity.percent} * (shared + private + {partner_private})"
+
+    docs = texts.join(members.select("doc_id", "component").distinct().hint("merge"), "doc_id")
+    hashed = with_computed(docs, F.col("text"), sets, "n bigint, shingles array<bigint>", _SLICE_BYTES)
+    spread = hashed.selectExpr("doc_id", "component", "n", "xxhash64(text) AS variant", "shingles").selectExpr(
+        "doc_id", "component", "n", "variant", "explode(shingles) AS shingle"
+    )
+    crosses = F.expr("min(component) != max(component) AS crosses")
+    common = stored(spread.groupBy("shingle").agg(F.count("*").alias("n_rows"), crosses).where("crosses"))
+    counted = join_salted(spread, common, "shingle", spread_by="doc_id").groupBy("doc_id", "variant", "n").count()
+    bounds = counted.selectExpr("doc_id", "least(count, n) AS shared", "greatest(n - count, 0) AS private")
 
-    possible = stored(bounded.where(in_reach("0")))
-    least = [F.expr("min(private) AS of_any"), F.expr("min(if(stray, private, NULL)) AS of_stray")]
+    possible = stored(members.join(bounds.where(in_reach("0")), "doc_id"))
+    least = F.expr("min(private) AS of_any"), F.expr("min(if(stray, private, NULL)) AS of_stray")
     partners = stored(possible.groupBy("pivot").agg(F.count("*").alias("n_rows"), *least))
     reachable = join_salted(possible, partners, "pivot", "doc_id").where(in_reach("if(stray, of_any, of_stray)"))
-    return reachable.select("pivot", "doc_id", "weight", "component")
-
-
-def _link_across_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each tile of strays with each tile of the main component, and with each other tile of strays."""
-    sided = members.selectExpr("struct(pivot, stray) AS side", "doc_id", "weight")
-    sizes = stored(_count_tiles(sided, "side", similarity))
-    tiled = join_salted(sided, sizes, "side", spread_by="doc_id").join(texts, "doc_id")
-    tiles = stored(
-        tiled.groupBy("side.pivot", "side.stray", F.expr("pmod(hash(doc_id), tiles) AS tile")).agg(
-            F.collect_list(F.struct("doc_id", "text")).alias("docs")
-        )
-    )
-    stray_tiles = sizes.where("side.stray").select("side.pivot", "tiles")
-    partners = tiles.join(stray_tiles, "pivot").selectExpr(
-        "pivot", "stray", "tile", "explode(sequence(0L, if(stray, tile, tiles - 1))) AS stray_tile"
-    )
-    strays = tiles.where("stray").selectExpr("pivot", "tile AS stray_tile", "docs AS strays")
-    meetings = partners.join(strays, ["pivot", "stray_tile"]).join(tiles, ["pivot", "stray", "tile"])
+    return reachable.select("pivot", "doc_id", "weight", "stray")
+
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch["strays"], batch["others"]):
-                ids, both = pa.concat_arrays([left.values, right.values.cast(left.values.type)]).flatten()
-                yield from _spanning_links(ids.to_numpy(), both, len(left), similarity).to_batches()
+def _link_across_tiles(members: DataFrame, sizes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each tile of strays with itself and with every later tile. Those of the main component come last."""
+    tile = "if(stray, pmod(hash(doc_id), stray_tiles), stray_tiles + pmod(hash(doc_id), main_tiles)) AS tile"
+    partner = "explode(sequence(0L, stray_tiles + if(stray, main_tiles, 0) - 1)) AS partner"
+    meetings = join_salted(members, sizes, "pivot", spread_by="doc_id").selectExpr("pivot", "doc_id", tile, partner)
+    seated = meetings.selectExpr("pivot", "doc_id", "tile", "least(tile, partner) AS first", "tile + partner AS both")
+
+    def link(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("tile")
+        n_left = np.count_nonzero(rows["tile"].to_numpy() == rows["first"].to_numpy())
+        return _spanning_links(rows["doc_id"].to_numpy(), rows["text"].combine_chunks(), n_left, similarity)
 
-    others = "if(stray AND tile = stray_tile, array(), docs) AS others"
-    return meetings.selectExpr("strays", others).mapInArrow(link, _LINK)
+    return seated.join(texts.hint("merge"), "doc_id").groupBy("pivot", "first", "both").applyInArrow(link, _LINK)
 
 
 def _spanning_links(ids: np.ndarray, texts: pa.Array, n_left: int, similarity: Similarity) -> pa.Table:
