@@ -126,7 +126,7 @@ class HashTable:
     """Distinct 64-bit keys with a 32-bit value each, looked up an array at a time by linear probing."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, absent: int):
-        self.absent, self._bits = absent, (4 * len(keys) + 1).bit_length()
+        self.absent, self._bits = absent, max(16, (4 * len(keys)).bit_length())
         self._keys = np.zeros(1 << self._bits, np.uint64)
         self._values = np.full(1 << self._bits, absent, np.int32)
         slots = self._first_slots(keys)

@@ -22,6 +22,7 @@ from clicktrail.llm import arrays
 from clicktrail.llm.frames import column, stored, unicode_of, with_computed, without_ids
 from clicktrail.llm.latent_space import (
     SLICE_BYTES,
+    Passages,
     Vocabulary,
     inverse_frequencies,
     latent_basis,
@@ -128,13 +129,17 @@ class _Query:
 
 @dataclass(frozen=True)
 class _Index:
-    """A part of the benchmark in the latent space, with a column of `vectors` per query."""
+    """A part of the benchmark in the latent space, with a column of `vectors` per query.
+
+    `entries` holds the queries' own TF-IDF entries, times their column's weight, by query and column.
+    """
 
     search: LeakSearch
     vocabulary: Vocabulary
     projection: np.ndarray
     queries: list[_Query]
     vectors: np.ndarray
+    entries: arrays.HashTable
 
     @classmethod
     def build(cls, items: pa.Table, texts: DataFrame, frequencies: np.ndarray, search: LeakSearch) -> _Index | None:
@@ -159,7 +164,7 @@ class _Index:
         vectors = np.vstack([passages.times(projection)[passages.scales > 0] for passages in benchmark])
         # The space keeps only a share of a query. Dividing by it makes a copy of the query score 1 at any rank.
         vectors /= (vectors * vectors).sum(axis=1, keepdims=True).clip(1e-12)
-        return cls(search, vocabulary, projection, queries, np.ascontiguousarray(vectors.T))
+        return cls(search, vocabulary, projection, queries, vectors.T.copy(), _entries(benchmark, vocabulary))
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """Per text, the strongest evidence for each item that it leaks."""
@@ -182,11 +187,15 @@ class _Index:
             for base in range(0, len(self.queries), _QUERIES_AT_ONCE):
                 cosines = latent @ self.vectors[:, base : base + _QUERIES_AT_ONCE]
                 rows, numbers = np.divmod(np.flatnonzero(cosines >= self.search.min_cosine), cosines.shape[1])
-                if len(order := np.argsort(numbers, kind="stable")):
+                # The latent cosine is an estimate. The true one is cheap, and spares most comparisons of words.
+                entries = self.entries[_cells(numbers + base, passages.words_in(rows))].view(np.float32)
+                cosines = entries.reshape(-1, 2 * self.search.block_words).sum(axis=1) * passages.scales[rows]
+                if len(near := np.flatnonzero(cosines >= self.search.min_cosine)):
+                    order = near[np.argsort(numbers[near], kind="stable")]
                     rows, numbers = rows[order], numbers[order]
                     bounds = arrays.groups(numbers, passages.texts[rows], rows - np.arange(len(rows)), rows // 4)
                     first, last = rows[bounds[:-1]], rows[bounds[1:] - 1]
-                    best = np.maximum.reduceat(cosines[rows, numbers], bounds[:-1])
+                    best = np.maximum.reduceat(cosines[order], bounds[:-1])
                     fields = passages.texts[first], base + numbers[bounds[:-1]], *passages.starts[[first, last]], best
                     yield from zip(*(field.tolist() for field in fields))
 
@@ -204,6 +213,18 @@ class _Index:
         return None
 
 
+def _cells(queries: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return (queries[:, None] << 16 | columns).ravel().view(np.uint64)
+
+
+def _entries(benchmark: Sequence[Passages], vocabulary: Vocabulary) -> arrays.HashTable:
+    columns = np.vstack([passages.words_in(np.flatnonzero(passages.scales)) for passages in benchmark])
+    scales = np.concatenate([passages.scales[passages.scales > 0] for passages in benchmark])
+    cells, counts = np.unique_counts(_cells(np.arange(len(columns)), columns)[columns.ravel() > 0])
+    entries = counts * scales[cells >> 16] * vocabulary.column_weights[cells & 0xFFFF, 0] ** 2
+    return arrays.HashTable(cells, entries.astype(np.float32).view(np.int32), absent=0)
+
+
 def common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:
     """The length of the longest common subsequence, with a row of the usual table as the bits of one integer."""
     places: dict[int, int] = {}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ TERMS = 1 << 20
 MAX_COLUMNS = (1 << 15) - 1
 
 SLICE_BYTES = 1 << 18
-_BLOCKS_AT_ONCE = 1024
+_BLOCKS_AT_ONCE = 4096
+
+# The commonest terms make up half of any text, so they are counted per block and multiplied as a dense matrix.
+_DENSE_COLUMNS = 48
 
 # First bytes in UTF-8 of the Latin-1 signs, of the signs from U+2000 on, and of the ideographs and kana.
 _LATIN_SIGNS, _GENERAL_SIGNS, _IDEOGRAPHS = 0xC2, 0xE2, range(0xE3, 0xEA)
@@ -68,15 +72,18 @@ class Vocabulary:
     @classmethod
     def of(cls, benchmark_words: np.ndarray, frequencies: np.ndarray) -> Vocabulary:
         terms = np.unique(terms_of(benchmark_words))
+        terms = terms[np.argsort(frequencies[terms], kind="stable")]
         columns = np.zeros(TERMS + 1, np.uint16)
         columns[terms] = 1 + np.arange(len(terms)) % MAX_COLUMNS
-        column_weights = np.bincount(columns[terms], frequencies[terms]) / np.bincount(columns[terms]).clip(1)
+        sharing = np.bincount(columns[terms], minlength=_DENSE_COLUMNS).clip(1)
+        column_weights = np.bincount(columns[terms], frequencies[terms], _DENSE_COLUMNS) / sharing
         weights = np.append(frequencies, np.float32(0))
         weights[terms] = column_weights[columns[terms]]
         return cls(weights, columns, column_weights.astype(np.float32)[:, None])
 
 
-class Passages(NamedTuple):
+@dataclass(frozen=True)
+class Passages:
     """Rows of the TF-IDF matrix. Texts are cut into blocks of words, and two blocks in a row make a passage.
 
     `scales` has an entry per block but the last: one over the norm of the passage that starts there, or else 0.
@@ -88,25 +95,48 @@ class Passages(NamedTuple):
     starts: np.ndarray
     texts: np.ndarray
 
+    @cached_property
+    def _common_counts(self) -> np.ndarray:
+        """Per block, how often it has each of the commonest columns."""
+        cells = self.columns * (self.columns < _DENSE_COLUMNS) + _DENSE_COLUMNS * np.arange(len(self.columns))[:, None]
+        counts = np.bincount(cells.ravel(), minlength=len(cells) * _DENSE_COLUMNS)
+        return counts.astype(np.float32).reshape(-1, _DENSE_COLUMNS)[:, 1:]
+
+    @cached_property
+    def _rare_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The block and column of each other word that has a column."""
+        places = np.flatnonzero(self.columns >= _DENSE_COLUMNS)
+        return places // self.columns.shape[1], self.columns.take(places)
+
     def times(self, weighted: np.ndarray) -> np.ndarray:
         """The product with a matrix that has a row per column, already multiplied by that column's weight."""
-        blocks = weighted.take(self.columns[:, 0], axis=0)
-        for place in range(1, self.columns.shape[1]):
-            blocks += weighted.take(self.columns[:, place], axis=0)
-        return (blocks[:-1] + blocks[1:]) * self.scales[:, None]
+        of_block = self._common_counts @ weighted[1:_DENSE_COLUMNS]
+        _add_rows(of_block, *self._rare_words, weighted)
+        return (of_block[:-1] + of_block[1:]) * self.scales[:, None]
 
     def add_transposed_times(self, rows: np.ndarray, total: np.ndarray) -> None:
         """Add the transpose's product with a matrix of a row per passage, less the column weights, to `total`."""
-        rows = np.pad(rows * self.scales[:, None], ((1, 1), (0, 0)))
-        of_block = rows[:-1] + rows[1:]
-        order = np.argsort(self.columns.ravel(), kind="stable")
-        columns = self.columns.ravel()[order]
-        bounds = arrays.groups(columns)[int(columns[0] == 0) :]
-        first, counts, blocks = bounds[:-1], np.diff(bounds), order // self.columns.shape[1]
-        # Columns that occur equally often are summed as one rectangle.
-        for count in np.unique(counts):
-            chosen = first[counts == count]
-            total[columns[chosen]] += of_block.take(blocks[chosen + np.arange(count)[:, None]], axis=0).sum(axis=0)
+        of_block = np.zeros((len(self.columns), rows.shape[1]), np.float32)
+        of_block[1:] = rows = rows * self.scales[:, None]
+        of_block[:-1] += rows
+        total[1:_DENSE_COLUMNS] += self._common_counts.T @ of_block
+        blocks, columns = self._rare_words
+        order = np.argsort(columns, kind="stable")
+        _add_rows(total, columns[order], blocks[order], of_block)
+
+    def words_in(self, passages: np.ndarray) -> np.ndarray:
+        """The columns of the words of some passages, a row for each."""
+        return np.hstack([self.columns[passages], self.columns[passages + 1]])
+
+
+def _add_rows(total: np.ndarray, targets: np.ndarray, sources: np.ndarray, matrix: np.ndarray) -> None:
+    """`total[target] += matrix[source]` for sorted targets. Those that occur equally often form one rectangle."""
+    bounds = arrays.groups(targets)
+    by_count = np.argsort(np.diff(bounds))
+    first, counts = bounds[by_count], np.diff(bounds)[by_count]
+    for start, stop in pairwise(arrays.groups(counts).tolist()):
+        chosen = first[start:stop]
+        total[targets[chosen]] += matrix.take(sources[chosen + np.arange(counts[start])[:, None]], axis=0).sum(axis=0)
 
 
 def passages_of(words: np.ndarray, offsets: np.ndarray, block_words: int, vocabulary: Vocabulary) -> Iterator[Passages]:
@@ -137,11 +167,10 @@ def latent_basis(
     """The leading right singular vectors of the passages of corpus and benchmark, the two weighing the same.
 
     With A those passages, a pass multiplies a thin random matrix by A'A: each task adds its passages' share, so
-    neither A nor its left vectors are ever stored. More `passes` are power iterations. The singular vectors follow
-    from the last product by the Nyström method (Halko, Martinsson and Tropp).
+    neither A nor its left vectors are ever stored. More `passes` are power iterations; a first one over the benchmark
+    alone costs no pass. The singular vectors follow by the Nyström method (Halko, Martinsson and Tropp).
     """
     weights = vocabulary.column_weights
-    product = np.random.default_rng(0).standard_normal((len(weights) - 1, rank + 8))
 
     def mean_product(total: np.ndarray) -> np.ndarray:
         return (total * weights)[1:] / max(total[0, 0], 1)
@@ -151,22 +180,28 @@ def latent_basis(
         # No term has column 0, so its first cell is free to count the passages.
         total[0, 0] += np.count_nonzero(passages.scales)
 
-    def multiplied(probe: np.ndarray) -> np.ndarray:
-        weighted = np.pad(probe, ((1, 0), (0, 0))).astype(np.float32) * weights
+    def weighed(probe: np.ndarray) -> np.ndarray:
+        return np.pad(probe, ((1, 0), (0, 0))).astype(np.float32) * weights
+
+    def by_benchmark(weighted: np.ndarray) -> np.ndarray:
+        total = np.zeros(weighted.shape)
+        for passages in benchmark:
+            add_share(total, passages, weighted)
+        return mean_product(total)
+
+    def by_corpus(weighted: np.ndarray) -> np.ndarray:
         shared = texts.sparkSession.sparkContext.broadcast((vocabulary, weighted))
 
-        def of_corpus(total: np.ndarray, batch: pa.Array) -> None:
+        def add_texts(total: np.ndarray, batch: pa.Array) -> None:
             for passages in passages_of(*words_of(batch), block_words, shared.value[0]):
                 add_share(total, passages, shared.value[1])
 
-        of_benchmark = np.zeros(weighted.shape)
-        for passages in benchmark:
-            add_share(of_benchmark, passages, weighted)
-        return mean_product(of_benchmark) + mean_product(sum_over_texts(texts, of_corpus, weighted.shape, SLICE_BYTES))
+        return mean_product(sum_over_texts(texts, add_texts, weighted.shape, SLICE_BYTES))
 
+    product = by_benchmark(weighed(np.random.default_rng(0).standard_normal((len(weights) - 1, rank + 8))))
     for _ in range(passes):
         probe = np.linalg.qr(product).Q
-        product = multiplied(probe)
+        product = by_benchmark(weighed(probe)) + by_corpus(weighed(probe))
     # The shift keeps the small matrix positive definite when there are fewer passages than dimensions.
     product += 1e-5 * np.linalg.norm(product) * probe
     core = probe.T @ product
