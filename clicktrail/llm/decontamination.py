@@ -31,7 +31,7 @@ from clicktrail.llm.latent_space import (
 )
 
 _LEAK = "item_id bigint, evidence string, overlap double, cosine double"
-_QUERIES_AT_ONCE = 2048
+_QUERIES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
