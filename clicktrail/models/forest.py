@@ -90,7 +90,7 @@ class ForestModel(Classifier):
         """
         settings, classes = settings or ForestSettings(), list(contract.classes)
         with short_lived_scratch():
-            sample = materialize(train.orderBy(F.rand(settings.seed)).limit(settings.max_rows))
+            sample = materialize(_uniform_sample(train, settings.max_rows, settings.seed))
             levels = dict(Encoding.fit(train, (*CATEGORICAL, LABEL), numeric=()).levels)
             require_classes(levels.pop(LABEL), classes)
             encoding = Encoding(levels, {})
@@ -150,6 +150,12 @@ class ForestModel(Classifier):
         return cls(stored["classes"], Encoding(**stored["encoding"]), ForestSettings(**stored["settings"]), nodes)
 
 
+def _uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """`size` rows, or all if there are fewer. Tasks first thin theirs out, so that only a few more than that meet."""
+    share = min(1.0, (math.sqrt(size) + 4) ** 2 / max(rows.count(), 1))
+    return rows.sample(share, seed).orderBy(F.rand(seed + 1_000_000)).limit(size)
+
+
 def _inputs(encoding: Encoding) -> str:
     """SQL for a row's inputs. An unseen level sets none."""
     one_hot = [f"double({name} = {level})" for name, levels in encoding.levels.items() for level in levels]
