@@ -63,14 +63,13 @@ def _write_summary(tables: dict[str, DataFrame], folder: Location, name: str) ->
 def _write_metrics(description: Description, provenance: dict[str, str], folder: Location) -> None:
     """Compute the small descriptive tables once, and write them as `metrics.json` and as the summaries."""
     tables = description.tables()
-
-    def write_all_figures() -> None:
-        metrics = {name: [row.asDict() for row in sorted(table.collect())] for name, table in tables.items()}
-        (headline,) = description.headline(tables).collect()
-        (folder / "metrics.json").write_json({**provenance, "headline": headline.asDict(), **metrics})
-
-    summaries = (partial(_write_summary, tables, folder, name) for name in _SUMMARIES)
-    concurrently(folder.spark, write_all_figures, *summaries)
+    (headline,), metrics, *_ = concurrently(
+        folder.spark,
+        lambda: description.headline(tables).collect(),
+        lambda: {name: [row.asDict() for row in sorted(table.collect())] for name, table in tables.items()},
+        *(partial(_write_summary, tables, folder, name) for name in _SUMMARIES),
+    )
+    (folder / "metrics.json").write_json({**provenance, "headline": headline.asDict(), **metrics})
 
 
 def read_summaries(folder: Location) -> DataFrame:
@@ -113,10 +112,12 @@ def describe_exports(
 ) -> Location:
     """Run the descriptive stage by itself and return the folder of its outputs. Months may be missing."""
     run = Run(output, run_id)
-    input_pins, codebook_pins = concurrently(output.spark, lambda: Pins.of(lines), lambda: Pins.of(codebook))
+    screening, input_pins, codebook_pins = concurrently(
+        output.spark, lambda: Screening.of(lines, contract), lambda: Pins.of(lines), lambda: Pins.of(codebook)
+    )
     folder = run.stage(
         "describe",
-        lambda folder: write_description(Screening.of(lines, contract), codebook, input_pins.sha256, folder),
+        lambda folder: write_description(screening, codebook, input_pins.sha256, folder),
         made_from=[input_pins.sha256, codebook_pins.sha256, contract.to_dict()],
     )
     run.finish(input_sha256=input_pins.sha256)
