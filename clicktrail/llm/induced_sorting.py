@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from clicktrail.llm.arrays import changes
+from clicktrail.llm.arrays import changes, offsets_of, ranges
 from clicktrail.llm.spill import SpillingQueue, Workspace, stable_order
 
 _UNKNOWN = -1
@@ -98,8 +98,9 @@ class _Level:
 
     def _find_valleys(self) -> np.ndarray:
         valleys, count = self.workspace.zeros(self.size // 2 + 1, self.index), 0
-        for part in self.workspace.steps(self.size - 1):
-            found = part.start + np.flatnonzero(self._is_valley(np.arange(part.start, part.stop)))
+        for part in self.workspace.steps(self.size - 2):
+            rises = self.symbols[part.start : part.stop + 1] & 1
+            found = part.start + 1 + np.flatnonzero(rises[1:] > rises[:-1])
             valleys[count : count + len(found)] = found
             count += len(found)
         valleys[count] = self.size - 1
@@ -211,27 +212,38 @@ class _Level:
 
     def _with_chains(self, popped: _Batch, free_below: int, direction: int, naming: bool) -> _Batch:
         """Merge into a batch the suffixes that it induces in its own bucket, and those that they induce there."""
-        waves, parents, count = [popped], [], len(popped.keys)
-        while count <= 2 * self.bucket_size:
-            wave = waves[-1]
-            if not len(inside := np.flatnonzero(wave.pushes & (wave.earlier_keys < free_below))):
-                break
-            wave.pushes[inside] = False
-            parents.append(count - len(wave.keys) + inside)
-            unknown = np.full(len(inside), _UNKNOWN, self.index)
-            waves.append(self._batch(wave.earlier_keys[inside], wave.positions[inside] - 1, unknown, direction))
-            count += len(inside)
-        if not parents:
+        if not len(roots := np.flatnonzero(popped.pushes & (popped.earlier_keys < free_below))):
             return popped
-
-        batch, heads = _Batch(*map(np.concatenate, zip(*waves))), len(popped.keys)
-        places = np.cumsum(changes(popped.keys, popped.values))[parents[0]] if naming else parents[0]
-        ranks = _rank_chains(batch.keys, heads, parents, places)
+        lengths = self._chain_lengths(popped.positions[roots], free_below, direction)
+        positions = -ranges(1 - popped.positions[roots], lengths).astype(self.index)
+        unknown = np.full(len(positions), _UNKNOWN, self.index)
+        chained = self._batch(direction * self.symbols.take(positions), positions, unknown, direction)
+        popped.pushes[roots] = False
+        chained.pushes[ranges(offsets_of(lengths)[:-1], lengths - 1)] = False
+
+        places = np.cumsum(changes(popped.keys, popped.values), dtype=self.index)[roots] if naming else roots
+        ranks = _rank_chains(popped.keys[roots], places, chained.keys, lengths)
         if naming:
-            batch.values[heads:] = _UNKNOWN - ranks
-        chained = heads + np.argsort(ranks)
-        order = np.insert(np.arange(heads), np.searchsorted(popped.keys, batch.keys[chained], "right"), chained)
-        return _Batch(*(field[order] for field in batch))
+            chained.values[:] = _UNKNOWN - ranks
+        heads, by_rank = len(popped.keys), np.argsort(ranks)
+        slots = np.searchsorted(popped.keys, chained.keys[by_rank], "right")
+        order = np.insert(np.arange(heads), slots, heads + by_rank)
+        return _Batch(*(np.concatenate(fields).take(order) for fields in zip(popped, chained)))
+
+    def _chain_lengths(self, roots: np.ndarray, free_below: int, direction: int) -> np.ndarray:
+        """How many suffixes in a row each root induces in its bucket; the first is known.
+
+        Only runs of one symbol can outgrow a batch. They are all cut at one length, and go on through the queue.
+        """
+        lengths, growing, reach = np.ones(len(roots), np.int64), np.arange(len(roots)), 1
+        while len(growing) and lengths.sum() <= 2 * self.bucket_size:
+            positions = roots[growing] - np.arange(reach + 1, 2 * reach + 1)[:, None]
+            symbols = self.symbols.take(positions, mode="clip")
+            induced = (symbols & 1 == (direction < 0)) & (direction * symbols < free_below) & (positions >= 0)
+            unbroken = induced.all(axis=0)
+            lengths[growing] += np.where(unbroken, reach, induced.argmin(axis=0))
+            growing, reach = growing[unbroken], 2 * reach
+        return lengths
 
     def _induced_prefixes(self, shared: np.ndarray, pushing: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Two suffixes pushed in turn under one key share one symbol more than the suffixes that pushed them."""
@@ -253,21 +265,22 @@ class _Level:
         return shared
 
 
-def _rank_chains(keys: np.ndarray, heads: int, parents: list[np.ndarray], places: np.ndarray) -> np.ndarray:
+def _rank_chains(root_keys: np.ndarray, places: np.ndarray, keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Rank the suffixes induced within a batch, by prefix doubling along their chains back to a popped suffix.
 
-    The first `heads` of `keys` were popped. `parents` gives, wave by wave, the index of each further suffix's
-    parent, and `places` the rank in the batch of each parent of the first wave.
+    `keys` holds one chain after the other. `places` gives the rank in the batch of the root that each starts from.
     """
-    roots = len(parents[0])
-    links = np.concatenate([np.arange(roots), np.arange(roots), *(wave - heads + roots for wave in parents[1:])])
+    roots = len(root_keys)
+    links = np.append(np.arange(roots), np.arange(len(keys)) + roots - 1)
+    links[roots + offsets_of(lengths)[:-1]] = np.arange(roots)
     # Under one key, whatever was popped comes before whatever is induced now.
-    ranks = np.append(keys[parents[0]], keys[heads:]).astype(np.int64) * (heads + 2)
-    ranks[:roots] += places
-    ranks[roots:] += heads + 1
-    ranks = np.unique_inverse(ranks).inverse_indices
-    for _ in range(len(parents).bit_length()):
-        ranks, links = np.unique_inverse(ranks * len(ranks) + ranks[links]).inverse_indices, links[links]
+    after_all = int(places[-1]) + 1
+    ties = np.append(places, np.full(len(keys), after_all))
+    classes, ranks = np.unique_inverse(np.append(root_keys, keys).astype(np.int64) * (after_all + 1) + ties)
+    for _ in range(int(lengths.max()).bit_length()):
+        if len(classes) == len(ranks):
+            break
+        (classes, ranks), links = np.unique_inverse(ranks * len(ranks) + ranks[links]), links[links]
     return ranks[roots:]
 
 

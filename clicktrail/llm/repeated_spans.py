@@ -77,9 +77,10 @@ def remove_repeats(
         content.alias("bytes"),
     )
     removed = _merge(_find_repeats(_cut_into_pieces(texts, min_bytes), min_bytes, memory_bytes, copies_per_salt))
-    kept_parts = """zip_with(
-        concat(array(0L), removed.end), concat(removed.start, array(length(bytes))),
-        (first, last) -> string(substring(bytes, first + 1, last - first)))"""
+    # `whole` binds the text once; read from its column, it would be copied for every span.
+    kept_parts = """transform(array(bytes), whole -> zip_with(
+        concat(array(0L), removed.end), concat(removed.start, array(length(whole))),
+        (first, last) -> string(substring(whole, first + 1, last - first))))[0]"""
     return texts.join(removed, ["doc_id", "variant"], "left").selectExpr(
         "given_id AS doc_id",
         "bigint(length(bytes)) AS n_bytes",
@@ -151,9 +152,12 @@ class _Search:
         stretches = (
             blocks.groupBy("block")
             .cogroup(shared.groupBy("block"))
-            .applyInArrow(lambda block, routes: self.route(block, routes), f"{_PIECE}, shard bigint, salted boolean")
+            .applyInArrow(lambda block, routes: self.route(block, routes), f"{_PIECE}, shard int, salted boolean")
         )
-        return stretches.groupBy("shard").applyInArrow(lambda shard: self.search(shard), f"{_PIECE}, end bigint")
+        # Dealt in turn and not by hash, which would give some tasks several of these few, heavy groups.
+        tasks = min(self.shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        shards = stretches.repartitionById(tasks, "shard").groupBy("shard")
+        return shards.applyInArrow(lambda shard: self.search(shard), f"{_PIECE}, end bigint")
 
     def count_anchors(self, pieces: pa.Table) -> pa.Table:
         """Per bucket: the block's distinct anchors, a route for each and the number of documents that have it."""
@@ -201,7 +205,7 @@ class _Search:
         _, piece, first, stop = (field[entry >= 0] for field in anchored)
         routes, salts = (field[entry[entry >= 0]].astype(np.uint64) for field in (routes, salts))
         salt = arrays.mix(pieces["doc_id"].to_numpy().view(np.uint64))[piece] % salts
-        shard = (arrays.mix(routes << 32 | salt) % self.shards).view(np.int64)
+        shard = (arrays.mix(routes << 32 | salt) % self.shards).astype(np.int32)
 
         opens = arrays.changes(shard, salts > 1)
         opens[1:] |= first[1:] != stop[:-1]
@@ -310,17 +314,21 @@ def _judge_windows(
     positions, shared = suffix_array(data, window, workspace)
 
     def equal_windows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The suffixes that share a whole window with a neighbour, each with the number of its group."""
         count = 0
         for part in workspace.steps(len(data)):
-            group = count + np.cumsum(shared[part] < window)
-            yield positions[part], group
-            count = group[-1]
+            joined = np.append(shared[part.start : part.stop + 1] >= window, False)[: part.stop - part.start + 1]
+            grouped = np.flatnonzero(joined[:-1] | joined[1:])
+            group = count + np.cumsum(~joined[grouped])
+            yield positions[part][grouped], group
+            count = group.max(initial=count)
 
     first_owners, repeated = workspace.zeros(len(data) + 1, np.int32), workspace.zeros(len(data), bool)
     first_owners[:] = outside
     for at, group in equal_windows():
-        np.minimum.at(first_owners, group, owners[at])
+        np.minimum.at(first_owners, group, owners.take(at))
     for at, group in equal_windows():
-        later = at[(owners[at] > first_owners[group]) & novel[at]]
+        owner = owners.take(at)
+        later = at[(owner > first_owners.take(group)) & (owner != outside)]
         repeated[later], novel[later] = True, False
     return repeated, novel
