@@ -26,7 +26,7 @@ from clicktrail.sources.storage import materialize
 
 ROWS_PER_SALT = 256
 
-# Any key outside the largest 10,000 holds less than 0.01% of the rows, and so does one of 10,000 salts.
+# Fewer than 10,000 keys can each hold over 0.01% of the rows, and one of 10,000 salts holds less than that.
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 10_000
 
@@ -108,10 +108,11 @@ def stored(table: DataFrame) -> DataFrame:
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """An inner join in which a key of many rows is spread over tasks in proportion to them.
 
-    `lookup` has one row per key, with the number of that key's rows as `n_rows`. It is read three times, so it
+    `lookup` has one row per key, with the number of that key's rows as `n_rows`. It is read repeatedly, so it
     should be stored. `spread_by` is a column of `rows` that varies within a key.
     """
-    largest = lookup.where(f"n_rows > {ROWS_PER_SALT}").orderBy(F.desc("n_rows"), key).limit(_MAX_SALTED_KEYS)
+    hot_from = lookup.selectExpr(f"sum(n_rows) / {_MAX_SALTED_KEYS}").scalar()
+    largest = lookup.where((F.col("n_rows") > ROWS_PER_SALT) & (F.col("n_rows") > hot_from))
     hot = F.broadcast(largest.selectExpr(key, f"least(ceil(n_rows / {ROWS_PER_SALT}), {_MAX_SALTS}) AS salts"))
     salted_rows = rows.join(hot, key, "left").selectExpr(
         *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(salts, 1)) AS salt"
