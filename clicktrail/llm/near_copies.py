@@ -25,7 +25,7 @@ from clicktrail.llm.frames import column, join_salted, stored, text_of, with_com
 _SLICE_BYTES = 1 << 20
 
 # A member weighs this much, or as many as it has shingles. That bounds a tile's members and its shingles alike.
-_LEAST_WEIGHT = 2048
+_LEAST_WEIGHT = 4096
 
 _LINK = "a bigint, b bigint"
 
@@ -42,7 +42,7 @@ class Similarity:
     percent: int = 80
     bands: int = 48
     band_size: int = 5
-    tile_members: int = 512
+    tile_members: int = 256
 
 
 def near_copies(
@@ -139,31 +139,47 @@ def _attach_strays(members: DataFrame, components: DataFrame, texts: DataFrame,
     return connected_components(_link_across_tiles(reachable, sizes, texts, similarity).union(components))
 
 
-def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that an upper bound on the similarity leaves a chance of a link with or from a stray.
+def _private_counts(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per text, its `n` shingles and how many are known to be `private`, that is, in no other component.
 
-    A shingle is *private* if only one component has it. A text of n shingles, p of them private, shares at most
-    n - p with a text of another component that has q private ones, and their union has at least n + q.
+    In the main components only shingles of a single text count, which spares joining their many rows back.
     """
 
     def sets(batch: pa.Array) -> tuple[np.ndarray, pa.Array]:
         hashes, offsets = shingles.hashed_sets(batch, similarity.shingle_words)
         return np.diff(offsets), arrays.list_array(hashes.view(np.int64), offsets)
 
-    def in_reach(partner_private: str) -> str:
-        return f"100 * shared >= {similarity.percent} * (shared + private + {partner_private})"
-
-    docs = texts.join(members.select("doc_id", "component").distinct().hint("merge"), "doc_id")
-    hashed = with_computed(docs, F.col("text"), sets, "n bigint, shingles array<bigint>", _SLICE_BYTES)
-    spread = hashed.selectExpr("doc_id", "component", "n", "xxhash64(text) AS variant", "shingles").selectExpr(
-        "doc_id", "component", "n", "variant", "explode(shingles) AS shingle"
+    def spread(docs: DataFrame) -> DataFrame:
+        """A row per shingle, and one for the text's own `key`, so that every text has something private."""
+        hashed = with_computed(docs, F.col("text"), sets, "n bigint, shingles array<bigint>", _SLICE_BYTES)
+        return hashed.selectExpr(*owner, "component", "stray", "explode(array_append(shingles, key)) AS shingle")
+
+    owner = ("doc_id", "key", "n")
+    labels = members.groupBy("doc_id", "component").agg(F.expr("any(stray) AS stray"))
+    docs = texts.join(labels.hint("merge"), "doc_id").distinct().withColumn("key", F.xxhash64("doc_id", "text"))
+    holders = spread(docs).groupBy("shingle").agg(
+        F.count("*").alias("n_rows"),
+        F.expr("min(component) = max(component) AND any(stray) AS of_strays"),
+        *(F.min(name).alias(name) for name in owner),
     )
-    crosses = F.expr("min(component) != max(component) AS crosses")
-    common = stored(spread.groupBy("shingle").agg(F.count("*").alias("n_rows"), crosses).where("crosses"))
-    counted = join_salted(spread, common, "shingle", spread_by="doc_id").groupBy("doc_id", "variant", "n").count()
-    bounds = counted.selectExpr("doc_id", "least(count, n) AS shared", "greatest(n - count, 0) AS private")
+    private = stored(holders.where("n_rows = 1 OR of_strays"))
+    in_several = private.where("n_rows > 1").select("shingle", "n_rows")
+    together = join_salted(spread(docs.where("stray")), in_several, "shingle", spread_by="doc_id")
+    counted = private.where("n_rows = 1").select(*owner).union(together.select(*owner)).groupBy(*owner).count()
+    return counted.selectExpr("doc_id", "n", "count - 1 AS private")
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that an upper bound on the similarity leaves a chance of a link with or from a stray.
+
+    A text of n shingles, p of them private, shares at most n - p with a text of another component that has q private
+    ones, and their union has at least n + q.
+    """
+
+    def in_reach(partner_private: str) -> str:
+        return f"100 * (n - private) >= {similarity.percent} * (n + {partner_private})"
 
-    possible = stored(members.join(bounds.where(in_reach("0")), "doc_id"))
+    possible = stored(members.join(_private_counts(members, texts, similarity).where(in_reach("0")), "doc_id"))
     least = F.expr("min(private) AS of_any"), F.expr("min(if(stray, private, NULL)) AS of_stray")
     partners = stored(possible.groupBy("pivot").agg(F.count("*").alias("n_rows"), *least))
     reachable = join_salted(possible, partners, "pivot", "doc_id").where(in_reach("if(stray, of_any, of_stray)"))

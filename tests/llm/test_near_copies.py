@@ -84,7 +84,7 @@ def test_links_between_the_tiles_of_a_large_neighbourhood_are_found(spark):
     chance, template, texts = random.Random(7), prose(4, 200), []
     for family in range(14):
         variant = edited(template, chance.sample(range(200), chance.randint(1, 6)), f"f{family}")
-        texts += [edited(variant, chance.sample(range(200), member), f"m{family}") for member in (0, 2, 3, 5)]
+        texts += [edited(variant, chance.sample(range(200), member), f"m{family}") for member in (0, 0, 2, 3, 5)]
     texts = dict(zip(chance.sample(range(1_000), len(texts)), texts))
     found = near_copies(documents(spark, texts), Similarity(bands=40, band_size=1, tile_members=3))
     assert rows_of(found) == expected_rows(texts, 5)
