@@ -138,7 +138,12 @@ class LanguageModel:
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, scores, 0.0)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5, *, text_column: str = "text") -> DataFrame:
-        """The rows, with their own columns only, for which `predict` finds a language with `min_score` or more."""
+        """The rows, with their own columns only, for which `predict` finds a language with `min_score` or more.
+
+        A model that has learned no language can only reject the texts without a letter.
+        """
+        if not self.languages:
+            return docs.where(column(text_column).rlike(r"\p{L}"))
         wrapped = docs.select(F.struct("*").alias("row"), column(text_column).alias("text"))
         identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
         return self.predict(wrapped).where(identified).select("row.*")

@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the documents that are more likely than not in one of the languages that the labelled ones teach.
 
     Texts that are null or have no letter go. A null `lang` only means that the row teaches nothing; if no row has
-    one, no language is known and all go. Repeated rows stay or go together.
+    one, all other texts stay. Repeated rows stay or go together.
     """
     return LanguageModel.fit(docs).keep_identified(docs, min_score=0.5)
 

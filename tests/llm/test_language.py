@@ -87,6 +87,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_without_labels_every_text_is_undetermined(spark):
     untrained = LanguageModel.fit(labelled(spark, [("words", None)]))
     assert rows_of(untrained.predict(documents(spark, {1: "words"})), "lang_pred", "score") == [("und", 0.0)]
+    assert rows_of(untrained.keep_identified(documents(spark, {1: "words", 2: "42", 3: None})), "doc_id") == [(1,)]
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):
