@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm import arrays
-from clicktrail.llm.frames import column, unicode_of, with_computed
+from clicktrail.llm.frames import column, in_slices, unicode_of, with_computed
 
 # How the GPT-2 family of vocabularies cuts a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,6 +94,17 @@ class BytePairCodec:
         ids = F.coalesce(column(ids_column), F.array())
         return with_computed(rows, ids, lambda lists: [shared.value.bytes_of(lists)], "decoded binary", _SLICE_TOKENS)
 
+    def round_trip(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
+        """`encode` and then `decode`, in one Python worker per task instead of two."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        def kernel(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+            ids = shared.value.ids_of(texts)
+            return ids, pa.concat_arrays([shared.value.bytes_of(ids[part]) for part in in_slices(ids, _SLICE_TOKENS)])
+
+        schema = "token_ids array<int>, decoded binary"
+        return with_computed(docs, unicode_of(text_column), kernel, schema, _SLICE_BYTES)
+
     def ids_of(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text of a batch. Every distinct piece is merged once."""
         has_recent = pc.match_substring_regex(texts, self._recent).to_pylist()

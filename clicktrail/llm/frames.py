@@ -33,6 +33,9 @@ _MAX_SALTS = 10_000
 # What a row costs a kernel besides its content, in bytes of content, so that a slice of empty rows is bounded too.
 _ROW_OVERHEAD = 64
 
+# A batch's results, such as token ids, can be several times its size, and exist in the JVM and in Python at once.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12_000_000
+
 _STRIPE_CELLS = 8192
 _FAN_IN = 512
 
@@ -84,8 +87,13 @@ def in_slices(values: pa.Array, limit: int) -> Iterator[slice]:
 def with_computed(
     rows: DataFrame, source: Column, kernel: Callable[[pa.Array], Sequence[Any]], schema: str, slice_size: int
 ) -> DataFrame:
-    """`rows` with the columns of `schema`, which `kernel` computes from bounded slices of `source`. No shuffle."""
+    """`rows` with the columns of `schema`, which `kernel` computes from bounded slices of `source`. No shuffle.
+
+    A session that has not chosen a size for its Arrow batches gets one that suits texts.
+    """
     ship_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
@@ -94,7 +102,11 @@ def with_computed(
         return pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
     def compute(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_slice(values[part]) for part in in_slices(values, slice_size)])
+        computed = pa.concat_arrays([of_slice(values[part]) for part in in_slices(values, slice_size)])
+        # Workers are reused, and would otherwise hold on to their largest footprint through all later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return computed
 
     return with_fields(rows, F.arrow_udf(compute, fields)(source), fields.names)
 

@@ -93,7 +93,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded to ids and decoded again, with a digest of both."""
     codec = BytePairCodec.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return codec.decode(codec.encode(corpus_table(spark, data_dir))).selectExpr(
+    return codec.round_trip(corpus_table(spark, data_dir)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(token_ids AS array<string>)), 256) AS ids_sha256",

@@ -53,7 +53,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "n_tokens": F.expr("bigint(size(token_ids))"),
         "round_trip": F.expr("decoded = binary(coalesce(text, ''))"),
     }
-    return codec.decode(codec.encode(docs)).withColumns(checks).drop("text", "decoded")
+    return codec.round_trip(docs).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
