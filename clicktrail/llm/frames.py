@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import Context
 from pathlib import Path
 from threading import Lock
 from typing import Any
 from weakref import WeakSet
-from zipfile import ZipFile
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 import clicktrail
 from clicktrail.llm.arrays import binary_array, slices, unpacked
 from clicktrail.session import using_defaults
-from clicktrail.sources.storage import materialize
+from clicktrail.sources.storage import materialize, scratch
 
 ROWS_PER_SALT = 256
 
@@ -48,11 +49,14 @@ def ship_package(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(clicktrail.__file__).parent
     with _shipping:
         if context not in _shipped and package.is_dir():
-            archive = Path(tempfile.mkdtemp(prefix="clicktrail-"), "clicktrail-kernels.zip").resolve()
-            with ZipFile(archive, "w", strict_timestamps=False) as zipped:
+            content = io.BytesIO()
+            with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as zipped:
                 for module in package.rglob("*.py"):
                     zipped.write(module, module.relative_to(package.parent))
-            context.addPyFile(str(archive))
+            # In a context of its own, the folder outlasts the present job: a later executor fetches the archive too.
+            archive = Context().run(scratch, spark) / "clicktrail-kernels.zip"
+            archive.write_bytes(content.getvalue())
+            context.addPyFile(archive.qualified())
             _shipped.add(context)
 
 

@@ -2,8 +2,8 @@ import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from clicktrail.llm.frames import join_salted, stored, sum_over_texts, unicode_of, with_computed
-from clicktrail.sources.storage import shared_folder
+from clicktrail.llm.frames import join_salted, ship_package, stored, sum_over_texts, unicode_of, with_computed
+from clicktrail.sources.storage import CHECKPOINT_SETTING, Location, shared_folder, short_lived_scratch
 from tests.comparison import rows_of
 
 
@@ -20,6 +20,12 @@ def test_stored_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in stored(spark.range(3)).inputFiles())
 
 
+def test_the_shipped_package_lies_in_the_shared_folder_and_outlasts_a_job(spark):
+    with short_lived_scratch():
+        ship_package(spark)
+    assert Location(spark, spark.conf.get(CHECKPOINT_SETTING)).has_match("*/clicktrail-kernels.zip")
+
+
 def test_arrays_of_several_stripes_are_summed_over_all_tasks(spark):
     def add(total, texts):
         np.add.at(total.ravel(), texts.cast("int64").to_numpy(), 1)
