@@ -7,7 +7,7 @@ side by side, so equal windows must first reach the same shard:
    the same one, so there is about one anchor per ten bytes.
 2. Anchors are counted over the corpus. One that is in a single document cannot belong to a repeat. Every other gets
    the *route* of one place where it occurs, so that a copied passage travels in one piece.
-3. Stretches of windows go to the shard of their route, and `induced_sorting` decides which of them repeat.
+3. Stretches of windows go to the shard of their route, and `shard_windows` decides which of them repeat.
 4. The route of an anchor that is in many documents is salted. What is left of it, the first copy of each window per
    salt, goes through these steps again with whole windows as anchors.
 
@@ -17,19 +17,20 @@ Hashes only decide where bytes go. A collision costs work and never changes the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm import arrays
 from clicktrail.llm.frames import column, ship_package, stored, text_of
-from clicktrail.llm.induced_sorting import suffix_array
+from clicktrail.llm.shard_windows import LAST_ID, judge_windows
 from clicktrail.llm.spill import Workspace
 
 # Anchors are chosen among positions of 16 bits, so texts are cut into pieces that are shorter than that.
@@ -42,8 +43,6 @@ _ANCHORS_PER_BLOCK = 400_000
 _BLOCKS_PER_SHARD = 4
 _ROUTE_BYTES = 1024
 
-_LAST_ID = np.iinfo(np.int64).max
-
 # `variant` is a hash of the text, which tells apart rows that share an id.
 _PIECE = "doc_id bigint, variant bigint, start bigint, bytes binary"
 
@@ -61,7 +60,7 @@ def remove_repeats(
 
     Returns one row per input row: `doc_id`, `n_bytes`, `removed` (the maximal runs, as byte offsets `start` and
     `end`) and `kept` (the remaining UTF-8 bytes; binary, because a cut can split a character). Windows never cross
-    documents and are judged on the input. `memory_bytes` is a task's budget for sorting; the rest goes to disk.
+    documents and are judged on the input. `memory_bytes` is a task's budget for a shard; the rest goes to disk.
 
     A null text is empty. Rows that share an id, repeated rows included, do not count against each other, and a null
     id is larger than any other. Long texts are spread over tasks, other columns are ignored, and no rows give none.
@@ -72,7 +71,7 @@ def remove_repeats(
     content = text_of(text_column).cast("binary")
     texts = docs.select(
         column(id_column).alias("given_id"),
-        F.coalesce(column(id_column).cast("bigint"), F.lit(_LAST_ID)).alias("doc_id"),
+        F.coalesce(column(id_column).cast("bigint"), F.lit(LAST_ID)).alias("doc_id"),
         F.xxhash64(content).alias("variant"),
         content.alias("bytes"),
     )
@@ -157,7 +156,11 @@ class _Search:
         # Dealt in turn and not by hash, which would give some tasks several of these few, heavy groups.
         tasks = min(self.shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         shards = stretches.repartitionById(tasks, "shard").groupBy("shard")
-        return shards.applyInArrow(lambda shard: self.search(shard), f"{_PIECE}, end bigint")
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self.search(batches)
+
+        return shards.applyInArrow(search, f"{_PIECE}, end bigint")
 
     def count_anchors(self, pieces: pa.Table) -> pa.Table:
         """Per bucket: the block's distinct anchors, a route for each and the number of documents that have it."""
@@ -213,32 +216,16 @@ class _Search:
         stretches = self._cut(pieces, piece[opens], first[opens] - offsets[piece[opens]], stop[closes] - first[opens])
         return pa.table({**stretches, "shard": shard[opens], "salted": salts[opens] > 1})
 
-    def search(self, stretches: pa.Table) -> pa.Table:
+    def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of windows that an earlier document of the shard has, and the other runs of salted routes."""
-        coded = stretches["bytes"].cast(pa.large_binary()).combine_chunks().dictionary_encode()
-        content, ids = coded.indices.to_numpy(), stretches["doc_id"].to_numpy()
-        data, offsets = arrays.flat_bytes(coded.dictionary)
-        # Equal stretches are sorted once, for the earliest document. In any later one, all their windows repeat.
-        earliest = np.full(len(coded.dictionary), _LAST_ID)
-        np.minimum.at(earliest, content, ids)
-        is_earliest = ids == earliest[content]
-        repeated, novel = _judge_windows(data, offsets, earliest, self.window, Workspace(self.memory_bytes))
-
-        def runs_in(rows: np.ndarray, windows: np.ndarray, with_bytes: bool) -> pa.Table:
-            first, stop = arrays.runs(windows, offsets)
-            bounds = np.searchsorted(first, offsets)
-            counts = np.diff(bounds)[content[rows]]
-            run, row = arrays.ranges(bounds[content[rows]], counts), np.repeat(np.flatnonzero(rows), counts)
-            found = self._cut(stretches, row, first[run] - offsets[content[row]], (stop - first)[run], with_bytes)
-            return pa.table({**found, "end": found["start"] + (stop - first)[run] + self.window - 1})
-
-        return pa.concat_tables(
-            [
-                runs_in(is_earliest, repeated, with_bytes=False),
-                runs_in(~is_earliest, repeated | novel, with_bytes=False),
-                runs_in(is_earliest & stretches["salted"].to_numpy(), novel, with_bytes=True),
-            ]
-        )
+        for stretches, repeated, novel in judge_windows(batches, self.window, Workspace(self.memory_bytes)):
+            sizes = pc.binary_length(stretches["bytes"]).to_numpy()
+            offsets, unsettled = arrays.offsets_of(sizes), novel & np.repeat(stretches["salted"].to_numpy(), sizes)
+            for windows, with_bytes in ((repeated, False), (unsettled, True)):
+                first, stop = arrays.runs(windows, offsets)
+                row = np.searchsorted(offsets, first, "right") - 1
+                found = self._cut(stretches, row, first - offsets[row], stop - first, with_bytes)
+                yield from pa.table({**found, "end": found["start"] + stop - first + self.window - 1}).to_batches()
 
     def _cut(
         self, pieces: pa.Table, row: np.ndarray, skip: np.ndarray, windows: np.ndarray, with_bytes: bool = True
@@ -296,39 +283,3 @@ def _winnow(data: np.ndarray, ends: np.ndarray, window: int, anchor: int) -> tup
     opens = arrays.changes(hashes)
     opens[1:] |= first[1:] != stop[:-1]
     return hashes[opens], first[opens], stop[np.roll(opens, -1)]
-
-
-def _judge_windows(
-    data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, window: int, workspace: Workspace
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per position, whether a window starts there that a stretch of a smaller id has too, and whether another does."""
-    ranks = np.unique_inverse(ids).inverse_indices
-    outside = len(ids)
-    owners, novel = workspace.zeros(len(data), np.int32), workspace.zeros(len(data), bool)
-    for part in arrays.slices(np.diff(offsets), workspace.step):
-        bounds = offsets[part.start : part.stop + 1]
-        owner = np.repeat(ranks[part], np.diff(bounds))
-        owner[bounds[1:, None] - bounds[0] - np.arange(1, window)] = outside
-        owners[bounds[0] : bounds[-1]], novel[bounds[0] : bounds[-1]] = owner, owner != outside
-
-    positions, shared = suffix_array(data, window, workspace)
-
-    def equal_windows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The suffixes that share a whole window with a neighbour, each with the number of its group."""
-        count = 0
-        for part in workspace.steps(len(data)):
-            joined = np.append(shared[part.start : part.stop + 1] >= window, False)[: part.stop - part.start + 1]
-            grouped = np.flatnonzero(joined[:-1] | joined[1:])
-            group = count + np.cumsum(~joined[grouped])
-            yield positions[part][grouped], group
-            count = group.max(initial=count)
-
-    first_owners, repeated = workspace.zeros(len(data) + 1, np.int32), workspace.zeros(len(data), bool)
-    first_owners[:] = outside
-    for at, group in equal_windows():
-        np.minimum.at(first_owners, group, owners.take(at))
-    for at, group in equal_windows():
-        owner = owners.take(at)
-        later = at[(owner > first_owners.take(group)) & (owner != outside)]
-        repeated[later], novel[later] = True, False
-    return repeated, novel

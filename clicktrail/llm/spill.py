@@ -6,6 +6,7 @@ have no name and vanish when closed, and no other task ever reads them, so a los
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ class Workspace:
 
     def __init__(self, memory_bytes: int):
         self.memory_bytes = memory_bytes
+        self.array_bytes = memory_bytes // 8
         self.step = max(16, memory_bytes // _STEP_BYTES_PER_ITEM)
         self.spilled_bytes = 0
 
@@ -31,8 +33,8 @@ class Workspace:
         return tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
 
     def zeros(self, size: int, dtype: np.dtype | type) -> np.ndarray:
-        """An array that is mapped from a file if it would take more than an eighth of the budget."""
-        if size * np.dtype(dtype).itemsize <= self.memory_bytes // 8:
+        """An array that is mapped from a file if it would take more than `array_bytes`."""
+        if size * np.dtype(dtype).itemsize <= self.array_bytes:
             return np.zeros(size, dtype)
         with self.spill_file() as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=size))
@@ -42,6 +44,29 @@ class Workspace:
         return [slice(start, min(start + self.step, size)) for start in range(0, size, self.step)]
 
 
+class GrowingArray:
+    """An array that arrives in parts, and moves to a file once it outgrows the workspace's `array_bytes`."""
+
+    def __init__(self, dtype: np.dtype | type, workspace: Workspace):
+        self.size, self._dtype, self._workspace = 0, np.dtype(dtype), workspace
+        self._store: BinaryIO = io.BytesIO()
+
+    def extend(self, values: np.ndarray) -> None:
+        self.size += len(values)
+        if isinstance(self._store, io.BytesIO) and self.size * self._dtype.itemsize > self._workspace.array_bytes:
+            held, self._store = self._store.getvalue(), self._workspace.spill_file()
+            self._store.write(held)
+        self._store.write(values.astype(self._dtype, copy=False).tobytes())
+
+    def finished(self) -> np.ndarray:
+        """All values, read-only. Nothing can be added afterwards."""
+        with self._store as store:
+            if isinstance(store, io.BytesIO):
+                return np.frombuffer(store.getvalue(), self._dtype)
+            store.flush()
+            return np.asarray(np.memmap(store, self._dtype, "r", shape=self.size))
+
+
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort of integers, by the fastest sort that NumPy has for their range."""
     if len(keys) == 0 or keys.max() - keys.min() < 1 << 16:

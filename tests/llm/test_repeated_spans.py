@@ -4,6 +4,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,9 @@ from hypothesis import strategies as st
 from clicktrail.llm.induced_sorting import suffix_array
 from clicktrail.llm.queries import suffix_array_dedup
 from clicktrail.llm.repeated_spans import remove_repeats
-from clicktrail.llm.spill import SpillingQueue, Workspace
+from clicktrail.llm.shard_windows import judge_windows
+from clicktrail.llm.spill import GrowingArray, SpillingQueue, Workspace
+from clicktrail.session import using_defaults
 from tests.comparison import in_order, rows_of
 from tests.llm import brute_force
 from tests.llm.texts import documents, prose, with_clashing
@@ -50,6 +53,38 @@ def test_a_shard_larger_than_the_budget_is_sorted_through_disk():
     assert workspace.spilled_bytes > 10 * len(data) and peak < in_memory.positions.nbytes
 
 
+def judged_shard(texts, memory_bytes):
+    """The repeated windows per text, and the most memory that was held between two parts of the result."""
+    before, held, repeats = pa.total_allocated_bytes(), 0, {}
+    batches = (pa.record_batch({"doc_id": [doc_id], "bytes": [text]}) for doc_id, text in enumerate(texts))
+    tracemalloc.start()
+    for stretches, repeated, _ in judge_windows(batches, 50, Workspace(memory_bytes)):
+        held = max(held, tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before)
+        owners = np.repeat(stretches["doc_id"], [len(text) for text in stretches["bytes"].to_pylist()])
+        repeats.update(zip(*(found.tolist() for found in np.unique_counts(owners[repeated]))))
+    tracemalloc.stop()
+    return repeats, held
+
+
+def test_a_shard_streams_in_and_out_without_its_bytes_being_held():
+    texts = [prose(seed, 300).encode() for seed in range(400)]
+    texts += [b"#" + text[100:160] + b"#" for text in texts[::40]]
+    budget = sum(map(len, texts)) // 2
+    # A first call imports modules and fills NumPy's caches, which is no memory of the shard's.
+    judged_shard(texts[:30], budget)
+    repeats, held = judged_shard(texts, budget)
+    assert repeats == dict.fromkeys(range(400, 410), 11)
+    assert held < budget
+
+
+@pytest.mark.parametrize("memory_bytes", [8, 400, 1 << 20])
+def test_a_growing_array_is_the_same_in_memory_and_on_disk(memory_bytes):
+    growing = GrowingArray(np.int64, Workspace(memory_bytes))
+    for part in np.split(np.arange(20), [0, 3, 3, 11]):
+        growing.extend(part)
+    assert growing.finished().tolist() == list(range(20))
+
+
 def test_the_queue_keeps_equal_keys_in_order_across_memory_and_disk():
     workspace = Workspace(memory_bytes=200)
     queue = SpillingQueue(np.array([0, 5, 6, 10]), batch=8, width=2, dtype=np.int32, workspace=workspace)
@@ -94,6 +129,13 @@ def test_salted_routes_lose_no_repeat(spark, as_if_large, width):
     assert_equals_brute_force(spark, texts, width, copies_per_salt=2, memory_bytes=1 << 16)
 
 
+def test_copies_that_reach_a_shard_in_different_batches_are_found(spark):
+    passages = [prose(seed, 60) for seed in range(5)]
+    texts = {doc_id: f"{prose(100 + doc_id, 5)} {passages[doc_id % 5]}" for doc_id in range(40)}
+    with using_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_equals_brute_force(spark, texts, memory_bytes=4096)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     first, second = "x" * 25 + "y" * 25, "z" * 50
     docs = documents(spark, [(None, first), (1, first), (1, first), (2, first), (2, second)])
