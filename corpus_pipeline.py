@@ -3,10 +3,15 @@
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of the tables. All but the last
 return the rows that they keep, with the columns that they were given. No rows give none in every stage, and texts
 of any length are read whole.
+
+As a job, `spark-submit corpus_pipeline.py TABLES OUTPUT --run-id ID` keeps every stage's output and can be restarted.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,11 @@ from clicktrail.llm.frames import stored
 from clicktrail.llm.language import LanguageModel
 from clicktrail.llm.near_copies import Similarity, drop_near_copies
 from clicktrail.llm.queries import corpus_table, tokenizer_file
+from clicktrail.llm.staged_runs import run_stages
+from clicktrail.operators.integrity import Pins
+from clicktrail.plans.runs import Run
+from clicktrail.session import build_session
+from clicktrail.sources.storage import Location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +81,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages into OUTPUT/ID and print the rows that each kept. A stopped run goes on under the same id."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the runs")
+    parser.add_argument("--run-id", required=True, help="name of this run")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.getActiveSession() or build_session()
+    job = Run(Location(spark, args.output), args.run_id)
+    inputs = {name: Pins.of(corpus_table(spark, args.tables, name)) for name in ("documents", "benchmark")}
+    run_stages(job, STAGES, corpus_table(spark, args.tables), args.tables, inputs)
+    print(f"documents\t{inputs['documents'].row_count}")
+    for name, stage in job.stages.items():
+        print(f"{name}\t{stage['row_count']}")
+
+
+if __name__ == "__main__":
+    main()
