@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from clicktrail.llm.frames import stored
 from clicktrail.llm.queries import corpus_table, tokenizer_file
+from clicktrail.plans.runs import latest_output
+from clicktrail.plans.verification import verify_run
 from clicktrail.sources.tables import table_path
 from tests.comparison import rows_of
 from tests.llm import brute_force
@@ -47,5 +49,15 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     assert rows_of(docs.where("doc_id = 2"), "token_ids", "n_tokens", "round_trip") == [(ids, len(ids), True)]
 
 
+def test_the_job_reports_each_stage_and_leaves_a_run_that_verifies(spark, tmp_path, output, capsys):
+    texts = [prose(2, 60), prose(2, 60), "42", f"{prose(5, 80)} {ITEM}"]
+    data_dir = write_tables(tmp_path, [(doc_id, text, "xx") for doc_id, text in enumerate(texts)])
+    corpus_pipeline.main([data_dir, output.path, "--run-id", "books"])
+    assert [line.split()[1] for line in capsys.readouterr().out.splitlines()] == ["4", "3", "2", "2", "1", "1"]
+    encoded = (latest_output(output / "books" / "byte_pair_encoding") / "documents").read_table()
+    assert rows_of(encoded, "doc_id", "round_trip") == [(0, True)]
+    assert verify_run(output / "books", output / "report").passed
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).isEmpty()
