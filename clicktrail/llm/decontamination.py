@@ -3,6 +3,8 @@
 Documents and items are cut into overlapping passages, weighted by TF-IDF and projected into the space that a
 randomised SVD of all passages gives. A passage whose cosine with a passage of an item is high is a candidate, and the
 words around it are then compared with the item's: by their longest common subsequence, and for the item's answer.
+A cosine rests on rare words, while that comparison counts all words alike. So a passage is also a candidate, whatever
+its cosine, if enough of the item's words stand around it that the comparison could succeed.
 The corpus is read three times, for frequencies, SVD and search, and no text is shuffled.
 """
 
@@ -27,8 +29,10 @@ from clicktrail.llm.latent_space import (
     inverse_frequencies,
     latent_basis,
     passages_of,
+    terms_of,
     words_of,
 )
+from clicktrail.llm.shared_words import Clue, Clues, Sightings
 
 _LEAK = "item_id bigint, evidence string, overlap double, cosine double"
 _QUERIES_AT_ONCE = 256
@@ -46,6 +50,9 @@ class LeakSearch:
 
     The last two also need `min_words` words in common. An item of fewer words than that could be anyone's phrase and
     never counts. A benchmark of more than `index_bytes` is searched in parts of about that size.
+
+    Every passage that meets a rule, with as many words on either side as the item passage and its answer have, is a
+    candidate. `min_cosine` only adds others. Up to four candidates in a row are compared as one stretch.
     """
 
     block_words: int = 16
@@ -126,12 +133,29 @@ class _Query:
     words: np.ndarray
     answer: np.ndarray
 
+    @property
+    def reach(self) -> int:
+        """How many words on either side of a document's passage are compared too."""
+        return len(self.words) + len(self.answer)
+
+    def clues(self, search: LeakSearch, frequencies: np.ndarray) -> tuple[Clue, ...]:
+        """What the rules ask at the least: a verbatim run, the answer, and the words of either overlap."""
+        size, rarities = len(self.words), frequencies[terms_of(self.words)]
+        opening = self.answer[: search.verbatim_words]
+        overlaps = (
+            Clue.at_least(max(math.ceil(share * size), search.min_words, 1), self.words, rarities)
+            for share in (search.paraphrase_overlap, search.answer_overlap)
+        )
+        verbatim = Clue.any_run(self.words, min(search.verbatim_words, size))
+        return verbatim, Clue.any_run(opening, len(opening)), *overlaps
+
 
 @dataclass(frozen=True)
 class _Index:
     """A part of the benchmark in the latent space, with a column of `vectors` per query.
 
     `entries` holds the queries' own TF-IDF entries, times their column's weight, by query and column.
+    `clues` holds all queries' clues of each kind, in the order of `_Query.clues`.
     """
 
     search: LeakSearch
@@ -140,6 +164,7 @@ class _Index:
     queries: list[_Query]
     vectors: np.ndarray
     entries: arrays.HashTable
+    clues: list[Clues]
 
     @classmethod
     def build(cls, items: pa.Table, texts: DataFrame, frequencies: np.ndarray, search: LeakSearch) -> _Index | None:
@@ -164,7 +189,10 @@ class _Index:
         vectors = np.vstack([passages.times(projection)[passages.scales > 0] for passages in benchmark])
         # The space keeps only a share of a query. Dividing by it makes a copy of the query score 1 at any rank.
         vectors /= (vectors * vectors).sum(axis=1, keepdims=True).clip(1e-12)
-        return cls(search, vocabulary, projection, queries, vectors.T.copy(), _entries(benchmark, vocabulary))
+        reach = np.array([query.reach for query in queries])
+        kinds = zip(*(query.clues(search, frequencies) for query in queries))
+        clues = [Clues(kind, reach, 2 * search.block_words) for kind in kinds]
+        return cls(search, vocabulary, projection, queries, vectors.T.copy(), _entries(benchmark, vocabulary), clues)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """Per text, the strongest evidence for each item that it leaks."""
@@ -172,8 +200,7 @@ class _Index:
         found: list[dict] = [{} for _ in range(len(texts))]
         for text, number, first, last, cosine in self._candidates(words, offsets):
             query = self.queries[number]
-            reach = len(query.words) + len(query.answer)
-            start, stop = first - reach, last + 2 * self.search.block_words + reach
+            start, stop = first - query.reach, last + 2 * self.search.block_words + query.reach
             nearby = words[max(start, offsets[text]) : min(stop, offsets[text + 1])]
             if verdict := self._verify(query, nearby):
                 leak = (query.item_id, *verdict, min(cosine, 1.0))
@@ -181,23 +208,38 @@ class _Index:
         return [list(leaks.values()) for leaks in found]
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
-        """Text, query, first and last start, and best cosine of each run of up to four passages near a query."""
+        """Text, query, first and last start, and best cosine of each run of up to four candidates for a query."""
         for passages in passages_of(words, offsets, self.search.block_words, self.vocabulary):
-            latent = passages.times(self.projection)
-            for base in range(0, len(self.queries), _QUERIES_AT_ONCE):
-                cosines = latent @ self.vectors[:, base : base + _QUERIES_AT_ONCE]
-                rows, numbers = np.divmod(np.flatnonzero(cosines >= self.search.min_cosine), cosines.shape[1])
-                # The latent cosine is an estimate. The true one is cheap, and spares most comparisons of words.
-                entries = self.entries[_cells(numbers + base, passages.words_in(rows))].view(np.float32)
-                cosines = entries.reshape(-1, 2 * self.search.block_words).sum(axis=1) * passages.scales[rows]
-                if len(near := np.flatnonzero(cosines >= self.search.min_cosine)):
-                    order = near[np.argsort(numbers[near], kind="stable")]
-                    rows, numbers = rows[order], numbers[order]
-                    bounds = arrays.groups(numbers, passages.texts[rows], rows - np.arange(len(rows)), rows // 4)
-                    first, last = rows[bounds[:-1]], rows[bounds[1:] - 1]
-                    best = np.maximum.reduceat(cosines[order], bounds[:-1])
-                    fields = passages.texts[first], base + numbers[bounds[:-1]], *passages.starts[[first, last]], best
-                    yield from zip(*(field.tolist() for field in fields))
+            fours = (passages.starts - offsets[passages.texts]) // (4 * self.search.block_words)
+            for numbers, rows in self._pairs(passages, words, offsets):
+                bounds = arrays.groups(numbers, passages.texts[rows], rows - np.arange(len(rows)), fours[rows])
+                first, last = rows[bounds[:-1]], rows[bounds[1:] - 1]
+                best = np.maximum.reduceat(self._cosines(passages, numbers, rows), bounds[:-1])
+                fields = passages.texts[first], numbers[bounds[:-1]], *passages.starts[[first, last]], best
+                yield from zip(*(field.tolist() for field in fields))
+
+    def _pairs(self, passages: Passages, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The queries and passages, in order, that are near each other or share enough words for a rule."""
+        if not len(rows := np.flatnonzero(passages.scales)):
+            return
+        latent, starts = passages.times(self.projection)[rows], passages.starts[rows]
+        runs, answers, most_words, some_words = (Sightings(clues, words, offsets, starts) for clues in self.clues)
+        for base in range(0, len(self.queries), _QUERIES_AT_ONCE):
+            cosines = latent @ self.vectors[:, base : base + _QUERIES_AT_ONCE]
+            queries = base + np.arange(cosines.shape[1])
+            at, numbers = np.divmod(np.flatnonzero(cosines >= self.search.min_cosine), len(queries))
+            # The latent cosine is an estimate. The true one is cheap, and spares most comparisons of words.
+            is_near = self._cosines(passages, queries[numbers], rows[at]) >= self.search.min_cosine
+            near = queries[numbers[is_near]] * len(rows) + at[is_near]
+            answered = answers.meeting(queries)
+            answered = np.intersect1d(answered, some_words.meeting(np.unique(answered // len(rows))))
+            cells = np.unique(np.concatenate([near, runs.meeting(queries), most_words.meeting(queries), answered]))
+            if len(cells):
+                yield cells // len(rows), rows[cells % len(rows)]
+
+    def _cosines(self, passages: Passages, numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        entries = self.entries[_cells(numbers, passages.words_in(rows))].view(np.float32)
+        return entries.reshape(-1, 2 * self.search.block_words).sum(axis=1) * passages.scales[rows]
 
     def _verify(self, query: _Query, nearby: np.ndarray) -> tuple[str, float] | None:
         search, size = self.search, len(query.words)

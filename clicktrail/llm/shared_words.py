@@ -1,0 +1,102 @@
+"""Finding every passage that has enough of a query's words, or of its runs of words, around it.
+
+The counts are upper bounds, so a passage may be named needlessly but is never missed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from clicktrail.llm import arrays
+
+_HITS_AT_ONCE = 1 << 20
+
+
+class Clue(NamedTuple):
+    """Met by a stretch of text in which `needed` places start a run of `length` words with one of these `hashes`."""
+
+    hashes: np.ndarray
+    length: int
+    needed: int
+
+    @classmethod
+    def any_run(cls, words: np.ndarray, length: int) -> Clue:
+        """Met wherever `length` of the words stand in a row."""
+        return cls(np.unique(_run_hashes(words, length)), length, 1)
+
+    @classmethod
+    def at_least(cls, count: int, words: np.ndarray, rarities: np.ndarray) -> Clue:
+        """Met wherever `count` of the words stand.
+
+        The commonest are taken to be there without looking, up to two thirds of the count. The rest of it must then
+        come from the rarer words, which seldom occur.
+        """
+        if count > len(words):
+            return cls(words[:0], 1, 1)
+        granted = 2 * count // 3
+        return cls(np.unique(words[np.argsort(rarities, kind="stable")[granted:]]), 1, count - granted)
+
+
+class Clues:
+    """A clue per query, to be met within the query's `reach` of a passage of `passage_words` words."""
+
+    def __init__(self, clues: Sequence[Clue], reach: np.ndarray, passage_words: int):
+        self.reach, self.passage_words = reach, passage_words
+        self.lengths = sorted({clue.length for clue in clues})
+        self.needed = np.array([clue.needed for clue in clues])
+        self.offsets = arrays.offsets_of([len(clue.hashes) for clue in clues])
+        hashes, wanted = np.unique(np.concatenate([clue.hashes for clue in clues]), return_inverse=True)
+        self.wanted, self.n_runs = wanted.astype(np.int32), len(hashes)
+        self.runs = arrays.HashTable(hashes, np.arange(len(hashes)), absent=-1)
+
+
+class Sightings:
+    """Where the runs of some clues stand around the passages that begin at `starts`, which ascend."""
+
+    def __init__(self, clues: Clues, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray):
+        self._clues, self._offsets, self._starts = clues, offsets, starts
+        begin = max(starts[0] - clues.reach.max(), 0)
+        around = words[begin : starts[-1] + clues.passage_words + clues.reach.max()]
+        found = [clues.runs[_run_hashes(around, length)] for length in clues.lengths]
+        places = [np.flatnonzero(runs >= 0) for runs in found]
+        runs = np.concatenate([runs[at] for runs, at in zip(found, places)]).astype(np.min_scalar_type(clues.n_runs))
+        self._places = begin + np.concatenate(places)[np.argsort(runs, kind="stable")]
+        self._counts = np.bincount(runs, minlength=clues.n_runs)
+        self._bounds = arrays.offsets_of(self._counts)
+
+    def meeting(self, queries: np.ndarray) -> np.ndarray:
+        """`query * len(starts) + passage`, once for each of some ascending queries and passage that meets its clue."""
+        clues, cells = self._clues, [np.zeros(0, np.int64)]
+        sizes = clues.offsets[queries + 1] - clues.offsets[queries]
+        wanted, bounds = clues.wanted[arrays.ranges(clues.offsets[queries], sizes)], arrays.offsets_of(sizes)
+        owners, counts = np.repeat(queries, sizes), self._counts[wanted]
+        for part in arrays.slices(np.diff(arrays.offsets_of(counts)[bounds]), _HITS_AT_ONCE):
+            chosen = slice(bounds[part.start], bounds[part.stop])
+            places = self._places[arrays.ranges(self._bounds[wanted[chosen]], counts[chosen])]
+            cells.append(self._covering(np.sort(np.repeat(owners[chosen], counts[chosen]) << 32 | places)))
+        return np.concatenate(cells)
+
+    def _covering(self, hits: np.ndarray) -> np.ndarray:
+        """The cells that have enough of the sorted `query << 32 | place` within reach."""
+        clues, queries = self._clues, hits >> 32
+        ends = np.append(hits, 1 << 62).take(np.arange(len(hits)) + clues.needed[queries] - 1, mode="clip")
+        close = np.flatnonzero(ends - hits < clues.passage_words + 2 * clues.reach[queries])
+        queries, first, last = queries[close], hits[close] & 0xFFFFFFFF, ends[close] & 0xFFFFFFFF
+        texts, reach = np.searchsorted(self._offsets, first, "right") - 1, clues.reach[queries]
+        earliest = np.maximum(last + 1 - reach - clues.passage_words, self._offsets[texts])
+        beyond = np.minimum(first + 1 + reach, self._offsets[texts + 1])
+        cells = queries * len(self._starts) + np.searchsorted(self._starts, [earliest, beyond])
+        start, stop = cells[:, last < self._offsets[texts + 1]]
+        start[1:] = np.maximum(start[1:], stop[:-1])
+        return arrays.ranges(start, (stop - start).clip(0))
+
+
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The sum of the hashes of every `length` words in a row."""
+    if length == 1:
+        return words
+    sums = np.append(np.uint64(0), np.cumsum(words))
+    return sums[length:] - sums[:-length]

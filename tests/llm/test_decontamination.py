@@ -1,5 +1,6 @@
 """The benchmark items and answers here are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -118,6 +119,57 @@ def test_recall_holds_with_far_more_items_than_dimensions_and_over_several_index
     assert len(found) >= 0.99 * len(leaked)
 
 
+def test_leaks_that_keep_only_the_common_words_of_an_item_are_found(spark):
+    common = [f"common{place}" for place in range(26)]
+    item = " ".join([*common[:13], *(f"rare{place} {word}" for place, word in enumerate(common[13:]))])
+    passages = {
+        1: " ".join(common[:13]),
+        2: edited(item, [6, *range(13, 39, 2)], "p"),
+        3: " ".join([*common[9:], "forty two"]),
+        4: " ".join(common[9:]),
+    }
+    passages |= {doc_id: " ".join(reversed(common)) for doc_id in range(5, 300)}
+    docs = documents(spark, {doc_id: embedded(passage, doc_id) for doc_id, passage in passages.items()})
+    leaks = find_leaks(docs, benchmark_of(spark, [(1, item, "forty two")]), answer_column="answer")
+    found = rows_of(leaks, "doc_id", "evidence", "cosine")
+    assert [row[:2] for row in found] == [(1, "verbatim"), (2, "paraphrase"), (3, "answer")]
+    assert all(0 < cosine < LeakSearch().min_cosine for *_, cosine in found)
+
+
+def test_every_passage_that_meets_a_rule_is_found_without_the_help_of_cosines(spark):
+    chance = random.Random(0)
+    items = {number: words(number, chance.randint(10, 64)) for number in range(300)}
+    texts = {}
+    for number, item in items.items():
+        share, gap = chance.uniform(0.4, 1), chance.randint(0, 6)
+        kept = [word for place, word in enumerate(item) if place < len(item) - 4 and chance.random() < share]
+        spread = [part for word in kept for part in (word, *["gap"] * chance.randint(0, gap))]
+        before, after = (["pad"] * chance.choice([0, chance.randint(1, 90)]) for _ in range(2))
+        texts[number] = before + spread + item[-4:] * (number % 2) + after
+
+    def meets_a_rule(item, nearby):
+        def holds(run):
+            return f" {' '.join(run)} " in f" {' '.join(nearby)} "
+
+        enough = max(10, (0.4 if holds(item[-4:]) else 0.6) * len(item))
+        runs = (item[start : start + 13] for start in range(max(len(item) - 12, 1)))
+        return any(map(holds, runs)) or common_subsequence(item, nearby) >= enough
+
+    def leaking(width):
+        return {
+            (number, number)
+            for number, item in items.items()
+            for start in range(0, max(len(texts[number]) - 16, 1), 16)
+            if meets_a_rule(item, texts[number][max(start - len(item) - 4, 0) : start + width + len(item) + 4])
+        }
+
+    docs = documents(spark, {number: " ".join(text) for number, text in texts.items()})
+    benchmark = benchmark_of(spark, [(number, " ".join(item)) for number, item in items.items()])
+    found = set(rows_of(find_leaks(docs, benchmark, LeakSearch(min_cosine=2.0)), "doc_id", "item_id"))
+    assert leaking(32) <= found <= leaking(80)
+    assert 100 < len(found) < len(items)
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     item = " ".join(words(1, 20))
     rows = [(None, item), (1, item), (1, item), (2, f"{prose(2, 200_000)} {item}"), (3, None)]
