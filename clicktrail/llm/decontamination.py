@@ -48,8 +48,8 @@ class LeakSearch:
     - as a `paraphrase` if it has the share `paraphrase_overlap` of an item passage's words, in their order;
     - by its `answer` if it has the share `answer_overlap`, and the item's answer stands nearby.
 
-    The last two also need `min_words` words in common. An item of fewer words than that could be anyone's phrase and
-    never counts. A benchmark of more than `index_bytes` is searched in parts of about that size.
+    The last two also need `min_words` words in common. An item of fewer words than that counts only whole and word for
+    word, however short. A benchmark of more than `index_bytes` is searched in parts of about that size.
 
     Every passage that meets a rule, with as many words on either side as the item passage and its answer have, is a
     candidate. `min_cosine` only adds others. Up to four candidates in a row are compared as one stretch.
@@ -168,8 +168,8 @@ class _Index:
 
     @classmethod
     def build(cls, items: pa.Table, texts: DataFrame, frequencies: np.ndarray, search: LeakSearch) -> _Index | None:
-        """None if no item is long enough to count."""
-        items = items.filter(np.diff(words_of(items["text"].combine_chunks())[1]) >= search.min_words)
+        """None if no item has a word."""
+        items = items.filter(np.diff(words_of(items["text"].combine_chunks())[1]) > 0)
         if not len(items):
             return None
         words, offsets = words_of(items["text"].combine_chunks())
@@ -248,6 +248,8 @@ class _Index:
             return None
         if shares_run(query.words, nearby, min(search.verbatim_words, size)):
             return "verbatim", common / size
+        if common < search.min_words:
+            return None
         if common >= search.paraphrase_overlap * size:
             return "paraphrase", common / size
         if common >= search.answer_overlap * size and shares_run(query.answer, nearby, len(query.answer)):

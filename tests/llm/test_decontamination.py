@@ -104,9 +104,23 @@ def test_each_kind_of_evidence_and_what_falls_short_of_it(spark):
         (3, 20, "verbatim"),
         (4, 10, "paraphrase"),
         (5, 10, "answer"),
+        (9, 30, "verbatim"),
     ]
 
 
+def test_a_short_item_leaks_only_whole_and_word_for_word(spark):
+    items = {size: " ".join(f"w{size}n{place}" for place in range(size)) for size in range(1, 13)}
+    passages = items | {20: edited(items[9], [4], "p"), 21: items[9].replace(" ", " and ", 1), 22: items[9][5:]}
+    docs = documents(spark, {doc_id: embedded(passage, doc_id) for doc_id, passage in passages.items()})
+    leaks = find_leaks(docs, benchmark_of(spark, items.items()))
+    assert rows_of(leaks, "doc_id", "item_id", "evidence") == [(size, size, "verbatim") for size in items]
+
+
+def test_a_benchmark_of_one_word_is_searched(spark):
+    leaks = find_leaks(documents(spark, {1: "a", 2: "b"}), benchmark_of(spark, [(1, "a")]))
+    assert rows_of(leaks, "doc_id", "evidence") == [(1, "verbatim")]
+
+
 def test_recall_holds_with_far_more_items_than_dimensions_and_over_several_indexes(spark):
     items = {number: prose(number, 14 + number % 46) for number in range(1, 1_201)}
     leaked = {
@@ -184,6 +198,6 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert clean.columns == docs.columns and set(rows_of(clean, "doc_id")) == {(3,), (4,)}
 
 
-@pytest.mark.parametrize(("texts", "items"), [({}, [(1, prose(1, 20))]), ({1: "text"}, []), ({1: "a"}, [(1, "a")])])
+@pytest.mark.parametrize(("texts", "items"), [({}, [(1, prose(1, 20))]), ({1: "text"}, []), ({1: "?"}, [(1, "?")])])
 def test_nothing_leaks_without_documents_or_usable_items(spark, texts, items):
     assert find_leaks(documents(spark, texts), benchmark_of(spark, items)).isEmpty()
