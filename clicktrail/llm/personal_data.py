@@ -96,16 +96,15 @@ def _redacted(text: str, spans: Sequence[Span]) -> str:
 
 @dataclass(frozen=True)
 class PersonalDataTagger:
-    """A conditional random field over the words of each line. Label 0 is prose, and label n is `kinds[n - 1]`.
+    """A conditional random field over the words of each line. Label 0 is prose.
 
-    Personal data is far rarer in a corpus than among examples, so every word leans to prose by `caution`. A chain
-    knows nothing of lengths, so a span of more than `max_words`, twice the longest example, is not believed.
+    Label `2n + 1` begins a value of `kinds[n]` and `2n + 2` continues it, so each value of a list is a span of its own.
+    Personal data is far rarer in a corpus than among examples, so every word leans to prose by `caution`.
     """
 
     kinds: tuple[str, ...]
     values: arrays.HashTable
     field: ChainField
-    max_words: int
     caution: float = 0.3
 
     @classmethod
@@ -126,14 +125,14 @@ class PersonalDataTagger:
             for span in example.spans:
                 start, end = base + np.clip([span.start, span.end], 0, len(example.text))
                 covered = slice(np.searchsorted(words.ends, start, "right"), np.searchsorted(words.starts, end))
-                labels[covered] = 1 + kinds.index(span.kind)
+                labels[covered] = 2 * kinds.index(span.kind) + 2
+                labels[covered][:1] -= 1
 
         seen, counts = np.unique_counts(words.attributes)
         known = seen[counts >= min_count]
         values = arrays.HashTable(known, OUTSIDE_SEQUENCE + 1 + np.arange(len(known)), UNKNOWN)
         field = ChainField.fit(_numbered(words, values), words.line_offsets, labels, _TEMPLATES)
-        first, stop = _labelled_runs(words, labels)
-        return cls(kinds, values, field, max_words=2 * int((stop - first).max(initial=0)))
+        return cls(kinds, values, field)
 
     def find(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """`docs` with `pattern_spans` and `tagged_spans`, which replace columns of those names.
@@ -166,17 +165,17 @@ class PersonalDataTagger:
         words = shaped_words(texts)
         labels = self.field.decode(_numbered(words, self.values), words.line_offsets, self.caution)
         first, stop = _labelled_runs(words, labels)
-        first, stop = (bound[stop - first <= self.max_words] for bound in (first, stop))
         rows = np.searchsorted(words.text_offsets, words.starts[first], "right") - 1
         starts, ends = words.starts[first] - words.text_offsets[rows], words.ends[stop - 1] - words.text_offsets[rows]
         tagged: list[list[Span]] = [[] for _ in texts]
         for row, label, start, end in zip(rows, labels[first], starts.tolist(), ends.tolist()):
-            tagged[row].append(Span(self.kinds[label - 1], start, end))
+            tagged[row].append(Span(self.kinds[(label - 1) // 2], start, end))
         return tagged
 
 
 def _labelled_runs(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return arrays.runs(labels > 0, np.append(words.line_offsets, np.flatnonzero(arrays.changes(labels))))
+    begins = (labels % 2 == 1) | arrays.changes((labels + 1) // 2)
+    return arrays.runs(labels > 0, np.append(words.line_offsets, np.flatnonzero(begins)))
 
 
 def _numbered(words: Words, values: arrays.HashTable) -> np.ndarray:

@@ -57,10 +57,11 @@ COMMON_WORDS = (
 MONTHS = "January February March April May June July August September October November December".split()
 SYLLABLES = "an ber ca del er fin gor ha in jo ka lé mar no or pe ri sch ta ü ven wil ña th".split()
 SIGNS = (".", ".", ".", ",", ",", ":", "!", "?", " |", "***", "...", ")")
+SEPARATORS = (", ", ", ", "; ", " ", " / ")
 
 
 def starter_examples(spark: SparkSession, examples: int = 4000, seed: int = 0) -> DataFrame:
-    """Lines of filler (`text`), about half of them with one labelled piece of personal data (`spans`)."""
+    """Lines of filler (`text`), about half of them with labelled personal data (`spans`): one value, or a list."""
     chance = random.Random(seed)
     rows = [dict(zip(("text", "spans"), _example(chance))) for _ in range(examples)]
     schema = StructType.fromDDL(f"text string, spans {SPANS}")
@@ -98,8 +99,15 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
         form = chance.choice(SELF_EVIDENT[kind])
     elif draw < 0.6:
         kind, form = None, chance.choice(chance.choice(list(CUES.values()))) + " {w}"
+    elif draw < 0.63:
+        kind, form = None, " ".join([chance.choice(COMMON_WORDS).capitalize()] * chance.randint(2, 20))
     else:
         kind, form = None, chance.choice(LOOKALIKES)
-    before, value, sign = (before + " ").lstrip(), _fill(form, chance), chance.choice(("", "", ".", ","))
-    text = f"{before}{value}{sign} {_filler(chance, opens_sentence=sign == '.')}"
-    return text, [Span(kind, len(before), len(before + value))] if kind else []
+    is_list = form in SELF_EVIDENT.get(kind, ()) and chance.random() < 0.25
+    text, spans = (before + " ").lstrip(), []
+    for separator in ["", *[chance.choice(SEPARATORS)] * (chance.randint(1, 5) if is_list else 0)]:
+        start = len(text + separator)
+        text += separator + _fill(form, chance)
+        spans.append(Span(kind, start, len(text)))
+    sign = chance.choice(("", "", ".", ","))
+    return f"{text}{sign} {_filler(chance, opens_sentence=sign == '.')}", spans if kind else []

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,6 +79,20 @@ def test_redaction_covers_what_the_patterns_and_the_tagger_find(spark, tagger):
     )
 
 
+@pytest.mark.parametrize("separator", [", ", "; ", " ", " and "])
+@pytest.mark.parametrize(
+    ("kind", "form", "count"),
+    [("telephone", "(415) 555-01{}", 6), ("identifier", "987-65-43{}", 11), ("address", "{} Baker Street", 4)],
+)
+def test_each_value_of_a_list_is_a_span(tagger, kind, form, count, separator):
+    # The listed values are made up for the test.
+    for size in (count, 80):
+        values = [form.format(11 + number) for number in range(size)]
+        text = f"On file are {separator.join(values)}."
+        _, (tagged,) = tagger.spans(pa.array([text]))
+        assert [(span.kind, text[span.start : span.end]) for span in tagged] == [(kind, value) for value in values]
+
+
 def test_the_query_keeps_every_pattern_span_and_leaves_prose_alone(spark, corpus_tables, corpus_texts):
     expected = []
     for doc_id, text in sorted(corpus_texts.items()):
