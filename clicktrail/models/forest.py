@@ -32,6 +32,7 @@ MAX_BROADCAST_BYTES = 1 << 30
 _GROVES = 16
 _MIN_TREES_PER_GROVE = 10
 _GROVES_AT_ONCE = 8
+_ROWS_PER_TASK = 25_000
 _STEPS_PER_CHECK = 4
 
 
@@ -86,7 +87,7 @@ class ForestModel(Classifier):
         """Grow the trees in groves, side by side.
 
         Spark ML has every partition count every open node, which outweighs the rows themselves in deep trees. So the
-        bounded sample stays in one partition and the trees are spread over the tasks instead.
+        sample is dealt into few partitions, two at least and more as it grows, and the groves fill the other cores.
         """
         settings, classes = settings or ForestSettings(), list(contract.classes)
         with short_lived_scratch():
@@ -95,13 +96,12 @@ class ForestModel(Classifier):
             require_classes(levels.pop(LABEL), classes)
             encoding = Encoding(levels, {})
             label = F.expr(f"double({slot_of(LABEL, classes)})")
-            # Sorted, so that the bootstraps of the same rows do not depend on how they were stored.
-            examples = sample.coalesce(1).sortWithinPartitions(*sample.columns).select(
+            examples = _dealt(sample).select(
                 array_to_vector(F.expr(_inputs(encoding))).alias("features"),
                 label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}),
             )
             groves = min(_GROVES, math.ceil(settings.trees / _MIN_TREES_PER_GROVE))
-            grow = partial(_grow, materialize(examples), settings)
+            grow = partial(_grow, examples, settings)
             fits = (partial(grow, trees) for trees in np.array_split(range(settings.trees), groves))
             grown = concurrently(train.sparkSession, *fits, at_most=_GROVES_AT_ONCE)
         return cls(classes, encoding, settings, Nodes(*map(np.concatenate, zip(*grown))))
@@ -156,6 +156,15 @@ def _uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     return rows.sample(share, seed).orderBy(F.rand(seed + 1_000_000)).limit(size)
 
 
+def _dealt(sample: DataFrame) -> DataFrame:
+    """The rows by hash and sorted, so that their bootstraps depend neither on how they were stored nor on the cluster.
+
+    They are stored in parts, so that no grove reads them in one task. A scan may join parts, so they are dealt again.
+    """
+    parts, columns = max(2, math.ceil(sample.count() / _ROWS_PER_TASK)), sample.columns
+    return materialize(sample.repartition(parts, *columns)).repartition(parts, *columns).sortWithinPartitions(*columns)
+
+
 def _inputs(encoding: Encoding) -> str:
     """SQL for a row's inputs. An unseen level sets none."""
     one_hot = [f"double({name} = {level})" for name, levels in encoding.levels.items() for level in levels]

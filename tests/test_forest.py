@@ -33,6 +33,22 @@ def test_the_stored_arrays_vote_exactly_as_spark_ml_does(spark, monkeypatch):
     np.testing.assert_allclose(np.sort(votes, axis=0), np.sort(expected, axis=0), atol=1e-6)
 
 
+def test_the_rows_of_a_fit_are_spread_over_more_tasks_as_the_sample_grows(spark, monkeypatch):
+    fit, sizes = RandomForestClassifier.fit, []
+
+    def count_and_fit(self, examples):
+        tasks = examples.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.append([count for _, count in tasks.collect()])
+        return fit(self, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", count_and_fit)
+    train = moves(spark, 100_000, price="id", **{LABEL: "id % 4 + 1"})
+    for max_rows in (50_000, 100_000):
+        ForestModel.fit(train, ForestSettings(trees=1, max_depth=1, max_rows=max_rows))
+    assert [(len(tasks), sum(tasks)) for tasks in sizes] == [(2, 50_000), (4, 100_000)]
+    assert max(map(max, sizes)) < 26_000
+
+
 def test_a_rule_that_covers_one_row_in_a_thousand_is_learned(spark):
     columns = {CURRENT: "pmod(hash(id), 4) + 1", "page": "id % 3 + 1", "price": "id % 2"}
     columns["country"] = "if(id % 1001 = 0, 47, id % 5 + 1)"
