@@ -88,31 +88,46 @@ def in_slices(values: pa.Array, limit: int) -> Iterator[slice]:
     return slices(sizes.to_numpy().astype(np.int64) + _ROW_OVERHEAD, limit)
 
 
+def prepare_kernels(spark: SparkSession) -> None:
+    """Ship the package, and give a session that has not chosen a size for its Arrow batches one that suits texts."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_buffers() -> None:
+    """Workers are reused, and would otherwise hold on to their largest footprint through all later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def with_computed(
-    rows: DataFrame, source: Column, kernel: Callable[[pa.Array], Sequence[Any]], schema: str, slice_size: int
+    rows: DataFrame,
+    source: Column,
+    kernel: Callable[..., Sequence[Any]],
+    schema: str,
+    slice_size: int,
+    further: Sequence[Column] = (),
 ) -> DataFrame:
     """`rows` with the columns of `schema`, which `kernel` computes from bounded slices of `source`. No shuffle.
 
-    A session that has not chosen a size for its Arrow batches gets one that suits texts.
+    The kernel also gets the same slice of each `further` column.
     """
-    ship_package(rows.sparkSession)
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    prepare_kernels(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
-    def of_slice(values: pa.Array) -> pa.Array:
-        columns = [pa.array(found, field.type) for found, field in zip(kernel(values), arrow_fields, strict=True)]
+    def of_slice(inputs: Sequence[pa.Array], part: slice) -> pa.Array:
+        results = kernel(*(values[part] for values in inputs))
+        columns = [pa.array(found, field.type) for found, field in zip(results, arrow_fields, strict=True)]
         return pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
-    def compute(values: pa.Array) -> pa.Array:
-        computed = pa.concat_arrays([of_slice(values[part]) for part in in_slices(values, slice_size)])
-        # Workers are reused, and would otherwise hold on to their largest footprint through all later stages.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+    def compute(*inputs: pa.Array) -> pa.Array:
+        computed = pa.concat_arrays([of_slice(inputs, part) for part in in_slices(inputs[0], slice_size)])
+        release_buffers()
         return computed
 
-    return with_fields(rows, F.arrow_udf(compute, fields)(source), fields.names)
+    return with_fields(rows, F.arrow_udf(compute, fields)(source, *further), fields.names)
 
 
 def stored(table: DataFrame) -> DataFrame:
