@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from clicktrail.llm.byte_pairs import BytePairCodec
 from clicktrail.llm.decontamination import contamination_report, find_leaks
 from clicktrail.llm.exact_copies import exact_copies
+from clicktrail.llm.fill_in_middle import Infilling, fill_in_middle, restore
 from clicktrail.llm.language import LanguageModel
+from clicktrail.llm.lexical_search import Bm25, LexicalIndex
 from clicktrail.llm.licences import scan_licences
 from clicktrail.llm.near_copies import Similarity, near_copies
 from clicktrail.llm.personal_data import PATTERN_KINDS, PersonalDataTagger
 from clicktrail.llm.personal_data_examples import starter_examples
 from clicktrail.llm.repeated_spans import remove_repeats
+from clicktrail.llm.simhash import SimHash, simhash_groups
 from clicktrail.llm.token_counts import count_tokens
 from clicktrail.llm.url_filter import UrlClassifier, UrlRule, judge_urls, starter_urls
 from clicktrail.sources.tables import table_path
@@ -121,3 +124,30 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir).withColumn("held_out", F.expr("crc32(string(doc_id)) % 3 <=> 1"))
     model = LanguageModel.fit(docs.where("NOT held_out"))
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of its shingles of three words, and its group, linked at two differing bits or fewer."""
+    groups = simhash_groups(corpus_table(spark, data_dir), SimHash(shingle_words=3, max_distance=2, seed=42))
+    return groups.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
+
+
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle text and restored again, with its cuts and a digest of both texts."""
+    settings = Infilling(unit="code_point", percent=90, suffix_first_percent=20, seed=1)
+    return restore(fill_in_middle(corpus_table(spark, data_dir), settings), settings).selectExpr(
+        "doc_id",
+        "n_units AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(fim_text, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )
+
+
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 with k1 = 0.8 and b = 0.9."""
+    items = corpus_table(spark, data_dir, "benchmark")
+    index = LexicalIndex.build(corpus_table(spark, data_dir), items, scoring=Bm25(k1_tenths=8, b_percent=90))
+    return index.search(items, depth=10)

@@ -30,3 +30,54 @@ FROM parsed
 LEFT JOIN rules ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1
 """
+
+FILL_IN_MIDDLE_DIGESTS = """
+WITH hashed AS (
+    SELECT doc_id, coalesce(text, '') AS text, length(coalesce(text, '')) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), start, 8))::BIGINT FOR start IN [1, 9, 17, 25]] AS draws
+    FROM documents
+), cut AS (
+    SELECT *,
+           least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+           greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(text, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+                WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM hashed
+), pieces AS (
+    SELECT *, '<P>' || substr(text, 1, low) AS head, '<S>' || substr(text, high + 1) AS tail,
+           '<M>' || substr(text, low + 1, high - low) AS middle
+    FROM cut
+)
+SELECT doc_id, n, form,
+       CASE WHEN form != 'plain' THEN low END AS prefix_chars,
+       CASE WHEN form != 'plain' THEN high - low END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN head || tail || middle WHEN 'spm' THEN tail || head || middle ELSE text END)
+           AS output_sha256,
+       sha256(text) AS restored_sha256
+FROM pieces
+"""
+
+_TERMS = r"""unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BEST_LEXICAL_MATCHES = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS n, count(*) OVER () AS all_documents, sum(sum(tf)) OVER () AS all_terms
+    FROM postings GROUP BY doc_id
+), lexicon AS (
+    SELECT term, count(*) AS df FROM postings GROUP BY term
+), asked AS (
+    SELECT DISTINCT item_id, term FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * all_documents + 2)::DOUBLE / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * all_documents // all_terms))))::BIGINT AS score
+    FROM asked JOIN postings USING (term) JOIN lexicon USING (term) JOIN lengths USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

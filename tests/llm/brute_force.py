@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -10,6 +12,7 @@ from itertools import combinations, groupby
 from pathlib import Path
 
 import tiktoken
+import xxhash
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -89,3 +92,53 @@ def common_subsequence(left, right) -> int:
 def rank_encoding(path: Path) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
     return tiktoken.Encoding(path.stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def simhash(text: str | None, width: int = 3) -> int:
+    """The fingerprint, unsigned."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(ASCII_LOWER))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    hashes = [xxhash.xxh64(" ".join(words[start : start + width]).encode(), seed=42).intdigest() for start in starts]
+    columns = zip(*(f"{value:064b}" for value in hashes))
+    return int("0" + "".join("01"[2 * bits.count("1") > len(hashes)] for bits in columns), 2)
+
+
+def close_pairs(values, max_distance: int) -> set[tuple[int, int]]:
+    pairs = combinations(sorted(set(values)), 2)
+    return {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance}
+
+
+def fill_in_middle(doc_id: int | None, text: str | None, unit_pattern: str = r"(?s).") -> tuple:
+    """The units, the form, the code points of prefix and middle, and the training text."""
+    text = text or ""
+    units = re.findall(unit_pattern, text)
+    digest = hashlib.sha256(f"1:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    one, other, whether, how = (int(digest[start : start + 8], 16) for start in range(0, 32, 8))
+    if not text or re.search("<[PSM]>", text) or whether % 100 >= 90:
+        return len(units), "plain", None, None, text
+    low, high = sorted(draw % (len(units) + 1) for draw in (one, other))
+    prefix, middle, suffix = "".join(units[:low]), "".join(units[low:high]), "".join(units[high:])
+    form, context = ("spm", f"<S>{suffix}<P>{prefix}") if how % 100 < 20 else ("psm", f"<P>{prefix}<S>{suffix}")
+    return len(units), form, len(prefix), len(middle), f"{context}<M>{middle}"
+
+
+def search_terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER))
+
+
+def best_matches(docs: list[tuple], items: dict, depth: int = 10) -> list[tuple]:
+    """Item, rank, document and score, from scoring every document for every item."""
+    counted = [(doc_id, terms) for doc_id, text in docs if (terms := Counter(search_terms(text)))]
+    holders = Counter(term for _, terms in counted for term in terms)
+    size, total, ranked = len(counted), sum(terms.total() for _, terms in counted), []
+
+    def score(asked: set[str], terms: Counter) -> int:
+        damping = 8 * (10 + 90 * terms.total() * size // total)
+        weights = {term: math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1))) for term in asked}
+        return sum(weight * (10**9 * terms[term] // (1000 * terms[term] + damping)) for term, weight in weights.items())
+
+    for item_id, text in items.items():
+        asked = set(search_terms(text))
+        scores = sorted((-score(asked & terms.keys(), terms), doc_id) for doc_id, terms in counted)[:depth]
+        ranked += [(item_id, rank, doc_id, -lost) for rank, (lost, doc_id) in enumerate(scores, 1) if lost]
+    return ranked

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -18,3 +20,17 @@ def corpus_tables() -> str:
 def corpus_texts(corpus_tables) -> dict[int, str]:
     documents = pq.read_table(table_path(corpus_tables, "documents")).to_pydict()
     return dict(zip(documents["doc_id"], documents["text"]))
+
+
+@pytest.fixture(scope="session")
+def stated(corpus_tables) -> Callable[[str], tuple[list[str], list[tuple]]]:
+    """Runs SQL over the corpus tables in DuckDB, for its column names and sorted rows."""
+
+    def run(sql: str) -> tuple[list[str], list[tuple]]:
+        with duckdb.connect() as connection:
+            for name in ("documents", "benchmark"):
+                connection.read_parquet(table_path(corpus_tables, name)).create_view(name)
+            result = connection.sql(sql)
+            return result.columns, sorted(result.fetchall())
+
+    return run
