@@ -3,4 +3,4 @@
 from clicktrail.contract import SHOP_CONTRACT, ColumnRule, Contract
 
 __all__ = ["SHOP_CONTRACT", "ColumnRule", "Contract"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,4 +1,4 @@
-"""The errors by which a check or a solver stops a job."""
+"""The errors by which a check, a solver or a lookup stops a job."""
 
 from __future__ import annotations
 
@@ -10,6 +10,14 @@ class NotConverged(ArithmeticError):
     """An iteration cannot reach its tolerance, so it has no result."""
 
 
+class UnknownSummary(LookupError):
+    """No description has a summary of this name."""
+
+
+class SummaryMissing(FileNotFoundError):
+    """A description lacks the file of one of its summaries, or that file has no bytes."""
+
+
 class GateFailure(Exception):
     """A step's input or output did not pass its checks, so nothing that depends on it may run."""
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clicktrail.session import observed
 from clicktrail.sources.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.clicktrail.broadcastLimitBytes"
@@ -20,10 +21,25 @@ _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 10_000
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
+
+
+def _size_of(table: DataFrame) -> Column:
+    row = f"struct({', '.join(f'`{name}`' for name in table.columns)})"
+    return F.expr(f"coalesce(sum(octet_length(to_json({row}))), 0) AS size")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table, which should be cheap to read, is small enough to send to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
-    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0] <= limit
+    return table.select(_size_of(table)).collect()[0][0] <= _broadcast_limit(table)
+
+
+def stored_lookup(table: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> tuple[DataFrame, bool]:
+    """A table as stored, and whether it `fits_broadcast`, which is measured while it is written."""
+    seen = Observation()
+    stored = store(table.observe(seen, _size_of(table)))
+    return stored, observed(seen).get("size", 0) <= _broadcast_limit(table)
 
 
 def join_lookup(

@@ -10,11 +10,13 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Lets work in different `scheduler_pool`s share the executors evenly.
+    "spark.scheduler.mode": "FAIR",
     # Recording a Python call site for every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and batches repeat many stages. These let them share generated classes that the JVM has already compiled.
@@ -48,6 +50,23 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_most: int
     return [future.result() for future in started]
 
 
+def observed(seen: Observation) -> dict[str, Any]:
+    """What an action has measured; nothing if Spark found the table empty and dropped the measuring with it."""
+    return seen.get if seen._jo.getRow().length() else {}
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Run the jobs of a `with` block in a pool of their own. Without the fair scheduler this changes nothing."""
+    context, setting = spark.sparkContext, "spark.scheduler.pool"
+    earlier = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, f"clicktrail-{name}")
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, earlier)
+
+
 @contextmanager
 def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a `with` block, apply those of the SQL settings that the session has not chosen itself."""

@@ -70,6 +70,11 @@ class Location:
         fs, path = self._hadoop()
         return fs.makeQualified(path).toUri().toString()
 
+    def absolute(self) -> str:
+        """The absolute path with its scheme, not encoded."""
+        fs, path = self._hadoop()
+        return fs.makeQualified(path).toString()
+
     def exists(self) -> bool:
         fs, path = self._hadoop()
         return fs.exists(path)
@@ -128,17 +133,23 @@ class Location:
         table.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(self.path, partitionBy=list(partition_by))
         if not partition_by:
             return self.spark.read.schema(table.schema).parquet(self.pattern)
-        # Partition folders lose the column order, and an empty table has no file to take a schema from.
-        (self / _SCHEMA_FILE).write_json(table.schema.jsonValue())
-        return self._read_as(table.schema)
+        self.record_schema(table.schema)
+        return self.read_as(table.schema)
+
+    def record_schema(self, schema: StructType) -> None:
+        """Partition folders lose the column order, and an empty table of partitions or buckets has no file at all."""
+        (self / _SCHEMA_FILE).write_json(schema.jsonValue())
+
+    def recorded_schema(self) -> StructType | None:
+        return StructType.fromJson((self / _SCHEMA_FILE).read_json()) if (self / _SCHEMA_FILE).exists() else None
 
     def read_table(self) -> DataFrame:
         """A stored Parquet table, with the columns it was written with."""
-        if (self / _SCHEMA_FILE).exists():
-            return self._read_as(StructType.fromJson((self / _SCHEMA_FILE).read_json()))
-        return self.spark.read.parquet(self.pattern)
+        schema = self.recorded_schema()
+        return self.read_as(schema) if schema else self.spark.read.parquet(self.pattern)
 
-    def _read_as(self, schema: StructType) -> DataFrame:
+    def read_as(self, schema: StructType) -> DataFrame:
+        """A stored Parquet table whose schema is known, which spares the job that would infer it."""
         return self.spark.read.schema(schema).parquet(self.pattern).selectExpr(*schema.names)
 
 
@@ -252,6 +263,11 @@ def materialize(table: DataFrame) -> DataFrame:
     return (scratch(table.sparkSession) / "table").write_table(table)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size: that of its files for a scan, and far too much after a join."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 class Relay:
     """Stores the passes of an iteration in turn, and removes each once the next is complete."""
 
