@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextvars import Context
-from pathlib import Path
-from threading import Lock
 from typing import Any
-from weakref import WeakSet
-from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-import clicktrail
 from clicktrail.llm.arrays import binary_array, slices, unpacked
 from clicktrail.session import using_defaults
-from clicktrail.sources.storage import materialize, scratch
+from clicktrail.sources.shipping import ship_package
+from clicktrail.sources.storage import materialize
 
 ROWS_PER_SALT = 256
 
@@ -40,25 +34,6 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12_
 _STRIPE_CELLS = 8192
 _FAN_IN = 512
 
-_shipping = Lock()
-_shipped: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import the kernels, also where the library is installed only for the application."""
-    context, package = spark.sparkContext, Path(clicktrail.__file__).parent
-    with _shipping:
-        if context not in _shipped and package.is_dir():
-            content = io.BytesIO()
-            with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as zipped:
-                for module in package.rglob("*.py"):
-                    zipped.write(module, module.relative_to(package.parent))
-            # In a context of its own, the folder outlasts the present job: a later executor fetches the archive too.
-            archive = Context().run(scratch, spark) / "clicktrail-kernels.zip"
-            archive.write_bytes(content.getvalue())
-            context.addPyFile(archive.qualified())
-            _shipped.add(context)
-
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
