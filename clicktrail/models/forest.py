@@ -1,199 +1,204 @@
-"""A random forest, grown by Spark ML and kept as plain arrays."""
+"""A random forest that is grown tree by tree across the cluster.
+
+Spark deals the training rows into one bag per tree and shuffles each bag to the task that grows that tree. No task
+sees more than one bag at a time, and no node statistics travel. All draws follow from the seed and the rows' values,
+so a forest depends neither on how its rows are stored nor on the number of cores.
+"""
 
 from __future__ import annotations
 
 import io
-import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
-from typing import Any, NamedTuple
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.contract import SHOP_CONTRACT, Contract
+from clicktrail.functions.literals import sql_literal
 from clicktrail.functions.numeric import slot_of
 from clicktrail.models.base import SEED, Classifier, require_classes
 from clicktrail.models.encoding import Encoding
-from clicktrail.operators.features import CATEGORICAL, LABEL, NUMERIC
+from clicktrail.models.trees import Tree, grow_tree
+from clicktrail.operators.counting import count_by
+from clicktrail.operators.features import CATEGORICAL, LABEL, NUMERIC, PREDICTORS
 from clicktrail.session import concurrently
-from clicktrail.sources.storage import Location, materialize, scratch, short_lived_scratch
-
-# The deepest tree that Spark ML grows.
-DEPTH_CAP = 30
+from clicktrail.sources.shipping import ship_package
+from clicktrail.sources.storage import Location, materialize, short_lived_scratch
 
 MAX_BROADCAST_BYTES = 1 << 30
 
-_GROVES = 16
-_MIN_TREES_PER_GROVE = 10
-_GROVES_AT_ONCE = 8
-_ROWS_PER_TASK = 25_000
-_STEPS_PER_CHECK = 4
+# More tasks than cores, so that a slow or lost one holds up few trees.
+TASKS_PER_CORE = 5
+
+_DRAWS_AT_ONCE = 1 << 20
+_BAG_SCHEMA = "tree int, examples binary"
+_TREE_SCHEMA = f"tree int, {', '.join(f'{name} binary' for name in Tree._fields)}"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How to grow a forest. Each tree gets a bootstrap of the rows, and a leaf may hold a single row.
+    """How to grow a forest. A leaf may hold a single row, and `max_depth` None sets no limit.
 
-    `max_depth` None means `DEPTH_CAP`. A numeric predictor is split between any two of its values, or at `max_bins`
-    quantiles if it has more. `max_rows` bounds the labelled rows of the fit: of a larger table, a uniform sample of
-    that many is taken. Such trees have about a node per four rows, so time, memory and the model grow with it.
+    Each tree has its own bag, drawn with replacement from all training rows. On average a bag is as large as the
+    table, or `max_rows` if that is less. A fully grown tree has about a node per two rows, so this bounds a task's
+    memory and the size of the model, while the forest as a whole still sees up to `trees * max_rows` different rows.
     """
 
     trees: int = 200
     max_depth: int | None = 20
     seed: int = SEED
-    max_bins: int = 128
     max_rows: int = 50_000
 
 
-class Nodes(NamedTuple):
-    """The nodes of all trees, each tree from its root in preorder, with the class `shares` of their training rows.
+@dataclass(frozen=True)
+class Bootstrap:
+    """The stored distinct rows that are drawn into any bag. Forests of any depth can be grown from it.
 
-    A row goes on to the next node if its input `feature` is at most `threshold`, and otherwise `skip` nodes ahead.
-    A leaf has no skip and a threshold below every value, so it leads to itself.
+    The bootstrap is balanced: a row is drawn as often as expected, rounded at random, and each draw goes to a tree at
+    random. That takes one pass, and no more work for a row that is not drawn.
     """
 
-    is_root: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    skip: np.ndarray
-    shares: np.ndarray
+    classes: Sequence[int]
+    encoding: Encoding
+    settings: ForestSettings
+    drawn: DataFrame
+
+    @classmethod
+    def of(cls, train: DataFrame, settings: ForestSettings, contract: Contract = SHOP_CONTRACT) -> Bootstrap:
+        encoding, per_class = concurrently(
+            train.sparkSession,
+            lambda: Encoding.fit(train, numeric=()),
+            lambda: dict(count_by(train, [LABEL], "copies").collect()),
+        )
+        require_classes(list(per_class), contract.classes)
+        draws_per_row = settings.trees * min(1.0, settings.max_rows / sum(per_class.values()))
+        hashed = count_by(train, [*PREDICTORS, LABEL], "copies").selectExpr(
+            *(f"{value} AS {name}" for name, value in zip(PREDICTORS, _values(encoding))),
+            f"{slot_of(LABEL, contract.classes)} AS {LABEL}",
+            f"xxhash64({sql_literal(settings.seed)}, {', '.join(PREDICTORS)}, {LABEL}) AS luck",
+            "copies",
+        )
+        draws = f"floor(copies * {sql_literal(draws_per_row)} + shiftrightunsigned(luck, 11) / {1 << 53}D) AS draws"
+        drawn = materialize(hashed.selectExpr("*", draws).where("draws > 0").drop("copies"))
+        return cls(list(contract.classes), encoding, settings, drawn)
+
+    @property
+    def _example(self) -> np.dtype:
+        """A row as it is shuffled. A task sends all its rows for a tree as one value."""
+        code = np.min_scalar_type(max(len(self.classes), *map(len, self.encoding.levels.values())))
+        return np.dtype([(name, np.float32 if name in NUMERIC else code) for name in (*PREDICTORS, LABEL)])
+
+    def bags(self, cores: int | None = None) -> DataFrame:
+        """Pieces of each tree's bag, in partitions for so many `cores` or for those of the cluster."""
+        n_trees, example = self.settings.trees, self._example
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = np.rec.fromarrays([batch[name].to_numpy() for name in example.names], example)
+                rows, luck = np.asarray(rows).view(f"V{example.itemsize}"), batch["luck"].to_numpy()
+                ends = np.cumsum(batch["draws"].to_numpy())
+                for start in range(0, ends[-1], _DRAWS_AT_ONCE):
+                    draws = np.arange(start, min(start + _DRAWS_AT_ONCE, ends[-1]))
+                    owners = np.searchsorted(ends, draws, "right")
+                    trees = _scrambled(luck[owners] + (ends[owners] - draws)) % n_trees
+                    order = np.argsort(trees.astype(np.min_scalar_type(n_trees)), kind="stable")
+                    sizes = np.bincount(trees.view(np.int64))
+                    pieces = np.split(rows.take(owners[order]), np.cumsum(sizes[sizes > 0])[:-1])
+                    numbers = pa.array(np.flatnonzero(sizes), pa.int32())
+                    yield pa.record_batch({"tree": numbers, "examples": [piece.tobytes() for piece in pieces]})
+
+        ship_package(self.drawn.sparkSession)
+        tasks = min(n_trees, TASKS_PER_CORE * (cores or self.drawn.sparkSession.sparkContext.defaultParallelism))
+        return self.drawn.mapInArrow(deal, _BAG_SCHEMA).repartitionById(tasks, "tree")
+
+    def grow(self, max_depth: int | None, cores: int | None = None) -> ForestModel:
+        example, seed, n_classes = self._example, self.settings.seed, len(self.classes)
+        n_levels = [len(self.encoding.levels[name]) for name in CATEGORICAL]
+
+        def grow_one(bag: pa.Table) -> pa.Table:
+            rows = np.frombuffer(b"".join(bag["examples"].to_pylist()), example)
+            values = np.array([rows[name] for name in PREDICTORS], np.float32)
+            chance = np.random.default_rng([seed % (1 << 64), bag["tree"][0].as_py()])
+            tree = grow_tree(values, rows[LABEL], n_levels, n_classes, max_depth, chance)
+            return pa.table([bag["tree"][:1], *([part.tobytes()] for part in tree)], ["tree", *Tree._fields])
+
+        grown = self.bags(cores).groupBy("tree").applyInArrow(grow_one, _TREE_SCHEMA).toArrow().sort_by("tree")
+        return ForestModel(self.classes, self.encoding, replace(self.settings, max_depth=max_depth), grown)
 
 
 @dataclass(frozen=True, eq=False)
 class ForestModel(Classifier):
-    """Trees over the one-hot levels of `encoding`, followed by the unscaled numeric predictors.
-
-    Spark ML's own model is a graph of objects, ten times as large, that every task would deserialize anew.
-    """
+    """A row of `table` per tree, over the levels of `encoding` and the unscaled numeric predictors."""
 
     family = "random_forest"
 
     classes: Sequence[int]
     encoding: Encoding
     settings: ForestSettings
-    nodes: Nodes
+    table: pa.Table
 
     @classmethod
     def fit(
         cls, train: DataFrame, settings: ForestSettings | None = None, contract: Contract = SHOP_CONTRACT
     ) -> ForestModel:
-        """Grow the trees in groves, side by side.
-
-        Spark ML has every partition count every open node, which outweighs the rows themselves in deep trees. So the
-        sample is dealt into few partitions, two at least and more as it grows, and the groves fill the other cores.
-        """
-        settings, classes = settings or ForestSettings(), list(contract.classes)
+        settings = settings or ForestSettings()
         with short_lived_scratch():
-            sample = materialize(_uniform_sample(train, settings.max_rows, settings.seed))
-            levels = dict(Encoding.fit(train, (*CATEGORICAL, LABEL), numeric=()).levels)
-            require_classes(levels.pop(LABEL), classes)
-            encoding = Encoding(levels, {})
-            label = F.expr(f"double({slot_of(LABEL, classes)})")
-            examples = _dealt(sample).select(
-                array_to_vector(F.expr(_inputs(encoding))).alias("features"),
-                label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}),
-            )
-            groves = min(_GROVES, math.ceil(settings.trees / _MIN_TREES_PER_GROVE))
-            grow = partial(_grow, examples, settings)
-            fits = (partial(grow, trees) for trees in np.array_split(range(settings.trees), groves))
-            grown = concurrently(train.sparkSession, *fits, at_most=_GROVES_AT_ONCE)
-        return cls(classes, encoding, settings, Nodes(*map(np.concatenate, zip(*grown))))
+            return Bootstrap.of(train, settings, contract).grow(settings.max_depth)
 
     @property
     def hyperparameters(self) -> dict[str, Any]:
         return asdict(self.settings)
 
+    @property
+    def trees(self) -> list[Tree]:
+        return _trees(self.table)
+
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        if (size := sum(part.nbytes for part in self.nodes)) > MAX_BROADCAST_BYTES:
-            raise ValueError(f"a forest of {size} bytes is too large to score with; fit it on fewer rows or trees")
-        shared = rows.sparkSession.sparkContext.broadcast(tuple(self.nodes))
+        if self.table.nbytes > MAX_BROADCAST_BYTES:
+            raise ValueError(f"a forest of {self.table.nbytes} bytes is too large to score with; lower max_rows")
+        ship_package(rows.sparkSession)
+        shared = rows.sparkSession.sparkContext.broadcast(self.table)
 
         @F.arrow_udf("array<double>")
-        def vote(inputs: pa.Array) -> pa.Array:
-            is_root, feature, threshold, skip, shares = shared.value
-            values, size = inputs.flatten().to_numpy(zero_copy_only=False), len(inputs)
-            total, leaves = np.zeros((size, shares.shape[1])), np.empty(size, np.intp)
-            for root in np.flatnonzero(is_root):
-                walking, nodes = np.arange(size), np.full(size, root)
-                while len(walking):
-                    starts = walking * (len(values) // size)
-                    for _ in range(_STEPS_PER_CHECK):
-                        at_most = values.take(starts + feature.take(nodes)) <= threshold.take(nodes)
-                        nodes += np.where(at_most, 1, skip.take(nodes))
-                    leaves[walking] = nodes
-                    going_on = np.flatnonzero(skip.take(nodes))
-                    walking, nodes = walking.take(going_on), nodes.take(going_on)
-                total += shares.take(leaves, axis=0)
+        def vote(*predictors: pa.Array) -> pa.Array:
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in predictors], np.float32)
+            total = sum(tree.votes(values, len(CATEGORICAL)).astype(np.float64) for tree in _trees(shared.value))
             total /= total.sum(axis=1, keepdims=True)
-            return pa.FixedSizeListArray.from_arrays(total.ravel(), shares.shape[1]).cast(pa.list_(pa.float64()))
+            return pa.FixedSizeListArray.from_arrays(total.ravel(), total.shape[1]).cast(pa.list_(pa.float64()))
 
-        return rows.withColumn("probabilities", vote(F.expr(_inputs(self.encoding))))
+        return rows.withColumn("probabilities", vote(*map(F.expr, _values(self.encoding))))
 
     def save(self, folder: Location) -> None:
         described = {"classes": self.classes, "encoding": asdict(self.encoding), "settings": asdict(self.settings)}
         (folder / "forest.json").write_json(described)
         content = io.BytesIO()
-        np.savez_compressed(content, **self.nodes._asdict())
-        (folder / "nodes.npz").write_bytes(content.getvalue())
+        pq.write_table(self.table, content, compression="zstd", use_dictionary=False, write_statistics=False)
+        (folder / "trees.parquet").write_bytes(content.getvalue())
 
     @classmethod
     def load(cls, folder: Location) -> ForestModel:
         stored = (folder / "forest.json").read_json()
-        nodes = Nodes(**np.load(io.BytesIO((folder / "nodes.npz").read_bytes()), allow_pickle=False))
-        return cls(stored["classes"], Encoding(**stored["encoding"]), ForestSettings(**stored["settings"]), nodes)
+        table = pq.ParquetFile(pa.BufferReader((folder / "trees.parquet").read_bytes())).read()
+        return cls(stored["classes"], Encoding(**stored["encoding"]), ForestSettings(**stored["settings"]), table)
 
 
-def _uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """`size` rows, or all if there are fewer. Tasks first thin theirs out, so that only a few more than that meet."""
-    share = min(1.0, (math.sqrt(size) + 4) ** 2 / max(rows.count(), 1))
-    return rows.sample(share, seed).orderBy(F.rand(seed + 1_000_000)).limit(size)
+def _values(encoding: Encoding) -> list[str]:
+    """SQL for a row's predictors as trees read them."""
+    return [*(f"int({encoding.level_number(name)})" for name in CATEGORICAL), *(f"float({name})" for name in NUMERIC)]
 
 
-def _dealt(sample: DataFrame) -> DataFrame:
-    """The rows by hash and sorted, so that their bootstraps depend neither on how they were stored nor on the cluster.
+def _trees(table: pa.Table) -> list[Tree]:
+    return [Tree.from_bytes(*(part.as_buffer() for part in row)) for row in zip(*table.select(Tree._fields).columns)]
 
-    They are stored in parts, so that no grove reads them in one task. A scan may join parts, so they are dealt again.
-    """
-    parts, columns = max(2, math.ceil(sample.count() / _ROWS_PER_TASK)), sample.columns
-    return materialize(sample.repartition(parts, *columns)).repartition(parts, *columns).sortWithinPartitions(*columns)
-
-
-def _inputs(encoding: Encoding) -> str:
-    """SQL for a row's inputs. An unseen level sets none."""
-    one_hot = [f"double({name} = {level})" for name, levels in encoding.levels.items() for level in levels]
-    return f"array({', '.join([*one_hot, *(f'double({name})' for name in NUMERIC)])})"
-
-
-def _grow(examples: DataFrame, settings: ForestSettings, trees: np.ndarray) -> Nodes:
-    """The trees of these numbers, read from the table that Spark ML saves a forest as."""
-    grove = RandomForestClassifier(
-        numTrees=len(trees),
-        maxDepth=DEPTH_CAP if settings.max_depth is None else settings.max_depth,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy="sqrt",
-        seed=settings.seed + int(trees[0]),
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-    ).fit(examples)
-    folder = scratch(examples.sparkSession) / "grove"
-    grove.write().save(folder.path)
-    saved = (folder / "data").read_table().selectExpr("treeID", "nodeData.*")
-    nodes = saved.selectExpr(
-        "treeID",
-        "id",
-        "smallint(greatest(split.featureIndex, 0)) AS feature",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), double('-inf')) AS threshold",
-        "greatest(rightChild - id, 0) AS skip",
-        "impurityStats AS counts",
-    )
-    _, ids, *fields, counts = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")]).columns
-    counts = counts.combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    shares = (counts / counts.sum(axis=1, keepdims=True).clip(1)).astype(np.float32)
-    return Nodes(ids.to_numpy() == 0, *(field.to_numpy() for field in fields), shares)
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finalizer, which turns neighbouring integers into unrelated ones."""
+    numbers = numbers.view(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        numbers = (numbers ^ numbers >> shift) * np.uint64(factor)
+    return numbers

@@ -1,14 +1,22 @@
+from collections import Counter
+
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-
-from clicktrail.models.forest import ForestModel, ForestSettings
-from clicktrail.models.sweep import Experiment
-from clicktrail.operators.features import CURRENT, LABEL, PREDICTORS
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from clicktrail.models.forest import TASKS_PER_CORE, Bootstrap, ForestModel, ForestSettings
+from clicktrail.models.sweep import Experiment, scorecard_of
+from clicktrail.models.trees import LEAF, grow_tree
+from clicktrail.operators.features import CURRENT, LABEL, NUMERIC, PREDICTORS, build_features, model_input
 from clicktrail.plans.training import write_sweep
 from clicktrail.sources.storage import materialize
 from tests.comparison import rows_of
+from tests.samples import log_table, season
 
 
 def moves(spark, count, **columns):
@@ -18,35 +26,82 @@ def moves(spark, count, **columns):
     )
 
 
-def test_the_stored_arrays_vote_exactly_as_spark_ml_does(spark, monkeypatch):
-    fit, expected = RandomForestClassifier.fit, []
-
-    def fit_and_predict(self, examples):
-        grove = fit(self, examples)
-        expected.extend(rows_of(grove.transform(examples).select(vector_to_array("probability"))))
-        return grove
-
-    monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_predict)
-    train = moves(spark, 400, price="id % 37", colour="id % 14 + 1", **{LABEL: "pmod(hash(id), 4) + 1"})
-    forest = ForestModel.fit(train, ForestSettings(trees=7, max_depth=6))
-    votes = rows_of(forest.predict(train), "probabilities")
-    np.testing.assert_allclose(np.sort(votes, axis=0), np.sort(expected, axis=0), atol=1e-6)
-
-
-def test_the_rows_of_a_fit_are_spread_over_more_tasks_as_the_sample_grows(spark, monkeypatch):
-    fit, sizes = RandomForestClassifier.fit, []
-
-    def count_and_fit(self, examples):
-        tasks = examples.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-        sizes.append([count for _, count in tasks.collect()])
-        return fit(self, examples)
-
-    monkeypatch.setattr(RandomForestClassifier, "fit", count_and_fit)
-    train = moves(spark, 100_000, price="id", **{LABEL: "id % 4 + 1"})
-    for max_rows in (50_000, 100_000):
-        ForestModel.fit(train, ForestSettings(trees=1, max_depth=1, max_rows=max_rows))
-    assert [(len(tasks), sum(tasks)) for tasks in sizes] == [(2, 50_000), (4, 100_000)]
-    assert max(map(max, sizes)) < 26_000
+class EveryInput:
+    """Stands in for the random draws, so that every node is offered all inputs."""
+
+    random = staticmethod(np.zeros)
+
+
+def gini(*sides: list[int]) -> float:
+    return sum(len(side) - sum(count**2 for count in Counter(side).values()) / len(side) for side in sides)
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(*(st.integers(*ends) for ends in ((1, 3), (1, 2), (-2, 6), (0, 2), (0, 2)))), min_size=1),
+    st.sampled_from([None, 0, 2]),
+    st.booleans(),
+)
+def test_every_node_of_a_tree_is_as_brute_force_would_have_it(rows, max_depth, sees_all):
+    """Rows have two levels, two numbers and a label."""
+
+    def sides(held, predictor, cut):
+        second = [row for row in held if (row[predictor] == cut if predictor < 2 else row[predictor] > cut)]
+        return [row for row in held if row not in second], second
+
+    def impurity(*split):
+        return gini(*([row[-1] for row in side] for side in sides(*split)))
+
+    values, labels = np.array(rows, np.float32).T[:-1].copy(), np.array(rows)[:, -1]
+    tree = grow_tree(values, labels, [3, 2], 3, max_depth, EveryInput() if sees_all else np.random.default_rng(1))
+    nodes, cuts, votes = [(rows, 0)], iter(tree.cuts), {}
+    for (held, depth), predictor in zip(nodes, tree.predictors, strict=True):
+        possible = {(place, row[place]) for row in held for place in range(4) if all(sides(held, place, row[place]))}
+        found = Counter(row[-1] for row in held)
+        assert (predictor == LEAF) == (len(found) == 1 or depth == max_depth or not possible)
+        if predictor == LEAF:
+            votes |= dict.fromkeys(held, [found[label] / len(held) for label in range(3)])
+            continue
+        cut, rivals = next(cuts), [split for split in possible if sees_all or split[0] == predictor >= 2]
+        assert all(impurity(held, predictor, cut) <= impurity(held, *rival) + 1e-9 for rival in rivals)
+        first, second = sides(held, predictor, cut)
+        assert predictor < 2 or 2 * cut == max(row[predictor] for row in first) + min(row[predictor] for row in second)
+        nodes += [(first, depth + 1), (second, depth + 1)]
+    np.testing.assert_allclose(tree.votes(values, 2), [votes[row] for row in rows], atol=1e-6)
+
+
+def test_the_forest_is_as_good_on_held_out_rows_as_that_of_spark_ml(spark):
+    features = materialize(build_features(log_table(spark, season(100))))
+    train, held_out = model_input(features, "train"), model_input(features, "validation")
+    forest = ForestModel.fit(train, ForestSettings(trees=60, max_depth=8))
+    one_hot = [f"double({name} = {level})" for name, levels in forest.encoding.levels.items() for level in levels]
+    columns = {
+        "features": array_to_vector(F.expr(f"array({', '.join([*one_hot, *NUMERIC])})")),
+        "label": F.expr(f"{LABEL} - 1D"),
+    }
+    theirs = RandomForestClassifier(numTrees=60, maxDepth=8, seed=1).fit(train.withColumns(columns))
+    predicted = theirs.transform(held_out.withColumns(columns))
+    loss = MulticlassClassificationEvaluator(metricName="logLoss").evaluate(predicted)
+    assert scorecard_of(forest, held_out)["log_loss"] == pytest.approx(loss, rel=0.05)
+
+
+def test_tasks_grow_with_the_cores_and_the_forest_stays_the_same(spark):
+    train = moves(spark, 3_000, price="id % 37", colour="id % 14 + 1", **{LABEL: "pmod(hash(id), 4) + 1"})
+    forest = ForestSettings(trees=24, max_rows=500)
+    one, other = (Bootstrap.of(rows, forest) for rows in (train.coalesce(1), train.repartition(7)))
+    busy = [one.bags(cores).select(F.spark_partition_id()).distinct().count() for cores in (1, 3, 1_000)]
+    assert busy == [TASKS_PER_CORE, 3 * TASKS_PER_CORE, 24]
+    grown = one.grow(None, cores=1).table
+    assert grown == other.grow(None, cores=4).table and len(set(grown["cuts"].to_pylist())) == 24
+
+
+def test_copies_are_drawn_in_proportion_and_every_bag_is_of_the_declared_size(spark):
+    train = moves(spark, 30_000, price="if(id % 3 = 0, 0, id)", **{LABEL: "if(id % 3 = 0, 4, id DIV 3 % 3 + 1)"})
+    bootstrap = Bootstrap.of(train, ForestSettings(trees=10, max_rows=3_000))
+    sizes = [size for _, size in rows_of(bootstrap.bags().groupBy("tree").agg(F.expr("sum(length(examples))")))]
+    assert len(sizes) == 10 and max(sizes) < 1.15 * min(sizes)
+    assert bootstrap.drawn.selectExpr("sum(draws)").first()[0] == pytest.approx(30_000, rel=0.02)
+    assert [stump.shares[3] for stump in bootstrap.grow(max_depth=0).trees] == pytest.approx([1 / 3] * 10, abs=0.03)
 
 
 def test_a_rule_that_covers_one_row_in_a_thousand_is_learned(spark):
@@ -61,8 +116,9 @@ def test_a_rule_that_covers_one_row_in_a_thousand_is_learned(spark):
 def test_only_the_declared_number_of_rows_reaches_the_fit_and_they_come_from_the_whole_table(spark):
     train = moves(spark, 8_000, price="id", **{LABEL: "id DIV 2000 + 1"})
     forest = ForestModel.fit(train, ForestSettings(trees=5, max_rows=40))
-    assert len(forest.nodes.skip) < 5 * 2 * 40
-    assert forest.nodes.shares[forest.nodes.is_root].mean(axis=0).min() > 0.05
+    assert sum(len(tree.predictors) for tree in forest.trees) < 5 * 2 * 40
+    stumps = ForestModel.fit(train, ForestSettings(trees=5, max_rows=40, max_depth=0)).trees
+    assert np.mean([stump.shares for stump in stumps], axis=0).min() > 0.05
 
 
 def test_each_trial_is_fitted_and_timed_by_itself_and_depth_beyond_twenty_counts(spark, output):
