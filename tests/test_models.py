@@ -1,5 +1,6 @@
 import random
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from clicktrail.contract import CATEGORY, ORDER
 from clicktrail.errors import GateFailure, NotConverged
 from clicktrail.models.base import MissingClassError
 from clicktrail.models.forest import ForestModel, ForestSettings
-from clicktrail.models.logistic import LogisticModel
+from clicktrail.models.logistic import LogisticModel, LogisticProblem
 from clicktrail.models.passes import TrainingRows
 from clicktrail.models.sequence import BrowsingStyles, predict_switches, session_steps
 from clicktrail.models.store import load_verified, require_same_predictions, save_model
@@ -91,6 +92,16 @@ def test_the_logistic_fit_converges_on_rows_that_it_can_separate(train):
     assert scorecard_of(LogisticModel.fit(cyclic, c=1e6), cyclic)["log_loss"] < 1e-4
 
 
+def test_a_warm_start_reaches_the_same_minimum_in_fewer_passes(train):
+    problem = LogisticProblem.of(train)
+    neighbour = problem.solve(0.5)
+    with mock.patch.object(TrainingRows, "add_up", autospec=True, side_effect=TrainingRows.add_up) as passes:
+        warm, warm_passes = problem.solve(1.0, neighbour), passes.call_count
+        cold = problem.solve(1.0)
+    assert warm_passes < passes.call_count - warm_passes
+    np.testing.assert_allclose(warm.weights, cold.weights, atol=1e-5)
+
+
 def test_the_forest_learns_an_interaction_that_the_linear_model_cannot(features):
     relabelled = features.withColumn(
         LABEL, F.expr(f"if((price_2 = 1) = (price <= 50), 1, 2) + if({CURRENT} = 1, 2, 0)")
