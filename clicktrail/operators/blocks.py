@@ -40,6 +40,12 @@ def block_of(order: str = ORDER) -> str:
 _AT_HOME = f"({BLOCK} = {block_of()})"
 
 
+def _in_nearby_blocks(clicks: DataFrame, reach: int) -> DataFrame:
+    """Each click once for every block that has a click_order within `reach` of it."""
+    nearby = f"explode(sequence({block_of(f'{ORDER} - {reach}D')}, {block_of(f'{ORDER} + {reach}D')}))"
+    return clicks.selectExpr("*", f"{nearby if reach else block_of()} AS {BLOCK}")
+
+
 class _Running(NamedTuple):
     name: str
     function: str
@@ -70,9 +76,17 @@ class SessionBlocks:
 
         Pass only the columns needed: when all branches of a plan read the same ones, Spark shuffles them once.
         """
-        nearby = f"explode(sequence({block_of(f'{ORDER} - {reach}D')}, {block_of(f'{ORDER} + {reach}D')}))"
-        rows = clicks.selectExpr("*", f"{nearby if reach else block_of()} AS {BLOCK}")
-        return cls(rows.repartition(*BLOCK_KEY), reach)
+        return cls(_in_nearby_blocks(clicks, reach).repartition(*BLOCK_KEY), reach)
+
+    @classmethod
+    def in_place(cls, clicks: DataFrame, partitions: int, reach: int = DEFAULT_REACH) -> SessionBlocks:
+        """Use clicks that have their `BLOCK` and already lie in so many hash partitions by `BLOCK_KEY`.
+
+        They stay where they are. Only the few at the edges of a long session's blocks are shuffled, as copies.
+        """
+        deep = clicks.where(f"{ORDER} > {2 * _HALF_FIRST_BLOCK - reach}").drop(BLOCK)
+        copies = _in_nearby_blocks(deep, reach).where(f"NOT {_AT_HOME}")
+        return cls(clicks.union(copies.select(*clicks.columns).repartition(partitions, *BLOCK_KEY)), reach)
 
     def unbroken(self) -> SessionBlocks:
         """Keep only the sessions whose click_order is exactly 1..n and whose other columns are never null."""

@@ -67,7 +67,21 @@ def with_history(blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT) -> D
     ).drop("category_before", *terms)
 
 
-def _feature_table(blocks: SessionBlocks, contract: Contract, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+def click_predictors(clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
+    """Every clean click with its predictors, session_key, split and label, which is null where it `is_latest`.
+
+    They replace any columns of their names, and all other columns stay.
+    """
+    derived = {"session_key": SESSION_KEY, "split": split_of(contract=contract), "is_latest": f"{LABEL} IS NULL"}
+    blocks = SessionBlocks.of(clicks.drop(*derived, *HISTORY_PREDICTORS, LABEL), reach=1)
+    known = with_history(blocks.shifted(**{LABEL: (CATEGORY, 1)}), contract).drop("seen")
+    return known.selectExpr("*", *(f"{value} AS {name}" for name, value in derived.items()))
+
+
+def features_of(
+    blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT, columns: Sequence[str] = FEATURE_COLUMNS
+) -> DataFrame:
+    """These columns of the feature table, from blocks of clean clicks that hold the `FEATURE_INPUTS`."""
     labelled = with_history(blocks.shifted(**{LABEL: (CATEGORY, 1)}), contract).where(f"{LABEL} IS NOT NULL")
     derived = {"session_key": SESSION_KEY, "split": split_of(contract=contract)}
     return labelled.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in columns))
@@ -75,7 +89,7 @@ def _feature_table(blocks: SessionBlocks, contract: Contract, columns: Sequence[
 
 def build_features(clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
     """The feature table of clean clicks: one row per click that has a next one, labelled with its category."""
-    return _feature_table(SessionBlocks.of(clicks.selectExpr(*SESSION, ORDER, *FEATURE_INPUTS)), contract)
+    return features_of(SessionBlocks.of(clicks.selectExpr(*SESSION, ORDER, *FEATURE_INPUTS)), contract)
 
 
 def features_from_log(
@@ -83,7 +97,7 @@ def features_from_log(
 ) -> DataFrame:
     """These columns of the feature table of a log's clean clicks, with one shuffle less than cleaning first."""
     inputs = [name for name in FEATURE_INPUTS if name == CATEGORY or name in columns]
-    return _feature_table(clean_blocks(log, inputs, contract), contract, columns)
+    return features_of(clean_blocks(log, inputs, contract), contract, columns)
 
 
 def model_input(features: DataFrame, split: str) -> DataFrame:

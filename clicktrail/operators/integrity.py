@@ -7,7 +7,7 @@ digests of a table's parts add up to it. It shows accidental change; it is no de
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -17,7 +17,8 @@ from clicktrail.contract import CLICK_COLUMNS, SHOP_CONTRACT, Contract
 from clicktrail.functions.sessions import split_of
 from clicktrail.operators.counting import by_scope
 from clicktrail.operators.lookup import join_lookup
-from clicktrail.sources.storage import Location, materialize
+from clicktrail.session import observed
+from clicktrail.sources.storage import materialize
 
 
 def portable_digest(table: DataFrame, columns: Sequence[str] | None = None) -> str:
@@ -48,12 +49,14 @@ class Pins:
         return cls(table.columns, rows, str(digest or 0))
 
     @classmethod
-    def of_written(cls, table: DataFrame, location: Location) -> Pins:
-        """Store a table, and take its pins from the rows on their way out."""
+    def of_written(
+        cls, table: DataFrame, write: Callable[[DataFrame], object], columns: Sequence[str] | None = None
+    ) -> Pins:
+        """Have `write` store a table, and take the pins of these columns, or all, from the rows on their way out."""
         seen = Observation()
-        digest = F.expr(f"string(coalesce(sum({portable_digest(table)}), 0)) AS digest")
-        location.write_table(table.observe(seen, F.expr("count(*) AS row_count"), digest))
-        return cls(table.columns, **seen.get)
+        digest = F.expr(f"string(coalesce(sum({portable_digest(table, columns)}), 0)) AS digest")
+        write(table.observe(seen, F.expr("count(*) AS row_count"), digest))
+        return cls(columns or table.columns, **(observed(seen) or {"row_count": 0, "digest": "0"}))
 
     @property
     def sha256(self) -> str:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from clicktrail.contract import CLEAN_COLUMNS, SESSION, SHOP_CONTRACT, Contract
+from clicktrail.contract import ATTRIBUTES, CLEAN_COLUMNS, ORDER, SESSION, SHOP_CONTRACT, Contract
 from clicktrail.errors import GateFailure
 from clicktrail.functions.literals import sql_list
+from clicktrail.operators.blocks import BLOCK, BLOCK_KEY, DEFAULT_REACH, SessionBlocks, block_of
 from clicktrail.operators.cleaning import as_clean_table
 from clicktrail.operators.integrity import Pins, portable_digest
 from clicktrail.operators.sequences import OUT_OF_SEQUENCE, sequence_summary
 from clicktrail.operators.validation import schema_issues
 from clicktrail.plans.runs import require_outputs
+from clicktrail.sources.buckets import Buckets, read_bucketed
 from clicktrail.sources.storage import Location
 
 
@@ -59,19 +63,32 @@ def check_clean_table(stored: DataFrame, pins: Pins, contract: Contract = SHOP_C
 
 @dataclass(frozen=True)
 class CleanTable:
-    """A folder with the table `clean`, the contract that it meets and the pins of its content."""
+    """A folder with the table `clean`, the contract that it meets and the pins of its content.
+
+    The table is bucketed and sorted by session and block, which its files have as a further column. Every later window
+    over sessions then starts from the files, and a crawler's session still lies in many buckets.
+    """
 
     folder: Location
 
     @classmethod
     def write(cls, clicks: DataFrame, folder: Location, contract: Contract = SHOP_CONTRACT) -> CleanTable:
-        pins = Pins.of_written(as_clean_table(clicks), folder / "clean")
+        buckets = Buckets.for_session(folder.spark, BLOCK_KEY, (*BLOCK_KEY, ORDER))
+        arranged = buckets.arranged(as_clean_table(clicks, f"{block_of()} AS {BLOCK}"))
+        pins = Pins.of_written(arranged, partial(buckets.write, folder / "clean"), CLEAN_COLUMNS)
         (folder / "contract.json").write_json(contract.to_dict())
         (folder / "pins.json").write_json(asdict(pins))
         return cls(folder)
 
     def read(self) -> DataFrame:
-        return (self.folder / "clean").read_table()
+        return (self.folder / "clean").read_table().drop(BLOCK)
+
+    def blocks(self, columns: Sequence[str] = ATTRIBUTES, reach: int = DEFAULT_REACH) -> SessionBlocks:
+        """The session columns, click_order and `columns`, ready for windows. A table without buckets is shuffled."""
+        if (bucketed := read_bucketed(self.folder / "clean")) is None:
+            return SessionBlocks.of(self.read().select(*SESSION, ORDER, *columns), reach)
+        clicks, buckets = bucketed
+        return SessionBlocks.in_place(clicks.select(*SESSION, ORDER, *columns, BLOCK), buckets.count, reach)
 
     def pins(self) -> Pins:
         return Pins(**(self.folder / "pins.json").read_json())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from typing import Any
 
@@ -88,8 +88,8 @@ def record_issues(folder: Location, clean: CleanTable) -> list[dict[str, Any]]:
     hashes = {
         "model_sha256": lambda: folder_sha256(folder / "model/parameters", tolerant=True),
         "metrics_sha256": lambda: file_sha256(folder / "metrics.json", tolerant=True),
-        "features_sha256": lambda: _table_sha256(folder / "features"),
-        "data_sha256": lambda: _table_sha256(clean.folder / "clean"),
+        "features_sha256": lambda: _table_sha256((folder / "features").read_table),
+        "data_sha256": lambda: _table_sha256(clean.read),
     }
     taken = concurrently(folder.spark, *hashes.values())
     compared = {name: (found, record.get(name)) for name, found in zip(hashes, taken)}
@@ -101,9 +101,9 @@ def record_issues(folder: Location, clean: CleanTable) -> list[dict[str, Any]]:
     ]
 
 
-def _table_sha256(table: Location) -> str | None:
+def _table_sha256(read: Callable[[], DataFrame]) -> str | None:
     try:
-        return Pins.of(table.read_table()).sha256
+        return Pins.of(read()).sha256
     except (Py4JJavaError, PySparkException):
         return None
 

@@ -124,8 +124,9 @@ class Run:
         """List every file in the table `files`, then write the manifest, with a hash and a size for each output."""
         with reporting_failures(self.folder, "manifest"):
             with Versions(self.folder / _FILE_LISTS).publishing() as listing:
-                pins = Pins.of_written(output_files(self.folder), listing / "table")
-            files, hashed = (listing / "table").read_table(), ("file_path", "sha256")
+                present = output_files(self.folder)
+                pins = Pins.of_written(present, (listing / "table").write_table)
+            files, hashed = (listing / "table").read_as(present.schema), ("file_path", "sha256")
             stages = sql_list(stage["folder"] for stage in self.stages.values() if "folder" in stage)
             of_stages = files.where(f"substring_index(file_path, '/', 2) IN ({stages})")
             outputs = of_stages.groupBy(F.expr("substring_index(file_path, '/', 3)")).agg(
