@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from clicktrail.contract import ORDER
@@ -22,7 +23,7 @@ from clicktrail.sources.storage import Location
 RECORD = "metadata.json"
 PROBABILITY_TOLERANCE = 1e-12
 
-_FAMILIES = {family.family: family for family in (TransitionModel, LogisticModel, ForestModel, BrowsingStyles)}
+FAMILIES = {family.family: family for family in (TransitionModel, LogisticModel, ForestModel, BrowsingStyles)}
 _RETRAIN = "Restore the model folder from the run that wrote it, or train again."
 
 
@@ -58,17 +59,26 @@ def save_model(
     return record
 
 
-def load_verified(folder: Location) -> Classifier:
-    """The saved model, or a `GateFailure` with rule artifact_missing or model_artifact_untrusted."""
+def verified_record(folder: Location) -> dict[str, Any]:
+    """The record of a saved model, or a `GateFailure` with rule artifact_missing or model_artifact_untrusted."""
     for required in (folder / RECORD, folder / "parameters"):
         if not required.size_bytes():
             raise GateFailure("model_gate", ["artifact_missing"], f"{required.path} is missing or empty", _RETRAIN)
-    metadata = (folder / RECORD).read_json()
-    observed = folder_sha256(folder / "parameters", tolerant=True)
-    if observed != metadata["model_sha256"]:
-        problem = f"the model's hash is {observed}, not the recorded {metadata['model_sha256']}"
+    try:
+        record = (folder / RECORD).read_json()
+        recorded = record["model_sha256"]
+    except (Py4JJavaError, ValueError, LookupError, TypeError) as error:
+        problem = f"{(folder / RECORD).path} is not the record of a model"
+        raise GateFailure("model_gate", ["model_artifact_untrusted"], problem, _RETRAIN) from error
+    if (observed := folder_sha256(folder / "parameters", tolerant=True)) != recorded:
+        problem = f"the model's hash is {observed}, not the recorded {recorded}"
         raise GateFailure("model_gate", ["model_artifact_untrusted"], problem, _RETRAIN)
-    return _FAMILIES[metadata["family"]].load(folder / "parameters")
+    return record
+
+
+def load_verified(folder: Location) -> Classifier:
+    """The saved model, provided that it has a `verified_record`."""
+    return FAMILIES[verified_record(folder)["family"]].load(folder / "parameters")
 
 
 def rescore(model: Classifier, features: DataFrame, earlier: DataFrame) -> dict[str, int]:

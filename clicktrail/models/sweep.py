@@ -1,24 +1,34 @@
-"""The declared experiment: every trial of three model families, fitted on train and scored on validation."""
+"""The declared experiment: every trial of three model families, fitted on train and scored on validation.
+
+A trial is stored as soon as it ends, under a key of all that its result depends on. A sweep that is started again, or
+with a wider grid, fits only the trials that it does not find there.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+import clicktrail
 from clicktrail.contract import SHOP_CONTRACT, Contract
 from clicktrail.errors import GateFailure
 from clicktrail.models.base import Classifier
-from clicktrail.models.forest import ForestModel, ForestSettings
-from clicktrail.models.logistic import LogisticModel
+from clicktrail.models.forest import Bootstrap, ForestModel, ForestSettings
+from clicktrail.models.logistic import LogisticModel, LogisticProblem
+from clicktrail.models.store import load_verified, save_model, verified_record
 from clicktrail.models.transition import TransitionModel
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.evaluation import SCORES, scorecards
-from clicktrail.session import concurrently
+from clicktrail.operators.integrity import Pins
+from clicktrail.session import concurrently, scheduler_pool
+from clicktrail.sources.storage import Location, Versions, short_lived_scratch
 
 REQUIRED_FAMILIES = (TransitionModel.family, LogisticModel.family, ForestModel.family)
 
@@ -39,28 +49,27 @@ class Experiment:
             ForestModel.family: [asdict(replace(self.forest, max_depth=depth)) for depth in self.forest_depths],
         }
 
-    def fit(self, family: str, settings: dict[str, Any], train: DataFrame, contract: Contract) -> Classifier:
-        """One trial, from scratch."""
-        if family == ForestModel.family:
-            return ForestModel.fit(train, ForestSettings(**settings), contract)
-        if family == LogisticModel.family:
-            return LogisticModel.fit(train, **settings, contract=contract)
-        return TransitionModel.fit(train, contract)
-
 
 @dataclass(frozen=True)
 class Trial:
-    """A fitted model with its validation scorecard, and the time that each took."""
+    """A saved model with its validation scorecard, and whether an earlier sweep fitted it.
 
-    model: Classifier
+    `seconds` has its own fit_seconds and predict_seconds, and the prepare_seconds that its family's trials share.
+    """
+
+    family: str
     trial_no: int
-    scorecard: dict[str, Any]
-    fit_seconds: float
-    predict_seconds: float
+    scorecard: Mapping[str, Any]
+    seconds: Mapping[str, float]
+    folder: Location
+    reused: bool
+
+    def load_model(self) -> Classifier:
+        return load_verified(self.folder)
 
     def record(self) -> dict[str, Any]:
-        times = {"fit_seconds": self.fit_seconds, "predict_seconds": self.predict_seconds}
-        return {"candidate_id": self.model.family, "trial_no": self.trial_no, **self.scorecard, **times}
+        named = {"candidate_id": self.family, "trial_no": self.trial_no}
+        return {**named, **self.scorecard, **self.seconds, "reused": self.reused}
 
 
 def scorecard_of(model: Classifier, labelled: DataFrame, contract: Contract = SHOP_CONTRACT) -> dict[str, Any]:
@@ -69,9 +78,9 @@ def scorecard_of(model: Classifier, labelled: DataFrame, contract: Contract = SH
 
 
 def run_trials(
-    train: DataFrame, validation: DataFrame, experiment: Experiment, contract: Contract = SHOP_CONTRACT
+    train: DataFrame, validation: DataFrame, experiment: Experiment, store: Location, contract: Contract = SHOP_CONTRACT
 ) -> list[Trial]:
-    """Fit and score each trial by itself, the families side by side.
+    """All trials in grid order, fitting and scoring those that `store` lacks. One that fails stops no other family.
 
     Test rows cannot leak in, since they are not an argument.
     """
@@ -82,24 +91,91 @@ def run_trials(
             f"the experiment has no trial of {absent}",
             "Declare one for each family.",
         )
+    pins = concurrently(store.spark, partial(Pins.of, train), partial(Pins.of, validation))
+    sweep = _Sweep(train, validation, *(each.sha256 for each in pins), experiment, store, contract)
+    with short_lived_scratch():
+        families = concurrently(store.spark, sweep.transition_trials, sweep.logistic_trials, sweep.forest_trials)
+    return [trial for trials in families for trial in trials]
 
-    def attempt(family: str, trial_no: int, settings: dict[str, Any]) -> Trial:
-        started = time.perf_counter()
-        model = experiment.fit(family, settings, train, contract)
-        fitted = time.perf_counter()
-        scorecard = scorecard_of(model, validation, contract)
-        return Trial(model, trial_no, scorecard, fitted - started, time.perf_counter() - fitted)
 
-    def try_family(family: str, grid: list[dict[str, Any]]) -> list[Trial]:
-        return [attempt(family, *numbered) for numbered in enumerate(grid, 1)]
+def _timed[T](action: Callable[[], T]) -> tuple[T, float]:
+    started = time.perf_counter()
+    return action(), time.perf_counter() - started
 
-    families = concurrently(train.sparkSession, *(partial(try_family, *each) for each in experiment.settings().items()))
-    return [trial for trials in families for trial in trials]
+
+@dataclass(frozen=True)
+class _Sweep:
+    train: DataFrame
+    validation: DataFrame
+    train_sha256: str
+    validation_sha256: str
+    experiment: Experiment
+    store: Location
+    contract: Contract
+
+    def transition_trials(self) -> list[Trial]:
+        (trial,) = self._finished(TransitionModel.family)
+        return [trial or self._run(TransitionModel.family, 1, partial(TransitionModel.fit, self.train, self.contract))]
+
+    def logistic_trials(self) -> list[Trial]:
+        """A path over the penalties, in which each fit starts from the minimum of the one before."""
+        trials = self._finished(LogisticModel.family)
+        if all(trials):
+            return trials
+        problem, prepared_in = _timed(partial(LogisticProblem.of, self.train, contract=self.contract))
+        for place, c in enumerate(self.experiment.c_values):
+            if not trials[place]:
+                fit = partial(problem.solve, c, trials[place - 1].load_model() if place else None)
+                trials[place] = self._run(LogisticModel.family, place + 1, fit, prepared_in)
+        return trials
+
+    def forest_trials(self) -> list[Trial]:
+        """The depths side by side, from one bootstrap."""
+        trials = self._finished(ForestModel.family)
+        if all(trials):
+            return trials
+        bootstrap, prepared_in = _timed(partial(Bootstrap.of, self.train, self.experiment.forest, self.contract))
+
+        def of_depth(place: int, depth: int | None) -> Trial:
+            fit = partial(bootstrap.grow, depth)
+            return trials[place] or self._run(ForestModel.family, place + 1, fit, prepared_in)
+
+        depths = enumerate(self.experiment.forest_depths)
+        return concurrently(self.store.spark, *(partial(of_depth, *placed) for placed in depths))
+
+    def _attempts(self, family: str, trial_no: int) -> Versions:
+        settings = self.experiment.settings()[family][trial_no - 1]
+        made_from = [settings, self.train_sha256, self.validation_sha256, self.contract.classes, clicktrail.__version__]
+        key = hashlib.sha256(json.dumps(made_from, sort_keys=True).encode()).hexdigest()
+        return Versions(self.store / f"{family}-{key[:32]}")
+
+    def _finished(self, family: str) -> list[Trial | None]:
+        """The family's stored trials, with None for each that is absent or no longer matches its hash."""
+
+        def stored(trial_no: int) -> Trial | None:
+            folder = self._attempts(family, trial_no).latest()
+            try:
+                record = folder and verified_record(folder)
+            except GateFailure:
+                return None
+            return record and Trial(family, trial_no, record["scorecard"], record["seconds"], folder, reused=True)
+
+        return [stored(trial_no) for trial_no, _ in enumerate(self.experiment.settings()[family], 1)]
+
+    def _run(self, family: str, trial_no: int, fit: Callable[[], Classifier], prepared_in: float = 0.0) -> Trial:
+        """In a pool of its own, a trial of many short passes does not queue behind the long tasks of another."""
+        with scheduler_pool(self.store.spark, f"{family}-{trial_no}"):
+            model, fitted_in = _timed(fit)
+            scorecard, scored_in = _timed(partial(scorecard_of, model, self.validation, self.contract))
+        seconds = {"prepare_seconds": prepared_in, "fit_seconds": fitted_in, "predict_seconds": scored_in}
+        with self._attempts(family, trial_no).publishing() as folder:
+            save_model(model, folder, self.train_sha256, {"scorecard": scorecard, "seconds": seconds})
+        return Trial(family, trial_no, scorecard, seconds, folder, reused=False)
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """The trials' validation scores, in the form that the ranking operators take."""
-    rows = [(trial.model.family, trial.trial_no, *(trial.scorecard[name] for name in SCORES)) for trial in trials]
+    rows = [(trial.family, trial.trial_no, *(trial.scorecard[name] for name in SCORES)) for trial in trials]
     return literal_rows(
         spark, rows, f"candidate_id string, trial_no bigint, {', '.join(f'{name} double' for name in SCORES)}"
     )

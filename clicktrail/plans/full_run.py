@@ -11,13 +11,13 @@ from clicktrail.contract import SHOP_CONTRACT, Contract
 from clicktrail.errors import GateFailure
 from clicktrail.models.sweep import Experiment
 from clicktrail.operators.export_checks import Screening
-from clicktrail.operators.features import build_features
+from clicktrail.operators.features import FEATURE_INPUTS, features_of
 from clicktrail.operators.integrity import Pins
 from clicktrail.plans.clean_table import CleanTable
 from clicktrail.plans.description import DESCRIPTION_OUTPUTS, write_description
 from clicktrail.plans.intake import write_failure_reports
 from clicktrail.plans.runs import Run, reporting_failures, require_outputs
-from clicktrail.plans.training import gate_training, write_features, write_training
+from clicktrail.plans.training import TRIAL_STORE, gate_training, write_features, write_training
 from clicktrail.session import concurrently
 from clicktrail.sources.storage import Location
 
@@ -74,7 +74,9 @@ def run_everything(
     run.gate("describe_gate", partial(_gate_description, described, contract))
     trained = run.stage(
         "train",
-        lambda folder: write_training(CleanTable(described), folder, experiment, contract, codebook),
+        lambda folder: write_training(
+            CleanTable(described), folder, experiment, contract, codebook, run.folder / TRIAL_STORE
+        ),
         made_from=[described.name, experiment.settings()],
     )
     run.gate("model_gate", lambda: {"row_count": gate_training(trained, CleanTable(described))})
@@ -99,7 +101,7 @@ def run_to_features(run: Run, lines: DataFrame, contract: Contract = SHOP_CONTRA
 
     def store_features(clean: CleanTable, folder: Location) -> dict[str, Any]:
         clean.require("features", contract, all_months=False)
-        return {"row_count": write_features(build_features(clean.read(), contract), folder).count()}
+        return {"row_count": write_features(features_of(clean.blocks(FEATURE_INPUTS), contract), folder).count()}
 
     input_sha256 = Pins.of(lines).sha256
     cleaned = run.stage("clean", store_clicks, made_from=[input_sha256, contract.to_dict()])

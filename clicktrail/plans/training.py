@@ -22,13 +22,14 @@ from clicktrail.operators.evaluation import (
     with_rounded_scores,
     with_weakest_class,
 )
-from clicktrail.operators.features import COLUMN_ROLES, build_features, model_input, split_manifest
+from clicktrail.operators.features import COLUMN_ROLES, FEATURE_INPUTS, features_of, model_input, split_manifest
 from clicktrail.plans.clean_table import CleanTable
 from clicktrail.plans.provenance import MODEL_OUTPUTS, gate_provenance, publish_model, write_tested_model
 from clicktrail.plans.runs import job_output, require_outputs
 from clicktrail.session import concurrently
 from clicktrail.sources.storage import Location
 
+TRIAL_STORE = "trials"
 TRAINING_OUTPUTS = (
     *MODEL_OUTPUTS,
     "column_roles.json",
@@ -58,23 +59,31 @@ def write_audit(
 
 
 def write_sweep(
-    features: DataFrame, folder: Location, experiment: Experiment, contract: Contract = SHOP_CONTRACT
+    features: DataFrame,
+    folder: Location,
+    experiment: Experiment,
+    contract: Contract = SHOP_CONTRACT,
+    trial_store: Location | None = None,
 ) -> list[Trial]:
-    """Record the experiment's settings, run it, and record each trial's scores, confusion matrix and times."""
+    """Record the experiment's settings, run it, and record each trial's scores, confusion matrix and times.
+
+    Trials are kept in `trial_store`, where a later start finds them, or else in `folder`.
+    """
     (folder / "experiment.json").write_json(
         {"classes": contract.classes, "primary_metric": "macro_f1", "trials": experiment.settings()}
     )
-    trials = run_trials(model_input(features, TRAIN), model_input(features, VALIDATION), experiment, contract)
+    train, validation = model_input(features, TRAIN), model_input(features, VALIDATION)
+    trials = run_trials(train, validation, experiment, trial_store or folder / TRIAL_STORE, contract)
     (folder / "trials.json").write_json([trial.record() for trial in trials])
     return trials
 
 
-def _write_audited_features(clicks: DataFrame, folder: Location, contract: Contract) -> tuple[DataFrame, int]:
+def _write_audited_features(clean: CleanTable, folder: Location, contract: Contract) -> tuple[DataFrame, int]:
     """The stored feature table and its number of rows, provided that it passes the leakage audit."""
-    features = write_features(build_features(clicks, contract), folder)
+    features = write_features(features_of(clean.blocks(FEATURE_INPUTS), contract), folder)
     audit, splits = concurrently(
         folder.spark,
-        partial(write_audit, features, clicks, folder, contract),
+        partial(write_audit, features, clean.read(), folder, contract),
         split_manifest(features, contract).collect,
     )
     (folder / "split_manifest.json").write_json({split["split"]: split.asDict() for split in splits})
@@ -88,7 +97,7 @@ def _write_ranking(trials: Sequence[Trial], folder: Location) -> Trial:
     """Record the validation ranking, which fixes the winner before any test row is scored, and return the winner."""
     ranking = (folder / "ranking").write_table(rank_candidates(trial_table(folder.spark, trials)))
     (best,) = ranking.where("place = 1").selectExpr(*MODEL).collect()
-    return next(trial for trial in trials if (trial.model.family, trial.trial_no) == best)
+    return next(trial for trial in trials if (trial.family, trial.trial_no) == best)
 
 
 def write_training(
@@ -97,12 +106,13 @@ def write_training(
     experiment: Experiment,
     contract: Contract = SHOP_CONTRACT,
     codebook: DataFrame | None = None,
+    trial_store: Location | None = None,
 ) -> dict[str, Any]:
     """Fill `folder` with `TRAINING_OUTPUTS`. The caller gates on the clean table before and on the model after."""
-    features, feature_rows = _write_audited_features(clean.read(), folder, contract)
-    winner = _write_ranking(write_sweep(features, folder, experiment, contract), folder)
-    selection = {"selected_candidate_id": winner.model.family, "trial_no": winner.trial_no}
-    record = write_tested_model(winner.model, winner.scorecard, clean, folder, codebook, selection, contract)
+    features, feature_rows = _write_audited_features(clean, folder, contract)
+    winner = _write_ranking(write_sweep(features, folder, experiment, contract, trial_store), folder)
+    selection = {"selected_candidate_id": winner.family, "trial_no": winner.trial_no}
+    record = write_tested_model(winner.load_model(), winner.scorecard, clean, folder, codebook, selection, contract)
     tested = round(record["metrics"][TEST]["macro_f1"], METRIC_DECIMALS)
     return {"row_count": feature_rows, **selection, "test_macro_f1": tested}
 
@@ -123,7 +133,7 @@ def train_models(
     """Run the modelling stage between its two gates and return the folder of its outputs."""
     with job_output(output, "train") as folder:
         clean.require("train", contract)
-        write_training(clean, folder, experiment or Experiment(), contract, codebook)
+        write_training(clean, folder, experiment or Experiment(), contract, codebook, output / TRIAL_STORE)
         require_outputs("model_gate", folder, TRAINING_OUTPUTS)
         publish_model(folder, clean)
         return folder
