@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,14 @@ from clicktrail.models.base import Classifier, MissingClassError, probability_co
 from clicktrail.models.forest import ForestModel
 from clicktrail.models.logistic import LogisticModel
 from clicktrail.models.store import require_same_predictions, save_model
-from clicktrail.models.sweep import Experiment, trial_table
+from clicktrail.models.sweep import REQUIRED_FAMILIES, Experiment, trial_table
 from clicktrail.models.transition import TransitionModel
 from clicktrail.operators import evaluation
 from clicktrail.operators.cleaning import clean_blocks, clean_clicks
 from clicktrail.operators.counting import count_by, literal_rows
 from clicktrail.operators.features import CURRENT, LABEL, PREDICTORS, features_from_log, model_input
 from clicktrail.operators.integrity import Pins
+from clicktrail.plans.chains import fit_chains
 from clicktrail.plans.clean_table import CleanTable
 from clicktrail.plans.scoring import score_requests
 from clicktrail.plans.training import train_models, write_sweep
@@ -156,6 +157,21 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out click as predicted by each family's saved and reloaded chain; none if train lacks a label."""
+    output = shared_folder(spark, "model-chains")
+    clean = CleanTable.write(clean_clicks(click_log(spark, data_dir)), output / "input")
+    try:
+        folder = fit_chains(clean, output) / "predictions"
+    except GateFailure as failure:
+        if failure.rules != ["missing_label"]:
+            raise
+        click = f"session_key string, {ORDER} bigint, is_latest boolean"
+        return literal_rows(spark, [], f"candidate_id string, {click}, {_PREDICTION_SCHEMA}")
+    parts = ((folder / name).read_table().selectExpr(f"'{name}' AS candidate_id", "*") for name in REQUIRED_FAMILIES)
+    return reduce(DataFrame.union, parts)
+
+
 def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All categories ranked for each valid request in `scoring_requests`, by the saved transition model."""
     _, model_folder = save_transition_model(spark, data_dir)
