@@ -13,7 +13,10 @@ from clicktrail.contract import CANONICAL_ORDER, CLICK_COLUMNS, ORDER, SESSION,
 from clicktrail.functions.literals import sql_list, sql_text
 from clicktrail.functions.sessions import IN_SESSION, SESSION_KEY
 from clicktrail.operators.counting import grid, literal_rows, top_per_group
+from clicktrail.operators.duplicates import repeated_rows
 from clicktrail.operators.sequences import OUT_OF_SEQUENCE, REPEATS_AN_ORDER, sequence_summary
+from clicktrail.session import concurrently
+from clicktrail.severities import ALL_FATAL, Severities
 from clicktrail.sources.storage import materialize
 
 SHOWN_OFFENDERS = 8
@@ -44,7 +47,7 @@ def _failed_numbers(checks: Sequence[Check]) -> str:
 
 
 def _checked_value(checks: Sequence[Check]) -> str:
-    cases = (f"WHEN {number} THEN string({check.column_name or 'NULL'})" for number, check in enumerate(checks))
+    cases = (f"WHEN {number} THEN string({check.column_name})" for number, check in enumerate(checks))
     return f"CASE check_no {' '.join(cases)} END"
 
 
@@ -56,20 +59,20 @@ def check_names(checks: Sequence[Check], number: str = "check_no") -> tuple[str,
     )
 
 
-def failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per row and check it fails: check_no (its place in `checks`) and the value as text."""
+def failed_checks(rows: DataFrame, checks: Sequence[Check], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per row and check it fails: its `keys`, check_no (the place in `checks`) and the value as text."""
     faulty = rows.where(" OR ".join(check.fails for check in checks))
     failing = faulty.selectExpr("*", f"explode({_failed_numbers(checks)}) AS check_no").where("check_no IS NOT NULL")
-    return failing.selectExpr("check_no", f"{_checked_value(checks)} AS value")
+    return failing.selectExpr(*keys, "check_no", f"{_checked_value(checks)} AS value")
 
 
 def sessions_and_failures(
-    rows: DataFrame, checks: Sequence[Check], keys: Sequence[str] = (), weight: str = "1L", by_value: bool = False
+    rows: DataFrame, checks: Sequence[Check], keys: Sequence[str] = (), by_value: bool = False
 ) -> DataFrame:
     """From one pass, per `keys`: the `sequence_summary` of each session, and a row for each check that fails.
 
-    The former have no `check_no`, and the latter no session. Both have the summed `weight` and the number of `lines`
-    of their rows. With `by_value`, failures are counted per offending `value`.
+    The former have no `check_no`, and the latter no session. Both have their number of rows as `lines`.
+    With `by_value`, failures are counted per offending `value`.
     """
     any_fails = " OR ".join(check.fails for check in checks)
     entries = f"if({any_fails}, array_union({_failed_numbers(checks)}, array(NULL)), array(NULL))"
@@ -78,9 +81,8 @@ def sessions_and_failures(
         "check_no",
         f"if(check_no IS NULL, NULL, {_checked_value(checks) if by_value else "''"}) AS value",
         *(f"if(check_no IS NULL, {name}, NULL) AS {name}" for name in CANONICAL_ORDER),
-        f"{weight} AS weight",
     )
-    return sequence_summary(keyed, [*SESSION, *keys, "check_no", "value"], {"weight": "weight", "lines": "1L"})
+    return sequence_summary(keyed, [*SESSION, *keys, "check_no", "value"], {"lines": "1L"})
 
 
 def failed_rules(contract: Contract = SHOP_CONTRACT) -> str:
@@ -103,10 +105,10 @@ def schema_issues(table: DataFrame, contract: Contract = SHOP_CONTRACT) -> dict[
 
 
 def offenders(clicks: DataFrame, contract: Contract = SHOP_CONTRACT, require_all_months: bool = True) -> DataFrame:
-    """Everything that breaks the contract, as `(rule, column_name, value, weight)`.
+    """Every cell, session and month that breaks the contract, as `(rule, column_name, value, weight)`.
 
-    A distinct value, session key or month weighs 1. Nulls and copies have no value and weigh their number. The table
-    is read once: its distinct rows, with their numbers of copies, feed all checks together.
+    A distinct value, session key or month weighs 1. Nulls have no value and weigh their number. The table is read once
+    for all these checks, and no row is shuffled: tasks first merge each session's orders and each offending value.
     """
     unreadable, types = schema_issues(clicks, contract), dict(clicks.dtypes)
     stated = [(rule, name, types.get(name), 1) for name, rule in unreadable.items()]
@@ -115,49 +117,67 @@ def offenders(clicks: DataFrame, contract: Contract = SHOP_CONTRACT, require_all
         stated += [("month_coverage", "month", str(month), 1) for month in contract.months]
     found = literal_rows(clicks.sparkSession, stated, _OFFENDER_SCHEMA)
     if present := [name for name in CLICK_COLUMNS if name in types]:
-        found = found.union(_row_offenders(clicks.groupBy(*present).count(), unreadable, contract))
+        found = found.union(_row_offenders(clicks.select(*present), unreadable, contract))
     return found.groupBy("rule", "column_name", "value").agg(F.expr("min(weight) AS weight")).where("weight > 0")
 
 
-def _row_offenders(distinct: DataFrame, unreadable: Mapping[str, str], contract: Contract) -> DataFrame:
+def _row_offenders(clicks: DataFrame, unreadable: Mapping[str, str], contract: Contract) -> DataFrame:
     # Of a mistyped column only the nulls count, and of a missing one nothing.
-    stand_ins = {name: F.expr(f"nvl2({name}, 0L, NULL)" if name in distinct.columns else "0L") for name in unreadable}
+    stand_ins = {name: F.expr(f"nvl2({name}, 0L, NULL)" if name in clicks.columns else "0L") for name in unreadable}
     checks = [c for c in column_checks(contract.rules) if c.rule == "null_values" or c.column_name not in unreadable]
-    checks.append(Check("duplicate_rows", "", "count > 1"))
-    weight = f"if(check_no IS NULL AND {ORDER} IS NULL, 0, count)"
-    summary = sessions_and_failures(distinct.withColumns(stand_ins), checks, weight=weight, by_value=True)
+    summary = sessions_and_failures(clicks.withColumns(stand_ins), checks, by_value=True)
 
     def offender(condition: str, rule: str, column_name: str, value: str, weight: str) -> str:
         entry = f"struct({rule} AS rule, {column_name} AS column_name, {value} AS value, {weight} AS weight)"
         return f"if({condition}, {entry}, NULL)"
 
     in_session = IN_SESSION if unreadable.keys().isdisjoint(CANONICAL_ORDER) else "false"
-    amount = "CASE WHEN column_name = '' THEN weight - lines WHEN value IS NULL THEN weight ELSE 1L END"
     entries = (
-        offender("check_no IS NOT NULL", "rule", "column_name", "value", amount),
+        offender("check_no IS NOT NULL", "rule", "column_name", "value", "if(value IS NULL, lines, 1L)"),
         offender(f"{in_session} AND {OUT_OF_SEQUENCE}", "'click_order_sequence'", f"'{ORDER}'", SESSION_KEY, "1L"),
         offender(f"{in_session} AND {REPEATS_AN_ORDER}", "'duplicate_click_order'", f"'{ORDER}'", SESSION_KEY, "1L"),
         offender(f"month IN ({sql_list(contract.months)})", "'month_coverage'", "'month'", "string(month)", "0L"),
     )
-    named = summary.withColumn("click_count", F.col("weight")).selectExpr("*", *check_names(checks))
+    named = summary.selectExpr("*", *check_names(checks))
     return named.selectExpr(f"inline(array({', '.join(entries)}))").where("rule IS NOT NULL")
 
 
-def validation_report(
-    clicks: DataFrame, contract: Contract = SHOP_CONTRACT, require_all_months: bool = True
-) -> DataFrame:
-    """One row per failed rule and column, with the number of offenders and the first few in text order."""
-    found = materialize(offenders(clicks, contract, require_all_months))
-    shown = top_per_group(found.where("value IS NOT NULL"), ["rule", "column_name"], "value", SHOWN_OFFENDERS)
-    parts = found.withColumn("value", F.expr("string(NULL)")).union(
-        shown.selectExpr("rule", "column_name", "value", "0L")
-    )
-    issues = parts.groupBy("rule", "column_name").agg(
+def with_first_offenders(found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per `keys` of stored distinct values with a `weight`: the number of `offenders`, and the first few `observed`."""
+    shown = top_per_group(found.where("value IS NOT NULL"), keys, "value", SHOWN_OFFENDERS)
+    parts = found.selectExpr(*keys, "string(NULL) AS value", "weight").union(shown.selectExpr(*keys, "value", "0L"))
+    issues = parts.groupBy(*keys).agg(
         F.expr("sum(weight) AS offenders"), F.expr("sort_array(collect_list(value)) AS shown")
     )
     more = "if(offenders > size(shown), concat(' (+', offenders - size(shown), ' more)'), '')"
     observed = f"if(size(shown) > 0, concat('{{', array_join(shown, ', '), '}}', {more}), NULL)"
-    return issues.selectExpr("rule", "column_name", "'fatal' AS severity", "offenders", f"{observed} AS observed")
+    return issues.selectExpr(*keys, "offenders", f"{observed} AS observed")
+
+
+def surplus_copies(clicks: DataFrame) -> int:
+    """The copies of rows beyond the first, over the click columns that the table has."""
+    present = [name for name in CLICK_COLUMNS if name in clicks.columns]
+    if not present:
+        return 0
+    return repeated_rows(clicks.select(*present)).selectExpr("coalesce(sum(count - 1), 0)").collect()[0][0]
+
+
+def validation_report(
+    clicks: DataFrame,
+    contract: Contract = SHOP_CONTRACT,
+    require_all_months: bool = True,
+    severities: Severities = ALL_FATAL,
+) -> DataFrame:
+    """One row per failed rule and column: its severity, the number of offenders and the first few in text order."""
+    found, copies = concurrently(
+        clicks.sparkSession,
+        lambda: materialize(offenders(clicks, contract, require_all_months)),
+        lambda: surplus_copies(clicks),
+    )
+    issues = with_first_offenders(found, ["rule", "column_name"])
+    if copies:
+        issues = issues.union(grid(clicks.sparkSession).selectExpr("'duplicate_rows'", "''", f"{copies}L", "NULL"))
+    return issues.selectExpr("rule", "column_name", f"{severities.of_issue()} AS severity", "offenders", "observed")
 
 
 def _draft_rule(spark: SparkSession, draft: Row, dtype: str) -> ColumnRule:

@@ -3,7 +3,10 @@
 import pytest
 
 from clicktrail.contract import CATEGORY, ORDER, PRODUCT
+from clicktrail.operators.counting import literal_rows
+from clicktrail.operators.duplicates import repeated_rows, suspect_rows
 from clicktrail.operators.validation import draft_report, validation_report
+from clicktrail.severities import LENIENT
 from tests.comparison import rows_of
 from tests.samples import at_orders, click, log_table, session, table
 
@@ -65,6 +68,26 @@ def test_a_mistyped_column_keeps_its_null_check_and_stops_the_session_checks(spa
     assert issues(clicks) == [("dtype", ORDER, 1, "{string}"), ("null_values", ORDER, 1, None)]
 
 
+def test_severities_grade_the_issues_and_change_none(spark):
+    clicks = log_table(spark, VALID + at_orders(2, [1], price=0, country=99, day=40))
+    graded = validation_report(clicks, severities=LENIENT)
+    assert rows_of(graded, "column_name", "severity") == [("country", "info"), ("day", "fatal"), ("price", "warning")]
+    assert rows_of(graded.drop("severity")) == issues(clicks)
+
+
+def test_only_suspect_rows_are_compared_whole_and_a_full_filter_loses_none(spark):
+    rows = spark.range(100_500).selectExpr("id % 100000 AS number", "string(id % 100000) AS text")
+    assert 1_000 <= suspect_rows(rows).count() < 1_010
+    assert 1_000 < suspect_rows(rows, filter_words=64).count() < 10_000
+    assert rows_of(repeated_rows(rows, filter_words=1)) == [(number, str(number), 2) for number in range(500)]
+
+
+def test_rows_with_one_digest_are_copies_only_if_they_are_equal(spark):
+    """A digest passes over nulls, so it cannot tell the first two rows apart."""
+    rows = literal_rows(spark, [(1, None), (None, 1), (None, None), (None, None), (2, 2)], "a bigint, b bigint")
+    assert suspect_rows(rows).count() == 4 and rows_of(repeated_rows(rows)) == [(None, None, 2)]
+
+
 @pytest.mark.parametrize("pattern", ["[A-", "a)(b", "*"])
 def test_a_malformed_draft_pattern_is_an_error_even_without_clicks(spark, pattern):
     drafts = table(
