@@ -18,15 +18,35 @@ from clicktrail.functions.literals import sql_list
 from clicktrail.functions.sessions import IN_SESSION
 from clicktrail.operators.blocks import BLOCK, block_of
 from clicktrail.operators.counting import count_by
-from clicktrail.operators.lookup import fits_broadcast, join_lookup
+from clicktrail.operators.lookup import fits_broadcast, join_lookup, stored_lookup
 from clicktrail.operators.ordering import with_total_before
 from clicktrail.operators.sequences import OUT_OF_SEQUENCE, REPEATS_AN_ORDER
-from clicktrail.operators.validation import Check, check_names, column_checks, sessions_and_failures
+from clicktrail.operators.validation import (
+    Check,
+    check_names,
+    column_checks,
+    failed_checks,
+    sessions_and_failures,
+    with_first_offenders,
+)
+from clicktrail.severities import ALL_FATAL, Severities
 from clicktrail.sources.exports import Exports
 from clicktrail.sources.storage import Location, materialize, scratch
 
 _FILE_SESSION = (*SESSION, "file_name")
 
+# What the offenders of a rule are, where they are not cells.
+_COUNTED = {
+    "unread_file": "file",
+    "header_collision": "name(s)",
+    "missing_column": "absent header",
+    "null_values": "empty cell(s)",
+    "dtype": "non-integer cell(s)",
+    "duplicate_rows": "line(s)",
+    "duplicate_click_order": "session(s)",
+    "click_order_sequence": "session(s)",
+}
+
 # The steps of cleaning a file, in order, each with the number of rows it affects.
 _LEDGER_STEPS = {
     "parse_and_validate": "0L",
@@ -58,15 +78,17 @@ class Screening:
         folder = folder or scratch(lines.sparkSession)
         exports, checks = Exports.of(lines, contract), _cell_checks(contract)
         rows = (folder / "rows").write_table(exports.rows()) if keep_rows else exports.rows()
-        findings = (folder / "findings").write_table(
-            sessions_and_failures(rows, checks, ["file_name"]).selectExpr(
-                *_FILE_SESSION,
-                "check_no",
-                "lines",
-                f"{IN_SESSION} AND {REPEATS_AN_ORDER} AS repeats",
-                f"{IN_SESSION} AND {OUT_OF_SEQUENCE} AS broken",
-            )
+        found = sessions_and_failures(rows, checks, ["file_name"]).selectExpr(
+            *_FILE_SESSION,
+            "check_no",
+            "lines",
+            f"{IN_SESSION} AND {REPEATS_AN_ORDER} AS repeats",
+            f"{IN_SESSION} AND {OUT_OF_SEQUENCE} AS broken",
         )
+        findings, few_sessions = stored_lookup(found, (folder / "findings").write_table)
+        if few_sessions:
+            # What fits a broadcast fits a task, where no later step on the sessions needs a shuffle.
+            findings = findings.coalesce(1)
         cell_issue = f"struct({', '.join(check_names(checks))}, lines AS offenders)"
         faults = findings.groupBy("file_name").agg(
             F.expr(f"collect_list({cell_issue}) FILTER (WHERE check_no IS NOT NULL) AS cell_issues"),
@@ -91,37 +113,53 @@ class Screening:
         """One row per file with, among others, `passes`, `data_lines`, `column_count` and `sessions`."""
         return self.exports.files
 
-    def _of_files(self, table: DataFrame, condition: str, spread_by: Sequence[str] = ("line_no",)) -> DataFrame:
-        names = self.files.where(condition).select("file_name")
+    def _of_files(self, table: DataFrame, files: DataFrame, spread_by: Sequence[str] = ("line_no",)) -> DataFrame:
+        names = files.select("file_name")
         return join_lookup(table, names, ["file_name"], "left_semi", spread_by=spread_by, small=self.exports.few_files)
 
+    def rows_of(self, files: DataFrame) -> DataFrame:
+        """The typed data lines of some of the screened files, with file_name and line_no."""
+        return self._of_files(self.rows.selectExpr("file_name", "line_no", *CLICK_COLUMNS), files)
+
     def passing_rows(self) -> DataFrame:
-        """The typed data lines of the files that pass, with file_name and line_no."""
-        return self._of_files(self.rows.selectExpr("file_name", "line_no", *CLICK_COLUMNS), "passes")
+        return self.rows_of(self.files.where("passes"))
 
     def passing_sessions(self) -> DataFrame:
         """The session columns, file_name and `lines` of each session in a file that passes."""
-        return self._of_files(self.findings.selectExpr(*_FILE_SESSION, "lines"), "passes", SESSION)
+        return self._of_files(self.findings.selectExpr(*_FILE_SESSION, "lines"), self.files.where("passes"), SESSION)
 
     def accepted_clicks(self) -> DataFrame:
         """The passing rows, a session exported more than once counting only from the greatest file name."""
-        passing = self.passing_sessions().drop("lines")
-        newest = passing.groupBy(*SESSION).agg(F.expr("max(file_name) AS file_name"))
-        superseded = materialize(passing.join(newest.hint("merge"), list(_FILE_SESSION), "left_anti"))
-        accepted = join_lookup(self.passing_rows(), superseded, _FILE_SESSION, "left_anti", spread_by=["line_no"])
-        return accepted.selectExpr(*CLICK_COLUMNS)
+        return without_superseded(self.passing_rows(), self.passing_sessions()).selectExpr(*CLICK_COLUMNS)
 
-    def failure_reports(self) -> DataFrame:
-        """One record per refused file: its failed rules, all its issues and what to do about them."""
+    def faults(self) -> DataFrame:
+        """The `issues` of the files that have any, each with what was `expected` in words."""
         wording = ((f"{rule} {name}", text) for (rule, name), text in self.exports.contract.expectations().items())
         expected = f"map({sql_list(chain(*wording))})[rule || ' ' || column_name] AS expected"
-        return self.issues().where("rule != 'pass'").selectExpr("*", expected).groupBy("file_name").agg(
-            F.expr("'FAIL' AS status"),
-            F.expr("sort_array(collect_set(rule)) AS validation_rules"),
-            F.expr("sort_array(collect_list(struct(rule, column_name, offenders, expected))) AS issues"),
-            F.expr("'Export the file again; none of its rows were loaded.' AS remedy"),
+        return self.issues().where("rule != 'pass'").selectExpr("*", expected)
+
+    def described_issues(self, severities: Severities = ALL_FATAL) -> DataFrame:
+        """The `faults` with a severity, a message and what was `observed`: the first offending values, or a count."""
+        keys = ["file_name", "rule", "column_name"]
+        checks = column_checks(self.exports.contract.rules)
+        values = failed_checks(self.rows, checks, ["file_name"]).where("value IS NOT NULL").distinct()
+        named = materialize(values.selectExpr("file_name", *check_names(checks), "value", "1L AS weight"))
+        issues = self.faults().join(with_first_offenders(named, keys).drop("offenders"), keys, "left")
+        counted = f"offenders || ' ' || coalesce(map({sql_list(chain(*_COUNTED.items()))})[rule], 'cell(s)')"
+        where = "if(column_name = '', '', ' in ' || column_name)"
+        return issues.selectExpr(
+            "file_name",
+            f"{severities.of_issue()} AS severity",
+            *keys[1:],
+            "offenders",
+            f"coalesce(observed, {counted}) AS observed",
+            "expected",
+            f"concat(rule, ' fails for ', {counted}, {where}, '; expected ', expected, '.') AS message",
         )
 
+    def failure_reports(self) -> DataFrame:
+        return refusals(self.faults())
+
     def issues(self) -> DataFrame:
         """One row per file, failed rule and column with its number of offenders; rule 'pass' for a file with none.
 
@@ -187,6 +225,28 @@ class Screening:
         )
 
 
+def without_superseded(clicks: DataFrame, exported: DataFrame) -> DataFrame:
+    """Those of clicks with a file_name that are from the greatest one in which their session was `exported`.
+
+    `exported` has one row per session and file that holds it.
+    """
+    newest = f"max(file_name) OVER (PARTITION BY {', '.join(SESSION)}) AS newest"
+    older = exported.selectExpr(*_FILE_SESSION, newest).where("file_name != newest").drop("newest")
+    superseded, few = stored_lookup(older)
+    return join_lookup(clicks, superseded, _FILE_SESSION, "left_anti", spread_by=[ORDER], small=few)
+
+
+def refusals(issues: DataFrame) -> DataFrame:
+    """From the issues of refused files, one report per file: its failed rules, all its issues and what to do."""
+    details = ["rule", "column_name", *issues.drop("file_name", "rule", "column_name").columns]
+    return issues.groupBy("file_name").agg(
+        F.expr("'FAIL' AS status"),
+        F.expr("sort_array(collect_set(rule)) AS validation_rules"),
+        F.expr(f"sort_array(collect_list(struct({', '.join(details)}))) AS issues"),
+        F.expr("'Export the file again; none of its rows were loaded.' AS remedy"),
+    )
+
+
 def _cell_checks(contract: Contract) -> list[Check]:
     """The contract's checks on typed rows. A cell that is null for being no integer counts as mistyped."""
     checks = []

@@ -19,9 +19,9 @@ from clicktrail.contract import CLICK_COLUMNS, SHOP_CONTRACT, Contract
 from clicktrail.functions.literals import sql_list
 from clicktrail.functions.text import integer_cell, normalized_header, percent_decoded, without_final_return
 from clicktrail.operators.counting import literal_rows
-from clicktrail.operators.lookup import fits_broadcast, join_lookup
+from clicktrail.operators.lookup import join_lookup, stored_lookup
 from clicktrail.sources.files import hidden_files, scanned_files
-from clicktrail.sources.storage import Location, escape_glob, materialize
+from clicktrail.sources.storage import Location, escape_glob, estimated_bytes, materialize
 from clicktrail.sources.tables import SCHEMAS
 
 SEPARATOR = ";"
@@ -29,6 +29,7 @@ SEPARATOR = ";"
 _BYTE_ORDER_MARK = "\ufeff"
 _COLUMN_NAMES = f"transform(header, cell -> {normalized_header('cell')})"
 _LINES_PER_CHUNK = 1024
+_SPREAD_FROM_BYTES, _SPLIT_BYTES = 100_000, 16 << 20
 _NOT_EMPTY = r"line_text NOT IN ('', '\r')"
 
 
@@ -107,6 +108,14 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Deal out lines that are too few to give every core a split of its own. More than that are never shuffled."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if not _SPREAD_FROM_BYTES <= estimated_bytes(lines) < cores * _SPLIT_BYTES:
+        return lines
+    return lines.repartition(cores, "file_name", F.expr(f"line_no DIV {_LINES_PER_CHUNK}"))
+
+
 def header_cells(lines: DataFrame) -> DataFrame:
     """One row per header cell, with the column name it stands for and whether another cell claims the same."""
     cells = _headers(lines).selectExpr("file_name", "posexplode(header) AS (slot, source_header)")
@@ -137,7 +146,7 @@ class Exports:
         """
         named = _headers(lines).selectExpr("*", f"{_COLUMN_NAMES} AS names")
         repeated = "filter(names, (name, slot) -> array_position(names, name) <= slot)"
-        files = materialize(
+        files, few_files = stored_lookup(
             named.selectExpr(
                 "file_name",
                 "header_line",
@@ -148,7 +157,7 @@ class Exports:
                 f"transform(array({sql_list(CLICK_COLUMNS)}), name -> int(array_position(names, name))) AS positions",
             )
         )
-        return cls(lines, files, fits_broadcast(files), contract)
+        return cls(lines, files, few_files, contract)
 
     def where(self, condition: str) -> Exports:
         """Only the files whose row in `files` meets a SQL condition."""
@@ -166,8 +175,9 @@ class Exports:
 
     def rows(self) -> DataFrame:
         """Every data line, typed. An absent, empty or non-integer cell is null; `mistyped_<column>` marks the last."""
+        lines = replace(self, lines=_on_all_cores(self.lines)).data_lines()
         # A generator is evaluated once per line, whereas the optimizer would copy a projection into later filters.
-        split = self.data_lines().selectExpr("*", f"explode(array(split(text, '{SEPARATOR}'))) AS cells")
+        split = lines.selectExpr("*", f"explode(array(split(text, '{SEPARATOR}'))) AS cells")
         cells = split.selectExpr(
             "file_name",
             "line_no",
