@@ -17,13 +17,16 @@ from clicktrail.operators.integrity import Pins, portable_digest
 from clicktrail.operators.lookup import join_lookup
 from clicktrail.plans.runs import job_output
 from clicktrail.session import concurrently
-from clicktrail.sources.dated_log import DatedLog, session_dates
+from clicktrail.sources.dated_log import COMPACT_AT, DatedLog, session_dates
 from clicktrail.sources.session_table import SessionSet, SessionTable
 from clicktrail.sources.storage import Location, Versions, materialize
 
 _SENDING = (*SESSION, "resend_id")
 _RECEIVED = ("line_id", *CLICK_COLUMNS)
 
+# What is counted of a feature table, each with the rows that count. A session is counted at its first row.
+_HELD = {"feature_rows": "true", "sessions": f"{ORDER} = 1", "same_category_rows": f"{LABEL} = {CURRENT}"}
+
 
 @dataclass(frozen=True)
 class CorrectedClicks:
@@ -31,10 +34,12 @@ class CorrectedClicks:
 
     folder: Location
     contract: Contract = SHOP_CONTRACT
+    compact_at: int = COMPACT_AT
 
     @property
     def table(self) -> SessionTable:
-        return SessionTable(Versions(self.folder), f"{self.contract.schema}, session_key string, resend_id bigint")
+        schema = f"{self.contract.schema}, session_key string, resend_id bigint"
+        return SessionTable(Versions(self.folder), schema, self.compact_at)
 
     def is_started(self) -> bool:
         return self.table.versions.latest() is not None
@@ -81,6 +86,10 @@ def _unusable(sendings: DataFrame, verdicts: DataFrame) -> DataFrame:
     return judged.selectExpr(*sendings.columns, reason).where("reason IS NOT NULL")
 
 
+def _without_copies(clicks: DataFrame) -> DataFrame:
+    return clicks.groupBy(*CLICK_COLUMNS).agg(F.expr("min(line_id) AS line_id"))
+
+
 @dataclass(frozen=True)
 class RefreshedFeatures:
     """A feature table that always equals a full rebuild from the batches applied so far.
@@ -91,14 +100,16 @@ class RefreshedFeatures:
 
     folder: Location
     contract: Contract = SHOP_CONTRACT
+    compact_at: int = COMPACT_AT
 
     @property
     def table(self) -> SessionTable:
-        return SessionTable(Versions(self.folder), FEATURE_SCHEMA)
+        return SessionTable(Versions(self.folder), FEATURE_SCHEMA, self.compact_at)
 
     @property
     def _clicks(self) -> DatedLog:
-        return DatedLog(self.table.versions, "clicks", f"line_id bigint, {self.contract.schema}")
+        schema = f"line_id bigint, {self.contract.schema}"
+        return DatedLog(self.table.versions, "clicks", schema, _without_copies, self.compact_at)
 
     def applied(self) -> dict[str, int]:
         """The names of the applied batches, each with the version that it last made."""
@@ -122,15 +133,32 @@ class RefreshedFeatures:
             clicks = batch.where(self.contract.is_valid(SESSION))
             touched = SessionSet.of(clicks)
             earlier = touched.rows_in(self._clicks.changes(touched.dates).drop("version"), ["line_id"])
-            concurrently(
+            held, _ = concurrently(
                 self.folder.spark,
-                lambda: self._clicks.append(clicks, version),
-                lambda: self.table.write(version, features_from_log(clicks.union(earlier), self.contract), touched),
+                lambda: self._rebuild(touched, clicks.union(earlier), version),
+                lambda: self._clicks.append(clicks, version, touched.dates),
             )
-            record = {"name": name, "row_count": content.row_count, "sha256": content.sha256}
+            record = {"name": name, "row_count": content.row_count, "sha256": content.sha256, "held": held}
             (version / "batch.json").write_json(record)
             (attempts / version.name).write_bytes(b"")
 
+    def _rebuild(self, touched: SessionSet, clicks: DataFrame, version: Location) -> dict[str, dict[str, int]]:
+        """Replace the touched sessions' feature rows. Returns what each split then holds, from the change alone."""
+        rebuilt = materialize(features_from_log(clicks, self.contract))
+        outdated = touched.rows_in(self.table.read(touched.dates))
+        signed = rebuilt.selectExpr("*", "1 AS sign").union(outdated.selectExpr("*", "-1"))
+        sums = (F.expr(f"sum(if({counts}, sign, 0)) AS {name}") for name, counts in _HELD.items())
+        changes, _ = concurrently(
+            self.folder.spark,
+            signed.groupBy("split").agg(*sums).collect,
+            lambda: self.table.write(version, rebuilt, touched),
+        )
+        latest = self.table.versions.latest()
+        held = (latest / "batch.json").read_json()["held"] if latest else {}
+        for change in changes:
+            held[change.split] = {name: held.get(change.split, {}).get(name, 0) + change[name] for name in _HELD}
+        return held
+
     def apply_by_month(self, log: DataFrame) -> None:
         """Apply one batch per calendar month of `received_at`, oldest first."""
         months = log.groupBy(F.expr("trunc(received_at, 'month')")).agg(
@@ -143,20 +171,11 @@ class RefreshedFeatures:
 
     def growth(self) -> DataFrame:
         """Per applied batch and split, what the stored table held after it: rows, sessions and rows that stay."""
-        applied = self.applied()
-        measures = {
-            "feature_rows": "count(*)",
-            "sessions": f"count_if({ORDER} = 1)",
-            "same_category_rows": f"count_if({LABEL} = {CURRENT})",
-        }
-        lifetimes = self.table.history().groupBy("split", "added_in", "retired_in").agg(
-            *(F.expr(f"{measure} AS {name}") for name, measure in measures.items())
-        )
-        last = max(applied.values(), default=0)
-        held = lifetimes.selectExpr(
-            "split", f"explode(sequence(added_in, coalesce(retired_in - 1, {last}))) AS version", *measures
-        )
-        totals = held.groupBy("version", "split").agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
-        cells = [(name, number, split) for name, number in applied.items() for split in SPLITS]
-        batches = literal_rows(self.folder.spark, cells, "batch string, version bigint, split string")
-        return batches.join(totals, ["version", "split"], "left").fillna(0).selectExpr("batch", "split", *measures)
+        records = ((folder / "batch.json").read_json() for folder in self.table.versions.published().values())
+        rows = [
+            (name, split, *(held.get(split, {}).get(measure, 0) for measure in _HELD))
+            for name, held in {record["name"]: record["held"] for record in records}.items()
+            for split in SPLITS
+        ]
+        measures = ", ".join(f"{measure} bigint" for measure in _HELD)
+        return literal_rows(self.folder.spark, rows, f"batch string, split string, {measures}")

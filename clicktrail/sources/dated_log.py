@@ -19,6 +19,8 @@ from clicktrail.sources.storage import MAX_ROWS_PER_FILE, Location, Versions, ve
 
 SESSION_DATE = "concat_ws('-', year, month, day)"
 
+COMPACT_AT = 32
+
 # Ends the name of a part that replaces all earlier ones of its date.
 _SNAPSHOT = "-all"
 
@@ -31,6 +33,11 @@ def session_dates(rows: DataFrame) -> list[str]:
     return sorted(rows.selectExpr(f"collect_set({SESSION_DATE})").first()[0])
 
 
+def on_dates(dates: Sequence[str]) -> str:
+    """SQL for whether a row is of one of these session dates."""
+    return f"({SESSION_DATE} IN ({sql_list(dates)}))" if dates else "false"
+
+
 @dataclass(frozen=True)
 class DatedLog:
     """A table of rows with year, month and day, written beside the versions that publish them.
@@ -42,43 +49,59 @@ class DatedLog:
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_at: int = 32
+    compact_at: int = COMPACT_AT
 
     @property
     def root(self) -> Location:
         return self.versions.root / self.name
 
-    def changes(self, dates: Sequence[str] | None = None) -> DataFrame:
-        """The published rows of some dates, or of all, unmerged, each with the `version` that holds it."""
-        return self._read(self._parts(dates))
+    def changes(self, dates: Sequence[str] | None = None, including: Location | None = None) -> DataFrame:
+        """The published rows of some dates, or of all, unmerged, each with the `version` that holds it.
+
+        A version that is being published can see its own rows too, by `including` itself.
+        """
+        return self._read(self._parts(dates, including))
 
     def read(self) -> DataFrame:
         return self.merge(self.changes())
 
+    def crowded(self, dates: Sequence[str]) -> list[str]:
+        """Those of these dates that one more part would bring to `compact_at`."""
+        return [date for date, parts in self._parts(dates).items() if len(parts) + 1 >= self.compact_at]
+
     def append(self, rows: DataFrame, version: Location, dates: Sequence[str] = ()) -> None:
         """Add the rows of the version being published, and compact those of its `dates` that need it."""
-        crowded = {date: parts for date, parts in self._parts(dates).items() if len(parts) + 1 >= self.compact_at}
-        written = rows.selectExpr("*", f"'{version.name}' AS written_by")
-        if self.merge and crowded:
-            is_crowded = f"{SESSION_DATE} IN ({sql_list(crowded)})"
-            arrived = rows.where(is_crowded).selectExpr("*", f"{version_number(version.name)}L AS version")
-            whole = self.merge(self._read(crowded).unionByName(arrived))
-            snapshots = whole.selectExpr("*", f"'{version.name}{_SNAPSHOT}' AS written_by")
-            written = written.where(f"NOT {is_crowded}").unionByName(snapshots)
-        dated = written.selectExpr("*", f"{SESSION_DATE} AS session_date").hint("rebalance", "session_date")
+        crowded = self.crowded(dates) if self.merge else []
+        if crowded:
+            arrived = rows.where(on_dates(crowded)).selectExpr("*", f"{version_number(version.name)}L AS version")
+            merged = self.merge(self.changes(crowded).unionByName(arrived))
+            rows = rows.where(f"NOT {on_dates(crowded)}").unionByName(merged)
+        self.write(rows, version, whole=crowded)
+
+    def write(self, rows: DataFrame, version: Location, whole: Sequence[str] = ()) -> None:
+        """Store the rows of the version being published. Those of the dates `whole`, even none, replace all earlier."""
+        written_by = f"if({on_dates(whole)}, '{version.name}{_SNAPSHOT}', '{version.name}') AS written_by"
+        dated = rows.selectExpr("*", written_by, f"{SESSION_DATE} AS session_date").hint("rebalance", "session_date")
         writer = dated.write.mode("append").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         with using_defaults(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(self.root.path, partitionBy=["session_date", "written_by"])
-
-    def _parts(self, dates: Sequence[str] | None) -> dict[str, list[str]]:
-        """Per date, the paths of its published parts from its last snapshot on."""
-        is_published = cache(self.versions.is_published)
-        parts = defaultdict(list)
+        for date in whole:
+            if not (part := self.root / f"session_date={date}/written_by={version.name}{_SNAPSHOT}").exists():
+                (part / "_SUCCESS").write_bytes(b"")
+
+    def _parts(self, dates: Sequence[str] | None, including: Location | None = None) -> dict[str, list[str]]:
+        """Per date, the paths of its published parts back to its last snapshot. Older ones are not looked into."""
+        counts = cache(lambda name: (including and name == including.name) or self.versions.is_published(name))
+        parts, complete = defaultdict(list), set()
         for wanted in ["*"] if dates is None else dates:
-            for path in self.root.matches(f"session_date={wanted}/written_by=*"):
+            for path in self.root.matches(f"session_date={wanted}/written_by=*", last_first=True):
                 date, writer = (segment.partition("=")[2] for segment in path.split("/"))
-                if is_published(writer.removesuffix(_SNAPSHOT)):
-                    parts[date] = [path] if writer.endswith(_SNAPSHOT) else [*parts[date], path]
+                if date not in complete and counts(writer.removesuffix(_SNAPSHOT)):
+                    parts[date].append(path)
+                    if writer.endswith(_SNAPSHOT):
+                        complete.add(date)
+                if wanted in complete:
+                    break
         return parts
 
     def _read(self, parts: dict[str, list[str]]) -> DataFrame:

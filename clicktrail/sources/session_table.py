@@ -11,7 +11,7 @@ from clicktrail.contract import ORDER, SESSION
 from clicktrail.operators.blocks import BLOCK, BLOCK_KEY, block_of
 from clicktrail.operators.lookup import fits_broadcast, join_lookup
 from clicktrail.session import concurrently
-from clicktrail.sources.dated_log import DatedLog, session_dates
+from clicktrail.sources.dated_log import COMPACT_AT, DatedLog, session_dates
 from clicktrail.sources.storage import Location, Versions, materialize
 
 SESSION_SCHEMA = ", ".join(f"{name} bigint" for name in SESSION)
@@ -42,43 +42,56 @@ class SessionSet:
         found = join_lookup(history, self.sessions, SESSION, spread_by=spread_by, small=self.small)
         return found.select(*history.columns, *self.sessions.drop(*SESSION).columns)
 
+    def rows_outside(self, history: DataFrame) -> DataFrame:
+        """The rows of `history` in all other sessions."""
+        return join_lookup(history, self.sessions, SESSION, "left_anti", spread_by=[ORDER], small=self.small)
+
 
 @dataclass(frozen=True)
 class SessionTable:
     """Each version adds rows and lists the earlier rows that it retires, so one publish swaps sessions whole.
 
-    Rows are retired by session and block, which keeps a long session from being a hot key for readers.
+    Rows are retired by session and block, which keeps a long session from being a hot key for readers. A date that
+    reaches `compact_at` parts is stored again as its live rows alone, with no retirements. A read of a date therefore
+    opens fewer than twice that many parts, however many batches have touched it.
     """
 
     versions: Versions
     schema: str
+    compact_at: int = COMPACT_AT
 
     @property
     def _added(self) -> DatedLog:
-        return DatedLog(self.versions, "rows", self.schema)
+        return DatedLog(self.versions, "rows", self.schema, compact_at=self.compact_at)
 
     @property
     def _retired(self) -> DatedLog:
-        return DatedLog(self.versions, "retired", f"{SESSION_SCHEMA}, {BLOCK} bigint, added_in bigint")
+        schema = f"{SESSION_SCHEMA}, {BLOCK} bigint, added_in bigint"
+        return DatedLog(self.versions, "retired", schema, compact_at=self.compact_at)
 
-    def history(self, dates: Sequence[str] | None = None) -> DataFrame:
-        """Every row ever stored for these dates, or for any, with its versions `added_in` and maybe `retired_in`."""
+    def _live(self, dates: Sequence[str] | None) -> DataFrame:
+        """The rows that are not retired, each with the version that it was `added_in`."""
         rows = self._added.changes(dates).withColumnRenamed("version", "added_in")
-        retired = self._retired.changes(dates).withColumnRenamed("version", "retired_in")
-        matched = rows.selectExpr("*", f"{block_of()} AS {BLOCK}").join(retired, [*BLOCK_KEY, "added_in"], "left")
-        return matched.selectExpr(*rows.columns, "retired_in")
+        placed = rows.selectExpr("*", f"{block_of()} AS {BLOCK}")
+        return placed.join(self._retired.changes(dates), [*BLOCK_KEY, "added_in"], "left_anti").select(*rows.columns)
 
     def read(self, dates: Sequence[str] | None = None) -> DataFrame:
         """The table, or some dates of it, as of the last published version."""
-        return self.history(dates).where("retired_in IS NULL").drop("added_in", "retired_in")
+        return self._live(dates).drop("added_in")
 
     def write(self, folder: Location, rows: DataFrame, replaced: SessionSet | None = None) -> None:
         """For the version being published in `folder`: add `rows` and retire all earlier rows of `replaced`."""
-
-        def retire() -> None:
-            if replaced:
-                current = self.history(replaced.dates).where("retired_in IS NULL").select(*SESSION, ORDER, "added_in")
-                blocks = replaced.rows_in(current).selectExpr(*SESSION, f"{block_of()} AS {BLOCK}", "added_in")
-                self._retired.append(blocks.distinct(), folder)
-
-        concurrently(folder.spark, lambda: self._added.append(rows, folder), retire)
+        if not replaced:
+            self._added.write(rows, folder)
+            return
+        crowded = sorted({*self._added.crowded(replaced.dates), *self._retired.crowded(replaced.dates)})
+        if crowded:
+            rows = rows.unionByName(replaced.rows_outside(self.read(crowded)))
+        current = self._live([date for date in replaced.dates if date not in crowded])
+        outdated = replaced.rows_in(current.select(*SESSION, ORDER, "added_in"))
+        blocks = outdated.selectExpr(*SESSION, f"{block_of()} AS {BLOCK}", "added_in").distinct()
+        concurrently(
+            folder.spark,
+            lambda: self._added.write(rows, folder, whole=crowded),
+            lambda: self._retired.write(blocks, folder, whole=crowded),
+        )

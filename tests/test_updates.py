@@ -3,9 +3,11 @@ from datetime import datetime
 import pytest
 
 from clicktrail.contract import CATEGORY, ORDER
+from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.features import features_from_log
 from clicktrail.plans.updates import CorrectedClicks, RefreshedFeatures
-from clicktrail.sources.session_table import SessionTable
+from clicktrail.sources.session_table import SESSION_SCHEMA, SessionSet, SessionTable
+from clicktrail.sources.storage import Versions
 from tests.comparison import rows_of
 from tests.samples import at_orders, log_table, session, table
 
@@ -80,3 +82,36 @@ def test_another_batch_of_the_same_name_and_size_is_not_skipped(spark, output):
     for session_id in (1, 2):
         features.apply("daily", log_table(spark, session(session_id, [1, 2, 3])))
     assert rows_of(features.table.read(), "session_id") == [(1,), (1,), (2,), (2,)]
+
+
+def test_after_a_hundred_batches_on_one_date_a_read_opens_few_files(spark, output):
+    schema, expected, most_files = f"{SESSION_SCHEMA}, {ORDER} bigint, batch bigint", {}, 0
+    sessions = SessionTable(Versions(output), schema, compact_at=8)
+    for batch in range(100):
+        key = (batch * batch % 11, 1, 4, 2008)
+        expected[key] = [(*key, order, batch) for order in range(1, batch % 4 + 1)]
+        replaced = SessionSet(literal_rows(spark, [key], SESSION_SCHEMA), small=True, dates=["2008-4-1"])
+        with sessions.versions.publishing() as version:
+            sessions.write(version, literal_rows(spark, expected[key], schema), replaced)
+        if batch >= 92:
+            most_files = max(most_files, len(sessions.read().inputFiles()))
+            assert rows_of(sessions.read()) == sorted(row for rows in expected.values() for row in rows)
+    assert most_files < 2 * 8
+
+
+def test_compaction_changes_neither_the_features_nor_their_growth_even_if_it_stops(spark, output, monkeypatch):
+    clicks, features = session(1, [1, 1, 2, 3]), RefreshedFeatures(output, compact_at=2)
+    features.apply("first", log_table(spark, [*clicks[:2], *session(1, [4, 4], day=2)]))
+    late = log_table(spark, clicks[1:])
+    stop_before_publishing(monkeypatch, lambda: features.apply("second", late))
+    features.apply("second", late)
+    assert rows_of(features.table.read(["2008-4-1"])) == rows_of(features_from_log(log_table(spark, clicks)))
+    assert len(features.table.read().inputFiles()) == 2
+
+    features.apply("third", log_table(spark, [{**clicks[0], "price": 99}]))
+    assert features.table.read(["2008-4-1"]).isEmpty() and rows_of(features.table.read(), "day") == [(2,)]
+    assert rows_of(features.growth().where("split = 'train'").drop("split")) == [
+        ("first", 2, 2, 2),
+        ("second", 4, 2, 2),
+        ("third", 1, 1, 1),
+    ]
