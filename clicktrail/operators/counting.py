@@ -36,9 +36,9 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str
 
 
 def zero_filled(counts: DataFrame, **domains: Sequence[str | int]) -> DataFrame:
-    """One row per combination of the declared values: that of `counts` if it has one, otherwise zeros."""
+    """One row per combination of the declared values: that of the aggregate `counts` if it has one, or else zeros."""
     declared = grid(counts.sparkSession, **domains).selectExpr("*", "true AS declared")
-    cells = counts.unionByName(declared, allowMissingColumns=True).repartition(1)
+    cells = counts.unionByName(declared, allowMissingColumns=True).coalesce(1)
     measures = (F.expr(f"max({name}) AS {name}") for name in cells.columns if name not in domains)
     return cells.groupBy(*domains).agg(*measures).where("declared").drop("declared").fillna(0)
 
@@ -53,8 +53,3 @@ def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: str, limit
     """Each group's first `limit` rows, numbered in `place`. Every task keeps its own first rows before the shuffle."""
     place = f"row_number() OVER (PARTITION BY {', '.join(group_by)} ORDER BY {order_by}) AS place"
     return rows.selectExpr("*", place).where(f"place <= {int(limit)}").withColumn("place", F.expr("bigint(place)"))
-
-
-def side_by_side(spark: SparkSession, **records: DataFrame) -> DataFrame:
-    """Tables of at most one row each, as the struct columns of a single row; an empty table gives null."""
-    return grid(spark).select(*(table.selectExpr("struct(*)").scalar().alias(name) for name, table in records.items()))

@@ -132,28 +132,37 @@ def top_countries(clicks: DataFrame, codebook: DataFrame, limit: int = 15) -> Da
     return labelled.select("place", "code", "label", "click_count", "share_pct", "distinct_countries")
 
 
-def price_summary(clicks: DataFrame) -> DataFrame:
+def price_summary(clicks: DataFrame, few_prices: bool = False) -> DataFrame:
     """One row on the viewed prices, each click weighing the same. The above-average flag is read, not recomputed.
 
-    However many distinct prices there are, they are ranked in parallel and never gathered in one task.
+    However many distinct prices there are, they are ranked in parallel, unless the caller has measured `few_prices`.
     """
     extra = {
         "distinct_prices": "count(DISTINCT price)",
         "above_category_avg_pct": percent(f"sum(if({ABOVE_CATEGORY_AVERAGE}, click_count, 0))", "sum(click_count)"),
     }
     counted = count_by(clicks, ["price", "price_2"], "click_count")
+    if few_prices:
+        reached = "sum(click_count) OVER (ORDER BY price, price_2) AS reached"
+        ranked = counted.selectExpr("*", reached, _overall("price", "click_count", "OVER ()"))
+        return _statistics(ranked, "price", "click_count", extra)
     ranked = with_running_total(counted, ["price", "price_2"], "click_count", "reached")
     overall = ranked.selectExpr(_overall("price", "click_count")).scalar()
     return _statistics(ranked.withColumn("overall", overall), "price", "click_count", extra)
 
 
-def price_histogram(clicks: DataFrame, bins: int = 20) -> DataFrame:
+def price_histogram(clicks: DataFrame, bins: int = 20, few_prices: bool = False) -> DataFrame:
     """Clicks in equal-width bins from the least to the greatest price; a single price gets a range of one dollar.
 
-    A bin holds its lower edge, and the last also its upper. Prices are binned in integer arithmetic.
+    A bin holds its lower edge, and the last also its upper. Prices are binned in integer arithmetic. If the caller
+    has measured `few_prices`, one window finds their extremes.
     """
-    counted = materialize(count_by(clicks, ["price"], "click_count"))
-    extremes = counted.selectExpr("struct(min(price) AS lo, max(price) AS hi)").scalar()
+    counted = count_by(clicks, ["price"], "click_count")
+    if few_prices:
+        extremes = F.expr("struct(min(price) OVER () AS lo, max(price) OVER () AS hi)")
+    else:
+        counted = materialize(counted)
+        extremes = counted.selectExpr("struct(min(price) AS lo, max(price) AS hi)").scalar()
     prices = counted.withColumn("extremes", extremes).selectExpr("price", "click_count", "extremes.*")
     slot = f"if(lo = hi, {bins // 2}, least((CAST(price - lo AS DECIMAL(20)) * {bins}) DIV (hi - lo), {bins - 1}))"
     binned = prices.selectExpr(

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +17,10 @@ from clicktrail.functions.numeric import percent
 from clicktrail.functions.text import plain_decimal
 from clicktrail.operators import describe, transitions
 from clicktrail.operators.blocks import SessionBlocks
-from clicktrail.operators.counting import literal_rows, side_by_side
+from clicktrail.operators.counting import count_by, literal_rows
 from clicktrail.operators.features import CURRENT, LABEL
+from clicktrail.operators.lookup import stored_lookup
 from clicktrail.session import concurrently
-from clicktrail.sources.storage import materialize
 
 SALE_CATEGORY = 4
 FIGURE_TOLERANCE = 1e-9
@@ -31,44 +34,80 @@ _TALLIES = {
     "prices": ("price", "price_2"),
     "codes": describe.CODED_COLUMNS,
 }
+_COUNTED = tuple(dict.fromkeys(name for names in _TALLIES.values() for name in names))
+_DATE = ("year", "month", "day")
+_TYPES = {PRODUCT: "string", "null_cells": "int", "repeated": "boolean", "tally": "string"}
+
+DATED_TALLY_SCHEMA = ", ".join(
+    f"{name} {_TYPES.get(name, 'bigint')}" for name in (*_COUNTED, "year", "tally", "click_count")
+)
 
 # The contract's codes bound these, so one task takes each through all its steps without a shuffle.
 _BOUNDED_TALLIES = ("moves", "countries", "codes")
 
+# The descriptive tables, in the groups that one action fetches. Those of a group share their lookups of labels.
+_FETCHED_TOGETHER = (
+    ("session_depth", "depth_buckets", "months", "transitions"),
+    ("price", "price_histogram", "product_letters", "spread"),
+    ("categories", "stickiness", "letter_anomalies"),
+    ("countries", "codes"),
+)
+TABLES = tuple(name for group in _FETCHED_TOGETHER for name in group)
+
 _QUOTED_TABLES = (
     "session_depth", "months", "categories", "stickiness", "countries", "price", "letter_anomalies", "spread"
 )
 
+Records = Mapping[str, Sequence[Mapping[str, Any]]]
+
+
+def _tallies(blocks: SessionBlocks, contract: Contract, per: Sequence[str] = ()) -> DataFrame:
+    clicks = transitions.with_next_category(blocks.shifted(next_order=(ORDER, 1)), contract).selectExpr(
+        "*",
+        f"if({LABEL} IS NULL, {ORDER}, NULL) AS depth",
+        f"{' + '.join(f'int({name} IS NULL)' for name in CLICK_COLUMNS)} AS null_cells",
+        f"next_order <=> {ORDER} AS repeated",
+    )
+    named = " ".join(
+        f"WHEN {' + '.join(f'grouping({name})' for name in names)} = 0 THEN '{tally}'"
+        for tally, names in _TALLIES.items()
+    )
+    columns, *sets = (list(dict.fromkeys((*names, *per))) for names in (_COUNTED, *_TALLIES.values()))
+    return clicks.groupingSets(sets, *columns).agg(
+        F.expr(f"CASE {named} END AS tally"), F.expr("count(*) AS click_count")
+    )
+
+
+def dated_tallies(blocks: SessionBlocks, contract: Contract = SHOP_CONTRACT) -> DataFrame:
+    """The counts behind a `Description`, per session date. No session spans two dates, so those of any dates add up."""
+    return _tallies(blocks, contract, _DATE)
+
 
 @dataclass(frozen=True)
 class Description:
-    """Stored counts of the clean clicks, from which every descriptive table follows without rereading them."""
+    """Stored counts of the clean clicks, from which every descriptive table follows without rereading them.
+
+    Counts that measure `small` need no shuffle for any table.
+    """
 
     counts: DataFrame
+    small: bool
     codebook: DataFrame
     contract: Contract
 
     @classmethod
     def of(cls, blocks: SessionBlocks, codebook: DataFrame, contract: Contract = SHOP_CONTRACT) -> Description:
-        clicks = transitions.with_next_category(blocks.shifted(next_order=(ORDER, 1)), contract).selectExpr(
-            "*",
-            f"if({LABEL} IS NULL, {ORDER}, NULL) AS depth",
-            f"{' + '.join(f'int({name} IS NULL)' for name in CLICK_COLUMNS)} AS null_cells",
-            f"next_order <=> {ORDER} AS repeated",
-        )
-        columns = list(dict.fromkeys(name for names in _TALLIES.values() for name in names))
-        named = " ".join(
-            f"WHEN {' + '.join(f'grouping({name})' for name in names)} = 0 THEN '{tally}'"
-            for tally, names in _TALLIES.items()
-        )
-        counts = clicks.groupingSets([list(names) for names in _TALLIES.values()], *columns).agg(
-            F.expr(f"CASE {named} END AS tally"), F.expr("count(*) AS click_count")
-        )
-        return cls(materialize(counts), codebook, contract)
+        return cls(*stored_lookup(_tallies(blocks, contract)), codebook, contract)
+
+    @classmethod
+    def merged(cls, dated: DataFrame, codebook: DataFrame, contract: Contract = SHOP_CONTRACT) -> Description:
+        """The description of all the dates that these `dated_tallies` are of."""
+        undated = dated.withColumns({name: F.expr(f"if(tally = 'sessions', {name}, NULL)") for name in _DATE})
+        return cls(*stored_lookup(count_by(undated, [*_COUNTED, "tally"], "click_count")), codebook, contract)
 
     def _tally(self, name: str) -> DataFrame:
         counts = self.counts.where(f"tally = '{name}'").selectExpr(*_TALLIES[name], "click_count")
-        return counts.coalesce(1) if name in _BOUNDED_TALLIES else counts
+        return counts.coalesce(1) if self.small or name in _BOUNDED_TALLIES else counts
 
     def _moves(self) -> DataFrame:
         return self._tally("moves").where(f"{LABEL} IS NOT NULL").toDF(CURRENT, LABEL, "moves")
@@ -77,19 +116,21 @@ class Description:
         return self._tally("sessions").where("depth IS NOT NULL").withColumnRenamed("click_count", "sessions")
 
     def _spread(self) -> DataFrame:
-        return self.counts.selectExpr(
+        single, sessions = (f"sum(if({which}, click_count, 0))" for which in ("depth = 1", "depth > 0"))
+        return (self.counts.coalesce(1) if self.small else self.counts).selectExpr(
             "array_sort(collect_set(month)) AS months",
             "bigint(size(collect_set(day))) AS days",
             "bigint(size(collect_set(colour))) AS colours",
             f"count(DISTINCT {PRODUCT}) AS products",
-            "sum(if(depth = 1, click_count, 0)) AS single_click_sessions",
+            f"coalesce({single}, 0) AS single_click_sessions",
+            f"{percent(single, sessions)} AS single_click_session_pct",
             "coalesce(sum(null_cells * click_count), 0) AS null_cells",
             "coalesce(sum(if(repeated, click_count, 0)), 0) AS repeats",
         )
 
-    def tables(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
-        """The descriptive tables of these names, or all. Each is computed once, and has a few dozen rows at most."""
-        spark, codebook, contract = self.counts.sparkSession, self.codebook, self.contract
+    def tables(self, names: Sequence[str] = TABLES) -> dict[str, DataFrame]:
+        """The descriptive tables of these names. Each has a few dozen rows at most."""
+        codebook, contract = self.codebook, self.contract
         makers = {
             "session_depth": lambda: describe.depth_statistics(self._sessions()),
             "depth_buckets": lambda: describe.depth_buckets(self._sessions()),
@@ -99,74 +140,82 @@ class Description:
             "stickiness": lambda: transitions.category_stickiness(self._moves(), codebook, contract),
             "countries": lambda: describe.top_countries(self._tally("countries"), codebook),
             "codes": lambda: describe.coded_frequency(self._tally("codes"), codebook),
-            "price": lambda: describe.price_summary(self._tally("prices")),
-            "price_histogram": lambda: describe.price_histogram(self._tally("prices")),
+            "price": lambda: describe.price_summary(self._tally("prices"), few_prices=self.small),
+            "price_histogram": lambda: describe.price_histogram(self._tally("prices"), few_prices=self.small),
             "product_letters": lambda: describe.product_prefix_counts(self._tally("products")),
             "letter_anomalies": lambda: describe.prefix_anomalies(self._tally("products"), codebook),
             "spread": self._spread,
         }
-
-        def computed(name: str) -> DataFrame:
-            table = makers[name]()
-            return literal_rows(spark, table.collect(), table.schema)
-
-        names = names or list(makers)
-        return dict(zip(names, concurrently(spark, *(partial(computed, name) for name in names))))
-
-    def headline(self, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """The one record of figures that reports quote. Without clicks, counts and percentages are 0, the rest null."""
-        tables = tables or self.tables(_QUOTED_TABLES)
-        categories = tables["categories"].where("click_count > 0")
-        parts = side_by_side(
-            self.counts.sparkSession,
-            depth=tables["session_depth"],
-            sticky=tables["stickiness"],
-            price=tables["price"],
-            country=tables["countries"].where("place = 1"),
-            busiest=tables["months"].where("is_busiest"),
-            category=categories.orderBy(F.desc("click_count"), "code").limit(1),
-            sale=categories.where(f"code = {SALE_CATEGORY}"),
-            spread=tables["spread"],
-            letters=tables["letter_anomalies"].limit(1),
-        )
-        figures = {
-            "rows": "price.click_count",
-            "sessions": "depth.sessions",
-            "clicks": "price.click_count",
-            "target_rows": "sticky.moves",
-            "months_count": "bigint(size(spread.months))",
-            "months_list": "if(depth.sessions > 0, concat('[', array_join(spread.months, ', '), ']'), NULL)",
-            "days_count": "spread.days",
-            "distinct_countries": "coalesce(country.distinct_countries, 0)",
-            "distinct_products": "spread.products",
-            "distinct_colours": "spread.colours",
-            "clicks_per_session_mean": "depth.depth_mean",
-            "clicks_per_session_median": "depth.depth_median",
-            "clicks_per_session_max": "depth.depth_max",
-            "single_click_session_pct": percent("spread.single_click_sessions", "depth.sessions"),
-            "top_category_code": "category.code",
-            "top_category_label": "category.label",
-            "top_category_share_pct": "coalesce(category.share_pct, 0D)",
-            "sale_category_share_pct": "coalesce(sale.share_pct, 0D)",
-            "next_same_category_pct": "sticky.same_pct",
-            "strongest_transition_from_label": "if(depth.sessions > 0, sticky.from_label, NULL)",
-            "strongest_transition_to_label": "if(depth.sessions > 0, sticky.to_label, NULL)",
-            "strongest_transition_prob_pct": "sticky.switch_pct",
-            "top_country_code": "country.code",
-            "top_country_label": "country.label",
-            "top_country_share_pct": "coalesce(country.share_pct, 0D)",
-            "busiest_month": "busiest.month",
-            "busiest_month_clicks": "coalesce(busiest.click_count, 0)",
-            "busiest_month_share_pct": "coalesce(busiest.share_pct, 0D)",
-            "price_min": "price.price_min",
-            "price_max": "price.price_max",
-            "price_median": "price.price_median",
-            "price_above_category_avg_pct": "price.above_category_avg_pct",
-            "null_total": "spread.null_cells",
-            "duplicate_rows": "spread.repeats",
-            "first_letter_mismatch_count": "coalesce(letters.mismatch_total, 0)",
-        }
-        return parts.selectExpr(*(f"{value} AS `{name}`" for name, value in figures.items()))
+        return {name: makers[name]() for name in names}
+
+    def records(self, names: Sequence[str] = TABLES) -> Records:
+        """The rows of these tables, each table's in the order of its first columns."""
+        as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
+
+        def fetch(group: Sequence[str]) -> list[tuple[str, str]]:
+            parts = (table.selectExpr(f"'{name}'", as_json) for name, table in self.tables(group).items())
+            return reduce(DataFrame.union, parts).collect()
+
+        groups = filter(None, ([name for name in group if name in names] for group in _FETCHED_TOGETHER))
+        found = defaultdict(list)
+        for fetched in concurrently(self.counts.sparkSession, *(partial(fetch, group) for group in groups)):
+            for name, row in fetched:
+                found[name].append(json.loads(row))
+        return {name: sorted(found[name], key=lambda row: list(row.values())) for name in names}
+
+    def headline(self) -> DataFrame:
+        """The `headline_figures` as one row."""
+        figures = headline_figures(self.records(_QUOTED_TABLES))
+        types = {"pct": "double", "mean": "double", "median": "double", "label": "string", "list": "string"}
+        schema = ", ".join(f"`{name}` {types.get(name.rpartition('_')[2], 'bigint')}" for name in figures)
+        return literal_rows(self.counts.sparkSession, [list(figures.values())], schema)
+
+
+def headline_figures(records: Records) -> dict[str, Any]:
+    """The one record of figures that reports quote. Without clicks, counts and percentages are 0, the rest null."""
+    (depth,), (sticky,), (price,), (spread,) = map(records.get, ("session_depth", "stickiness", "price", "spread"))
+    country, letters = (next(iter(records[name]), {}) for name in ("countries", "letter_anomalies"))
+    busiest = next((month for month in records["months"] if month["is_busiest"]), {})
+    categories = {row["code"]: row for row in records["categories"] if row["click_count"]}
+    category = max(categories.values(), key=lambda row: (row["click_count"], -row["code"]), default={})
+    switch = sticky if depth["sessions"] else {}
+    return {
+        "rows": price["click_count"],
+        "sessions": depth["sessions"],
+        "clicks": price["click_count"],
+        "target_rows": sticky["moves"],
+        "months_count": len(spread["months"]),
+        "months_list": str(spread["months"]) if depth["sessions"] else None,
+        "days_count": spread["days"],
+        "distinct_countries": country.get("distinct_countries", 0),
+        "distinct_products": spread["products"],
+        "distinct_colours": spread["colours"],
+        "clicks_per_session_mean": depth["depth_mean"],
+        "clicks_per_session_median": depth["depth_median"],
+        "clicks_per_session_max": depth["depth_max"],
+        "single_click_session_pct": spread["single_click_session_pct"],
+        "top_category_code": category.get("code"),
+        "top_category_label": category.get("label"),
+        "top_category_share_pct": category.get("share_pct", 0.0),
+        "sale_category_share_pct": categories.get(SALE_CATEGORY, {}).get("share_pct", 0.0),
+        "next_same_category_pct": sticky["same_pct"],
+        "strongest_transition_from_label": switch.get("from_label"),
+        "strongest_transition_to_label": switch.get("to_label"),
+        "strongest_transition_prob_pct": sticky["switch_pct"],
+        "top_country_code": country.get("code"),
+        "top_country_label": country.get("label"),
+        "top_country_share_pct": country.get("share_pct", 0.0),
+        "busiest_month": busiest.get("month"),
+        "busiest_month_clicks": busiest.get("click_count", 0),
+        "busiest_month_share_pct": busiest.get("share_pct", 0.0),
+        "price_min": price["price_min"],
+        "price_max": price["price_max"],
+        "price_median": price["price_median"],
+        "price_above_category_avg_pct": price["above_category_avg_pct"],
+        "null_total": spread["null_cells"],
+        "duplicate_rows": spread["repeats"],
+        "first_letter_mismatch_count": letters.get("mismatch_total", 0),
+    }
 
 
 def reconcile_figures(claims: DataFrame, record: DataFrame, section: str = "headline") -> DataFrame:

@@ -2,100 +2,40 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from clicktrail.contract import ATTRIBUTES, CLICK_COLUMNS, ORDER, SESSION, SHOP_CONTRACT, Contract
-from clicktrail.operators.blocks import SessionBlocks
+from clicktrail.contract import CLICK_COLUMNS, SHOP_CONTRACT, Contract
 from clicktrail.operators.export_checks import Screening
-from clicktrail.operators.headline import Description
+from clicktrail.operators.headline import Description, headline_figures
 from clicktrail.operators.integrity import Pins
 from clicktrail.operators.profiling import profile
 from clicktrail.plans.clean_table import CleanTable
 from clicktrail.plans.intake import write_failure_reports, write_ledger
 from clicktrail.plans.runs import Run
+from clicktrail.plans.summaries import SUMMARY_NAMES, summary_path, write_summaries
 from clicktrail.session import concurrently
-from clicktrail.sources.csv_tables import read_csv, write_summary_csv
 from clicktrail.sources.storage import Location
 
-_SUMMARY_SCHEMA = "place bigint, item string, label string, amount bigint, pct double"
-
-
-class _Summary(NamedTuple):
-    """A descriptive table as a summary: the order of its rows, and the SQL for each summary column."""
-
-    table: str
-    order_by: str
-    item: str
-    amount: str
-    pct: str = "NULL"
-    label: str = "NULL"
-
-
-_SUMMARIES = {
-    "main_category_frequency": _Summary("categories", "code", "code", "click_count", "share_pct", "label"),
-    "clicks_per_session_buckets": _Summary("depth_buckets", "bucket_no", "bucket", "sessions"),
-    "transition_matrix_pct": _Summary(
-        "transitions", "from_code, to_code", "from_code || '->' || to_code", "moves", "probability_pct"
-    ),
-    "top_countries": _Summary("countries", "place", "code", "click_count", "share_pct", "label"),
-    "month_coverage": _Summary("months", "month", "month", "click_count", "share_pct"),
-}
-
-DESCRIPTION_OUTPUTS = ("raw_profile", "ledger", "metrics.json", *(f"summaries/{name}" for name in _SUMMARIES))
-
-
-def _write_summary(tables: dict[str, DataFrame], folder: Location, name: str) -> None:
-    summary = _SUMMARIES[name]
-    rows = tables[summary.table].selectExpr(
-        f"bigint(row_number() OVER (ORDER BY {summary.order_by})) AS place",
-        f"string({summary.item}) AS item",
-        f"string({summary.label}) AS label",
-        f"{summary.amount} AS amount",
-        f"double({summary.pct}) AS pct",
-    )
-    write_summary_csv(rows, folder / "summaries" / name, ["place"])
-
-
-def _write_metrics(description: Description, provenance: dict[str, str], folder: Location) -> None:
-    """Compute the small descriptive tables once, and write them as `metrics.json` and as the summaries."""
-    tables = description.tables()
-    (headline,), metrics, *_ = concurrently(
-        folder.spark,
-        lambda: description.headline(tables).collect(),
-        lambda: {name: [row.asDict() for row in sorted(table.collect())] for name, table in tables.items()},
-        *(partial(_write_summary, tables, folder, name) for name in _SUMMARIES),
-    )
-    (folder / "metrics.json").write_json({**provenance, "headline": headline.asDict(), **metrics})
-
-
-def read_summaries(folder: Location) -> DataFrame:
-    """The five stored summaries as one table of `(summary, item, label, amount, pct)`."""
-    schema = StructType.fromDDL(_SUMMARY_SCHEMA)
-    parts = (
-        read_csv(folder / "summaries" / name, schema).selectExpr(f"'{name}' AS summary", *schema.names[1:])
-        for name in _SUMMARIES
-    )
-    return reduce(DataFrame.union, parts)
+DESCRIPTION_OUTPUTS = ("raw_profile", "ledger", "metrics.json", *map(summary_path, SUMMARY_NAMES))
 
 
 def write_description(screening: Screening, codebook: DataFrame, input_sha256: str, folder: Location) -> dict[str, Any]:
-    """Fill `folder` with the clean table and `DESCRIPTION_OUTPUTS`. Only a table that passes is described."""
+    """Fill `folder` with the clean table and `DESCRIPTION_OUTPUTS`. Metrics are only written of a table that passes."""
     spark, contract = folder.spark, screening.exports.contract
 
     def clean_and_describe() -> dict[str, Any]:
         clean = CleanTable.write(screening.accepted_clicks(), folder, contract)
-        blocks = SessionBlocks.of(clean.read().selectExpr(*SESSION, ORDER, *ATTRIBUTES), reach=1)
-        clicks, description = concurrently(
+        clicks, records = concurrently(
             spark,
             lambda: clean.require("describe", contract, all_months=False),
-            lambda: Description.of(blocks, codebook, contract),
+            lambda: Description.of(clean.blocks(), codebook, contract).records(),
         )
         hashes = {"input_sha256": input_sha256, "clean_sha256": clean.pins().sha256}
-        _write_metrics(description, {**hashes, "contract_version": contract.version}, folder)
+        metrics = {"contract_version": contract.version, "headline": headline_figures(records), **records}
+        (folder / "metrics.json").write_json({**hashes, **metrics})
+        write_summaries(records, folder)
         return {"row_count": clicks, **hashes}
 
     return concurrently(
@@ -113,7 +53,10 @@ def describe_exports(
     """Run the descriptive stage by itself and return the folder of its outputs. Months may be missing."""
     run = Run(output, run_id)
     screening, input_pins, codebook_pins = concurrently(
-        output.spark, lambda: Screening.of(lines, contract), lambda: Pins.of(lines), lambda: Pins.of(codebook)
+        output.spark,
+        lambda: Screening.of(lines, contract),
+        lambda: Pins.of(lines),
+        lambda: Pins.of(codebook.coalesce(1)),
     )
     folder = run.stage(
         "describe",

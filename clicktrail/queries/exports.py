@@ -4,21 +4,30 @@ from __future__ import annotations
 
 import uuid
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.errors import GateFailure
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.export_checks import Screening
+from clicktrail.operators.lookup import join_lookup, stored_lookup
+from clicktrail.operators.ordering import with_row_numbers
 from clicktrail.plans.clean_table import CleanTable
-from clicktrail.plans.description import describe_exports, read_summaries
+from clicktrail.plans.description import describe_exports
 from clicktrail.plans.full_run import STAGES, run_everything, run_to_features
+from clicktrail.plans.graded_intake import grade_exports
+from clicktrail.plans.growing_description import GrowingDescription
 from clicktrail.plans.intake import clean_exports, validate_exports
 from clicktrail.plans.runs import MANIFEST, Run, RunRefused, latest_output
+from clicktrail.plans.summaries import read_summaries
 from clicktrail.queries.inputs import codebook, export_lines
+from clicktrail.severities import LENIENT
 from clicktrail.sources import exports
 from clicktrail.sources.storage import Versions, shared_folder
 
+LOADS = 5
+
 
 def _new_run_id() -> str:
     return f"run-{uuid.uuid4().hex[:12]}"
@@ -44,6 +53,11 @@ def validate_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_exports(export_lines(spark, data_dir), shared_folder(spark, "validate-raw"))
 
 
+def graded_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's issues by severity and its stored rows. Odd products, display codes and countries block none."""
+    return grade_exports(export_lines(spark, data_dir), shared_folder(spark, "graded-validation"), LENIENT)
+
+
 def cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each cleaning step affects in each passing file, showing that none is lost."""
     return Screening.of(export_lines(spark, data_dir)).ledger()
@@ -63,6 +77,20 @@ def describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stored summaries after each of five loads, over which the files are dealt in name order."""
+    lines, growing = export_lines(spark, data_dir), GrowingDescription(shared_folder(spark, "incremental-describe"))
+    numbered, few = stored_lookup(with_row_numbers(lines.select("file_name").distinct(), ["file_name"], "file_no"))
+
+    def after_load(load_no: int) -> DataFrame:
+        files = numbered.where(f"(file_no - 1) % {LOADS} + 1 = {load_no}").select("file_name")
+        arriving = join_lookup(lines, files, ["file_name"], "left_semi", spread_by=["line_no"], small=few)
+        version = growing.load(arriving, codebook(spark, data_dir))
+        return read_summaries(version).selectExpr(f"{load_no}L AS load_no", "*")
+
+    return reduce(DataFrame.union, map(after_load, range(1, LOADS + 1)))
+
+
 def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gated run from the files to a tested model: each stage's status and rows, and the manifest's outcome."""
     run = Run(shared_folder(spark, "full-run"), _new_run_id())

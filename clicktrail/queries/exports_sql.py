@@ -136,6 +136,31 @@ SELECT * FROM issues
 UNION ALL SELECT DISTINCT file_name, 'pass', '', 0 FROM export_lines ANTI JOIN issues USING (file_name)
 """
 
+GRADED_VALIDATION_JOB = f"""
+WITH graded AS (
+    SELECT file_name,
+           CASE WHEN rule = 'pass' THEN NULL
+                WHEN rule = 'pattern' OR rule = 'range' AND column_name = 'country' THEN 'info'
+                WHEN rule IN ('allowed_values', 'range')
+                     AND column_name IN ('colour', 'location', 'model_photography', 'price', 'price_2', 'page')
+                THEN 'warning' ELSE 'fatal' END AS severity
+    FROM ({VALIDATE_RAW_JOB})
+),
+counted AS (
+    SELECT file_name, count(severity) AS issue_count, count(*) FILTER (severity = 'fatal') AS fatal_count,
+           count(*) FILTER (severity = 'warning') AS warning_count, count(*) FILTER (severity = 'info') AS info_count
+    FROM graded GROUP BY ALL
+),
+sizes AS (
+    WITH {_PARSED} SELECT file_name, count(*) AS size, count(*) FILTER (NOT {VALID}) AS invalid FROM parsed GROUP BY ALL
+)
+SELECT file_name, if(fatal_count > 0, 'FAIL', if(issue_count > 0, 'PASS (warnings only)', 'PASS')) AS status,
+       issue_count, fatal_count, warning_count, info_count,
+       if(fatal_count > 0, 0, coalesce(size, 0)) AS loaded_rows,
+       if(fatal_count > 0, 0, coalesce(invalid, 0)) AS flagged_rows
+FROM counted LEFT JOIN sizes USING (file_name)
+"""
+
 CLEANING_LEDGER = f"""
 WITH {PASSING_FILES},
 sorted AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY {SESSION}, click_order) AS sorted_at
@@ -160,8 +185,9 @@ CLEAN_JOB = f"WITH {_ACCEPTED} SELECT * FROM clean"
 
 _OF_CLICKS = percent("amount", "(SELECT count(*) FROM clean)")
 
-DESCRIBE_JOB = f"""
-WITH {_ACCEPTED}, {MOVES_OF_CLEAN}, {MATRIX_OF_MOVES},
+# Goes on from a table `clean`.
+_SUMMARIES = f"""
+{MOVES_OF_CLEAN}, {MATRIX_OF_MOVES},
 categories AS (SELECT code, (SELECT count(*) FROM clean WHERE page_1_main_category = code) AS amount FROM classes),
 depths AS (SELECT {depth_bucket("count(*)")} AS bucket FROM clean GROUP BY session_key),
 countries AS (SELECT country AS code, count(*) AS amount FROM clean GROUP BY ALL ORDER BY amount DESC, code LIMIT 15)
@@ -175,6 +201,27 @@ UNION ALL SELECT 'month_coverage', month::VARCHAR, NULL, amount, {_OF_CLICKS}
           FROM (SELECT month, count(*) AS amount FROM clean GROUP BY ALL)
 """
 
+DESCRIBE_JOB = f"WITH {_ACCEPTED}, {_SUMMARIES}"
+
+_SUMMARIES_BY_LOAD = " UNION ALL ".join(
+    f"""SELECT {load_no}::BIGINT AS load_no, * FROM (
+        WITH clean AS (
+            SELECT {CLICK_COLUMNS}, {SESSION_KEY} AS session_key FROM offered WHERE arrival <= {load_no}
+            QUALIFY file_name = max(file_name) OVER (PARTITION BY {SESSION})
+        ), {_SUMMARIES})"""
+    for load_no in range(1, 6)
+)
+
+INCREMENTAL_DESCRIBE_JOB = f"""
+WITH {PASSING_FILES},
+arrivals AS (
+    SELECT file_name, (row_number() OVER (ORDER BY file_name) - 1) % 5 + 1 AS arrival
+    FROM (SELECT DISTINCT file_name FROM export_lines)
+),
+offered AS MATERIALIZED (SELECT * FROM parsed JOIN passing USING (file_name) JOIN arrivals USING (file_name))
+{_SUMMARIES_BY_LOAD}
+"""
+
 RESTART_RUN_JOB = f"""
 WITH {_ACCEPTED},
 attempts(attempt, outcome) AS (VALUES (1::BIGINT, 'stopped'), (2, 'completed'), (3, 'refused'))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +40,12 @@ def read_csv(folder: Location, schema: StructType) -> DataFrame:
     return reader.csv(folder.pattern, schema=schema, recursiveFileLookup=True)
 
 
-def write_summary_csv(summary: DataFrame, folder: Location, order_by: Sequence[str]) -> None:
-    """Write a table of a few rows as one sorted file."""
-    summary.coalesce(1).sortWithinPartitions(*order_by).write.options(**_FORMAT).csv(folder.path)
+def write_small_csv(file: Location, header: Sequence[str], rows: Iterable[Sequence[object]]) -> None:
+    """Write a few rows that the application holds as one file, which `read_csv` reads back unchanged."""
+    content = io.StringIO()
+    csv.writer(content, lineterminator="\n").writerow(header)
+    csv.writer(content, lineterminator="\n", quoting=csv.QUOTE_STRINGS).writerows(rows)
+    file.write_bytes(content.getvalue().encode())
 
 
 def export_sorted_csv(

@@ -68,7 +68,7 @@ def test_validating_exports_stores_no_typed_rows(spark, small_shop_tables):
 
 
 @pytest.mark.parametrize(
-    ("query", "most"), [(exports.validate_raw_job, 20), (traffic.headline_metrics, 50), (exports.describe_job, 140)]
+    ("query", "most"), [(exports.validate_raw_job, 20), (traffic.headline_metrics, 20), (exports.describe_job, 60)]
 )
 def test_the_number_of_spark_jobs_is_bounded(spark, small_shop_tables, query, most):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", query.__name__)

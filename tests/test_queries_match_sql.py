@@ -29,6 +29,8 @@ STATED = _stated_queries()
 # The queries whose plans change once a lookup table or a partition is no longer small.
 SIZE_DEPENDENT = (
     "validate_raw_job",
+    "graded_validation_job",
+    "headline_metrics",
     "cleaning_ledger",
     "clean_job",
     "export_file_inventory",
