@@ -1,4 +1,4 @@
-"""Checking that the files of a completed run are still the ones that its manifest lists."""
+"""Checking that stored files are still as they were: a run's by its manifest, any folder's by its last inventory."""
 
 from __future__ import annotations
 
@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from clicktrail.errors import GateFailure
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.integrity import Pins
+from clicktrail.operators.tree_hashes import changed_ranges, tree_hashes
 from clicktrail.plans.runs import MANIFEST, job_output, output_files
-from clicktrail.sources.storage import Location, materialize
+from clicktrail.sources.byte_ranges import RANGE_BYTES
+from clicktrail.sources.files import range_inventory
+from clicktrail.sources.storage import Location, Versions, materialize
 
 _FAULT_SCHEMA = "file_path string, rule string, observed string, expected string"
 
@@ -67,8 +70,7 @@ def inspect_run(run: Location, output: Location) -> RunVerdict:
 
     The run is only read, and may have been copied or moved since it was made.
     """
-    if f"{output.qualified()}/".startswith(f"{run.qualified()}/"):
-        raise ValueError("the report on a run must lie outside that run")
+    _require_outside(output, run)
     with job_output(output, "verify") as report:
         try:
             manifest, listed = _read_manifest(run)
@@ -99,6 +101,29 @@ def verify_run(run: Location, output: Location) -> RunVerdict:
     return verdict
 
 
+def take_inventory(folder: Location, output: Location, range_bytes: int = RANGE_BYTES) -> Location:
+    """Hash a folder of files of any size, and return the new version in `output` that holds the results.
+
+    It has the hashed `ranges`, the `files` with their tree hashes, and the ranges that are `changes` since the last
+    inventory in `output`. So that they can be compared, later inventories keep the range size of the first.
+    """
+    _require_outside(output, folder)
+    last = Versions(output).latest()
+    range_bytes = (last / "inventory.json").read_json()["range_bytes"] if last else range_bytes
+    with job_output(output, "inventory") as report:
+        ranges = (report / "ranges").write_table(range_inventory(folder, tolerant=True, range_bytes=range_bytes))
+        (report / "files").write_table(tree_hashes(ranges))
+        earlier = (last / "ranges").read_as(ranges.schema) if last else ranges.limit(0)
+        (report / "changes").write_table(changed_ranges(earlier, ranges))
+        (report / "inventory.json").write_json({"folder": folder.path, "range_bytes": range_bytes})
+        return report
+
+
+def _require_outside(output: Location, folder: Location) -> None:
+    if f"{output.qualified()}/".startswith(f"{folder.qualified()}/"):
+        raise ValueError(f"the report on {folder.path} must lie outside that folder")
+
+
 def _read_manifest(run: Location) -> tuple[dict, DataFrame]:
     if not (run / MANIFEST).exists():
         raise GateFailure("verify", ["manifest_missing"], "no file", "Finish the run.")

@@ -9,6 +9,7 @@ from clicktrail.errors import GateFailure
 from clicktrail.operators import integrity, labels, profiling, sequences, validation
 from clicktrail.operators.cleaning import as_clean_table, clean_clicks
 from clicktrail.operators.counting import literal_rows
+from clicktrail.operators.tree_hashes import content_ranges, tree_hashes
 from clicktrail.plans.intake import accept_delivery, quarantine_log
 from clicktrail.plans.updates import CorrectedClicks
 from clicktrail.queries.inputs import click_log, codebook
@@ -16,6 +17,8 @@ from clicktrail.sources.csv_tables import export_sorted_csv, read_sorted_csv
 from clicktrail.sources.storage import shared_folder
 from clicktrail.sources.tables import read_table
 
+ARTIFACT_RANGE_BYTES = 16_384
+
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, nulls, cardinalities, ranges, duplicates, sessions and months of all rows."""
@@ -57,6 +60,11 @@ def artifact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.file_inventory(read_table(spark, data_dir, "artifact_files"))
 
 
+def artifact_tree_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree hash of every file in `artifact_files`, over ranges of 16 kB."""
+    return tree_hashes(content_ranges(read_table(spark, data_dir, "artifact_files"), ARTIFACT_RANGE_BYTES))
+
+
 def artifact_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in `artifact_files` against `artifact_manifest`: ok, missing, empty, altered or unlisted."""
     manifest = read_table(spark, data_dir, "artifact_manifest")

@@ -135,6 +135,20 @@ SELECT file_path, coalesce(octet_length(content), 0) AS size_bytes, if(size_byte
 FROM artifact_files
 """
 
+# For files of up to 1,024 ranges, whose tree has one level.
+ARTIFACT_TREE_HASHES = """
+WITH files AS (
+    SELECT file_path, coalesce(octet_length(content), 0) AS size_bytes, hex(content) AS digits FROM artifact_files
+),
+hashed AS (
+    SELECT *, [sha256(unhex(substr(digits, 2 * start + 1, 32768))) FOR start IN range(0, size_bytes, 16384)] AS leaves
+    FROM files
+)
+SELECT file_path, size_bytes, greatest(len(leaves), 1) AS ranges,
+       if(len(leaves) > 1, sha256(array_to_string(leaves, '')), leaves[1]) AS tree_sha256
+FROM hashed
+"""
+
 ARTIFACT_INTEGRITY_CHECK = """
 WITH files AS (SELECT *, coalesce(octet_length(content), 0) AS bytes FROM artifact_files)
 SELECT file_path, run_id, m.sha256 AS expected_sha256, size_bytes AS expected_size,

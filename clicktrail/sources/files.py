@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from clicktrail.functions.literals import sql_text
 from clicktrail.functions.text import percent_decoded
 from clicktrail.operators.counting import literal_rows
+from clicktrail.operators.tree_hashes import cut_into_ranges
+from clicktrail.sources.byte_ranges import RANGE_BYTES, can_stream, streamed_sha256
 from clicktrail.sources.storage import Location
 
+_MAX_READING_TASKS = 100_000
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
 # The names that Spark hides, and those of them that only the storage itself writes: markers and checksums.
@@ -59,33 +63,73 @@ def _all_files(folder: Location) -> Iterator[str]:
             yield name
 
 
-def folder_inventory(folder: Location, tolerant: bool = False) -> DataFrame:
-    """Relative file_path, size_bytes and sha256 of every file under a folder but the storage's own markers.
+def _visible_files(folder: Location, tolerant: bool = False) -> DataFrame:
+    reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=tolerant)
+    return reader.load(folder.pattern)
 
-    An empty file has no hash. A file that cannot be read is an error, or if `tolerant` has no hash either.
-    """
+
+def _file_path(folder: Location, uri: str = "_metadata.file_path") -> str:
+    """SQL for the path of a file's URI relative to `folder`."""
     root = re.sub(_SCHEME_AND_HOST, "", folder.qualified()).rstrip("/")
+    encoded = f"substring(regexp_replace({uri}, {sql_text(_SCHEME_AND_HOST)}, ''), {len(root) + 2})"
+    return f"{percent_decoded(encoded)} AS file_path"
 
-    def relative(uri: str) -> str:
-        encoded = f"substring(regexp_replace({uri}, {sql_text(_SCHEME_AND_HOST)}, ''), {len(root) + 2})"
-        return f"{percent_decoded(encoded)} AS file_path"
 
-    reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=tolerant)
-    visible = reader.load(folder.pattern)
-    hidden = [
-        (path, (folder / path).size_bytes(), file_sha256(folder / path, tolerant)) for path in hidden_files(folder)
-    ]
-    facts = (
-        visible.selectExpr(relative("_metadata.file_path"), "length AS size_bytes", "sha2(content, 256) AS sha256")
-        .union(visible.selectExpr(relative("_metadata.file_path"), "length", "NULL"))
-        .union(scanned_files(visible).selectExpr(relative("uri"), "0L", "NULL"))
+def _listing(folder: Location, visible: DataFrame, hidden: Sequence[tuple[str, int, str | None]]) -> DataFrame:
+    """Rows of file_path, size_bytes and sha256 for `_per_file`, without reading any file."""
+    return (
+        visible.selectExpr(_file_path(folder), "length AS size_bytes", "string(NULL) AS sha256")
+        .union(scanned_files(visible).selectExpr(_file_path(folder, "uri"), "0L", "NULL"))
         .union(literal_rows(folder.spark, hidden, "file_path string, size_bytes bigint, sha256 string"))
     )
+
+
+def _per_file(facts: DataFrame) -> DataFrame:
     return facts.groupBy("file_path").agg(
         F.expr("max(size_bytes) AS size_bytes"), F.expr("max(if(size_bytes > 0, sha256, NULL)) AS sha256")
     )
 
 
+def _in_tasks(work: DataFrame, folder: Location, range_bytes: int) -> DataFrame:
+    """Rows that each stand for much reading, dealt over tasks by the folder's bytes and not by their own."""
+    return work.repartition(min(folder.size_bytes() // range_bytes + 1, _MAX_READING_TASKS))
+
+
+def folder_inventory(folder: Location, tolerant: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Relative file_path, size_bytes and sha256 of every file under a folder but the storage's own markers.
+
+    An empty file has no hash. A file that cannot be read is an error, or if `tolerant` has no hash either. A task
+    loads a file of up to `range_bytes`; a larger one streams through it wherever the storage `can_stream`.
+    """
+    loaded_up_to = range_bytes if can_stream(folder) and folder.size_bytes() > range_bytes else sys.maxsize
+    visible = _visible_files(folder, tolerant)
+    sizes = {path: (folder / path).size_bytes() for path in hidden_files(folder)}
+    hidden = [
+        (path, size, file_sha256(folder / path, tolerant) if size <= loaded_up_to else None)
+        for path, size in sizes.items()
+    ]
+    listing = _listing(folder, visible, hidden)
+    loaded = visible.where(f"length <= {loaded_up_to}").selectExpr(_file_path(folder), "length", "sha2(content, 256)")
+    facts = listing.union(loaded)
+    if loaded_up_to == range_bytes:
+        large = _in_tasks(listing.where(f"size_bytes > {range_bytes}"), folder, range_bytes)
+        streamed = streamed_sha256(folder, "file_path", "0", "size_bytes", tolerant)
+        facts = facts.union(large.withColumn("sha256", streamed))
+    return _per_file(facts)
+
+
+def range_inventory(folder: Location, tolerant: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The same files as ranges: file_path, range_no, first_byte, size_bytes and sha256. An empty file has one range.
+
+    The ranges of one file are hashed by as many tasks, so the largest file takes no longer than any other.
+    """
+    hidden = [(path, (folder / path).size_bytes(), None) for path in hidden_files(folder)]
+    ranges = cut_into_ranges(_per_file(_listing(folder, _visible_files(folder), hidden)).drop("sha256"), range_bytes)
+    return _in_tasks(ranges, folder, range_bytes).withColumn(
+        "sha256", streamed_sha256(folder, "file_path", "first_byte", "size_bytes", tolerant)
+    )
+
+
 def file_sha256(file: Location, tolerant: bool = False) -> str | None:
     """The SHA-256 of one small file. If it cannot be read, that is an error, or None if `tolerant`."""
     try:
