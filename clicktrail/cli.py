@@ -1,8 +1,9 @@
-"""Run a clicktrail job. Exit status: 0 on success, 1 if a check fails, 2 if an input is missing."""
+"""Run a clicktrail job. Exit status: 0 on success, 1 if a check fails, 2 if an input is missing or unknown."""
 
 from __future__ import annotations
 
 import argparse
+import csv
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -11,12 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.contract import CANONICAL_ORDER, SHOP_CONTRACT, Contract
-from clicktrail.errors import GateFailure
+from clicktrail.errors import GateFailure, UnknownSummary
 from clicktrail.operators.counting import literal_rows
-from clicktrail.plans import description, full_run, intake, provenance, scoring, training, updates, verification
+from clicktrail.plans import chains, description, full_run, intake, provenance, scoring, training, updates, verification
 from clicktrail.plans.clean_table import CleanTable
+from clicktrail.plans.graded_intake import grade_exports
+from clicktrail.plans.growing_description import GrowingDescription
 from clicktrail.plans.runs import Run, job_output, latest_output
+from clicktrail.plans.summaries import SUMMARY_NAMES, read_summary
 from clicktrail.session import build_session
+from clicktrail.severities import ALL_FATAL, Severities
 from clicktrail.sources.csv_tables import export_sorted_csv
 from clicktrail.sources.exports import read_export_files
 from clicktrail.sources.storage import Location
@@ -45,10 +50,15 @@ _ARGUMENTS = {
     "requests": {"help": "Parquet table of scoring requests"},
     "run": {"help": "folder of a completed run"},
     "trained": {"help": "output folder of the job that trained a model"},
+    "chain": {"help": "folder of a saved chain, such as chains/random_forest in the output of fit-chains"},
+    "described": {"help": "folder of a run, or output folder of a job, that stored a description"},
+    "name": {"help": f"one of {', '.join(SUMMARY_NAMES)}"},
+    "folder": {"help": "folder of any files"},
     "job": {"choices": _CLICK_STREAMS},
     "output": {"help": "folder for the outputs; nothing in it is overwritten"},
     "--run-id": {"required": True},
     "--codebook": {"help": "Parquet table of display labels"},
+    "--severities": {"help": 'JSON file such as {"pattern": {"*": "info"}, "range": {"price": "warning"}}'},
     "--pin-input": {"metavar": "SHA256", "help": "refuse any input but that with this hash from a manifest"},
     "--clean-only": {"action": "store_true", "help": "stop after the clean table; start again to finish"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
@@ -112,6 +122,16 @@ def validate(call: Invocation) -> None:
         raise GateFailure("validate", rules, f"{refused} files have issues", f"See {latest_output(call.output).path}.")
 
 
+def grade(call: Invocation) -> None:
+    """Report each export file's issues as fatal, warning or info, and store the rows of all without a fatal one."""
+    path = call.args.severities
+    severities = Severities(call.existing(path).read_json()) if path else ALL_FATAL
+    if refused := grade_exports(call.lines(), call.output, severities, call.contract).where("fatal_count > 0").count():
+        folder = latest_output(call.output)
+        (rules,) = (folder / "issues").read_table().where("severity = 'fatal'").selectExpr("collect_set(rule)").first()
+        raise GateFailure("validate", rules, f"{refused} files have fatal issues", f"See {folder.path}.")
+
+
 def clean(call: Invocation) -> None:
     """Turn export files into a clean table, refusing whole files that break the contract."""
     intake.clean_exports(call.lines(), call.output, call.contract)
@@ -132,6 +152,19 @@ def describe(call: Invocation) -> None:
     description.describe_exports(call.lines(), call.codebook(), call.output, call.args.run_id, call.contract)
 
 
+def describe_more(call: Invocation) -> None:
+    """Add the export files not yet seen to a stored description, and bring its summaries up to date."""
+    GrowingDescription(call.output, call.contract).load(call.lines(), call.codebook())
+
+
+def summary(call: Invocation) -> None:
+    """Print one stored summary as CSV."""
+    folder = call.existing(call.args.described)
+    stage = folder / "describe"
+    table = read_summary(latest_output(stage if stage.exists() else folder), call.args.name)
+    csv.writer(sys.stdout, lineterminator="\n").writerows([table.columns, *sorted(table.collect())])
+
+
 def features(call: Invocation) -> None:
     """Clean export files and build their feature table, as a run that can be stopped and started again."""
     full_run.run_to_features(Run(call.output, call.args.run_id), call.lines(), call.contract, call.args.clean_only)
@@ -142,6 +175,16 @@ def train(call: Invocation) -> None:
     training.train_models(call.clean_table(), call.output, contract=call.contract, codebook=call.codebook())
 
 
+def fit_chains(call: Invocation) -> None:
+    """Fit and save each model family as one chain from clean clicks to predictions."""
+    chains.fit_chains(call.clean_table(), call.output, contract=call.contract)
+
+
+def score_clicks(call: Invocation) -> None:
+    """Predict the category after every click of a clean table, with a verified chain."""
+    chains.score_clicks(call.existing(call.args.chain), call.clean_table(), call.output)
+
+
 def run(call: Invocation) -> None:
     """Validate, describe and train as one gated run that ends in a manifest."""
     opened = Run(call.output, call.args.run_id)
@@ -153,6 +196,11 @@ def verify(call: Invocation) -> None:
     verification.verify_run(call.existing(call.args.run), call.output)
 
 
+def inventory(call: Invocation) -> None:
+    """Hash a folder's files range by range, and list the ranges that have changed since its last inventory."""
+    verification.take_inventory(call.existing(call.args.folder), call.output)
+
+
 def publish(call: Invocation) -> None:
     """Publish a trained model, if its metrics, feature table and clean table still match its record."""
     provenance.publish_model(latest_output(call.existing(call.args.trained)), call.clean_table())
@@ -207,14 +255,20 @@ def stream_requests(call: Invocation) -> None:
 
 _COMMANDS: dict[Callable[[Invocation], None], Sequence[str]] = {
     validate: ("exports", "output"),
+    grade: ("exports", "output", "--severities"),
     clean: ("exports", "output"),
     quarantine: ("log", "output"),
     accept: ("log", "output"),
     describe: ("exports", "output", "--run-id", "--codebook"),
+    describe_more: ("exports", "output", "--codebook"),
+    summary: ("described", "name"),
     features: ("exports", "output", "--run-id", "--clean-only"),
     train: ("clean", "output", "--codebook"),
+    fit_chains: ("clean", "output"),
+    score_clicks: ("chain", "clean", "output"),
     run: ("exports", "output", "--run-id", "--codebook", "--pin-input"),
     verify: ("run", "output"),
+    inventory: ("folder", "output"),
     publish: ("trained", "clean"),
     score: ("model", "requests", "output", "--codebook"),
     export: ("clean", "output"),
@@ -247,6 +301,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except FileNotFoundError as missing:
         print(f"input not found: {missing}", file=sys.stderr)
         return INPUT_MISSING
+    except UnknownSummary as unknown:
+        print(unknown, file=sys.stderr)
+        return INPUT_MISSING
     except GateFailure as failure:
         print(json.dumps(failure.report(), indent=2), file=sys.stderr)
         return CHECK_FAILED

@@ -64,3 +64,20 @@ def test_from_a_click_log_to_corrected_exported_and_streamed_tables(tmp_path, aw
     resent = table_path(awkward_tables, "resent_clicks")
     assert cli("resend", tmp_path / "clean", resent, tmp_path / "corrected") == SUCCESS
     assert cli("stream-clicks", "quality", next(tmp_path.glob("clean/*/quarantine")), tmp_path / "quality") == SUCCESS
+
+
+def test_only_a_fatal_issue_fails_a_graded_validation(tmp_path):
+    (tmp_path / "levels.json").write_text('{"range": {"price": "warning"}}')
+    exports = exports_of(tmp_path / "in", [click(price=0)])
+    assert cli("grade", exports, tmp_path / "out", "--severities", tmp_path / "levels.json") == SUCCESS
+    assert cli("grade", exports, tmp_path / "out") == CHECK_FAILED
+
+
+def test_a_summary_of_a_growing_description_is_printed_by_name(tmp_path, capsys):
+    assert cli("describe-more", exports_of(tmp_path / "in", [click(month=5)]), tmp_path / "described") == SUCCESS
+    assert cli("summary", tmp_path / "described", "month_coverage") == SUCCESS
+    assert capsys.readouterr().out == "place,item,label,amount,pct\n1,5,,1,100.0\n"
+    assert cli("summary", tmp_path / "described", "revenue") == INPUT_MISSING
+    assert "top_countries" in capsys.readouterr().err
+    assert cli("summary", tmp_path / "in", "top_countries") == INPUT_MISSING
+    assert "summaries/top_countries.csv" in capsys.readouterr().err
