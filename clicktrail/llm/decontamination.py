@@ -1,19 +1,19 @@
 """Finding benchmark items in a corpus, word for word or paraphrased, by latent semantic retrieval.
 
-Documents and items are cut into overlapping passages, weighted by TF-IDF and projected into the space that a
-randomised SVD of all passages gives. A passage whose cosine with a passage of an item is high is a candidate, and the
-words around it are then compared with the item's: by their longest common subsequence, and for the item's answer.
-A cosine rests on rare words, while that comparison counts all words alike. So a passage is also a candidate, whatever
-its cosine, if enough of the item's words stand around it that the comparison could succeed.
+Documents and items are cut into overlapping passages of one size, weighted by TF-IDF and projected into the one space
+that a randomised SVD of them all gives. A passage whose cosine with a passage of an item is high there is a candidate,
+and the words around it are then compared with the item's: by their longest common subsequence, and for the answer.
+A quotation of common words has a low cosine, so runs of an item's words are also looked up exactly.
 The corpus is read three times, for frequencies, SVD and search, and no text is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,39 +32,46 @@ from clicktrail.llm.latent_space import (
     terms_of,
     words_of,
 )
-from clicktrail.llm.shared_words import Clue, Clues, Sightings
+from clicktrail.llm.word_overlap import RunTable, common_subsequence, heaviest_subsequence, shares_run
 
 _LEAK = "item_id bigint, evidence string, overlap double, cosine double"
-_QUERIES_AT_ONCE = 256
+_PROBES_AT_ONCE = 256
+_PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """How candidates are found, and what makes one a leak.
 
-    A document's passages have `2 * block_words` words, and an item's twice as many. A candidate leaks
+    Passages have `2 * block_words` words. One is retrieved if its cosine with an item's is `min_latent_cosine` in the
+    space of `rank` dimensions, and confirmed if they share two words beside stop words and their exact cosine is
+    `min_cosine`. With its surroundings it is then compared with a *stretch* of the item: twice as many words around
+    the item's passage, or all that it has. It leaks
 
-    - `verbatim` if it has `verbatim_words` words of an item in a row, or the whole of a shorter item;
-    - as a `paraphrase` if it has the share `paraphrase_overlap` of an item passage's words, in their order;
-    - by its `answer` if it has the share `answer_overlap`, and the item's answer stands nearby.
+    - `verbatim` if it has `verbatim_words` words of the item in a row, or the whole of a shorter item;
+    - as a `paraphrase` if words of the stretch that it has, in their order, bear the share `paraphrase_overlap` of
+      the stretch's inverse document frequencies, so that function words alone prove nothing;
+    - by its `answer` if they bear the share `answer_overlap`, and the item's answer stands nearby.
 
-    The last two also need `min_words` words in common. An item of fewer words than that counts only whole and word for
-    word, however short. A benchmark of more than `index_bytes` is searched in parts of about that size.
-
-    Every passage that meets a rule, with as many words on either side as the item passage and its answer have, is a
-    candidate. `min_cosine` only adds others. Up to four candidates in a row are compared as one stretch.
+    The last two also need `min_words` words in common. No verbatim leak is missed; the others depend on retrieval.
+    The space is fitted once. Its items go to the tasks in blocks of about `index_bytes`, at one search pass each.
     """
 
     block_words: int = 16
     rank: int = 96
     svd_passes: int = 1
+    min_latent_cosine: float = 0.1
     min_cosine: float = 0.2
     verbatim_words: int = 13
     paraphrase_overlap: float = 0.6
     answer_overlap: float = 0.4
     closing_words: int = 4
     min_words: int = 10
-    index_bytes: int = 4 << 20
+    index_bytes: int = 8 << 20
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.verbatim_words <= 2 * self.block_words:
+            raise ValueError("a verbatim run must fit in a passage")
 
 
 def find_leaks(
@@ -89,14 +96,24 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("bigint"), unicode_of("text").alias("text"), answer.alias("answer"))
     items = items.distinct()
     size = items.selectExpr("sum(16 + octet_length(text) + octet_length(answer))").first()[0] or 0
-    parts = math.ceil(size / search.index_bytes)
+    blocks = range(math.ceil(size / search.index_bytes))
+
+    @lru_cache(maxsize=1)
+    def block(number: int) -> _Items:
+        return _Items.of(items.where(f"pmod(xxhash64(item_id, text), {len(blocks)}) = {number}").toArrow())
+
+    def item_passages() -> Iterator[Passages]:
+        for listed in map(block, blocks):
+            yield from passages_of(listed.words, listed.offsets, search.block_words, vocabulary)
 
     found = [texts.limit(0).selectExpr("doc_id", f"inline(CAST(array() AS array<struct<{_LEAK}>>))")]
-    frequencies = inverse_frequencies(texts.select("text")) if parts else None
-    for part in range(parts):
-        listed = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").toArrow().sort_by("item_id")
-        if index := _Index.build(listed, texts.select("text"), frequencies, search):
-            found.append(_search(texts, index))
+    asked = reduce(np.union1d, (terms_of(listed.words) for listed in map(block, blocks)), np.zeros(0, np.int32))
+    if len(asked):
+        vocabulary = Vocabulary.of(asked, inverse_frequencies(texts.select("text")))
+        space = search.block_words, item_passages, vocabulary, search.rank, search.svd_passes
+        projection = latent_basis(texts.select("text"), *space) * vocabulary.column_weights
+        indexes = (_Index.build(listed, vocabulary, projection, search) for listed in map(block, blocks) if listed.ids)
+        found += (_search(texts, index) for index in indexes)
     return reduce(DataFrame.union, found)
 
 
@@ -119,169 +136,149 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame, *, id_column: str = "do
 
 
 def _search(texts: DataFrame, index: _Index) -> DataFrame:
+    """The leaks of one block's items. They are stored, so that no executor holds two blocks at once."""
     shared = texts.sparkSession.sparkContext.broadcast(index)
     schema = f"leaks array<struct<{_LEAK}>>"
     searched = with_computed(texts, F.col("text"), lambda batch: [shared.value.leaks(batch)], schema, SLICE_BYTES)
-    return searched.selectExpr("doc_id", "inline(leaks)")
+    leaks = stored(searched.selectExpr("doc_id", "inline(leaks)"))
+    shared.destroy()
+    return leaks
 
 
-@dataclass(frozen=True)
-class _Query:
-    """One passage of an item."""
+class _Items(NamedTuple):
+    """The items of a block that have a word, with their words and those of their stated answers."""
 
-    item_id: int | None
+    ids: list[int | None]
     words: np.ndarray
-    answer: np.ndarray
+    offsets: np.ndarray
+    answers: np.ndarray
+    answer_offsets: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table) -> _Items:
+        items = items.filter(np.diff(words_of(items["text"].combine_chunks())[1]) > 0).sort_by("item_id")
+        texts, answers = (words_of(items[name].combine_chunks()) for name in ("text", "answer"))
+        return cls(items["item_id"].to_pylist(), *texts, *answers)
+
+    def answer(self, item: int, closing_words: int) -> np.ndarray:
+        stated = self.answers[self.answer_offsets[item] : self.answer_offsets[item + 1]]
+        return stated if len(stated) else self.words[self.offsets[item] : self.offsets[item + 1]][-closing_words:]
+
 
-    @property
-    def reach(self) -> int:
-        """How many words on either side of a document's passage are compared too."""
-        return len(self.words) + len(self.answer)
+class _Probes(NamedTuple):
+    """The items' passages. Each is a column of latent `vectors`, and a row of `terms` with their TF-IDF `entries`."""
 
-    def clues(self, search: LeakSearch, frequencies: np.ndarray) -> tuple[Clue, ...]:
-        """What the rules ask at the least: a verbatim run, the answer, and the words of either overlap."""
-        size, rarities = len(self.words), frequencies[terms_of(self.words)]
-        opening = self.answer[: search.verbatim_words]
-        overlaps = (
-            Clue.at_least(max(math.ceil(share * size), search.min_words, 1), self.words, rarities)
-            for share in (search.paraphrase_overlap, search.answer_overlap)
-        )
-        verbatim = Clue.any_run(self.words, min(search.verbatim_words, size))
-        return verbatim, Clue.any_run(opening, len(opening)), *overlaps
+    vectors: np.ndarray
+    terms: np.ndarray
+    entries: np.ndarray
+    items: np.ndarray
+    stretch_starts: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Index:
-    """A part of the benchmark in the latent space, with a column of `vectors` per query.
-
-    `entries` holds the queries' own TF-IDF entries, times their column's weight, by query and column.
-    `clues` holds all queries' clues of each kind, in the order of `_Query.clues`.
-    """
+    """A block of the benchmark in the latent space, and its `runs` of words, each owned by the probe it starts in."""
 
     search: LeakSearch
     vocabulary: Vocabulary
     projection: np.ndarray
-    queries: list[_Query]
-    vectors: np.ndarray
-    entries: arrays.HashTable
-    clues: list[Clues]
+    items: _Items
+    probes: _Probes
+    runs: RunTable
 
     @classmethod
-    def build(cls, items: pa.Table, texts: DataFrame, frequencies: np.ndarray, search: LeakSearch) -> _Index | None:
-        """None if no item has a word."""
-        items = items.filter(np.diff(words_of(items["text"].combine_chunks())[1]) > 0)
-        if not len(items):
-            return None
-        words, offsets = words_of(items["text"].combine_chunks())
-        vocabulary = Vocabulary.of(words, frequencies)
-        benchmark = list(passages_of(words, offsets, 2 * search.block_words, vocabulary))
-        basis = latent_basis(texts, search.block_words, benchmark, vocabulary, search.rank, search.svd_passes)
-        projection = basis * vocabulary.column_weights
-
-        stated, bounds = words_of(items["answer"].combine_chunks())
-        queries, ids = [], items["item_id"].to_pylist()
-        for passages in benchmark:
-            for item, start in zip(passages.texts[passages.scales > 0], passages.starts[passages.scales > 0]):
-                closing = words[offsets[item] : offsets[item + 1]][-search.closing_words :]
-                answer = stated[bounds[item] : bounds[item + 1]]
-                passage = words[start : min(start + 4 * search.block_words, offsets[item + 1])]
-                queries.append(_Query(ids[item], passage, answer if len(answer) else closing))
-        vectors = np.vstack([passages.times(projection)[passages.scales > 0] for passages in benchmark])
-        # The space keeps only a share of a query. Dividing by it makes a copy of the query score 1 at any rank.
+    def build(cls, items: _Items, vocabulary: Vocabulary, projection: np.ndarray, search: LeakSearch) -> _Index:
+        parts = []
+        for passages in passages_of(items.words, items.offsets, search.block_words, vocabulary):
+            rows = np.flatnonzero(passages.scales)
+            fields = passages.times(projection), passages.scales, passages.starts, passages.texts
+            parts.append((passages.terms_in(rows), *(field[rows] for field in fields)))
+        terms, vectors, scales, starts, owners = map(np.concatenate, zip(*parts))
+        # The space keeps only a share of a probe. Dividing by it makes a copy of the probe score 1 at any rank.
         vectors /= (vectors * vectors).sum(axis=1, keepdims=True).clip(1e-12)
-        reach = np.array([query.reach for query in queries])
-        kinds = zip(*(query.clues(search, frequencies) for query in queries))
-        clues = [Clues(kind, reach, 2 * search.block_words) for kind in kinds]
-        return cls(search, vocabulary, projection, queries, vectors.T.copy(), _entries(benchmark, vocabulary), clues)
+        latest_start = items.offsets[owners + 1] - 4 * search.block_words
+        stretches = np.maximum(np.minimum(starts - search.block_words, latest_start), items.offsets[owners])
+        probes = _Probes(vectors.T.copy(), terms, vocabulary.weights[terms] * scales[:, None], owners, stretches)
+
+        sizes = np.diff(items.offsets)
+        lengths = np.minimum(sizes, search.verbatim_words)
+        run_starts = arrays.ranges(items.offsets[:-1], sizes - lengths + 1)
+        run_owners = np.searchsorted(starts, run_starts, "right") - 1
+        runs = RunTable(items.words, run_starts, np.repeat(lengths, sizes - lengths + 1), run_owners)
+        return cls(search, vocabulary, projection, items, probes, runs)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """Per text, the strongest evidence for each item that it leaks."""
         words, offsets = words_of(texts)
         found: list[dict] = [{} for _ in range(len(texts))]
-        for text, number, first, last, cosine in self._candidates(words, offsets):
-            query = self.queries[number]
-            start, stop = first - query.reach, last + 2 * self.search.block_words + query.reach
-            nearby = words[max(start, offsets[text]) : min(stop, offsets[text + 1])]
-            if verdict := self._verify(query, nearby):
-                leak = (query.item_id, *verdict, min(cosine, 1.0))
-                found[text][query.item_id] = max(leak, found[text].get(query.item_id, leak), key=lambda row: row[2:])
+        for text, probe, first, last, cosine in self._candidates(words, offsets):
+            item, start = self.probes.items[probe], self.probes.stretch_starts[probe]
+            stretch = self.items.words[start : min(start + 4 * self.search.block_words, self.items.offsets[item + 1])]
+            answer = self.items.answer(item, self.search.closing_words)
+            reach, stop = len(stretch) + len(answer), last + 2 * self.search.block_words
+            nearby = words[max(first - reach, offsets[text]) : min(stop + reach, offsets[text + 1])]
+            if verdict := self._verify(stretch, answer, nearby):
+                leak = (item_id := self.items.ids[item], *verdict, min(cosine, 1.0))
+                found[text][item_id] = max(leak, found[text].get(item_id, leak), key=lambda row: row[2:])
         return [list(leaks.values()) for leaks in found]
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
-        """Text, query, first and last start, and best cosine of each run of up to four candidates for a query."""
+        """Text, a probe, first and last start, and best cosine of each run of up to four candidates for a stretch."""
         for passages in passages_of(words, offsets, self.search.block_words, self.vocabulary):
             fours = (passages.starts - offsets[passages.texts]) // (4 * self.search.block_words)
-            for numbers, rows in self._pairs(passages, words, offsets):
-                bounds = arrays.groups(numbers, passages.texts[rows], rows - np.arange(len(rows)), fours[rows])
+            for probes, rows in self._pairs(passages, words):
+                order = np.lexsort((rows, self.probes.stretch_starts[probes]))
+                probes, rows = probes[order], rows[order]
+                adjoining = np.cumsum(np.diff(rows, prepend=0) > 1)
+                bounds = arrays.groups(self.probes.stretch_starts[probes], passages.texts[rows], adjoining, fours[rows])
                 first, last = rows[bounds[:-1]], rows[bounds[1:] - 1]
-                best = np.maximum.reduceat(self._cosines(passages, numbers, rows), bounds[:-1])
-                fields = passages.texts[first], numbers[bounds[:-1]], *passages.starts[[first, last]], best
+                best = np.maximum.reduceat(self._cosines(passages, probes, rows), bounds[:-1])
+                fields = passages.texts[first], probes[bounds[:-1]], *passages.starts[[first, last]], best
                 yield from zip(*(field.tolist() for field in fields))
 
-    def _pairs(self, passages: Passages, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The queries and passages, in order, that are near each other or share enough words for a rule."""
+    def _pairs(self, passages: Passages, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Probes and passages that are near each other, and then those that share a run. None comes empty."""
         if not len(rows := np.flatnonzero(passages.scales)):
             return
-        latent, starts = passages.times(self.projection)[rows], passages.starts[rows]
-        runs, answers, most_words, some_words = (Sightings(clues, words, offsets, starts) for clues in self.clues)
-        for base in range(0, len(self.queries), _QUERIES_AT_ONCE):
-            cosines = latent @ self.vectors[:, base : base + _QUERIES_AT_ONCE]
-            queries = base + np.arange(cosines.shape[1])
-            at, numbers = np.divmod(np.flatnonzero(cosines >= self.search.min_cosine), len(queries))
-            # The latent cosine is an estimate. The true one is cheap, and spares most comparisons of words.
-            is_near = self._cosines(passages, queries[numbers], rows[at]) >= self.search.min_cosine
-            near = queries[numbers[is_near]] * len(rows) + at[is_near]
-            answered = answers.meeting(queries)
-            answered = np.intersect1d(answered, some_words.meeting(np.unique(answered // len(rows))))
-            cells = np.unique(np.concatenate([near, runs.meeting(queries), most_words.meeting(queries), answered]))
-            if len(cells):
+        latent, starts = passages.times(self.projection), passages.starts[rows]
+        for base in range(0, len(self.probes.items), _PROBES_AT_ONCE):
+            some = slice(base, base + _PROBES_AT_ONCE)
+            retrieved = latent @ self.probes.vectors[:, some] >= self.search.min_latent_cosine
+            # The latent cosine is an estimate. Two cheap confirmations spare most comparisons of words.
+            probes, at = passages.sharing(self.vocabulary.columns.take(self.probes.terms[some]))
+            probes, at = base + probes[retrieved[at, probes]], at[retrieved[at, probes]]
+            if (is_near := self._cosines(passages, probes, at) >= self.search.min_cosine).any():
+                yield probes[is_near], at[is_near]
+        for probes, places in self.runs.find(words, starts[0], starts[-1] + 2 * self.search.block_words):
+            if len(cells := np.unique(probes * len(rows) + np.searchsorted(starts, places, "right") - 1)):
                 yield cells // len(rows), rows[cells % len(rows)]
 
-    def _cosines(self, passages: Passages, numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        entries = self.entries[_cells(numbers, passages.words_in(rows))].view(np.float32)
-        return entries.reshape(-1, 2 * self.search.block_words).sum(axis=1) * passages.scales[rows]
-
-    def _verify(self, query: _Query, nearby: np.ndarray) -> tuple[str, float] | None:
-        search, size = self.search, len(query.words)
-        common = common_subsequence(query.words.tolist(), nearby.tolist())
-        if common < min(search.min_words, search.verbatim_words, size):
+    def _cosines(self, passages: Passages, probes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The TF-IDF cosines of pairs, over all terms. They depend on no other item, nor on the space."""
+        cosines = passages.scales[rows]
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            part = slice(start, start + _PAIRS_AT_ONCE)
+            asked = np.ascontiguousarray(self.probes.terms[probes[part]].T)
+            counts = np.zeros(asked.shape, np.min_scalar_type(len(asked)))
+            for terms in np.ascontiguousarray(passages.terms_in(rows[part]).T):
+                counts += (asked == terms).view(np.uint8)
+            products = self.probes.entries[probes[part]].T * self.vocabulary.weights.take(asked) * counts
+            cosines[part] *= products.sum(axis=0)
+        return cosines
+
+    def _verify(self, stretch: np.ndarray, answer: np.ndarray, nearby: np.ndarray) -> tuple[str, float] | None:
+        search, run = self.search, min(self.search.verbatim_words, len(stretch))
+        common = common_subsequence(stretch.tolist(), nearby.tolist())
+        if common < min(search.min_words, run):
             return None
-        if shares_run(query.words, nearby, min(search.verbatim_words, size)):
-            return "verbatim", common / size
+        weights = self.vocabulary.weights[terms_of(stretch)].astype(np.float64)
+        overlap = 1.0 if common == len(stretch) else heaviest_subsequence(stretch, weights / weights.sum(), nearby)
+        if shares_run(stretch, nearby, run):
+            return "verbatim", overlap
         if common < search.min_words:
             return None
-        if common >= search.paraphrase_overlap * size:
-            return "paraphrase", common / size
-        if common >= search.answer_overlap * size and shares_run(query.answer, nearby, len(query.answer)):
-            return "answer", common / size
+        if overlap >= search.paraphrase_overlap:
+            return "paraphrase", overlap
+        if overlap >= search.answer_overlap and shares_run(answer, nearby, len(answer)):
+            return "answer", overlap
         return None
-
-
-def _cells(queries: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return (queries[:, None] << 16 | columns).ravel().view(np.uint64)
-
-
-def _entries(benchmark: Sequence[Passages], vocabulary: Vocabulary) -> arrays.HashTable:
-    columns = np.vstack([passages.words_in(np.flatnonzero(passages.scales)) for passages in benchmark])
-    scales = np.concatenate([passages.scales[passages.scales > 0] for passages in benchmark])
-    cells, counts = np.unique_counts(_cells(np.arange(len(columns)), columns)[columns.ravel() > 0])
-    entries = counts * scales[cells >> 16] * vocabulary.column_weights[cells & 0xFFFF, 0] ** 2
-    return arrays.HashTable(cells, entries.astype(np.float32).view(np.int32), absent=0)
-
-
-def common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with a row of the usual table as the bits of one integer."""
-    places: dict[int, int] = {}
-    for place, word in enumerate(left):
-        places[word] = places.get(word, 0) | 1 << place
-    row = everywhere = (1 << len(left)) - 1
-    for matches in filter(None, map(places.get, right)):
-        taken = row & matches
-        row = (row + taken | row - taken) & everywhere
-    return len(left) - row.bit_count()
-
-
-def shares_run(left: np.ndarray, right: np.ndarray, length: int) -> bool:
-    """Whether `length` words of `left` in a row also stand in a row in `right`."""
-    searched = right.tobytes()
-    return any(left[start : start + length].tobytes() in searched for start in range(len(left) - length + 1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame
 from clicktrail.llm import arrays
 from clicktrail.llm.frames import sum_over_texts
 
-# Words are hashed into this many terms. Only the benchmark's terms can add to a cosine, so only they get a column
-# of the matrix; beyond the most columns, they share them. Both numbers bound what is broadcast.
+# Words are hashed into this many terms. The matrix has a column for each term of the benchmark and for the commonest
+# of the corpus, which occur often enough for the SVD to relate them. Beyond the most columns, rare terms share them.
 TERMS = 1 << 20
+CORPUS_COLUMNS = 1 << 12
 MAX_COLUMNS = (1 << 15) - 1
 
 SLICE_BYTES = 1 << 18
 _BLOCKS_AT_ONCE = 4096
 
-# The commonest terms make up half of any text, so they are counted per block and multiplied as a dense matrix.
-_DENSE_COLUMNS = 48
+# The very commonest terms would take up most dimensions and bring all passages of a language near one another. They
+# get no column, provided that so many documents show them to be common.
+STOP_TERMS = 128
+_STOP_DOCUMENTS = 100
 
 # First bytes in UTF-8 of the Latin-1 signs, of the signs from U+2000 on, and of the ideographs and kana.
 _LATIN_SIGNS, _GENERAL_SIGNS, _IDEOGRAPHS = 0xC2, 0xE2, range(0xE3, 0xEA)
@@ -70,16 +73,20 @@ class Vocabulary:
     column_weights: np.ndarray
 
     @classmethod
-    def of(cls, benchmark_words: np.ndarray, frequencies: np.ndarray) -> Vocabulary:
-        terms = np.unique(terms_of(benchmark_words))
-        terms = terms[np.argsort(frequencies[terms], kind="stable")]
+    def of(cls, benchmark_terms: np.ndarray, frequencies: np.ndarray) -> Vocabulary:
+        occurring = np.flatnonzero(frequencies < frequencies.max())
+        commonest = occurring[np.argsort(frequencies[occurring], kind="stable")[:CORPUS_COLUMNS]]
+        is_stop = frequencies[commonest[:STOP_TERMS]] < frequencies.max() - np.log(_STOP_DOCUMENTS)
+        terms = np.union1d(benchmark_terms, commonest)
+        if len(terms) > is_stop.sum():
+            terms = np.setdiff1d(terms, commonest[:STOP_TERMS][is_stop])
+        terms, places = terms[np.argsort(frequencies[terms], kind="stable")], np.arange(len(terms))
+        places[MAX_COLUMNS:] = CORPUS_COLUMNS + places[MAX_COLUMNS:] % (MAX_COLUMNS - CORPUS_COLUMNS)
         columns = np.zeros(TERMS + 1, np.uint16)
-        columns[terms] = 1 + np.arange(len(terms)) % MAX_COLUMNS
-        sharing = np.bincount(columns[terms], minlength=_DENSE_COLUMNS).clip(1)
-        column_weights = np.bincount(columns[terms], frequencies[terms], _DENSE_COLUMNS) / sharing
-        weights = np.append(frequencies, np.float32(0))
-        weights[terms] = column_weights[columns[terms]]
-        return cls(weights, columns, column_weights.astype(np.float32)[:, None])
+        columns[terms] = 1 + places
+        sharing = np.bincount(columns[terms]).clip(1)
+        column_weights = np.bincount(columns[terms], frequencies[terms]) / sharing
+        return cls(np.append(frequencies, np.float32(0)), columns, column_weights.astype(np.float32)[:, None])
 
 
 @dataclass(frozen=True)
@@ -90,28 +97,29 @@ class Passages:
     `starts` gives that passage's first word among those of all texts, and `texts` the text that it lies in.
     """
 
+    terms: np.ndarray
     columns: np.ndarray
     scales: np.ndarray
     starts: np.ndarray
     texts: np.ndarray
 
     @cached_property
-    def _common_counts(self) -> np.ndarray:
-        """Per block, how often it has each of the commonest columns."""
-        cells = self.columns * (self.columns < _DENSE_COLUMNS) + _DENSE_COLUMNS * np.arange(len(self.columns))[:, None]
-        counts = np.bincount(cells.ravel(), minlength=len(cells) * _DENSE_COLUMNS)
-        return counts.astype(np.float32).reshape(-1, _DENSE_COLUMNS)[:, 1:]
+    def _by_block(self) -> tuple[np.ndarray, np.ndarray]:
+        """The block and column of each word that has a column."""
+        places = np.flatnonzero(self.columns)
+        return places // self.columns.shape[1], self.columns.take(places)
 
     @cached_property
-    def _rare_words(self) -> tuple[np.ndarray, np.ndarray]:
-        """The block and column of each other word that has a column."""
-        places = np.flatnonzero(self.columns >= _DENSE_COLUMNS)
-        return places // self.columns.shape[1], self.columns.take(places)
+    def _by_column(self) -> tuple[np.ndarray, np.ndarray]:
+        """The same as column and block, in the order of the columns."""
+        blocks, columns = self._by_block
+        order = np.argsort(columns, kind="stable")
+        return columns[order], blocks[order]
 
     def times(self, weighted: np.ndarray) -> np.ndarray:
         """The product with a matrix that has a row per column, already multiplied by that column's weight."""
-        of_block = self._common_counts @ weighted[1:_DENSE_COLUMNS]
-        _add_rows(of_block, *self._rare_words, weighted)
+        of_block = np.zeros((len(self.columns), weighted.shape[1]), np.float32)
+        _add_rows(of_block, *self._by_block, weighted)
         return (of_block[:-1] + of_block[1:]) * self.scales[:, None]
 
     def add_transposed_times(self, rows: np.ndarray, total: np.ndarray) -> None:
@@ -119,14 +127,23 @@ class Passages:
         of_block = np.zeros((len(self.columns), rows.shape[1]), np.float32)
         of_block[1:] = rows = rows * self.scales[:, None]
         of_block[:-1] += rows
-        total[1:_DENSE_COLUMNS] += self._common_counts.T @ of_block
-        blocks, columns = self._rare_words
-        order = np.argsort(columns, kind="stable")
-        _add_rows(total, columns[order], blocks[order], of_block)
+        _add_rows(total, *self._by_column, of_block)
+
+    def sharing(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row of a matrix of columns, with each passage that has two or more words in those columns."""
+        columns, blocks = self._by_column
+        first, stop = (np.searchsorted(columns, wanted.ravel(), side) for side in ("left", "right"))
+        rows = np.repeat(np.arange(wanted.size) // wanted.shape[1], stop - first)
+        hits = rows * (len(self.columns) + 1) + blocks[arrays.ranges(first, stop - first)]
+        # A block is in the passage that starts with it and in the one before. These are numbered from 1 here.
+        hits = np.sort(np.append(hits, hits + 1))
+        rows, passages = np.divmod(hits[1:][hits[1:] == hits[:-1]], len(self.columns) + 1)
+        exists = (passages > 0) & (passages <= len(self.scales)) & arrays.changes(rows, passages)
+        return rows[exists], passages[exists] - 1
 
-    def words_in(self, passages: np.ndarray) -> np.ndarray:
-        """The columns of the words of some passages, a row for each."""
-        return np.hstack([self.columns[passages], self.columns[passages + 1]])
+    def terms_in(self, passages: np.ndarray) -> np.ndarray:
+        """The terms of the words of some passages, a row for each."""
+        return np.hstack([self.terms[passages], self.terms[passages + 1]])
 
 
 def _add_rows(total: np.ndarray, targets: np.ndarray, sources: np.ndarray, matrix: np.ndarray) -> None:
@@ -158,11 +175,16 @@ def passages_of(words: np.ndarray, offsets: np.ndarray, block_words: int, vocabu
         norms = np.sqrt(np.bincount(at // (2 * block_words), entries * entries))
         is_passage = (texts[part][:-1] == texts[part][1:]) & (norms > 0)
         scales = np.divide(1, norms, out=np.zeros(len(norms), np.float32), where=is_passage)
-        yield Passages(vocabulary.columns.take(terms[part]), scales, starts[part][:-1], texts[part][:-1])
+        yield Passages(terms[part], vocabulary.columns.take(terms[part]), scales, starts[part][:-1], texts[part][:-1])
 
 
 def latent_basis(
-    texts: DataFrame, block_words: int, benchmark: list[Passages], vocabulary: Vocabulary, rank: int, passes: int = 1
+    texts: DataFrame,
+    block_words: int,
+    benchmark: Callable[[], Iterable[Passages]],
+    vocabulary: Vocabulary,
+    rank: int,
+    passes: int = 1,
 ) -> np.ndarray:
     """The leading right singular vectors of the passages of corpus and benchmark, the two weighing the same.
 
@@ -185,7 +207,7 @@ def latent_basis(
 
     def by_benchmark(weighted: np.ndarray) -> np.ndarray:
         total = np.zeros(weighted.shape)
-        for passages in benchmark:
+        for passages in benchmark():
             add_share(total, passages, weighted)
         return mean_product(total)
 

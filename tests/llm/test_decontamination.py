@@ -1,5 +1,6 @@
 """The benchmark items and answers here are made up for the tests."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -12,15 +13,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from clicktrail.llm import latent_space
-from clicktrail.llm.decontamination import (
-    LeakSearch,
-    common_subsequence,
-    contamination_report,
-    drop_contaminated,
-    find_leaks,
-)
+from clicktrail.llm.decontamination import LeakSearch, contamination_report, drop_contaminated, find_leaks
 from clicktrail.llm.frames import stored
 from clicktrail.llm.queries import benchmark_decontamination
+from clicktrail.llm.word_overlap import common_subsequence, heaviest_subsequence
 from clicktrail.operators.counting import literal_rows
 from clicktrail.sources.tables import table_path
 from tests.comparison import rows_of
@@ -39,6 +35,9 @@ def embedded(passage, seed):
 @given(st.lists(st.integers(0, 4), max_size=90), st.lists(st.integers(0, 5), max_size=90))
 def test_the_common_subsequence_equals_the_plain_table(left, right):
     assert common_subsequence(left, right) == brute_force.common_subsequence(left, right)
+    weights = [1.0 + word**2 for word in left]
+    heaviest = heaviest_subsequence(*map(np.array, (left, weights, right)))
+    assert heaviest == brute_force.heaviest_subsequence(left, weights, right)
 
 
 def test_words_ignore_case_and_punctuation_and_ideographs_stand_alone():
@@ -52,18 +51,19 @@ def test_the_distributed_svd_finds_the_leading_directions_of_the_dense_matrix(sp
     items = [prose(seed, 16, topics[seed % 3]) for seed in range(100, 109)]
     texts = documents(spark, enumerate(corpus)).select("text").repartition(3)
     hashes, offsets = latent_space.words_of(pa.array(items))
-    vocabulary = latent_space.Vocabulary.of(hashes, latent_space.inverse_frequencies(texts))
+    vocabulary = latent_space.Vocabulary.of(latent_space.terms_of(hashes), latent_space.inverse_frequencies(texts))
     benchmark = list(latent_space.passages_of(hashes, offsets, 8, vocabulary))
-    basis = latent_space.latent_basis(texts, 8, benchmark, vocabulary, rank=3, passes=4)
+    basis = latent_space.latent_basis(texts, 8, lambda: benchmark, vocabulary, rank=3, passes=4)
 
-    columns = dict(zip(" ".join(items).split(), vocabulary.columns[latent_space.terms_of(hashes)]))
+    hashes, _ = latent_space.words_of(pa.array(items + corpus))
+    columns = dict(zip(" ".join(items + corpus).split(), vocabulary.columns[latent_space.terms_of(hashes)]))
     holders = Counter(word for text in corpus for word in set(text.split()))
 
     def matrix(passages):
         rows = np.zeros((len(passages), len(basis)))
         for row, passage in zip(rows, passages):
             entries = {word: n * (1 + np.log(31 / (1 + holders[word]))) for word, n in Counter(passage).items()}
-            for word in entries.keys() & columns.keys():
+            for word in entries:
                 row[columns[word]] = entries[word] / np.linalg.norm(list(entries.values()))
         return rows / np.sqrt(len(passages))
 
@@ -121,7 +121,7 @@ def test_a_benchmark_of_one_word_is_searched(spark):
     assert rows_of(leaks, "doc_id", "evidence") == [(1, "verbatim")]
 
 
-def test_recall_holds_with_far_more_items_than_dimensions_and_over_several_indexes(spark):
+def test_recall_holds_with_far_more_items_than_dimensions_and_over_several_blocks(spark):
     items = {number: prose(number, 14 + number % 46) for number in range(1, 1_201)}
     leaked = {
         number: edited(item, range(2, 60, 5) if number % 2 else (), "p") for number, item in items.items() if number % 3
@@ -133,7 +133,7 @@ def test_recall_holds_with_far_more_items_than_dimensions_and_over_several_index
     assert len(found) >= 0.99 * len(leaked)
 
 
-def test_leaks_that_keep_only_the_common_words_of_an_item_are_found(spark):
+def test_the_common_words_of_an_item_leak_only_as_a_verbatim_run(spark):
     common = [f"common{place}" for place in range(26)]
     item = " ".join([*common[:13], *(f"rare{place} {word}" for place, word in enumerate(common[13:]))])
     passages = {
@@ -146,11 +146,11 @@ def test_leaks_that_keep_only_the_common_words_of_an_item_are_found(spark):
     docs = documents(spark, {doc_id: embedded(passage, doc_id) for doc_id, passage in passages.items()})
     leaks = find_leaks(docs, benchmark_of(spark, [(1, item, "forty two")]), answer_column="answer")
     found = rows_of(leaks, "doc_id", "evidence", "cosine")
-    assert [row[:2] for row in found] == [(1, "verbatim"), (2, "paraphrase"), (3, "answer")]
+    assert [row[:2] for row in found] == [(1, "verbatim")]
     assert all(0 < cosine < LeakSearch().min_cosine for *_, cosine in found)
 
 
-def test_every_passage_that_meets_a_rule_is_found_without_the_help_of_cosines(spark):
+def test_retrieval_recalls_what_brute_force_finds_and_is_needed_for_all_but_quotations(spark):
     chance = random.Random(0)
     items = {number: words(number, chance.randint(10, 64)) for number in range(300)}
     texts = {}
@@ -161,27 +161,36 @@ def test_every_passage_that_meets_a_rule_is_found_without_the_help_of_cosines(sp
         before, after = (["pad"] * chance.choice([0, chance.randint(1, 90)]) for _ in range(2))
         texts[number] = before + spread + item[-4:] * (number % 2) + after
 
-    def meets_a_rule(item, nearby):
+    holders = Counter(word for text in texts.values() for word in set(text))
+
+    def evidence(item, nearby):
         def holds(run):
             return f" {' '.join(run)} " in f" {' '.join(nearby)} "
 
-        enough = max(10, (0.4 if holds(item[-4:]) else 0.6) * len(item))
-        runs = (item[start : start + 13] for start in range(max(len(item) - 12, 1)))
-        return any(map(holds, runs)) or common_subsequence(item, nearby) >= enough
+        if any(holds(item[start : start + 13]) for start in range(max(len(item) - 12, 1))):
+            return "quoted"
+        weights = [1 + math.log(301 / (1 + holders[word])) for word in item]
+        needed, shared = 0.4 if holds(item[-4:]) else 0.6, [word for word in nearby if word in item]
+        heavy = brute_force.heaviest_subsequence(item, weights, shared) >= needed * sum(weights)
+        return "reworded" if heavy and common_subsequence(item, shared) >= 10 else None
 
-    def leaking(width):
+    def leaking(width, *kinds):
         return {
             (number, number)
             for number, item in items.items()
             for start in range(0, max(len(texts[number]) - 16, 1), 16)
-            if meets_a_rule(item, texts[number][max(start - len(item) - 4, 0) : start + width + len(item) + 4])
+            if evidence(item, texts[number][max(start - len(item) - 4, 0) : start + width + len(item) + 4]) in kinds
         }
 
     docs = documents(spark, {number: " ".join(text) for number, text in texts.items()})
     benchmark = benchmark_of(spark, [(number, " ".join(item)) for number, item in items.items()])
-    found = set(rows_of(find_leaks(docs, benchmark, LeakSearch(min_cosine=2.0)), "doc_id", "item_id"))
-    assert leaking(32) <= found <= leaking(80)
-    assert 100 < len(found) < len(items)
+    found, unretrieved = (
+        set(rows_of(find_leaks(docs, benchmark, search), "doc_id", "item_id"))
+        for search in (LeakSearch(), LeakSearch(min_latent_cosine=1e9))
+    )
+    reworded = leaking(32, "reworded") - (quoted := leaking(32, "quoted"))
+    assert unretrieved == quoted <= found <= leaking(80, "quoted", "reworded")
+    assert len(reworded) > 100 and len(found & reworded) >= 0.9 * len(reworded)
 
 
 def test_odd_rows_ties_and_clashing_columns(spark):
