@@ -9,32 +9,54 @@ CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_
 
 
 class LicenceRule(NamedTuple):
-    """A licence applies if these sentences occur in this order, with at most `gap` unknown ones between any two."""
+    """A licence applies if these sentences occur in this order, with at most `gap` unknown ones between any two.
+
+    A `preamble` that stands as closely before them belongs to the licence, and says nothing by itself.
+    """
 
     licence: str
     category: str
     sentences: tuple[str, ...]
     gap: int = 4
+    preamble: str | None = "reserved"
 
 
-# Per SPDX identifier: its category, and the other names by which a one-sentence notice calls it.
+# Per SPDX identifier: its category, and the other names by which a one-sentence notice calls it. An identifier
+# without a version stands for a notice that gives none.
 NAMED_LICENCES = {
-    "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPLv3"),
-    "Apache-2.0": ("permissive", "Apache License, Version 2.0", 'Apache License, Version 2.0 (the "License")'),
+    "Apache-2.0": ("permissive", "Apache Software License 2.0", "Apache License"),
+    "Artistic-2.0": ("permissive",),
+    "BSD": ("permissive", "BSD-style License"),
     "BSD-2-Clause": ("permissive", "2-clause BSD License", "Simplified BSD License"),
     "BSD-3-Clause": ("permissive", "3-clause BSD License", "New BSD License", "Modified BSD License"),
     "BSL-1.0": ("permissive", "Boost Software License, Version 1.0"),
-    "CC0-1.0": ("public_domain", "CC0", "CC0 1.0 Universal", "Creative Commons Zero"),
+    "BUSL-1.1": ("proprietary", "Business Source License 1.1"),
+    "CC0-1.0": ("public_domain", "CC0", "Creative Commons Zero", "Creative Commons CC0", "Creative Commons CC0 1.0"),
+    "EPL-1.0": ("copyleft", "Eclipse Public License 1.0"),
     "EPL-2.0": ("copyleft", "Eclipse Public License 2.0"),
-    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, version 1.3"),
-    "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GNU GPL v2", "GPLv2"),
-    "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GNU GPL v3", "GPLv3"),
+    "EUPL-1.2": ("copyleft", "European Union Public Licence 1.2"),
     "ISC": ("permissive",),
-    "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPLv2.1"),
-    "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPLv3"),
-    "MIT": ("permissive", "Expat License"),
+    "MIT": ("permissive", "Expat License", "MIT-style License"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0"),
+    "ODbL-1.0": ("copyleft", "ODbL", "Open Database License"),
+    "OFL-1.1": ("copyleft", "SIL Open Font License 1.1"),
     "Unlicense": ("public_domain",),
+    "Zlib": ("permissive",),
+}
+
+# The GNU licences: the identifier of the sentence that names one without a version, its name and its versions.
+_GNU_LICENCES = {
+    "AGPL": ("gnu.affero", "Affero General Public License", ("3.0",)),
+    "GFDL": ("gnu.documentation", "Free Documentation License", ("1.2", "1.3")),
+    "GPL": ("gnu.general", "General Public License", ("1.0", "2.0", "3.0")),
+    "LGPL": ("gnu.lesser", "Lesser General Public License", ("2.1", "3.0")),
+}
+_GNU_NAMES = {short: (short, f"GNU {short}", f"GNU {name}") for short, (_, name, _) in _GNU_LICENCES.items()}
+_GNU_VERSIONS = [(short, version) for short, (*_, versions) in _GNU_LICENCES.items() for version in versions]
+NAMED_LICENCES |= {
+    f"{short}-{version}": ("copyleft", *(f"{name} version {version}" for name in _GNU_NAMES[short]))
+    for short, version in _GNU_VERSIONS
 }
 
 # The Creative Commons licences: each set of terms exists in each version.
@@ -46,11 +68,31 @@ _COMMONS_TERMS = {
     "BY-NC-SA": ("non_commercial", "Attribution-NonCommercial-ShareAlike"),
     "BY-NC-ND": ("non_commercial", "Attribution-NonCommercial-NoDerivatives"),
 }
-_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 NAMED_LICENCES |= {
-    f"CC-{terms}-{version}": (category, *(f"Creative Commons {name} {version} {ending}" for ending in ("", scope)))
+    f"CC-{terms}{version}": (category, *(f"Creative Commons {each}{version}" for each in (name, terms, f"CC {terms}")))
     for terms, (category, name) in _COMMONS_TERMS.items()
-    for version, scope in _COMMONS_VERSIONS.items()
+    for version in ("", "-1.0", "-2.0", "-2.5", "-3.0", "-4.0")
+}
+
+# The headings of the licences' full texts.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+} | {
+    f"CC-{terms}-4.0": f"Creative Commons {name} 4.0 International Public License"
+    for terms, (_, name) in _COMMONS_TERMS.items()
 }
 
 # Sentences of the licences' own texts and standard headers, by identifier. `;` and `:` end a sentence too.
@@ -91,45 +133,45 @@ _WORDINGS = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission",
     ),
-    "gnu.general": (
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation",
-    ),
-    "gnu.lesser": (
-        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
-        "published by the Free Software Foundation",
-    ),
-    "gnu.affero": (
-        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
-        "published by the Free Software Foundation",
-    ),
-    "gnu.2": ("either version 2 of the License, or (at your option) any later version",),
-    "gnu.2.1": ("either version 2.1 of the License, or (at your option) any later version",),
-    "gnu.3": ("either version 3 of the License, or (at your option) any later version",),
-    "mpl.header": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
 }
 
-SENTENCES = _WORDINGS | {
-    f"notice.{licence}": tuple(f"Licensed under {name}" for name in (licence, *names))
-    for licence, (_, *names) in NAMED_LICENCES.items()
-}
+SENTENCES = (
+    _WORDINGS
+    | {f"title.{licence}": (title,) for licence, title in _TITLES.items()}
+    | {
+        f"notice.{licence}": tuple(f"Licensed under {name}" for name in (licence, *names))
+        for licence, (_, *names) in NAMED_LICENCES.items()
+    }
+    | {
+        sentence: tuple(f"you can redistribute it and/or modify it under the {name}" for name in _GNU_NAMES[short])
+        for short, (sentence, *_) in _GNU_LICENCES.items()
+    }
+    | {
+        f"gnu.{version.removesuffix('.0')}": (
+            f"version {version} of the License",
+            f"either version {version}, or (at your option) any later version",
+            f"either version {version} of the License, or (at your option) any later version",
+        )
+        for _, version in _GNU_VERSIONS
+    }
+)
 
 # In order of precedence: a rule uses up its sentences, so that no later rule can read them differently.
 RULES = (
-    LicenceRule("BSD-3-Clause", "permissive", ("reserved", "bsd.grant", "bsd.source", "bsd.binary", "bsd.endorsement")),
     LicenceRule("BSD-3-Clause", "permissive", ("bsd.grant", "bsd.source", "bsd.binary", "bsd.endorsement")),
-    LicenceRule("BSD-2-Clause", "permissive", ("reserved", "bsd.grant", "bsd.source", "bsd.binary")),
     LicenceRule("BSD-2-Clause", "permissive", ("bsd.grant", "bsd.source", "bsd.binary")),
     LicenceRule("MIT", "permissive", ("mit.grant", "mit.notice")),
     LicenceRule("ISC", "permissive", ("isc.grant",)),
-    LicenceRule("AGPL-3.0", "copyleft", ("gnu.affero", "gnu.3"), gap=0),
-    LicenceRule("LGPL-3.0", "copyleft", ("gnu.lesser", "gnu.3"), gap=0),
-    LicenceRule("LGPL-2.1", "copyleft", ("gnu.lesser", "gnu.2.1"), gap=0),
-    LicenceRule("GPL-3.0", "copyleft", ("gnu.general", "gnu.3"), gap=0),
-    LicenceRule("GPL-2.0", "copyleft", ("gnu.general", "gnu.2"), gap=0),
-    LicenceRule("MPL-2.0", "copyleft", ("mpl.header",)),
     LicenceRule("Unlicense", "public_domain", ("unlicense.grant",)),
+    # This licence's header goes on to reserve the rights of the first developer.
+    LicenceRule("MPL-1.1", "copyleft", ("notice.MPL-1.1", "reserved"), gap=16),
+    *(
+        LicenceRule(f"{short}-{version}", "copyleft", (_GNU_LICENCES[short][0], f"gnu.{version.removesuffix('.0')}"))
+        for short, version in _GNU_VERSIONS
+    ),
+    *(LicenceRule(licence, NAMED_LICENCES[licence][0], (f"title.{licence}",)) for licence in _TITLES),
     *(LicenceRule(licence, category, (f"notice.{licence}",)) for licence, (category, *_) in NAMED_LICENCES.items()),
-    LicenceRule("LicenseRef-Public-Domain", "public_domain", ("dedicated",)),
-    LicenceRule("LicenseRef-All-Rights-Reserved", "proprietary", ("reserved",)),
+    *(LicenceRule(short, "copyleft", (sentence,)) for short, (sentence, *_) in _GNU_LICENCES.items()),
+    LicenceRule("LicenseRef-Public-Domain", "public_domain", ("dedicated",), preamble=None),
+    LicenceRule("LicenseRef-All-Rights-Reserved", "proprietary", ("reserved",), preamble=None),
 )

@@ -20,44 +20,65 @@ from pyspark.sql import functions as F
 from clicktrail.llm.frames import text_of, with_fields
 from clicktrail.llm.licence_catalogue import CATEGORIES, RULES, SENTENCES, LicenceRule
 
-# A mark before white space, except in "v. 2.0" and in an SPDX tag; the comma of the GNU headers; or an empty line.
-_SENTENCE_END = r"[.!?;:](?<!\bv\.)(?<!identifier:)(?=\s|$)|,(?=[\s#*/]++either[\s#*/]++version)|\n[ \t\r#*/]*+\n"
+# A mark before white space, except in "v. 2.0" and in a licence tag; the comma of the GNU headers; or an empty line.
+SENTENCE_END = (
+    r"[.!?;:](?<!\bv\.)(?<!identifier:)(?<!licen[cs]e:)(?<!licen[cs]e\":)(?=\s|$)"
+    r"|,(?=[\s#*/]++either[\s#*/]++version)|\n[ \t\r#*/]*+\n"
+)
+
+NOTICE = "under"
+
+# What keeps a sentence from stating the present terms of its own text.
+_DOUBT = r"(?:not?|nor|never|t|if|whether|cannot|would|should|must|was|were|formerly|previously|originally)\b"
+_GRANTED = r"(?:licen[cs]ed|released|distributed|published|available|provided|offered|shared|covered|modify it)"
+_BOUND_BY = "subject to|governed by"
+_TERMS_OF = r"(?: the terms(?: and conditions)? of)?(?: either(?: of)?)?"
 
-# Applied in turn to a lower-cased sentence, so that wordings which mean the same become equal.
-_REWRITES = (
+# Applied in turn to a lower-cased sentence, so that wordings which mean the same become equal. However a notice
+# begins, it ends up as `NOTICE` followed by the name.
+REWRITES = (
+    (r"^[^\p{L}\p{N}]*+(?:spdx-)?licen[cs]e(?:-identifier)?[\"_]*+ ?[:=][ (]*+", "licensed under "),
+    (r"(?<!\bor |\band )\((?![^()]{0,80}(?:under|reserved))[^()]{0,80}\)|\(at[\s#*/]++your[\s#*/]++option\)", " "),
     (r"[^\p{L}\p{N}]+", " "),
-    (r"^ ?spdx licen[cs]e identifier", "licensed under"),
-    (r"^ ?(?:(?:this|the|all)(?: (?!not?\b)\S+){1,3} (?:is|are) )?(?:licen[cs]ed|released|distributed|published|"
-     r"(?:made )?available) under(?: the terms of)?", "under"),
+    (rf"^ ?(?:(?!{_DOUBT})\S++ ){{0,24}}?(?:{_GRANTED} (?:\S++ ){{0,3}}?under|{_BOUND_BY}){_TERMS_OF}", NOTICE),
+    (r"^ ?(?:copyright|\d{4}) .{0,120}?(?=all rights|alle rechte|tous droits|todos los derechos)", ""),
     (r"^ ?neither the name of .{1,100} nor the names", "neither the name nor the names"),
-    (r"\b(?:the|an?|licen[cs]e|version|v)\b|\bv(?=\d)|(?<=\d) 0\b| (?:only|or later) ?$", ""),
-    (r" +", " "),
+    (r"\b(non|no|share) (commercial|deriv|alike)", "$1$2"),
+    (r"\bnoderiv(?:s|ative works)\b", "noderivatives"),
+    (r"\b(?:the|an?|licen[cs]es?|version|v|only|or (?:any )?later)\b|\bv(?=\d)|(?<=\d) 0\b", ""),
+    (r"(?<=gpl)v?(?=\d)| +", " "),
+)
+
+# A notice may offer several licences. After each name may follow a clause that starts with one of these words.
+ALTERNATIVE = r" (?:or|and)(?: under)? "
+TRAILING_CLAUSE = (
+    r" (?:see|for|which|that|unless|except|as|with|without|found|please|you|so|in|at|copy|additional|https?|www"
+    r"|international|unported|generic|universal|public domain)\b.*"
 )
 
 # Every wording that the rewrites turn into a notice holds one of these.
-_NOTICE_CUES = ("under", "spdx")
+_NOTICE_CUES = ("under", "licen", "subject", "governed")
 _NO_SENTENCE = "?"
 
 
 def _normalised(sentence: Column) -> Column:
-    return F.trim(reduce(lambda text, rewrite: F.regexp_replace(text, *rewrite), _REWRITES, sentence))
+    return F.trim(reduce(lambda text, rewrite: F.regexp_replace(text, *rewrite), REWRITES, sentence))
 
 
 def _constant(value: Any, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def _known_sentences(spark: SparkSession, sentences: Mapping[str, Sequence[str]]) -> dict[str, str]:
-    """The identifier of each wording, normalised by the very expression that the texts go through."""
-    wordings = {wording.lower(): name for name, variants in sentences.items() for wording in variants}
-    keys = spark.range(1).select(F.transform(_constant(list(wordings), "array<string>"), _normalised)).first()[0]
-    return dict(zip(keys, wordings.values()))
+def _keys_of(spark: SparkSession, wordings: Sequence[str]) -> dict[str, str]:
+    """Each wording as normalised by the very expression that the texts go through."""
+    keys = spark.range(1).select(F.transform(_constant(wordings, "array<string>"), _normalised)).first()[0]
+    return dict(zip(wordings, keys))
 
 
-def _cue_words(known: Mapping[str, str]) -> list[str]:
+def _cue_words(keys: Mapping[str, str]) -> list[str]:
     """A few words, of which every known sentence has one. A text without any need not be cut into sentences."""
-    uncovered = [set(sentence.split()) or {""} for sentence in known]
     cues = list(_NOTICE_CUES)
+    uncovered = [set(key.split()) or {""} for wording, key in keys.items() if not any(cue in wording for cue in cues)]
     while uncovered := [words for words in uncovered if words.isdisjoint(cues)]:
         counts = Counter(word for words in uncovered for word in words)
         cues.append(max(sorted(counts), key=lambda word: (min(len(word), 6), counts[word])))
@@ -75,13 +96,16 @@ def scan_licences(
 
     They hold the sorted identifiers of all licences found, the most restrictive of their categories (null without
     any), and the known sentences in the order of the text. Case, punctuation, comment marks and line wrapping do not
-    matter. A sentence that only mentions a licence is not known, and so does not count. Nothing is shuffled.
+    matter, nor do a notice's subject and closing clause. A notice or SPDX expression counts for each licence that it
+    offers. A sentence that only mentions a licence is not known, and so does not count. Nothing is shuffled.
 
-    A null or empty text has no licence, and one of any length is read whole. Each row is scanned alone, so repeated
-    rows get the same result and no rows give none.
+    A null or empty text has no licence, and one of any length is read whole. Of rules that fit the same sentences,
+    the first wins. Each row is scanned alone, so repeated rows get the same result and no rows give none.
     """
-    known = _known_sentences(docs.sparkSession, sentences)
-    sequence = _once(F.lower(text_of(text_column)), lambda text: _sentence_names(text, known))
+    names = {wording.lower(): name for name, variants in sentences.items() for wording in variants}
+    keys = _keys_of(docs.sparkSession, list(names))
+    known = {keys[wording]: name for wording, name in names.items()}
+    sequence = _once(F.lower(text_of(text_column)), lambda text: _sentence_names(text, known, _cue_words(keys)))
     found = _once(sequence, lambda names: _apply_rules(names, rules))
     return with_fields(docs, found, ["licences", "licence_category", "licence_sentences"])
 
@@ -91,23 +115,37 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _sentence_names(text: Column, known: Mapping[str, str]) -> Column:
+def _sentence_names(text: Column, known: Mapping[str, str], cues: Sequence[str]) -> Column:
     """The identifiers of a lower-cased text's sentences, joined by `><`."""
-    names, cues = _constant(known, "map<string, string>"), _cue_words(known)
+    names = _constant(known, "map<string, string>")
 
     def has_cue(words: Column) -> Column:
         return reduce(or_, (words.contains(cue) for cue in cues))
 
+    def offered(notice: Column) -> Column:
+        parts = F.split(F.substr(notice, F.lit(len(NOTICE) + 2)), ALTERNATIVE)
+        keys = F.transform(parts, lambda part: F.concat(F.lit(f"{NOTICE} "), part))
+        found = F.transform(keys, lambda key: F.try_element_at(names, F.regexp_replace(key, TRAILING_CLAUSE, "")))
+        return _once(F.array_join(found, "><"), lambda joined: F.when(joined != "", joined))
+
+    def looked_up(key: Column) -> Column:
+        return F.coalesce(F.try_element_at(names, key), F.when(key.startswith(f"{NOTICE} "), offered(key)))
+
     def name_of(sentence: Column) -> Column:
-        return F.when(has_cue(sentence), F.try_element_at(names, _normalised(sentence)))
+        return F.when(has_cue(sentence), _once(_normalised(sentence), looked_up))
 
     def identify(passage: Column) -> Column:
-        """A line break may wrap a sentence or end one: try the passage whole, without a heading, and line by line."""
+        """A line break may wrap a sentence or end one. Unless its lines give several identifiers, the passage is tried
+        whole and without a heading before it is taken line by line."""
         wrapped = F.coalesce(name_of(passage), name_of(F.regexp_replace(passage, r"\A\s*+.*\n", "")))
-        by_line = F.transform(F.split(F.btrim(passage, F.lit(" \t\r\n")), "\n"), name_of)
-        return F.coalesce(wrapped, F.array_join(by_line, "><", _NO_SENTENCE))
 
-    sequence = F.array_join(F.transform(F.split(text, _SENTENCE_END), identify), "><")
+        def choose(lines: Column) -> Column:
+            as_one = F.when((F.size(lines) > 1) & ~F.array_join(lines, "><").contains("><"), wrapped)
+            return F.coalesce(as_one, F.array_join(lines, "><", _NO_SENTENCE))
+
+        return _once(F.transform(F.split(F.btrim(passage, F.lit(" \t\r\n")), "\n"), name_of), choose)
+
+    sequence = F.array_join(F.transform(F.split(text, SENTENCE_END), identify), "><")
     return F.when(has_cue(text), sequence).otherwise(_NO_SENTENCE)
 
 
@@ -115,6 +153,8 @@ def _apply_rules(sequence: Column, rules: Sequence[LicenceRule]) -> Column:
     def compiled(rule: LicenceRule) -> dict[str, Any]:
         gap = f"(?:<{re.escape(_NO_SENTENCE)}>){{0,{rule.gap}}}"
         pattern = gap.join(f"<{re.escape(name)}>" for name in rule.sentences)
+        if rule.preamble:
+            pattern = f"(?:<{re.escape(rule.preamble)}>{gap}){{0,8}}{pattern}"
         severity = CATEGORIES.index(rule.category)
         return {"licence": rule.licence, "severity": severity, "opening": rule.sentences[0], "pattern": pattern}
 

@@ -8,12 +8,17 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations, groupby
 from pathlib import Path
 
+import regex
 import tiktoken
 import xxhash
 
+from clicktrail.llm.licence_catalogue import RULES, SENTENCES
+from clicktrail.llm.licences import ALTERNATIVE, REWRITES, SENTENCE_END, TRAILING_CLAUSE
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -142,3 +147,84 @@ def best_matches(docs: list[tuple], items: dict, depth: int = 10) -> list[tuple]
         scores = sorted((-score(asked & terms.keys(), terms), doc_id) for doc_id, terms in counted)[:depth]
         ranked += [(item_id, rank, doc_id, -lost) for rank, (lost, doc_id) in enumerate(scores, 1) if lost]
     return ranked
+
+
+def heaviest_subsequence(left, weights, right) -> float:
+    row = [0.0] * (len(right) + 1)
+    for word, weight in zip(left, weights):
+        above, row = row, [0.0]
+        for place, other in enumerate(right):
+            row.append(max(row[-1], above[place + 1], above[place] + weight if word == other else 0))
+    return row[-1]
+
+
+def _normalised(sentence: str) -> str:
+    for pattern, replacement in REWRITES:
+        sentence = regex.sub(pattern, replacement.replace("$", "\\"), sentence)
+    return sentence.strip(" ")
+
+
+@cache
+def _known_sentences() -> dict[str, str]:
+    return {_normalised(wording.lower()): name for name, wordings in SENTENCES.items() for wording in wordings}
+
+
+def _sentence_names(sentence: str) -> list[str]:
+    keys, known = [_normalised(sentence)], _known_sentences()
+    if keys[0] not in known and keys[0].startswith("under "):
+        keys = [re.sub(TRAILING_CLAUSE, "", f"under {name}") for name in re.split(ALTERNATIVE, keys[0][6:])]
+    return [known[key] for key in keys if key in known]
+
+
+def licences(text: str | None) -> list[str]:
+    """The licences of a text, from looking up every sentence and trying every rule at every one."""
+    names: list[str | None] = []
+    for passage in regex.split(SENTENCE_END, (text or "").lower()):
+        lines = [_sentence_names(line) for line in passage.strip(" \t\r\n").split("\n")]
+        if len(lines) > 1 and sum(map(len, lines)) < 2:
+            whole = _sentence_names(passage) or _sentence_names(re.sub(r"\A\s*+.*\n", "", passage))
+            lines = [whole] if whole else lines
+        names += [name for line in lines for name in line or [None]]
+
+    known, found = [(place, name) for place, name in enumerate(names) if name], set()
+    for rule in RULES:
+        for first in range(len(known)):
+            run = known[first : first + len(rule.sentences)]
+            close = all(later - earlier <= rule.gap + 1 for (earlier, _), (later, _) in zip(run, run[1:]))
+            if close and tuple(name for _, name in run) == rule.sentences:
+                found.add(rule.licence)
+                start, stop = first, first + len(run)
+                while start and known[start - 1][1] == rule.preamble and run[0][0] - known[start - 1][0] < rule.gap + 2:
+                    start, run = start - 1, known[start - 1 : stop]
+                known[start:stop] = [(place, "used") for place, _ in run]
+    return sorted(found)
+
+
+def murmur3(data: bytes, seed: int = 42) -> int:
+    """Spark's 32-bit hash, which takes each byte after the last whole word for a signed word of its own."""
+
+    def turned(value: int, bits: int) -> int:
+        return (value % 2**32 << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    whole = len(data) // 4 * 4
+    parts = [data[at : at + 4] for at in range(0, whole, 4)] + [data[at : at + 1] for at in range(whole, len(data))]
+    for part in parts:
+        word = turned(int.from_bytes(part, "little", signed=True) * 0xCC9E2D51, 15) * 0x1B873593
+        seed = turned(seed ^ word, 13) * 5 + 0xE6546B64
+    value = seed % 2**32 ^ len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        value = (value ^ value >> shift) * factor % 2**32
+    return value
+
+
+def block_score(host: str, path: str, weights, intercept: float, lengths) -> float:
+    """For a number of weights that is a power of two."""
+    hashes = {
+        murmur3(text[start : start + length].encode(), murmur3(part))
+        for part, address in ((b"host", host), (b"path", path))
+        for text in [regex.sub(r"\P{L}+", "-", f"-{address.lower()}-")]
+        for length in lengths
+        for start in range(len(text) - length + 1)
+    }
+    margin = intercept + sum(weights[murmur3(value.to_bytes(4, "little")) % len(weights)] for value in hashes)
+    return 1 / (1 + math.exp(-margin))

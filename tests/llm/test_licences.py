@@ -1,3 +1,4 @@
+import random
 import textwrap
 
 import pytest
@@ -6,6 +7,8 @@ from clicktrail.llm.licence_catalogue import RULES, SENTENCES, LicenceRule
 from clicktrail.llm.licences import scan_licences
 from clicktrail.llm.queries import licence_scan
 from tests.comparison import rows_of
+from tests.llm import brute_force
+from tests.llm.notices import MERE_MENTIONS, NOTICES
 from tests.llm.texts import AWKWARD_TEXTS, documents, prose, runs_python, with_clashing
 
 
@@ -50,6 +53,18 @@ def test_wording_order_and_precedence(spark):
     assert dict(zip(CASES, licences_of(spark, CASES))) == CASES
 
 
+def test_notices_as_people_write_them(spark):
+    expected = NOTICES | dict.fromkeys(MERE_MENTIONS, [])
+    assert dict(zip(expected, licences_of(spark, expected))) == expected
+
+
+def test_the_scan_equals_brute_force(spark, corpus_texts):
+    chance, pieces = random.Random(0), [*NOTICES, *CASES, *MERE_MENTIONS, "All rights reserved.", "Filler."]
+    mixed = [chance.choice([" ", "\n", "\n\n"]).join(chance.sample(pieces, 4)) for _ in range(200)]
+    texts = [*mixed, *corpus_texts.values()]
+    assert licences_of(spark, texts) == list(map(brute_force.licences, texts))
+
+
 def test_every_rule_recognises_its_own_sentences(spark):
     assert licences_of(spark, [stated(*rule.sentences) for rule in RULES]) == [[rule.licence] for rule in RULES]
 
