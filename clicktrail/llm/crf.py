@@ -6,15 +6,19 @@ an unknown value. A label is scored by the attributes of its token and of its ne
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from clicktrail.errors import NotConverged
 from clicktrail.llm import arrays
 
 UNKNOWN, OUTSIDE_SEQUENCE = 0, 1
 
 _CUT_EVERY = 8
+_REMEMBERED_STEPS = 10
 
 
 class _Steps:
@@ -53,29 +57,34 @@ class ChainField:
         labels: np.ndarray,
         templates: tuple[tuple[int, int], ...],
         penalty: float = 0.1,
-        steps: int = 100,
-        rate: float = 0.3,
+        tolerance: float = 1e-4,
     ) -> ChainField:
-        """Maximise the penalised conditional likelihood by `steps` Adam steps, each over all sequences."""
+        """Maximise the penalised conditional likelihood, until its gradient is `tolerance` times what it first was."""
         n_values, n_labels = attributes.max(initial=OUTSIDE_SEQUENCE) + 1, labels.max(initial=0) + 1
-        field = cls(templates, np.zeros((len(templates), n_values, n_labels)), np.zeros((n_labels, n_labels)))
-        order = _Steps(offsets)
-        features, truth = field._features(attributes, offsets, order.tokens), np.eye(n_labels)[labels[order.tokens]]
-        true_moves = sum(truth[before].T @ truth[here] for before, here in order.moves)
-        cells = [(values[:, None] * n_labels + np.arange(n_labels)).ravel() for values in features]
-
-        moments = [(part, np.zeros_like(part), np.zeros_like(part)) for part in (field.weights, field.transitions)]
-        for step in range(1, steps + 1):
-            chances, moves = field._expectations(features, order)
-            errors = (chances - truth).ravel()
-            slopes = np.array([np.bincount(cell, errors, n_values * n_labels) for cell in cells], float)
-            slopes[:, :n_labels] = 0
-            for (part, mean, square), slope in zip(moments, (slopes, moves - true_moves)):
-                slope = slope.reshape(part.shape) + penalty * part
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
-                part -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1.0)
-        return cls(templates, field.weights.astype(np.float32), field.transitions.astype(np.float32))
+        n_weights = len(templates) * n_values * n_labels
+
+        def field_of(point: np.ndarray) -> ChainField:
+            weights, transitions = np.split(point, [n_weights])
+            return cls(templates, weights.reshape(-1, n_values, n_labels), transitions.reshape(n_labels, n_labels))
+
+        start, order = np.zeros(n_weights + n_labels**2), _Steps(offsets)
+        features = field_of(start)._features(attributes, offsets, order.tokens)
+        cells = [(values[:, None] * np.intp(n_labels) + np.arange(n_labels)).ravel() for values in features]
+
+        def counts(chances: np.ndarray, moves: np.ndarray) -> np.ndarray:
+            """How often each weight and transition is used. An unknown value has no weight."""
+            used = np.array([np.bincount(cell, chances.ravel(), n_values * n_labels) for cell in cells], float)
+            used[:, :n_labels] = 0
+            return np.append(used, moves)
+
+        truth, no_moves = np.eye(n_labels)[labels[order.tokens]], np.zeros((n_labels, n_labels))
+        seen = counts(truth, sum((truth[before].T @ truth[here] for before, here in order.moves), no_moves))
+
+        def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+            log_partition, *expected = field_of(point)._expectations(features, order)
+            return log_partition + (penalty * point / 2 - seen) @ point, counts(*expected) - seen + penalty * point
+
+        return field_of(_minimum(loss, start, 1 / (1 + np.sqrt(seen)), tolerance).astype(np.float32))
 
     def decode(self, attributes: np.ndarray, offsets: np.ndarray, caution: float = 0.0) -> np.ndarray:
         """The label of every token on its sequence's best path, by Viterbi. A tie goes to the lower label.
@@ -125,18 +134,45 @@ class ChainField:
             scores += weights.take(values, axis=0)
         return scores
 
-    def _expectations(self, features: list[np.ndarray], order: _Steps) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's chance of each label, and the expected count of each transition, by forward-backward."""
+    def _expectations(self, features: list[np.ndarray], order: _Steps) -> tuple[float, np.ndarray, np.ndarray]:
+        """By forward-backward: the log partition, each token's chance of each label, and each transition's count."""
         scores, passage = self._scores(features), np.exp(self.transitions)
-        emitted = np.exp(scores - scores.max(axis=1, keepdims=True))
+        highest = scores.max(axis=1, keepdims=True)
+        emitted, totals = np.exp(scores - highest), np.ones_like(highest)
         forward, backward, moves = emitted.copy(), np.ones_like(emitted), np.zeros_like(passage)
-        forward[order.first] /= forward[order.first].sum(axis=1, keepdims=True)
+        totals[order.first] = forward[order.first].sum(axis=1, keepdims=True)
+        forward[order.first] /= totals[order.first]
         for before, here in order.moves:
             arriving = forward[before] @ passage
-            emitted[here] /= (arriving * emitted[here]).sum(axis=1, keepdims=True)
+            totals[here] = (arriving * emitted[here]).sum(axis=1, keepdims=True)
+            emitted[here] /= totals[here]
             forward[here] = arriving * emitted[here]
         for before, here in reversed(order.moves):
             onward = emitted[here] * backward[here]
             backward[before] = onward @ passage.T
             moves += forward[before].T @ onward * passage
-        return forward * backward, moves
+        return (highest + np.log(totals)).sum(), forward * backward, moves
+
+
+def _minimum(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, scales: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """The minimum of a strictly convex loss by L-BFGS. `scales` is a rough guess at the inverse curvatures."""
+    (value, slope), history = loss(point), deque(maxlen=_REMEMBERED_STEPS)
+    goal = tolerance * np.linalg.norm(slope)
+    while np.linalg.norm(slope) > goal:
+        step, shares = -slope, []
+        for moved, turned in reversed(history):
+            shares.append(moved @ step / (moved @ turned))
+            step -= shares[-1] * turned
+        moved, turned = history[-1] if history else (slope / np.linalg.norm(slope), slope)
+        step *= scales * (moved @ turned) / (turned @ (scales * turned))
+        for (moved, turned), share in zip(history, reversed(shares)):
+            step += (share - turned @ step / (moved @ turned)) * moved
+        while not (tried := loss(point + step))[0] <= value + 1e-4 * (slope @ step):
+            step /= 2
+        if not step @ (tried[1] - slope) > 0:
+            raise NotConverged("rounding keeps the tagger's fit from reaching its tolerance")
+        history.append((step, tried[1] - slope))
+        point, (value, slope) = point + step, tried
+    return point

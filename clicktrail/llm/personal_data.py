@@ -146,7 +146,10 @@ class PersonalDataTagger:
         return with_computed(docs, source, lambda texts: shared.value.spans(texts), schema, _SLICE_BYTES)
 
     def redact(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
-        """`docs` with `redacted`: the text with a mark such as `[EMAIL]` for each span that `find` gives."""
+        """`docs` with `redacted`: the text with a mark such as `[EMAIL]` for each span that `find` gives.
+
+        It replaces a column of that name. A null text gives the empty text, and all other rows fare as in `find`.
+        """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def kernel(texts: pa.Array) -> list[list[str]]:

@@ -1,12 +1,13 @@
 """A small labelled table to fit the personal data tagger on until there are annotated texts.
 
-Every name, number and address in it is made up at random.
+Every person, number, address and secret in it is made up at random.
 """
 
 from __future__ import annotations
 
 import random
 import re
+import string
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,15 @@ from pyspark.sql.types import StructType
 from clicktrail.llm.personal_data import SPANS, Span
 
 # Per kind: phrases that introduce it, and the forms that it takes. In a form, # is a digit, {W} a capitalised word,
-# {w} a lower-case word and {M} a month. A phrase in `CUES` is needed; a form in `SELF_EVIDENT` speaks for itself.
+# {w} a lower-case word, {M} a month, {G} a given name, {x} hex digits and {k} mixed letters and digits. A phrase in
+# `CUES` is needed; a form in `SELF_EVIDENT` speaks for itself.
 CUES = {
     "account": ("card number", "account number", "IBAN", "Kontonummer", "bank account", "numéro de compte", "cuenta"),
     "address": ("lives at", "my address is", "ship to", "Adresse:", "Address:", "dirección:"),
     "birthdate": ("born on", "was born", "date of birth:", "DOB", "geboren am", "né le", "née le", "nacido el"),
     "identifier": ("SSN", "social security number", "passport number", "passport", "tax ID", "Ausweisnummer", "DNI"),
     "name": ("my name is", "Mr.", "Mrs.", "Ms.", "Mr", "Dr.", "Dear", "Name:", "Herr", "Frau", "Madame", "Señor"),
+    "secret": ("token =", "api_key =", "API key:", "secret =", "password:", "password =", "Bearer", "access token"),
     "telephone": ("call me on", "call", "phone", "Phone:", "Tel.", "mobile", "Telefon", "téléphone", "teléfono"),
 }
 SELF_EVIDENT = {
@@ -30,6 +33,8 @@ SELF_EVIDENT = {
     "address": ("## {W} Street", "### {W} Avenue", "#### {W} Road", "# {W} Lane", "## rue {W}", "Calle {W} ##"),
     "identifier": ("###-##-####",),
     "mailbox": ("{w}[at]{w}[dot]com", "{w}(at){w}.org", "{w}.{w}[at]{w}.net", "{w}(at){w}(dot)org"),
+    "name": ("{G} {W}", "{G} {W}", "{G} {W}", "{G} {W}-{W}"),
+    "secret": ("sk-{k}", "ghp_{k}"),
     "telephone": ("(###) ###-####", "###-###-####", "###.###.####"),
 }
 AFTER_CUE = {
@@ -38,16 +43,33 @@ AFTER_CUE = {
     "birthdate": ("1# {M} 19##", "# {M} 19##", "{M} 2#, 19##", "1#.0#.19##", "19##-0#-2#", "0#/1#/19##"),
     "identifier": ("#########", "X########", "########Z"),
     "name": ("{W}", "{W} {W}", "{W} {W}", "{W} {W}-{W}"),
+    "secret": ("{x}", "{x}", "{x}", "{k}"),
     "telephone": ("0### #######", "###-####", "0# ## ## ## ##", "0## #### ####", "##########"),
 }
 
+# These introduce a person only before two capitalised words. Before one, they may mean anything.
+ROLES = (
+    "please contact", "contact", "Patient:", "signed by", "written by", "Author:", "Attn:", "From:", "To:", "Customer:",
+    "Sincerely,", "regards,", "thanks to", "interview with", "on behalf of", "assigned to", "reviewed by", "Employee:",
+)
+
+# Common given names in English, German, French and Spanish.
+GIVEN_NAMES = """
+    Alice Ana Andrew Anna Antonio Barbara Camille Carlos Carmen Charles Claire Daniel David Diego Elena Elizabeth
+    Emily Emma Eric François George Hannah Hans Helen Isabel Jacques James Jane Javier Jean Jennifer Jessica John José
+    Joseph Juan Julia Jürgen Karen Kevin Klaus Laura Linda Lisa Lucas Lucía Luis Manuel Margaret Maria Marie Martin
+    Mary Matthew Michael Michel Miguel Monika Nancy Nicolas Olivia Patricia Paul Pedro Peter Pierre Richard Robert
+    Sabine Sarah Sofia Sophie Stefan Steven Susan Thomas Ursula William Wolfgang
+""".split()
+
 # What resembles personal data and is not, or is left to the patterns.
 LOOKALIKES = (
     "19##", "20##-0#-1#", "1# {M} 20##", "{M} 2#, 20##", "0#/1#/20##", "version #.#.#", "#.#", "#", "##", "###",
     "##.##", "##########", "################", "#########", "#### ####", "##-##", "####-####", "## ## ## ## ## ## ##",
     "order number ######", "page ###", "ISBN ###-#-##-######-#", "GNU", "CC BY-NC #.#",
     "###.##.###.#", "##.#.##.##", "###.###.###.###", "+1 (###) ###-####", "{w}.##@{w}.com", "https://{w}.org/{w}/##",
-    "#a#f##c#e##b#d", 'key = "#eb#c###e#b#f######e##a###cee#dd#"', "{W}#{W}##{w}#{W}#", "{w}_{w}({w})", "{w}/{W}.{w}",
+    "commit {x}", "sha256: {x}", "checksum {x}", 'revision = "{x}"', "{x}", "{x}", "{k}", "token = {w}", 'name = "{w}"',
+    "#a#f##c#e##b#d", "{W}#{W}##{w}#{W}#", "{w}_{w}({w})", "{w}/{W}.{w}",
     "{W} {W}", "{W}-{W}", "the {W} {W}, {W} #.#", "{W} {W} {W}", "{W} " * 6, "{W} " * 40, "{W}, " * 30, "{W}. " * 10,
 )
 COMMON_WORDS = (
@@ -60,7 +82,7 @@ SIGNS = (".", ".", ".", ",", ",", ":", "!", "?", " |", "***", "...", ")")
 SEPARATORS = (", ", ", ", "; ", " ", " / ")
 
 
-def starter_examples(spark: SparkSession, examples: int = 4000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, examples: int = 7000, seed: int = 0) -> DataFrame:
     """Lines of filler (`text`), about half of them with labelled personal data (`spans`): one value, or a list."""
     chance = random.Random(seed)
     rows = [dict(zip(("text", "spans"), _example(chance))) for _ in range(examples)]
@@ -72,10 +94,14 @@ def _fill(form: str, chance: random.Random) -> str:
     def value(slot: re.Match) -> str:
         if slot[0] == "#":
             return str(chance.randint(1, 9))
+        if alphabet := {"{x}": string.hexdigits[:16], "{k}": string.ascii_letters + string.digits}.get(slot[0]):
+            return "".join(chance.choices(alphabet, k=chance.choice((24, 32, 40, 40, 64))))
+        if slot[0] == "{G}":
+            return chance.choice(GIVEN_NAMES)
         word = "".join(chance.choices(SYLLABLES, k=chance.randint(1, 4)))
         return {"{M}": chance.choice(MONTHS), "{W}": word.capitalize(), "{w}": word}[slot[0]]
 
-    return re.sub(r"#|\{[MWw]\}", value, form)
+    return re.sub(r"#|\{[GMWwxk]\}", value, form)
 
 
 def _filler(chance: random.Random, opens_sentence: bool) -> str:
@@ -90,24 +116,31 @@ def _filler(chance: random.Random, opens_sentence: bool) -> str:
 
 def _example(chance: random.Random) -> tuple[str, list[Span]]:
     before, draw = _filler(chance, opens_sentence=True), chance.random()
-    if draw < 0.35:
-        kind = chance.choice([*CUES, "name", "name"])
+    if draw < 0.28:
+        kind = chance.choice([*CUES, "name", "name", "secret"])
         before += " " + chance.choice(CUES[kind])
         form = chance.choice(AFTER_CUE[kind] + SELF_EVIDENT.get(kind, ()))
-    elif draw < 0.5:
-        kind = chance.choice(list(SELF_EVIDENT))
-        form = chance.choice(SELF_EVIDENT[kind])
+    elif draw < 0.35:
+        kind, form, before = "name", "{W} {W}", f"{before} {chance.choice(ROLES)}"
     elif draw < 0.6:
-        kind, form = None, chance.choice(chance.choice(list(CUES.values()))) + " {w}"
-    elif draw < 0.63:
+        kind = chance.choice([*SELF_EVIDENT, *["name"] * 9])
+        form = chance.choice(SELF_EVIDENT[kind])
+    elif draw < 0.67:
+        kind, form = None, chance.choice(chance.choice([*CUES.values(), ROLES])) + " {w}"
+    elif draw < 0.72:
+        # Part of a cue is none, least of all before the end of a sentence.
+        last_word = chance.choice(("is", "by", "to", "of", "with", "from", "at", "on"))
+        kind, form = None, last_word + chance.choice((". {W}", ". {W}. {W}", " {W}", " {W} {W}", ". {W} {W}"))
+    elif draw < 0.74:
         kind, form = None, " ".join([chance.choice(COMMON_WORDS).capitalize()] * chance.randint(2, 20))
     else:
         kind, form = None, chance.choice(LOOKALIKES)
     is_list = form in SELF_EVIDENT.get(kind, ()) and chance.random() < 0.25
-    text, spans = (before + " ").lstrip(), []
+    quote = chance.choice(("", '"', "'")) if kind == "secret" else ""
+    text, spans = f"{before} {quote}".lstrip(), []
     for separator in ["", *[chance.choice(SEPARATORS)] * (chance.randint(1, 5) if is_list else 0)]:
         start = len(text + separator)
         text += separator + _fill(form, chance)
         spans.append(Span(kind, start, len(text)))
     sign = chance.choice(("", "", ".", ","))
-    return f"{text}{sign} {_filler(chance, opens_sentence=sign == '.')}", spans if kind else []
+    return f"{text}{quote}{sign} {_filler(chance, opens_sentence=sign == '.')}", spans if kind else []

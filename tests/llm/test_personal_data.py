@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from clicktrail.llm.queries import personal_data
 from clicktrail.operators.counting import literal_rows
 from tests.comparison import rows_of
 from tests.llm import brute_force
+from tests.llm.annotated import ANNOTATED
 from tests.llm.texts import AWKWARD_TEXTS, documents, prose, with_clashing
 
 FRAGMENTS = ["@", ".", "-", " ", "+", "(", "a", "é", "b.c", "0", "1.", "25", "255.", "4111111111111111", "+49 30 "]
@@ -68,6 +70,38 @@ def test_the_tagger_is_accurate_on_held_out_examples(spark, tagger):
     assert right > 0.9 * labelled and right > 0.9 * found
 
 
+def test_the_tagger_is_accurate_on_sentences_written_by_hand(tagger):
+    texts = [re.sub("[«»]", "", line) for line in ANNOTATED]
+    labelled = {(row, value) for row, line in enumerate(ANNOTATED) for value in re.findall("«(.*?)»", line)}
+    tagged = enumerate(tagger.spans(pa.array(texts))[1])
+    found = {(row, texts[row][span.start : span.end]) for row, spans in tagged for span in spans}
+    assert len(found & labelled) >= 0.85 * max(len(labelled), len(found))
+    assert {(0, "John Smith"), (1, "Maria Garcia"), (2, "Robert Miller")} <= found
+
+
+def test_equally_good_paths_give_the_lower_labels():
+    field = ChainField(((0, 0),), np.array([[[0.0, 0, 0], [0, 0, 0], [0, 1, 1]]]), np.zeros((3, 3)))
+    assert field.decode(np.array([[2, 0, 2]]), np.array([0, 3])).tolist() == [1, 0, 1]
+
+
+def test_the_fit_ends_at_the_maximum_of_the_penalised_likelihood():
+    chance = np.random.default_rng(0)
+    values, labels = chance.integers(2, 5, (6, 3)), chance.integers(0, 2, (6, 3))
+    field = ChainField.fit(values.reshape(1, -1), np.arange(0, 19, 3), labels.ravel(), ((0, 0),), tolerance=1e-6)
+
+    def objective(weights, transitions):
+        def score(sequence, path):
+            return weights[0, sequence, path].sum() + transitions[path[:-1], path[1:]].sum()
+
+        paths = np.array(list(itertools.product(range(2), repeat=3)))
+        totals = [np.logaddexp.reduce([score(sequence, path) for path in paths]) for sequence in values]
+        return sum(map(score, values, labels)) - sum(totals) - 0.05 * ((weights**2).sum() + (transitions**2).sum())
+
+    fitted = field.weights.astype(float), field.transitions.astype(float)
+    nudged = ([part + chance.normal(0, 1e-3, part.shape) for part in fitted] for _ in range(50))
+    assert all(objective(*parts) < objective(*fitted) for parts in nudged)
+
+
 def test_redaction_covers_what_the_patterns_and_the_tagger_find(spark, tagger):
     text = (
         "Write to Mrs. Zoë Quill, who lives at 12 Baker Street.\nCall me on (415) 555-0134 or +44 20 7946 0000, "
