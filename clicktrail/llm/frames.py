@@ -111,14 +111,17 @@ def stored(table: DataFrame) -> DataFrame:
         return materialize(table)
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None
+) -> DataFrame:
     """An inner join in which a key of many rows is spread over tasks in proportion to them.
 
-    `lookup` has one row per key, with the number of that key's rows as `n_rows`. It is read repeatedly, so it
-    should be stored. `spread_by` is a column of `rows` that varies within a key.
+    `counts`, or else `lookup` itself, has one row per key that may be hot, with the number of its rows as `n_rows`.
+    It is read repeatedly, so it should be stored. `spread_by` is a column of `rows` that varies within a key.
     """
-    hot_from = lookup.selectExpr(f"sum(n_rows) / {_MAX_SALTED_KEYS}").scalar()
-    largest = lookup.where((F.col("n_rows") > ROWS_PER_SALT) & (F.col("n_rows") > hot_from))
+    counts = lookup if counts is None else counts
+    hot_from = counts.selectExpr(f"sum(n_rows) / {_MAX_SALTED_KEYS}").scalar()
+    largest = counts.where((F.col("n_rows") > ROWS_PER_SALT) & (F.col("n_rows") > hot_from))
     hot = F.broadcast(largest.selectExpr(key, f"least(ceil(n_rows / {ROWS_PER_SALT}), {_MAX_SALTS}) AS salts"))
     salted_rows = rows.join(hot, key, "left").selectExpr(
         *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(salts, 1)) AS salt"

@@ -111,14 +111,19 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.selectExpr(*rows.columns, "coalesce(component, doc_id) AS component")
 
 
-def _link_within_tiles(members: DataFrame, sizes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def tiled_texts(members: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member's `tile` and `text`. A pivot is in all its tiles, so one of very many is salted for the join."""
     tile = "explode(if(doc_id = pivot, sequence(0L, tiles - 1), array(pmod(xxhash64(doc_id, pivot), tiles)))) AS tile"
     tiled = join_salted(members, sizes, "pivot", spread_by="doc_id").selectExpr("pivot", "doc_id", tile)
+    copies = sizes.selectExpr("pivot AS doc_id", "tiles AS n_rows")
+    return join_salted(tiled, texts, "doc_id", spread_by="tile", counts=copies)
+
 
+def _link_within_tiles(members: DataFrame, sizes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
         return _spanning_links(rows["doc_id"].to_numpy(), rows["text"].combine_chunks(), len(rows), similarity)
 
-    return tiled.join(texts.hint("merge"), "doc_id").groupBy("pivot", "tile").applyInArrow(link, _LINK)
+    return tiled_texts(members, sizes, texts).groupBy("pivot", "tile").applyInArrow(link, _LINK)
 
 
 def _attach_strays(members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

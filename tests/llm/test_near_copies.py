@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clicktrail.llm import arrays, shingles
 from clicktrail.llm.components import connected_components
-from clicktrail.llm.near_copies import Similarity, drop_near_copies, near_copies
+from clicktrail.llm.near_copies import Similarity, drop_near_copies, near_copies, tiled_texts
 from clicktrail.llm.queries import minhash_near_dedup
 from clicktrail.operators.counting import literal_rows
 from tests.comparison import rows_of
@@ -101,3 +102,12 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 
 def test_no_rows_give_none(spark):
     assert near_copies(documents(spark, {})).isEmpty()
+
+
+def test_the_pivot_of_a_third_of_all_rows_gets_its_text_in_many_tasks(spark, as_if_large):
+    """With a tile per member, the pivot's own rows are a quarter of the join."""
+    members = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id - id % 3 + 1) AS pivot")
+    sizes = members.groupBy("pivot").agg(F.expr("count(*) AS n_rows"), F.expr("count(*) - 1 AS tiles"))
+    tiled = tiled_texts(members, sizes, members.selectExpr("doc_id", "string(doc_id) AS text"))
+    tasks = [size for _, size in tiled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 60_000 + 19_998 and max(tasks) < 0.2 * sum(tasks)
