@@ -41,6 +41,8 @@ _NO_WINDOW = np.uint32(0xFFFFFFFF)
 
 _ANCHORS_PER_BLOCK = 400_000
 _BLOCKS_PER_SHARD = 4
+_BLOCKS_PER_TASK = 2
+_BYTES_PER_JOIN_TASK = 16 << 20
 _ROUTE_BYTES = 1024
 
 # `variant` is a hash of the text, which tells apart rows that share an id.
@@ -75,12 +77,16 @@ def remove_repeats(
         F.xxhash64(content).alias("variant"),
         content.alias("bytes"),
     )
-    removed = _merge(_find_repeats(_cut_into_pieces(texts, min_bytes), min_bytes, memory_bytes, copies_per_salt))
+    pieces = _cut_into_pieces(texts, min_bytes)
+    size = _bytes_of(pieces)
+    spans = _find_repeats(pieces, size, min_bytes, memory_bytes, copies_per_salt)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _BYTES_PER_JOIN_TASK))
+    texts, spans = (rows.repartition(tasks, "doc_id", "variant") for rows in (texts, spans))
     # `whole` binds the text once; read from its column, it would be copied for every span.
     kept_parts = """transform(array(bytes), whole -> zip_with(
         concat(array(0L), removed.end), concat(removed.start, array(length(whole))),
         (first, last) -> string(substring(whole, first + 1, last - first))))[0]"""
-    return texts.join(removed, ["doc_id", "variant"], "left").selectExpr(
+    return texts.join(_merge(spans), ["doc_id", "variant"], "left").selectExpr(
         "given_id AS doc_id",
         "bigint(length(bytes)) AS n_bytes",
         "coalesce(removed, array()) AS removed",
@@ -96,19 +102,23 @@ def _cut_into_pieces(texts: DataFrame, window: int) -> DataFrame:
     return long_enough.selectExpr("*", starts).selectExpr("doc_id", "variant", "start", piece)
 
 
-def _find_repeats(pieces: DataFrame, window: int, memory_bytes: int, copies_per_salt: int) -> DataFrame:
-    """Spans, which may overlap, that together cover the repeated windows."""
+def _bytes_of(pieces: DataFrame) -> int:
+    return pieces.selectExpr("sum(length(bytes))").first()[0] or 0
+
+
+def _find_repeats(pieces: DataFrame, size: int, window: int, memory_bytes: int, copies_per_salt: int) -> DataFrame:
+    """Spans, which may overlap, that together cover the repeated windows of pieces of `size` bytes in all."""
     cores = pieces.sparkSession.sparkContext.defaultParallelism
     spans = [pieces.selectExpr("doc_id", "variant", "start", "start AS end").limit(0)]
     anchor = max(8, window // 12 * 8)
-    while total_bytes := pieces.selectExpr("sum(length(bytes))").first()[0]:
-        blocks = math.ceil(2 * total_bytes / (window - anchor + 2) / _ANCHORS_PER_BLOCK)
+    while size:
+        blocks = math.ceil(2 * size / (window - anchor + 2) / _ANCHORS_PER_BLOCK)
         shards = max(cores, math.ceil(blocks / _BLOCKS_PER_SHARD))
         search = _Search(window, anchor, max(cores, blocks), shards, copies_per_salt, memory_bytes)
         found = stored(search.run(pieces))
         spans.append(found.where("bytes IS NULL").drop("bytes"))
         pieces = found.where("bytes IS NOT NULL").drop("end")
-        anchor, copies_per_salt = window, 4 * copies_per_salt
+        size, anchor, copies_per_salt = _bytes_of(pieces), window, 4 * copies_per_salt
     return reduce(DataFrame.unionByName, spans)
 
 
@@ -144,18 +154,19 @@ class _Search:
 
     def run(self, pieces: DataFrame) -> DataFrame:
         """Spans of repeated windows, without `bytes`; and with `bytes`, pieces that need another pass."""
-        blocks = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "variant", "start"), F.lit(self.blocks)))
-        message = "block bigint, bucket bigint, anchors binary, routes binary, counts binary"
+        # Groups are dealt in turn and not by hash, which would give some tasks several of these few, heavy ones.
+        tasks = max(self.shards, math.ceil(self.blocks / _BLOCKS_PER_TASK))
+        block_no = F.expr(f"int(pmod(xxhash64(doc_id, variant, start), {self.blocks}))")
+        blocks = pieces.withColumn("block", block_no).repartitionById(tasks, "block")
+        message = "block int, bucket bigint, anchors binary, routes binary, counts binary"
         counted = blocks.groupBy("block").applyInArrow(lambda block: self.count_anchors(block), message)
         shared = counted.groupBy("bucket").applyInArrow(lambda bucket: self.choose_routes(bucket), message)
         stretches = (
             blocks.groupBy("block")
-            .cogroup(shared.groupBy("block"))
+            .cogroup(shared.repartitionById(tasks, "block").groupBy("block"))
             .applyInArrow(lambda block, routes: self.route(block, routes), f"{_PIECE}, shard int, salted boolean")
         )
-        # Dealt in turn and not by hash, which would give some tasks several of these few, heavy groups.
-        tasks = min(self.shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        shards = stretches.repartitionById(tasks, "shard").groupBy("shard")
+        shards = stretches.repartitionById(self.shards, "shard").groupBy("shard")
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return self.search(batches)
@@ -255,7 +266,7 @@ def _messages(blocks: np.ndarray, buckets: np.ndarray, *fields: np.ndarray) -> p
     offsets = arrays.groups(blocks, buckets)
     packed = [arrays.binary_array(field.astype(np.uint32), offsets) for field in fields]
     names = ["block", "bucket", "anchors", "routes", "counts"]
-    return pa.table([blocks[offsets[:-1]], buckets[offsets[:-1]], *packed], names)
+    return pa.table([blocks[offsets[:-1]].astype(np.int32), buckets[offsets[:-1]], *packed], names)
 
 
 def _winnow(data: np.ndarray, ends: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:

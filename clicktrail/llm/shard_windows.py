@@ -29,7 +29,7 @@ class Judged(NamedTuple):
 
 
 def judge_windows(batches: Iterable[pa.RecordBatch], window: int, workspace: Workspace) -> Iterator[Judged]:
-    """Judge every stretch once, a bounded number of bytes at a time and in no particular order.
+    """Judge every stretch once, a bounded number of bytes at a time.
 
     A stretch has a `doc_id`, `window` or more `bytes`, and any further columns of fixed width. None is null.
     """
@@ -37,17 +37,11 @@ def judge_windows(batches: Iterable[pa.RecordBatch], window: int, workspace: Wor
     bounds.extend(np.zeros(1))
     growing: dict[str, GrowingArray] = {}
     for load in _loads(batches, workspace.array_bytes):
-        # A stretch that an earlier document of the same load has whole repeats throughout, and need not be sorted.
-        is_copy = _is_later_copy(load)
-        copies, originals = load.filter(is_copy), load.filter(~is_copy)
-        starts = _window_starts(arrays.offsets_of(pc.binary_length(copies["bytes"]).to_numpy()), window)
-        yield Judged(copies, starts, np.zeros_like(starts))
-
-        data, offsets = arrays.unpacked(originals["bytes"], np.uint8)
+        data, offsets = arrays.unpacked(load["bytes"], np.uint8)
         bounds.extend(text.size + offsets[1:])
         text.extend(data)
-        for name in originals.drop_columns("bytes").column_names:
-            values = originals[name].to_numpy()
+        for name in load.drop_columns("bytes").column_names:
+            values = load[name].to_numpy()
             growing.setdefault(name, GrowingArray(values.dtype, workspace)).extend(values)
     if not text.size:
         return
@@ -76,13 +70,6 @@ def _loads(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _is_later_copy(stretches: pa.Table) -> np.ndarray:
-    content = stretches["bytes"].cast(pa.large_binary()).combine_chunks().dictionary_encode().indices.to_numpy()
-    ids, earliest = stretches["doc_id"].to_numpy(), np.full(content.max() + 1, LAST_ID)
-    np.minimum.at(earliest, content, ids)
-    return ids > earliest[content]
-
-
 def _window_starts(offsets: np.ndarray, window: int) -> np.ndarray:
     """Per byte, whether a whole window follows within its stretch."""
     starts = np.ones(offsets[-1], bool)
