@@ -10,7 +10,6 @@ from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
-import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -131,6 +130,9 @@ class PieceEncoder:
     context = 2
 
     def __init__(self, model: bytes):
+        # Only models of this kind need the package.
+        import sentencepiece
+
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = (self._model.id_to_piece(rank) for rank in range(len(self._model)) if not self._model.is_byte(rank))
         self._neighbours = {pair for piece in pieces for pair in pairwise(piece)}

@@ -1,3 +1,8 @@
+import hashlib
+import random
+import re
+from collections import defaultdict
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +34,18 @@ def test_whole_texts_decide_whatever_the_digest(spark, digest):
     ]
 
 
+def test_groups_and_digests_equal_brute_force(spark):
+    chance, groups = random.Random(0), defaultdict(list)
+    texts = [None, *("".join(chance.choices("aé \t\n\r\xa0", k=chance.randint(0, 5))) for _ in range(2_000))]
+    for doc_id, text in enumerate(texts):
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    assert rows_of(exact_copies(documents(spark, enumerate(texts)).repartition(5)), *GROUP, "digest") == sorted(
+        (doc_id, ids[0], len(ids), doc_id == ids[0], hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+
+
 def test_a_text_in_a_third_of_the_rows_is_spread_over_the_partitions(spark, as_if_large):
     docs = spark.range(1, 60_001, numPartitions=8).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
     groups = exact_copies(docs, salts=4)
