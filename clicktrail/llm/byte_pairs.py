@@ -94,15 +94,15 @@ class BytePairCodec:
         ids = F.coalesce(column(ids_column), F.array())
         return with_computed(rows, ids, lambda lists: [shared.value.bytes_of(lists)], "decoded binary", _SLICE_TOKENS)
 
-    def round_trip(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
-        """`encode` and then `decode`, in one Python worker per task instead of two."""
+    def round_trip(self, docs: DataFrame, *, text_column: str = "text", decoded_column: str = "decoded") -> DataFrame:
+        """`encode` and then `decode` into `decoded_column`, in one Python worker per task instead of two."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def kernel(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
             ids = shared.value.ids_of(texts)
             return ids, pa.concat_arrays([shared.value.bytes_of(ids[part]) for part in in_slices(ids, _SLICE_TOKENS)])
 
-        schema = "token_ids array<int>, decoded binary"
+        schema = f"token_ids array<int>, `{decoded_column}` binary"
         return with_computed(docs, unicode_of(text_column), kernel, schema, _SLICE_BYTES)
 
     def ids_of(self, texts: pa.Array) -> pa.Array:
