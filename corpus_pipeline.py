@@ -44,26 +44,34 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the rows of the smallest id. Rows without words or without an id stay."""
+    """Of each group of near copies keep the rows of the smallest id. Rows without words or without an id stay.
+
+    Since this stage deletes, it asks for shingles of five words, which fewer edited texts share than shorter ones.
+    """
     return drop_near_copies(docs, Similarity(shingle_words=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`. Rows with one id, or none, go together."""
+    """Drop the documents that hold an item of the table `benchmark`.
+
+    A null or empty text holds none and stays. Rows with one id, or none, go together, as do repeated rows.
+    """
     return drop_contaminated(docs, find_leaks(docs, corpus_table(spark, sf_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens`, with `round_trip` saying that the ids decode to the text.
 
-    A null text is empty. The new columns replace any of the same names.
+    A null text is empty, and repeated rows get the same ids. The new columns replace any of the same names, and all
+    other columns stay.
     """
     codec = BytePairCodec.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+    decoded = "decoded".ljust(max(map(len, docs.columns)) + 1, "_")
     checks = {
         "n_tokens": F.expr("bigint(size(token_ids))"),
-        "round_trip": F.expr("decoded = binary(coalesce(text, ''))"),
+        "round_trip": F.expr(f"{decoded} = binary(coalesce(text, ''))"),
     }
-    return codec.round_trip(docs).withColumns(checks).drop("text", "decoded")
+    return codec.round_trip(docs, decoded_column=decoded).withColumns(checks).drop("text", decoded)
 
 
 STAGES = [
