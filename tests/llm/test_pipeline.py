@@ -37,7 +37,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, tmp_path):
         (40, f"{prose(5, 80)} {ITEM}", "xx"),
     ]
     data_dir = write_tables(tmp_path, rows)
-    docs = given = with_clashing(corpus_table(spark, data_dir), "score", "digest", "kept", "item_id", "n_tokens")
+    clashing = "score", "digest", "kept", "item_id", "n_tokens", "decoded"
+    docs = given = with_clashing(corpus_table(spark, data_dir), *clashing)
     remaining = []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
@@ -47,6 +48,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, tmp_path):
 
     ids = brute_force.rank_encoding(tokenizer_file("byte_bpe_50k.tiktoken")).encode_ordinary(long)
     assert rows_of(docs.where("doc_id = 2"), "token_ids", "n_tokens", "round_trip") == [(ids, len(ids), True)]
+    assert rows_of(docs, "decoded") == [("other",)] * 3
 
 
 def test_the_job_reports_each_stage_and_leaves_a_run_that_verifies(spark, tmp_path, output, capsys):
