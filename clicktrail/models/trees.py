@@ -68,20 +68,24 @@ def grow_tree(
     A node chooses among the square root of the number of one-hot and numeric inputs, drawn at random. If none of those
     varies in it, it draws on to the first that does. A number is cut halfway between two neighbouring values.
     """
-    n_categorical, first_slots = len(n_levels), np.cumsum([0, *n_levels])
+    n_categorical, first_slots, size = len(n_levels), np.cumsum([0, *n_levels]), len(labels)
     known, ranks = zip(*(np.unique(line, return_inverse=True) for line in values[n_categorical:]))
     first_ranks, known = np.cumsum([0, *map(len, known)]), np.concatenate(known)
     # A row's code is the slot of its level or the place of its number in `known`.
     codes = np.vstack([values[:n_categorical] - 1, ranks]).astype(np.int32)
     codes += np.concatenate([first_slots[:-1], first_ranks[:-1]]).astype(np.int32)[:, None]
-    predictor_of = np.repeat(np.arange(len(values)), [*n_levels, *[1] * len(ranks)])
+    one_hot = np.zeros((size, first_slots[-1]), bool)
+    one_hot[np.arange(size), codes[:n_categorical]] = True
+    words, predictor_of = _packed(one_hot), np.repeat(np.arange(len(values)), [*n_levels, *[1] * len(ranks)])
 
-    nodes, labels, n_nodes, levels = np.zeros(len(labels), np.intp), labels.astype(np.intp), 1, []
+    rows, nodes, labels, n_nodes, levels = np.arange(size), np.zeros(size, np.intp), labels.astype(np.intp), 1, []
     for depth in itertools.count():
-        totals = np.bincount(labels * n_nodes + nodes, minlength=n_classes * n_nodes).reshape(n_classes, n_nodes)
+        totals = np.bincount(labels.take(rows) * n_nodes + nodes, minlength=n_classes * n_nodes).reshape(n_classes, -1)
         is_open = (np.count_nonzero(totals, axis=0) > 1) & (depth != max_depth)
-        codes, labels, nodes = _rows_in(is_open, codes, labels, nodes)
-        splits, inputs, below, above = _best_splits(codes, labels, nodes, totals[:, is_open], first_slots, chance)
+        rows = _node_by_node(rows, nodes, is_open)
+        numbers = [line.take(rows) for line in codes[n_categorical:]]
+        level = _Level([word.take(rows) for word in words], numbers, labels.take(rows), totals[:, is_open])
+        splits, inputs, below, above = level.best_splits(first_slots[-1], chance)
 
         predictors, lines = np.full(n_nodes, LEAF, np.int8), predictor_of[inputs]
         predictors[np.flatnonzero(is_open)[splits]] = lines
@@ -93,68 +97,88 @@ def grow_tree(
         if not len(inputs):
             return Tree(*map(np.concatenate, zip(*levels)))
 
-        codes, labels, nodes = _rows_in(splits, codes, labels, nodes)
-        found = codes.take(lines.take(nodes) * len(nodes) + np.arange(len(nodes)))
-        highest = np.where(is_level, above, len(known))
-        nodes, n_nodes = 2 * nodes + ((found >= above.take(nodes)) & (found <= highest.take(nodes))), 2 * len(inputs)
+        rows, sizes, n_nodes = rows[splits.repeat(level.sizes)], level.sizes[splits], 2 * len(inputs)
+        found, highest = codes.take((lines * size).repeat(sizes) + rows), np.where(is_level, above, len(known))
+        is_second = (found >= above.repeat(sizes)) & (found <= highest.repeat(sizes))
+        nodes = np.arange(0, n_nodes, 2).repeat(sizes) + is_second
 
 
-def _rows_in(chosen: np.ndarray, codes: np.ndarray, labels: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rows of the chosen nodes, with those nodes numbered anew."""
-    if chosen.all():
-        return codes, labels, nodes
-    rows = np.flatnonzero(chosen.take(nodes))
-    return codes.take(rows, axis=1), labels.take(rows), (np.cumsum(chosen) - 1).take(nodes.take(rows))
+def _packed(flags: np.ndarray) -> np.ndarray:
+    """Each row of flags as the bits of a column of 64-bit words."""
+    padded = np.zeros((len(flags), flags.shape[1] + -flags.shape[1] % 64), bool)
+    padded[:, : flags.shape[1]] = flags
+    return np.packbits(padded, axis=1, bitorder="little").view("<u8").T.copy()
 
 
-def _best_splits(
-    codes: np.ndarray,
-    labels: np.ndarray,
-    nodes: np.ndarray,
-    totals: np.ndarray,
-    first_slots: np.ndarray,
-    chance: np.random.Generator,
-) -> tuple[np.ndarray, ...]:
-    """Which nodes split and, for each that does, the input and the codes just below and just above its cut."""
-    (n_classes, n_nodes), width = totals.shape, first_slots[-1]
-    slots, ranks = np.split(codes, [len(first_slots) - 1])
-    cells = (slots + (labels * n_nodes + nodes) * width).ravel()
-    counts = np.bincount(cells, minlength=n_classes * n_nodes * width).reshape(n_classes, n_nodes, width)
-    varies = np.zeros((n_nodes, width + len(ranks)), bool)
-    sizes = counts.sum(axis=0)
-    varies[:, :width] = (sizes > 0) & (sizes < totals.sum(axis=0)[:, None])
-    some_row = np.zeros(n_nodes, np.intp)
-    some_row[nodes] = np.arange(len(nodes))
-    for place, line in enumerate(ranks, width):
-        varies[nodes[line != line.take(some_row).take(nodes)], place] = True
-
-    turns, n_drawn = chance.random(varies.shape, np.float32), math.isqrt(varies.shape[1])
-    last_turn = np.maximum(np.partition(turns, n_drawn - 1)[:, n_drawn - 1], np.where(varies, turns, 2).min(axis=1))
-    drawn = varies & (turns <= last_turn[:, None])
-
-    node, slot = np.nonzero(drawn[:, :width])
-    options = [(node, slot, slot, slot, counts[:, node, slot])]
-    options += [_cuts(line, labels, nodes, totals, drawn, place) for place, line in enumerate(ranks, width)]
-    node, inputs, below, above, one_side = (np.concatenate(part, axis=-1) for part in zip(*options))
-    purity = sum((side * side).sum(axis=0) / side.sum(axis=0) for side in (one_side, totals[:, node] - one_side))
-
-    best = np.zeros(n_nodes)
-    np.maximum.at(best, node, purity)
-    tied = np.flatnonzero(purity == best.take(node))
-    tied = tied[np.lexsort((turns[node[tied], inputs[tied]], node[tied]))]
-    winners = tied[np.diff(node[tied], prepend=-1) > 0]
-    return best > 0, inputs[winners], below[winners], above[winners]
-
-
-def _cuts(
-    ranks: np.ndarray, labels: np.ndarray, nodes: np.ndarray, totals: np.ndarray, drawn: np.ndarray, place: int
-) -> tuple[np.ndarray, ...]:
-    """Every cut of one numeric input in the nodes that drew it, with the class counts below that cut."""
-    drew, classes = np.ascontiguousarray(drawn[:, place]), np.arange(len(totals))
-    rows, label_bits = np.flatnonzero(drew.take(nodes)), len(classes).bit_length()
-    ordered = np.sort((nodes.take(rows) << 31 | ranks.take(rows)) << label_bits | labels.take(rows))
-    node, rank = np.divmod(ordered >> label_bits, 1 << 31)
-    ends = np.flatnonzero((node[1:] == node[:-1]) & (rank[1:] != rank[:-1]))
-    running = np.cumsum(ordered & (1 << label_bits) - 1 == classes[:, None], axis=1).take(ends, axis=1)
-    earlier = (np.cumsum(totals * drew, axis=1) - totals).take(node[ends], axis=1)
-    return node[ends], np.full(len(ends), place), rank[ends], rank[ends + 1], running - earlier
+def _node_by_node(rows: np.ndarray, nodes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The rows of the chosen nodes, in the order of those."""
+    keys = np.where(chosen, np.arange(len(chosen)), len(chosen)).astype(np.min_scalar_type(len(chosen))).take(nodes)
+    return rows.take(np.argsort(keys, kind="stable")[: np.count_nonzero(keys < len(chosen))])
+
+
+class _Level:
+    """The rows of a level's open nodes, node by node: their packed one-hot inputs, number codes and labels.
+
+    An option to split is its node, its input, the codes just below and just above its cut, and one side's class counts.
+    """
+
+    def __init__(self, words: list[np.ndarray], numbers: list[np.ndarray], labels: np.ndarray, totals: np.ndarray):
+        self.words, self.numbers, self.labels, self.totals = words, numbers, labels, totals
+        self.sizes = totals.sum(axis=0)
+        self.nodes = np.arange(len(self.sizes)).repeat(self.sizes)
+
+    def best_splits(self, width: int, chance: np.random.Generator) -> tuple[np.ndarray, ...]:
+        """Which nodes split and, for each that does, the input and codes of its best option. Ties go by the draw."""
+        varies = self._varying(width)
+        turns, n_drawn = chance.random(varies.shape, np.float32), math.isqrt(varies.shape[1])
+        last_turn = np.maximum(np.partition(turns, n_drawn - 1)[:, n_drawn - 1], (turns + ~varies).min(axis=1))
+        drawn = varies & (turns <= last_turn[:, None])
+
+        cuts = (self._cuts(line, place, drawn[:, place]) for place, line in enumerate(self.numbers, width))
+        options = zip(self._levels_split_off(drawn[:, :width]), *cuts)
+        node, inputs, below, above, one_side = (np.concatenate(part, axis=-1) for part in options)
+        sides = one_side, self.totals.take(node, axis=1) - one_side
+        purity = sum((side * side).sum(axis=0) / side.sum(axis=0) for side in sides)
+
+        best = np.zeros(len(self.sizes))
+        np.maximum.at(best, node, purity)
+        tied = np.flatnonzero(purity == best.take(node))
+        tied = tied[np.lexsort((turns[node[tied], inputs[tied]], node[tied]))]
+        winners = tied[np.diff(node[tied], prepend=-1) > 0]
+        return best > 0, inputs[winners], below[winners], above[winners]
+
+    def _varying(self, width: int) -> np.ndarray:
+        """Per node and input, whether its rows differ in it."""
+        starts = np.cumsum(self.sizes) - self.sizes
+        mixed = [np.bitwise_or.reduceat(word, starts) ^ np.bitwise_and.reduceat(word, starts) for word in self.words]
+        slots = np.unpackbits(np.column_stack(mixed).view(np.uint8), axis=1, count=width, bitorder="little")
+        spread = (np.minimum.reduceat(line, starts) < np.maximum.reduceat(line, starts) for line in self.numbers)
+        return np.column_stack([slots.view(bool), *spread])
+
+    def _levels_split_off(self, drawn: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The options of the one-hot inputs drawn. A row is counted only for those that it sets, which are few."""
+        wanted, cells = np.flatnonzero(drawn), [np.zeros(0, np.intp)]
+        option_of = np.empty(drawn.size, np.intp)
+        option_of[wanted] = np.arange(len(wanted))
+        for first_slot, word, chosen in zip(itertools.count(0, 64), self.words, _packed(drawn)):
+            rows, bits = np.arange(len(word)), word & chosen.repeat(self.sizes)
+            while len(left := np.flatnonzero(bits != 0)):
+                rows, bits = rows.take(left), bits.take(left)
+                lowest = self.nodes.take(rows) * drawn.shape[1] + first_slot + np.bitwise_count(~bits & bits - 1)
+                cells.append(self.labels.take(rows) * len(wanted) + option_of.take(lowest))
+                bits &= bits - 1
+        counts = np.bincount(np.concatenate(cells), minlength=len(self.totals) * len(wanted))
+        node, slot = np.divmod(wanted, drawn.shape[1])
+        return node, slot, slot, slot, counts.reshape(len(self.totals), -1)
+
+    def _cuts(self, codes: np.ndarray, place: int, drew: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The options of one numeric input in the nodes that drew it: one between any two neighbouring values."""
+        rows, classes = np.flatnonzero(drew.repeat(self.sizes)), np.arange(len(self.totals))
+        label_bits, code_bits = len(classes).bit_length(), 31
+        keys = self.nodes.take(rows) << code_bits | codes.take(rows)
+        ordered = np.sort(keys << label_bits | self.labels.take(rows))
+        node, code = ordered >> label_bits + code_bits, ordered >> label_bits & (1 << code_bits) - 1
+        ends = np.flatnonzero((node[1:] == node[:-1]) & (code[1:] != code[:-1]))
+        running = np.cumsum(ordered & (1 << label_bits) - 1 == classes[:, None], axis=1).take(ends, axis=1)
+        earlier = (np.cumsum(self.totals * drew, axis=1) - self.totals).take(node[ends], axis=1)
+        return node[ends], np.full(len(ends), place), code[ends], code[ends + 1], running - earlier

@@ -70,6 +70,14 @@ def test_every_node_of_a_tree_is_as_brute_force_would_have_it(rows, max_depth, s
     np.testing.assert_allclose(tree.votes(values, 2), [votes[row] for row in rows], atol=1e-6)
 
 
+def test_a_node_is_offered_the_square_root_of_the_inputs():
+    """One input of a hundred tells the label, so it is among the ten drawn for about every tenth root."""
+    chance = np.random.default_rng(0)
+    values = np.array([*chance.integers(1, 50, (2, 400)), *chance.random((2, 400))], np.float32)
+    roots = [grow_tree(values, values[3] > 0.5, [49, 49], 2, 1, chance).predictors[0] for _ in range(1_000)]
+    assert roots.count(3) == pytest.approx(100, abs=30)
+
+
 def test_the_forest_is_as_good_on_held_out_rows_as_that_of_spark_ml(spark):
     features = materialize(build_features(log_table(spark, season(100))))
     train, held_out = model_input(features, "train"), model_input(features, "validation")
