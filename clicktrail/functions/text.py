@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from string import ascii_uppercase
+
 from clicktrail.contract import ORDER
 from clicktrail.functions.literals import sql_text
 
 _INTEGER_CELL = sql_text(r"\A *[+-]?[0-9]{1,18} *\z")
 _PLAIN_DECIMAL = sql_text(r"\A-?[0-9]+(\.[0-9]+)?\z")
 
+# All characters whose lower case holds one of a-z. Spark's `lower` would first load its Unicode tables for a second.
+_CAPITALS, _DOTTED_I = ascii_uppercase + "\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+
 
 def without_final_return(line: str) -> str:
     """The line without the one carriage return that a CRLF line ending leaves."""
@@ -16,7 +21,8 @@ def without_final_return(line: str) -> str:
 
 def normalized_header(header: str) -> str:
     """The column name that a raw header stands for: 'Page 1 (Main Category)' gives page_1_main_category."""
-    name = f"btrim(regexp_replace(lower({header}), '[^0-9a-z]+', '_'), '_')"
+    lowered = f"replace(translate({header}, '{_CAPITALS}', '{_CAPITALS.lower()}'), '{_DOTTED_I}', 'i_')"
+    name = f"btrim(regexp_replace({lowered}, '[^0-9a-z]+', '_'), '_')"
     return f"if({name} = 'order', '{ORDER}', {name})"
 
 

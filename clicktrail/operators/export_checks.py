@@ -75,9 +75,14 @@ class Screening:
         keep_rows: bool = True,
     ) -> Screening:
         """Screen export lines, keeping the tables in `folder` if one is given. Verdicts alone need no `keep_rows`."""
-        folder = folder or scratch(lines.sparkSession)
-        exports, checks = Exports.of(lines, contract), _cell_checks(contract)
+        folder, exports = folder or scratch(lines.sparkSession), Exports.of(lines, contract)
         rows = (folder / "rows").write_table(exports.rows()) if keep_rows else exports.rows()
+        return cls.of_rows(exports, rows, folder)
+
+    @classmethod
+    def of_rows(cls, exports: Exports, rows: DataFrame, folder: Location | None = None) -> Screening:
+        """Screen exports whose typed rows the caller already has."""
+        folder, checks = folder or scratch(rows.sparkSession), _cell_checks(exports.contract)
         found = sessions_and_failures(rows, checks, ["file_name"]).selectExpr(
             *_FILE_SESSION,
             "check_no",

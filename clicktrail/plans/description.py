@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,21 +18,34 @@ from clicktrail.plans.intake import write_failure_reports, write_ledger
 from clicktrail.plans.runs import Run
 from clicktrail.plans.summaries import SUMMARY_NAMES, summary_path, write_summaries
 from clicktrail.session import concurrently
-from clicktrail.sources.storage import Location
+from clicktrail.sources.exports import Exports
+from clicktrail.sources.storage import Location, materialize
 
 DESCRIPTION_OUTPUTS = ("raw_profile", "ledger", "metrics.json", *map(summary_path, SUMMARY_NAMES))
 
 
-def write_description(screening: Screening, codebook: DataFrame, input_sha256: str, folder: Location) -> dict[str, Any]:
-    """Fill `folder` with the clean table and `DESCRIPTION_OUTPUTS`. Metrics are only written of a table that passes."""
-    spark, contract = folder.spark, screening.exports.contract
+def write_description(
+    rows: DataFrame,
+    screen: Callable[[], Screening],
+    codebook: DataFrame,
+    input_sha256: str,
+    folder: Location,
+    contract: Contract = SHOP_CONTRACT,
+) -> dict[str, Any]:
+    """Fill `folder` with the clean table and `DESCRIPTION_OUTPUTS`. Metrics are only written of a table that passes.
+
+    The profile needs only the typed `rows`, and so is taken while `screen` still judges their files.
+    """
 
     def clean_and_describe() -> dict[str, Any]:
+        screening = screen()
         clean = CleanTable.write(screening.accepted_clicks(), folder, contract)
-        clicks, records = concurrently(
-            spark,
+        clicks, records, *_ = concurrently(
+            folder.spark,
             lambda: clean.require("describe", contract, all_months=False),
             lambda: Description.of(clean.blocks(), codebook, contract).records(),
+            lambda: write_ledger(screening, folder),
+            lambda: write_failure_reports(screening, folder),
         )
         hashes = {"input_sha256": input_sha256, "clean_sha256": clean.pins().sha256}
         metrics = {"contract_version": contract.version, "headline": headline_figures(records), **records}
@@ -38,13 +53,10 @@ def write_description(screening: Screening, codebook: DataFrame, input_sha256: s
         write_summaries(records, folder)
         return {"row_count": clicks, **hashes}
 
-    return concurrently(
-        spark,
-        clean_and_describe,
-        lambda: (folder / "raw_profile").write_table(profile(screening.rows.selectExpr(*CLICK_COLUMNS), contract)),
-        lambda: write_ledger(screening, folder),
-        lambda: write_failure_reports(screening, folder),
-    )[0]
+    def write_profile() -> None:
+        (folder / "raw_profile").write_table(profile(rows.selectExpr(*CLICK_COLUMNS), contract))
+
+    return concurrently(folder.spark, clean_and_describe, write_profile)[0]
 
 
 def describe_exports(
@@ -52,15 +64,18 @@ def describe_exports(
 ) -> Location:
     """Run the descriptive stage by itself and return the folder of its outputs. Months may be missing."""
     run = Run(output, run_id)
-    screening, input_pins, codebook_pins = concurrently(
-        output.spark,
-        lambda: Screening.of(lines, contract),
-        lambda: Pins.of(lines),
-        lambda: Pins.of(codebook.coalesce(1)),
+
+    def parse() -> tuple[Exports, DataFrame]:
+        exports = Exports.of(lines, contract)
+        return exports, materialize(exports.rows())
+
+    (exports, rows), input_pins, codebook_pins = concurrently(
+        output.spark, parse, lambda: Pins.of(lines), lambda: Pins.of(codebook.coalesce(1))
     )
+    screen = partial(Screening.of_rows, exports, rows)
     folder = run.stage(
         "describe",
-        lambda folder: write_description(screening, codebook, input_pins.sha256, folder),
+        lambda folder: write_description(rows, screen, codebook, input_pins.sha256, folder, contract),
         made_from=[input_pins.sha256, codebook_pins.sha256, contract.to_dict()],
     )
     run.finish(input_sha256=input_pins.sha256)

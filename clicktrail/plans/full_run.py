@@ -64,13 +64,12 @@ def run_everything(
     prepared = run.stage(
         "prepare", partial(_prepare, lines, contract), made_from=[input_pins.sha256, contract.to_dict()]
     )
-    described = run.stage(
-        "describe",
-        lambda folder: write_description(
-            Screening.load(lines, contract, prepared), codebook, input_pins.sha256, folder
-        ),
-        made_from=[prepared.name, codebook_pins.sha256],
-    )
+
+    def describe(folder: Location) -> dict[str, Any]:
+        screening = Screening.load(lines, contract, prepared)
+        return write_description(screening.rows, lambda: screening, codebook, input_pins.sha256, folder, contract)
+
+    described = run.stage("describe", describe, made_from=[prepared.name, codebook_pins.sha256])
     run.gate("describe_gate", partial(_gate_description, described, contract))
     trained = run.stage(
         "train",
