@@ -21,7 +21,8 @@ from clicktrail.llm.personal_data_examples import starter_examples
 from clicktrail.llm.repeated_spans import remove_repeats
 from clicktrail.llm.simhash import SimHash, simhash_groups
 from clicktrail.llm.token_counts import count_tokens
-from clicktrail.llm.url_filter import UrlClassifier, UrlRule, judge_urls, starter_urls
+from clicktrail.llm.url_examples import starter_urls
+from clicktrail.llm.url_filter import UrlClassifier, UrlRule, judge_urls
 from clicktrail.sources.tables import table_path
 
 TOKEN_LIMIT = 512

@@ -10,30 +10,10 @@ from typing import Literal, NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.literals import sql_list
-from clicktrail.llm.frames import column, text_of, with_fields
-
-# The words, hosts and paths from which the starter table's addresses are made up.
-UNWANTED_WORDS = (
-    "adult", "betting", "casino", "cheap-pills", "clickbait", "crack", "escort", "free-money", "jackpot", "keygen",
-    "link-farm", "lottery", "malware", "payday-loan", "phishing", "poker", "porn", "replica", "scam", "slots", "spam",
-    "torrent", "viagra", "warez", "xxx",
-)
-ORDINARY_WORDS = (
-    "about", "archive", "city", "cooking", "docs", "encyclopedia", "essays", "forum", "garden", "health", "history",
-    "journal", "library", "museum", "music", "nation", "news", "research", "school", "science", "software", "space",
-    "theatre", "travel", "weather",
-)
-NAME_PARTS = ("al", "ber", "con", "da", "ed", "for", "in", "lo", "ma", "nor", "ri", "ston", "tha", "ve", "wil")
-ADDRESS_SHAPES = (
-    "https://%s.example.com/", "http://www.%s.example.net/en/4821.html", "https://blog.%s.example.org/fr/77",
-    "http://m.%s.example.com/es/1093/", "https://www.%s.example.com/de/356.html", "https://best-%s.example/en/60",
-    "http://%s24.example/index.php", "https://www.example.org/%s/2019/", "http://example.net/en/%s.html",
-    "https://example.com/%s", "https://shop.example.net/top-%s", "https://example.org/tag/new-%s-online/",
-)
+from clicktrail.llm.frames import column, stored, text_of, with_fields
 
 
 class UrlRule(NamedTuple):
@@ -50,27 +30,20 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def starter_urls(spark: SparkSession) -> DataFrame:
-    """A small table of made-up addresses (`url`, `blocked`) to fit on until there are reviewed ones.
+def _ngram_hashes(host: Column, path: Column, lengths: Sequence[int]) -> Column:
+    """The distinct hashes of the character n-grams of host and path. One of the host differs from one of the path.
 
-    Most bear a meaningless name and are allowed, so that a name which the model has never seen is too.
+    All that is not a letter becomes one dash, so n-grams show where a word begins and ends, whatever surrounds it.
     """
-    names = tuple(first + second for first in NAME_PARTS for second in NAME_PARTS)
-    return spark.sql(
-        f"""SELECT format_string(shape, word) AS url, word IN ({sql_list(UNWANTED_WORDS)}) AS blocked
-        FROM explode(array({sql_list(UNWANTED_WORDS + ORDINARY_WORDS + names)})) AS words(word)
-        LATERAL VIEW explode(array({sql_list(ADDRESS_SHAPES)})) AS shape"""
-    )
 
-
-def _ngram_hashes(host: Column, path: Column, lengths: Sequence[int]) -> Column:
-    """The distinct hashes of the character n-grams of host and path. One of the host differs from one of the path."""
+    def words(text: Column) -> Column:
+        return F.regexp_replace(F.concat(F.lit("-"), F.lower(text), F.lit("-")), r"\P{L}+", "-")
 
     def of(part: str, text: Column, length: int) -> Column:
         ngrams = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"))
         return F.transform(ngrams, lambda ngram: F.hash(F.lit(part), ngram))
 
-    parts = {"host": F.concat(F.lit("."), host, F.lit(".")), "path": F.lower(path)}
+    parts = {"host": words(host), "path": words(path)}
     return F.array_distinct(F.concat(*(of(part, text, length) for part, text in parts.items() for length in lengths)))
 
 
@@ -89,13 +62,14 @@ class UrlClassifier:
         *,
         url_column: str = "url",
         label_column: str = "blocked",
-        ngram_lengths: tuple[int, ...] = (3, 4, 5),
-        buckets: int = 1 << 15,
+        ngram_lengths: tuple[int, ...] = (4, 5, 6),
+        buckets: int = 1 << 16,
         penalty: float = 0.0003,
     ) -> UrlClassifier:
         """Fit on all rows that have a label. Unless both labels occur, the model gives every URL a score of 0.5."""
         ngrams = _ngram_hashes(*host_and_path(text_of(url_column)), ngram_lengths)
-        rows = labelled.select(ngrams.alias("ngrams"), column(label_column).cast("double").alias("label")).dropna()
+        label = column(label_column).cast("double")
+        rows = stored(labelled.where(label.isNotNull()).select(ngrams.alias("ngrams"), label.alias("label")))
         if rows.select("label").distinct().count() < 2:
             return cls((0.0,), 0.0, ngram_lengths)
         features = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=buckets).transform(rows)

@@ -1,17 +1,36 @@
 """All addresses here are made up for the tests."""
 
 import duckdb
+import pytest
 
 from clicktrail.llm.queries import URL_RULES, url_filter
 from clicktrail.llm.queries_sql import URL_RULE_VERDICTS
-from clicktrail.llm.url_filter import UrlClassifier, UrlRule, judge_urls, starter_urls
+from clicktrail.llm.url_examples import starter_urls
+from clicktrail.llm.url_filter import UrlClassifier, UrlRule, judge_urls
 from clicktrail.operators.counting import literal_rows
 from clicktrail.sources.tables import table_path
 from tests.comparison import rows_of
+from tests.llm import brute_force
 from tests.llm.texts import runs_python, with_clashing
 
 BLOCKS_ALL = UrlClassifier(weights=(0.0,), intercept=5.0, ngram_lengths=(3,))
 
+# Written by hand, and by no template of the starter table.
+HELD_OUT_UNWANTED = """
+    example.com/cialis-online-pharmacy rx-meds4u.example/order/generic-xanax luckyvegas-slots.example/play
+    example.net/reviews/top-10-casino-bonus-codes livepokerroom.example/ example.org/dl/photo-editor-crack-keygen
+    freeporntube.example/videos/12 hot-girls-cams.example/live example.com/claim-your-prize-winner
+    swiss-replica-rolex.example/watches bitcoin-doubler.example/invest example.net/instant-payday-loans-bad-credit
+    nulledthemes.example/ sports-betting-tips.example/today example.com/weight-loss-miracle-gummies
+""".split()
+HELD_OUT_ORDINARY = """
+    docs.example.org/current/logical-replication.html example.com/nutcracker-ballet example.com/recipes/shrimp-scampi
+    middlesex.example.edu/admissions example.org/young-adult-fiction-books example.net/timetable/time-slots
+    example.com/tibet-trekking example.org/specialists/cardiology example.com/blog/torrential-rain-in-spain
+    example.net/manual/serial-port example.org/nobel-prize-in-physics example.com/how-to-fix-a-crack-in-plaster
+    example.com/pillow-covers hospital.example/departments example.org/downloads/annual-report.pdf
+""".split()
+
 
 def pages(spark, urls):
     return literal_rows(spark, list(enumerate(urls)), "page_id bigint, url string")
@@ -50,12 +69,26 @@ def test_a_tie_goes_to_the_first_rule_for_every_repeated_row(spark):
     assert rows_of(judge_urls(pages(spark, ["http://a.org/xy"] * 2), BLOCKS_ALL, rules), "verdict") == [("allow",)] * 2
 
 
-def test_the_classifier_judges_addresses_that_it_has_not_seen(spark):
+@pytest.fixture(scope="module")
+def classifier(spark):
+    return UrlClassifier.fit(starter_urls(spark))
+
+
+def test_held_out_addresses_are_judged_well_and_scored_as_by_plain_python(spark, classifier):
+    urls = [f"https://{address}" for address in [*HELD_OUT_UNWANTED, *HELD_OUT_ORDINARY, "É.example/ç_1?x", ""]]
+    judged = rows_of(judge_urls(pages(spark, urls), classifier), "page_id", "host", "path", "block_score", "verdict")
+    model = classifier.weights, classifier.intercept, classifier.ngram_lengths
+    assert [row[3] for row in judged] == pytest.approx([brute_force.block_score(*row[1:3], *model) for row in judged])
+    blocked = {row[0] for row in judged if row[4] == "block"}
+    right = len(blocked & set(range(len(HELD_OUT_UNWANTED))))
+    assert right >= 0.85 * len(HELD_OUT_UNWANTED) and right >= 0.85 * len(blocked)
+    assert 0 in blocked and blocked.isdisjoint(range(len(HELD_OUT_UNWANTED), len(HELD_OUT_UNWANTED) + 3))
+
+
+def test_the_classifier_judges_addresses_that_it_has_not_seen(spark, classifier):
     unwanted = ["mega-casino.example/win", "www.pokerslots.example.net/", "example.com/buy-viagra", "x.warez.example/"]
     ordinary = ["physics.example.edu/notes", "www.quillfield.example.net/de/12", "example.com/bread", "trains.example/"]
-    judged = judge_urls(
-        pages(spark, [f"https://{address}" for address in unwanted + ordinary]), UrlClassifier.fit(starter_urls(spark))
-    )
+    judged = judge_urls(pages(spark, [f"https://{address}" for address in unwanted + ordinary]), classifier)
     assert [verdict for _, verdict in rows_of(judged, "page_id", "verdict")] == ["block"] * 4 + ["allow"] * 4
 
 
