@@ -40,8 +40,7 @@ _MAX_WINDOW_BYTES = 4096
 _NO_WINDOW = np.uint32(0xFFFFFFFF)
 
 _ANCHORS_PER_BLOCK = 400_000
-_BLOCKS_PER_SHARD = 4
-_BLOCKS_PER_TASK = 2
+_BLOCKS_PER_SHARD = 2
 _BYTES_PER_JOIN_TASK = 16 << 20
 _ROUTE_BYTES = 1024
 
@@ -155,15 +154,14 @@ class _Search:
     def run(self, pieces: DataFrame) -> DataFrame:
         """Spans of repeated windows, without `bytes`; and with `bytes`, pieces that need another pass."""
         # Groups are dealt in turn and not by hash, which would give some tasks several of these few, heavy ones.
-        tasks = max(self.shards, math.ceil(self.blocks / _BLOCKS_PER_TASK))
         block_no = F.expr(f"int(pmod(xxhash64(doc_id, variant, start), {self.blocks}))")
-        blocks = pieces.withColumn("block", block_no).repartitionById(tasks, "block")
+        blocks = pieces.withColumn("block", block_no).repartitionById(self.shards, "block")
         message = "block int, bucket bigint, anchors binary, routes binary, counts binary"
         counted = blocks.groupBy("block").applyInArrow(lambda block: self.count_anchors(block), message)
         shared = counted.groupBy("bucket").applyInArrow(lambda bucket: self.choose_routes(bucket), message)
         stretches = (
             blocks.groupBy("block")
-            .cogroup(shared.repartitionById(tasks, "block").groupBy("block"))
+            .cogroup(shared.repartitionById(self.shards, "block").groupBy("block"))
             .applyInArrow(lambda block, routes: self.route(block, routes), f"{_PIECE}, shard int, salted boolean")
         )
         shards = stretches.repartitionById(self.shards, "shard").groupBy("shard")
