@@ -125,7 +125,7 @@ class Bootstrap:
             values = np.array([rows[name] for name in PREDICTORS], np.float32)
             chance = np.random.default_rng([seed % (1 << 64), bag["tree"][0].as_py()])
             tree = grow_tree(values, rows[LABEL], n_levels, n_classes, max_depth, chance)
-            return pa.table([bag["tree"][:1], *([part.tobytes()] for part in tree)], ["tree", *Tree._fields])
+            return pa.table([bag["tree"][:1], *([part] for part in tree.packed())], ["tree", *Tree._fields])
 
         grown = self.bags(cores).groupBy("tree").applyInArrow(grow_one, _TREE_SCHEMA).toArrow().sort_by("tree")
         return ForestModel(self.classes, self.encoding, replace(self.settings, max_depth=max_depth), grown)
@@ -133,7 +133,7 @@ class Bootstrap:
 
 @dataclass(frozen=True, eq=False)
 class ForestModel(Classifier):
-    """A row of `table` per tree, over the levels of `encoding` and the unscaled numeric predictors."""
+    """A row of `table` per packed tree, over the levels of `encoding` and the unscaled numeric predictors."""
 
     family = "random_forest"
 
@@ -156,7 +156,7 @@ class ForestModel(Classifier):
 
     @property
     def trees(self) -> list[Tree]:
-        return _trees(self.table)
+        return list(_trees(self.table))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         if self.table.nbytes > MAX_BROADCAST_BYTES:
@@ -177,7 +177,7 @@ class ForestModel(Classifier):
         described = {"classes": self.classes, "encoding": asdict(self.encoding), "settings": asdict(self.settings)}
         (folder / "forest.json").write_json(described)
         content = io.BytesIO()
-        pq.write_table(self.table, content, compression="zstd", use_dictionary=False, write_statistics=False)
+        pq.write_table(self.table, content, compression="none", use_dictionary=False, write_statistics=False)
         (folder / "trees.parquet").write_bytes(content.getvalue())
 
     @classmethod
@@ -192,8 +192,8 @@ def _values(encoding: Encoding) -> list[str]:
     return [*(f"int({encoding.level_number(name)})" for name in CATEGORICAL), *(f"float({name})" for name in NUMERIC)]
 
 
-def _trees(table: pa.Table) -> list[Tree]:
-    return [Tree.from_bytes(*(part.as_buffer() for part in row)) for row in zip(*table.select(Tree._fields).columns)]
+def _trees(table: pa.Table) -> Iterator[Tree]:
+    return (Tree.unpacked([part.as_py() for part in row]) for row in zip(*table.select(Tree._fields).columns))
 
 
 def _scrambled(numbers: np.ndarray) -> np.ndarray:

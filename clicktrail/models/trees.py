@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -29,9 +30,13 @@ class Tree(NamedTuple):
     cuts: np.ndarray
     shares: np.ndarray
 
+    def packed(self) -> list[bytes]:
+        """The arrays, compressed. Only tasks unpack them, so a forest is small wherever else it goes."""
+        return [zlib.compress(part, 1) for part in self]
+
     @classmethod
-    def from_bytes(cls, predictors: bytes, cuts: bytes, shares: bytes) -> Tree:
-        return cls(np.frombuffer(predictors, np.int8), *(np.frombuffer(part, np.float32) for part in (cuts, shares)))
+    def unpacked(cls, parts: Sequence[bytes]) -> Tree:
+        return cls(*map(np.frombuffer, map(zlib.decompress, parts), (np.int8, np.float32, np.float32)))
 
     def votes(self, values: np.ndarray, n_categorical: int) -> np.ndarray:
         """The class shares of each row's leaf."""
