@@ -38,6 +38,9 @@ _LEAK = "item_id bigint, evidence string, overlap double, cosine double"
 _PROBES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 4096
 
+# More than single precision can lose in a cosine, so that rounding never lets a bound exclude a pair.
+_ROUNDING = 1e-4
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -166,11 +169,12 @@ class _Items(NamedTuple):
 
 
 class _Probes(NamedTuple):
-    """The items' passages. Each is a column of latent `vectors`, and a row of `terms` with their TF-IDF `entries`."""
+    """The items' passages. Each is a row of latent `vectors`, and one of `terms` with their TF-IDF `entries`."""
 
     vectors: np.ndarray
     terms: np.ndarray
     entries: np.ndarray
+    stop_norms: np.ndarray
     items: np.ndarray
     stretch_starts: np.ndarray
 
@@ -198,7 +202,8 @@ class _Index:
         vectors /= (vectors * vectors).sum(axis=1, keepdims=True).clip(1e-12)
         latest_start = items.offsets[owners + 1] - 4 * search.block_words
         stretches = np.maximum(np.minimum(starts - search.block_words, latest_start), items.offsets[owners])
-        probes = _Probes(vectors.T.copy(), terms, vocabulary.weights[terms] * scales[:, None], owners, stretches)
+        entries, stop_norms = vocabulary.weights[terms] * scales[:, None], vocabulary.stop_norms(terms) * scales
+        probes = _Probes(vectors, terms, entries, stop_norms, owners, stretches)
 
         sizes = np.diff(items.offsets)
         lengths = np.minimum(sizes, search.verbatim_words)
@@ -240,19 +245,31 @@ class _Index:
         """Probes and passages that are near each other, and then those that share a run. None comes empty."""
         if not len(rows := np.flatnonzero(passages.scales)):
             return
-        latent, starts = passages.times(self.projection), passages.starts[rows]
-        for base in range(0, len(self.probes.items), _PROBES_AT_ONCE):
-            some = slice(base, base + _PROBES_AT_ONCE)
-            retrieved = latent @ self.probes.vectors[:, some] >= self.search.min_latent_cosine
-            # The latent cosine is an estimate. Two cheap confirmations spare most comparisons of words.
-            probes, at = passages.sharing(self.vocabulary.columns.take(self.probes.terms[some]))
-            probes, at = base + probes[retrieved[at, probes]], at[retrieved[at, probes]]
-            if (is_near := self._cosines(passages, probes, at) >= self.search.min_cosine).any():
-                yield probes[is_near], at[is_near]
+        yield from self._near(passages)
+        starts = passages.starts[rows]
         for probes, places in self.runs.find(words, starts[0], starts[-1] + 2 * self.search.block_words):
             if len(cells := np.unique(probes * len(rows) + np.searchsorted(starts, places, "right") - 1)):
                 yield cells // len(rows), rows[cells % len(rows)]
 
+    def _near(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that the latent cosine retrieves and the exact one confirms.
+
+        The latent cosine is an estimate, and a bound on the exact one refutes nearly all that it lets through: words
+        that have a column are added up, and stop words add at most the product of their two norms.
+        """
+        latent, vocabulary = passages.times(self.projection), self.vocabulary
+        stop_norms = vocabulary.stop_norms(passages.terms_in(np.arange(len(latent)))) * passages.scales
+        for base in range(0, len(self.probes.items), _PROBES_AT_ONCE):
+            some = _Probes(*(field[base : base + _PROBES_AT_ONCE] for field in self.probes))
+            retrieved = some.vectors @ latent.T >= self.search.min_latent_cosine
+            gains = some.entries * vocabulary.weights.take(some.terms)
+            probes, rows, gained = passages.sharing(vocabulary.columns.take(some.terms), gains, retrieved)
+            at_most = gained * passages.scales[rows] + some.stop_norms[probes] * stop_norms[rows]
+            may_be_near = at_most + _ROUNDING >= self.search.min_cosine
+            probes, rows = base + probes[may_be_near], rows[may_be_near]
+            if (is_near := self._cosines(passages, probes, rows) >= self.search.min_cosine).any():
+                yield probes[is_near], rows[is_near]
+
     def _cosines(self, passages: Passages, probes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The TF-IDF cosines of pairs, over all terms. They depend on no other item, nor on the space."""
         cosines = passages.scales[rows]

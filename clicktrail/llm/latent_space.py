@@ -71,6 +71,7 @@ class Vocabulary:
     weights: np.ndarray
     columns: np.ndarray
     column_weights: np.ndarray
+    stop_terms: np.ndarray
 
     @classmethod
     def of(cls, benchmark_terms: np.ndarray, frequencies: np.ndarray) -> Vocabulary:
@@ -78,15 +79,25 @@ class Vocabulary:
         commonest = occurring[np.argsort(frequencies[occurring], kind="stable")[:CORPUS_COLUMNS]]
         is_stop = frequencies[commonest[:STOP_TERMS]] < frequencies.max() - np.log(_STOP_DOCUMENTS)
         terms = np.union1d(benchmark_terms, commonest)
-        if len(terms) > is_stop.sum():
-            terms = np.setdiff1d(terms, commonest[:STOP_TERMS][is_stop])
+        stop_terms = commonest[:STOP_TERMS][is_stop & (len(terms) > is_stop.sum())]
+        terms = np.setdiff1d(terms, stop_terms)
         terms, places = terms[np.argsort(frequencies[terms], kind="stable")], np.arange(len(terms))
         places[MAX_COLUMNS:] = CORPUS_COLUMNS + places[MAX_COLUMNS:] % (MAX_COLUMNS - CORPUS_COLUMNS)
         columns = np.zeros(TERMS + 1, np.uint16)
         columns[terms] = 1 + places
         sharing = np.bincount(columns[terms]).clip(1)
-        column_weights = np.bincount(columns[terms], frequencies[terms]) / sharing
-        return cls(np.append(frequencies, np.float32(0)), columns, column_weights.astype(np.float32)[:, None])
+        column_weights = (np.bincount(columns[terms], frequencies[terms]) / sharing).astype(np.float32)
+        return cls(np.append(frequencies, np.float32(0)), columns, column_weights[:, None], stop_terms)
+
+    @cached_property
+    def _stop_weights(self) -> np.ndarray:
+        weights = np.zeros_like(self.weights)
+        weights[self.stop_terms] = self.weights[self.stop_terms]
+        return weights
+
+    def stop_norms(self, terms: np.ndarray) -> np.ndarray:
+        """The TF-IDF norm of the stop terms alone, in each row of a matrix of terms."""
+        return _norms(terms, self._stop_weights)
 
 
 @dataclass(frozen=True)
@@ -116,6 +127,10 @@ class Passages:
         order = np.argsort(columns, kind="stable")
         return columns[order], blocks[order]
 
+    @cached_property
+    def _column_offsets(self) -> np.ndarray:
+        return arrays.offsets_of(np.bincount(self._by_column[0], minlength=MAX_COLUMNS + 1))
+
     def times(self, weighted: np.ndarray) -> np.ndarray:
         """The product with a matrix that has a row per column, already multiplied by that column's weight."""
         of_block = np.zeros((len(self.columns), weighted.shape[1]), np.float32)
@@ -129,23 +144,40 @@ class Passages:
         of_block[:-1] += rows
         _add_rows(total, *self._by_column, of_block)
 
-    def sharing(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row of a matrix of columns, with each passage that has two or more words in those columns."""
-        columns, blocks = self._by_column
-        first, stop = (np.searchsorted(columns, wanted.ravel(), side) for side in ("left", "right"))
-        rows = np.repeat(np.arange(wanted.size) // wanted.shape[1], stop - first)
-        hits = rows * (len(self.columns) + 1) + blocks[arrays.ranges(first, stop - first)]
+    def sharing(self, wanted: np.ndarray, gains: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each row of a matrix of columns, each passage with two or more words in those columns, and their `gains`.
+
+        `gains` has the shape of `wanted`. `among` has the same rows, and says for every passage whether to look at it.
+        """
+        first, stop = (self._column_offsets[ahead:].take(wanted.ravel()) for ahead in (0, 1))
+        words = np.repeat(np.arange(wanted.size), stop - first)
+        blocks = self._by_column[1].take(arrays.ranges(first, stop - first))
         # A block is in the passage that starts with it and in the one before. These are numbered from 1 here.
-        hits = np.sort(np.append(hits, hits + 1))
-        rows, passages = np.divmod(hits[1:][hits[1:] == hits[:-1]], len(self.columns) + 1)
-        exists = (passages > 0) & (passages <= len(self.scales)) & arrays.changes(rows, passages)
-        return rows[exists], passages[exists] - 1
+        among = np.pad(among, ((0, 0), (1, 1)))
+        before = words // wanted.shape[1] * among.shape[1] + blocks
+        hits = [(cells * wanted.size + words).compress(among.take(cells)) for cells in (before, before + 1)]
+        cells, words = np.divmod(np.sort(np.concatenate(hits)), wanted.size)
+        bounds = arrays.groups(cells)
+        several = np.flatnonzero(np.diff(bounds) > 1)
+        gained = np.append(0, np.cumsum(gains.take(words), dtype=np.float64))
+        rows, passages = np.divmod(cells[bounds[several]], among.shape[1])
+        return rows, passages - 1, gained[bounds[several + 1]] - gained[bounds[several]]
 
     def terms_in(self, passages: np.ndarray) -> np.ndarray:
         """The terms of the words of some passages, a row for each."""
         return np.hstack([self.terms[passages], self.terms[passages + 1]])
 
 
+def _norms(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per row of a matrix of terms, the norm of its vector of counts times weights."""
+    ordered = np.sort(terms, axis=1).ravel()
+    fresh = arrays.changes(ordered)
+    fresh[:: terms.shape[1]] = True
+    at = np.flatnonzero(fresh)
+    entries = np.diff(at, append=len(ordered)) * weights.take(ordered.take(at))
+    return np.sqrt(np.bincount(at // terms.shape[1], entries * entries))
+
+
 def _add_rows(total: np.ndarray, targets: np.ndarray, sources: np.ndarray, matrix: np.ndarray) -> None:
     """`total[target] += matrix[source]` for sorted targets. Those that occur equally often form one rectangle."""
     bounds = arrays.groups(targets)
@@ -167,12 +199,7 @@ def passages_of(words: np.ndarray, offsets: np.ndarray, block_words: int, vocabu
 
     for first in range(0, len(terms) - 1, _BLOCKS_AT_ONCE):
         part = slice(first, first + _BLOCKS_AT_ONCE + 1)
-        ordered = np.sort(np.hstack([terms[part][:-1], terms[part][1:]]), axis=1).ravel()
-        fresh = arrays.changes(ordered)
-        fresh[:: 2 * block_words] = True
-        at = np.flatnonzero(fresh)
-        entries = np.diff(at, append=len(ordered)) * vocabulary.weights.take(ordered.take(at))
-        norms = np.sqrt(np.bincount(at // (2 * block_words), entries * entries))
+        norms = _norms(np.hstack([terms[part][:-1], terms[part][1:]]), vocabulary.weights)
         is_passage = (texts[part][:-1] == texts[part][1:]) & (norms > 0)
         scales = np.divide(1, norms, out=np.zeros(len(norms), np.float32), where=is_passage)
         yield Passages(terms[part], vocabulary.columns.take(terms[part]), scales, starts[part][:-1], texts[part][:-1])

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from clicktrail.llm import latent_space
+from clicktrail.llm import decontamination, latent_space
 from clicktrail.llm.decontamination import LeakSearch, contamination_report, drop_contaminated, find_leaks
 from clicktrail.llm.frames import stored
 from clicktrail.llm.queries import benchmark_decontamination
@@ -193,6 +193,30 @@ def test_retrieval_recalls_what_brute_force_finds_and_is_needed_for_all_but_quot
     assert len(reworded) > 100 and len(found & reworded) >= 0.9 * len(reworded)
 
 
+@pytest.mark.parametrize("max_columns", [latent_space.MAX_COLUMNS, 300])
+def test_the_bound_on_the_cosine_loses_no_pair_that_comparing_all_would_confirm(monkeypatch, max_columns):
+    monkeypatch.setattr(latent_space, "CORPUS_COLUMNS", 200)
+    monkeypatch.setattr(latent_space, "MAX_COLUMNS", max_columns)
+    chance = np.random.default_rng(0)
+    corpus, items = ([" ".join(f"w{n % 900}" for n in chance.zipf(1.1, size)) for _ in range(150)] for size in (70, 30))
+    hashes, offsets = latent_space.words_of(pa.array(corpus))
+    counts = np.bincount(latent_space.terms_of(hashes), minlength=latent_space.TERMS)
+    listed = decontamination._Items.of(pa.table({"item_id": range(150), "text": items, "answer": [""] * 150}))
+    weights = (1 + np.log((1 + len(hashes)) / (1 + counts))).astype(np.float32)
+    vocabulary = latent_space.Vocabulary.of(latent_space.terms_of(listed.words), weights)
+    basis = np.linalg.qr(chance.standard_normal((len(vocabulary.column_weights), 24))).Q.astype(np.float32)
+    index = decontamination._Index.build(listed, vocabulary, basis * vocabulary.column_weights, LeakSearch())
+    (passages,) = latent_space.passages_of(hashes, offsets, 16, vocabulary)
+
+    probes, rows = np.nonzero(index.probes.vectors @ passages.times(index.projection).T >= 0.1)
+    asked, held = vocabulary.columns[index.probes.terms[probes]], vocabulary.columns[passages.terms_in(rows)]
+    shared = ((asked[:, :, None] == held[:, None]) & (asked[:, :, None] > 0)).sum(axis=(1, 2))
+    is_near = (shared >= 2) & (index._cosines(passages, probes, rows) >= 0.2)
+    found = {pair for near in index._near(passages) for pair in zip(*near)}
+    assert found == set(zip(probes[is_near], rows[is_near]))
+    assert len(vocabulary.stop_terms) and 100 < len(found) < (shared >= 2).sum()
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     item = " ".join(words(1, 20))
     rows = [(None, item), (1, item), (1, item), (2, f"{prose(2, 200_000)} {item}"), (3, None)]
