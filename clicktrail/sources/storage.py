@@ -27,6 +27,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Keeps every part file far below the 2 GB that one task can read whole to hash it.
 MAX_ROWS_PER_FILE = 5_000_000
 
+# Bytes pass between Python and the JVM as text, which takes over ten times their size in memory on the way.
+_TRANSFER_BYTES = 1 << 18
+
 _SCHEMA_FILE = "_schema.json"
 _PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -110,14 +113,15 @@ class Location:
     def read_bytes(self) -> bytes:
         fs, path = self._hadoop()
         with closing(fs.open(path)) as stream:
-            return bytes(stream.readAllBytes())
+            return b"".join(iter(lambda: stream.readNBytes(_TRANSFER_BYTES), b""))
 
     def write_bytes(self, content: bytes) -> None:
-        """Create this small file in one step. It is an error if the file exists."""
+        """Create this file, which appears whole or not at all. It is an error if the file exists."""
         fs, path = self._hadoop()
         draft = path.suffix(f".{_token()}.draft")
         with closing(fs.create(draft, False)) as stream:
-            stream.write(content)
+            for start in range(0, len(content), _TRANSFER_BYTES):
+                stream.write(content[start : start + _TRANSFER_BYTES])
         if fs.exists(path) or not fs.rename(draft, path):
             fs.delete(draft, False)
             raise FileExistsError(self.path)

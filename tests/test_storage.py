@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from unittest import mock
 
@@ -35,6 +36,13 @@ def test_a_stored_document_is_never_replaced(output):
     assert (output / "note.json").read_json() == {"é": 1}
 
 
+@pytest.mark.parametrize("size", [0, 1, 1 << 18, (1 << 20) + 1])
+def test_bytes_come_back_whole_however_many_pieces_carry_them(output, size):
+    content = random.Random(size).randbytes(size)
+    (output / "content.bin").write_bytes(content)
+    assert (output / "content.bin").read_bytes() == Path(output.path, "content.bin").read_bytes() == content
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     folder = scratch(spark)
     assert folder.path.startswith(spark.conf.get(CHECKPOINT_SETTING))
