@@ -156,9 +156,10 @@ class _Search:
         # Groups are dealt in turn and not by hash, which would give some tasks several of these few, heavy ones.
         block_no = F.expr(f"int(pmod(xxhash64(doc_id, variant, start), {self.blocks}))")
         blocks = pieces.withColumn("block", block_no).repartitionById(self.shards, "block")
-        message = "block int, bucket bigint, anchors binary, routes binary, counts binary"
+        message = "block int, bucket int, anchors binary, routes binary, counts binary"
         counted = blocks.groupBy("block").applyInArrow(lambda block: self.count_anchors(block), message)
-        shared = counted.groupBy("bucket").applyInArrow(lambda bucket: self.choose_routes(bucket), message)
+        buckets = counted.repartitionById(self.shards, "bucket").groupBy("bucket")
+        shared = buckets.applyInArrow(lambda bucket: self.choose_routes(bucket), message)
         stretches = (
             blocks.groupBy("block")
             .cogroup(shared.repartitionById(self.shards, "block").groupBy("block"))
@@ -208,7 +209,7 @@ class _Search:
         """The block's stretches of windows with shared anchors, each with its shard."""
         anchors, bounds = arrays.unpacked(messages["anchors"], np.uint32)
         routes, salts = (arrays.unpacked(messages[name], np.uint32)[0] for name in ("routes", "counts"))
-        buckets = np.repeat(messages["bucket"].to_numpy(), np.diff(bounds)).view(np.uint64)
+        buckets = np.repeat(messages["bucket"].to_numpy().astype(np.uint64), np.diff(bounds))
         entries = arrays.HashTable(buckets << 32 | anchors, np.arange(len(anchors)), absent=-1)
 
         data, offsets = arrays.unpacked(pieces["bytes"], np.uint8)
@@ -264,7 +265,7 @@ def _messages(blocks: np.ndarray, buckets: np.ndarray, *fields: np.ndarray) -> p
     offsets = arrays.groups(blocks, buckets)
     packed = [arrays.binary_array(field.astype(np.uint32), offsets) for field in fields]
     names = ["block", "bucket", "anchors", "routes", "counts"]
-    return pa.table([blocks[offsets[:-1]].astype(np.int32), buckets[offsets[:-1]], *packed], names)
+    return pa.table([*(numbers[offsets[:-1]].astype(np.int32) for numbers in (blocks, buckets)), *packed], names)
 
 
 def _winnow(data: np.ndarray, ends: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
