@@ -3,6 +3,7 @@
 Documents and items are cut into overlapping passages of one size, weighted by TF-IDF and projected into the one space
 that a randomised SVD of them all gives. A passage whose cosine with a passage of an item is high there is a candidate,
 and the words around it are then compared with the item's: by their longest common subsequence, and for the answer.
+The items' passages lie in cells of that space, of which a document's passage visits only the nearest.
 A quotation of common words has a low cosine, so runs of an item's words are also looked up exactly.
 The corpus is read three times, for frequencies, SVD and search, and no text is shuffled.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm import arrays
+from clicktrail.llm.cells import Cells
 from clicktrail.llm.frames import column, stored, unicode_of, with_computed, without_ids
 from clicktrail.llm.latent_space import (
     SLICE_BYTES,
@@ -32,11 +34,12 @@ from clicktrail.llm.latent_space import (
     terms_of,
     words_of,
 )
-from clicktrail.llm.word_overlap import RunTable, common_subsequence, heaviest_subsequence, shares_run
+from clicktrail.llm.word_overlap import Occurrences, RunTable, common_subsequence, heaviest_subsequence, shares_run
 
 _LEAK = "item_id bigint, evidence string, overlap double, cosine double"
-_PROBES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 1 << 18
+_TRIAL_REWORDINGS = 2048
 
 # More than single precision can lose in a cosine, so that rounding never lets a bound exclude a pair.
 _ROUNDING = 1e-4
@@ -57,12 +60,15 @@ class LeakSearch:
     - by its `answer` if they bear the share `answer_overlap`, and the item's answer stands nearby.
 
     The last two also need `min_words` words in common. No verbatim leak is missed; the others depend on retrieval.
+    A passage visits as many cells of items as bring the share `cell_recall` of trial rewordings, which keep half of an
+    item's words, to that item. At 1 it is compared with every item.
     The space is fitted once. Its items go to the tasks in blocks of about `index_bytes`, at one search pass each.
     """
 
     block_words: int = 16
     rank: int = 96
     svd_passes: int = 1
+    cell_recall: float = 0.95
     min_latent_cosine: float = 0.1
     min_cosine: float = 0.2
     verbatim_words: int = 13
@@ -75,6 +81,8 @@ class LeakSearch:
     def __post_init__(self) -> None:
         if not 1 <= self.verbatim_words <= 2 * self.block_words:
             raise ValueError("a verbatim run must fit in a passage")
+        if not 0 <= self.cell_recall <= 1:
+            raise ValueError("a recall lies between 0 and 1")
 
 
 def find_leaks(
@@ -163,9 +171,13 @@ class _Items(NamedTuple):
         texts, answers = (words_of(items[name].combine_chunks()) for name in ("text", "answer"))
         return cls(items["item_id"].to_pylist(), *texts, *answers)
 
-    def answer(self, item: int, closing_words: int) -> np.ndarray:
-        stated = self.answers[self.answer_offsets[item] : self.answer_offsets[item + 1]]
-        return stated if len(stated) else self.words[self.offsets[item] : self.offsets[item + 1]][-closing_words:]
+    def answered(self, closing_words: int) -> _Items:
+        """The same, with its closing words as the answer of each item that states none."""
+        stated, closing = np.diff(self.answer_offsets), np.minimum(np.diff(self.offsets), closing_words)
+        starts = np.where(stated, len(self.words) + self.answer_offsets[:-1], self.offsets[1:] - closing)
+        sizes = np.where(stated, stated, closing)
+        answers = np.append(self.words, self.answers)[arrays.ranges(starts, sizes)]
+        return self._replace(answers=answers, answer_offsets=arrays.offsets_of(sizes))
 
 
 class _Probes(NamedTuple):
@@ -177,6 +189,13 @@ class _Probes(NamedTuple):
     stop_norms: np.ndarray
     items: np.ndarray
     stretch_starts: np.ndarray
+    stretch_sizes: np.ndarray
+
+    def reworded(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Some probes at random, and their terms with about half replaced by those of another."""
+        chance = np.random.default_rng(0)
+        own, other = chance.integers(len(self.terms), size=(2, count))
+        return own, np.where(chance.random((count, self.terms.shape[1])) < 0.5, self.terms[own], self.terms[other])
 
 
 @dataclass(frozen=True)
@@ -188,6 +207,7 @@ class _Index:
     projection: np.ndarray
     items: _Items
     probes: _Probes
+    cells: Cells
     runs: RunTable
 
     @classmethod
@@ -203,32 +223,35 @@ class _Index:
         latest_start = items.offsets[owners + 1] - 4 * search.block_words
         stretches = np.maximum(np.minimum(starts - search.block_words, latest_start), items.offsets[owners])
         entries, stop_norms = vocabulary.weights[terms] * scales[:, None], vocabulary.stop_norms(terms) * scales
-        probes = _Probes(vectors, terms, entries, stop_norms, owners, stretches)
+        stretch_sizes = np.minimum(items.offsets[owners + 1] - stretches, 4 * search.block_words)
+        probes = _Probes(vectors, terms, entries, stop_norms, owners, stretches, stretch_sizes)
+        sought, reworded = probes.reworded(_TRIAL_REWORDINGS)
+        trials = sum(projection[columns] for columns in vocabulary.columns[reworded].T)
+        cells = Cells.of(vectors).calibrated(trials, sought, search.cell_recall)
 
         sizes = np.diff(items.offsets)
         lengths = np.minimum(sizes, search.verbatim_words)
         run_starts = arrays.ranges(items.offsets[:-1], sizes - lengths + 1)
         run_owners = np.searchsorted(starts, run_starts, "right") - 1
         runs = RunTable(items.words, run_starts, np.repeat(lengths, sizes - lengths + 1), run_owners)
-        return cls(search, vocabulary, projection, items, probes, runs)
+        return cls(search, vocabulary, projection, items.answered(search.closing_words), probes, cells, runs)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """Per text, the strongest evidence for each item that it leaks."""
         words, offsets = words_of(texts)
         found: list[dict] = [{} for _ in range(len(texts))]
-        for text, probe, first, last, cosine in self._candidates(words, offsets):
-            item, start = self.probes.items[probe], self.probes.stretch_starts[probe]
-            stretch = self.items.words[start : min(start + 4 * self.search.block_words, self.items.offsets[item + 1])]
-            answer = self.items.answer(item, self.search.closing_words)
-            reach, stop = len(stretch) + len(answer), last + 2 * self.search.block_words
-            nearby = words[max(first - reach, offsets[text]) : min(stop + reach, offsets[text + 1])]
+        for text, probe, first, stop, cosine in self._candidates(words, offsets):
+            item, start, nearby = self.probes.items[probe], self.probes.stretch_starts[probe], words[first:stop]
+            stretch = self.items.words[start : start + self.probes.stretch_sizes[probe]]
+            answer = self.items.answers[self.items.answer_offsets[item] : self.items.answer_offsets[item + 1]]
             if verdict := self._verify(stretch, answer, nearby):
                 leak = (item_id := self.items.ids[item], *verdict, min(cosine, 1.0))
                 found[text][item_id] = max(leak, found[text].get(item_id, leak), key=lambda row: row[2:])
         return [list(leaks.values()) for leaks in found]
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
-        """Text, a probe, first and last start, and best cosine of each run of up to four candidates for a stretch."""
+        """Text, a probe, range of nearby words and best cosine of each run of up to four candidates for a stretch."""
+        occurrences, answer_sizes = Occurrences(terms_of(words)), np.diff(self.items.answer_offsets)
         for passages in passages_of(words, offsets, self.search.block_words, self.vocabulary):
             fours = (passages.starts - offsets[passages.texts]) // (4 * self.search.block_words)
             for probes, rows in self._pairs(passages, words):
@@ -238,8 +261,34 @@ class _Index:
                 bounds = arrays.groups(self.probes.stretch_starts[probes], passages.texts[rows], adjoining, fours[rows])
                 first, last = rows[bounds[:-1]], rows[bounds[1:] - 1]
                 best = np.maximum.reduceat(self._cosines(passages, probes, rows), bounds[:-1])
-                fields = passages.texts[first], probes[bounds[:-1]], *passages.starts[[first, last]], best
-                yield from zip(*(field.tolist() for field in fields))
+                texts, probes = passages.texts[first], probes[bounds[:-1]]
+                reach = self.probes.stretch_sizes[probes] + answer_sizes[self.probes.items[probes]]
+                first = np.maximum(passages.starts[first] - reach, offsets[texts])
+                stop = np.minimum(passages.starts[last] + 2 * self.search.block_words + reach, offsets[texts + 1])
+                for part in arrays.slices(reach, _WORDS_AT_ONCE):
+                    hopeful = self._may_leak(occurrences, probes[part], first[part], stop[part])
+                    yield from zip(*(field[part][hopeful].tolist() for field in (texts, probes, first, stop, best)))
+
+    def _may_leak(self, words: Occurrences, probes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Whether each range of words would leak its probe if their order did not count. No other range can."""
+
+        def sought(listed: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+            terms, owners = terms_of(listed[arrays.ranges(starts, sizes)]), np.repeat(np.arange(len(sizes)), sizes)
+            return terms, owners, words.within(terms, first[owners], stop[owners])
+
+        search, sizes = self.search, self.probes.stretch_sizes[probes]
+        terms, owners, held = sought(self.items.words, self.probes.stretch_starts[probes], sizes)
+        weights = self.vocabulary.weights.take(terms)
+        overlap = np.bincount(owners, weights * held) / np.bincount(owners, weights) + _ROUNDING
+        starts, ends = arrays.runs(held, arrays.offsets_of(sizes))
+        quoting = owners[starts][ends - starts >= np.minimum(sizes[owners[starts]], search.verbatim_words)]
+
+        low, high = (self.items.answer_offsets[self.probes.items[probes] + ahead] for ahead in (0, 1))
+        _, owners, held = sought(self.items.answers, low, (high - low) * (overlap >= search.answer_overlap))
+        hopeful = overlap >= search.answer_overlap
+        hopeful[owners[~held]] = False
+        hopeful[quoting] = True
+        return hopeful | (overlap >= search.paraphrase_overlap)
 
     def _pairs(self, passages: Passages, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Probes and passages that are near each other, and then those that share a run. None comes empty."""
@@ -259,14 +308,14 @@ class _Index:
         """
         latent, vocabulary = passages.times(self.projection), self.vocabulary
         stop_norms = vocabulary.stop_norms(passages.terms_in(np.arange(len(latent)))) * passages.scales
-        for base in range(0, len(self.probes.items), _PROBES_AT_ONCE):
-            some = _Probes(*(field[base : base + _PROBES_AT_ONCE] for field in self.probes))
-            retrieved = some.vectors @ latent.T >= self.search.min_latent_cosine
+        for members, visitors in self.cells.meetings(latent):
+            some = _Probes(*(field[members] for field in self.probes))
+            retrieved = some.vectors @ latent[visitors].T >= self.search.min_latent_cosine
             gains = some.entries * vocabulary.weights.take(some.terms)
-            probes, rows, gained = passages.sharing(vocabulary.columns.take(some.terms), gains, retrieved)
+            probes, rows, gained = passages.sharing(vocabulary.columns.take(some.terms), gains, visitors, retrieved)
             at_most = gained * passages.scales[rows] + some.stop_norms[probes] * stop_norms[rows]
             may_be_near = at_most + _ROUNDING >= self.search.min_cosine
-            probes, rows = base + probes[may_be_near], rows[may_be_near]
+            probes, rows = members[probes[may_be_near]], rows[may_be_near]
             if (is_near := self._cosines(passages, probes, rows) >= self.search.min_cosine).any():
                 yield probes[is_near], rows[is_near]
 

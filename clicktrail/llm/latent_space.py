@@ -144,24 +144,28 @@ class Passages:
         of_block[:-1] += rows
         _add_rows(total, *self._by_column, of_block)
 
-    def sharing(self, wanted: np.ndarray, gains: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, ...]:
+    def sharing(
+        self, wanted: np.ndarray, gains: np.ndarray, passages: np.ndarray, among: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Each row of a matrix of columns, each passage with two or more words in those columns, and their `gains`.
 
-        `gains` has the shape of `wanted`. `among` has the same rows, and says for every passage whether to look at it.
+        `gains` has the shape of `wanted`. `among` has the same rows, and says which of the `passages` to look at.
         """
         first, stop = (self._column_offsets[ahead:].take(wanted.ravel()) for ahead in (0, 1))
-        words = np.repeat(np.arange(wanted.size), stop - first)
         blocks = self._by_column[1].take(arrays.ranges(first, stop - first))
-        # A block is in the passage that starts with it and in the one before. These are numbered from 1 here.
-        among = np.pad(among, ((0, 0), (1, 1)))
-        before = words // wanted.shape[1] * among.shape[1] + blocks
-        hits = [(cells * wanted.size + words).compress(among.take(cells)) for cells in (before, before + 1)]
-        cells, words = np.divmod(np.sort(np.concatenate(hits)), wanted.size)
-        bounds = arrays.groups(cells)
-        several = np.flatnonzero(np.diff(bounds) > 1)
-        gained = np.append(0, np.cumsum(gains.take(words), dtype=np.float64))
-        rows, passages = np.divmod(cells[bounds[several]], among.shape[1])
-        return rows, passages - 1, gained[bounds[several + 1]] - gained[bounds[several]]
+        among, seats = np.pad(among, ((0, 0), (0, 1))), np.full(len(self.columns) + 1, len(passages))
+        seats[passages + 1] = np.arange(len(passages))
+        row_starts = np.repeat(np.arange(wanted.size) // wanted.shape[1] * among.shape[1], stop - first)
+        gains = np.repeat(gains.ravel(), stop - first)
+        words, gained = np.zeros(among.size, np.int32), np.zeros(among.size, gains.dtype)
+        # A block is in the passage before it and in the one that starts with it. The last seat is for all others.
+        for ahead in (0, 1):
+            cells = row_starts + seats[ahead:].take(blocks)
+            hits = np.flatnonzero(among.take(cells))
+            np.add.at(words, cells := cells.take(hits), np.int32(1))
+            np.add.at(gained, cells, gains.take(hits))
+        rows, seated = np.divmod(several := np.flatnonzero(words > 1), among.shape[1])
+        return rows, passages[seated], gained[several]
 
     def terms_in(self, passages: np.ndarray) -> np.ndarray:
         """The terms of the words of some passages, a row for each."""

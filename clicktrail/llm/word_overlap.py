@@ -39,6 +39,21 @@ def shares_run(left: np.ndarray, right: np.ndarray, length: int) -> bool:
     return any(left[start : start + length].tobytes() in searched for start in range(len(left) - length + 1))
 
 
+class Occurrences:
+    """Where each term stands in a sequence, to ask of many terms and ranges at once whether they meet."""
+
+    def __init__(self, terms: np.ndarray):
+        self._length = len(terms)
+        self._keys = np.append(np.sort(self._key(terms, np.arange(len(terms)))), np.iinfo(np.int64).max)
+
+    def _key(self, terms: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return terms.astype(np.int64) * self._length + places
+
+    def within(self, terms: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Whether each term stands at a place from its `first` up to its `stop`."""
+        return self._keys.take(np.searchsorted(self._keys, self._key(terms, first))) < self._key(terms, stop)
+
+
 class RunTable:
     """Runs of words, each with an owner. Looking them up costs the same however many there are, and misses none."""
 

@@ -4,6 +4,8 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,12 @@ from clicktrail.llm import decontamination, latent_space
 from clicktrail.llm.decontamination import LeakSearch, contamination_report, drop_contaminated, find_leaks
 from clicktrail.llm.frames import stored
 from clicktrail.llm.queries import benchmark_decontamination
-from clicktrail.llm.word_overlap import common_subsequence, heaviest_subsequence
+from clicktrail.llm.word_overlap import Occurrences, common_subsequence, heaviest_subsequence
 from clicktrail.operators.counting import literal_rows
 from clicktrail.sources.tables import table_path
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.texts import AWKWARD_TEXTS, documents, edited, prose, with_clashing, words
+from tests.llm.texts import AWKWARD_TEXTS, SYLLABLES, documents, edited, prose, with_clashing, words
 
 
 def benchmark_of(spark, items):
@@ -40,6 +42,13 @@ def test_the_common_subsequence_equals_the_plain_table(left, right):
     assert heaviest == brute_force.heaviest_subsequence(left, weights, right)
 
 
+@given(st.lists(st.integers(0, 3), max_size=12))
+def test_occurrences_answer_as_a_look_at_the_range_does(terms):
+    asked = [(term, low, high) for term in range(5) for high in range(len(terms) + 1) for low in range(high + 1)]
+    found = Occurrences(np.array(terms, np.int32)).within(*np.array(asked).T)
+    assert found.tolist() == [term in terms[low:high] for term, low, high in asked]
+
+
 def test_words_ignore_case_and_punctuation_and_ideographs_stand_alone():
     hashes, offsets = latent_space.words_of(pa.array(["“École”,\xa0NO.5 — 漢字。", "école no 5 漢 字"]))
     assert offsets.tolist() == [0, 5, 10] and hashes[:5].tolist() == hashes[5:].tolist()
@@ -217,6 +226,43 @@ def test_the_bound_on_the_cosine_loses_no_pair_that_comparing_all_would_confirm(
     assert len(vocabulary.stop_terms) and 100 < len(found) < (shared >= 2).sum()
 
 
+@pytest.fixture(scope="module")
+def topical(spark):
+    """The index of 4,000 items on 20 topics, and 600 texts that each keep more or less of one of them."""
+    chance = random.Random(3)
+    topics = [[f"{syllable}{topic}" for syllable in SYLLABLES[:6]] for topic in range(20)]
+    items = {number: prose(number, chance.randint(8, 32), topics[number % 20]) for number in range(4_000)}
+    texts = {}
+    for number in range(600):
+        size = len(items[number].split())
+        reworded = edited(items[number], chance.sample(range(size - 4), chance.randint(0, (size - 4) * 2 // 3)), "p")
+        texts[number] = f"{prose(-number - 5_000, 30 + number % 16, topics[number % 20])} {reworded} {prose(1, 20)}"
+    with mock.patch.object(decontamination, "_search", wraps=decontamination._search) as search:
+        find_leaks(documents(spark, texts), benchmark_of(spark, items.items()))
+    return search.call_args.args[1], pa.array(texts.values())
+
+
+def test_a_few_cells_recall_the_rewordings_that_comparing_with_all_items_finds(topical):
+    def reworded(searched):
+        found = enumerate(searched.leaks(texts))
+        return {(text, item) for text, leaks in found for item, evidence, *_ in leaks if evidence != "verbatim"}
+
+    index, texts = topical
+    exhaustive = reworded(replace(index, cells=replace(index.cells, visits=len(index.cells.centres))))
+    assert index.cells.visits <= len(index.cells.centres) / 2 and len(exhaustive) > 150
+    assert (found := reworded(index)) <= exhaustive and len(found) >= 0.95 * len(exhaustive)
+
+
+def test_ignoring_the_order_of_words_first_spares_comparisons_and_loses_no_leak(topical):
+    index, texts = topical
+    with mock.patch.object(decontamination, "common_subsequence", wraps=common_subsequence) as compare:
+        screened, comparisons = index.leaks(texts), compare.call_count
+        with mock.patch.object(type(index), "_may_leak", lambda _, words, probes, *ranges: probes >= 0):
+            assert index.leaks(texts) == screened
+    assert {leak[1] for leaks in screened for leak in leaks} == {"verbatim", "paraphrase", "answer"}
+    assert comparisons < (compare.call_count - comparisons) / 2
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     item = " ".join(words(1, 20))
     rows = [(None, item), (1, item), (1, item), (2, f"{prose(2, 200_000)} {item}"), (3, None)]
