@@ -34,18 +34,16 @@ def write_description(
 ) -> dict[str, Any]:
     """Fill `folder` with the clean table and `DESCRIPTION_OUTPUTS`. Metrics are only written of a table that passes.
 
-    The profile needs only the typed `rows`, and so is taken while `screen` still judges their files.
+    The profile needs only the typed `rows`, and so is taken while `screen` still judges their files. The ledger
+    and the reports need only those verdicts, and are written while the clean table is.
     """
 
-    def clean_and_describe() -> dict[str, Any]:
-        screening = screen()
+    def clean_and_describe(screening: Screening) -> dict[str, Any]:
         clean = CleanTable.write(screening.accepted_clicks(), folder, contract)
-        clicks, records, *_ = concurrently(
+        clicks, records = concurrently(
             folder.spark,
             lambda: clean.require("describe", contract, all_months=False),
             lambda: Description.of(clean.blocks(), codebook, contract).records(),
-            lambda: write_ledger(screening, folder),
-            lambda: write_failure_reports(screening, folder),
         )
         hashes = {"input_sha256": input_sha256, "clean_sha256": clean.pins().sha256}
         metrics = {"contract_version": contract.version, "headline": headline_figures(records), **records}
@@ -53,10 +51,15 @@ def write_description(
         write_summaries(records, folder)
         return {"row_count": clicks, **hashes}
 
+    def screen_and_describe() -> dict[str, Any]:
+        screening = screen()
+        accounts = (partial(write, screening, folder) for write in (write_ledger, write_failure_reports))
+        return concurrently(folder.spark, partial(clean_and_describe, screening), *accounts)[0]
+
     def write_profile() -> None:
         (folder / "raw_profile").write_table(profile(rows.selectExpr(*CLICK_COLUMNS), contract))
 
-    return concurrently(folder.spark, clean_and_describe, write_profile)[0]
+    return concurrently(folder.spark, screen_and_describe, write_profile)[0]
 
 
 def describe_exports(
