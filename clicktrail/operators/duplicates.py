@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most rows that the Bloom filter, and so its broadcast, can have. With 8 million digests it lets 3% of others pass.
@@ -11,24 +13,36 @@ FILTER_WORDS = 1 << 20
 _BITS_PER_DIGEST = 4
 
 
-def suspect_rows(rows: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
+class Suspicion(NamedTuple):
+    """A 64-bit `digest` that equal rows share, and a table of one column with every value of it that may repeat."""
+
+    digest: Column
+    repeating: DataFrame
+
+    @classmethod
+    def of_whole_rows(cls, rows: DataFrame) -> Suspicion:
+        """For rows of which nothing is known. It costs a shuffle of one digest per row."""
+        digest = F.xxhash64(*rows.columns)
+        return cls(digest, rows.groupBy(digest.alias("row_digest")).count().where("count > 1").drop("count"))
+
+
+def suspect_rows(rows: DataFrame, suspicion: Suspicion | None = None, filter_words: int = FILTER_WORDS) -> DataFrame:
     """All rows that occur more than once, and few others.
 
-    Only a 64-bit digest of each row is shuffled. The digests that repeat make a blocked Bloom filter: each sets a few
-    bits in one word, and the words that have any are a table. A second scan keeps the rows whose bits are all set.
-    The filter never misses a row; overfull, it merely passes more.
+    The digests that may repeat make a blocked Bloom filter: each sets a few bits in one word, and the words that have
+    any are a table. A scan keeps the rows whose bits are all set. The filter never misses a row; overfull, it merely
+    passes more.
     """
     bits = " | ".join(
         f"shiftleft(1L, int(shiftright(row_digest, {58 - 6 * number}) & 63))" for number in range(_BITS_PER_DIGEST)
     )
     word = f"pmod(row_digest, {int(filter_words)}) AS filter_word"
-    digested = rows.withColumn("row_digest", F.xxhash64(*rows.columns))
-    repeated = digested.groupBy("row_digest").count().where("count > 1")
-    bloom = repeated.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
-    probed = digested.selectExpr("*", word).join(F.broadcast(bloom), "filter_word")
+    digest, repeating = suspicion or Suspicion.of_whole_rows(rows)
+    bloom = repeating.toDF("row_digest").groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
+    probed = rows.withColumn("row_digest", digest).selectExpr("*", word).join(F.broadcast(bloom), "filter_word")
     return probed.where(f"({bits}) & ~filter_bits = 0").select(*rows.columns)
 
 
-def repeated_rows(rows: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
+def repeated_rows(rows: DataFrame, suspicion: Suspicion | None = None, filter_words: int = FILTER_WORDS) -> DataFrame:
     """Each row that occurs more than once, nulls being equal, with its `count`. Whole rows decide, never digests."""
-    return suspect_rows(rows, filter_words).groupBy(*rows.columns).count().where("count > 1")
+    return suspect_rows(rows, suspicion, filter_words).groupBy(*rows.columns).count().where("count > 1")

@@ -20,6 +20,13 @@ WORD_SCHEMA = "word bigint, bits bigint, click_count bigint, first_order bigint,
 REPEATS_AN_ORDER = "(click_count > distinct_orders)"
 OUT_OF_SEQUENCE = "(click_count > verified_order)"
 
+# Whether a word holds the orders 1..n, each once, and ends short of the next. Any other word of its session is a fault
+# in itself, so leaving this one out of a summary changes neither of those predicates.
+IS_SHORT_SEQUENCE = "(word = 0 AND click_count < 31 AND bit_count(bits) = click_count AND bit_count(bits + 2) = 1)"
+
+# The totals that `repeated_orders` needs in its words.
+REPEAT_TOTALS = {"lines": "1L", "bit_sum": f"double(shiftleft(1L, int({ORDER} & 31)))"}
+
 _WORD_MERGES = {"bits": "bit_or", "click_count": "sum", "first_order": "min", "last_order": "max"}
 
 
@@ -46,6 +53,20 @@ def merge_words(words: DataFrame, keys: Sequence[str] = SESSION) -> DataFrame:
     return words.groupBy(*keys, "word").agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in _WORD_MERGES.items()))
 
 
+def repeated_orders(words: DataFrame, keys: Sequence[str] = SESSION) -> DataFrame:
+    """Each key and click_order, null included, that several rows have. One that three have brings its whole word.
+
+    A word's rows add up to its bits plus one more for each repeat. Unless that sum carries, it shows the repeats.
+    """
+    surplus = "try_cast(bit_sum - bits AS bigint)"
+    is_exact = f"lines <= 64 AND bit_count({surplus}) = lines - bit_count(bits)"
+    repeating = words.where("lines > coalesce(bit_count(bits), 1)").selectExpr(
+        *keys, "word", f"if({is_exact}, {surplus}, coalesce(bits, 1)) AS repeats", "explode(sequence(0, 31)) AS place"
+    )
+    order = f"shiftleft(bigint(word), 5) + place AS {ORDER}"
+    return repeating.where("bit_get(repeats, place) = 1").selectExpr(*keys, order)
+
+
 def summarize_words(words: DataFrame, keys: Sequence[str] = SESSION, totals: Sequence[str] = ()) -> DataFrame:
     """One row per key; see `sequence_summary`."""
     # Order 0 is no gap, so its bit counts as set. For any x, x & ~(x + 1) keeps the bits below its first clear one.

@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.contract import CANONICAL_ORDER, CLICK_COLUMNS, ORDER, SESSION, SHOP_CONTRACT, ColumnRule, Contract
 from clicktrail.functions.literals import sql_list, sql_text
 from clicktrail.functions.sessions import IN_SESSION, SESSION_KEY
 from clicktrail.operators.counting import grid, literal_rows, top_per_group
-from clicktrail.operators.duplicates import repeated_rows
-from clicktrail.operators.sequences import OUT_OF_SEQUENCE, REPEATS_AN_ORDER, sequence_summary
-from clicktrail.session import concurrently
+from clicktrail.operators.duplicates import Suspicion, repeated_rows
+from clicktrail.operators.lookup import stored_lookup
+from clicktrail.operators.sequences import (
+    IS_SHORT_SEQUENCE,
+    OUT_OF_SEQUENCE,
+    REPEAT_TOTALS,
+    REPEATS_AN_ORDER,
+    order_words,
+    repeated_orders,
+    sequence_summary,
+    summarize_words,
+)
+from clicktrail.session import observed
 from clicktrail.severities import ALL_FATAL, Severities
-from clicktrail.sources.storage import materialize
 
 SHOWN_OFFENDERS = 8
 DAILY_QUALITY_SCHEMA = (
@@ -27,6 +37,7 @@ DAILY_QUALITY_SCHEMA = (
 
 _ACCEPTED_TYPES = {"bigint": ("bigint", "int", "smallint", "tinyint"), "string": ("string",)}
 _OFFENDER_SCHEMA = "rule string, column_name string, value string, weight bigint"
+_ENTRY_KEYS = (*SESSION, "check_no", "value")
 
 
 class Check(NamedTuple):
@@ -74,15 +85,20 @@ def sessions_and_failures(
     The former have no `check_no`, and the latter no session. Both have their number of rows as `lines`.
     With `by_value`, failures are counted per offending `value`.
     """
+    entries = _entries(rows, checks, keys, by_value)
+    return sequence_summary(entries, [*SESSION, *keys, "check_no", "value"], {"lines": "1L"})
+
+
+def _entries(rows: DataFrame, checks: Sequence[Check], keys: Sequence[str], by_value: bool) -> DataFrame:
+    """Each row once with its session and order, and once for each check that it fails, with check_no and value."""
     any_fails = " OR ".join(check.fails for check in checks)
     entries = f"if({any_fails}, array_union({_failed_numbers(checks)}, array(NULL)), array(NULL))"
-    keyed = rows.selectExpr("*", f"explode({entries}) AS check_no").selectExpr(
+    return rows.selectExpr("*", f"explode({entries}) AS check_no").selectExpr(
         *keys,
         "check_no",
         f"if(check_no IS NULL, NULL, {_checked_value(checks) if by_value else "''"}) AS value",
         *(f"if(check_no IS NULL, {name}, NULL) AS {name}" for name in CANONICAL_ORDER),
     )
-    return sequence_summary(keyed, [*SESSION, *keys, "check_no", "value"], {"lines": "1L"})
 
 
 def failed_rules(contract: Contract = SHOP_CONTRACT) -> str:
@@ -104,29 +120,65 @@ def schema_issues(table: DataFrame, contract: Contract = SHOP_CONTRACT) -> dict[
     }
 
 
-def offenders(clicks: DataFrame, contract: Contract = SHOP_CONTRACT, require_all_months: bool = True) -> DataFrame:
-    """Every cell, session and month that breaks the contract, as `(rule, column_name, value, weight)`.
+def _usable_checks(unreadable: Mapping[str, str], contract: Contract) -> list[Check]:
+    """Of a mistyped column only the nulls count, and of a missing one nothing."""
+    return [c for c in column_checks(contract.rules) if c.rule == "null_values" or c.column_name not in unreadable]
+
+
+def words_and_failures(clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> DataFrame:
+    """The `order_words` of each session, and a row per failed check and value. Tasks merge both before the shuffle."""
+    unreadable = schema_issues(clicks, contract)
+    stand_ins = {name: f"nvl2({name}, 0L, NULL)" if name in clicks.columns else "0L" for name in unreadable}
+    readable = clicks.selectExpr(*(f"{stand_ins.get(name, name)} AS {name}" for name in CLICK_COLUMNS))
+    entries = _entries(readable, _usable_checks(unreadable, contract), keys=(), by_value=True)
+    return order_words(entries, _ENTRY_KEYS, REPEAT_TOTALS)
+
 
-    A distinct value, session key or month weighs 1. Nulls have no value and weigh their number. The table is read once
-    for all these checks, and no row is shuffled: tasks first merge each session's orders and each offending value.
+@dataclass(frozen=True)
+class Inspection:
+    """What one pass over `clicks` finds: the declared `months` that occur, and the stored `evidence` of every fault.
+
+    The evidence is all of `words_and_failures` but the short, sound sessions, and so a small part of most tables.
     """
-    unreadable, types = schema_issues(clicks, contract), dict(clicks.dtypes)
-    stated = [(rule, name, types.get(name), 1) for name, rule in unreadable.items()]
-    if require_all_months and "month" not in unreadable:
-        # Every month is an offender until a row of it brings its weight down to 0.
-        stated += [("month_coverage", "month", str(month), 1) for month in contract.months]
-    found = literal_rows(clicks.sparkSession, stated, _OFFENDER_SCHEMA)
-    if present := [name for name in CLICK_COLUMNS if name in types]:
-        found = found.union(_row_offenders(clicks.select(*present), unreadable, contract))
-    return found.groupBy("rule", "column_name", "value").agg(F.expr("min(weight) AS weight")).where("weight > 0")
-
-
-def _row_offenders(clicks: DataFrame, unreadable: Mapping[str, str], contract: Contract) -> DataFrame:
-    # Of a mistyped column only the nulls count, and of a missing one nothing.
-    stand_ins = {name: F.expr(f"nvl2({name}, 0L, NULL)" if name in clicks.columns else "0L") for name in unreadable}
-    checks = [c for c in column_checks(contract.rules) if c.rule == "null_values" or c.column_name not in unreadable]
-    summary = sessions_and_failures(clicks.withColumns(stand_ins), checks, by_value=True)
 
+    clicks: DataFrame
+    evidence: DataFrame
+    months: Sequence[int]
+    contract: Contract
+
+    @classmethod
+    def of(cls, clicks: DataFrame, contract: Contract = SHOP_CONTRACT) -> Inspection:
+        clicks, seen = clicks.selectExpr(*(name for name in CLICK_COLUMNS if name in clicks.columns)), Observation()
+        months = F.expr(f"collect_set(if(month IN ({sql_list(contract.months)}), month, NULL)) AS months")
+        words = words_and_failures(clicks, contract).observe(seen, months)
+        evidence, small = stored_lookup(words.where(f"{IS_SHORT_SEQUENCE} IS NOT TRUE"))
+        return cls(clicks, evidence.coalesce(1) if small else evidence, observed(seen).get("months", []), contract)
+
+    def offenders(self, require_all_months: bool = True) -> DataFrame:
+        """Every cell, session, month and copy that breaks the contract, as `(rule, column_name, value, weight)`.
+
+        A distinct value, session key or month weighs 1. Nulls and copies have no value and weigh their number.
+        """
+        unreadable, types = schema_issues(self.clicks, self.contract), dict(self.clicks.dtypes)
+        stated = [(rule, name, types.get(name), 1) for name, rule in unreadable.items()]
+        if require_all_months and "month" not in unreadable:
+            absent = (month for month in self.contract.months if month not in self.months)
+            stated += [("month_coverage", "month", str(month), 1) for month in absent]
+        found = _offenders_in(self.evidence, unreadable, self.contract)
+        if types:
+            found = found.union(self.repeated_rows().selectExpr("'duplicate_rows'", "''", "string(NULL)", "count - 1"))
+        return found.union(literal_rows(found.sparkSession, stated, _OFFENDER_SCHEMA)) if stated else found
+
+    def repeated_rows(self) -> DataFrame:
+        """Each repeated row with its `count`. A copy repeats its session's order, so the evidence points to it."""
+        if not schema_issues(self.clicks, self.contract).keys().isdisjoint(CANONICAL_ORDER):
+            return repeated_rows(self.clicks)
+        digest = F.expr(f"xxhash64({', '.join(f'bigint({name})' for name in CANONICAL_ORDER)})")
+        repeating = repeated_orders(self.evidence.where("check_no IS NULL")).select(digest)
+        return repeated_rows(self.clicks, Suspicion(digest, repeating))
+
+
+def _offenders_in(evidence: DataFrame, unreadable: Mapping[str, str], contract: Contract) -> DataFrame:
     def offender(condition: str, rule: str, column_name: str, value: str, weight: str) -> str:
         entry = f"struct({rule} AS rule, {column_name} AS column_name, {value} AS value, {weight} AS weight)"
         return f"if({condition}, {entry}, NULL)"
@@ -136,14 +188,14 @@ def _row_offenders(clicks: DataFrame, unreadable: Mapping[str, str], contract: C
         offender("check_no IS NOT NULL", "rule", "column_name", "value", "if(value IS NULL, lines, 1L)"),
         offender(f"{in_session} AND {OUT_OF_SEQUENCE}", "'click_order_sequence'", f"'{ORDER}'", SESSION_KEY, "1L"),
         offender(f"{in_session} AND {REPEATS_AN_ORDER}", "'duplicate_click_order'", f"'{ORDER}'", SESSION_KEY, "1L"),
-        offender(f"month IN ({sql_list(contract.months)})", "'month_coverage'", "'month'", "string(month)", "0L"),
     )
-    named = summary.selectExpr("*", *check_names(checks))
+    summary = summarize_words(evidence, _ENTRY_KEYS, ["lines"])
+    named = summary.selectExpr("*", *check_names(_usable_checks(unreadable, contract)))
     return named.selectExpr(f"inline(array({', '.join(entries)}))").where("rule IS NOT NULL")
 
 
 def with_first_offenders(found: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per `keys` of stored distinct values with a `weight`: the number of `offenders`, and the first few `observed`."""
+    """Per `keys` of distinct values with a `weight`: the number of `offenders`, and the first few `observed`."""
     shown = top_per_group(found.where("value IS NOT NULL"), keys, "value", SHOWN_OFFENDERS)
     parts = found.selectExpr(*keys, "string(NULL) AS value", "weight").union(shown.selectExpr(*keys, "value", "0L"))
     issues = parts.groupBy(*keys).agg(
@@ -154,29 +206,18 @@ def with_first_offenders(found: DataFrame, keys: Sequence[str]) -> DataFrame:
     return issues.selectExpr(*keys, "offenders", f"{observed} AS observed")
 
 
-def surplus_copies(clicks: DataFrame) -> int:
-    """The copies of rows beyond the first, over the click columns that the table has."""
-    present = [name for name in CLICK_COLUMNS if name in clicks.columns]
-    if not present:
-        return 0
-    return repeated_rows(clicks.select(*present)).selectExpr("coalesce(sum(count - 1), 0)").collect()[0][0]
-
-
 def validation_report(
     clicks: DataFrame,
     contract: Contract = SHOP_CONTRACT,
     require_all_months: bool = True,
     severities: Severities = ALL_FATAL,
 ) -> DataFrame:
-    """One row per failed rule and column: its severity, the number of offenders and the first few in text order."""
-    found, copies = concurrently(
-        clicks.sparkSession,
-        lambda: materialize(offenders(clicks, contract, require_all_months)),
-        lambda: surplus_copies(clicks),
-    )
+    """One row per failed rule and column: its severity, the number of offenders and the first few in text order.
+
+    The table is read twice: for all checks, and to compare whole the few rows that share a session and an order.
+    """
+    found = Inspection.of(clicks, contract).offenders(require_all_months)
     issues = with_first_offenders(found, ["rule", "column_name"])
-    if copies:
-        issues = issues.union(grid(clicks.sparkSession).selectExpr("'duplicate_rows'", "''", f"{copies}L", "NULL"))
     return issues.selectExpr("rule", "column_name", f"{severities.of_issue()} AS severity", "offenders", "observed")
 
 

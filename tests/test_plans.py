@@ -11,7 +11,7 @@ from clicktrail.contract import CATEGORY, CLICK_COLUMNS, ORDER
 from clicktrail.operators.cleaning import clean_blocks, clean_clicks
 from clicktrail.operators.features import build_features, model_input
 from clicktrail.operators.profiling import profile
-from clicktrail.operators.validation import offenders
+from clicktrail.operators.validation import words_and_failures
 from clicktrail.plans.training import write_features
 from clicktrail.queries import catalogue, exports, journeys, modelling, predictors, quality, traffic
 from clicktrail.queries.inputs import click_log
@@ -56,11 +56,17 @@ def test_cleaning_and_analysis_share_one_scan_and_one_shuffle_by_block(spark, sh
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("operator", [offenders, profile])
+@pytest.mark.parametrize("operator", [words_and_failures, profile])
 def test_all_checks_and_measures_share_one_scan(spark, small_shop_tables, operator):
     assert executed_plan(operator(click_log(spark, small_shop_tables))).count("FileScan") == 1
 
 
+def test_the_report_reads_the_log_once_more_and_filters_it_before_any_shuffle(spark, small_shop_tables):
+    plan = executed_plan(quality.validation_report(spark, small_shop_tables))
+    (above_scan, _) = re.split(r"FileScan parquet \[[^]]*colour", plan)
+    assert "BroadcastHashJoin [filter_word" in above_scan.rpartition("Exchange")[2]
+
+
 def test_validating_exports_stores_no_typed_rows(spark, small_shop_tables):
     with mock.patch.object(Location, "write_table", autospec=True, side_effect=Location.write_table) as write:
         exports.validate_raw_job(spark, small_shop_tables)

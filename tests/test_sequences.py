@@ -2,8 +2,10 @@ import itertools
 import random
 
 from clicktrail.operators.sequences import (
+    REPEAT_TOTALS,
     merge_words,
     order_words,
+    repeated_orders,
     sequence_summary,
     session_order_faults,
     summarize_words,
@@ -47,6 +49,13 @@ def test_summaries_match_a_direct_count_however_the_rows_are_batched(spark):
     assert rows_of(summarize_words(merge_words(halves)), *COLUMNS) == expected
 
 
+def test_repeated_orders_are_named_exactly_unless_one_comes_three_times(spark):
+    visits = [[1, 2, None], [1, 2, 2, 31, 31, 32, 40, 40], [None, None, 1], [-1, -1], [5, 6, 6, 6, 33], [LARGEST] * 2]
+    log = log_table(spark, [row for session_id, orders in enumerate(visits) for row in at_orders(session_id, orders)])
+    found = rows_of(repeated_orders(order_words(log, totals=REPEAT_TOTALS)), "session_id", "click_order")
+    assert found == [(1, 2), (1, 31), (1, 40), (2, None), (3, -1), (4, 5), (4, 6), (5, LARGEST)]
+
+
 def test_faults_name_repeats_and_gaps(spark):
     log = log_table(
         spark, [*at_orders(1, [3, 1, 3]), *at_orders(2, [2, None, 1]), *at_orders(3, [None]), *at_orders(4, [0, -1])]

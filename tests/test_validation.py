@@ -1,14 +1,17 @@
 """Each fault raises its own rule, and no other."""
 
+import random
+from collections import Counter, defaultdict
+
 import pytest
 
-from clicktrail.contract import CATEGORY, ORDER, PRODUCT
+from clicktrail.contract import CATEGORY, CLICK_COLUMNS, ORDER, PRODUCT, SESSION
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.duplicates import repeated_rows, suspect_rows
 from clicktrail.operators.validation import draft_report, validation_report
 from clicktrail.severities import LENIENT
 from tests.comparison import rows_of
-from tests.samples import at_orders, click, log_table, session, table
+from tests.samples import LARGEST, at_orders, click, log_table, session, table
 
 VALID = [row for month in range(4, 9) for row in session(1, [1, 2, 3], month=month)]
 
@@ -75,6 +78,34 @@ def test_severities_grade_the_issues_and_change_none(spark):
     assert rows_of(graded.drop("severity")) == issues(clicks)
 
 
+@pytest.mark.parametrize("order_type", ["bigint", "int", "string"])
+def test_copies_and_broken_sessions_equal_a_direct_count_on_damaged_sessions(spark, order_type):
+    chance, rows = random.Random(8), []
+    odd_orders = [None, None, -33, -1, 0, 1, 31, 32, 64, *([LARGEST, -LARGEST - 1] * (order_type != "int"))]
+    for number in range(1, 400):
+        orders = [*range(1, chance.choice([2, 3, 6, 30, 31, 32, 33, 70])), *chance.choices(odd_orders, k=number % 3)]
+        visit = at_orders(number if number % 20 else None, orders)
+        again = chance.choices(visit, k=chance.choice([0, 0, 0, 1, 2, 5, 80]))
+        rows += [*visit, *({**row, "price": chance.choice([row["price"], 77, None])} for row in again)]
+
+    sessions = defaultdict(list)
+    for row in rows:
+        if row["session_id"] and row[ORDER] is not None:
+            sessions[tuple(map(row.get, SESSION))].append(row[ORDER])
+    expected = Counter(duplicate_rows=len(rows) - len({tuple(map(row.get, CLICK_COLUMNS)) for row in rows}))
+    for orders in sessions.values() if order_type != "string" else ():
+        expected["duplicate_click_order"] += len(set(orders)) < len(orders)
+        expected["click_order_sequence"] += sorted(orders) != list(range(1, len(orders) + 1))
+
+    clicks = log_table(spark, rows)
+    found = issues(clicks.withColumn(ORDER, clicks[ORDER].cast(order_type)))
+    assert {rule: count for rule, _, count, _ in found if rule.startswith(("duplicate", "click_order"))} == expected
+
+
+def test_a_table_without_any_click_column_only_misses_them_all(spark):
+    assert issues(spark.range(3)) == [("missing_column", name, 1, None) for name in sorted(CLICK_COLUMNS)]
+
+
 def test_only_suspect_rows_are_compared_whole_and_a_full_filter_loses_none(spark):
     rows = spark.range(100_500).selectExpr("id % 100000 AS number", "string(id % 100000) AS text")
     assert 1_000 <= suspect_rows(rows).count() < 1_010
