@@ -20,7 +20,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from clicktrail.llm.arrays import changes, offsets_of, ranges
-from clicktrail.llm.spill import SpillingQueue, Workspace, stable_order
+from clicktrail.llm.spill import SpillingQueue, Workspace, dense_ranks, stable_order
 
 _UNKNOWN = -1
 
@@ -48,6 +48,11 @@ class _Batch(NamedTuple):
     earlier_keys: np.ndarray
     pushes: np.ndarray
 
+    def turns(self, rising: bool) -> np.ndarray:
+        """Whether each suffix rises after one that falls, or falls after one that rises. Keys keep that last bit."""
+        here, earlier = (self.keys, self.earlier_keys) if rising else (self.earlier_keys, self.keys)
+        return (here & ~earlier & 1).astype(bool) & (self.positions > 0)
+
 
 def suffix_array(data: np.ndarray, depth: int, workspace: Workspace) -> Suffixes:
     """All suffixes of some bytes in order, each with the prefix it shares with the one before, counted to `depth`."""
@@ -93,9 +98,6 @@ class _Level:
             rises = np.append(here < after, self.symbols[part.stop] % 2 == 1)
             self.symbols[part] = 2 * here + rises[np.minimum.accumulate(next_change[::-1])[::-1]]
 
-    def _is_valley(self, positions: np.ndarray) -> np.ndarray:
-        return (self.symbols.take(positions) & ~self.symbols.take(positions - 1) & 1 == 1) & (positions > 0)
-
     def _find_valleys(self) -> np.ndarray:
         valleys, count = self.workspace.zeros(self.size // 2 + 1, self.index), 0
         for part in self.workspace.steps(self.size - 2):
@@ -127,14 +129,16 @@ class _Level:
         # Valleys are never adjacent, so half a position identifies one.
         from_top = self.workspace.zeros(self.size // 2 + 1, self.index)
         distinct, last_rank = 0, _UNKNOWN
-        for positions, ranks in self._induce((Suffixes(seed, np.zeros_like(seed)) for seed in seeds), naming=True):
-            if len(chosen := np.flatnonzero(self._is_valley(positions))):
-                numbers = distinct + np.cumsum(np.diff(ranks[chosen], prepend=last_rank) != 0)
-                from_top[positions[chosen] // 2] = numbers
-                distinct, last_rank = int(numbers[-1]), ranks[chosen[-1]]
+        for batch in self._induce((Suffixes(seed, np.zeros_like(seed)) for seed in seeds), naming=True):
+            if len(chosen := np.flatnonzero(batch.turns(rising=True))):
+                fresh = changes(ranks := batch.values.take(chosen))
+                fresh[0] = ranks[0] != last_rank
+                numbers = distinct + _count_up(fresh, self.index)
+                from_top.put(batch.positions.take(chosen) >> 1, numbers)
+                distinct, last_rank = int(numbers[-1]), ranks[-1]
         names = self.workspace.zeros(len(self.valleys), self.index)
         for part in steps:
-            names[part] = distinct + 1 - from_top[self.valleys[part] // 2]
+            names[part] = distinct + 1 - from_top.take(self.valleys[part] >> 1)
         names[-1] = 0
         return names, distinct + 1
 
@@ -144,8 +148,8 @@ class _Level:
         def seeds() -> Iterator[Suffixes]:
             last = self.size - 1
             for part in self.workspace.steps(len(self.valleys)):
-                positions = self.valleys[named.positions[part]]
-                covered = self.valleys[named.positions[part] + named.values[part]] - positions
+                positions = self.valleys.take(named.positions[part])
+                covered = self.valleys.take(named.positions[part] + named.values[part]) - positions
                 before, short = np.append(last, positions[:-1]), np.flatnonzero(covered < self.depth)
                 covered[short] += self._compare((positions + covered)[short], (before + covered)[short])
                 yield Suffixes(positions, np.minimum(covered, self.depth))
@@ -154,30 +158,27 @@ class _Level:
         order = self.workspace.zeros(self.size, self.index)
         shared = self.workspace.zeros(self.size + 1, np.min_scalar_type(self.depth))
         order[0], stop = self.size - 1, self.size
-        for positions, values in self._induce(seeds(), naming=False):
+        for _, positions, values, *_ in self._induce(seeds(), naming=False):
             start = stop - len(positions)
             order[start:stop], shared[start + 1 : stop + 1] = positions[::-1], values[::-1]
             stop = start
         return Suffixes(order, shared[:-1])
 
-    def _induce(self, valleys: Iterable[Suffixes], naming: bool) -> Iterator[Suffixes]:
+    def _induce(self, valleys: Iterable[Suffixes], naming: bool) -> Iterator[_Batch]:
         """Sweep up from the valleys and down from the falling suffixes, and give what the second sweep passes."""
         falling = Suffixes(self.workspace.zeros(self.size, self.index), self.workspace.zeros(self.size, self.index))
         count = 0
-        for positions, values in self._sweep(valleys, 1, naming):
-            wanted = self.symbols.take(positions) & 1 == 0
-            if naming:
-                wanted &= self.symbols.take(positions - 1) & 1 == 1
-            chosen = np.flatnonzero(wanted)
-            falling.positions[count : count + len(chosen)] = positions[chosen]
-            falling.values[count : count + len(chosen)] = values[chosen]
+        for batch in self._sweep(valleys, 1, naming):
+            chosen = np.flatnonzero(batch.turns(rising=False) if naming else batch.keys & 1 == 0)
+            falling.positions[count : count + len(chosen)] = batch.positions.take(chosen)
+            falling.values[count : count + len(chosen)] = batch.values.take(chosen)
             count += len(chosen)
         # On the way down, a suffix's neighbour is the one that followed it on the way up.
         carried = falling.values if naming else falling.values[1:]
         steps = reversed(self.workspace.steps(count))
         return self._sweep((Suffixes(falling.positions[at][::-1], carried[at][::-1]) for at in steps), -1, naming)
 
-    def _sweep(self, seeds: Iterable[Suffixes], direction: int, naming: bool) -> Iterator[Suffixes]:
+    def _sweep(self, seeds: Iterable[Suffixes], direction: int, naming: bool) -> Iterator[_Batch]:
         """The seeds and all that they induce, in order, with ranks if `naming` and otherwise shared prefixes."""
         bounds = self.bounds if direction > 0 else 1 - self.bounds[::-1]
         queue = SpillingQueue(bounds, 2 * self.bucket_size, 3, self.index, self.workspace)
@@ -192,19 +193,19 @@ class _Level:
             fresh = changes(batch.keys, batch.values) if naming else changes(batch.keys)
             fresh[0] = batch.keys[0] != last_key or (naming and batch.values[0] != last_value)
             pushing = np.flatnonzero(batch.pushes)
-            pushing = pushing[stable_order(batch.earlier_keys[pushing])]
-            keys = batch.earlier_keys[pushing]
+            order = stable_order(keys := batch.earlier_keys.take(pushing))
+            pushing, keys = pushing.take(order), keys.take(order)
             if naming:
-                values = rank + np.cumsum(fresh, dtype=self.index)
-                carried, rank = values[pushing], values[-1]
+                values = rank + _count_up(fresh, self.index)
+                carried, rank = values.take(pushing), values[-1]
             else:
                 values, unknown = batch.values, np.flatnonzero(fresh | (batch.values == _UNKNOWN))
                 before = np.where(unknown > 0, batch.positions[unknown - 1], last_position)
                 values[unknown] = self._compare(batch.positions[unknown], before)
                 carried = self._induced_prefixes(values, pushing, keys)
-            queue.push(keys, batch.positions[pushing] - 1, carried)
+            queue.push(keys, batch.positions.take(pushing) - 1, carried)
             last_key, last_position, last_value = batch.keys[-1], batch.positions[-1], batch.values[-1]
-            yield Suffixes(batch.positions, values)
+            yield batch._replace(values=values)
 
     def _batch(self, keys: np.ndarray, positions: np.ndarray, values: np.ndarray, direction: int) -> _Batch:
         earlier = self.symbols.take(positions - 1)
@@ -221,11 +222,11 @@ class _Level:
         popped.pushes[roots] = False
         chained.pushes[ranges(offsets_of(lengths)[:-1], lengths - 1)] = False
 
-        places = np.cumsum(changes(popped.keys, popped.values), dtype=self.index)[roots] if naming else roots
+        places = _count_up(changes(popped.keys, popped.values), self.index)[roots] if naming else roots
         ranks = _rank_chains(popped.keys[roots], places, chained.keys, lengths)
         if naming:
             chained.values[:] = _UNKNOWN - ranks
-        heads, by_rank = len(popped.keys), np.argsort(ranks)
+        heads, by_rank = len(popped.keys), stable_order(ranks)
         slots = np.searchsorted(popped.keys, chained.keys[by_rank], "right")
         order = np.insert(np.arange(heads), slots, heads + by_rank)
         return _Batch(*(np.concatenate(fields).take(order) for fields in zip(popped, chained)))
@@ -250,21 +251,28 @@ class _Level:
         carried = np.full(len(pushing), _UNKNOWN, self.index)
         if len(pairs := np.flatnonzero(keys[1:] == keys[:-1])):
             longer = np.minimum(shared + 1, self.depth).astype(np.min_scalar_type(self.depth))
-            carried[pairs + 1] = _range_minima(longer, pushing[pairs] + 1, pushing[pairs + 1] + 1)
+            carried[pairs + 1] = _range_minima(longer, pushing.take(pairs) + 1, pushing[1:].take(pairs) + 1)
         return carried
 
     def _compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The shared prefixes of pairs of suffixes, read from the text."""
         shared, equal = np.zeros(len(left), self.index), np.arange(len(left))
         for ahead in range(_FIRST_GLANCE):
-            equal = equal[self.symbols[ahead:].take(left[equal]) ^ self.symbols[ahead:].take(right[equal]) < 2]
+            same = np.flatnonzero(self.symbols[ahead:].take(left) ^ self.symbols[ahead:].take(right) < 2)
+            equal, left, right = equal.take(same), left.take(same), right.take(same)
             shared[equal] = min(ahead + 1, self.depth)
-        differs = self.windows[left[equal]] ^ self.windows[right[equal]] > 1
+        differs = self.windows[left] ^ self.windows[right] > 1
         first = differs.argmax(axis=1)
         shared[equal] = np.where(first > 0, first, self.depth)
         return shared
 
 
+def _count_up(marks: np.ndarray, dtype: type) -> np.ndarray:
+    """The marks so far. NumPy adds them up much faster if it need not convert them on the way."""
+    counts = marks.astype(dtype)
+    return np.cumsum(counts, dtype=dtype, out=counts)
+
+
 def _rank_chains(root_keys: np.ndarray, places: np.ndarray, keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Rank the suffixes induced within a batch, by prefix doubling along their chains back to a popped suffix.
 
@@ -276,11 +284,11 @@ def _rank_chains(root_keys: np.ndarray, places: np.ndarray, keys: np.ndarray, le
     # Under one key, whatever was popped comes before whatever is induced now.
     after_all = int(places[-1]) + 1
     ties = np.append(places, np.full(len(keys), after_all))
-    classes, ranks = np.unique_inverse(np.append(root_keys, keys).astype(np.int64) * (after_all + 1) + ties)
+    ranks = dense_ranks(np.append(root_keys, keys).astype(np.int64) * (after_all + 1) + ties)
     for _ in range(int(lengths.max()).bit_length()):
-        if len(classes) == len(ranks):
+        if ranks.max() + 1 == len(ranks):
             break
-        (classes, ranks), links = np.unique_inverse(ranks * len(ranks) + ranks[links]), links[links]
+        ranks, links = dense_ranks(ranks * len(ranks) + ranks.take(links)), links.take(links)
     return ranks[roots:]
 
 

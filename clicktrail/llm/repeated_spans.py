@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from clicktrail.llm import arrays
 from clicktrail.llm.frames import column, ship_package, stored, text_of
 from clicktrail.llm.shard_windows import LAST_ID, judge_windows
-from clicktrail.llm.spill import Workspace
+from clicktrail.llm.spill import Workspace, dense_ranks, stable_order
 
 # Anchors are chosen among positions of 16 bits, so texts are cut into pieces that are shorter than that.
 _PIECE_WINDOWS = 1 << 15
@@ -180,7 +180,7 @@ class _Search:
         place = (first + (pieces["start"].to_numpy() - offsets[:-1])[piece]) // _ROUTE_BYTES
         routes = arrays.mix(arrays.mix(ids.view(np.uint64))[piece] + place.view(np.uint64)).astype(np.uint32)
 
-        order = np.argsort(keys)
+        order = stable_order(keys.view(np.int64))
         keys = keys[order]
         distinct = arrays.groups(keys)[:-1]
         # This may count a document twice, but it is 1 exactly if all occurrences are in one document.
@@ -193,7 +193,7 @@ class _Search:
         """Per block: those of its anchors that several documents have, each with its route and number of salts."""
         anchors, offsets = arrays.unpacked(messages["anchors"], np.uint32)
         routes, counts = (arrays.unpacked(messages[name], np.uint32)[0] for name in ("routes", "counts"))
-        anchor = np.unique_inverse(anchors).inverse_indices
+        anchor = dense_ranks(anchors)
         route = np.full(anchor.max() + 1, np.iinfo(np.uint32).max, np.uint32)
         np.minimum.at(route, anchor, routes)
         copies = np.bincount(anchor, counts)[anchor]

@@ -95,22 +95,29 @@ def _repeated_windows(
     for rows, within, local in _parts(offsets, workspace):
         stretch_at[within] = np.where(_window_starts(local, window), rows.start + arrays.rows_of(local), -1)
 
-    def equal_windows() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The windows that equal a neighbour in the suffix array: their places, group numbers and documents."""
-        count = 0
-        for part in workspace.steps(len(data)):
-            joined = np.append(shared[part.start : part.stop + 1] >= window, False)[: part.stop - part.start + 1]
-            grouped = np.flatnonzero(joined[:-1] | joined[1:])
-            at, group = positions[part][grouped], count + np.cumsum(~joined[grouped])
-            stretch = stretch_at.take(at)
-            whole = np.flatnonzero(stretch >= 0)
-            yield at[whole], group[whole], ids.take(stretch[whole])
-            count = group.max(initial=count)
-
     earliest, repeated = workspace.zeros(len(data) // 2 + 1, np.int64), workspace.zeros(len(data), bool)
     earliest[:] = LAST_ID
-    for _, group, owner in equal_windows():
+
+    def judge(part: slice, groups_before: int) -> np.ndarray:
+        """Judge the suffixes that equal a neighbour by their group's earliest id so far, and return the groups."""
+        joined = np.append(shared[part.start : part.stop + 1] >= window, False)[: part.stop - part.start + 1]
+        grouped = np.flatnonzero(joined[:-1] | joined[1:])
+        at, groups = positions[part].take(grouped), groups_before + np.cumsum(~joined.take(grouped))
+        stretch = stretch_at.take(at)
+        whole = np.flatnonzero(stretch >= 0)
+        group, owner = groups.take(whole), ids.take(stretch.take(whole))
         np.minimum.at(earliest, group, owner)
-    for at, group, owner in equal_windows():
-        repeated[at[owner > earliest.take(group)]] = True
+        repeated.put(at.take(whole[owner > earliest.take(group)]), True)
+        return groups
+
+    # A group that goes on beyond a step may yet meet an earlier id, so that end of the step is judged once more.
+    count, open_ends = 0, []
+    for part in workspace.steps(len(data)):
+        groups = judge(part, count)
+        count = int(groups[-1]) if len(groups) else count
+        if part.stop < len(data) and shared[part.stop] >= window:
+            start = part.stop - np.count_nonzero(groups == count)
+            open_ends.append((slice(start, part.stop), count - int(shared[start] < window)))
+    for part, groups_before in open_ends:
+        judge(part, groups_before)
     return repeated

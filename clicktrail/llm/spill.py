@@ -14,7 +14,7 @@ from typing import BinaryIO
 
 import numpy as np
 
-from clicktrail.llm.arrays import slices
+from clicktrail.llm.arrays import changes, slices
 
 # The working arrays of one vectorised step take about this much per item.
 _STEP_BYTES_PER_ITEM = 512
@@ -69,10 +69,22 @@ class GrowingArray:
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort of integers, by the fastest sort that NumPy has for their range."""
-    if len(keys) == 0 or keys.max() - keys.min() < 1 << 16:
-        return np.argsort((keys - keys.min(initial=np.iinfo(keys.dtype).max)).astype(np.uint16), kind="stable")
-    bits = len(keys).bit_length()
-    return np.sort((keys.astype(np.int64) << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    least, bits = keys.min(), len(keys).bit_length()
+    span = int(keys.max()) - int(least)
+    if span < 1 << 16:
+        return np.argsort((keys - least).astype(np.min_scalar_type(span)), kind="stable")
+    if span.bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort((keys.astype(np.int64) - least << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """For each integer, the number of distinct smaller ones."""
+    order, ranks = stable_order(keys), np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(changes(keys.take(order))) - 1
+    return ranks
 
 
 class SpillingQueue:
@@ -80,28 +92,27 @@ class SpillingQueue:
 
     A tuple's first field is its key, and equal keys leave in the order they came. `bounds` cuts the keys into
     buckets; one that has several keys must never hold more than `batch` tuples. Each bucket is a list of sorted
-    runs, which are appended to a file once the queue holds a quarter of the memory budget.
+    runs, held field by field, which go to a file once the queue holds a quarter of the memory budget.
     """
 
     def __init__(self, bounds: np.ndarray, batch: int, width: int, dtype: type, workspace: Workspace):
         self._bounds, self._workspace = bounds, workspace
-        self._tuple = np.dtype((dtype, width))
-        self._batch_bytes = batch * self._tuple.itemsize
-        self._buckets: list[list[bytes | range]] = [[] for _ in bounds[1:]]
+        self._width, self._dtype = width, np.dtype(dtype)
+        self._batch_bytes = batch * width * self._dtype.itemsize
+        self._buckets: list[list[np.ndarray | range]] = [[] for _ in bounds[1:]]
         self._held_bytes = 0
         self._file: BinaryIO | None = None
 
     def push(self, *fields: np.ndarray) -> None:
         """Add tuples that are sorted by key. No key may lie in a bucket before the one being popped."""
-        data = np.stack(fields, axis=1, dtype=self._tuple.base).tobytes()
-        cuts = np.searchsorted(fields[0], self._bounds) * self._tuple.itemsize
-        if self._held_bytes + len(data) > self._workspace.memory_bytes // 4:
-            data = self._spill(data)
-        else:
-            self._held_bytes += len(data)
+        tuples = np.stack(fields, dtype=self._dtype)
+        cuts = np.searchsorted(tuples[0], self._bounds)
+        if fits := self._held_bytes + tuples.nbytes <= self._workspace.memory_bytes // 4:
+            self._held_bytes += tuples.nbytes
         filled = np.flatnonzero(cuts[1:] > cuts[:-1])
         for bucket, start, stop in zip(filled.tolist(), cuts[filled].tolist(), cuts[filled + 1].tolist()):
-            self._buckets[bucket].append(data[start:stop])
+            run = tuples[:, start:stop].flatten().view(np.uint8)
+            self._buckets[bucket].append(run if fits else self._spill(run))
 
     def drain(self) -> Iterator[tuple[np.ndarray, int | None]]:
         """Pop batches, as one array per field, until nothing is left of what was or is being pushed.
@@ -114,23 +125,24 @@ class SpillingQueue:
                     self._buckets[bucket] = []
                     parts = list(slices(np.array([len(run) for run in waiting]), self._batch_bytes))
                     for part in parts:
-                        tuples = np.frombuffer(b"".join(map(self._take, waiting[part])), self._tuple)
+                        tuples = np.hstack([self._take(run) for run in waiting[part]])
                         if end - self._bounds[bucket] > 1:
-                            tuples = tuples.take(stable_order(tuples[:, 0]), axis=0)
-                        yield tuples.T.copy(), end if len(parts) == 1 else None
+                            tuples = tuples.take(stable_order(tuples[0]), axis=1)
+                        yield tuples, end if len(parts) == 1 else None
         finally:
             if self._file:
                 self._file.close()
 
-    def _spill(self, data: bytes) -> range:
+    def _spill(self, data: np.ndarray) -> range:
         self._file = self._file or self._workspace.spill_file()
         start = self._file.seek(0, os.SEEK_END)
         self._workspace.spilled_bytes += self._file.write(data)
         return range(start, start + len(data))
 
-    def _take(self, run: bytes | range) -> bytes:
+    def _take(self, run: np.ndarray | range) -> np.ndarray:
         if isinstance(run, range):
             self._file.seek(run.start)
-            return self._file.read(len(run))
-        self._held_bytes -= len(run)
-        return run
+            run = self._file.read(len(run))
+        else:
+            self._held_bytes -= len(run)
+        return np.frombuffer(run, self._dtype).reshape(self._width, -1)

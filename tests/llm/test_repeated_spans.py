@@ -13,7 +13,7 @@ from clicktrail.llm.induced_sorting import suffix_array
 from clicktrail.llm.queries import suffix_array_dedup
 from clicktrail.llm.repeated_spans import remove_repeats
 from clicktrail.llm.shard_windows import judge_windows
-from clicktrail.llm.spill import GrowingArray, SpillingQueue, Workspace
+from clicktrail.llm.spill import GrowingArray, SpillingQueue, Workspace, stable_order
 from clicktrail.session import using_defaults
 from tests.comparison import in_order, rows_of
 from tests.llm import brute_force
@@ -66,6 +66,18 @@ def judged_shard(texts, memory_bytes):
     return repeats, held
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.tuples(st.integers(0, 5), st.text("ab", min_size=3, max_size=30)), min_size=1, max_size=8))
+def test_groups_of_equal_windows_that_span_many_steps_are_judged_whole(rows):
+    batch = pa.record_batch({"doc_id": [doc_id for doc_id, _ in rows], "bytes": [text.encode() for _, text in rows]})
+    found = np.concatenate([judged.repeated for judged in judge_windows([batch], 3, Workspace(8_192))])
+    assert found.tolist() == [
+        start + 3 <= len(text) and any(text[start : start + 3] in other for earlier, other in rows if earlier < doc_id)
+        for doc_id, text in rows
+        for start in range(len(text))
+    ]
+
+
 def test_a_shard_streams_in_and_out_without_its_bytes_being_held():
     texts = [prose(seed, 300).encode() for seed in range(400)]
     texts += [b"#" + text[100:160] + b"#" for text in texts[::40]]
@@ -85,6 +97,12 @@ def test_a_growing_array_is_the_same_in_memory_and_on_disk(memory_bytes):
     assert growing.finished().tolist() == list(range(20))
 
 
+@pytest.mark.parametrize("span", [1, 255, 256, 65_535, 65_536, 1 << 53, 1 << 55, 1 << 62])
+def test_keys_of_any_span_are_ordered_stably(span):
+    keys = np.random.default_rng(0).choice([0, 1, span // 2, span], 500) - span // 3
+    assert stable_order(keys).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
 def test_the_queue_keeps_equal_keys_in_order_across_memory_and_disk():
     workspace = Workspace(memory_bytes=200)
     queue = SpillingQueue(np.array([0, 5, 6, 10]), batch=8, width=2, dtype=np.int32, workspace=workspace)
