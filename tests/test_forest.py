@@ -1,6 +1,8 @@
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,9 +11,9 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from clicktrail.models.forest import TASKS_PER_CORE, Bootstrap, ForestModel, ForestSettings
+from clicktrail.models.forest import TASKS_PER_CORE, Bootstrap, ForestModel, ForestSettings, _gathered
 from clicktrail.models.sweep import Experiment, scorecard_of
-from clicktrail.models.trees import LEAF, grow_tree
+from clicktrail.models.trees import LEAF, Tree, grow_tree, mean_votes
 from clicktrail.operators.features import CURRENT, LABEL, NUMERIC, PREDICTORS, build_features, model_input
 from clicktrail.plans.training import write_sweep
 from clicktrail.sources.storage import materialize
@@ -145,3 +147,20 @@ def test_a_forest_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr("clicktrail.models.forest.MAX_BROADCAST_BYTES", 10)
     with pytest.raises(ValueError, match="too large"):
         ForestModel.fit(train, ForestSettings(trees=1)).predict(train)
+
+
+def test_equal_rows_walk_once_and_each_gets_the_votes_that_it_would_get_alone(monkeypatch):
+    monkeypatch.setattr("clicktrail.models.trees._WALKERS", 7)
+    chance = np.random.default_rng(0)
+    values = chance.integers(1, 4, (3, 500)).astype(np.float32)
+    trees = [grow_tree(values, chance.integers(0, 3, 500), [3, 3], 3, None, chance) for _ in range(3)]
+    alone = [np.mean([tree.votes(row[:, None], 2)[0] for tree in trees], axis=0) for row in values.T]
+    with mock.patch.object(Tree, "votes", autospec=True, side_effect=Tree.votes) as walk:
+        np.testing.assert_allclose(mean_votes(trees, values, 2), alone, atol=1e-6)
+    assert [call.args[1].shape for call in walk.call_args_list] == [(3, 27)] * 3
+
+
+def test_a_task_scores_its_batches_in_bounded_groups(monkeypatch):
+    monkeypatch.setattr("clicktrail.models.forest.SCORED_AT_ONCE", 4)
+    groups = _gathered((pa.array([start, start + 1]),) for start in range(0, 10, 2))
+    assert [np.hstack(group)[0].tolist() for group in groups] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
