@@ -3,6 +3,7 @@
 import json
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,9 +13,10 @@ from clicktrail.errors import GateFailure
 from clicktrail.models.forest import ForestSettings
 from clicktrail.models.sweep import Experiment
 from clicktrail.operators.features import PREDICTORS
+from clicktrail.operators.integrity import Pins
 from clicktrail.plans.clean_table import CleanTable
 from clicktrail.plans.full_run import run_everything
-from clicktrail.plans.provenance import publish_model
+from clicktrail.plans.provenance import publish_model, record_issues
 from clicktrail.plans.runs import MANIFEST, Run, latest_output
 from clicktrail.plans.verification import RunVerdict, inspect_run, verify_run
 from clicktrail.sources.files import folder_inventory
@@ -133,3 +135,27 @@ def test_every_departure_from_the_record_is_reported_and_nothing_is_published(co
         "round_trip_not_validated",
     ]
     assert all(issue["observed"] != issue["expected"] for issue in issues) and not (trained / MANIFEST).exists()
+
+
+def test_unchanged_tables_are_hashed_by_their_bytes_and_not_row_by_row(copy):
+    with mock.patch.object(Pins, "of", wraps=Pins.of) as pin:
+        assert record_issues(latest_output(copy / "train"), CleanTable(latest_output(copy / "describe"))) == []
+    assert [call.args[0].columns for call in pin.call_args_list] == [["file_path", "size_bytes", "sha256"]] * 2
+
+
+@pytest.mark.parametrize(("surcharge", "rules"), [(0, []), (1, ["training_data_hash_mismatch"])])
+def test_a_clean_table_in_other_files_is_judged_by_its_rows(copy, output, surcharge, rules):
+    clean = CleanTable(latest_output(copy / "describe"))
+    clicks = clean.read()
+    (output / "clean").write_table(clicks.withColumn("price", clicks.price + surcharge).coalesce(1))
+    (output / "pins.json").write_bytes((clean.folder / "pins.json").read_bytes())
+    assert [issue["rule"] for issue in record_issues(latest_output(copy / "train"), CleanTable(output))] == rules
+
+
+def test_a_record_with_only_the_hashes_of_rows_still_holds(copy):
+    trained = latest_output(copy / "train")
+    stored = file_in(trained, "model/metadata.json")
+    record = {**json.loads(stored.read_text()), "features_sha256": Pins.of((trained / "features").read_table()).sha256}
+    del record["data_files_sha256"]
+    rewrite(stored, stored.read_text(), json.dumps(record))
+    assert record_issues(trained, CleanTable(latest_output(copy / "describe"))) == []
