@@ -10,7 +10,7 @@ import pytest
 from clicktrail.contract import CLEAN_COLUMNS, ORDER
 from clicktrail.operators.blocks import BLOCK_KEY
 from clicktrail.operators.cleaning import as_clean_table
-from clicktrail.operators.features import FEATURE_INPUTS, build_features, features_of
+from clicktrail.operators.features import FEATURE_INPUTS, build_features, click_predictors, features_of
 from clicktrail.operators.integrity import Pins
 from clicktrail.plans.clean_table import CleanTable
 from clicktrail.sources.storage import Location
@@ -73,3 +73,20 @@ def test_a_moved_table_keeps_its_buckets_and_leaves_nothing_in_the_catalog(spark
 def test_a_table_stored_without_buckets_is_still_read(clicks, output):
     (output / "clean").write_table(as_clean_table(clicks))
     assert rows_of(features_of(CleanTable(output).blocks(FEATURE_INPUTS))) == rows_of(build_features(clicks))
+
+
+def test_rows_on_their_way_out_are_hashed_once_ahead_of_the_observed_sum(clicks, output):
+    plans = []
+
+    def write(table):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        output.write_table(table)
+
+    assert Pins.of_written(clicks, write) == Pins.of(clicks) == Pins.of(output.read_table())
+    (observed,) = (line for line in plans[0].splitlines() if "CollectMetrics" in line)
+    assert "sha2" not in observed
+
+
+def test_the_predictors_of_a_chain_shuffle_the_stored_clicks_once(clicks, clean):
+    assert shuffled_rows(click_predictors(clean.clicks())) < 1.1 * clicks.count()
+    assert rows_of(click_predictors(clean.clicks())) == rows_of(click_predictors(clean.read()))
