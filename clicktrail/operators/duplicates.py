@@ -7,10 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows that the Bloom filter, and so its broadcast, can have. With 8 million digests it lets 3% of others pass.
-FILTER_WORDS = 1 << 20
-
-_BITS_PER_DIGEST = 4
+from clicktrail.operators.bloom import FILTER_WORDS, BloomFilter
 
 
 class Suspicion(NamedTuple):
@@ -27,20 +24,9 @@ class Suspicion(NamedTuple):
 
 
 def suspect_rows(rows: DataFrame, suspicion: Suspicion | None = None, filter_words: int = FILTER_WORDS) -> DataFrame:
-    """All rows that occur more than once, and few others.
-
-    The digests that may repeat make a blocked Bloom filter: each sets a few bits in one word, and the words that have
-    any are a table. A scan keeps the rows whose bits are all set. The filter never misses a row; overfull, it merely
-    passes more.
-    """
-    bits = " | ".join(
-        f"shiftleft(1L, int(shiftright(row_digest, {58 - 6 * number}) & 63))" for number in range(_BITS_PER_DIGEST)
-    )
-    word = f"pmod(row_digest, {int(filter_words)}) AS filter_word"
+    """All rows that occur more than once, and few others: those that pass a filter of the digests that may repeat."""
     digest, repeating = suspicion or Suspicion.of_whole_rows(rows)
-    bloom = repeating.toDF("row_digest").groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
-    probed = rows.withColumn("row_digest", digest).selectExpr("*", word).join(F.broadcast(bloom), "filter_word")
-    return probed.where(f"({bits}) & ~filter_bits = 0").select(*rows.columns)
+    return BloomFilter.of_digests(digest, repeating, filter_words).passing(rows)
 
 
 def repeated_rows(rows: DataFrame, suspicion: Suspicion | None = None, filter_words: int = FILTER_WORDS) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,27 +132,25 @@ class RefreshedFeatures:
             # A session whose own key breaks the contract can never become sound.
             clicks = batch.where(self.contract.is_valid(SESSION))
             touched = SessionSet.of(clicks)
-            earlier = touched.rows_in(self._clicks.changes(touched.dates).drop("version"), ["line_id"])
             held, _ = concurrently(
                 self.folder.spark,
-                lambda: self._rebuild(touched, clicks.union(earlier), version),
+                lambda: self._rebuild(clicks, touched, version),
                 lambda: self._clicks.append(clicks, version, touched.dates),
             )
             record = {"name": name, "row_count": content.row_count, "sha256": content.sha256, "held": held}
             (version / "batch.json").write_json(record)
             (attempts / version.name).write_bytes(b"")
 
-    def _rebuild(self, touched: SessionSet, clicks: DataFrame, version: Location) -> dict[str, dict[str, int]]:
+    def _rebuild(self, clicks: DataFrame, touched: SessionSet, version: Location) -> dict[str, dict[str, int]]:
         """Replace the touched sessions' feature rows. Returns what each split then holds, from the change alone."""
-        rebuilt = materialize(features_from_log(clicks, self.contract))
-        outdated = touched.rows_in(self.table.read(touched.dates))
-        signed = rebuilt.selectExpr("*", "1 AS sign").union(outdated.selectExpr("*", "-1"))
+        earlier = materialize(touched.rows_in(self._clicks.changes(touched.dates).drop("version"), ["line_id"]))
+        # Only a session with earlier clicks can have feature rows to retire.
+        revisited = replace(SessionSet.of(earlier), dates=touched.dates)
+        outdated = self.table.write(version, features_from_log(clicks.union(earlier), self.contract), revisited)
+        written = self.table.written_by(version, touched.dates)
+        signed = written.selectExpr("*", "1 AS sign").union(outdated.selectExpr("*", "-1"))
         sums = (F.expr(f"sum(if({counts}, sign, 0)) AS {name}") for name, counts in _HELD.items())
-        changes, _ = concurrently(
-            self.folder.spark,
-            signed.groupBy("split").agg(*sums).collect,
-            lambda: self.table.write(version, rebuilt, touched),
-        )
+        changes = signed.groupBy("split").agg(*sums).collect()
         latest = self.table.versions.latest()
         held = (latest / "batch.json").read_json()["held"] if latest else {}
         for change in changes:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from clicktrail.contract import ORDER, SESSION
 from clicktrail.operators.blocks import BLOCK, BLOCK_KEY, block_of
+from clicktrail.operators.bloom import BloomFilter
 from clicktrail.operators.lookup import fits_broadcast, join_lookup
 from clicktrail.session import concurrently
 from clicktrail.sources.dated_log import COMPACT_AT, DatedLog, session_dates
@@ -38,9 +39,13 @@ class SessionSet:
         return cls(stored, small, dates)
 
     def rows_in(self, history: DataFrame, spread_by: Sequence[str] = (ORDER,)) -> DataFrame:
-        """The rows of `history` in these sessions."""
-        found = join_lookup(history, self.sessions, SESSION, spread_by=spread_by, small=self.small)
-        return found.select(*history.columns, *self.sessions.drop(*SESSION).columns)
+        """The rows of `history` in these sessions. Few others are shuffled, even if the set cannot be broadcast."""
+        further = self.sessions.drop(*SESSION).columns
+        likely = history if self.small else BloomFilter.of_sessions(self.sessions).passing(history)
+        # Spark would move a caller's anti join ahead of an inner join, onto the whole history.
+        how = "inner" if further else "left_semi"
+        found = join_lookup(likely, self.sessions, SESSION, how, spread_by=spread_by, small=self.small)
+        return found.select(*history.columns, *further)
 
     def rows_outside(self, history: DataFrame) -> DataFrame:
         """The rows of `history` in all other sessions."""
@@ -69,9 +74,11 @@ class SessionTable:
         schema = f"{SESSION_SCHEMA}, {BLOCK} bigint, added_in bigint"
         return DatedLog(self.versions, "retired", schema, compact_at=self.compact_at)
 
-    def _live(self, dates: Sequence[str] | None) -> DataFrame:
-        """The rows that are not retired, each with the version that it was `added_in`."""
+    def _live(self, dates: Sequence[str] | None, among: SessionSet | None = None) -> DataFrame:
+        """The rows of all sessions or some that are not retired, each with the version that it was `added_in`."""
         rows = self._added.changes(dates).withColumnRenamed("version", "added_in")
+        if among:
+            rows = among.rows_in(rows).select(*rows.columns)
         placed = rows.selectExpr("*", f"{block_of()} AS {BLOCK}")
         return placed.join(self._retired.changes(dates), [*BLOCK_KEY, "added_in"], "left_anti").select(*rows.columns)
 
@@ -79,19 +86,28 @@ class SessionTable:
         """The table, or some dates of it, as of the last published version."""
         return self._live(dates).drop("added_in")
 
-    def write(self, folder: Location, rows: DataFrame, replaced: SessionSet | None = None) -> None:
-        """For the version being published in `folder`: add `rows` and retire all earlier rows of `replaced`."""
+    def written_by(self, folder: Location, dates: Sequence[str]) -> DataFrame:
+        """The rows of some dates that `write` has stored for the version being published in `folder`."""
+        return self._added.written_by(folder, dates)
+
+    def write(self, folder: Location, rows: DataFrame, replaced: SessionSet | None = None) -> DataFrame:
+        """For the version being published in `folder`: add `rows` and retire all earlier rows of `replaced`.
+
+        Returns the rows that give way to those `written_by` it: the retired ones, and all of a compacted date.
+        """
         if not replaced:
             self._added.write(rows, folder)
-            return
+            return self.read([])
         crowded = sorted({*self._added.crowded(replaced.dates), *self._retired.crowded(replaced.dates)})
+        compacted = self.read(crowded)
         if crowded:
-            rows = rows.unionByName(replaced.rows_outside(self.read(crowded)))
-        current = self._live([date for date in replaced.dates if date not in crowded])
-        outdated = replaced.rows_in(current.select(*SESSION, ORDER, "added_in"))
-        blocks = outdated.selectExpr(*SESSION, f"{block_of()} AS {BLOCK}", "added_in").distinct()
-        concurrently(
-            folder.spark,
-            lambda: self._added.write(rows, folder, whole=crowded),
-            lambda: self._retired.write(blocks, folder, whole=crowded),
-        )
+            rows = rows.unionByName(replaced.rows_outside(compacted))
+
+        def retire() -> DataFrame:
+            outdated = self._live([date for date in replaced.dates if date not in crowded], replaced)
+            blocks = outdated.selectExpr(*SESSION, f"{block_of()} AS {BLOCK}", "added_in").distinct()
+            self._retired.write(blocks, folder, whole=crowded)
+            return outdated.drop("added_in")
+
+        retired, _ = concurrently(folder.spark, retire, lambda: self._added.write(rows, folder, whole=crowded))
+        return retired.union(compacted)

@@ -1,10 +1,12 @@
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
 from clicktrail.contract import CATEGORY, ORDER
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.features import features_from_log
+from clicktrail.operators.lookup import join_lookup
 from clicktrail.plans.updates import CorrectedClicks, RefreshedFeatures
 from clicktrail.sources.session_table import SESSION_SCHEMA, SessionSet, SessionTable
 from clicktrail.sources.storage import Versions
@@ -115,3 +117,17 @@ def test_compaction_changes_neither_the_features_nor_their_growth_even_if_it_sto
         ("second", 4, 2, 2),
         ("third", 1, 1, 1),
     ]
+
+
+def test_a_batch_too_large_to_broadcast_joins_only_the_history_of_its_own_sessions(spark, output, as_if_large):
+    history = log_table(spark, [row for number in range(1, 101) for row in session(number, [1, 2])])
+    batch = log_table(spark, [session(7, [1, 2, 2])[2], *session(500, [3, 4])])
+    features = RefreshedFeatures(output)
+    features.apply("first", history)
+    with mock.patch("clicktrail.sources.session_table.join_lookup") as join:
+        joined = []
+        join.side_effect = lambda rows, *rest, **named: joined.append(rows.count()) or join_lookup(rows, *rest, **named)
+        features.apply("second", batch)
+    assert joined == [2, 1]
+    assert rows_of(features.table.read()) == rows_of(features_from_log(history.union(batch)))
+    assert rows_of(features.growth().where("split = 'train'"))[-1] == ("second", "train", 102, 101, 1)
