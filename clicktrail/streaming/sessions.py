@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.contract import CATEGORY, NO_CATEGORY, ORDER, SESSION, SHOP_CONTRACT, Contract
-from clicktrail.functions.sessions import SESSION_KEY
+from clicktrail.functions.sessions import IN_SESSION, SESSION_KEY
 from clicktrail.operators.blocks import SessionBlocks
+from clicktrail.operators.bloom import BloomFilter
 from clicktrail.operators.features import CURRENT, HISTORY_PREDICTORS, LABEL, with_history
 from clicktrail.operators.sequences import WORD_SCHEMA, merge_words, order_words, summarize_words
 from clicktrail.operators.transitions import transition_shares
@@ -137,6 +138,7 @@ class SessionFeatures(_ValidClicksJob):
     Of rival rows at one click_order, that with the lowest line_id counts. If it arrives after another has been
     used, the rows from there on are written again and replace the earlier ones. Each row keeps its running counts,
     so a session goes on from the last row before its first new click and is never recomputed from its start.
+    A session that no earlier batch has seen is joined with nothing.
     """
 
     def __init__(self, output: Location, contract: Contract = SHOP_CONTRACT):
@@ -152,16 +154,33 @@ class SessionFeatures(_ValidClicksJob):
         return clicks.groupBy(*_CLICK).agg(*values)
 
     def write_batch(self, batch: DataFrame, folder: Location, number: int) -> None:
-        arrived = materialize(self._lowest_line(batch))
-        earlier = self.clicks.changes(session_dates(arrived)).drop("version")
+        spark, arrived = folder.spark, materialize(batch.select(*_CLICK, "line_id", CATEGORY))
+        dates, arriving = concurrently(spark, lambda: session_dates(arrived), lambda: BloomFilter.of_sessions(arrived))
+        earlier = materialize(arriving.passing(self.clicks.changes(dates).drop("version")))
+        known = BloomFilter.of_sessions(earlier)
+        begun, resumed = concurrently(
+            spark,
+            lambda: self._begin(self._lowest_line(known.failing(arrived))),
+            lambda: self._resume(self._lowest_line(known.passing(arrived)), earlier),
+        )
+        clicks, rows = (new.unionByName(continued) for new, continued in zip(begun, resumed))
+        concurrently(
+            spark, lambda: self.clicks.append(clicks, folder, dates), lambda: self.rows.append(rows, folder, dates)
+        )
+
+    def _begin(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The clicks to keep and the rows that are ready, for sessions without earlier clicks."""
+        # Valid clicks have whole session keys. Told so, Spark shares one shuffle between the branches of the window.
+        followed = materialize(with_history(SessionBlocks.of(arrived.where(IN_SESSION), reach=1), self.contract))
+        ready = followed.where(f"clicks_so_far = {ORDER}")
+        return followed.select(*arrived.columns), ready.select(*_CLICK, *HISTORY_PREDICTORS, "seen")
+
+    def _resume(self, arrived: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The same for sessions that may have `earlier` clicks."""
         outranks = " AND ".join(["old.line_id <= new.line_id", *(f"old.{name} = new.{name}" for name in _CLICK)])
         counting = materialize(arrived.alias("new").join(earlier.alias("old"), F.expr(outranks), "left_anti"))
         touched = SessionSet.listed_in(counting.groupBy(*SESSION).agg(F.expr(f"min({ORDER}) AS first_new")))
-        concurrently(
-            folder.spark,
-            lambda: self.clicks.append(counting, folder, touched.dates),
-            lambda: self.rows.append(self._continue(touched, earlier.union(counting)), folder, touched.dates),
-        )
+        return counting, self._continue(touched, earlier.union(counting))
 
     def _continue(self, touched: SessionSet, clicks: DataFrame) -> DataFrame:
         """The rows that become ready or change. A session's clicks after its last settled row form a short session."""
@@ -176,9 +195,14 @@ class SessionFeatures(_ValidClicksJob):
         later = self._lowest_line(resumed.rows_in(clicks).where(f"{ORDER} > done"), "done")
         renumbered = later.selectExpr(*SESSION, "done", CATEGORY, "array()", f"try_add({ORDER} - done, 1) AS {ORDER}")
         tails = starts.selectExpr("*", f"1L AS {ORDER}").union(renumbered.where(f"{ORDER} IS NOT NULL"))
-        followed = with_history(SessionBlocks.of(tails, reach=1), self.contract)
+        followed = with_history(SessionBlocks.of(tails.where(IN_SESSION), reach=1), self.contract)
         ready = followed.where(f"{ORDER} > 1 AND clicks_so_far - done = {ORDER} - 1")
         return ready.selectExpr(*SESSION, f"clicks_so_far AS {ORDER}", *HISTORY_PREDICTORS, "seen")
 
     def features(self) -> DataFrame:
-        return self.rows.read().selectExpr(f"{SESSION_KEY} AS session_key", ORDER, *HISTORY_PREDICTORS)
+        """Each click's latest row. Only a session that several batches wrote to can have more than one per click."""
+        written = self.rows.changes()
+        sessions = written.groupBy(*SESSION).agg(F.expr("min(version) < max(version) AS revisited"))
+        revisited = BloomFilter.of_sessions(sessions.where("revisited"))
+        latest = self.rows.merge(revisited.passing(written)).unionByName(revisited.failing(written).drop("version"))
+        return latest.selectExpr(f"{SESSION_KEY} AS session_key", ORDER, *HISTORY_PREDICTORS)

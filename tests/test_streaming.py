@@ -20,7 +20,7 @@ from clicktrail.streaming.intake import ClickIngest, ExportGate, QualityMonitor
 from clicktrail.streaming.scoring import RequestScoring
 from clicktrail.streaming.sessions import SessionFeatures, SessionProgress, TransitionCounts
 from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import HEADER, as_line, click
+from tests.samples import HEADER, as_line, click, log_table, session
 
 
 def rejects_with_a_reason(job):
@@ -139,3 +139,25 @@ def test_a_table_of_enough_files_is_replayed_in_several_batches(awkward_tables,
     job = QualityMonitor(output / "job")
     job.catch_up(replay(output / "arrivals", SCHEMAS["click_log"]))
     assert len(job.batches.published()) == 3
+
+
+@pytest.mark.parametrize("overfull", [False, True])
+def test_only_sessions_seen_before_are_resumed_and_an_overfull_filter_changes_nothing(
+    spark, output, monkeypatch, overfull
+):
+    if overfull:
+        monkeypatch.setattr("clicktrail.operators.bloom.FILTER_WORDS", 1)
+    job, resumed = SessionFeatures(output), []
+
+    def go_on(touched, clicks):
+        resumed.extend(rows_of(touched.sessions, "session_id"))
+        return SessionFeatures._continue(job, touched, clicks)
+
+    monkeypatch.setattr(job, "_continue", go_on)
+    gapped, single = session(1, [2, 3, 2]), [row for number in range(2, 80) for row in session(number, [4])]
+    for number, batch in enumerate([[gapped[0], gapped[2], *single[:39]], [gapped[1], *single[39:]]]):
+        job._publish(log_table(spark, batch), number)
+    assert len(resumed) > 1 if overfull else resumed == [(1,)]
+    first = [("2008-04-01-s1", *row) for row in [(1, 2, 0, 1, 1, 1), (2, 3, 2, 2, 2, 1), (3, 2, 3, 3, 2, 2)]]
+    others = [(f"2008-04-01-s{number}", 1, 4, 0, 1, 1, 1) for number in range(2, 80)]
+    assert rows_of(job.features()) == sorted([*first, *others])
