@@ -1,7 +1,10 @@
+from unittest import mock
+
 import pytest
 
 from clicktrail.contract import ATTRIBUTES, CATEGORY, ORDER, PRODUCT
 from clicktrail.operators.cleaning import as_clean_table, clean_clicks, quarantine, sound_sessions
+from clicktrail.operators.lookup import join_lookup
 from tests.comparison import rows_of
 from tests.samples import at_orders, click, log_table, season, session
 
@@ -50,3 +53,16 @@ def test_quarantine_gives_the_first_reason_that_applies(spark):
         (6, "2008-04-01-s3", "click_order_sequence", "", 1),
         (7, None, "invalid_row", "day", 1),
     ]
+
+
+def test_quarantine_compares_only_doubtful_sessions_and_an_overfull_filter_changes_nothing(spark, monkeypatch):
+    sound = [row for number in range(1, 201) for row in session(number, [1, 2])]
+    log = log_table(spark, [*sound, *sound[:80:2], *at_orders(300, [2])])
+    with mock.patch("clicktrail.operators.cleaning.join_lookup", wraps=join_lookup) as join:
+        triage = quarantine(log)
+    assert join.call_args.args[0].count() == 81
+    assert rows_of(triage.clean) == rows_of(as_clean_table(log_table(spark, sound)))
+    assert rows_of(triage.quarantined, "reason") == [("click_order_sequence",), *[("duplicate_row",)] * 40]
+
+    monkeypatch.setattr("clicktrail.operators.bloom.FILTER_WORDS", 1)
+    assert list(map(rows_of, quarantine(log))) == list(map(rows_of, triage))
