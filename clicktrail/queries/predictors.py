@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.contract import CANONICAL_ORDER, CATEGORY, ORDER, TRAIN
+from clicktrail.functions.sessions import IN_SESSION
 from clicktrail.models.encoding import Encoding
 from clicktrail.operators import features, requests
 from clicktrail.operators.cleaning import clean_blocks, clean_clicks
@@ -56,7 +57,8 @@ def split_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six leakage checks of the stored feature table."""
     folder = shared_folder(spark, "leakage-audit")
-    clicks = materialize(clean_clicks(click_log(spark, data_dir), features.FEATURE_INPUTS))
+    # Storing forgets that clean clicks have whole session keys, which lets the branches of a window share a shuffle.
+    clicks = materialize(clean_clicks(click_log(spark, data_dir), features.FEATURE_INPUTS)).where(IN_SESSION)
     audit = write_audit(write_features(features.build_features(clicks), folder), clicks, folder)
     schema = "check_name string, severity string, checked bigint, violations bigint, passed boolean"
     return literal_rows(spark, [tuple(check.values()) for check in audit["checks"]], schema)

@@ -1,8 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.contract import CATEGORY, ORDER, SESSION
-from clicktrail.operators.audit import forbidden_columns, label_findings, leakage_audit
+from clicktrail.functions.sessions import IN_SESSION
+from clicktrail.operators.audit import AUDIT_SETTINGS, forbidden_columns, label_findings, leakage_audit
 from clicktrail.operators.cleaning import clean_blocks
 from clicktrail.operators.features import (
     FEATURE_COLUMNS,
@@ -13,9 +16,11 @@ from clicktrail.operators.features import (
     features_from_log,
     recent_move_features,
 )
+from clicktrail.session import using_defaults
 from clicktrail.sources.storage import materialize
 from tests.comparison import rows_of
-from tests.samples import log_table, session
+from tests.samples import log_table, session, wandering
+from tests.test_buckets import shuffled_rows
 
 
 def test_history_counts_up_to_and_including_each_click(spark):
@@ -121,3 +126,12 @@ def test_label_findings_name_each_departure(spark):
         (4, "final_click_kept", 1, None),
         (5, "unknown_click", 1, None),
     ]
+
+
+def test_the_audit_shuffles_each_table_once_and_sees_across_the_edges_of_blocks(spark, clicks):
+    deep = materialize(clicks.union(log_table(spark, wandering(random.Random(1), 900, 3_200)))).where(IN_SESSION)
+    wrong_at_edge = F.expr(f"if({ORDER} = 1025, {LABEL} % 4 + 1, {LABEL})")
+    stored = materialize(build_features(deep).withColumn(LABEL, wrong_at_edge))
+    with using_defaults(spark, AUDIT_SETTINGS):
+        assert shuffled_rows(leakage_audit(stored, deep)) < 2.1 * deep.count()
+        assert violations(leakage_audit(stored, deep)) == {"target_shift_within_session": 1}
