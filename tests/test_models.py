@@ -1,8 +1,10 @@
 import random
+import tracemalloc
 from pathlib import Path
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
@@ -12,7 +14,7 @@ from clicktrail.contract import CATEGORY, ORDER
 from clicktrail.errors import GateFailure, NotConverged
 from clicktrail.models.base import MissingClassError
 from clicktrail.models.forest import ForestModel, ForestSettings
-from clicktrail.models.logistic import LogisticModel, LogisticProblem
+from clicktrail.models.logistic import LogisticModel, LogisticProblem, _loss_terms
 from clicktrail.models.passes import TrainingRows
 from clicktrail.models.sequence import BrowsingStyles, predict_switches, session_steps
 from clicktrail.models.store import load_verified, require_same_predictions, save_model
@@ -200,3 +202,26 @@ def test_sequence_predictions_equal_a_filter_that_reads_each_label_only_after_pr
         np.testing.assert_allclose(predicted, belief @ chances[:, arrived, came_from, current - 1])
         belief = belief * chances[:, arrived, came_from, current - 1, label - 1]
         belief /= belief.sum()
+
+
+def test_a_logistic_pass_is_exact_without_a_column_for_each_level_of_the_widest_predictor():
+    chance, count, size = np.random.default_rng(0), 20_000, 105
+    slots = np.column_stack([chance.integers(0, 100, count), chance.integers(100, 103, count)])
+    scores, labels, weight = chance.normal(size=(count, 1)), chance.integers(0, 3, count), chance.random(count)
+    batch = pa.record_batch({"slots": slots.tolist(), "scores": scores.tolist(), "class_no": labels, "weight": weight})
+    parameters = chance.normal(size=(3, size))
+    tracemalloc.start()
+    found = _loss_terms(parameters)(batch)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    inputs = np.column_stack([np.eye(103)[slots].sum(axis=1), scores, np.ones(count)])
+    odds, truth = np.exp(inputs @ parameters.T), np.eye(3)[labels]
+    shares = odds / odds.sum(axis=1, keepdims=True)
+    loss, gradient = -weight @ np.log((shares * truth).sum(axis=1)), ((shares - truth).T * weight) @ inputs
+    blocks = [
+        [(inputs.T * weight * shares[:, one] * ((one == other) - shares[:, other])) @ inputs for other in range(3)]
+        for one in range(3)
+    ]
+    np.testing.assert_allclose(found, [loss, *gradient.ravel(), *np.block(blocks).ravel()], rtol=1e-10, atol=1e-9)
+    assert peak_bytes < inputs.nbytes
