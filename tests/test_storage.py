@@ -4,15 +4,16 @@ from unittest import mock
 
 import pytest
 
-from clicktrail.contract import CANONICAL_ORDER
-from clicktrail.operators.cleaning import as_clean_table
+from clicktrail.contract import CANONICAL_ORDER, SHOP_CONTRACT, ColumnRule
+from clicktrail.operators.cleaning import as_clean_table, clean_clicks
 from clicktrail.operators.counting import literal_rows
 from clicktrail.operators.integrity import Pins
 from clicktrail.session import concurrently
-from clicktrail.sources.csv_tables import export_sorted_csv, read_sorted_csv
+from clicktrail.sources.csv_tables import _by_file, export_sorted_csv, read_sorted_csv
 from clicktrail.sources.storage import CHECKPOINT_SETTING, Relay, Versions, scratch, short_lived_scratch
 from tests.comparison import rows_of
-from tests.samples import log_table, season
+from tests.samples import LARGEST, click, log_table, season
+from tests.test_buckets import shuffled_rows
 
 
 def test_a_version_counts_only_once_it_is_published(spark, output):
@@ -106,3 +107,18 @@ def test_any_text_survives_the_trip_through_csv(spark, output):
     )
     export_sorted_csv(texts, output, ["id"])
     assert rows_of(read_sorted_csv(output).drop("row_no")) == rows_of(texts)
+
+
+def test_sorted_rows_reach_their_files_in_runs(spark):
+    files = _by_file(spark.range(1, 1_001, numPartitions=2).toDF("row_no"), rows_per_file=300, files=4)
+    assert shuffled_rows(files) == 5
+    assert rows_of(files.selectExpr("row_no", "spark_partition_id()")) == [(at + 1, at // 300) for at in range(1_000)]
+
+
+def test_extreme_codes_are_exported_unchanged_and_an_invalid_one_is_not_taken_for_valid(spark, output):
+    contract = SHOP_CONTRACT.with_rule(ColumnRule("price", min_value=1, max_value=LARGEST))
+    contract = contract.with_rule(ColumnRule("location", min_value=-3, max_value=3))
+    extreme = click(country=47, colour=14, location=-3, model_photography=2, price=LARGEST, price_2=2, page=5)
+    log = log_table(spark, [extreme, click(session_id=2, country=65), click(session_id=3, colour=-1)])
+    export_sorted_csv(as_clean_table(clean_clicks(log, contract=contract)), output, CANONICAL_ORDER)
+    assert rows_of(read_sorted_csv(output).drop("row_no")) == rows_of(as_clean_table(log_table(spark, [extreme])))
